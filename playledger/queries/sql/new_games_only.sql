@@ -1,0 +1 @@
+SELECT appid, response_id, title FROM ({{new_apps}})

@@ -1,0 +1,3 @@
+SELECT country, {{totals}}
+FROM ({{wide_sales}}) GROUP BY country
+ORDER BY total_units DESC, country NULLS FIRST

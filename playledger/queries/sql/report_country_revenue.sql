@@ -1,0 +1 @@
+SELECT country, total_revenue FROM ({{report_country_page}})

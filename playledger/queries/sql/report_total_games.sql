@@ -1,0 +1 @@
+SELECT total_games FROM ({{report_executive_cards}})

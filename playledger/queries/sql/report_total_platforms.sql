@@ -1,0 +1 @@
+SELECT total_platforms FROM ({{report_executive_cards}})

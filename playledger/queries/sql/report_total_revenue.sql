@@ -1,0 +1 @@
+SELECT total_revenue FROM ({{report_executive_cards}})

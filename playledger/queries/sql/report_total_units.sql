@@ -1,0 +1 @@
+SELECT total_units FROM ({{report_executive_cards}})

@@ -1,0 +1 @@
+SELECT * FROM ({{table_sizes}}) WHERE table_name IN ('games', 'platforms', 'countries')

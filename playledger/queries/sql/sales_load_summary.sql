@@ -1,0 +1 @@
+SELECT count(*) AS row_count, {{totals}} FROM game_sales

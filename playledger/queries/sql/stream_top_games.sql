@@ -1,0 +1,5 @@
+SELECT (month - to_months(back))::DATE AS period_start, game_id, title, {{totals}},
+       (row_number() OVER (PARTITION BY period_start ORDER BY total_revenue DESC, game_id))::INT AS position
+FROM (SELECT *, unnest([0, 1, 2]) AS back FROM ({{stream_sales_load}})) JOIN games USING (game_id)
+GROUP BY 1, 2, 3
+QUALIFY position <= 10
