@@ -11,15 +11,15 @@ from playledger.schema import Field, Table
 _QUOTE = "chr(39)"
 
 # Possessive quantifiers keep the matcher from recursing, however long a text is.
-QUOTED_TEXT = "(?:'[^']*+')++"
-ANY_LITERAL = rf"{QUOTED_TEXT}(?:::[a-z]+)?|[^(), \n]++"
+_QUOTED_TEXT = "(?:'[^']*+')++"
+_ANY_LITERAL = f"{_QUOTED_TEXT}(?:::[a-z]+)?|[^(), ]++"
 
 _PATTERNS = {
     "bigint": r"-?\d++",
     "int": r"-?\d++",
     "decimal": r"-?\d++(?:\.\d\d?)?",
     "boolean": "true|false",
-    "string": QUOTED_TEXT,
+    "string": _QUOTED_TEXT,
     "date": "'[^']++'::date",
     "timestamp_ntz": "'[^']++'::timestamp",
 }
@@ -50,6 +50,13 @@ def tuple_pattern(table: Table) -> str:
     return rf"\({', '.join(values)}\)"
 
 
+def tuple_literals(text: str, table: Table) -> Column:
+    """The literals of a tuple. Without text columns every comma ends one, which is far quicker."""
+    if any(field.kind == "string" for field in table.fields):
+        return F.regexp_extract_all(text, F.lit(_ANY_LITERAL), 0)
+    return F.expr(f"split(replace(btrim({text}, '()'), ', ', ','), ',')")
+
+
 def parse_literal(literal: str, field: Field) -> Column:
     """The value of a literal that has the field's form. One that does not fit fails the job."""
     if field.kind == "string":

@@ -10,8 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.models.segments import amounts_by_member, describe_segments, label_profiles
-from playledger.operators.markets import Members, market_members, with_member_weights
+from playledger.models.segments import (
+    amounts_by_member,
+    describe_segments,
+    label_profiles,
+    sales_in_known_markets,
+)
+from playledger.operators.markets import Members, market_members
+from playledger.operators.rollups import id_bits, id_block
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
@@ -28,25 +34,27 @@ _SUGGESTIONS = "game_id long, position int, platform_id long, country_id long, s
 def _market_history(star: Star, dimensions: tuple[Members, ...], before: date) -> DataFrame:
     """Per game: its earlier ``rows`` by member, and the markets ``tried`` then and ``later``.
 
-    A market is numbered by its place in the platform-by-country grid.
+    A set of markets is an array of words with one bit for each place in the platform-by-country grid.
     """
-    platform, country = (
-        f"(array_position(({members.as_sql}).{members.dimension}_id, {members.dimension}_id) - 1)"
-        for members in dimensions
-    )
-    markets = star.game_sales.groupBy("game_id", "platform_id", "country_id").agg(
-        F.expr(f"count_if(sale_date < DATE '{before}') AS earlier"),
-        F.expr(f"max(sale_date) >= DATE '{before}' AS sold_later"),
-    )
+    platforms, countries = (len(members.ids) for members in dimensions)
+
+    def market_set(condition: str) -> str:
+        words = (
+            f"coalesce({id_bits('market')} FILTER (WHERE {condition} AND word = {word}), 0)"
+            for word in range(platforms * countries // 64 + 1)
+        )
+        return f"array({', '.join(words)})"
+
     return (
-        with_member_weights(markets, *dimensions)
-        .withColumn("market", F.expr(f"{platform} * {len(dimensions[1].ids)} + {country}"))
+        sales_in_known_markets(star.game_sales, dimensions)
+        .selectExpr("*", f"platform * {countries} + country AS market")
+        .selectExpr("*", f"{id_block('market')} AS word", f"sale_date < DATE '{before}' AS earlier")
         .groupBy("game_id")
         .agg(
-            F.expr("sum(earlier) AS all_rows"),
-            F.expr(f"{amounts_by_member('earlier', dimensions)} AS rows"),
-            F.expr("collect_list(IF(earlier > 0, market, NULL)) AS tried"),
-            F.expr("collect_list(IF(sold_later, market, NULL)) AS later"),
+            F.expr("count_if(earlier) AS all_rows"),
+            F.expr(f"{amounts_by_member('int(earlier)', dimensions)} AS rows"),
+            F.expr(f"{market_set('earlier')} AS tried"),
+            F.expr(f"{market_set('NOT earlier')} AS later"),
         )
         .where("all_rows > 0")
         .join(star.games, "game_id", "left_semi")
@@ -72,10 +80,10 @@ def recommend_markets(star: Star, before: date, n: int = 3, seed: int = 42) -> D
     log_sizes = np.log([audience.games for audience in audiences])
     grid_size = len(platform_ids) * len(country_ids)
 
-    def marked(lists: pa.ListArray) -> np.ndarray:
-        marks = np.zeros((len(lists), grid_size), dtype=bool)
-        marks[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
-        return marks
+    def marked(sets: pa.ListArray) -> np.ndarray:
+        words = sets.flatten().to_numpy().astype("<i8").reshape(len(sets), -1)
+        bits = np.unpackbits(words.view(np.uint8), axis=1, count=grid_size, bitorder="little")
+        return bits.astype(bool)
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for games in batches:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.models.training import in_fixed_order
-from playledger.operators.markets import Members, market_members, with_member_weights
-from playledger.operators.rollups import sales_totals
+from playledger.operators.markets import Members, market_members
 from playledger.sources.scratch import materialize
 from playledger.star import Star
 
@@ -27,12 +26,18 @@ class Segment:
     mean_profile: list[float]
 
 
+def sales_in_known_markets(sales: DataFrame, dimensions: tuple[Members, ...]) -> DataFrame:
+    """The sales whose platform and country exist, with the indexes ``platform`` and ``country``."""
+    places = (f"{members.place} AS {members.dimension}" for members in dimensions)
+    return sales.selectExpr("*", *places).where("platform >= 0 AND country >= 0")
+
+
 def amounts_by_member(amount: str, dimensions: tuple[Members, ...]) -> str:
     """A SQL aggregate: the array of ``amount`` summed for each platform, then for each country."""
     sums = [
-        f"sum(IF({members.dimension}_id = {id_}L, {amount}, 0))"
+        f"sum(IF({members.dimension} = {index}, {amount}, 0))"
         for members in dimensions
-        for id_ in members.ids
+        for index in range(len(members.ids))
     ]
     return f"CAST(array({', '.join(sums)}) AS array<bigint>)"
 
@@ -71,9 +76,8 @@ def segment_games(star: Star, count: int = 5, seed: int = 42) -> DataFrame:
     A game's profile is the fraction of its units on each platform and in each country.
     """
     dimensions = market_members(star)
-    markets = sales_totals(star.game_sales, "game_id", "platform_id", "country_id")
     games = materialize(
-        with_member_weights(markets, *dimensions)
+        sales_in_known_markets(star.game_sales, dimensions)
         .groupBy("game_id")
         .agg(
             F.expr("sum(units_sold) AS total_units"),

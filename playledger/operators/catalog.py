@@ -126,15 +126,12 @@ def missing_members(
     return table.conform(continue_ids(new, members, table.id_column, order_by, cuts))
 
 
-def _with_member_id(rows: DataFrame, star: Star, role: str) -> DataFrame:
-    return lookup(rows, member_names(star, role), role, spread_by="game_id")
-
-
 def game_rows(star: Star, apps: DataFrame) -> DataFrame:
     """Rows for ``games`` from apps that have a ``game_id`` and whose studios are in ``star``."""
+    games = apps.withColumnRenamed("appid", "store_appid")
     for role in ("publisher", "developer"):
-        apps = _with_member_id(apps, star, role)
-    return GAMES.conform(apps.withColumnRenamed("appid", "store_appid"))
+        games = lookup(games, member_names(star, role), role, spread_by="game_id", keys_like=apps)
+    return GAMES.conform(games)
 
 
 def build_genre_bridge(star: Star, apps: DataFrame) -> DataFrame:
@@ -142,7 +139,8 @@ def build_genre_bridge(star: Star, apps: DataFrame) -> DataFrame:
 
     A pair can be there already, since the bridge may hold links to ids that no game had.
     """
-    pairs = _with_member_id(apps.selectExpr("game_id", "explode(genres) AS genre"), star, "genre")
+    named = apps.selectExpr("game_id", "explode(genres) AS genre")
+    pairs = lookup(named, member_names(star, "genre"), "genre")
     pair = ["game_id", "genre_id"]
     return pairs.select(pair).join(star.game_genres, pair, "left_anti")
 

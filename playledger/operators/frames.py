@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 
 # Below this much input per core, a scan may have too few row groups to keep every core busy.
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+_SMALL_BYTES_PER_CORE = 8 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

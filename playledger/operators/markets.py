@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ class Members:
     def ddl(self) -> str:
         return f"{self.dimension}_id bigint, {self.dimension}_weight bigint"
 
+    @property
+    def place(self) -> str:
+        """SQL for the index of a row's ``<dimension>_id`` among the ids, or -1 if it is unknown."""
+        key = f"{self.dimension}_id"
+        return f"int(array_position(({self.as_sql}).{key}, {key}) - 1)"
+
     @property
     def as_sql(self) -> str:
         """A SQL array of structs with the fields ``<dimension>_id`` and ``<dimension>_weight``."""
@@ -93,20 +101,33 @@ def weighted_sample_per_group(
 ) -> DataFrame:
     """For each row of ``groups``, draw between ``fewest`` and ``most`` distinct members by weight.
 
-    Every member gets an exponential waiting time at the rate of its weight, and the earliest are
-    taken (Efraimidis and Spirakis, 2006). Chance comes from a hash of the seed and the row, so
-    the picks survive task retries and repartitioning, and nothing is shuffled.
+    The members lie end to end on a line, each as long as its weight. A draw picks a point on what
+    is left of the line and steps over the stretches already taken. Chance comes from a hash of the
+    seed and the row, so the picks survive task retries and repartitioning, and nothing is shuffled.
     """
     name = members.dimension
-    uniform = f"(shiftrightunsigned(xxhash64(_luck, member.{name}_id), 11) + 1) / {2**53}D"
-    waits = f"transform({members.as_sql}, member -> -ln({uniform}) / member.{name}_weight)"
-    size = f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)"
-    earliest = f"slice(sort_array(arrays_zip(_waits, _ids)), 1, {size})"
+    ids, weights = (np.array(values, dtype=np.int64) for values in (members.ids, members.weights))
+    starts = weights.cumsum() - weights
+
+    # Spark interprets higher-order array functions row by row, which is several times slower.
+    @F.arrow_udf("array<bigint>")
+    def draw(*chances: pa.Array) -> pa.Array:
+        picks = np.empty((len(chances[0]), 0), dtype=np.int64)
+        for chance in chances[: len(ids)]:
+            point = chance.to_numpy() % (weights.sum() - weights[picks].sum(axis=1))
+            for taken in np.sort(picks, axis=1).T:
+                point += np.where(point >= starts[taken], weights[taken], 0)
+            picks = np.column_stack([picks, np.searchsorted(starts, point, side="right") - 1])
+        offsets = np.arange(len(picks) + 1, dtype=np.int32) * picks.shape[1]
+        return pa.ListArray.from_arrays(offsets, ids[picks.ravel()])
+
+    chances = (F.expr(f"xxhash64(_luck, {number})") for number in range(most))
+    size = F.expr(f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)")
+    drawn = F.posexplode(F.slice(draw(*chances), 1, size)).alias(f"{name}_draw", f"{name}_id")
     return (
         groups.selectExpr("*", f"xxhash64({seed}L, '{name}', *) AS _luck")
-        .selectExpr("*", f"{waits} AS _waits", f"({members.as_sql}).{name}_id AS _ids")
-        .selectExpr(*groups.columns, f"posexplode({earliest}) AS (_draw, _pick)")
-        .selectExpr(*groups.columns, f"_draw + 1 AS {name}_draw", f"_pick._ids AS {name}_id")
+        .select(*groups.columns, drawn)
+        .withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import fraction, sum_money
 from playledger.operators.calendars import GAME_DATE_COLUMNS, Calendar, date_dimension, stack_dates
+from playledger.operators.frames import union_all
 from playledger.operators.joins import lookup, with_names
 from playledger.operators.rollups import (
     DISTINCT_GAMES,
@@ -209,8 +210,8 @@ def slice_by_genre(
     A sale counts under every selected genre of its game, but only once in the whole.
     """
     selected = star.replace(genres=star.genres.where(F.col("name").isin(list(genres))))
-    links = with_names(star.game_genres, selected, "genre")
-    memberships = links.selectExpr("game_id", "explode(array(genre, NULL)) AS genre").distinct()
+    links = with_names(star.game_genres, selected, "genre").select("game_id", "genre")
+    memberships = union_all([links, links.select("game_id").distinct()])
     cells = _cells(Slice(star, by, {"games": "true"}), calendar, keep_games=True)
     keys = [*by, "genre"]
     return _measured(totals_with_games(cells.join(memberships, "game_id"), *keys), keys, measures)

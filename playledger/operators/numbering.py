@@ -11,21 +11,29 @@ from collections.abc import Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.frames import estimated_bytes
 from playledger.session import shuffle_partitions
 
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 20_000
+# The quantile summaries of all tasks are merged in one, so a large input is sampled first.
+_SAMPLE_ABOVE_BYTES = 64 * 2**20
+_SAMPLE_PER_RANGE = 200
 
 
 def even_cuts(rows: DataFrame, number: str) -> list[float]:
     """Values that cut a numeric expression into a few ranges for each shuffle task."""
     ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
     values = rows.selectExpr(f"CAST({number} AS double) AS value")
-    fractions = [step / ranges for step in range(1, ranges)]
-    return sorted(set(values.approxQuantile("value", fractions, 0.25 / ranges))) or [0.0]
+    if estimated_bytes(values) > _SAMPLE_ABOVE_BYTES:
+        wanted = _SAMPLE_PER_RANGE * ranges
+        values = values.sample(wanted / max(values.count(), wanted), seed=0)
+    fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
+    (cuts,) = values.selectExpr(f"percentile_approx(value, array({fractions}), {4 * ranges})").first()
+    return sorted(set(cuts or [0.0]))
 
 
 def running_totals(
@@ -42,22 +50,24 @@ def running_totals(
     where ``even_cuts`` is already known for these rows or for a superset of them.
     """
     splits = [-inf, *(cuts or even_cuts(rows, order_by[0])), inf]
-    placed = rows.withColumn("_place", F.expr(f"CAST({order_by[0]} AS double)"))
-    ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(placed)
-    ranged = ranged.withColumn("_range", F.expr("CAST(_range AS int)")).drop("_place")
+    placed = rows.selectExpr("*", f"CAST({order_by[0]} AS double) AS _place")
+    ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(placed)
+    ranged = ranged.selectExpr(*rows.columns, "CAST(_bucket AS int) AS _range")
     group = [*partition_by, "_range"]
 
-    earlier = Window.partitionBy(*partition_by).orderBy("_range")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy(group).agg(*(F.expr(f"sum({v}) AS {n}") for n, v in totals.items()))
-    offsets = sizes.select(*group, *(F.sum(n).over(earlier).alias(f"_before_{n}") for n in totals))
-
-    so_far = Window.partitionBy(group).orderBy(*map(F.expr, order_by))
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumns({n: F.expr(f"sum({v})").over(so_far) for n, v in totals.items()})
-    return local.join(offsets, group).selectExpr(
-        *rows.columns, *(f"{n} + coalesce(_before_{n}, 0) AS {n}" for n in totals)
+    partitions = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
+    earlier = f"{partitions} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = (
+        ranged.groupBy(group)
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()))
+        .selectExpr(*group, *(f"sum({name}) OVER ({earlier}) AS _before_{name}" for name in totals))
+    )
+    so_far = (
+        f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
     )
+    within = (f"sum({value}) OVER ({so_far}) AS {name}" for name, value in totals.items())
+    overall = (f"{name} + coalesce(_before_{name}, 0) AS {name}" for name in totals)
+    return ranged.selectExpr("*", *within).join(offsets, group).selectExpr(*rows.columns, *overall)
 
 
 def number_rows(

@@ -192,6 +192,22 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     )
 
 
+def broken_constraints(tables: Tables) -> DataFrame:
+    """One row for each rule, key or foreign key that is broken, with the number of offending rows."""
+    rules = check_row_constraints(tables).drop("checked_rows")
+    keys = repeated_keys(tables).selectExpr("table_name", "key_name", "'unique'", "row_count - 1")
+    links = check_foreign_keys(tables).selectExpr(
+        "table_name", "column_name", "'foreign_key'", "orphan_rows"
+    )
+    return (
+        rules.union(keys)
+        .union(links)
+        .groupBy("table_name", "column_name", "rule")
+        .agg(F.expr("sum(violations) AS violations"))
+        .where("violations > 0")
+    )
+
+
 def check_fact_grain(sales: DataFrame) -> DataFrame:
     """The game, platform, country and month cells that hold several rows.
 

@@ -24,6 +24,10 @@ from playledger.star import Star
 
 CATALOG_TABLES = ("publishers", "developers", "genres", "games", "game_genres")
 
+# For each loaded game, the response that it was made from and the genre names given there.
+LOADED_APPS = "loaded_apps"
+_LOADED_APPS_DDL = "game_id bigint, response_id bigint, genres array<string>"
+
 RUN_LOG = "catalog_runs"
 DELETE_LOG = "delete_outcomes"
 _RUN_LOG_DDL = (
@@ -50,34 +54,47 @@ class Additions:
     rows: dict[str, DataFrame]
 
 
+def _with_game_ids(apps: DataFrame, games: DataFrame, cuts: list[float]) -> DataFrame:
+    if "game_id" not in apps.columns:
+        return continue_ids(apps, games, "game_id", ["appid"], cuts)
+    new = _with_game_ids(apps.where("game_id IS NULL").drop("game_id"), games, cuts)
+    return new.unionByName(apps.where("game_id IS NOT NULL"))
+
+
 def catalog_additions(star: Star, apps: DataFrame, scratch: Scratch) -> Additions:
     """Work out everything that loading ``apps``, a stored table, adds to the catalog.
 
     Apps that bring a ``game_id`` keep it. All new ids follow the order of the app ids.
     """
     cuts = even_cuts(apps, "appid")
-    brings_id = "game_id IS NOT NULL" if "game_id" in apps.columns else "false"
-    unnumbered = apps.where(f"NOT {brings_id}").drop("game_id")
-    numbered = continue_ids(unnumbered, star.games, "game_id", ["appid"], cuts)
-    pending = {"apps": numbered.unionByName(apps.where(brings_id), allowMissingColumns=True)}
-    for role in ("publisher", "developer", "genre"):
+
+    def numbered(role: str) -> DataFrame:
+        if role == "game":
+            return _with_game_ids(apps, star.games, cuts)
         name, offers = NAMED_TABLES[role], catalog.offered_names(apps, role)
-        order = ["appid", "position"]
-        pending[name] = catalog.missing_members(TABLES[name], star[name], offers, order, cuts)
+        return catalog.missing_members(TABLES[name], star[name], offers, ["appid", "position"], cuts)
 
-    rows = run_concurrently(star.spark, lambda name: scratch.materialize(pending[name]), pending)
-    apps = rows.pop("apps")
+    roles = ("game", "publisher", "developer", "genre")
+    staged = run_concurrently(star.spark, lambda role: scratch.materialize(numbered(role)), roles)
+    apps = staged.pop("game")
+    rows = {NAMED_TABLES[role]: members for role, members in staged.items()}
     extended = star.replace(**{name: star[name].union(new) for name, new in rows.items()})
     rows["games"] = catalog.game_rows(extended, apps)
     rows["game_genres"] = catalog.build_genre_bridge(extended, apps)
     return Additions(apps, rows)
 
 
-def _plan_load(star: Star, details: DataFrame, reviews: DataFrame | None, scratch: Scratch) -> Additions:
+def _plan_load(
+    store: TableStore, details: DataFrame, reviews: DataFrame | None, scratch: Scratch
+) -> Additions:
+    store.declare(LOADED_APPS, _LOADED_APPS_DDL)
+    star = store.star()
     apps = catalog.new_games_only(catalog.loadable_apps(details), star.games)
     if reviews is not None:
         apps = catalog.attach_review_scores(apps, reviews)
-    return catalog_additions(star, scratch.materialize(apps), scratch)
+    additions = catalog_additions(star, scratch.materialize(apps), scratch)
+    additions.rows[LOADED_APPS] = additions.apps.select("game_id", "response_id", "genres")
+    return additions
 
 
 def ingest_catalog(
@@ -90,7 +107,7 @@ def ingest_catalog(
     """
     with Scratch(store.spark) as scratch:
         scores = None if reviews is None else parse_review_summaries(reviews)
-        additions = _plan_load(store.star(), parse_app_details(details), scores, scratch)
+        additions = _plan_load(store, parse_app_details(details), scores, scratch)
         requested = details.selectExpr("count(DISTINCT appid)")
         apps, inserted = requested.select("*", additions.apps.groupBy().count().scalar()).first()
         if inserted:
@@ -123,9 +140,9 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
         days = staged["details"].groupBy("day").agg(F.count_distinct("appid"))
         for day, apps in sorted(collect_at_most(days, _MAX_RUN_DAYS, "days of responses")):
             todays = [rows.where(F.col("day") == day).drop("day") for rows in staged.values()]
-            star = store.star()
-            additions = _plan_load(star, *todays, scratch)
-            rows = {**additions.rows, RUN_LOG: _log_row(day, apps, star.games, additions.apps)}
+            additions = _plan_load(store, *todays, scratch)
+            log_row = _log_row(day, apps, store.read("games"), additions.apps)
+            rows = {**additions.rows, RUN_LOG: log_row}
             changes = {name: Append(added) for name, added in rows.items()}
             store.commit(changes, {_LAST_RUN_NOTE: day.isoformat()})
     return store.read(RUN_LOG)

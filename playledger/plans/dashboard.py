@@ -96,6 +96,7 @@ _BY_GAME = (
     reports.top_titles,
 )
 _WITHOUT_SALES = (reports.total_games, reports.total_platforms, reports.publisher_titles)
+_READ_OFTEN = (reports.platform_page, reports.period_revenue, reports.genre_platform_cells)
 
 
 def visual(
@@ -137,7 +138,8 @@ def refresh_dashboard(
             if dataset in _WITHOUT_SALES or (dataset is _genre_revenue and filters):
                 return dataset(star, filters, calendar)
             rollup = "games" if dataset in (*_BY_GAME, _genre_revenue) else "markets"
-            return dataset(star.replace(game_sales=rollups[rollup]), plans[rollup][1], calendar)
+            rows = dataset(star.replace(game_sales=rollups[rollup]), plans[rollup][1], calendar)
+            return scratch.materialize(rows) if dataset in _READ_OFTEN else rows
 
         datasets = run_concurrently(spark, compute, {entry.dataset for entry in VISUALS.values()})
         target.commit(

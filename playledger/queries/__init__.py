@@ -4,3 +4,37 @@ They fix the parameters that the operators and jobs leave open. Those that store
 a fresh store in the shared folder, never change the given tables, and return what they stored.
 The ``sql`` folder states the same results in plain SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playledger.queries import (
+    business,
+    catalog,
+    insights,
+    measures,
+    models,
+    planning,
+    quality,
+    reports,
+    sales,
+    streams,
+    warehouse,
+)
+
+_AREAS = (warehouse, catalog, sales, quality, planning, business, measures, reports, insights)
+_AREAS += (streams, models)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every entry point by name."""
+    return {
+        name: function
+        for area in _AREAS
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

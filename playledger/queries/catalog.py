@@ -12,26 +12,30 @@ from playledger.plans import catalog_load
 from playledger.queries.workspace import store_over
 from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, Table
 from playledger.sources import responses
+from playledger.sources.store import TableStore
 from playledger.sources.tables import read_star, read_table
-from playledger.star import Star
 
 
 def _details(spark: SparkSession, folder: str) -> DataFrame:
     return responses.parse_app_details(read_table(spark, folder, "app_details"))
 
 
-def _loaded_catalog(spark: SparkSession, folder: str, with_reviews: bool) -> Star:
+def _loaded_catalog(spark: SparkSession, folder: str, with_reviews: bool) -> TableStore:
     store = store_over(spark, folder, catalog_load.CATALOG_TABLES)
     reviews = read_table(spark, folder, "app_reviews") if with_reviews else None
     catalog_load.ingest_catalog(store, read_table(spark, folder, "app_details"), reviews)
-    return store.star()
+    return store
 
 
-def _mark_new(loaded: Star, folder: str, table: Table) -> DataFrame:
+def _new_games(loaded: TableStore) -> DataFrame:
+    return loaded.read("games").join(loaded.read(catalog_load.LOADED_APPS), "game_id")
+
+
+def _mark_new(loaded: TableStore, folder: str, table: Table) -> DataFrame:
     """A loaded table with ``is_new`` on the rows whose ids follow those of the given table."""
     given = read_table(loaded.spark, folder, table.name)
     greatest = given.selectExpr(f"coalesce(max({table.id_column}), 0)").scalar()
-    return loaded[table.name].withColumn("is_new", F.col(table.id_column) > greatest)
+    return loaded.read(table.name).withColumn("is_new", F.col(table.id_column) > greatest)
 
 
 def read_app_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +104,7 @@ def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog, and return the stored new games with their studios and genre counts."""
     loaded = _loaded_catalog(spark, folder, with_reviews=True)
-    games = catalog.describe_games(loaded, _mark_new(loaded, folder, GAMES).where("is_new"))
-    links = loaded.game_genres.groupBy("game_id").count()
-    return games.join(links, "game_id", "left").selectExpr(
+    return catalog.describe_games(loaded.star(), _new_games(loaded)).selectExpr(
         "game_id",
         "store_appid",
         "title",
@@ -112,14 +114,14 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
         "base_price_usd",
         "positive_review_pct",
         "is_indie",
-        "CAST(coalesce(count, 0) AS int) AS genre_count",
+        "size(genres) AS genre_count",
     )
 
 
 def append_games(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog, and return the ids with which the new games were stored."""
-    games = _mark_new(_loaded_catalog(spark, folder, with_reviews=False), folder, GAMES)
-    return games.where("is_new").select("game_id", "store_appid", "publisher_id", "developer_id")
+    games = _new_games(_loaded_catalog(spark, folder, with_reviews=False))
+    return games.select("game_id", "store_appid", "publisher_id", "developer_id")
 
 
 def upsert_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,8 +139,9 @@ def upsert_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def build_genre_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog, and return the stored genre links of the new games."""
     loaded = _loaded_catalog(spark, folder, with_reviews=False)
-    games = _mark_new(loaded, folder, GAMES).where("is_new")
-    links = with_names(loaded.game_genres, loaded, "genre").join(games, "game_id")
+    star = loaded.star()
+    wanted = _new_games(loaded).selectExpr("store_appid", "game_id", "explode(genres) AS genre")
+    links = with_names(star.game_genres, star, "genre").join(wanted, ["game_id", "genre"])
     return links.select("store_appid", "game_id", "genre", "genre_id")
 
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT *, count(*) OVER (PARTITION BY genre) / (SELECT count(*) FROM games) AS share FROM ({{links}})
+    SELECT *, count(*) OVER (PARTITION BY genre) / (SELECT count(*) FROM games) AS share
+    FROM (SELECT DISTINCT * FROM ({{links}}))
 ), subsets AS (
     SELECT game_id, [genre] AS chosen, share AS expected FROM links
     UNION ALL

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.sql_literals import ANY_LITERAL, parse_literal, tuple_pattern
+from playledger.functions.sql_literals import parse_literal, tuple_literals, tuple_pattern
 from playledger.operators.frames import union_all
 from playledger.operators.joins import lookup
 from playledger.operators.numbering import running_totals
@@ -16,7 +14,7 @@ from playledger.sources.dump import statement_head
 from playledger.sources.scratch import Scratch
 
 _KEYWORD = "INSERT INTO "
-_COMMENTS = r"(?:\s++|--[^\n]*+)*+"
+_COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
 _NAMES = "|".join(table.name for table in WAREHOUSE)
 _ROW_COUNT = rf"(?m)^-- ({_NAMES}) \((\d+) rows\)$"
 
@@ -59,7 +57,7 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
 
 def _with_table_name(pieces: DataFrame) -> DataFrame:
     name = F.regexp_extract("text", rf"\A(?:{_KEYWORD})?({_NAMES}) \(", 1)
-    other = F.when(F.col("text").rlike(rf"\A{_COMMENTS}\z"), "comment").otherwise("unknown")
+    other = F.when(F.col("text").rlike(_COMMENTS), "comment").otherwise("unknown")
     return pieces.withColumn("table_name", F.coalesce(F.nullif(name, F.lit("")), other))
 
 
@@ -87,21 +85,25 @@ class Dump:
         return dict(comments.groupBy(name).agg(F.sum(rows.cast("bigint"))).collect())
 
     def rows(self, table: Table) -> DataFrame:
-        """A table's rows. Reading them fails on a statement that is cut off or malformed."""
-        head = re.escape(statement_head(table).removeprefix(_KEYWORD))
-        one = tuple_pattern(table)
-        sound = rf"\A(?:{_KEYWORD})?{head}({one}(?:,\n{one})*+);{_COMMENTS}\z"
-        error = f"raise_error('malformed dump: a statement of {table.name} is cut off or invalid')"
-        width = len(table.fields)
+        """A table's rows. Reading them fails on a statement that is cut off or malformed.
+
+        A statement is sound if putting its well-formed tuples together again gives its text.
+        """
+        text = F.regexp_replace("text", rf"\A{_KEYWORD}", "")
+        found = F.regexp_extract_all("text", F.lit(tuple_pattern(table)), 0)
+        head = F.lit(statement_head(table).removeprefix(_KEYWORD))
+        rebuilt = F.concat(head, F.array_join("tuples", ",\n"), F.lit(";"))
+        checked = f"""IF(
+            startswith(text, rebuilt) AND substring(text, length(rebuilt) + 1) RLIKE r'{_COMMENTS}',
+            tuples,
+            raise_error('malformed dump: a statement of {table.name} is cut off or invalid')
+        )"""
+        # Exploding a one-element array keeps the optimizer from repeating the work inside it.
         return (
             self._statements.where(F.col("table_name") == table.name)
-            .select(F.explode(F.array(F.regexp_extract("text", sound, 1))).alias("tuples"))
-            .selectExpr(f"IF(tuples = '', {error}, tuples) AS tuples")
-            .select(F.regexp_extract_all("tuples", F.lit(ANY_LITERAL), 0).alias("literals"))
-            .selectExpr(
-                f"""explode(transform(
-                    sequence(1, size(literals), {width}), first -> slice(literals, first, {width})
-                )) AS tuple"""
-            )
-            .select(*(parse_literal(f"tuple[{i}]", field) for i, field in enumerate(table.fields)))
+            .select(text.alias("text"), F.explode(F.array(found)).alias("tuples"))
+            .withColumn("rebuilt", rebuilt)
+            .selectExpr(f"explode({checked}) AS tuple")
+            .select(F.explode(F.array(tuple_literals("tuple", table))).alias("literals"))
+            .select([parse_literal(f"literals[{i}]", field) for i, field in enumerate(table.fields)])
         )

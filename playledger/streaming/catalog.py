@@ -31,7 +31,7 @@ def stream_catalog(
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
         star = store.star()
-        offered = loadable_apps(batch)
+        offered = scratch.materialize(loadable_apps(parse_app_details(batch)))
         origins = store.read(ORIGINS).selectExpr("appid", "game_id", f"{RESPONSE_ORDER} AS origin")
         revised = offered.join(origins, "appid").where(f"{RESPONSE_ORDER} < origin").drop("origin")
         new = new_games_only(offered, star.games)
@@ -52,4 +52,4 @@ def stream_catalog(
             changes[name] = Append(rows[name].unionByName(others), instead_of=folders)
         return changes
 
-    return start_stream("catalog", parse_app_details(details), store, load, interval)
+    return start_stream("catalog", details, store, load, interval)

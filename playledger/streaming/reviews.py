@@ -43,12 +43,12 @@ def stream_review_scores(
     store.declare(SCORES, _SCORES_DDL, Layout("shard", shard, ("appid",)))
 
     def upsert(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        folders = store.folders_for(SCORES, batch)
-        latest = latest_per_app(store.read(SCORES, folders).unionByName(batch))
+        scored = scratch.materialize(scored_reviews(parse_review_summaries(batch)))
+        folders = store.folders_for(SCORES, scored)
+        latest = latest_per_app(store.read(SCORES, folders).unionByName(scored))
         return {SCORES: Append(latest, instead_of=folders)}
 
-    scored = scored_reviews(parse_review_summaries(reviews))
-    return start_stream("review_scores", scored, store, upsert, interval)
+    return start_stream("review_scores", reviews, store, upsert, interval)
 
 
 def score_changes(scores: DataFrame, games: DataFrame) -> DataFrame:

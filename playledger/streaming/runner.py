@@ -32,7 +32,7 @@ def start_stream(
     def apply(batch: DataFrame, batch_number: int) -> None:
         if batch_number > store.notes.get(note, -1):
             with Scratch(store.spark) as scratch:
-                store.commit(job(scratch.materialize(batch), scratch), {note: batch_number})
+                store.commit(job(batch, scratch), {note: batch_number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -65,7 +65,7 @@ _TABLES = {
 Summary = Callable[[TableStore, DataFrame, Scratch], dict[str, Change]]
 
 
-def _unseen(store: TableStore, batch: DataFrame) -> DataFrame:
+def _unseen(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines that no earlier batch has loaded or rejected.
 
     A repeated line equals the first in all columns, so it can only be in the folder of its own
@@ -78,7 +78,7 @@ def _unseen(store: TableStore, batch: DataFrame) -> DataFrame:
     stored = [store.read(LINES, folders), store.read(REJECTED)]
     seen = union_all(rows.select("line_id") for rows in stored)
     in_range = seen.where(F.col("line_id").between(lowest, highest))
-    return batch.distinct().join(in_range, "line_id", "left_anti")
+    return scratch.materialize(batch.distinct().join(in_range, "line_id", "left_anti"))
 
 
 def platform_performance(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str, Change]:
@@ -154,7 +154,7 @@ def stream_sales(
         store.declare(name, ddl, layout)
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        screened = scratch.materialize(screen_feed(_unseen(store, batch), store.star()))
+        screened = screen_feed(_unseen(store, batch, scratch), store.star(), scratch)
         lines = accepted_lines(screened)
         changes = {LINES: Append(lines), REJECTED: Append(rejected_lines(screened).drop("deliveries"))}
         for summary in summaries:
