@@ -64,7 +64,9 @@ def build(spark, tables, output):
 @_command
 def create(spark, warehouse, lists, database):
     """Replace the warehouse by an empty one with its starting lists."""
-    setup.create_warehouse(TableStore(spark, warehouse), lists and read_star(spark, lists), database)
+    setup.create_warehouse(
+        TableStore(spark, warehouse), lists and read_star(spark, lists), database
+    )
 
 
 @_command
@@ -76,7 +78,9 @@ def adopt(spark, warehouse, tables):
 @_command
 def restore(spark, warehouse, source):
     """Replace the warehouse by the content of an INSERT dump."""
-    return setup.restore_from_dump(TableStore(spark, warehouse), source)
+    store = TableStore(spark, warehouse)
+    setup.restore_from_dump(store, source)
+    return store.star().row_counts(*(table.name for table in WAREHOUSE))
 
 
 @_command
@@ -90,7 +94,8 @@ def load_catalog(spark, warehouse, tables):
 def load_catalog_daily(spark, warehouse, tables):
     """Run the catalog load for each day of responses that has not had its run."""
     logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
-    return catalog_load.ingest_catalog_daily(TableStore(spark, warehouse), *logs).orderBy("run_date")
+    runs = catalog_load.ingest_catalog_daily(TableStore(spark, warehouse), *logs)
+    return runs.orderBy("run_date")
 
 
 @_command

@@ -47,4 +47,6 @@ def with_fitted_units(cells: DataFrame, factors: DataFrame) -> DataFrame:
     """Add the units that ``factors`` expect of one game-month in each cell."""
     by_band = factors.selectExpr("map_from_entries(collect_list((axis || band, factor)))").scalar()
     product = F.expr(" * ".join(f"_factors['{axis}' || {axis}]" for axis in AXES))
-    return cells.withColumn("_factors", by_band).withColumn("fitted_units", product).drop("_factors")
+    return cells.withColumn("_factors", by_band).select(
+        *cells.columns, product.alias("fitted_units")
+    )

@@ -28,13 +28,15 @@ _AUDIENCE_ROWS = 100
 # Keeps a market that an audience has never bought in from ruling that audience out.
 _FLOOR = 1e-3
 
-_SUGGESTIONS = "game_id long, position int, platform_id long, country_id long, score double, hit boolean"
+_SUGGESTIONS = (
+    "game_id long, position int, platform_id long, country_id long, score double, hit boolean"
+)
 
 
 def _market_history(star: Star, dimensions: tuple[Members, ...], before: date) -> DataFrame:
     """Per game: its earlier ``rows`` by member, and the markets ``tried`` then and ``later``.
 
-    A set of markets is an array of words with one bit for each place in the platform-by-country grid.
+    A set of markets is an array of words with a bit for each pair of a platform and a country.
     """
     platforms, countries = (len(members.ids) for members in dimensions)
 

@@ -63,7 +63,7 @@ def describe_segments(labeled: DataFrame) -> list[Segment]:
 def _with_distances(labeled: DataFrame, segments: list[Segment]) -> DataFrame:
     labels = ", ".join(str(segment.label) for segment in segments)
     means = ", ".join(f"array({', '.join(f'{x!r}D' for x in s.mean_profile)})" for s in segments)
-    mean = f"CAST(array({means}) AS array<array<double>>)[segment - 1]"
+    mean = f"get(CAST(array({means}) AS array<array<double>>), segment - 1)"
     gaps = f"zip_with(profile, {mean}, (own, usual) -> own - usual)"
     return labeled.selectExpr(
         "*", f"int(array_position(CAST(array({labels}) AS array<int>), label)) AS segment"
@@ -97,4 +97,6 @@ def segment_games(star: Star, count: int = 5, seed: int = 42) -> DataFrame:
         moved = F.when(F.col("profile") == F.lit(worst.profile), count + len(segments))
         labeled = labeled.withColumn("label", F.coalesce(moved, "label"))
         segments = describe_segments(labeled)
-    return _with_distances(labeled, segments).select("game_id", "total_units", "segment", "distance")
+    return _with_distances(labeled, segments).select(
+        "game_id", "total_units", "segment", "distance"
+    )

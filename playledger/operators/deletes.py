@@ -29,7 +29,9 @@ def delete_outcomes(star: Star, genres: str | Column, games: str | Column) -> Da
     game_rows = (
         star.games.where(games)
         .select("game_id")
-        .join(star.game_sales.groupBy("game_id").agg(F.expr("count(*) AS sales")), "game_id", "left")
+        .join(
+            star.game_sales.groupBy("game_id").agg(F.expr("count(*) AS sales")), "game_id", "left"
+        )
         .join(links.groupBy("game_id").agg(F.expr("count(*) AS links")), "game_id", "left")
         .fillna(0, ["sales", "links"])
         .selectExpr(

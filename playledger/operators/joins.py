@@ -13,6 +13,7 @@ from playledger.star import Star
 
 BROADCAST_LIMIT_SETTING = "spark.playledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+_MAX_BROADCAST_ROWS = 1_000_000
 
 # Any key outside the 256 most frequent holds less than 0.4% of the rows.
 _SALTED_KEYS = 256
@@ -33,6 +34,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= int(limit)
 
 
+def broadcast_if_few(table: DataFrame, most_rows: float) -> DataFrame:
+    """Mark a narrow aggregate for broadcast if a known bound on its rows is low enough.
+
+    The optimizer cannot see such bounds, and would first shuffle the large side of the join.
+    """
+    return F.broadcast(table) if most_rows <= _MAX_BROADCAST_ROWS else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -74,7 +83,8 @@ def member_names(star: Star, role: str) -> DataFrame:
 
 def with_names(rows: DataFrame, star: Star, *roles: str, how: str = "inner") -> DataFrame:
     """Add the name behind each ``<role>_id``. An inner join drops rows with an unknown id."""
+    finest = next((column for column in ("sale_id", "game_id") if column in rows.columns), "*")
     for role in roles:
         studio_keys = star.games if role in ("publisher", "developer") else None
-        rows = lookup(rows, member_names(star, role), f"{role}_id", how, keys_like=studio_keys)
+        rows = lookup(rows, member_names(star, role), f"{role}_id", how, finest, studio_keys)
     return rows

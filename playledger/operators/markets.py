@@ -29,7 +29,7 @@ from playledger.star import Star
 DIMENSIONS = ("platform", "country")
 
 # Plans hold every pair of a platform and a country, so both lists have to be short.
-MAX_MEMBERS = 2000
+MAX_MEMBERS = 1000
 
 # Market weights have four decimal places.
 _WEIGHT_SCALE = 10_000
@@ -62,7 +62,9 @@ class Members:
 
 def _member_weights(star: Star, weights: DataFrame) -> DataFrame:
     members = union_all(
-        star[NAMED_TABLES[name]].selectExpr(f"'{name}' AS dimension", f"{name}_id AS member_id", "name")
+        star[NAMED_TABLES[name]].selectExpr(
+            f"'{name}' AS dimension", f"{name}_id AS member_id", "name"
+        )
         for name in DIMENSIONS
     )
     scaled = f"CAST(weight * {_WEIGHT_SCALE} AS bigint) * count(*) OVER (PARTITION BY dimension)"

@@ -183,6 +183,8 @@ def measure_subtotals(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """The base measures under every subset of ``by``; ``grouped_by`` names the subset."""
+    if "genre" in by:
+        raise ValueError("genres overlap, so totals cannot be rolled up from a genre's")
     cells = _cells(Slice(star, by, filters), calendar, keep_games=True)
     if "game_bits" not in cells.columns:
         cells = game_set_totals(cells, *by)
@@ -264,8 +266,8 @@ def revenue_mom(
     """
     filters = dict(filters or {})
     chosen_days = filters.pop("calendar", None)
-    if "day" in grains:
-        raise ValueError("months are the finest grain that can be moved back by a month")
+    if "day" in grains or ATTRIBUTES["calendar"].keys() & set(by):
+        raise ValueError("choose periods through grains: 'month', 'quarter' or 'year'")
     monthly = slice_by_dimensions(
         star, ["total_revenue"], [*by, "month"], {**filters, "calendar": "true"}, calendar
     )

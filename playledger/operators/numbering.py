@@ -32,7 +32,9 @@ def even_cuts(rows: DataFrame, number: str) -> list[float]:
         wanted = _SAMPLE_PER_RANGE * ranges
         values = values.sample(wanted / max(values.count(), wanted), seed=0)
     fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
-    (cuts,) = values.selectExpr(f"percentile_approx(value, array({fractions}), {4 * ranges})").first()
+    (cuts,) = values.selectExpr(
+        f"percentile_approx(value, array({fractions}), {4 * ranges})"
+    ).first()
     return sorted(set(cuts or [0.0]))
 
 

@@ -111,7 +111,9 @@ def _key_values(tables: Tables) -> dict[tuple[str, ...], list[DataFrame]]:
 
 
 def _key_names(tables: Tables) -> DataFrame:
-    names = [(no, table.name, ",".join(key)) for no, (table, key) in enumerate(_unique_keys(tables))]
+    names = [
+        (no, table.name, ",".join(key)) for no, (table, key) in enumerate(_unique_keys(tables))
+    ]
     spark = next(iter(tables.values())).sparkSession
     return small_table(spark, names, "key_no int, table_name string, key_name string")
 
@@ -185,15 +187,14 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
         held.where("id IS NOT NULL")
         .groupBy("link_no", "parent_no", "id")
         .agg(F.expr("count(*) AS orphan_rows"))
-        .join(known.withColumn("found", F.lit(True)), ["parent_no", "id"], "left")
-        .where("found IS NULL")
+        .join(known, ["parent_no", "id"], "left_anti")
         .join(labels, "link_no")
         .selectExpr("table_name", "column_name", "id AS missing_id", "parent_table", "orphan_rows")
     )
 
 
 def broken_constraints(tables: Tables) -> DataFrame:
-    """One row for each rule, key or foreign key that is broken, with the number of offending rows."""
+    """Each rule, key or foreign key that is broken, with the number of offending rows."""
     rules = check_row_constraints(tables).drop("checked_rows")
     keys = repeated_keys(tables).selectExpr("table_name", "key_name", "'unique'", "row_count - 1")
     links = check_foreign_keys(tables).selectExpr(

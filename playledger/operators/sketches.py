@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import with_names
+from playledger.operators.joins import broadcast_if_few, with_names
 from playledger.operators.measures import stack_periods
 from playledger.operators.rollups import SALE_MONTH
 from playledger.star import Star
@@ -100,7 +100,7 @@ def best_sellers(star: Star, min_share: float = 0.001) -> DataFrame:
         .drop("units_estimate")
     )
     return (
-        sales.join(F.broadcast(heavy), counter)
+        sales.join(broadcast_if_few(heavy, star.platforms.count() / min_share), counter)
         .groupBy("platform", "game_id", "platform_units")
         .agg(units)
         .where(notable)

@@ -19,7 +19,6 @@ from playledger.session import run_concurrently
 from playledger.sources.responses import parse_app_details, parse_review_summaries
 from playledger.sources.scratch import Scratch
 from playledger.sources.store import Append, Replace, TableStore
-from playledger.sources.tables import small_table
 from playledger.star import Star
 
 CATALOG_TABLES = ("publishers", "developers", "genres", "games", "game_genres")
@@ -72,7 +71,9 @@ def catalog_additions(star: Star, apps: DataFrame, scratch: Scratch) -> Addition
         if role == "game":
             return _with_game_ids(apps, star.games, cuts)
         name, offers = NAMED_TABLES[role], catalog.offered_names(apps, role)
-        return catalog.missing_members(TABLES[name], star[name], offers, ["appid", "position"], cuts)
+        return catalog.missing_members(
+            TABLES[name], star[name], offers, ["appid", "position"], cuts
+        )
 
     roles = ("game", "publisher", "developer", "genre")
     staged = run_concurrently(star.spark, lambda role: scratch.materialize(numbered(role)), roles)
@@ -119,7 +120,8 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
     """Run the load once for each UTC day of responses after the last logged one; return the log.
 
     A run's log row is committed with its games, so a stop can neither repeat nor lose a run. The
-    responses are parsed once and staged by day, and each run reads only its own.
+    responses are parsed once and staged by day, and each run reads only its own. Responses that
+    land after their day's run are left to ``ingest_catalog``.
     """
     spark = store.spark
     store.declare(RUN_LOG, _RUN_LOG_DDL)
@@ -128,7 +130,9 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
     def still_due(responses: DataFrame) -> DataFrame:
         if last_run is None:
             return responses
-        return responses.where(f"fetched_at >= TIMESTAMP '{last_run}T00:00:00Z' + INTERVAL 24 HOURS")
+        return responses.where(
+            f"fetched_at >= TIMESTAMP '{last_run}T00:00:00Z' + INTERVAL 24 HOURS"
+        )
 
     parsed = {
         "details": parse_app_details(still_due(details)),
@@ -136,7 +140,9 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
     }
     dated = {name: rows.withColumn("day", utc_date("fetched_at")) for name, rows in parsed.items()}
     with Scratch(spark) as scratch:
-        staged = run_concurrently(spark, lambda name: scratch.materialize(dated[name], "day"), dated)
+        staged = run_concurrently(
+            spark, lambda name: scratch.materialize(dated[name], "day"), dated
+        )
         days = staged["details"].groupBy("day").agg(F.count_distinct("appid"))
         for day, apps in sorted(collect_at_most(days, _MAX_RUN_DAYS, "days of responses")):
             todays = [rows.where(F.col("day") == day).drop("day") for rows in staged.values()]
@@ -149,7 +155,9 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
 
 
 def _log_row(day: date, apps: int, games: DataFrame, added: DataFrame) -> DataFrame:
-    after = games.selectExpr("game_id", "false AS is_new").union(added.selectExpr("game_id", "true"))
+    after = games.selectExpr("game_id", "false AS is_new").union(
+        added.selectExpr("game_id", "true")
+    )
     return after.selectExpr(
         f"DATE '{day}' AS run_date",
         f"{apps}L AS apps",

@@ -109,7 +109,7 @@ def visual(
 def store_genre_platform_matrix(
     star: Star, target: TableStore, filters: Filters | None = None, calendar: Calendar = Calendar()
 ) -> DataFrame:
-    """Store the matrix as ``genre_platform_cells`` and ``genre_platform_matrix``; return the cells."""
+    """Store the matrix both cell by cell and wide, and return the stored cells."""
     with Scratch(star.spark) as scratch:
         cells = scratch.materialize(reports.genre_platform_cells(star, filters, calendar))
         wide = reports.widen_matrix(cells)

@@ -72,7 +72,9 @@ def publish_business_results(star: Star, results: TableStore) -> DataFrame:
     return summarize_tables(revenues, "result_name", sum_money("revenue").alias("revenue_total"))
 
 
-def refresh_report_model(star: Star, model: TableStore, calendar: Calendar = Calendar()) -> DataFrame:
+def refresh_report_model(
+    star: Star, model: TableStore, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Replace the tables that a BI tool imports, and return figures taken from the stored model.
 
     The model is the warehouse with the game category, the genre view and three calendars.
@@ -91,7 +93,11 @@ def refresh_report_model(star: Star, model: TableStore, calendar: Calendar = Cal
     model.commit({name: Replace(rows) for name, rows in tables.items()})
 
     summed = {name: ["calendar_date"] for name in calendars}
-    summed |= {"games": ["category"], "game_sales": ["revenue_usd"], "vw_genre_revenue": ["revenue_usd"]}
+    summed |= {
+        "games": ["category"],
+        "game_sales": ["revenue_usd"],
+        "vw_genre_revenue": ["revenue_usd"],
+    }
     return summarize_tables(
         {name: model.read(name).select(summed.get(name, [])) for name in tables},
         "table_name",

@@ -7,7 +7,6 @@ from playledger.operators.numbering import even_cuts, number_rows
 from playledger.schema import COUNTRIES, GENRES, PLATFORMS, WAREHOUSE
 from playledger.seeds import seed_dimensions
 from playledger.sources.dump_reader import Dump, MalformedDumpError
-from playledger.sources.editions import Editions
 from playledger.sources.scratch import Scratch
 from playledger.sources.sql_catalog import create_star_schema
 from playledger.sources.store import Replace, TableStore
@@ -45,25 +44,20 @@ def create_warehouse(
         create_star_schema(store, database)
 
 
-def restore_from_dump(store: TableStore, location: str) -> dict[str, int]:
-    """Replace the warehouse by what a dump holds, and return each table's row count.
+def restore_from_dump(store: TableStore, location: str) -> None:
+    """Replace the warehouse by what a dump holds.
 
-    ``location`` is a dump file, a folder of them, or the root of ``export_insert_dump``. Nothing is
-    published if a statement is malformed or a table lacks rows that the dump announces.
+    Nothing is published if a statement is malformed or a table lacks rows that the dump announces.
     """
-    location = Editions(store.spark, str(location)).current() or location
-    counts: dict[str, int] = {}
+    names = [table.name for table in WAREHOUSE]
     with Scratch(store.spark) as scratch:
         dump = Dump(location, scratch)
         announced = dump.announced_rows()
 
         def check_complete(restored: Star) -> None:
-            counts.update(restored.row_counts(*(table.name for table in WAREHOUSE)))
-            for name, count in counts.items():
-                if announced and count != announced.get(name, 0):
-                    expected = announced.get(name, 0)
-                    raise MalformedDumpError(f"malformed dump: {count} of {expected} rows of {name}")
+            for name, count in restored.row_counts(*names).items():
+                if count != (expected := announced.get(name, 0)):
+                    raise MalformedDumpError(f"malformed dump: {name} has {count}/{expected} rows")
 
         changes = {table.name: Replace(dump.rows(table)) for table in WAREHOUSE}
-        store.commit(changes, check=check_complete)
-    return counts
+        store.commit(changes, check=check_complete if announced else None)

@@ -27,7 +27,7 @@ def balance_market_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_demand_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store the demand factors, and return what they expect of each combination of bands."""
+    """Fit and store the demand factors, and return their estimate for each mix of bands."""
     store = empty_store(spark)
     cells = materialize(demand_factors.demand_cells(read_star(spark, folder)))
     store.commit({"demand_factors": Replace(demand_factors.fit_factors(cells))})
@@ -50,5 +50,5 @@ def segment_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_markets(spark: SparkSession, folder: str) -> DataFrame:
-    """Three new markets for each game as seen at the end of 2024, and whether it then sold there."""
+    """Three new markets per game as of the end of 2024, and whether it then sold there."""
     return recommendations.recommend_markets(read_star(spark, folder), before=date(2025, 1, 1))

@@ -63,7 +63,7 @@ def stream_review_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_pair_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream both response logs, and return each details response with the reviews that followed."""
+    """Stream both response logs, and return each details response with its reviews."""
     store = empty_store(spark)
     logs = (stream_table(spark, folder, name) for name in ("app_details", "app_reviews"))
     reviews.stream_response_pairs(store, *logs).awaitTermination()

@@ -77,5 +77,7 @@ def seed_dimensions(spark: SparkSession) -> Star:
 def seed_market_weights(spark: SparkSession) -> DataFrame:
     """The ``market_weights`` that go with the starting lists."""
     lists = {"platform": PLATFORMS, "country": COUNTRIES}
-    rows = [(row[0], dimension, Decimal(row[-1])) for dimension in lists for row in lists[dimension]]
+    rows = [
+        (row[0], dimension, Decimal(row[-1])) for dimension in lists for row in lists[dimension]
+    ]
     return small_table(spark, rows, MARKET_WEIGHTS.ddl)

@@ -88,7 +88,8 @@ def write_dump(statements: DataFrame, root: str) -> str:
     editions = Editions(statements.sparkSession, str(root))
     edition = editions.begin()
     text.write.mode("append").text(editions.files.location(edition), lineSep="\n")
-    editions.seal(edition, {"format": "sql"})
+    parts = [name for name in editions.files.list(edition) if name.startswith("part-")]
+    editions.seal(edition, {"files": len(parts)})
     return editions.current()
 
 

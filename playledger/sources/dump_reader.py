@@ -11,6 +11,7 @@ from playledger.operators.joins import lookup
 from playledger.operators.numbering import running_totals
 from playledger.schema import WAREHOUSE, Table
 from playledger.sources.dump import statement_head
+from playledger.sources.editions import Editions
 from playledger.sources.scratch import Scratch
 
 _KEYWORD = "INSERT INTO "
@@ -51,7 +52,10 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
         .groupBy("file", F.expr("(seen + 1) DIV 2"))
         .agg(F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"))
     )
-    whole = [lookup(pieces, files, "file", "left_anti", "sequence"), counted.where(f"NOT ({is_part})")]
+    whole = [
+        lookup(pieces, files, "file", "left_anti", "sequence"),
+        counted.where(f"NOT ({is_part})"),
+    ]
     return union_all(rows.select("text") for rows in [*whole, joined])
 
 
@@ -62,10 +66,16 @@ def _with_table_name(pieces: DataFrame) -> DataFrame:
 
 
 class Dump:
-    """The statements of a dump file or folder, staged by table so that each is parsed once."""
+    """The statements of a dump, staged by table so that each is parsed once.
+
+    ``location`` is a dump file, a folder of them, or the root of ``export_insert_dump``.
+    """
 
     def __init__(self, location: str, scratch: Scratch):
-        pieces = _read_pieces(scratch.spark, str(location))
+        editions = Editions(scratch.spark, str(location))
+        pieces = _read_pieces(scratch.spark, editions.current() or str(location))
+        if len(pieces.inputFiles()) < editions.manifest().get("files", 1):
+            raise MalformedDumpError(f"malformed dump: files are missing from {location}")
         staged = scratch.materialize(_with_table_name(pieces), "table_name")
         if not staged.where("unbalanced = 1").isEmpty():
             staged = scratch.materialize(_with_table_name(_rejoin(staged)), "table_name")
@@ -105,5 +115,7 @@ class Dump:
             .withColumn("rebuilt", rebuilt)
             .selectExpr(f"explode({checked}) AS tuple")
             .select(F.explode(F.array(tuple_literals("tuple", table))).alias("literals"))
-            .select([parse_literal(f"literals[{i}]", field) for i, field in enumerate(table.fields)])
+            .select(
+                [parse_literal(f"literals[{i}]", field) for i, field in enumerate(table.fields)]
+            )
         )

@@ -6,7 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.session import runs_on_one_machine
@@ -15,10 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names.
-
-    A session on one machine that names none gets a temporary folder until the program ends.
-    """
+    """The folder that ``spark.checkpoint.dir`` names; on one machine, a temporary one if unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -31,9 +30,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class _OwnFolder:
+    """A folder under a random new name. Only this program knows it, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/playledger-{uuid.uuid4().hex}"
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def remove(self) -> None:
+        # Tidying up must not fail a job that has finished, nor hide the error of one that has not.
+        with suppress(Py4JError, ConnectionError):
+            self._fs.delete(self._path, True)
+
+
+_program_folders: dict[str, _OwnFolder] = {}
+
+
 def new_folder(spark: SparkSession) -> str:
-    """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/playledger-{uuid.uuid4().hex}"
+    """An unused location in the shared folder that lasts until this program ends."""
+    shared = shared_folder(spark)
+    if shared not in _program_folders:
+        folder = _program_folders[shared] = _OwnFolder(spark, shared)
+        atexit.register(folder.remove)
+    return f"{_program_folders[shared].location}/{uuid.uuid4().hex}"
 
 
 class Scratch:
@@ -41,14 +61,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._own_folder = new_folder(spark)
+        self._folder = _OwnFolder(spark, shared_folder(spark))
 
     def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Compute ``rows`` once into a Parquet table and return that table.
-
-        This cuts the lineage, and gives later joins the true size of the rows.
-        """
-        location = f"{self._own_folder}/{uuid.uuid4().hex}"
+        """Like the function ``materialize``, for a table that only this job reads."""
+        location = f"{self._folder.location}/{uuid.uuid4().hex}"
         rows.write.parquet(location, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(location)
 
@@ -56,13 +73,17 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``Scratch.materialize``, for a table that a lazy result will still read later."""
-    return Scratch(rows.sparkSession).materialize(rows)
+    """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
+
+    This cuts the lineage, and gives later joins the true size of the rows.
+    """
+    location = new_folder(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

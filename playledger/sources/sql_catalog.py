@@ -43,6 +43,11 @@ def create_star_schema(store: TableStore, database: str) -> None:
         store.compact(*scattered)
     home = _quoted(f"{store.root}/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+    managed = {
+        found.name for found in spark.catalog.listTables(database) if found.tableType == "MANAGED"
+    }
+    if in_the_way := sorted(managed & {table.name for table in WAREHOUSE}):
+        raise ValueError(f"dropping the managed tables {in_the_way} would delete their files")
     for table in WAREHOUSE:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table.name}")
         spark.sql(table_definition(table, database, store.single_location(table.name)))

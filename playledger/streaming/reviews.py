@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.operators.catalog import latest_per_app, scored_reviews
 from playledger.operators.frames import union_all
+from playledger.operators.joins import lookup
 from playledger.session import shuffle_partitions
 from playledger.sources.responses import ANSWERED, parse_review_summaries
 from playledger.sources.scratch import Scratch
@@ -24,8 +25,12 @@ _SCORES_DDL = (
     "appid bigint, response_id bigint, fetched_at timestamp, total_reviews bigint, "
     "positive_review_pct decimal(5,2)"
 )
-_RESPONSES_DDL = "is_review boolean, response_id bigint, appid bigint, micros bigint, total_reviews bigint"
-_PAIRS_DDL = "details_id bigint, reviews_id bigint, appid bigint, wait_seconds bigint, total_reviews bigint"
+_RESPONSES_DDL = (
+    "is_review boolean, response_id bigint, appid bigint, micros bigint, total_reviews bigint"
+)
+_PAIRS_DDL = (
+    "details_id bigint, reviews_id bigint, appid bigint, wait_seconds bigint, total_reviews bigint"
+)
 
 _SECOND = 1_000_000
 _WINDOW = PAIRING_SECONDS * _SECOND
@@ -64,6 +69,13 @@ def score_changes(scores: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def _stored_near(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """The stored responses that ``arrived`` could repeat or pair with: same apps, same days."""
+    reach = arrived.selectExpr(f"explode(array(micros - {_WINDOW}, micros + {_WINDOW})) AS micros")
+    stored = store.read(_RESPONSES, store.folders_for(_RESPONSES, reach))
+    return lookup(stored, arrived.select("appid").distinct(), "appid", "left_semi", "response_id")
+
+
 def _new_pairs(responses: DataFrame) -> DataFrame:
     """The pairs among ``responses`` in which at least one side ``is_new``.
 
@@ -111,11 +123,10 @@ def stream_response_pairs(
     )
 
     def pair(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        reach = batch.selectExpr(f"explode(array(micros - {_WINDOW}, micros + {_WINDOW})) AS micros")
-        stored = store.read(_RESPONSES, store.folders_for(_RESPONSES, reach))
-        unseen = batch.distinct().join(stored, ["is_review", "response_id"], "left_anti")
-        new = scratch.materialize(unseen)
-        both = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        arrived = scratch.materialize(batch.distinct())
+        stored = _stored_near(store, arrived)
+        new = arrived.join(stored, ["is_review", "response_id"], "left_anti")
+        both = union_all([new.withColumn("is_new", F.lit(True)), stored])
         return {_RESPONSES: Append(new), PAIRS: Append(_new_pairs(both))}
 
     return start_stream("response_pairs", source, store, pair, interval)

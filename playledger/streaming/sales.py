@@ -53,7 +53,10 @@ _TABLES = {
         "distinct_games_sold bigint",
         None,
     ),
-    _GAME_MONTHS: (f"month date, game_id bigint, {_AMOUNTS}", Layout("period", "month", ("game_id",))),
+    _GAME_MONTHS: (
+        f"month date, game_id bigint, {_AMOUNTS}",
+        Layout("period", "month", ("game_id",)),
+    ),
     TOP_GAMES: (
         "period_start date, position int, game_id bigint, title string, total_units bigint, "
         "total_revenue decimal(24,2)",
@@ -81,7 +84,9 @@ def _unseen(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(batch.distinct().join(in_range, "line_id", "left_anti"))
 
 
-def platform_performance(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str, Change]:
+def platform_performance(
+    store: TableStore, lines: DataFrame, scratch: Scratch
+) -> dict[str, Change]:
     """Update units, revenue and exact distinct games in the quarters that the lines fall in."""
     added = game_set_totals(lines, "platform_id", SALE_QUARTER)
     folders = store.folders_for(_GAME_SETS, lines.selectExpr(SALE_QUARTER))
@@ -143,7 +148,10 @@ def top_games(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str
 
 
 def stream_sales(
-    store: TableStore, feed: DataFrame, summaries: Sequence[Summary] = (), interval: str | None = None
+    store: TableStore,
+    feed: DataFrame,
+    summaries: Sequence[Summary] = (),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Store each line of the streaming ``feed`` once, as loaded or as rejected.
 
@@ -156,7 +164,10 @@ def stream_sales(
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
         screened = screen_feed(_unseen(store, batch, scratch), store.star(), scratch)
         lines = accepted_lines(screened)
-        changes = {LINES: Append(lines), REJECTED: Append(rejected_lines(screened).drop("deliveries"))}
+        changes = {
+            LINES: Append(lines),
+            REJECTED: Append(rejected_lines(screened).drop("deliveries")),
+        }
         for summary in summaries:
             changes |= summary(store, lines, scratch)
         return changes

@@ -43,6 +43,13 @@ def empty_folder(spark, tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def any_folder(request, data_dir):
+    if request.param == "generated":
+        return str(data_dir / "sf0.01")
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture(scope="session")
 def small(spark, small_folder):
     return read_star(spark, small_folder)

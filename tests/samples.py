@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import starmap, zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,15 +28,12 @@ _CONVERTERS = {
 
 def typed(name, rows):
     """Rows in a table's types. Columns left off the end of a row are null."""
-    fields = TABLES[name].fields
-    padded = ((*row, *[None] * (len(fields) - len(row))) for row in rows)
-    return [
-        tuple(
-            _CONVERTERS[field.kind](value) if value is not None and field.kind in _CONVERTERS else value
-            for field, value in zip(fields, row)
-        )
-        for row in padded
-    ]
+
+    def convert(field, value):
+        converter = _CONVERTERS.get(field.kind)
+        return converter(value) if converter and value is not None else value
+
+    return [tuple(starmap(convert, zip_longest(TABLES[name].fields, row))) for row in rows]
 
 
 def frame(spark, name, rows):
@@ -120,7 +118,8 @@ HOSTILE_TEXTS = [
     "O'Neil ''twice'' '",
     "back\\slash\\",
     "semi;\n-- games (7 rows)\n",
-    "x'),\n(9, 'y');\nINSERT INTO genres (genre_id, name) VALUES\n(1, 'z');\nINSERT INTO INSERT INTO ",
+    "x'),\n(9, 'y');\nINSERT INTO genres (genre_id, name) VALUES\n(1, 'z');"
+    "\nINSERT INTO INSERT INTO ",
     " padded\t",
     "line\r\nbreak\r",
     '"double", comma',
@@ -135,7 +134,15 @@ HOSTILE_TEXTS = [
 def _awkward_games():
     prices = [None, "0", "0.01", "14.99", "15", "29.99", "30", "49.99", "50", "99999999.99", "-1"]
     scores = ["90", None, "0", "59.99", "60", "69.99", "70", "80", "89.99", "100", "95", "91", "92"]
-    releases = [None, "2022-12-31", "2023-01-01", "2024-02-29", "2025-12-31", "2026-01-01", "2021-06-30"]
+    releases = [
+        None,
+        "2022-12-31",
+        "2023-01-01",
+        "2024-02-29",
+        "2025-12-31",
+        "2026-01-01",
+        "2021-06-30",
+    ]
     loads = [None, "2018-11-04T00:30:00", "2024-12-31T23:59:59.999999", "2025-01-01T00:00:00.250"]
     games = [
         (
@@ -161,7 +168,14 @@ def _awkward_sales():
     days += ["2025-03-15", "2025-09-30", "2025-10-01", "2025-12-31", "2026-01-01"]
     games = [*range(1, 31), -65, 63, 64, BIG, 777, 1, 1]
     sales = [
-        (games[n % 37], [1, 2, BIG, 9, 1][n % 5], [1, 2, 65, 9][n % 4], days[n % 11], n % 7, n % 3 * 5)
+        (
+            games[n % 37],
+            [1, 2, BIG, 9, 1][n % 5],
+            [1, 2, 65, 9][n % 4],
+            days[n % 11],
+            n % 7,
+            n % 3 * 5,
+        )
         for n in range(300)
     ]
     sales += [(1, 1, 1, "2024-06-01", MOST_UNITS, MOST_REVENUE)] * 3
@@ -172,7 +186,14 @@ def _awkward_sales():
 
 def _awkward_feed():
     good = [
-        ([1, 2, 3, BIG, 63][n % 5] if n < 20 else n - 15, 1 + n % 2, 1, f"2024-{1 + n % 7:02}-28", n % 4, n % 3)
+        (
+            [1, 2, 3, BIG, 63][n % 5] if n < 20 else n - 15,
+            1 + n % 2,
+            1,
+            f"2024-{1 + n % 7:02}-28",
+            n % 4,
+            n % 3,
+        )
         for n in range(50)
     ]
     lines = [
@@ -221,7 +242,9 @@ def _awkward_details():
         details(13, 36, type="Game"),
         details(14, 37, name=" \n"),
         details(15, 38, name=None),
-        details(16, 39, publishers=[], developers=[None, "Second"], genres=["Newer", "New"], cents=0),
+        details(
+            16, 39, publishers=[], developers=[None, "Second"], genres=["Newer", "New"], cents=0
+        ),
         details(17, 40, 90_000, publishers=["ACME"], developers=["Acme"], genres=["indie", "Kart"]),
         details(18, 1001, 5, name="Renamed", cents=10**13),
         details(19, 1001, 4, name="Old name", publishers=["NULL"]),
@@ -257,7 +280,14 @@ def _awkward_reviews():
 AWKWARD = {
     "publishers": [*((n, text) for n, text in enumerate(HOSTILE_TEXTS, 1)), (BIG, "Far", "", 1999)],
     "developers": [*((n, text, text) for n, text in enumerate(HOSTILE_TEXTS, 1)), (BIG, "Far")],
-    "genres": [(2, "Indie"), (4, "Brawler"), (5, "Kart"), (6, "～"), (7, "\U0001f3ae"), (9, "Pinball")],
+    "genres": [
+        (2, "Indie"),
+        (4, "Brawler"),
+        (5, "Kart"),
+        (6, "～"),
+        (7, "\U0001f3ae"),
+        (9, "Pinball"),
+    ],
     "platforms": [
         (BIG, "total", None, None, None),
         (1, "Overall", "Same Inc", 2014, "33.33"),
@@ -265,10 +295,20 @@ AWKWARD = {
         (4, "Free", "", 2000, "100"),
         (5, "Unopened"),
     ],
-    "countries": [(1, "Avalon", "XA", "West"), (2, "", "XA", None), (65, "Far", None, "West"), (3, "Idle")],
+    "countries": [
+        (1, "Avalon", "XA", "West"),
+        (2, "", "XA", None),
+        (65, "Far", None, "West"),
+        (3, "Idle"),
+    ],
     "games": _awkward_games(),
     "game_genres": [
-        *((n, genre) for n in range(1, 36) for genre in (2, 4, 5, 6, 7, 8) if (n + genre) % genre < 2),
+        *(
+            (n, genre)
+            for n in range(1, 36)
+            for genre in (2, 4, 5, 6, 7, 8)
+            if (n + genre) % genre < 2
+        ),
         *((game_id, 4) for game_id in (-65, 63, 777, BIG + 2, BIG + 3)),
         (BIG + 2, 2),
     ],
