@@ -191,8 +191,7 @@ def copy_to_database(spark, warehouse, url):
 def stream_sales(spark, warehouse, tables, interval):
     """Load the sales feed as it lands, and keep the platform totals and the charts current."""
     store, feed = TableStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
-    summaries = [sales.platform_performance, sales.top_games]
-    sales.stream_sales(store, feed, summaries, interval).awaitTermination()
+    sales.stream_sales(store, feed, interval=interval).awaitTermination()
 
 
 @_command

@@ -57,6 +57,7 @@ def running_totals(
     ranged = ranged.selectExpr(*rows.columns, "CAST(_bucket AS int) AS _range")
     group = [*partition_by, "_range"]
 
+    # This window sees one row per range, so it stays small even without a partition.
     partitions = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
     earlier = f"{partitions} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import sum_narrow_money
 from playledger.operators.frames import union_all
-from playledger.operators.rollups import DISTINCT_GAMES, SALE_MONTH, game_set_totals, sales_totals
+from playledger.operators.rollups import (
+    DISTINCT_GAMES,
+    SALE_MONTH,
+    game_set_totals,
+    id_bits,
+    id_block,
+    sales_totals,
+)
 from playledger.schema import (
     APP_DETAILS,
     APP_REVIEWS,
@@ -99,15 +106,29 @@ def _unique_keys(tables: Tables) -> list[tuple[Table, list[str]]]:
     return keys
 
 
-def _key_values(tables: Tables) -> dict[tuple[str, ...], list[DataFrame]]:
-    """The non-null values of each key, tagged with ``key_no`` and gathered by column types."""
-    by_types = defaultdict(list)
-    for key_no, (table, columns) in enumerate(_unique_keys(tables)):
-        parts = (f"{column} AS part_{index}" for index, column in enumerate(columns))
-        filled = tables[table.name].dropna(subset=columns)
-        types = tuple(table[column].type for column in columns)
-        by_types[types].append(filled.selectExpr(f"{key_no} AS key_no", *parts))
-    return by_types
+def _key_values(tables: Tables) -> list[DataFrame]:
+    """For each key, its non-null values as ``part_0`` and so on, tagged with its ``key_no``."""
+    return [
+        tables[table.name]
+        .dropna(subset=columns)
+        .selectExpr(f"{key_no} AS key_no", *(f"{c} AS part_{i}" for i, c in enumerate(columns)))
+        for key_no, (table, columns) in enumerate(_unique_keys(tables))
+    ]
+
+
+def _sound_ids(keys: list[DataFrame]) -> set[int]:
+    """The numbers of the id keys that have no repeat, found without shuffling every id.
+
+    A block of ids is free of repeats if it has as many bits set as it has rows.
+    """
+    ids = [key for key in keys if key.dtypes[1:] == [("part_0", "bigint")]]
+    if not ids:
+        return set()
+    blocks = union_all(ids).groupBy("key_no", F.expr(id_block("part_0"))).agg(
+        F.expr(f"count(*) = bit_count({id_bits('part_0')}) AS sound")
+    )
+    verdicts = blocks.groupBy("key_no").agg(F.bool_and("sound")).collect()
+    return {key_no for key_no, sound in verdicts if sound}
 
 
 def _key_names(tables: Tables) -> DataFrame:
@@ -123,8 +144,13 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
     Keys of the same types share one aggregation, so ids are grouped as numbers, not as text.
     """
+    keys = _key_values(tables)
+    sound = _sound_ids(keys)
+    by_types = defaultdict(list)
+    for key_no, key in enumerate(keys):
+        by_types[tuple(key.dtypes)].append(key.limit(0) if key_no in sound else key)
     repeats = []
-    for frames in _key_values(tables).values():
+    for frames in by_types.values():
         values = union_all(frames)
         text = ", ".join(f"CAST({part} AS string)" for part in values.columns[1:])
         counts = values.groupBy(values.columns).count().where("count > 1")
@@ -138,7 +164,7 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
 def check_unique_keys(tables: Tables, repeats: DataFrame) -> DataFrame:
     """Summarize the result of ``repeated_keys`` with one row per key, sound keys included."""
-    tags = (frame.select("key_no") for frames in _key_values(tables).values() for frame in frames)
+    tags = (key.select("key_no") for key in _key_values(tables))
     checked = union_all(tags).groupBy("key_no").count()
     found = repeats.groupBy("table_name", "key_name").agg(
         F.expr("count(*) AS repeated"),
@@ -238,7 +264,7 @@ def profile_columns(tables: Tables) -> DataFrame:
         "bigint": "{}",
         "int": "CAST({} AS bigint)",
         "date": "CAST(unix_date({}) AS bigint)",
-        "decimal": "CAST({} * 10000 AS bigint)",
+        "decimal": "CAST({} * 100 AS bigint)",
     }
     columns = [(name, field) for name in tables for field in TABLES[name].fields]
     entries = defaultdict(list)
@@ -251,13 +277,13 @@ def profile_columns(tables: Tables) -> DataFrame:
         for name, row in entries.items()
     )
     figures = (
-        cells.groupBy(cells.columns)
-        .count()
+        cells.groupBy("column_no", F.expr(f"{id_block('number')} AS block"), "text")
+        .agg(F.expr("count(*) AS count"), F.expr(f"bit_count({id_bits('number')}) AS numbers"))
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(number IS NULL AND text IS NULL, count, 0)) AS null_count"),
-            F.expr("count(number) + count(text) AS distinct_count"),
+            F.expr("sum(IF(block IS NULL AND text IS NULL, count, 0)) AS null_count"),
+            F.expr("coalesce(sum(numbers), 0) + count(text) AS distinct_count"),
             F.expr("sum(count * length(text)) AS text_length"),
         )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import fraction, sum_money
+from playledger.operators.business import vw_genre_revenue
 from playledger.operators.calendars import Calendar
 from playledger.operators.frames import collect_at_most, union_all
 from playledger.operators.joins import NAMED_TABLES, lookup, with_names
@@ -142,6 +143,13 @@ def publisher_page(
     )
 
 
+def genre_revenue(
+    star: Star, filters: Filters | None = None, calendar: Calendar = Calendar()
+) -> DataFrame:
+    """Revenue by genre from the genre view, which no filter of the report reaches."""
+    return vw_genre_revenue(star).selectExpr("genre", "revenue_usd AS total_revenue")
+
+
 def country_page(
     star: Star, filters: Filters | None = None, calendar: Calendar = Calendar()
 ) -> DataFrame:

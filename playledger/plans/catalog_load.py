@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import utc_date
 from playledger.operators import catalog
 from playledger.operators.deletes import delete_outcomes, tables_after_delete
-from playledger.operators.frames import collect_at_most
+from playledger.operators.frames import collect_at_most, union_all
 from playledger.operators.joins import NAMED_TABLES
 from playledger.operators.numbering import continue_ids, even_cuts
 from playledger.schema import TABLES
@@ -21,6 +22,8 @@ from playledger.sources.scratch import Scratch
 from playledger.sources.store import Append, Replace, TableStore
 from playledger.star import Star
 
+log = logging.getLogger(__name__)
+
 CATALOG_TABLES = ("publishers", "developers", "genres", "games", "game_genres")
 
 # For each loaded game, the response that it was made from and the genre names given there.
@@ -113,6 +116,7 @@ def ingest_catalog(
         apps, inserted = requested.select("*", additions.apps.groupBy().count().scalar()).first()
         if inserted:
             store.commit({name: Append(rows) for name, rows in additions.rows.items()})
+    log.info("catalog load: %d apps inserted, %d skipped", inserted, apps - inserted)
     return LoadCounts(inserted, apps - inserted)
 
 
@@ -123,26 +127,16 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
     responses are parsed once and staged by day, and each run reads only its own. Responses that
     land after their day's run are left to ``ingest_catalog``.
     """
-    spark = store.spark
     store.declare(RUN_LOG, _RUN_LOG_DDL)
     last_run = store.notes.get(_LAST_RUN_NOTE)
-
-    def still_due(responses: DataFrame) -> DataFrame:
-        if last_run is None:
-            return responses
-        return responses.where(
-            f"fetched_at >= TIMESTAMP '{last_run}T00:00:00Z' + INTERVAL 24 HOURS"
-        )
-
+    due = f"fetched_at > TIMESTAMP '{last_run}T23:59:59.999999Z'" if last_run else "true"
+    utc_day = utc_date("fetched_at")
     parsed = {
-        "details": parse_app_details(still_due(details)),
-        "reviews": parse_review_summaries(still_due(reviews)),
+        "details": parse_app_details(details.where(due)).withColumn("day", utc_day),
+        "reviews": parse_review_summaries(reviews.where(due)).withColumn("day", utc_day),
     }
-    dated = {name: rows.withColumn("day", utc_date("fetched_at")) for name, rows in parsed.items()}
-    with Scratch(spark) as scratch:
-        staged = run_concurrently(
-            spark, lambda name: scratch.materialize(dated[name], "day"), dated
-        )
+    with Scratch(store.spark) as scratch:
+        staged = scratch.materialize_all(parsed, partition_by="day")
         days = staged["details"].groupBy("day").agg(F.count_distinct("appid"))
         for day, apps in sorted(collect_at_most(days, _MAX_RUN_DAYS, "days of responses")):
             todays = [rows.where(F.col("day") == day).drop("day") for rows in staged.values()]
@@ -155,10 +149,7 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
 
 
 def _log_row(day: date, apps: int, games: DataFrame, added: DataFrame) -> DataFrame:
-    after = games.selectExpr("game_id", "false AS is_new").union(
-        added.selectExpr("game_id", "true")
-    )
-    return after.selectExpr(
+    return union_all([games, added.selectExpr("game_id", "true AS is_new")]).selectExpr(
         f"DATE '{day}' AS run_date",
         f"{apps}L AS apps",
         "count_if(is_new) AS inserted",

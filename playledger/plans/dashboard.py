@@ -1,4 +1,4 @@
-"""The report's nineteen visuals, and the job that stores the dataset behind each of them."""
+"""The report's nineteen visuals, and the job that stores the table behind each of them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import sum_money
-from playledger.operators import business, reports
+from playledger.operators import reports
 from playledger.operators.calendars import Calendar
 from playledger.operators.measures import Filters
 from playledger.operators.quality import summarize_tables
@@ -18,92 +18,89 @@ from playledger.sources.scratch import Scratch
 from playledger.sources.store import Replace, TableStore
 from playledger.star import Star
 
-Dataset = Callable[[Star, Filters | None, Calendar], DataFrame]
+
+@dataclass(frozen=True)
+class Dataset:
+    """A function of ``reports`` and the rollup of the fact that suffices for it, if it reads sales.
+
+    A refresh stores a ``staged`` dataset first, because it is read several times.
+    """
+
+    compute: Callable[[Star, Filters | None, Calendar], DataFrame]
+    rollup: str | None
+    staged: bool = False
 
 
-def _genre_revenue(star: Star, filters: Filters | None, calendar: Calendar) -> DataFrame:
-    """The genre view is related to no other table of the model, so filters do not reach it."""
-    return business.vw_genre_revenue(star).withColumnRenamed("revenue_usd", "total_revenue")
+SALES_CARDS = Dataset(reports.sales_cards, "markets")
+TOTAL_GAMES = Dataset(reports.total_games, None)
+TOTAL_PLATFORMS = Dataset(reports.total_platforms, None)
+PERIODS = Dataset(reports.period_revenue, "markets", staged=True)
+GROWTH = Dataset(reports.monthly_growth, "markets")
+PLATFORMS = Dataset(reports.platform_page, "markets", staged=True)
+COUNTRIES = Dataset(reports.country_page, "markets")
+PUBLISHER_REVENUE = Dataset(reports.publisher_revenue, "games")
+PUBLISHER_TITLES = Dataset(reports.publisher_titles, None)
+GENRES = Dataset(reports.genre_revenue, "games")
+MATRIX = Dataset(reports.genre_platform_cells, "games", staged=True)
+INDIE_SHARE = Dataset(reports.indie_share, "games")
+TOP_TITLES = Dataset(reports.top_titles, "games")
 
 
 @dataclass(frozen=True)
 class Visual:
-    """Which rows and columns of a dataset a visual shows. A leading '-' sorts descending."""
+    """A visual's page, its dataset, and how it shapes that dataset."""
 
     page: str
     dataset: Dataset
-    columns: tuple[str, ...]
-    order: str | None = None
-    condition: str = "true"
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def show(self, dataset: DataFrame) -> DataFrame:
-        if self.dataset is reports.genre_platform_cells:
-            return reports.widen_matrix(dataset)
-        rows = dataset.where(self.condition)
-        if self.order:
-            keys = [*self.order.split(), *dataset.columns]
-            rows = rows.orderBy([F.desc(key[1:]) if key[0] == "-" else F.asc(key) for key in keys])
-        return rows.select(*self.columns)
 
+def _columns(*names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.select(*names)
+
+
+def _bars(label: str, *values: str) -> Callable[[DataFrame], DataFrame]:
+    """A label and its values, with the greatest first value on top."""
+    return lambda rows: rows.select(label, *values).orderBy(F.desc(values[0]), label)
+
+
+def _periods(chart: str, *labels: str) -> Callable[[DataFrame], DataFrame]:
+    columns = [*labels, "total_revenue"]
+    return lambda rows: rows.where(F.col("visual") == chart).orderBy("position").select(columns)
 
-REVENUE, UNITS = "total_revenue", "total_units"
 
 VISUALS = {
-    "total_revenue": Visual("executive", reports.sales_cards, (REVENUE,)),
-    "total_units": Visual("executive", reports.sales_cards, (UNITS,)),
-    "total_games": Visual("executive", reports.total_games, ("total_games",)),
-    "total_platforms": Visual("executive", reports.total_platforms, ("total_platforms",)),
-    "annual_revenue": Visual(
-        "executive", reports.period_revenue, ("year", REVENUE), "position", "visual = 'annual'"
-    ),
-    "quarterly_revenue": Visual(
-        "executive",
-        reports.period_revenue,
-        ("year", "quarter", REVENUE),
-        "position",
-        "visual = 'quarterly'",
-    ),
-    "monthly_growth": Visual("executive", reports.monthly_growth, ("*",), "year month_number"),
-    "platform_revenue": Visual(
-        "executive", reports.platform_page, ("platform", REVENUE), f"-{REVENUE}"
-    ),
-    "platform_units": Visual("platforms", reports.platform_page, ("platform", UNITS), f"-{UNITS}"),
+    "total_revenue": Visual("executive", SALES_CARDS, _columns("total_revenue")),
+    "total_units": Visual("executive", SALES_CARDS, _columns("total_units")),
+    "total_games": Visual("executive", TOTAL_GAMES),
+    "total_platforms": Visual("executive", TOTAL_PLATFORMS),
+    "annual_revenue": Visual("executive", PERIODS, _periods("annual", "year")),
+    "quarterly_revenue": Visual("executive", PERIODS, _periods("quarterly", "year", "quarter")),
+    "monthly_growth": Visual("executive", GROWTH),
+    "platform_revenue": Visual("executive", PLATFORMS, _bars("platform", "total_revenue")),
+    "platform_units": Visual("platforms", PLATFORMS, _bars("platform", "total_units")),
     "platform_share": Visual(
-        "platforms", reports.platform_page, ("platform", REVENUE, "revenue_share"), f"-{REVENUE}"
-    ),
-    "platform_avg_sale": Visual(
-        "platforms", reports.platform_page, ("platform", "avg_sale"), "-avg_sale"
+        "platforms", PLATFORMS, _bars("platform", "total_revenue", "revenue_share")
     ),
+    "platform_avg_sale": Visual("platforms", PLATFORMS, _bars("platform", "avg_sale")),
     "publisher_revenue": Visual(
-        "publishers", reports.publisher_revenue, ("publisher", REVENUE), f"-{REVENUE}"
+        "publishers", PUBLISHER_REVENUE, _bars("publisher", "total_revenue")
     ),
-    "publisher_games": Visual(
-        "publishers", reports.publisher_titles, ("publisher", "titles"), "-titles"
-    ),
-    "genre_revenue": Visual("genres", _genre_revenue, ("genre", REVENUE), f"-{REVENUE}"),
-    "genre_platform_matrix": Visual("genres", reports.genre_platform_cells, ("*",)),
-    "country_revenue": Visual("countries", reports.country_page, ("country", REVENUE)),
-    "country_units": Visual("countries", reports.country_page, ("country", UNITS), f"-{UNITS}"),
-    "indie_share": Visual("games", reports.indie_share, ("*",), f"-{REVENUE}"),
-    "top_games": Visual("games", reports.top_titles, ("*",), f"-{REVENUE}"),
+    "publisher_games": Visual("publishers", PUBLISHER_TITLES, _bars("publisher", "titles")),
+    "genre_revenue": Visual("genres", GENRES, _bars("genre", "total_revenue")),
+    "genre_platform_matrix": Visual("genres", MATRIX, reports.widen_matrix),
+    "country_revenue": Visual("countries", COUNTRIES, _columns("country", "total_revenue")),
+    "country_units": Visual("countries", COUNTRIES, _bars("country", "total_units")),
+    "indie_share": Visual("games", INDIE_SHARE),
+    "top_games": Visual("games", TOP_TITLES),
 }
 
-# The datasets that need to know the game of a sale, and those that read no sales at all.
-_BY_GAME = (
-    reports.publisher_revenue,
-    reports.genre_platform_cells,
-    reports.indie_share,
-    reports.top_titles,
-)
-_WITHOUT_SALES = (reports.total_games, reports.total_platforms, reports.publisher_titles)
-_READ_OFTEN = (reports.platform_page, reports.period_revenue, reports.genre_platform_cells)
-
 
 def visual(
     star: Star, name: str, filters: Filters | None = None, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """The table behind one of ``VISUALS``."""
-    return VISUALS[name].show(VISUALS[name].dataset(star, filters, calendar))
+    return VISUALS[name].shape(VISUALS[name].dataset.compute(star, filters, calendar))
 
 
 def store_genre_platform_matrix(
@@ -126,30 +123,32 @@ def refresh_dashboard(
 
     The fact is rolled up by game and by market, and the datasets are computed from those two.
     """
-    spark = star.spark
-    plans = {
-        "games": reports.by_game_and_platform(star, filters, calendar),
-        "markets": reports.by_market_and_day(star, filters),
-    }
-    with Scratch(spark) as scratch:
-        rollups = run_concurrently(spark, lambda name: scratch.materialize(plans[name][0]), plans)
+    totals, filters_left = {}, {}
+    totals["games"], filters_left["games"] = reports.by_game_and_platform(star, filters, calendar)
+    totals["markets"], filters_left["markets"] = reports.by_market_and_day(star, filters)
+    with Scratch(star.spark) as scratch:
+        rollups = scratch.materialize_all(totals)
 
         def compute(dataset: Dataset) -> DataFrame:
-            if dataset in _WITHOUT_SALES or (dataset is _genre_revenue and filters):
-                return dataset(star, filters, calendar)
-            rollup = "games" if dataset in (*_BY_GAME, _genre_revenue) else "markets"
-            rows = dataset(star.replace(game_sales=rollups[rollup]), plans[rollup][1], calendar)
-            return scratch.materialize(rows) if dataset in _READ_OFTEN else rows
-
-        datasets = run_concurrently(spark, compute, {entry.dataset for entry in VISUALS.values()})
-        target.commit(
-            {name: Replace(entry.show(datasets[entry.dataset])) for name, entry in VISUALS.items()}
-        )
-
-    stored = {name: target.read(name) for name in VISUALS}
+            # The genre chart ignores filters, so it cannot use a rollup that has applied some.
+            if dataset.rollup is None or (dataset is GENRES and filters):
+                return dataset.compute(star, filters, calendar)
+            rolled_up = star.replace(game_sales=rollups[dataset.rollup])
+            rows = dataset.compute(rolled_up, filters_left[dataset.rollup], calendar)
+            return scratch.materialize(rows) if dataset.staged else rows
+
+        datasets = run_concurrently(star.spark, compute, {v.dataset for v in VISUALS.values()})
+        target.commit({name: Replace(v.shape(datasets[v.dataset])) for name, v in VISUALS.items()})
+    return _stored_visuals(target)
+
+
+def _stored_visuals(target: TableStore) -> DataFrame:
+    revenues = {}
+    for name in VISUALS:
+        rows = target.read(name)
+        revenues[name] = rows.select([c for c in rows.columns if c == "total_revenue"])
+    summary = summarize_tables(
+        revenues, "visual", sum_money("total_revenue").alias("revenue_total")
+    )
     pages = ", ".join(f"'{name}', '{entry.page}'" for name, entry in VISUALS.items())
-    return summarize_tables(
-        {name: rows.select([REVENUE] * (REVENUE in rows.columns)) for name, rows in stored.items()},
-        "visual",
-        sum_money(REVENUE).alias("revenue_total"),
-    ).selectExpr(f"map({pages})[visual] AS page", "*")
+    return summary.selectExpr(f"map({pages})[visual] AS page", "*")

@@ -26,7 +26,8 @@ def build_warehouse(spark: SparkSession, input_folder: str, output_folder: str)
 
     The warehouse starts from the input's dimension tables and an empty fact. Finished stages are
     noted in the store and skipped when the build is started again. A stage that was stopped before
-    its note runs again, which is safe because repeating any of them changes nothing.
+    its note runs again, which is safe because repeating any of them changes nothing. A
+    finished build is left as it is; later inputs are loaded with the single jobs.
     """
     store = TableStore(spark, f"{output_folder}/warehouse")
 

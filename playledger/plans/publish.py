@@ -12,7 +12,6 @@ from playledger.operators.measures import game_category
 from playledger.operators.quality import summarize_tables
 from playledger.operators.rollups import sales_totals
 from playledger.schema import WAREHOUSE
-from playledger.session import run_concurrently
 from playledger.sources.scratch import Scratch
 from playledger.sources.store import Replace, TableStore
 from playledger.star import Star
@@ -53,10 +52,9 @@ def create_view(star: Star, name: str) -> DataFrame:
 
 def publish_business_results(star: Star, results: TableStore) -> DataFrame:
     """Store the ten answers together, create the three views, and return their control totals."""
-    spark = star.spark
     totals = {name: sales_totals(star.game_sales, *keys) for name, keys in ROLLUPS.items()}
-    with Scratch(spark) as scratch:
-        rollups = run_concurrently(spark, lambda name: scratch.materialize(totals[name]), totals)
+    with Scratch(star.spark) as scratch:
+        rollups = scratch.materialize_all(totals)
         results.commit(
             {
                 name: Replace(answer(star.replace(game_sales=rollups[rollup])))

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+@cache
+def _texts(parts: bool) -> dict[str, str]:
+    """The files of ``sql/parts``, or else those of the folders named after the query modules."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8").strip()
+        for folder in (files(__package__) / "sql").iterdir()
+        if (folder.name == "parts") == parts
+        for file in folder.iterdir()
+    }
+
+
 def statement_names() -> list[str]:
     """The entry points that have a statement."""
-    entries = (entry.name for entry in _FOLDER.iterdir())
-    return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
+    return sorted(_texts(parts=False))
 
 
 def statement(name: str) -> str:
-    """A statement over views named like the tables.
-
-    ``{{other}}`` in a file stands for another statement, or for a part from ``sql/parts``.
-    """
-    own = _FOLDER / f"{name}.sql"
-    source = own if own.is_file() else _FOLDER / "parts" / f"{name}.sql"
-    return _INCLUDE.sub(lambda match: statement(match[1]), source.read_text("utf-8").strip())
+    """A statement or part over views named like the tables. ``{{other}}`` includes another."""
+    text = _texts(parts=False).get(name) or _texts(parts=True)[name]
+    return _INCLUDE.sub(lambda match: statement(match[1]), text)

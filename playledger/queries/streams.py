@@ -28,13 +28,13 @@ def stream_sales_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_platform_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed, and return the stored totals of each platform and quarter."""
-    store = _streamed_sales(spark, folder, sales.platform_performance)
-    return store.read(sales.PLATFORM_PERFORMANCE)
+    store = _streamed_sales(spark, folder, sales.PLATFORM_PERFORMANCE)
+    return store.read(sales.PLATFORM_PERFORMANCE.table)
 
 
 def stream_top_games(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed, and return the stored top ten of every three-month period."""
-    return _streamed_sales(spark, folder, sales.top_games).read(sales.TOP_GAMES)
+    return _streamed_sales(spark, folder, sales.TOP_GAMES).read(sales.TOP_GAMES.table)
 
 
 def stream_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:

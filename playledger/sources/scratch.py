@@ -6,12 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.session import runs_on_one_machine
+from playledger.session import run_concurrently, runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -69,6 +70,14 @@ class Scratch:
         rows.write.parquet(location, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(location)
 
+    def materialize_all(
+        self, tables: Mapping[str, DataFrame], partition_by: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Materialize several tables side by side."""
+        return run_concurrently(
+            self.spark, lambda name: self.materialize(tables[name], partition_by), tables
+        )
+
     def __enter__(self) -> Scratch:
         return self
 

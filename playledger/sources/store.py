@@ -7,6 +7,7 @@ that make up each table. Folders that a commit does not touch are listed again,
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote, urlsplit
@@ -73,6 +74,11 @@ class _StoredTable:
     whole_in: str | None = None
 
 
+class _Tables(dict[str, _StoredTable]):
+    def __missing__(self, name: str) -> _StoredTable:
+        raise LookupError(f"the store has no table {name}; create, adopt or restore it first")
+
+
 class TableStore:
     """The tables under one root folder, and ``notes`` in which jobs record their progress."""
 
@@ -82,10 +88,10 @@ class TableStore:
         self.root = self._editions.files.root
         manifest = self._editions.manifest()
         self.notes: dict = manifest.get("notes", {})
-        self._tables = {
-            name: _StoredTable(**{**entry, "layout": entry["layout"] and Layout(**entry["layout"])})
-            for name, entry in manifest.get("tables", {}).items()
-        }
+        self._tables = _Tables()
+        for name, entry in manifest.get("tables", {}).items():
+            layout = entry.pop("layout")
+            self._tables[name] = _StoredTable(**entry, layout=layout and Layout(**layout))
 
     @property
     def table_names(self) -> list[str]:
@@ -120,7 +126,7 @@ class TableStore:
 
     def star(self) -> Star:
         """The warehouse tables as they stand now; later commits don't show in it."""
-        return self._star(dict(self._tables))
+        return self._star(_Tables(self._tables))
 
     def folders_for(self, name: str, rows: DataFrame) -> list[str]:
         """The folders in which the layout would place ``rows``; all, if the table has no layout."""
@@ -133,10 +139,13 @@ class TableStore:
 
     def folders_holding(self, name: str, keys: DataFrame) -> list[str]:
         """The folders that have a row with one of ``keys``, found by scanning the key columns."""
+        if not self.folders(name):
+            return []
         rows = self.read(name).selectExpr(*keys.columns, "_metadata.file_path AS file")
-        matches = rows.join(keys, keys.columns, "left_semi")
-        found = matches.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()
-        paths = {unquote(urlsplit(uri).path) for (uri,) in found}
+        found = rows.join(keys, keys.columns, "left_semi").select("file").distinct().collect()
+        files = {unquote(urlsplit(row.file).path) for row in found}
+        # An adopted table can be a single file instead of a folder.
+        paths = files | set(map(posixpath.dirname, files))
         return [f for f in self.folders(name) if urlsplit(self.location(f)).path in paths]
 
     def commit(
@@ -153,7 +162,7 @@ class TableStore:
         written = run_concurrently(
             self.spark, lambda name: self._write(name, changes[name], edition), changes
         )
-        tables = {**self._tables, **written}
+        tables = _Tables(self._tables | written)
         if check:
             check(self._star(tables))
         notes = {**self.notes, **(notes or {})}

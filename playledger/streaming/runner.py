@@ -30,9 +30,12 @@ def start_stream(
     note = f"last_batch_of_{name}"
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        if batch_number > store.notes.get(note, -1):
+        # Numbers start again with a new checkpoint, and so does the query's id.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"{query_id}/{batch_number}"
+        if store.notes.get(note) != batch_id:
             with Scratch(store.spark) as scratch:
-                store.commit(job(batch, scratch), {note: batch_number})
+                store.commit(job(batch, scratch), {note: batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -1,71 +1,47 @@
-"""Load the sales feed continuously, and keep summaries of it up to date in the same commits."""
+"""Load the sales feed continuously, and keep summaries of it up to date in the same commits.
+
+A batch writes only its own lines and the small summaries. Of the stored lines it reads the months
+around its own, and shuffles just those of the games that it has sales for.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playledger.functions.arithmetic import sum_money
 from playledger.operators.feed import accepted_lines, rejected_lines, screen_feed
 from playledger.operators.frames import union_all
-from playledger.operators.joins import with_names
-from playledger.operators.rollups import (
-    SALE_MONTH,
-    SALE_QUARTER,
-    game_set_totals,
-    sales_totals,
-    totals_with_games,
-)
+from playledger.operators.joins import lookup, with_names
+from playledger.operators.rollups import SALE_QUARTER, sales_totals
 from playledger.sources.layout import BY_SALE_MONTH
 from playledger.sources.scratch import Scratch
-from playledger.sources.store import Append, Change, Layout, Replace, TableStore
+from playledger.sources.store import Append, Change, Replace, TableStore
 from playledger.streaming.runner import start_stream
 
 LINES = "streamed_sales"
 REJECTED = "streamed_quarantine"
-PLATFORM_PERFORMANCE = "platform_performance"
-TOP_GAMES = "top_games_chart"
 
 CHART_LENGTH = 10
 CHART_MONTHS = 3
 
-_GAME_SETS = "platform_game_sets"
-_GAME_MONTHS = "game_months"
-_AMOUNTS = "units_sold bigint, revenue_usd decimal(24,2), sale_rows bigint"
 _LINE = "line_id bigint, game_id bigint, platform_id bigint, country_id bigint, sale_date date"
+_LINES_DDL = f"{_LINE}, units_sold int, revenue_usd decimal(14,2)"
+_REJECTED_DDL = f"{_LINE}, units_sold bigint, revenue_usd decimal(18,2), reasons string"
+_SUMMARIES_NOTE = "sales_summaries"
+
 
-# Each stored table's columns and layout.
-_TABLES = {
-    LINES: (
-        f"{_LINE}, units_sold int, revenue_usd decimal(14,2)",
-        replace(BY_SALE_MONTH, sort_by=("line_id",)),
-    ),
-    REJECTED: (f"{_LINE}, units_sold bigint, revenue_usd decimal(18,2), reasons string", None),
-    _GAME_SETS: (
-        f"platform_id bigint, quarter date, game_block bigint, {_AMOUNTS}, game_bits bigint",
-        Layout("period", "quarter", ("game_block", "platform_id")),
-    ),
-    PLATFORM_PERFORMANCE: (
-        "platform string, quarter date, units_sold bigint, revenue decimal(24,2), "
-        "distinct_games_sold bigint",
-        None,
-    ),
-    _GAME_MONTHS: (
-        f"month date, game_id bigint, {_AMOUNTS}",
-        Layout("period", "month", ("game_id",)),
-    ),
-    TOP_GAMES: (
-        "period_start date, position int, game_id bigint, title string, total_units bigint, "
-        "total_revenue decimal(24,2)",
-        None,
-    ),
-}
-
-# Given the store and a batch's new sound lines, says how a summary's tables change.
-Summary = Callable[[TableStore, DataFrame, Scratch], dict[str, Change]]
+@dataclass(frozen=True)
+class Summary:
+    """A stored table. ``update`` gives its next content from the store and the new lines."""
+
+    table: str
+    ddl: str
+    update: Callable[[TableStore, DataFrame], DataFrame]
 
 
 def _unseen(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
@@ -81,95 +57,121 @@ def _unseen(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
     stored = [store.read(LINES, folders), store.read(REJECTED)]
     seen = union_all(rows.select("line_id") for rows in stored)
     in_range = seen.where(F.col("line_id").between(lowest, highest))
-    return scratch.materialize(batch.distinct().join(in_range, "line_id", "left_anti"))
-
-
-def platform_performance(
-    store: TableStore, lines: DataFrame, scratch: Scratch
-) -> dict[str, Change]:
-    """Update units, revenue and exact distinct games in the quarters that the lines fall in."""
-    added = game_set_totals(lines, "platform_id", SALE_QUARTER)
-    folders = store.folders_for(_GAME_SETS, lines.selectExpr(SALE_QUARTER))
-    both = store.read(_GAME_SETS, folders).unionByName(added)
-    sets = scratch.materialize(game_set_totals(both, "platform_id", "quarter"))
-    named = with_names(sets, store.star(), "platform")
-    updated = totals_with_games(named, "platform", "quarter").selectExpr(
+    repeated = lookup(in_range, batch.select("line_id").distinct(), "line_id", "left_semi")
+    return scratch.materialize(batch.distinct().join(repeated, "line_id", "left_anti"))
+
+
+def _shifted_months(start: str, steps: range) -> str:
+    """SQL that repeats a row for each month that lies ``steps`` from ``start``."""
+    return f"explode(array({', '.join(f'add_months({start}, {step})' for step in steps)}))"
+
+
+def _earlier_lines(store: TableStore, lines: DataFrame, months: str) -> DataFrame:
+    """The stored lines of the games in ``lines``, from the given months around those lines."""
+    folders = store.folders_for(LINES, lines.selectExpr(f"{months} AS sale_date"))
+    games = lines.select("game_id").distinct()
+    return lookup(store.read(LINES, folders), games, "game_id", "left_semi", spread_by="line_id")
+
+
+def _update_platform_performance(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Add the lines' amounts, and count a game where it is new to its platform and quarter."""
+    keys = ["platform_id", "game_id", SALE_QUARTER]
+    earlier = _earlier_lines(store, lines, _shifted_months("trunc(sale_date, 'quarter')", range(3)))
+    counted = earlier.selectExpr(*keys, "true AS counted").distinct()
+    games = sales_totals(lines, *keys).join(counted, ["platform_id", "game_id", "quarter"], "left")
+    totals = sales_totals(
+        games, "platform_id", "quarter", also=["count_if(counted IS NULL) AS games"]
+    )
+    added = with_names(totals, store.star(), "platform").selectExpr(
         "platform",
         "quarter",
         "units_sold",
         "revenue_usd AS revenue",
-        "distinct_games AS distinct_games_sold",
+        "games AS distinct_games_sold",
     )
-    quarters = sets.select("quarter").distinct()
-    unchanged = store.read(PLATFORM_PERFORMANCE).join(quarters, "quarter", "left_anti")
-    return {
-        _GAME_SETS: Append(sets, instead_of=folders),
-        PLATFORM_PERFORMANCE: Replace(updated.unionByName(unchanged)),
-    }
-
-
-def top_games(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str, Change]:
-    """Redraw the charts of the periods that the lines fall in, from stored monthly game totals."""
-    steps = range(CHART_MONTHS)
-    periods_of = f"explode(array({', '.join(f'add_months(month, -{n})' for n in steps)}))"
-    months_of = f"explode(array({', '.join(f'add_months(period_start, {n})' for n in steps)}))"
-
-    months = lines.selectExpr(SALE_MONTH).distinct()
-    periods = months.selectExpr(f"{periods_of} AS period_start").distinct()
-    touched = store.folders_for(_GAME_MONTHS, months)
-    charted = store.folders_for(_GAME_MONTHS, periods.selectExpr(f"{months_of} AS month"))
-
-    both = store.read(_GAME_MONTHS, touched).unionByName(sales_totals(lines, SALE_MONTH, "game_id"))
-    merged = scratch.materialize(sales_totals(both, "month", "game_id"))
-    neighbors = store.read(_GAME_MONTHS, [folder for folder in charted if folder not in touched])
-    in_periods = merged.unionByName(neighbors).selectExpr("*", f"{periods_of} AS period_start")
-    # There is at most one period per calendar month, so their list is always small.
-    affected = in_periods.join(F.broadcast(periods), "period_start", "left_semi")
-    position = "row_number() OVER (PARTITION BY period_start ORDER BY revenue_usd DESC, game_id)"
-    charts = (
-        sales_totals(affected, "period_start", "game_id")
-        .withColumn("position", F.expr(position))
-        .where(f"position <= {CHART_LENGTH}")
-        .join(store.read("games"), "game_id")
-        .selectExpr(
-            "period_start",
-            "position",
-            "game_id",
-            "title",
-            "units_sold AS total_units",
-            "revenue_usd AS total_revenue",
+    return (
+        union_all([store.read(PLATFORM_PERFORMANCE.table), added])
+        .groupBy("platform", "quarter")
+        .agg(
+            F.expr("sum(units_sold) AS units_sold"),
+            sum_money("revenue").alias("revenue"),
+            F.expr("sum(distinct_games_sold) AS distinct_games_sold"),
         )
     )
-    unchanged = store.read(TOP_GAMES).join(periods, "period_start", "left_anti")
-    return {
-        _GAME_MONTHS: Append(merged, instead_of=touched),
-        TOP_GAMES: Replace(charts.unionByName(unchanged)),
-    }
+
+
+def _update_top_games(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Redraw the charts. Revenue only grows, so only a game with new lines can enter one."""
+    month, entry = "trunc(sale_date, 'month')", ["period_start", "game_id"]
+    nearby = _shifted_months(month, range(1 - CHART_MONTHS, CHART_MONTHS))
+    periods = _shifted_months(month, range(1 - CHART_MONTHS, 1))
+    both = union_all(
+        [lines.withColumn("is_new", F.lit(True)), _earlier_lines(store, lines, nearby)]
+    )
+    in_periods = both.selectExpr("*", f"{periods} AS period_start")
+    changed = (
+        sales_totals(in_periods, *entry, also=["bool_or(is_new) AS changed"])
+        .where("changed")
+        .selectExpr(*entry, "units_sold AS total_units", "revenue_usd AS total_revenue")
+    )
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        order = "PARTITION BY period_start ORDER BY total_revenue DESC, game_id"
+        ranked = rows.selectExpr("*", f"row_number() OVER ({order}) AS position")
+        return ranked.where(f"position <= {CHART_LENGTH}")
+
+    candidates = (
+        union_all([leaders(changed), store.read(TOP_GAMES.table)])
+        .groupBy(entry)
+        .agg(*(F.max(total).alias(total) for total in ("total_units", "total_revenue")))
+    )
+    # A chart is short and there is at most one for each calendar month.
+    charts = F.broadcast(leaders(candidates)).join(store.read("games"), "game_id")
+    return charts.select(
+        "period_start", "position", "game_id", "title", "total_units", "total_revenue"
+    )
+
+
+PLATFORM_PERFORMANCE = Summary(
+    "platform_performance",
+    "platform string, quarter date, units_sold bigint, revenue decimal(24,2), "
+    "distinct_games_sold bigint",
+    _update_platform_performance,
+)
+TOP_GAMES = Summary(
+    "top_games_chart",
+    "period_start date, position int, game_id bigint, title string, total_units bigint, "
+    "total_revenue decimal(24,2)",
+    _update_top_games,
+)
 
 
 def stream_sales(
     store: TableStore,
     feed: DataFrame,
-    summaries: Sequence[Summary] = (),
+    summaries: Sequence[Summary] = (PLATFORM_PERFORMANCE, TOP_GAMES),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store each line of the streaming ``feed`` once, as loaded or as rejected.
 
-    Lines are checked against the store's dimensions. ``summaries``, such as ``top_games``, see
-    every loaded line exactly once, and so must be the same from the stream's first start on.
+    Lines are checked against the store's dimensions. A summary has to see every loaded line, so
+    ``summaries`` cannot change once the stream has stored a batch.
     """
-    for name, (ddl, layout) in _TABLES.items():
-        store.declare(name, ddl, layout)
+    names = sorted(summary.table for summary in summaries)
+    if store.notes.setdefault(_SUMMARIES_NOTE, names) != names:
+        raise ValueError(f"this stream keeps the summaries {store.notes[_SUMMARIES_NOTE]}")
+    store.declare(LINES, _LINES_DDL, replace(BY_SALE_MONTH, sort_by=("line_id",)))
+    store.declare(REJECTED, _REJECTED_DDL)
+    for summary in summaries:
+        store.declare(summary.table, summary.ddl)
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
         screened = screen_feed(_unseen(store, batch, scratch), store.star(), scratch)
         lines = accepted_lines(screened)
-        changes = {
+        return {
             LINES: Append(lines),
             REJECTED: Append(rejected_lines(screened).drop("deliveries")),
+            **{summary.table: Replace(summary.update(store, lines)) for summary in summaries},
         }
-        for summary in summaries:
-            changes |= summary(store, lines, scratch)
-        return changes
 
     return start_stream("sales", feed.drop("reported_at"), store, load, interval)

@@ -38,7 +38,7 @@ def test_every_line_is_either_accepted_or_rejected(store, feed):
 
 def test_reloading_twice_equals_reloading_once(store, feed):
     for _ in range(2):
-        assert sales_load.reload_sales(store, feed).collect() == [(3, 6, Decimal(18))]
+        assert sales_load.reload_sales(store, feed) == (3, 6, Decimal(18))
         fact = store.read("game_sales").select("sale_id", "game_id")
         assert sorted(fact.collect()) == [(1, 1), (2, 5), (3, 1)]
 

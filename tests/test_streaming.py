@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from playledger import TableStore
 from playledger.operators.catalog import describe_games
 from playledger.operators.joins import with_names
+from playledger.operators.quality import SALE_DIMENSIONS
 from playledger.queries import streams
 from playledger.queries.plain_sql import statement
 from playledger.schema import WAREHOUSE
-from playledger.sources.tables import stream_table
+from playledger.sources.tables import read_table, stream_table
 from playledger.streaming import catalog, reviews, sales
 from tests.compare import assert_matches_sql, connect
 from tests.samples import AWKWARD, BIG, details, write_file, write_tables
@@ -54,24 +55,42 @@ def shuffled(name):
 
 
 def test_sales_and_their_summaries(run_in_steps, awkward_folder):
-    summaries = [sales.platform_performance, sales.top_games]
     logs = shuffled("sales_feed")
     # The last file touches one month only, so most quarters and charts must be carried over.
     first, second, third = logs["sales_feed"]
     january = [row for row in third if row[5] == "2024-01-28"]
     logs["sales_feed"] = [first, second + [row for row in third if row not in january], january]
-    store = run_in_steps(lambda store, feed: sales.stream_sales(store, feed, summaries), logs)
+    store = run_in_steps(sales.stream_sales, logs)
     rejected = statement("quarantine_sales_feed")
     expected = {
         sales.LINES: statement("sound_lines"),
         sales.REJECTED: f"SELECT * EXCLUDE (deliveries) FROM ({rejected})",
-        sales.PLATFORM_PERFORMANCE: statement("stream_platform_performance"),
-        sales.TOP_GAMES: statement("stream_top_games"),
+        sales.PLATFORM_PERFORMANCE.table: statement("stream_platform_performance"),
+        sales.TOP_GAMES.table: statement("stream_top_games"),
     }
     for table, sql in expected.items():
         assert_matches_sql(store.read(table), connect(awkward_folder), sql)
 
 
+def test_a_backlog_of_many_lines_is_worked_off_file_by_file(spark, data_dir, tmp_path):
+    folder = str(data_dir / "sf0.01")
+    read_table(spark, folder, "sales_feed").repartition(4).write.parquet(
+        f"{tmp_path}/sales_feed.parquet"
+    )
+    store = TableStore(spark, tmp_path / "store")
+    store.adopt(folder, SALE_DIMENSIONS)
+    feed = stream_table(spark, str(tmp_path), "sales_feed", batch_bytes=1)
+    query = sales.stream_sales(store, feed)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    charts, totals = (store.read(s.table) for s in (sales.TOP_GAMES, sales.PLATFORM_PERFORMANCE))
+    assert_matches_sql(charts, connect(folder), statement("stream_top_games"))
+    assert_matches_sql(totals, connect(folder), statement("stream_platform_performance"))
+
+    with pytest.raises(ValueError, match="keeps the summaries"):
+        sales.stream_sales(TableStore(spark, store.root), feed, [sales.TOP_GAMES])
+
+
 def test_review_scores(run_in_steps, awkward_folder):
     store = run_in_steps(reviews.stream_review_scores, shuffled("app_reviews"))
     result = reviews.score_changes(store.read(reviews.SCORES), store.read("games"))
