@@ -15,7 +15,7 @@ from playledger.queries import ready_made_queries
 from playledger.schema import WAREHOUSE
 from playledger.session import build_session
 from playledger.sources import dump, jdbc, layout, portable
-from playledger.sources.store import TableStore
+from playledger.sources.store import Replace, TableStore
 from playledger.sources.tables import read_star, read_table, stream_table
 from playledger.star import Star
 from playledger.streaming import catalog, reviews, sales
@@ -29,7 +29,7 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "output": {"required": True, "help": "folder to publish to"},
     "source": {"required": True, "help": "dump file or folder"},
-    "url": {"required": True, "help": "JDBC URL of the target database"},
+    "url": {"required": True, "help": "JDBC URL of the database"},
     "lists": {"help": "folder with platforms, countries and genres; else the built-in lists"},
     "database": {"help": "also create the tables in this database of Spark's catalog"},
     "save_to": {"help": "write the result to this new Parquet folder"},
@@ -38,6 +38,7 @@ _OPTIONS = {
     "file_format": {"default": "parquet", "choices": portable.FORMATS},
     "language": {"default": "pt", "choices": ("pt", "en"), "help": "language of month names"},
     "where": {"nargs": 2, "action": "append", "metavar": ("TABLE", "CONDITION"), "default": []},
+    "rename": {"nargs": 2, "action": "append", "metavar": ("HERE", "IN_SOURCE"), "default": []},
     "interval": {"help": "run until stopped, a batch every e.g. '1 minute'; else just catch up"},
 }
 
@@ -76,10 +77,19 @@ def adopt(spark, warehouse, tables):
 
 
 @_command
-def restore(spark, warehouse, source):
+def restore(spark, warehouse, source, rename):
     """Replace the warehouse by the content of an INSERT dump."""
     store = TableStore(spark, warehouse)
-    setup.restore_from_dump(store, source)
+    setup.restore_from_dump(store, source, dict(rename))
+    return store.star().row_counts(*(table.name for table in WAREHOUSE))
+
+
+@_command
+def copy_from_database(spark, warehouse, url, rename):
+    """Replace the warehouse by the eight tables of a relational database."""
+    source = jdbc.read_jdbc_star(spark, jdbc.Database(url), dict(rename))
+    store = TableStore(spark, warehouse)
+    store.commit({table.name: Replace(source[table.name]) for table in WAREHOUSE})
     return store.star().row_counts(*(table.name for table in WAREHOUSE))
 
 

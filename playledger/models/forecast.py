@@ -69,7 +69,7 @@ def _cohort_outlook(
 def forecast_game_units(star: Star, first_month: date, horizon: int = 3) -> DataFrame:
     """Forecast ``horizon`` months for every game that sold before ``first_month``.
 
-    ``actual_units`` and ``naive_units``, the last month's, are there to judge the forecast by.
+    ``actual_units`` and ``naive_units``, the last month's, are there to compare the forecast with.
     """
     start = f"DATE '{first_month.replace(day=1)}'"
     released = F.greatest(months_apart(start, "release_date"), F.lit(_OLDEST_COHORT))

@@ -44,7 +44,7 @@ def _game_traits(star: Star) -> DataFrame:
 def classify_indie_games(star: Star, test_from: date) -> DataFrame:
     """Every game's probability of being indie, from a logistic regression on the flagged games.
 
-    Flagged games loaded on or after ``test_from`` are held out, so the model can be judged on them.
+    Flagged games loaded on or after ``test_from`` are held out, so the model can be tested on them.
     """
     split = f"""CASE
         WHEN is_indie IS NULL THEN 'unlabeled'

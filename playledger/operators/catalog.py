@@ -126,11 +126,16 @@ def missing_members(
     return table.conform(continue_ids(new, members, table.id_column, order_by, cuts))
 
 
+def _ids_by_name(star: Star, role: str) -> DataFrame:
+    """One id per name, so that a name stored twice by mistake cannot double a game."""
+    return member_names(star, role).groupBy(role).agg(F.min(f"{role}_id").alias(f"{role}_id"))
+
+
 def game_rows(star: Star, apps: DataFrame) -> DataFrame:
     """Rows for ``games`` from apps that have a ``game_id`` and whose studios are in ``star``."""
     games = apps.withColumnRenamed("appid", "store_appid")
     for role in ("publisher", "developer"):
-        games = lookup(games, member_names(star, role), role, spread_by="game_id", keys_like=apps)
+        games = lookup(games, _ids_by_name(star, role), role, spread_by="game_id", keys_like=apps)
     return GAMES.conform(games)
 
 
@@ -140,7 +145,7 @@ def build_genre_bridge(star: Star, apps: DataFrame) -> DataFrame:
     A pair can be there already, since the bridge may hold links to ids that no game had.
     """
     named = apps.selectExpr("game_id", "explode(genres) AS genre")
-    pairs = lookup(named, member_names(star, "genre"), "genre")
+    pairs = lookup(named, _ids_by_name(star, "genre"), "genre")
     pair = ["game_id", "genre_id"]
     return pairs.select(pair).join(star.game_genres, pair, "left_anti")
 

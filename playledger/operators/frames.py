@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 
 # Below this much input per core, a scan may have too few row groups to keep every core busy.
-_SMALL_BYTES_PER_CORE = 8 * 2**20
+_SMALL_BYTES_PER_CORE = 64 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,12 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a small input over all cores before costly per-row work. A large one already is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *unique_key)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -208,6 +208,7 @@ def demand_plan(
     )
     plan = (
         expected_demand(pools, calendar, rules)
+        .repartition(min(calendar.month_count, shuffle_partitions(star.spark)), "month")
         .groupBy("month", F.expr("CAST(expected_units AS bigint) AS units"))
         .agg(F.expr("sum(games) AS games"), sum_money("prices").alias("prices"))
     )

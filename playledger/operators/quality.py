@@ -276,15 +276,22 @@ def profile_columns(tables: Tables) -> DataFrame:
         tables[name].selectExpr(f"stack({len(row)}, {', '.join(row)}) AS (column_no, number, text)")
         for name, row in entries.items()
     )
+    # Keys without nulls take the fast path of the hash aggregation; the counts tell nulls apart.
+    keys = ["column_no", f"coalesce({id_block('number')}, 0)", "coalesce(text, '') AS value"]
     figures = (
-        cells.groupBy("column_no", F.expr(f"{id_block('number')} AS block"), "text")
-        .agg(F.expr("count(*) AS count"), F.expr(f"bit_count({id_bits('number')}) AS numbers"))
+        cells.groupBy(*map(F.expr, keys))
+        .agg(
+            F.expr("count(*) AS cells"),
+            F.expr("count(number) AS numbers"),
+            F.expr("count(text) AS texts"),
+            F.expr(f"coalesce(bit_count({id_bits('number')}), 0) AS distinct_numbers"),
+        )
         .groupBy("column_no")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(block IS NULL AND text IS NULL, count, 0)) AS null_count"),
-            F.expr("coalesce(sum(numbers), 0) + count(text) AS distinct_count"),
-            F.expr("sum(count * length(text)) AS text_length"),
+            F.expr("sum(cells) AS row_count"),
+            F.expr("sum(cells - numbers - texts) AS null_count"),
+            F.expr("sum(distinct_numbers) + count_if(texts > 0) AS distinct_count"),
+            F.expr("sum(texts * length(value)) AS text_length"),
         )
     )
     labels = small_table(

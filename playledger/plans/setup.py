@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from playledger.operators.frames import union_all
 from playledger.operators.numbering import even_cuts, number_rows
 from playledger.schema import COUNTRIES, GENRES, PLATFORMS, WAREHOUSE
@@ -44,20 +46,21 @@ def create_warehouse(
         create_star_schema(store, database)
 
 
-def restore_from_dump(store: TableStore, location: str) -> None:
-    """Replace the warehouse by what a dump holds.
+def restore_from_dump(
+    store: TableStore, location: str, names: Mapping[str, str] | None = None
+) -> None:
+    """Replace the warehouse by what a dump holds. See ``Dump`` for the arguments.
 
     Nothing is published if a statement is malformed or a table lacks rows that the dump announces.
     """
-    names = [table.name for table in WAREHOUSE]
     with Scratch(store.spark) as scratch:
-        dump = Dump(location, scratch)
+        dump = Dump(location, scratch, names)
         announced = dump.announced_rows()
 
         def check_complete(restored: Star) -> None:
-            for name, count in restored.row_counts(*names).items():
+            for name, count in restored.row_counts(*(table.name for table in WAREHOUSE)).items():
                 if count != (expected := announced.get(name, 0)):
                     raise MalformedDumpError(f"malformed dump: {name} has {count}/{expected} rows")
 
-        changes = {table.name: Replace(dump.rows(table)) for table in WAREHOUSE}
+        changes = {table.name: Replace(dump.rows(table.name)) for table in WAREHOUSE}
         store.commit(changes, check=check_complete if announced else None)

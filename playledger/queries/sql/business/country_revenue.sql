@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT country, region, {{totals}}, (100 * sum(sum(revenue_usd)) OVER ())::HUGEINT AS all_cents
+    SELECT country, region, {{units_and_revenue}}, (100 * sum(sum(revenue_usd)) OVER ())::HUGEINT AS all_cents
     FROM ({{wide_sales}}) WHERE country IS NOT NULL GROUP BY country, region
 )
 SELECT * EXCLUDE (all_cents),

@@ -1,4 +1,4 @@
-SELECT title, publisher, genres, base_price_usd, positive_review_pct, {{totals}}
+SELECT title, publisher, genres, base_price_usd, positive_review_pct, {{units_and_revenue}}
 FROM ({{wide_sales}})
 LEFT JOIN (SELECT game_id, string_agg(genre, ', ' ORDER BY genre) AS genres
            FROM ({{links}}) GROUP BY game_id) USING (game_id)

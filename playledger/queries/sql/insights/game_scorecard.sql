@@ -5,7 +5,7 @@ WITH cards AS (
            min(sale_date) AS first_sale, max(sale_date) AS last_sale
     FROM games LEFT JOIN game_sales USING (game_id) GROUP BY ALL
 )
-SELECT *, rank() OVER richest AS revenue_rank,
+SELECT game_id, title, genres, cards.* EXCLUDE (game_id, title), rank() OVER richest AS revenue_rank,
        sum(total_revenue) OVER richest / nullif(sum(total_revenue) OVER (), 0) AS cumulative_share
 FROM cards
 LEFT JOIN (SELECT game_id, string_agg(genre, ', ' ORDER BY genre) AS genres

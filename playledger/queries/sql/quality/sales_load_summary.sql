@@ -1 +1 @@
-SELECT count(*) AS row_count, {{totals}} FROM game_sales
+SELECT count(*) AS row_count, {{units_and_revenue}} FROM game_sales

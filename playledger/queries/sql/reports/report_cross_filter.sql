@@ -19,7 +19,7 @@ WITH choices(filter_field, filter_value) AS (
     SELECT filter_field, filter_value, count(DISTINCT title) AS titles
     FROM chosen_games JOIN games USING (game_id) GROUP BY ALL
 )
-SELECT filter_field, filter_value, {{totals}},
+SELECT filter_field, filter_value, {{revenue_and_units}},
        if(filter_field IN ('platform', 'country', 'year'), (SELECT count(DISTINCT title) FROM games),
           coalesce(any_value(titles.titles), 0)) AS total_games,
        if(filter_field = 'platform', 1, (SELECT count(*) FROM platforms)) AS total_platforms

@@ -5,7 +5,8 @@ Readers, DDL, integrity checks and exports are all derived from it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -58,6 +59,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def renamed(self, names: Mapping[str, str] | None) -> Table:
+        """This table as a source has it whose ``names`` for some tables and columns differ."""
+        names = names or {}
+        fields = (replace(field, name=names.get(field.name, field.name)) for field in self.fields)
+        return replace(self, name=names.get(self.name, self.name), fields=tuple(fields))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` this table's columns and types; absent columns take their default."""
         present = set(rows.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +12,13 @@ from playledger.functions.sql_literals import parse_literal, tuple_literals, tup
 from playledger.operators.frames import union_all
 from playledger.operators.joins import lookup
 from playledger.operators.numbering import running_totals
-from playledger.schema import WAREHOUSE, Table
+from playledger.schema import TABLES, WAREHOUSE
 from playledger.sources.dump import statement_head
 from playledger.sources.editions import Editions
 from playledger.sources.scratch import Scratch
 
 _KEYWORD = "INSERT INTO "
 _COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
-_NAMES = "|".join(table.name for table in WAREHOUSE)
-_ROW_COUNT = rf"(?m)^-- ({_NAMES}) \((\d+) rows\)$"
 
 
 class MalformedDumpError(ValueError):
@@ -59,8 +60,8 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
     return union_all(rows.select("text") for rows in [*whole, joined])
 
 
-def _with_table_name(pieces: DataFrame) -> DataFrame:
-    name = F.regexp_extract("text", rf"\A(?:{_KEYWORD})?({_NAMES}) \(", 1)
+def _with_table_name(pieces: DataFrame, any_table: str) -> DataFrame:
+    name = F.regexp_extract("text", rf"\A(?:{_KEYWORD})?({any_table}) \(", 1)
     other = F.when(F.col("text").rlike(_COMMENTS), "comment").otherwise("unknown")
     return pieces.withColumn("table_name", F.coalesce(F.nullif(name, F.lit("")), other))
 
@@ -69,16 +70,23 @@ class Dump:
     """The statements of a dump, staged by table so that each is parsed once.
 
     ``location`` is a dump file, a folder of them, or the root of ``export_insert_dump``.
+    ``names`` maps the names of tables and columns to those that the dump uses instead.
     """
 
-    def __init__(self, location: str, scratch: Scratch):
+    def __init__(self, location: str, scratch: Scratch, names: Mapping[str, str] | None = None):
+        self._as_dumped = {table.name: table.renamed(names) for table in WAREHOUSE}
+        self._any_table = "|".join(re.escape(table.name) for table in self._as_dumped.values())
+
+        def stage(pieces: DataFrame) -> DataFrame:
+            return scratch.materialize(_with_table_name(pieces, self._any_table), "table_name")
+
         editions = Editions(scratch.spark, str(location))
         pieces = _read_pieces(scratch.spark, editions.current() or str(location))
         if len(pieces.inputFiles()) < editions.manifest().get("files", 1):
             raise MalformedDumpError(f"malformed dump: files are missing from {location}")
-        staged = scratch.materialize(_with_table_name(pieces), "table_name")
+        staged = stage(pieces)
         if not staged.where("unbalanced = 1").isEmpty():
-            staged = scratch.materialize(_with_table_name(_rejoin(staged)), "table_name")
+            staged = stage(_rejoin(staged))
         stray = staged.where("table_name = 'unknown'").selectExpr("left(text, 60)").first()
         if stray:
             raise MalformedDumpError(f"malformed dump: cannot read {stray[0]!r}")
@@ -86,19 +94,22 @@ class Dump:
 
     def announced_rows(self) -> dict[str, int]:
         """The row counts that the dump's comments announce."""
+        row_count = rf"(?m)^-- ({self._any_table}) \((\d+) rows\)$"
         # Comments hold no quotes, so whatever follows a piece's last quote is outside any text.
         outside = F.substring_index("text", "'", -1)
         comments = self._statements.where(outside.contains("-- ")).select(
-            F.explode(F.regexp_extract_all(outside, F.lit(_ROW_COUNT), 0)).alias("comment")
+            F.explode(F.regexp_extract_all(outside, F.lit(row_count), 0)).alias("comment")
         )
-        name, rows = (F.regexp_extract("comment", _ROW_COUNT, group) for group in (1, 2))
-        return dict(comments.groupBy(name).agg(F.sum(rows.cast("bigint"))).collect())
+        name, rows = (F.regexp_extract("comment", row_count, group) for group in (1, 2))
+        counts = dict(comments.groupBy(name).agg(F.sum(rows.cast("bigint"))).collect())
+        return {own: counts[t.name] for own, t in self._as_dumped.items() if t.name in counts}
 
-    def rows(self, table: Table) -> DataFrame:
+    def rows(self, name: str) -> DataFrame:
         """A table's rows. Reading them fails on a statement that is cut off or malformed.
 
         A statement is sound if putting its well-formed tuples together again gives its text.
         """
+        table = self._as_dumped[name]
         text = F.regexp_replace("text", rf"\A{_KEYWORD}", "")
         found = F.regexp_extract_all("text", F.lit(tuple_pattern(table)), 0)
         head = F.lit(statement_head(table).removeprefix(_KEYWORD))
@@ -118,4 +129,5 @@ class Dump:
             .select(
                 [parse_literal(f"literals[{i}]", field) for i, field in enumerate(table.fields)]
             )
+            .toDF(*TABLES[name].columns)
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,17 @@ PORTABLE_TYPES = {
     "timestamp_ntz": "string",
 }
 
-# The formats that keep null apart from empty text and leave line breaks alone.
-FORMATS = ("parquet", "orc", "json")
+FORMATS = ("parquet", "orc", "json", "csv")
+
+# Standard CSV with doubled quotes. Null is an empty field and empty text is a pair of quotes.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def portable_ddl(table: Table) -> str:
@@ -51,14 +62,26 @@ def export_portable_snapshot(star: Star, root: str, file_format: str = "parquet"
     edition = editions.begin()
     folder = editions.files.location(edition)
     tables = {table.name: to_portable(star[table.name], table) for table in WAREHOUSE}
-    run_concurrently(
-        star.spark, lambda name: tables[name].write.save(f"{folder}/{name}", file_format), tables
-    )
+    options = _CSV if file_format == "csv" else {}
+
+    def write(name: str) -> None:
+        tables[name].write.save(f"{folder}/{name}", file_format, **options)
+
+    run_concurrently(star.spark, write, tables)
     schemas = {table.name: portable_ddl(table) for table in WAREHOUSE}
     editions.seal(edition, {"format": file_format, "schemas": schemas})
     return folder
 
 
+def _csv_reading(table: Table) -> dict[str, object]:
+    """Spark reads any text equal to ``nullValue`` as null, so that must be one that never occurs.
+
+    Files with line breaks inside values cannot be split, but the large tables hold no free text.
+    """
+    has_text = any(field.kind == "string" for field in table.fields)
+    return {**_CSV, "nullValue": uuid.uuid4().hex, "multiLine": has_text}
+
+
 def read_portable_snapshot(spark: SparkSession, root: str) -> Star:
     """The current snapshot under ``root``, in its portable types."""
     editions = Editions(spark, str(root))
@@ -66,7 +89,10 @@ def read_portable_snapshot(spark: SparkSession, root: str) -> Star:
     if folder is None:
         raise FileNotFoundError(f"no finished snapshot under {root}")
     file_format = editions.manifest()["format"]
-    return Star(
-        spark,
-        lambda name: spark.read.load(f"{folder}/{name}", file_format, portable_ddl(TABLES[name])),
-    )
+
+    def read(name: str) -> DataFrame:
+        table = TABLES[name]
+        options = _csv_reading(table) if file_format == "csv" else {}
+        return spark.read.load(f"{folder}/{name}", file_format, portable_ddl(table), **options)
+
+    return Star(spark, read)

@@ -50,7 +50,7 @@ def _body_members(responses: DataFrame) -> DataFrame:
     ddl = "body map<string, string>, ends boolean, broken string"
     fields = _json_fields(wrapped, ddl, columnNameOfCorruptRecord="broken")
     return (
-        use_all_cores(responses, "response_id")
+        use_all_cores(responses)
         .select(*_ENVELOPE, fields)
         .selectExpr(*_ENVELOPE, "IF(ends AND broken IS NULL, body, NULL) AS members")
     )

@@ -69,6 +69,15 @@ def score_changes(scores: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def _pairing_keys(batch: DataFrame) -> DataFrame:
+    """What pairing needs to know of each distinct response."""
+    shared = ["response_id", "appid", "unix_micros(fetched_at) AS micros"]
+    details = batch.where("NOT is_review").selectExpr("is_review", *shared)
+    reviews = parse_review_summaries(batch.where("is_review"))
+    reviews = reviews.selectExpr("true AS is_review", *shared, "total_reviews")
+    return union_all([details, reviews]).distinct()
+
+
 def _stored_near(store: TableStore, arrived: DataFrame) -> DataFrame:
     """The stored responses that ``arrived`` could repeat or pair with: same apps, same days."""
     reach = arrived.selectExpr(f"explode(array(micros - {_WINDOW}, micros + {_WINDOW})) AS micros")
@@ -113,17 +122,15 @@ def stream_response_pairs(
     """
     store.declare(_RESPONSES, _RESPONSES_DDL, _BY_DAY)
     store.declare(PAIRS, _PAIRS_DDL)
-    shared = ["response_id", "appid", "unix_micros(fetched_at) AS micros"]
-    answered_reviews = parse_review_summaries(reviews.where(ANSWERED))
     source = union_all(
         [
-            details.where(ANSWERED).selectExpr("false AS is_review", *shared),
-            answered_reviews.selectExpr("true AS is_review", *shared, "total_reviews"),
+            details.drop("body").withColumn("is_review", F.lit(False)),
+            reviews.withColumn("is_review", F.lit(True)),
         ]
-    )
+    ).where(ANSWERED)
 
     def pair(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        arrived = scratch.materialize(batch.distinct())
+        arrived = scratch.materialize(_pairing_keys(batch))
         stored = _stored_near(store, arrived)
         new = arrived.join(stored, ["is_review", "response_id"], "left_anti")
         both = union_all([new.withColumn("is_new", F.lit(True)), stored])

@@ -13,10 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger.sources.scratch import Scratch
-from playledger.sources.store import Change, TableStore
+from playledger.sources.store import Append, Change, TableStore
 
 BatchJob = Callable[[DataFrame, Scratch], Mapping[str, Change]]
 
+# Every batch adds small folders. Those of this many batches are merged, so each row is copied once.
+MERGE_EVERY = 100
+
+
+def _all_folders(store: TableStore) -> set[str]:
+    return {folder for table in store.table_names for folder in store.folders(table)}
+
+
+def _merge_new_folders(store: TableStore, settled: set[str]) -> None:
+    changes = {}
+    for table in store.table_names:
+        folders = [folder for folder in store.folders(table) if folder not in settled]
+        if len(folders) > 1:
+            changes[table] = Append(store.read(table, folders), instead_of=folders)
+    store.commit(changes)
+
 
 def start_stream(
     name: str, source: DataFrame, store: TableStore, job: BatchJob, interval: str | None = None
@@ -28,14 +44,18 @@ def start_stream(
     stopped; without one it ends when it has caught up.
     """
     note = f"last_batch_of_{name}"
+    settled = _all_folders(store)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        # Numbers start again with a new checkpoint, and so does the query's id.
+        # Numbers start again with a new checkpoint, which has a new query id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch_id = f"{query_id}/{batch_number}"
         if store.notes.get(note) != batch_id:
             with Scratch(store.spark) as scratch:
                 store.commit(job(batch, scratch), {note: batch_id})
+        if (batch_number + 1) % MERGE_EVERY == 0:
+            _merge_new_folders(store, settled)
+            settled.update(_all_folders(store))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -1,5 +1,6 @@
 """Every way out of the warehouse must bring back exactly what went in."""
 
+import random
 import shutil
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -80,6 +81,37 @@ def test_restoring_from_one_file_that_is_read_in_many_splits(
     assert_same_tables(store.star(), awkward)
 
 
+def test_moving_in_from_a_dump_and_a_database_with_other_names(spark, small, small_dump, tmp_path):
+    names = {"game_sales": "sales", "store_appid": "shop_id", "sale_id": "Id"}
+    for own, other in names.items():
+        small_dump = small_dump.replace(own, other)
+    (tmp_path / "old.sql").write_text(small_dump)
+    store = TableStore(spark, tmp_path / "restored")
+    restore_from_dump(store, tmp_path / "old.sql", names)
+    assert_same_tables(store.star(), small)
+
+    with trial_database(spark) as database:
+        database.write(small.game_sales.withColumnsRenamed(names), "sales", "append")
+        copied = jdbc.read_jdbc_star(spark, database, names).game_sales
+        assert copied.dtypes == small.game_sales.dtypes
+        assert copied.collect() == small.game_sales.collect()
+
+
+def test_random_text_survives_a_dump_and_a_csv_snapshot(spark, tmp_path):
+    chance = random.Random(6)
+    bits = [*"'\"\\\n\r\t ,;()#", "\nINSERT INTO ", "NULL", "--", "),\n(", "::date", "é", "\0"]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(9))) for _ in range(3000)]
+    star = star_of(spark, developers=[(n, t, texts[-n] or None) for n, t in enumerate(texts)])
+    expected = rows_of(star.developers)
+
+    store = TableStore(spark, tmp_path / "restored")
+    restore_from_dump(store, export_insert_dump(star, tmp_path / "dump", chunk_rows=5))
+    assert sorted(rows_of(store.read("developers"))) == expected
+    portable.export_portable_snapshot(star, tmp_path / "snapshot", "csv")
+    snapshot = portable.read_portable_snapshot(spark, tmp_path / "snapshot")
+    assert sorted(rows_of(snapshot.developers)) == expected
+
+
 def test_a_new_dump_replaces_the_one_before(spark, small, awkward, tmp_path):
     export_insert_dump(awkward, tmp_path / "dump")
     export_insert_dump(small, tmp_path / "dump")

@@ -13,7 +13,7 @@ from playledger.queries import streams
 from playledger.queries.plain_sql import statement
 from playledger.schema import WAREHOUSE
 from playledger.sources.tables import read_table, stream_table
-from playledger.streaming import catalog, reviews, sales
+from playledger.streaming import catalog, reviews, runner, sales
 from tests.compare import assert_matches_sql, connect
 from tests.samples import AWKWARD, BIG, details, write_file, write_tables
 
@@ -72,7 +72,8 @@ def test_sales_and_their_summaries(run_in_steps, awkward_folder):
         assert_matches_sql(store.read(table), connect(awkward_folder), sql)
 
 
-def test_a_backlog_of_many_lines_is_worked_off_file_by_file(spark, data_dir, tmp_path):
+def test_a_backlog_of_many_lines_is_worked_off_file_by_file(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 3)
     folder = str(data_dir / "sf0.01")
     read_table(spark, folder, "sales_feed").repartition(4).write.parquet(
         f"{tmp_path}/sales_feed.parquet"
@@ -83,6 +84,8 @@ def test_a_backlog_of_many_lines_is_worked_off_file_by_file(spark, data_dir, tmp
     query = sales.stream_sales(store, feed)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
+    assert len(store.folders(sales.REJECTED)) == 2
+    assert_matches_sql(store.read(sales.LINES), connect(folder), statement("sound_lines"))
     charts, totals = (store.read(s.table) for s in (sales.TOP_GAMES, sales.PLATFORM_PERFORMANCE))
     assert_matches_sql(charts, connect(folder), statement("stream_top_games"))
     assert_matches_sql(totals, connect(folder), statement("stream_platform_performance"))
