@@ -15,7 +15,7 @@ from playledger.queries import ready_made_queries
 from playledger.schema import WAREHOUSE
 from playledger.session import build_session
 from playledger.sources import dump, jdbc, layout, portable
-from playledger.sources.store import Replace, TableStore
+from playledger.sources.store import TableStore
 from playledger.sources.tables import read_star, read_table, stream_table
 from playledger.star import Star
 from playledger.streaming import catalog, reviews, sales
@@ -89,7 +89,7 @@ def copy_from_database(spark, warehouse, url, rename):
     """Replace the warehouse by the eight tables of a relational database."""
     source = jdbc.read_jdbc_star(spark, jdbc.Database(url), dict(rename))
     store = TableStore(spark, warehouse)
-    store.commit({table.name: Replace(source[table.name]) for table in WAREHOUSE})
+    store.start_over({table.name: source[table.name] for table in WAREHOUSE})
     return store.star().row_counts(*(table.name for table in WAREHOUSE))
 
 

@@ -10,11 +10,10 @@ from playledger.operators.quality import summarize_tables
 from playledger.plans.catalog_load import ingest_catalog
 from playledger.plans.publish import VIEWS, create_view
 from playledger.plans.sales_load import reload_sales
-from playledger.plans.setup import empty_tables
 from playledger.schema import GAME_SALES, WAREHOUSE
 from playledger.sources.dump import export_insert_dump
 from playledger.sources.portable import export_portable_snapshot
-from playledger.sources.store import Replace, TableStore
+from playledger.sources.store import TableStore
 from playledger.sources.tables import read_star, read_table
 
 _FINISHED_NOTE = "finished_stages"
@@ -37,8 +36,8 @@ def build_warehouse(spark: SparkSession, input_folder: str, output_folder: str)
     def start() -> None:
         given = read_star(spark, input_folder)
         names = [table.name for table in WAREHOUSE if table is not GAME_SALES]
-        changes = empty_tables(store) | {name: Replace(given[name]) for name in names}
-        store.commit(changes, {_STARTING_ROWS_NOTE: given.row_counts(*names)})
+        store.start_over({name: given[name] for name in names})
+        store.notes[_STARTING_ROWS_NOTE] = store.star().row_counts(*names)
 
     stages = {
         "start": start,

@@ -11,18 +11,12 @@ from playledger.seeds import seed_dimensions
 from playledger.sources.dump_reader import Dump, MalformedDumpError
 from playledger.sources.scratch import Scratch
 from playledger.sources.sql_catalog import create_star_schema
-from playledger.sources.store import Replace, TableStore
-from playledger.sources.tables import small_table
+from playledger.sources.store import TableStore
 from playledger.star import Star
 
 STARTING_LISTS = (PLATFORMS, COUNTRIES, GENRES)
 
 
-def empty_tables(store: TableStore) -> dict[str, Replace]:
-    """Changes that replace each of the eight tables by an empty one."""
-    return {table.name: Replace(small_table(store.spark, [], table.ddl)) for table in WAREHOUSE}
-
-
 def create_warehouse(
     store: TableStore, lists: Star | None = None, database: str | None = None
 ) -> None:
@@ -37,11 +31,12 @@ def create_warehouse(
         for table in STARTING_LISTS
     }
     cuts = even_cuts(union_all(given.values()), "given_id")
-    changes = empty_tables(store)
-    for table, rows in given.items():
-        numbered = number_rows(rows, table.id_column, ["given_id"], cuts=cuts)
-        changes[table.name] = Replace(table.conform(numbered))
-    store.commit(changes)
+    store.start_over(
+        {
+            table.name: table.conform(number_rows(rows, table.id_column, ["given_id"], cuts=cuts))
+            for table, rows in given.items()
+        }
+    )
     if database:
         create_star_schema(store, database)
 
@@ -62,5 +57,5 @@ def restore_from_dump(
                 if count != (expected := announced.get(name, 0)):
                     raise MalformedDumpError(f"malformed dump: {name} has {count}/{expected} rows")
 
-        changes = {table.name: Replace(dump.rows(table.name)) for table in WAREHOUSE}
-        store.commit(changes, check=check_complete if announced else None)
+        tables = {table.name: dump.rows(table.name) for table in WAREHOUSE}
+        store.start_over(tables, check=check_complete if announced else None)

@@ -201,7 +201,12 @@ MARKET_WEIGHTS = Table(
 )
 
 # Load order: every table comes after the tables that it points to.
-WAREHOUSE = (PUBLISHERS, DEVELOPERS, GENRES, PLATFORMS, COUNTRIES, GAMES, GAME_GENRES, GAME_SALES)
+GENERATIONS = (
+    (PUBLISHERS, DEVELOPERS, GENRES, PLATFORMS, COUNTRIES),
+    (GAMES,),
+    (GAME_GENRES, GAME_SALES),
+)
+WAREHOUSE = tuple(table for generation in GENERATIONS for table in generation)
 RAW_INPUTS = (SALES_FEED, APP_DETAILS, APP_REVIEWS, MARKET_WEIGHTS)
 TABLES = {table.name: table for table in WAREHOUSE + RAW_INPUTS}
 

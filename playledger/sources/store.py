@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.schema import TABLES
+from playledger.schema import GENERATIONS, TABLES
 from playledger.session import run_concurrently
 from playledger.sources.editions import Editions
 from playledger.sources.files import Files
@@ -45,7 +45,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table."""
+    """Make ``rows`` the whole table. It keeps its layout unless a new one is given."""
 
     rows: DataFrame
     layout: Layout | None = None
@@ -80,7 +80,7 @@ class _Tables(dict[str, _StoredTable]):
 
 
 class TableStore:
-    """The tables under one root folder, and ``notes`` in which jobs record their progress."""
+    """The tables under one root folder. Each commit also saves the jobs' progress ``notes``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -148,31 +148,43 @@ class TableStore:
         paths = files | set(map(posixpath.dirname, files))
         return [f for f in self.folders(name) if urlsplit(self.location(f)).path in paths]
 
-    def commit(
-        self,
-        changes: Mapping[str, Change],
-        notes: Mapping | None = None,
-        check: Callable[[Star], None] | None = None,
-    ) -> None:
-        """Write all changes, then publish them and the notes in one step.
-
-        ``check`` sees the written warehouse first, and can refuse it by raising.
-        """
+    def commit(self, changes: Mapping[str, Change], notes: Mapping | None = None) -> None:
+        """Write all changes side by side, then publish them and the notes in one step."""
         edition = self._editions.begin()
         written = run_concurrently(
             self.spark, lambda name: self._write(name, changes[name], edition), changes
         )
-        tables = _Tables(self._tables | written)
+        self._publish(edition, self._tables | written, {**self.notes, **(notes or {})})
+
+    def start_over(
+        self, tables: Mapping[str, DataFrame], check: Callable[[Star], None] | None = None
+    ) -> None:
+        """Create the warehouse anew from ``tables``, forgetting all earlier tables and notes.
+
+        Warehouse tables that are not given are empty. Parents are written before their children, so
+        a fault in a small table shows before the fact is begun. ``check`` sees the written
+        warehouse before it is published, and can refuse it by raising.
+        """
+        edition, written = self._editions.begin(), {}
+
+        def write(name: str) -> _StoredTable:
+            rows = tables[name] if name in tables else small_table(self.spark, [], TABLES[name].ddl)
+            return self._write_rows(rows, f"{edition}/{name}")
+
+        for generation in GENERATIONS:
+            written |= run_concurrently(self.spark, write, [table.name for table in generation])
         if check:
-            check(self._star(tables))
-        notes = {**self.notes, **(notes or {})}
-        entries = {name: asdict(table) for name, table in tables.items()}
-        self._editions.seal(edition, {"tables": entries, "notes": notes})
-        self._tables, self.notes = tables, notes
+            check(self._star(written))
+        self._publish(edition, written, notes={})
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many appends have scattered over many folders."""
-        self.commit({name: Replace(self.read(name), self._tables[name].layout) for name in names})
+        self.commit({name: Replace(self.read(name)) for name in names})
+
+    def _publish(self, edition: str, tables: Mapping[str, _StoredTable], notes: dict) -> None:
+        entries = {name: asdict(table) for name, table in tables.items()}
+        self._editions.seal(edition, {"tables": entries, "notes": notes})
+        self._tables, self.notes = _Tables(tables), notes
 
     def _star(self, tables: Mapping[str, _StoredTable]) -> Star:
         return Star(self.spark, lambda name: self._read(tables[name]).select(TABLES[name].columns))
@@ -184,20 +196,27 @@ class TableStore:
         return self.spark.read.schema(table.ddl).parquet(*map(self.location, chosen))
 
     def _write(self, name: str, change: Change, edition: str) -> _StoredTable:
+        folder = f"{edition}/{name}"
         if isinstance(change, Replace):
-            rows, kept, layout = change.rows, [], change.layout
-        else:
-            before, dropped = self._tables[name], set(change.instead_of)
-            kept = [folder for folder in before.folders if folder not in dropped]
-            stored = StructType.fromDDL(before.ddl)
-            added = [field for field in change.rows.schema if field.name not in stored.names]
-            rows, layout = change.rows.to(StructType(stored.fields + added)), before.layout
+            before = self._tables.get(name)
+            return self._write_rows(
+                change.rows, folder, change.layout or (before and before.layout)
+            )
+        before, dropped = self._tables[name], set(change.instead_of)
+        stored = StructType.fromDDL(before.ddl)
+        added = [field for field in change.rows.schema if field.name not in stored.names]
+        rows = change.rows.to(StructType(stored.fields + added))
+        new = self._write_rows(rows, folder, before.layout)
+        kept = [folder for folder in before.folders if folder not in dropped]
+        return _StoredTable(new.ddl, kept + new.folders, new.layout) if kept else new
+
+    def _write_rows(
+        self, rows: DataFrame, folder: str, layout: Layout | None = None
+    ) -> _StoredTable:
         ddl = ", ".join(f"`{c.replace('`', '``')}` {sql_type}" for c, sql_type in rows.dtypes)
-        folder = f"{edition}/{name}"
-        whole_in = None if kept else folder
         if layout is None:
             rows.write.parquet(self.location(folder))
-            return _StoredTable(ddl, [*kept, folder], None, whole_in)
+            return _StoredTable(ddl, [folder], whole_in=folder)
         layout.write(rows, self.location(folder))
         parts = [f"{folder}/{part}" for part in self._editions.files.list(folder) if "=" in part]
-        return _StoredTable(ddl, kept + parts, layout, whole_in)
+        return _StoredTable(ddl, parts, layout, whole_in=folder)

@@ -8,6 +8,7 @@ tables, and a batch reads just the folders that its own rows can fall in.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -44,15 +45,14 @@ def start_stream(
     stopped; without one it ends when it has caught up.
     """
     note = f"last_batch_of_{name}"
+    # The checkpoint is found through the notes, so a store that has started over gets a new one.
+    checkpoint = store.notes.setdefault(f"checkpoint_of_{name}", f"streams/{name}-{uuid4().hex}")
     settled = _all_folders(store)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        # Numbers start again with a new checkpoint, which has a new query id.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch_id = f"{query_id}/{batch_number}"
-        if store.notes.get(note) != batch_id:
+        if store.notes.get(note) != batch_number:
             with Scratch(store.spark) as scratch:
-                store.commit(job(batch, scratch), {note: batch_id})
+                store.commit(job(batch, scratch), {note: batch_number})
         if (batch_number + 1) % MERGE_EVERY == 0:
             _merge_new_folders(store, settled)
             settled.update(_all_folders(store))
@@ -60,7 +60,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         source.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{store.root}/streams/{name}")
+        .option("checkpointLocation", store.location(checkpoint))
         .trigger(**trigger)
         .start()
     )

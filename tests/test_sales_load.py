@@ -43,6 +43,13 @@ def test_reloading_twice_equals_reloading_once(store, feed):
         assert sorted(fact.collect()) == [(1, 1), (2, 5), (3, 1)]
 
 
+def test_a_reload_keeps_the_layout_of_the_fact(store, feed):
+    write_sales_layout(store, store.read("game_sales"))
+    sales_load.reload_sales(store, feed)
+    months = [folder.split("=")[-1] for folder in store.folders("game_sales")]
+    assert months == ["2023-02-01", "2026-02-01"]
+
+
 @pytest.mark.parametrize("dimension", quality.SALE_DIMENSIONS)
 def test_an_empty_dimension_stops_the_reload(spark, store, feed, dimension):
     store.commit({dimension: Replace(store.read(dimension).limit(0))})

@@ -13,6 +13,7 @@ from playledger.seeds import seed_dimensions, seed_market_weights
 from playledger.sources.layout import write_sales_layout
 from playledger.sources.portable import read_portable_snapshot
 from playledger.sources.sql_catalog import create_star_schema
+from playledger.sources.store import Replace
 from tests.compare import assert_matches_sql, connect
 
 
@@ -33,6 +34,13 @@ def test_creating_replaces_everything_and_declares_defaults_and_comments(spark,
     assert game.is_indie is False and game.created_at is not None
 
 
+def test_creating_forgets_what_earlier_jobs_have_done(spark, store):
+    store.commit({"catalog_runs": Replace(spark.range(1))}, {"last_catalog_run": "2026-02-02"})
+    create_warehouse(store)
+    reopened = TableStore(spark, store.root)
+    assert (len(reopened.table_names), reopened.notes) == (8, {})
+
+
 def test_sql_tables_show_adopted_and_laid_out_tables(spark, store):
     write_sales_layout(store, store.read("game_sales"))
     create_star_schema(store, "shown")
