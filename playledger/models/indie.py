@@ -52,11 +52,8 @@ def classify_indie_games(star: Star, test_from: date) -> DataFrame:
         ELSE 'train'
     END AS split"""
     games = materialize(_game_traits(star).selectExpr("game_id", split, "is_indie", "traits"))
-    games = HashingTF(
-        numFeatures=_HASHED_FEATURES, inputCol="traits", outputCol="features"
-    ).transform(
-        games
-    )
+    hashing = HashingTF(numFeatures=_HASHED_FEATURES, inputCol="traits", outputCol="features")
+    games = hashing.transform(games)
     train = games.where("split = 'train'").withColumn("label", F.expr("double(is_indie)"))
     count, indies = train.selectExpr("count(*)", "count_if(is_indie)").first()
 

@@ -50,7 +50,7 @@ def lookup(
     spread_by: str = "*",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key: inner, left, semi or anti.
+    """Join ``rows`` to a ``table`` that has fewer rows per key: inner, left, semi or anti.
 
     A table under the broadcast limit is broadcast. Otherwise both sides are shuffled, and the most
     frequent keys are salted: their rows are spread over all tasks by a hash of ``spread_by``, and

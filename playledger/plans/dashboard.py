@@ -108,7 +108,9 @@ def store_genre_platform_matrix(
 ) -> DataFrame:
     """Store the matrix both cell by cell and wide, and return the stored cells."""
     with Scratch(star.spark) as scratch:
-        cells = scratch.materialize(reports.genre_platform_cells(star, filters, calendar))
+        totals, filters_left = reports.by_game_and_platform(star, filters, calendar)
+        rolled_up = star.replace(game_sales=scratch.materialize(totals))
+        cells = scratch.materialize(reports.genre_platform_cells(rolled_up, filters_left, calendar))
         wide = reports.widen_matrix(cells)
         target.commit(
             {"genre_platform_cells": Replace(cells), "genre_platform_matrix": Replace(wide)}

@@ -89,7 +89,7 @@ def _new_pairs(responses: DataFrame) -> DataFrame:
     """The pairs among ``responses`` in which at least one side ``is_new``.
 
     Time is cut into slots as long as the window and made part of the join key. A response then
-    meets only those of two slots, however often its app is asked for.
+    meets only those of two slots, however often its app is asked for, and a burst is salted.
     """
     slot = f"micros DIV {_WINDOW}"
     details = responses.where("NOT is_review").selectExpr(
@@ -101,7 +101,7 @@ def _new_pairs(responses: DataFrame) -> DataFrame:
     )
     reviews = responses.where("is_review").withColumn("slot", F.expr(slot))
     return (
-        details.join(reviews, ["appid", "slot"])
+        lookup(details, reviews, ["appid", "slot"], spread_by="details_id")
         .where(f"(is_new OR details_are_new) AND micros - asked BETWEEN 0 AND {_WINDOW}")
         .selectExpr(
             "details_id",

@@ -68,9 +68,8 @@ def test_the_market_sample_covers_all_planned_months_with_even_sizes(spark, data
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_order_of_rows(spark, awkward_folder):
-    star, weights = read_star(spark, awkward_folder), read_table(
-        spark, awkward_folder, "market_weights"
-    )
+    star = read_star(spark, awkward_folder)
+    weights = read_table(spark, awkward_folder, "market_weights")
     mixed = star.replace(games=star.games.repartition(5), platforms=star.platforms.orderBy("name"))
     sample = sorted(rows_of(weighted_market_sample(star, weights)))
     assert sorted(rows_of(weighted_market_sample(mixed, weights))) == sample

@@ -21,10 +21,9 @@ from tests.samples import star_of
 
 def assert_same_tables(actual, expected):
     for table in WAREHOUSE:
-        assert actual[table.name].dtypes == expected[table.name].dtypes
-        assert in_any_order(rows_of(actual[table.name])) == in_any_order(
-            rows_of(expected[table.name])
-        )
+        left, right = actual[table.name], expected[table.name]
+        assert left.dtypes == right.dtypes
+        assert in_any_order(rows_of(left)) == in_any_order(rows_of(right))
 
 
 def dump_text(location):

@@ -57,9 +57,8 @@ def test_filters_never_flow_back_from_the_sales(small):
     assert visual(small, "total_platforms", on_saga).first()[0] == 1
     assert visual(small, "total_games", on_saga).first()[0] == 4
     assert visual(small, "total_games", {"genres": "name = 'Indie'"}).first()[0] == 2
-    assert visual(small, "genre_revenue", on_saga).collect() == visual(
-        small, "genre_revenue"
-    ).collect()
+    unfiltered = visual(small, "genre_revenue").collect()
+    assert visual(small, "genre_revenue", on_saga).collect() == unfiltered
 
 
 def test_matrix_headings_stay_distinct(awkward):

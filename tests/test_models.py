@@ -51,9 +51,8 @@ def test_planted_factors_are_recovered_from_an_incomplete_table():
     rows, columns, exposure = [1, 1, 2, 2, 3], ["a", "b", "a", "b", "b"], [1, 2, 3, 4, 5]
     planted = [{1: 10, 2: 30, 3: 5}, {"a": 0.5, "b": 2}]
     observed = [n * planted[0][r] * planted[1][c] for n, r, c in zip(exposure, rows, columns)]
-    assert fit_multiplicative(exposure, observed, rows, columns) == list(
-        map(pytest.approx, planted)
-    )
+    fitted = fit_multiplicative(exposure, observed, rows, columns)
+    assert fitted == list(map(pytest.approx, planted))
 
 
 def test_the_balanced_plan_meets_both_margins_and_keeps_the_pattern(spark, any_folder):

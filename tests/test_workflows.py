@@ -25,9 +25,8 @@ def test_creating_replaces_everything_and_declares_defaults_and_comments(spark,
     assert spark.table("fresh.genres").where("name = 'Indie'").first().genre_id == 12
 
     assert spark.catalog.getTable("fresh.game_sales").description
-    columns = spark.catalog.listColumns("fresh.games") + spark.catalog.listColumns(
-        "fresh.platforms"
-    )
+    columns = spark.catalog.listColumns("fresh.games")
+    columns += spark.catalog.listColumns("fresh.platforms")
     assert [c.name for c in columns if c.description] == ["store_appid", "revenue_cut_pct"]
     spark.sql("INSERT INTO fresh.games (game_id, title) VALUES (1, 'Alpha')")
     game = spark.table("fresh.games").first()
