@@ -140,6 +140,8 @@ def game_category(games: DataFrame) -> DataFrame:
 
 
 def _measured(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    if unknown := set(measures) - MEASURES.keys():
+        raise ValueError(f"unknown measures: {sorted(unknown)}")
     return totals.selectExpr(*by, *(f"{MEASURES[name]} AS {name}" for name in measures))
 
 
@@ -214,6 +216,7 @@ def slice_by_genre(
     selected = star.replace(genres=star.genres.where(F.col("name").isin(list(genres))))
     links = with_names(star.game_genres, selected, "genre").select("game_id", "genre")
     memberships = union_all([links, links.select("game_id").distinct()])
+    # A filter that every game passes still leaves out the sales of unknown games.
     cells = _cells(Slice(star, by, {"games": "true"}), calendar, keep_games=True)
     keys = [*by, "genre"]
     return _measured(totals_with_games(cells.join(memberships, "game_id"), *keys), keys, measures)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import tempfile
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, suppress
 
@@ -33,7 +33,7 @@ def store_over(spark: SparkSession, folder: str, tables: Collection[str]) -> Tab
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """The database that ``spark.playledger.jdbc.url`` names.
 
-    Without one, a session whose tasks run in its own process gets an in-memory Derby database for
+    Without one, a session whose tasks run in its own process gets an embedded Derby database for
     the length of the block. No other process can see it, and it opens no port.
     """
     url = spark.conf.get(JDBC_URL_SETTING, None)
@@ -44,10 +44,11 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    url = f"jdbc:derby:memory:playledger_{uuid.uuid4().hex}"
-    try:
-        yield Database(f"{url};create=true")
-    finally:
-        # Derby reports even a successful drop by raising.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+    with tempfile.TemporaryDirectory(prefix="playledger-") as own_folder:
+        url = f"jdbc:derby:{own_folder}/warehouse"
+        try:
+            yield Database(f"{url};create=true")
+        finally:
+            # Derby reports even a successful shutdown by raising.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")

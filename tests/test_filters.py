@@ -45,6 +45,8 @@ def test_subtotals_by_a_game_attribute_agree_with_slices(awkward):
 def test_unknown_attributes_and_tables_are_refused(small):
     with pytest.raises(ValueError, match="colour"):
         slice_by_dimensions(small, by=["colour"])
+    with pytest.raises(ValueError, match="profit"):
+        slice_by_dimensions(small, measures=["profit"])
     with pytest.raises(ValueError, match="shops"):
         slice_by_dimensions(small, filters={"shops": "true"})
     with pytest.raises(ValueError, match="genre"):
