@@ -29,9 +29,18 @@ NAMED_TABLES = {
 }
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
+    return estimated_bytes(table) <= allowance * int(limit)
+
+
+def broadcast_if_small(table: DataFrame, allowance: int = 1) -> DataFrame:
+    """Mark a table for broadcast if it is within ``allowance`` times the broadcast limit.
+
+    This starts no job. A larger table is shuffled, and adaptive execution then splits the
+    partitions that hot keys make too large.
+    """
+    return F.broadcast(table) if fits_broadcast(table, allowance) else table
 
 
 def broadcast_if_few(table: DataFrame, most_rows: float) -> DataFrame:

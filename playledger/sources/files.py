@@ -40,11 +40,14 @@ class Files:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._path(self.location(f"{name}.draft"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(self.location(name))):
