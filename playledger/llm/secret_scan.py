@@ -104,7 +104,7 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
                 - code.eqNullSafe(leaving).cast("int"),
             )
             gained = growth[before["counts"][entering]]
-            lost = F.coalesce(growth[before["counts"][leaving] - 1], F.lit(0))
+            lost = F.when(place >= window, growth[before["counts"][leaving] - 1]).otherwise(0)
             total = before["total"] + F.when(entering == leaving, 0).otherwise(gained - lost)
             return state(counts, total, F.when(place >= window - 1, F.least(before["least"], total)))
 
