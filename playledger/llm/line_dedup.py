@@ -109,7 +109,10 @@ def _rewritten(
             near.withColumn("is_near", F.lit(True))
             .union(_exact_repeats(lines, scratch).withColumn("is_near", F.lit(False)))
             .groupBy("doc", "version")
-            .agg(F.expr("collect_set(line) AS lines"), F.expr("count_if(is_near) AS n_near"))
+            .agg(
+                F.expr("collect_set(line) AS lines"),
+                F.expr("size(collect_set(line) FILTER (WHERE is_near)) AS n_near"),
+            )
             .select(F.struct("*").alias(name))
         )
     removal, (doc, version) = named(name), _document_key()
