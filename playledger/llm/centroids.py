@@ -9,7 +9,7 @@ import numpy as np
 from playledger.llm.words import Runs, bounds_of
 
 _SPLIT_ROUNDS = 8
-_NEAR_LINKS = 16
+_NEAR_LINKS = 12
 _ENTRY_POINTS = 8
 _MATRIX_CELLS = 2_000_000
 
@@ -57,7 +57,7 @@ def _apart(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.nd
 
 
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to the next in order, which connects them all."""
+    """Centroids, linked both ways to their nearest ones and, so that all connect, to the next."""
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
@@ -67,7 +67,10 @@ class CentroidGraph:
             squared_distances(centroids[rows], centroids).argpartition(degree - 1)[:, :degree]
             for rows in chunks(count, count)
         ]
-        self._links = np.column_stack([np.concatenate(nearest), np.roll(np.arange(count), -1)])
+        starts = np.arange(count)[:, None]
+        ends = np.hstack([np.concatenate(nearest), np.roll(starts, -1)])
+        starts, ends = np.divmod(np.union1d(starts * count + ends, ends * count + starts), count)
+        self._links = Runs(ends, bounds_of(np.bincount(starts)))
         self._entries = np.unique(np.linspace(0, count - 1, _ENTRY_POINTS).astype(int))
 
     def _walk(self, points: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, ...]:
@@ -91,7 +94,8 @@ class CentroidGraph:
             nearest = np.sort(np.hstack([nearest, newly]), axis=1)[:, :beam]
             close = distances <= np.maximum(nearest[:, -1], ratio * nearest[:, 0])[rows]
             found.append((rows[close], nodes[close], distances[close]))
-            pairs = (rows[close, None] * count + self._links[nodes[close]]).ravel()
+            onward = Runs(nodes[close], np.arange(close.sum() + 1)).expand(self._links)
+            pairs = np.repeat(rows[close] * count, onward.sizes) + onward.values
             pairs = np.sort(pairs[~visited[pairs]])
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return tuple(np.concatenate(arrays) for arrays in zip(*found))
