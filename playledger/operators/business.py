@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import rounded_quotient
 from playledger.operators.genres import genre_lists, genre_totals
-from playledger.operators.joins import fits_broadcast, lookup, with_names
+from playledger.operators.joins import (
+    DIMENSION_ALLOWANCE,
+    fits_broadcast,
+    join_dimension,
+    lookup,
+    member_names,
+    with_names,
+)
 from playledger.operators.measures import GAME_CATEGORY
 from playledger.operators.rollups import (
     SALE_MONTH,
@@ -202,14 +209,16 @@ def underrated_games(star: Star, min_review: float = 90, n: int = 10) -> DataFra
 def vw_executive_summary(star: Star) -> DataFrame:
     """Every sale with its month and the names of its platform, country, game and publisher."""
     games = star.games.select("game_id", "title", "publisher_id", "is_indie", "positive_review_pct")
-    if fits_broadcast(games):
-        sales = lookup(star.game_sales, games, "game_id")
-        sales = with_names(sales, star, "publisher")
+
+    def named(rows: DataFrame, role: str) -> DataFrame:
+        return join_dimension(rows, member_names(star, role), f"{role}_id")
+
+    if fits_broadcast(games, DIMENSION_ALLOWANCE):
+        sales = named(join_dimension(star.game_sales, games, "game_id"), "publisher")
     else:
         # Naming the publishers on the games first means that the fact is shuffled only once.
-        games = with_names(games, star, "publisher")
-        sales = lookup(star.game_sales, games, "game_id", spread_by="sale_id")
-    return with_names(sales, star, "platform", "country").selectExpr(
+        sales = star.game_sales.join(named(games, "publisher"), "game_id")
+    return named(named(sales, "platform"), "country").selectExpr(
         SALE_MONTH,
         "platform",
         "country",

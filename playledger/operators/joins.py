@@ -7,17 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.frames import estimated_bytes
+from playledger.operators.frames import estimated_bytes, union_all
 from playledger.session import shuffle_partitions
+from playledger.sources.scratch import Scratch
 from playledger.star import Star
 
 BROADCAST_LIMIT_SETTING = "spark.playledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 _MAX_BROADCAST_ROWS = 1_000_000
+# Sparing the whole fact a shuffle is worth a larger broadcast.
+DIMENSION_ALLOWANCE = 8
 
 # Any key outside the 256 most frequent holds less than 0.4% of the rows.
 _SALTED_KEYS = 256
 _PROBE_FRACTION = 0.01
+_ROWS_PER_TILE = 2000
 
 # The table behind each name that results show.
 NAMED_TABLES = {
@@ -29,12 +33,12 @@ NAMED_TABLES = {
 }
 
 
-def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+def fits_broadcast(table: DataFrame, allowance: float = 1) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return estimated_bytes(table) <= allowance * int(limit)
 
 
-def broadcast_if_small(table: DataFrame, allowance: int = 1) -> DataFrame:
+def broadcast_if_small(table: DataFrame, allowance: float = 1) -> DataFrame:
     """Mark a table for broadcast if it is within ``allowance`` times the broadcast limit.
 
     This starts no job. A larger table is shuffled, and adaptive execution then splits the
@@ -51,6 +55,11 @@ def broadcast_if_few(table: DataFrame, most_rows: float) -> DataFrame:
     return F.broadcast(table) if most_rows <= _MAX_BROADCAST_ROWS else table
 
 
+def join_dimension(sales: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join single sales to a dimension without reading either first, as a view has to."""
+    return sales.join(broadcast_if_small(table, DIMENSION_ALLOWANCE), on, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -85,6 +94,29 @@ def lookup(
     return spread.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_many(left: DataFrame, right: DataFrame, on: list[str], scratch: Scratch) -> DataFrame:
+    """An inner join in which either side may have very many rows for a key.
+
+    Each side of such a key is cut into parts of a few thousand rows, and every two parts
+    meet in a task of their own. Both sides are read twice, so they should be stored tables.
+    """
+    sides = {"_left": left, "_right": right}
+    keys = union_all(rows.select(*on, F.lit(1).alias(side)) for side, rows in sides.items())
+    parts = (F.expr(f"ceil(count({side}) / {_ROWS_PER_TILE}) AS {side}s") for side in sides)
+    crowded = keys.groupBy(*on).agg(*parts).where("greatest(_lefts, _rights) > 1")
+    crowded = broadcast_if_small(scratch.materialize(crowded))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own].join(crowded, on, "left").where(f"NOT {other}s <=> 0")
+        return rows.select(
+            *sides[own].columns,
+            F.pmod(F.xxhash64(*sides[own].columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+            F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
+        )
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*on, *sides]).drop(*sides)
+
+
 def member_names(star: Star, role: str) -> DataFrame:
     """``<role>_id`` and ``<role>``: the ids and names of all platforms, publishers and so on."""
     return star[NAMED_TABLES[role]].selectExpr(f"{role}_id", f"name AS {role}")

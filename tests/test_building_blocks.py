@@ -7,11 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators import joins
 from playledger.operators.frames import collect_at_most
 from playledger.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from playledger.operators.networks import connected_components
 from playledger.operators.numbering import continue_ids, even_cuts, number_rows, running_totals
 from playledger.operators.rollups import game_set_totals, totals_with_games
+from playledger.sources.scratch import Scratch
 from playledger.sources.tables import small_table
 from tests.samples import frame
 
@@ -104,3 +106,17 @@ def test_collecting_a_table_that_has_outgrown_its_bound_fails(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_at_most(spark.range(4), 3, "rows")
+
+
+def test_a_burst_on_either_side_of_a_join_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TILE", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(1010).selectExpr("id AS one", "IF(id < 1000, 0, id - 999) AS key")
+    right = session.range(1005).selectExpr("id AS other", "IF(id < 1000, 1, id % 1000 * 3) AS key")
+    with Scratch(session) as scratch:
+        joined = joins.join_many(left, right, ["key"], scratch)
+        assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
+        tasks = Counter(joined.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 500

@@ -6,6 +6,7 @@ import pytest
 
 from playledger.operators.joins import BROADCAST_LIMIT_SETTING
 from playledger.queries import ready_made_queries
+from tests.samples import SMALL, write_file, write_tables
 
 OVER_GROWING_DIMENSIONS = [
     "top_publishers",
@@ -63,3 +64,30 @@ def test_a_body_is_parsed_once_for_its_outline_and_once_for_its_entry(plan_of):
 
 def test_percentiles_need_no_window_over_the_catalog(plan_of):
     assert "Window" not in plan_of("underrated_games")
+
+
+@pytest.mark.parametrize("name", ["vw_executive_summary", "price_units"])
+def test_joining_single_sales_reads_nothing_early_and_splits_a_hot_game(spark, tmp_path, name):
+    games = [(number, None, "Game", 1) for number in range(200)]
+    sales = [(n, n % 200 if n % 2 else 0, 1, 1, "2024-01-01", n, "1") for n in range(40_000)]
+    folder = write_tables(tmp_path, {**SMALL, "games": games})
+    (tmp_path / "game_sales.parquet").unlink()
+    for part in range(8):
+        write_file(tmp_path / "game_sales.parquet" / f"{part}.parquet", "game_sales", sales[part::8])
+    session = spark.newSession()
+    for setting, value in {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        session.conf.set(setting, value)
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    result = ready_made_queries()[name](session, folder)
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    assert len(result.collect()) == len(sales)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join\(skew=true\) \[game_id", plan)
