@@ -7,6 +7,7 @@ its recent units over what the curves expected of those months.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,42 +15,45 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import months_apart
 from playledger.models.margins import fit_multiplicative
-from playledger.operators.frames import collect_at_most
+from playledger.operators.joins import broadcast_if_small
 from playledger.operators.rollups import SALE_MONTH, sales_totals
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
 
-HISTORY_MONTHS = 24
 # From this age on, and without a release date, a game's sales are taken to be flat.
 MATURE_AGE = 24
 # A month weighs this much of the month after it in a game's level.
 RECENCY = 0.9
 
-# Months are counted as steps from the first forecast month, so history has negative steps.
-_OLDEST_COHORT = -HISTORY_MONTHS - MATURE_AGE
-_HISTORY = f"step BETWEEN {-HISTORY_MONTHS} AND -1"
-
 
 def _cohort_outlook(
-    units: dict[tuple[int, int], int], horizon: int
+    units: dict[tuple[int, int, int], int], steps: list[int], horizon: int
 ) -> list[tuple[int, list[float]]]:
-    """For each cohort, what one recency-weighted unit of history promises for each future step."""
-    steps = sorted({step for _, step in units})
-    cohorts = sorted({cohort for cohort, _ in units})
+    """For each cohort, what one recency-weighted unit of history promises for each future step.
+
+    Months are counted as steps from the first forecast month, so history has negative ``steps``.
+    ``units`` holds what was sold by cohort, age and season.
+    """
+    cohorts = sorted({cohort for cohort, _, _ in units})
 
     def age(cohort: int, step: int) -> int:
         return min(step - cohort, MATURE_AGE)
 
     # The month before release has an age of its own, for pre-orders.
-    cells = [(cohort, step) for cohort in cohorts for step in steps if age(cohort, step) >= -1]
+    months = Counter(
+        (cohort, age(cohort, step), step % 12)
+        for cohort in cohorts
+        for step in steps
+        if age(cohort, step) >= -1
+    )
     _, by_age, by_season = fit_multiplicative(
-        [1.0] * len(cells),
-        [units.get(cell, 0) + 0.5 for cell in cells],
-        [cohort for cohort, _ in cells],
-        [age(*cell) for cell in cells],
+        list(months.values()),
+        [units.get(cell, 0) + 0.5 * count for cell, count in months.items()],
+        [cohort for cohort, _, _ in months],
+        [age_then for _, age_then, _ in months],
         # Under a year of history cannot tell the season from the age.
-        [step % 12 if len(steps) > 12 else 0 for _, step in cells],
+        [season if len(steps) > 12 else 0 for _, _, season in months],
     )
 
     def expected(cohort: int, step: int) -> float:
@@ -67,24 +71,28 @@ def _cohort_outlook(
 
 
 def forecast_game_units(star: Star, first_month: date, horizon: int = 3) -> DataFrame:
-    """Forecast ``horizon`` months for every game that sold before ``first_month``.
+    """Forecast ``horizon`` months from all sales before ``first_month``, for every game with any.
 
     ``actual_units`` and ``naive_units``, the last month's, are there to compare the forecast with.
     """
     start = f"DATE '{first_month.replace(day=1)}'"
-    released = F.greatest(months_apart(start, "release_date"), F.lit(_OLDEST_COHORT))
-    cohorts = star.games.select("game_id", F.least(released, F.lit(horizon + 1)).alias("cohort"))
+    releases = star.games.select("game_id", months_apart(start, "release_date").alias("released"))
     monthly = materialize(
         sales_totals(star.game_sales, "game_id", SALE_MONTH)
         .where(f"month < add_months({start}, {horizon})")
-        .join(cohorts, "game_id")
-        .select("game_id", "cohort", months_apart(start, "month").alias("step"), "units_sold")
+        .join(releases, "game_id")
+        .select("game_id", "released", months_apart(start, "month").alias("step"), "units_sold")
     )
 
-    by_cohort = monthly.where(_HISTORY).groupBy("cohort", "step").sum("units_sold")
-    most_cells = HISTORY_MONTHS * (horizon + 2 - _OLDEST_COHORT)
-    cells = collect_at_most(by_cohort, most_cells, "cohort months")
-    outlook = _cohort_outlook({(cohort, step): units for cohort, step, units in cells}, horizon)
+    # Both results have a few rows for each calendar month at most, however many games there are.
+    steps = sorted(step for (step,) in monthly.where("step < 0").select("step").distinct().collect())
+    always_mature = min(steps, default=0) - MATURE_AGE
+    cohort = F.expr(f"least(greatest(released, {always_mature}), {horizon + 1})")
+    monthly = monthly.withColumn("cohort", cohort)
+    age = F.expr(f"greatest(least(step - cohort, {MATURE_AGE}), -2)")
+    cells = monthly.where("step < 0").groupBy("cohort", age, F.pmod("step", F.lit(12)))
+    units = {tuple(cell): sold for *cell, sold in cells.sum("units_sold").collect()}
+    outlook = _cohort_outlook(units, steps, horizon)
     outlook = small_table(star.spark, outlook, "cohort int, promise array<double>")
 
     # Whole thousandths add up the same in any order, which keeps forecasts repeatable.
@@ -94,11 +102,11 @@ def forecast_game_units(star: Star, first_month: date, horizon: int = 3) -> Data
         monthly.groupBy("game_id", "cohort")
         .agg(
             F.expr("min(step) AS first_step"),
-            F.expr(f"sum(IF({_HISTORY}, {weighted}, 0)) / 1000 AS recent_units"),
+            F.expr(f"sum(IF(step < 0, {weighted}, 0)) / 1000 AS recent_units"),
             F.expr(f"array({by_step}) AS sold"),
         )
         .where("first_step < 0")
-        .join(F.broadcast(outlook), "cohort", "left")
+        .join(broadcast_if_small(outlook), "cohort", "left")
         .selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS step")
         .selectExpr(
             "game_id",

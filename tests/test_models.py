@@ -129,6 +129,13 @@ def test_forecasts_ignore_later_sales_and_the_order_of_rows(generated):
     assert first == second
 
 
+def test_the_oldest_sales_have_a_say_in_the_forecasts(generated):
+    boosted = F.expr("IF(sale_date < '2023-04-01', 100 * units_sold, units_sold)")
+    changed = generated.replace(game_sales=generated.game_sales.withColumn("units_sold", boosted))
+    first, second = (sorted(rows_of(forecast_game_units(s, OCTOBER))) for s in (generated, changed))
+    assert first != second
+
+
 def test_every_game_gets_a_probability_that_ranks_held_out_indies_higher(spark, any_folder):
     result, tables = models.classify_indie_games(spark, any_folder), connect(any_folder)
     expected = """
