@@ -43,16 +43,20 @@ def _body_members(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``members``, which maps its top-level keys to their JSON texts.
 
     ``members`` is null unless the request succeeded and the body is one complete JSON object.
-    ``from_json`` ignores whatever follows the first value, so the body is wrapped in an object
-    whose last field is reached only if the body ends where it should.
+    ``from_json`` ignores whatever follows the first value, so the body is put in a list between two
+    seals. They hold its digest, which the body cannot contain, so the list has exactly these three
+    entries only if the body is exactly one value.
     """
-    wrapped = F.expr(f"""IF({ANSWERED}, concat('{{"body":', body, ',"ends":true}}'), NULL)""")
-    ddl = "body map<string, string>, ends boolean, broken string"
-    fields = _json_fields(wrapped, ddl, columnNameOfCorruptRecord="broken")
+    seal = """'{"seal":"', seal, '"}'"""
+    wrapped = f"""concat('{{"list":[', {seal}, ',', body, ',', {seal}, ']}}')"""
+    ddl = "list array<map<string, string>>, broken string"
+    fields = _json_fields(F.expr(wrapped), ddl, columnNameOfCorruptRecord="broken")
+    sealed = "array_size(list) = 3 AND get(list, 0).seal = seal AND get(list, 2).seal = seal"
     return (
         use_all_cores(responses)
-        .select(*_ENVELOPE, fields)
-        .selectExpr(*_ENVELOPE, "IF(ends AND broken IS NULL, body, NULL) AS members")
+        .withColumn("seal", F.expr(f"IF({ANSWERED}, md5(body), NULL)"))
+        .select(*_ENVELOPE, "seal", fields)
+        .selectExpr(*_ENVELOPE, f"IF(broken IS NULL AND {sealed}, list[1], NULL) AS members")
     )
 
 
