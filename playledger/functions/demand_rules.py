@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,16 +52,16 @@ class DemandRules:
     )
 
 
-def _first_match(cases: Iterable[tuple[str, float]], sql_type: str) -> Column:
+def _first_match(cases: Iterable[tuple[str, object]]) -> Column:
     branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
-    return F.expr(f"CAST(CASE {branches} END AS {sql_type})")
+    return F.expr(f"CASE {branches} END")
 
 
-def band_factor(bands: Bands, sql_type: str) -> Column:
-    """The factor of the band that a row falls in."""
-    return _first_match(bands, sql_type)
+def band_factor(bands: Bands) -> Column:
+    """The factor of the band that a row falls in, as a decimal with all its digits."""
+    return _first_match((condition, f"{Decimal(str(factor)):f}BD") for condition, factor in bands)
 
 
 def band_number(bands: Bands) -> Column:
     """The position, from 1, of the band that a row falls in."""
-    return _first_match(((band[0], number) for number, band in enumerate(bands, 1)), "int")
+    return _first_match((band[0], number) for number, band in enumerate(bands, 1))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from statistics import geometric_mean
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import months_apart
-from playledger.functions.demand_rules import DemandRules, band_number
+from playledger.functions.demand_rules import Bands, DemandRules, band_number
 from playledger.models.margins import fit_multiplicative
 from playledger.operators.frames import collect_at_most
 from playledger.operators.rollups import SALE_MONTH, sales_totals
@@ -43,6 +45,24 @@ def fit_factors(cells: DataFrame) -> DataFrame:
     return small_table(cells.sparkSession, factors, "axis string, band int, factor double")
 
 
+def fitted_rules(factors: DataFrame, rules: DemandRules = DemandRules()) -> DemandRules:
+    """The bands of ``rules`` with the factors that ``fit_factors`` found for them.
+
+    A band that had no sales to learn from takes the geometric mean of its axis.
+    """
+    rows = collect_at_most(factors, _MAX_CELLS, "factors")
+    months = tuple((f"month(month) = {number}", 1.0) for number in range(1, 13))
+
+    def refitted(axis: str, bands: Bands) -> Bands:
+        found = {row.band: row.factor for row in rows if row.axis == axis}
+        usual = geometric_mean(found.values())
+        return tuple((band[0], found.get(number, usual)) for number, band in enumerate(bands, 1))
+
+    if not rows:
+        return rules
+    return DemandRules(*map(refitted, AXES, (rules.price, rules.review, rules.age, months)))
+
+
 def with_fitted_units(cells: DataFrame, factors: DataFrame) -> DataFrame:
     """Add the units that ``factors`` expect of one game-month in each cell."""
     by_band = factors.selectExpr("map_from_entries(collect_list((axis || band, factor)))").scalar()

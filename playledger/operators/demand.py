@@ -10,7 +10,7 @@ from playledger.functions.dates import months_apart
 from playledger.functions.demand_rules import DemandRules, band_factor
 from playledger.operators.calendars import Calendar
 from playledger.operators.frames import use_all_cores
-from playledger.operators.joins import lookup
+from playledger.operators.joins import join_dimension
 from playledger.operators.rollups import SALE_MONTH, sales_totals
 from playledger.star import Star
 
@@ -20,23 +20,21 @@ def seasonal_month_spine(
 ) -> DataFrame:
     """Every planning month with its season factor, its units, and its units without the season."""
     sold = sales_totals(sales.where(calendar.covers_month_of("sale_date")), SALE_MONTH)
+    # The quotient takes two decimal places of each side, so both are shifted first.
+    adjusted = rounded_quotient("units_sold * 1000000000BD", "season_factor * 1000000000BD")
     return (
         calendar.months(sales.sparkSession)
-        .withColumn("season_factor", band_factor(rules.season, "decimal(3,2)"))
+        .withColumn("season_factor", band_factor(rules.season))
         .join(sold.select("month", "units_sold"), "month", "left")
         .fillna(0, ["units_sold"])
-        .withColumn("adjusted_units", rounded_quotient("units_sold", "season_factor"))
+        .withColumn("adjusted_units", adjusted)
     )
 
 
 def score_catalog(games: DataFrame, rules: DemandRules = DemandRules()) -> DataFrame:
     """Add ``base_units`` by price, ``review_factor``, and ``scored_units``, their product."""
-    factors = {
-        "base_units": band_factor(rules.price, "int"),
-        "review_factor": band_factor(rules.review, "decimal(2,1)"),
-    }
-    scored = F.expr("CAST(base_units * review_factor AS int)")
-    return games.withColumns(factors).withColumn("scored_units", scored)
+    factors = {"base_units": band_factor(rules.price), "review_factor": band_factor(rules.review)}
+    return games.withColumns(factors).withColumn("scored_units", F.expr("base_units * review_factor"))
 
 
 def planned_months(games: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
@@ -61,15 +59,13 @@ def lifecycle_factors(
     games: DataFrame, calendar: Calendar = Calendar(), rules: DemandRules = DemandRules()
 ) -> DataFrame:
     """``planned_months`` with the ``age_factor`` of each."""
-    factor = band_factor(rules.age, "decimal(3,2)")
-    return planned_months(games, calendar).withColumn("age_factor", factor)
+    return planned_months(games, calendar).withColumn("age_factor", band_factor(rules.age))
 
 
 def expected_demand(scored: DataFrame, calendar: Calendar, rules: DemandRules) -> DataFrame:
     """``lifecycle_factors`` of rows that have ``scored_units``, with their ``expected_units``."""
-    product = F.expr("scored_units * age_factor") * band_factor(rules.season, "decimal(3,2)")
-    months = lifecycle_factors(scored, calendar, rules)
-    return months.withColumn("expected_units", product.cast("decimal(12,3)"))
+    product = F.expr("scored_units * age_factor") * band_factor(rules.season)
+    return lifecycle_factors(scored, calendar, rules).withColumn("expected_units", product)
 
 
 def demand_baseline(
@@ -88,7 +84,7 @@ def demand_versus_actual(
     expected = (
         demand_baseline(star.games, calendar, rules)
         .groupBy(game_year)
-        .agg(F.expr("CAST(sum(expected_units) AS decimal(18,3)) AS expected_units"))
+        .agg(F.expr("sum(expected_units) AS expected_units"))
     )
     sales = star.game_sales.where(calendar.covers_month_of("sale_date"))
     actual = (
@@ -108,7 +104,7 @@ def demand_versus_actual(
 def price_units(sales: DataFrame, games: DataFrame) -> DataFrame:
     """Each sale of a known game at list price, and how far its booked revenue falls short."""
     prices = games.selectExpr("game_id", "coalesce(base_price_usd, 0.00) AS price")
-    return lookup(sales, prices, "game_id", spread_by="sale_id").selectExpr(
+    return join_dimension(sales, prices, "game_id").selectExpr(
         "sale_id",
         "game_id",
         "units_sold",

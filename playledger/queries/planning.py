@@ -7,32 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.operators import demand, markets
 from playledger.sources.tables import read_star, read_table
 
+# The narrowest types that hold the results of the default rules exactly.
+_TYPES = {
+    "base_units": "int",
+    "review_factor": "decimal(2,1)",
+    "scored_units": "int",
+    "age_factor": "decimal(3,2)",
+    "season_factor": "decimal(3,2)",
+    "expected_units": "decimal(12,3)",
+}
+
+
+def _narrowed(rows: DataFrame, **other_types: str) -> DataFrame:
+    types = _TYPES | other_types
+    return rows.withColumns({c: rows[c].cast(types[c]) for c in rows.columns if c in types})
+
 
 def seasonal_month_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Each planning month's season factor, and its units with the season taken out."""
-    return demand.seasonal_month_spine(read_table(spark, folder, "game_sales"))
+    return _narrowed(demand.seasonal_month_spine(read_table(spark, folder, "game_sales")))
 
 
 def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's monthly demand as its price and reviews suggest."""
     scored = demand.score_catalog(read_table(spark, folder, "games"))
-    return scored.select("game_id", "base_units", "review_factor", "scored_units")
+    return _narrowed(scored.select("game_id", "base_units", "review_factor", "scored_units"))
 
 
 def lifecycle_factors(spark: SparkSession, folder: str) -> DataFrame:
     """How far each game is into its life in each planning month."""
     months = demand.lifecycle_factors(read_table(spark, folder, "games"))
-    return months.select("game_id", "month", "age_months", "age_factor")
+    return _narrowed(months.select("game_id", "month", "age_months", "age_factor"))
 
 
 def demand_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The units expected of each game in each month."""
-    return demand.demand_baseline(read_table(spark, folder, "games"))
+    return _narrowed(demand.demand_baseline(read_table(spark, folder, "games")))
 
 
 def demand_versus_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's yearly units as a fraction of what was expected."""
-    return demand.demand_versus_actual(read_star(spark, folder))
+    years = demand.demand_versus_actual(read_star(spark, folder))
+    return _narrowed(years, expected_units="decimal(18,3)")
 
 
 def price_units(spark: SparkSession, folder: str) -> DataFrame:
