@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.models import margins
-from playledger.operators.markets import market_members, with_member_weights
+from playledger.operators.frames import union_all
+from playledger.operators.markets import in_known_markets, market_members
 from playledger.operators.rollups import SALE_QUARTER, sales_totals
+from playledger.sources.scratch import materialize
 from playledger.star import Star
 
 # The solver travels with the tasks, so executors don't need this package installed.
@@ -22,17 +26,18 @@ def balance_market_plan(star: Star, weights: DataFrame) -> DataFrame:
     """Rescale each quarter's units so that every platform and every country has its share.
 
     One unit is added to each market first, so that a market without sales can take its part. Each
-    quarter is solved in its own task, on a table of one row per platform and country.
+    quarter is solved in its own task, which gets that quarter's summed markets and the members.
     """
-    dimensions = market_members(star, weights)
-    ids = [np.array(members.ids, dtype=np.int64) for members in dimensions]
-    shares = [np.array(members.weights) / max(sum(members.weights), 1) for members in dimensions]
-
-    def balance(sold: pa.Table) -> pa.Table:
-        rows = np.searchsorted(ids[0], sold["platform_id"].to_numpy())
-        columns = np.searchsorted(ids[1], sold["country_id"].to_numpy())
-        grid = np.zeros((len(ids[0]), len(ids[1])), dtype=np.int64)
-        grid[rows, columns] = sold["units_sold"].to_numpy()
+
+    def balance(quarter: pa.Table) -> pa.Table:
+        def part(kind: str) -> pa.Table:
+            return quarter.filter(pc.field("kind") == kind)
+
+        axes = [part(name).sort_by("place") for name in ("platform", "country")]
+        ids = [axis["member_id"].to_numpy() for axis in axes]
+        shares = [axis["weight"].to_numpy() / axis["weight"].to_numpy().sum() for axis in axes]
+        sold, grid = part("sold"), np.zeros((len(ids[0]), len(ids[1])), dtype=np.int64)
+        grid[sold["platform"].to_numpy(), sold["country"].to_numpy()] = sold["units_sold"].to_numpy()
         actual, levels = grid.ravel(), np.indices(grid.shape).reshape(2, -1)
         balanced_shares, _ = margins.fit_margins(actual + 1.0, levels, shares)
         return pa.table(
@@ -45,7 +50,14 @@ def balance_market_plan(star: Star, weights: DataFrame) -> DataFrame:
             }
         )
 
+    dimensions = market_members(star, weights)
     markets = sales_totals(star.game_sales, SALE_QUARTER, "platform_id", "country_id")
-    known = with_member_weights(markets, *dimensions)
-    sold = known.select("quarter", "platform_id", "country_id", "units_sold")
-    return sold.groupBy("quarter").applyInArrow(balance, _PLAN)
+    columns = ("'sold' AS kind", "quarter", "platform", "country", "units_sold")
+    sold = materialize(in_known_markets(markets, dimensions).selectExpr(*columns))
+    quarters = sold.select(F.collect_set("quarter")).scalar()
+    members = [
+        members.table.withColumns({"kind": F.lit(members.dimension), "quarter": quarters})
+        .withColumn("quarter", F.explode("quarter"))
+        for members in dimensions
+    ]
+    return union_all([sold, *members]).groupBy("quarter").applyInArrow(balance, _PLAN)

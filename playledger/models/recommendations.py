@@ -10,14 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.models.segments import (
-    amounts_by_member,
-    describe_segments,
-    label_profiles,
-    sales_in_known_markets,
-)
-from playledger.operators.markets import Members, market_members
-from playledger.operators.rollups import id_bits, id_block
+from playledger.models.segments import amounts_by_member, describe_segments, label_profiles
+from playledger.operators.markets import Members, in_known_markets, market_members
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
@@ -27,40 +21,32 @@ AUDIENCES = 8
 _AUDIENCE_ROWS = 100
 # Keeps a market that an audience has never bought in from ruling that audience out.
 _FLOOR = 1e-3
+# A task scores about this many pairs of a game and a market at once.
+_SCORES_AT_ONCE = 2_000_000
 
-_SUGGESTIONS = (
-    "game_id long, position int, platform_id long, country_id long, score double, hit boolean"
-)
+_SUGGESTIONS = "game_id long, position int, platform long, country long, score double, hit boolean"
 
 
 def _market_history(star: Star, dimensions: tuple[Members, ...], before: date) -> DataFrame:
-    """Per game: its earlier ``rows`` by member, and the markets ``tried`` then and ``later``.
-
-    A set of markets is an array of words with a bit for each pair of a platform and a country.
-    """
-    platforms, countries = (len(members.ids) for members in dimensions)
-
-    def market_set(condition: str) -> str:
-        words = (
-            f"coalesce({id_bits('market')} FILTER (WHERE {condition} AND word = {word}), 0)"
-            for word in range(platforms * countries // 64 + 1)
-        )
-        return f"array({', '.join(words)})"
-
-    return (
-        sales_in_known_markets(star.game_sales, dimensions)
-        .selectExpr("*", f"platform * {countries} + country AS market")
-        .selectExpr("*", f"{id_block('market')} AS word", f"sale_date < DATE '{before}' AS earlier")
-        .groupBy("game_id")
-        .agg(
-            F.expr("count_if(earlier) AS all_rows"),
-            F.expr(f"{amounts_by_member('int(earlier)', dimensions)} AS rows"),
-            F.expr(f"{market_set('earlier')} AS tried"),
-            F.expr(f"{market_set('NOT earlier')} AS later"),
-        )
-        .where("all_rows > 0")
-        .join(star.games, "game_id", "left_semi")
+    """Per game: its earlier rows by member, and the numbers of the markets ``tried`` and ``later``."""
+    markets = star.game_sales.groupBy("game_id", "platform_id", "country_id").agg(
+        F.expr(f"count_if(sale_date < DATE '{before}') AS earlier_rows"),
+        F.expr(f"max(sale_date) >= DATE '{before}' AS sold_later"),
+    )
+    markets = in_known_markets(markets, dimensions).repartition("game_id")
+    number = f"platform * {dimensions[1].count}L + country"
+    visits = markets.groupBy("game_id").agg(
+        F.expr(f"collect_list({number}) FILTER (WHERE earlier_rows > 0) AS tried"),
+        F.expr(f"collect_list({number}) FILTER (WHERE sold_later) AS later"),
     )
+    rows = amounts_by_member(markets, "earlier_rows", dimensions).where("total > 0")
+    return rows.join(visits, "game_id").join(star.games, "game_id", "left_semi")
+
+
+def _with_ids(suggestions: DataFrame, dimensions: tuple[Members, ...]) -> DataFrame:
+    for members in dimensions:
+        suggestions = suggestions.join(members.places, members.dimension)
+    return suggestions.select("game_id", "position", "platform_id", "country_id", "score", "hit")
 
 
 def recommend_markets(star: Star, before: date, n: int = 3, seed: int = 42) -> DataFrame:
@@ -71,29 +57,30 @@ def recommend_markets(star: Star, before: date, n: int = 3, seed: int = 42) -> D
     ``hit`` tells whether it did sell there from ``before`` on, and plays no part in the score.
     """
     dimensions = market_members(star)
-    platform_ids, country_ids = (np.array(members.ids, dtype=np.int64) for members in dimensions)
+    platforms, countries = (members.count for members in dimensions)
     history = materialize(_market_history(star, dimensions, before))
-    profiles = history.selectExpr("game_id", "transform(rows, r -> r / all_rows) AS profile")
+    profiles = history.selectExpr("game_id", "transform(amounts, r -> r / total) AS profile")
     audiences = describe_segments(label_profiles(profiles, AUDIENCES, seed))
     if not audiences:
-        return small_table(star.spark, [], _SUGGESTIONS)
+        return _with_ids(small_table(star.spark, [], _SUGGESTIONS), dimensions)
     # Rounding removes the trace that the order of a distributed sum leaves in the means.
     habits = np.round([audience.mean_profile for audience in audiences], 6) + _FLOOR
     log_sizes = np.log([audience.games for audience in audiences])
-    grid_size = len(platform_ids) * len(country_ids)
+    step = max(1, _SCORES_AT_ONCE // (platforms * countries))
 
-    def marked(sets: pa.ListArray) -> np.ndarray:
-        words = sets.flatten().to_numpy().astype("<i8").reshape(len(sets), -1)
-        bits = np.unpackbits(words.view(np.uint8), axis=1, count=grid_size, bitorder="little")
-        return bits.astype(bool)
+    def marked(markets: pa.ListArray) -> np.ndarray:
+        flags = np.zeros((len(markets), platforms * countries), bool)
+        games = np.repeat(np.arange(len(markets)), markets.value_lengths().to_numpy())
+        flags[games, markets.flatten().to_numpy()] = True
+        return flags
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for games in batches:
-            rows = games["rows"].flatten().to_numpy().reshape(len(games), -1)
+        for games in (b.slice(first, step) for b in batches for first in range(0, len(b), step)):
+            rows = games["amounts"].flatten().to_numpy().reshape(len(games), -1)
             evidence = rows @ np.log(habits).T + log_sizes
             belief = np.exp(evidence - evidence.max(axis=1, keepdims=True))
             pull = rows + _AUDIENCE_ROWS * belief @ habits / belief.sum(axis=1, keepdims=True)
-            by_platform, by_country = np.split(pull, [len(platform_ids)], axis=1)
+            by_platform, by_country = np.split(pull, [platforms], axis=1)
             scores = (by_platform[:, :, None] * by_country[:, None, :]).reshape(len(games), -1)
             scores = np.round(scores / scores.sum(axis=1, keepdims=True), 9)
             scores[marked(games["tried"])] = -1
@@ -104,11 +91,11 @@ def recommend_markets(star: Star, before: date, n: int = 3, seed: int = 42) -> D
                 {
                     "game_id": games["game_id"].to_numpy()[game],
                     "position": (place + 1).astype(np.int32),
-                    "platform_id": platform_ids[market // len(country_ids)],
-                    "country_id": country_ids[market % len(country_ids)],
+                    "platform": market // countries,
+                    "country": market % countries,
                     "score": scores[game, market],
                     "hit": marked(games["later"])[game, market],
                 }
             )
 
-    return history.mapInArrow(suggest, _SUGGESTIONS)
+    return _with_ids(history.mapInArrow(suggest, _SUGGESTIONS), dimensions)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.models.training import in_fixed_order
-from playledger.operators.markets import Members, market_members
+from playledger.operators.markets import Members, in_known_markets, market_members
 from playledger.sources.scratch import materialize
 from playledger.star import Star
 
@@ -26,20 +26,25 @@ class Segment:
     mean_profile: list[float]
 
 
-def sales_in_known_markets(sales: DataFrame, dimensions: tuple[Members, ...]) -> DataFrame:
-    """The sales whose platform and country exist, with the indexes ``platform`` and ``country``."""
-    places = (f"{members.place} AS {members.dimension}" for members in dimensions)
-    return sales.selectExpr("*", *places).where("platform >= 0 AND country >= 0")
+def amounts_by_member(sales: DataFrame, amount: str, dimensions: tuple[Members, ...]) -> DataFrame:
+    """Each game's ``total`` of a column, and its ``amounts`` on each platform, then in each country.
 
-
-def amounts_by_member(amount: str, dimensions: tuple[Members, ...]) -> str:
-    """A SQL aggregate: the array of ``amount`` summed for each platform, then for each country."""
-    sums = [
-        f"sum(IF({members.dimension} = {index}, {amount}, 0))"
-        for members in dimensions
-        for index in range(len(members.ids))
-    ]
-    return f"CAST(array({', '.join(sums)}) AS array<bigint>)"
+    ``sales`` comes from ``in_known_markets``.
+    """
+    platforms, countries = (members.count for members in dimensions)
+    places = f"explode(array(platform, {platforms} + country)) AS place"
+    amounts = f"transform(sequence(0, {platforms + countries - 1}), p -> coalesce(found[p], 0))"
+    return (
+        sales.selectExpr("game_id", amount, places)
+        .groupBy("game_id", "place")
+        .agg(F.sum(amount).alias("amount"))
+        .groupBy("game_id")
+        .agg(
+            F.expr(f"sum(amount) FILTER (WHERE place < {platforms}) AS total"),
+            F.expr("map_from_entries(collect_list((place, amount))) AS found"),
+        )
+        .selectExpr("game_id", "total", f"{amounts} AS amounts")
+    )
 
 
 def label_profiles(games: DataFrame, count: int, seed: int) -> DataFrame:
@@ -76,16 +81,12 @@ def segment_games(star: Star, count: int = 5, seed: int = 42) -> DataFrame:
     A game's profile is the fraction of its units on each platform and in each country.
     """
     dimensions = market_members(star)
+    sales = in_known_markets(star.game_sales, dimensions)
     games = materialize(
-        sales_in_known_markets(star.game_sales, dimensions)
-        .groupBy("game_id")
-        .agg(
-            F.expr("sum(units_sold) AS total_units"),
-            F.expr(f"{amounts_by_member('units_sold', dimensions)} AS units"),
-        )
-        .where("total_units > 0")
+        amounts_by_member(sales, "units_sold", dimensions)
+        .where("total > 0")
         .join(star.games, "game_id", "left_semi")
-        .selectExpr("game_id", "total_units", "transform(units, u -> u / total_units) AS profile")
+        .selectExpr("game_id", "total AS total_units", "transform(amounts, u -> u / total) AS profile")
     )
     labeled = label_profiles(games, count, seed)
     segments = describe_segments(labeled)

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,47 +15,49 @@ from playledger.functions.arithmetic import fraction, sum_money, weighted_part
 from playledger.functions.demand_rules import DemandRules
 from playledger.operators.calendars import Calendar
 from playledger.operators.demand import expected_demand, planned_months, score_catalog
-from playledger.operators.frames import collect_at_most, union_all
-from playledger.operators.joins import NAMED_TABLES
+from playledger.operators.frames import union_all
+from playledger.operators.joins import NAMED_TABLES, broadcast_if_small, fits_broadcast
+from playledger.operators.numbering import running_totals
 from playledger.operators.quality import require_dimensions
 from playledger.operators.rollups import SALE_MONTH, sales_totals
 from playledger.schema import MARKET_WEIGHTS
-from playledger.session import shuffle_partitions
+from playledger.session import run_concurrently, shuffle_partitions
+from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
 
 DIMENSIONS = ("platform", "country")
 
-# Plans hold every pair of a platform and a country, so both lists have to be short.
-MAX_MEMBERS = 1000
-
 # Market weights have four decimal places.
 _WEIGHT_SCALE = 10_000
 
 
 @dataclass(frozen=True)
 class Members:
-    """All platforms or all countries, by ascending id, with their integer weights."""
-
-    dimension: str
-    ids: tuple[int, ...]
-    weights: tuple[int, ...]
+    """All platforms or all countries, end to end on a line on which each is as long as its weight.
 
-    @property
-    def ddl(self) -> str:
-        return f"{self.dimension}_id bigint, {self.dimension}_weight bigint"
+    ``table`` is stored. It has each ``member_id`` and integer ``weight``, its ``place`` from 0 in id
+    order, and where it is to ``start`` on the line.
+    """
 
-    @property
-    def place(self) -> str:
-        """SQL for the index of a row's ``<dimension>_id`` among the ids, or -1 if it is unknown."""
-        key = f"{self.dimension}_id"
-        return f"int(array_position(({self.as_sql}).{key}, {key}) - 1)"
+    dimension: str
+    table: DataFrame
+    count: int
+    total_weight: int
+
+    @classmethod
+    def of(cls, dimension: str, weighted: DataFrame) -> Members:
+        """Line up rows of ``member_id`` and ``weight``."""
+        lined_up = running_totals(weighted, {"number": "1", "through": "weight"}, ["member_id"])
+        places = ("int(number - 1) AS place", "through - weight AS start")
+        table = materialize(lined_up.selectExpr("member_id", "weight", *places))
+        return cls(dimension, table, *table.selectExpr("count(*)", "nvl(sum(weight), 0)").first())
 
     @property
-    def as_sql(self) -> str:
-        """A SQL array of structs with the fields ``<dimension>_id`` and ``<dimension>_weight``."""
-        pairs = ", ".join(f"({id_}L, {weight}L)" for id_, weight in zip(self.ids, self.weights))
-        return f"CAST(array({pairs}) AS array<struct<{self.ddl}>>)"
+    def places(self) -> DataFrame:
+        """``<dimension>_id`` and, as ``<dimension>``, its place; ready to be joined on either."""
+        name = self.dimension
+        return broadcast_if_small(self.table.selectExpr(f"member_id AS {name}_id", f"place AS {name}"))
 
 
 def _member_weights(star: Star, weights: DataFrame) -> DataFrame:
@@ -78,18 +78,30 @@ def _member_weights(star: Star, weights: DataFrame) -> DataFrame:
 
 
 def market_members(star: Star, weights: DataFrame | None = None) -> tuple[Members, ...]:
-    """The platforms and the countries, fetched after checking that they are few."""
+    """The platforms and the countries."""
     if weights is None:
         weights = small_table(star.spark, [], MARKET_WEIGHTS.ddl)
-    rows = sorted(collect_at_most(_member_weights(star, weights), MAX_MEMBERS, "market members"))
-    return tuple(
-        Members(
-            name,
-            tuple(row.member_id for row in rows if row.dimension == name),
-            tuple(row.weight for row in rows if row.dimension == name),
-        )
-        for name in DIMENSIONS
-    )
+    weighted = materialize(_member_weights(star, weights))
+
+    def line_up(name: str) -> Members:
+        return Members.of(name, weighted.where(F.col("dimension") == name))
+
+    return tuple(run_concurrently(star.spark, line_up, DIMENSIONS).values())
+
+
+def in_known_markets(sales: DataFrame, dimensions: tuple[Members, ...]) -> DataFrame:
+    """The sales whose platform and country exist, with their places ``platform`` and ``country``."""
+    for members in dimensions:
+        sales = sales.join(members.places, f"{members.dimension}_id")
+    return sales
+
+
+def _weights_of(star: Star, weights: DataFrame, name: str, *more: str, copies: int = 1) -> DataFrame:
+    """``<name>_id``, ``<name>_weight`` and ``more`` columns, broadcast if the dimension is small."""
+    members = _member_weights(star, weights).where(F.col("dimension") == name)
+    members = members.selectExpr("*", "sum(weight) OVER (PARTITION BY dimension) AS summed_weight")
+    table = members.selectExpr(f"member_id AS {name}_id", f"weight AS {name}_weight", *more)
+    return F.broadcast(table) if fits_broadcast(star[NAMED_TABLES[name]], 1 / copies) else table
 
 
 def normalize_weights(star: Star, weights: DataFrame) -> DataFrame:
@@ -103,34 +115,35 @@ def weighted_sample_per_group(
 ) -> DataFrame:
     """For each row of ``groups``, draw between ``fewest`` and ``most`` distinct members by weight.
 
-    The members lie end to end on a line, each as long as its weight. A draw picks a point on what
-    is left of the line and steps over the stretches already taken. Chance comes from a hash of the
-    seed and the row, so the picks survive task retries and repartitioning, and nothing is shuffled.
+    A draw picks a point on what is left of the members' line, steps over the stretches already
+    taken, and looks the point up. Chance comes from a hash of the seed and the row, so the picks
+    survive task retries and repartitioning. Nothing is shuffled while the members can be broadcast.
     """
-    name = members.dimension
-    ids, weights = (np.array(values, dtype=np.int64) for values in (members.ids, members.weights))
-    starts = weights.cumsum() - weights
-
-    # Spark interprets higher-order array functions row by row, which is several times slower.
-    @F.arrow_udf("array<bigint>")
-    def draw(*chances: pa.Array) -> pa.Array:
-        picks = np.empty((len(chances[0]), 0), dtype=np.int64)
-        for chance in chances[: len(ids)]:
-            point = chance.to_numpy() % (weights.sum() - weights[picks].sum(axis=1))
-            for taken in np.sort(picks, axis=1).T:
-                point += np.where(point >= starts[taken], weights[taken], 0)
-            picks = np.column_stack([picks, np.searchsorted(starts, point, side="right") - 1])
-        offsets = np.arange(len(picks) + 1, dtype=np.int32) * picks.shape[1]
-        return pa.ListArray.from_arrays(offsets, ids[picks.ravel()])
-
-    chances = (F.expr(f"xxhash64(_luck, {number})") for number in range(most))
-    size = F.expr(f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)")
-    drawn = F.posexplode(F.slice(draw(*chances), 1, size)).alias(f"{name}_draw", f"{name}_id")
-    return (
-        groups.selectExpr("*", f"xxhash64({seed}L, '{name}', *) AS _luck")
-        .select(*groups.columns, drawn)
-        .withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
-    )
+    name, draws = members.dimension, range(min(most, members.count))
+    # Slots as long as an average member make the lookup an equi-join with about two candidates.
+    slot = max(1, members.total_weight // max(members.count, 1))
+    slots = f"explode(sequence(start DIV {slot}, (start + weight - 1) DIV {slot}))"
+    line = broadcast_if_small(members.table.selectExpr("member_id", "start", "weight", slots))
+
+    rows = groups.selectExpr("*", f"xxhash64({seed}L, '{name}', *) AS _luck")
+    for draw in draws:
+        left = f"{members.total_weight}L" + "".join(f" - _weight{taken}" for taken in range(draw))
+        point = f"_free{draw}"
+        for taken in range(draw):
+            gaps = (f" - IF(_start{i} < _start{taken}, _weight{i}, 0)" for i in range(draw))
+            point += f" + IF(_free{draw} >= _start{taken}{''.join(gaps)}, _weight{taken}, 0)"
+        hit = f"_point{draw} DIV {slot} = _slot{draw}"
+        hit += f" AND _point{draw} BETWEEN _start{draw} AND _start{draw} + _weight{draw} - 1"
+        stretches = line.toDF(*(f"_{column}{draw}" for column in ("id", "start", "weight", "slot")))
+        rows = (
+            rows.withColumn(f"_free{draw}", F.expr(f"pmod(xxhash64(_luck, {draw}), {left})"))
+            .withColumn(f"_point{draw}", F.expr(point))
+            .join(stretches, F.expr(hit), "left")
+        )
+    picks = f"CAST(array({', '.join(f'_id{draw}' for draw in draws)}) AS array<bigint>)"
+    size = f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)"
+    drawn = F.expr(f"posexplode(slice({picks}, 1, {size})) AS ({name}_draw, {name}_id)")
+    return rows.select(*groups.columns, drawn).withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
 
 
 def weighted_market_sample(
@@ -152,14 +165,6 @@ def weighted_market_sample(
     )
 
 
-def with_member_weights(rows: DataFrame, *dimensions: Members) -> DataFrame:
-    """Keep the rows of known members and add their ``<dimension>_weight``."""
-    for members in dimensions:
-        table = small_table(rows.sparkSession, list(zip(members.ids, members.weights)), members.ddl)
-        rows = rows.join(F.broadcast(table), f"{members.dimension}_id")
-    return rows
-
-
 def allocate_units(star: Star, weights: DataFrame) -> DataFrame:
     """Split each game's monthly units over the platforms and then the countries where it sold.
 
@@ -173,7 +178,8 @@ def allocate_units(star: Star, weights: DataFrame) -> DataFrame:
     platform_part = weighted_part("month_units", "platform_weight", "platforms_weight")
     country_part = weighted_part("platform_units", "country_weight", "countries_weight")
     return (
-        with_member_weights(cells, *market_members(star, weights))
+        cells.join(_weights_of(star, weights, "platform"), "platform_id")
+        .join(_weights_of(star, weights, "country"), "country_id")
         .selectExpr("*", f"IF({first_row}, platform_weight, 0) AS counted_weight")
         .selectExpr(
             "*",
@@ -212,9 +218,12 @@ def demand_plan(
         .groupBy("month", F.expr("CAST(expected_units AS bigint) AS units"))
         .agg(F.expr("sum(games) AS games"), sum_money("prices").alias("prices"))
     )
-    for members in market_members(star, weights):
-        part = weighted_part("units", f"{members.dimension}_weight", f"{sum(members.weights)}L")
-        plan = plan.selectExpr("*", f"inline({members.as_sql})").withColumn("units", part)
+    steps = f"sequence(0, {calendar.month_count - 1})"
+    months = f"explode(transform({steps}, n -> add_months({calendar.first_month}, n))) AS month"
+    for name in DIMENSIONS:
+        monthly = _weights_of(star, weights, name, "summed_weight", months, copies=calendar.month_count)
+        part = weighted_part("units", f"{name}_weight", "summed_weight")
+        plan = plan.join(monthly, "month").withColumn("units", part).drop("summed_weight")
     return plan.groupBy("month", "platform_id", "country_id").agg(
         F.expr("sum(units * games) AS planned_units"),
         sum_money("CAST(units AS int) * prices").alias("planned_revenue"),

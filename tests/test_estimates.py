@@ -10,9 +10,11 @@ from playledger import read_star, read_table
 from playledger.operators.markets import Members, weighted_market_sample, weighted_sample_per_group
 from playledger.queries import insights, planning
 from playledger.queries.plain_sql import statement
+from playledger.sources.tables import small_table
 from tests.compare import connect, rows_of
 
 SALES = statement("wide_sales")
+WEIGHTED = "member_id bigint, weight bigint"
 
 
 def assert_near_expectation(counts, chances):
@@ -24,7 +26,7 @@ def assert_near_expectation(counts, chances):
 
 def test_every_order_of_draws_is_as_likely_as_its_weights_say(spark):
     weights = {10: 1, 20: 7, 30: 2, 40: 10}
-    members = Members("platform", tuple(weights), tuple(weights.values()))
+    members = Members.of("platform", small_table(spark, list(weights.items()), WEIGHTED))
     rows = sorted(rows_of(weighted_sample_per_group(spark.range(40_000), members, 3, 3, seed=1)))
     picks = [row[-1] for row in rows]
     chances = {
@@ -38,7 +40,7 @@ def test_every_order_of_draws_is_as_likely_as_its_weights_say(spark):
 
 @pytest.mark.parametrize("ids", [(), (5,), (5, 6)])
 def test_a_sample_is_never_larger_than_the_members(spark, ids):
-    members = Members("country", ids, (1,) * len(ids))
+    members = Members.of("country", small_table(spark, [(member, 1) for member in ids], WEIGHTED))
     rows = rows_of(weighted_sample_per_group(spark.range(50), members, 3, 6, seed=1))
     assert sorted((row[0], row[-1]) for row in rows) == [(g, m) for g in range(50) for m in ids]
 
