@@ -25,11 +25,11 @@ _PATTERNS = {
 }
 
 
-def _literal(field: Field) -> Column:
+def _literal(field: Field, value: str) -> Column:
     if field.kind == "timestamp_ntz":
-        text = F.concat(F.lit("'"), iso_timestamp(field.name), F.lit("'::timestamp"))
+        text = F.concat(F.lit("'"), iso_timestamp(value), F.lit("'::timestamp"))
         return F.coalesce(text, F.lit("NULL"))
-    text = f"CAST({field.name} AS string)"
+    text = f"CAST({value} AS string)"
     if field.kind == "string":
         text = f"concat({_QUOTE}, replace({text}, {_QUOTE}, repeat({_QUOTE}, 2)), {_QUOTE})"
     elif field.kind == "date":
@@ -37,9 +37,10 @@ def _literal(field: Field) -> Column:
     return F.expr(f"coalesce({text}, 'NULL')")
 
 
-def row_tuple(table: Table) -> Column:
-    """A row of ``table`` as text, like ``(7, 'O''Neil', NULL)``."""
-    return F.concat(F.lit("("), F.concat_ws(", ", *map(_literal, table.fields)), F.lit(")"))
+def row_tuple(table: Table, row: str) -> Column:
+    """The struct ``row`` with the columns of ``table`` as text, like ``(7, 'O''Neil', NULL)``."""
+    literals = (_literal(field, f"{row}.{field.name}") for field in table.fields)
+    return F.concat(F.lit("("), F.concat_ws(", ", *literals), F.lit(")"))
 
 
 def tuple_pattern(table: Table) -> str:

@@ -24,9 +24,9 @@ _SAMPLE_ABOVE_BYTES = 64 * 2**20
 _SAMPLE_PER_RANGE = 200
 
 
-def even_cuts(rows: DataFrame, number: str) -> list[float]:
+def even_cuts(rows: DataFrame, number: str, per_task: int = _RANGES_PER_TASK) -> list[float]:
     """Values that cut a numeric expression into a few ranges for each shuffle task."""
-    ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    ranges = min(per_task * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
     values = rows.selectExpr(f"CAST({number} AS double) AS value")
     if estimated_bytes(values) > _SAMPLE_ABOVE_BYTES:
         wanted = _SAMPLE_PER_RANGE * ranges
@@ -38,6 +38,13 @@ def even_cuts(rows: DataFrame, number: str) -> list[float]:
     return sorted(set(cuts or [0.0]))
 
 
+def with_range(rows: DataFrame, number: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_range``: how many of the ascending ``cuts`` a numeric expression has reached."""
+    placed = rows.selectExpr("*", f"CAST({number} AS double) AS _place")
+    ranges = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_place", outputCol="_bucket")
+    return ranges.transform(placed).selectExpr(*rows.columns, "CAST(_bucket AS int) AS _range")
+
+
 def running_totals(
     rows: DataFrame,
     totals: Mapping[str, str],
@@ -51,10 +58,7 @@ def running_totals(
     ``rows`` is read up to three times, so it should be a stored table. ``cuts`` saves one read
     where ``even_cuts`` is already known for these rows or for a superset of them.
     """
-    splits = [-inf, *(cuts or even_cuts(rows, order_by[0])), inf]
-    placed = rows.selectExpr("*", f"CAST({order_by[0]} AS double) AS _place")
-    ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(placed)
-    ranged = ranged.selectExpr(*rows.columns, "CAST(_bucket AS int) AS _range")
+    ranged = with_range(rows, order_by[0], cuts or even_cuts(rows, order_by[0]))
     group = [*partition_by, "_range"]
 
     # This window sees one row per range, so it stays small even without a partition.

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import Counter
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.functions.sql_literals import row_tuple
 from playledger.operators.frames import union_all
-from playledger.operators.numbering import number_rows
+from playledger.operators.numbering import even_cuts, with_range
 from playledger.schema import WAREHOUSE, Table
 from playledger.sources.editions import Editions
+from playledger.sources.tables import small_table
 from playledger.star import Star
 
 ROWS_PER_STATEMENT = 500
 
-_ROWS_PER_FILE = 2_000_000
-# Spark numbers files with five digits; beyond that, name order would stop being load order.
-_MAX_FILES = 99_000
+_RANGES_PER_FILE = 16
+_ROUTE = "table_no int, _range int, file_no int, rows_before long, file_start long, table_rows long"
 
 
 def statement_head(table: Table) -> str:
@@ -31,40 +31,58 @@ def _by_table(values: list) -> str:
     return f"element_at(array({', '.join(map(repr, values))}), table_no)"
 
 
-def _file_numbers(chunks: list[int], chunk_rows: int, cores: int) -> tuple[str, int]:
-    """SQL for a statement's file, and the number of files. A file holds part of one table."""
-    for_all_cores = min(ceil(sum(chunks) / cores), _ROWS_PER_FILE // chunk_rows)
-    per_file = max(1, for_all_cores, ceil(sum(chunks) / _MAX_FILES))
-    *firsts, files = accumulate((ceil(count / per_file) for count in chunks), initial=0)
-    return f"CAST({_by_table(firsts)} + (chunk_no - 1) DIV {per_file} AS int)", max(files, 1)
+def _routes(sizes: list[Row], file_rows: int) -> tuple[list[tuple], int]:
+    """For each range of keys, the files that it has rows for; and the number of files.
+
+    A file holds the ``file_rows`` rows of one table that follow its ``file_start``. It receives
+    whole ranges, the first of which has ``rows_before`` it in the table.
+    """
+    table_rows = Counter()
+    for table_no, _, size in sizes:
+        table_rows[table_no] += size
+    routes, files, passed = [], {}, Counter()
+    for table_no, key_range, size in sorted(sizes):
+        before = passed[table_no]
+        for start in range(before - before % file_rows, before + size, file_rows):
+            file = files.setdefault((table_no, start), (len(files), before, start))
+            routes.append((table_no, key_range, *file, table_rows[table_no]))
+        passed[table_no] += size
+    return routes, max(len(files), 1)
 
 
 def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFrame:
     """One INSERT ``statement`` per ``chunk_rows`` rows, parents first and each table in key order.
 
-    Partitions and the rows inside them are in load order. Rows are sent straight to the partition
-    of their file, so one shuffle both gathers the statements and orders the dump.
+    Partitions and the rows inside them are in load order. The keys alone are read first, to count
+    the rows of many narrow ranges. Then one shuffle sends each range to the file that it falls in,
+    or to both if it straddles two, and there the rows are numbered and only then turned into text.
     """
-    counts = list(star.row_counts(*(table.name for table in WAREHOUSE)).values())
-    chunks = [ceil(count / chunk_rows) for count in counts]
-    file_no, files = _file_numbers(chunks, chunk_rows, star.spark.sparkContext.defaultParallelism)
-    tuples = union_all(
-        star[table.name]
-        .withColumn("tuple", row_tuple(table))
-        .selectExpr(
+    rows = union_all(
+        star[table.name].selectExpr(
             f"{table_no} AS table_no",
             *(f"{column} AS key_{place}" for place, column in enumerate(table.key)),
-            "tuple",
+            f"struct({', '.join(table.columns)}) AS {table.name}",
         )
         for table_no, table in enumerate(WAREHOUSE, 1)
     )
+    cuts = even_cuts(rows, "key_0", _RANGES_PER_FILE)
+    ranged = with_range(rows, "key_0", cuts)
+    sizes = ranged.groupBy("table_no", "_range").count().collect()
+    range_rows = sum(size for _, _, size in sizes) / (len(cuts) + 1)
+    file_rows = chunk_rows * max(1, ceil(_RANGES_PER_FILE * range_rows / chunk_rows))
+    routes, files = _routes(sizes, file_rows)
+
+    position = "rows_before + row_number() OVER (PARTITION BY file_no ORDER BY key_0, key_1) - 1"
+    text = F.coalesce(*(F.when(F.col(t.name).isNotNull(), row_tuple(t, t.name)) for t in WAREHOUSE))
     head = _by_table([statement_head(table) for table in WAREHOUSE])
     return (
-        number_rows(tuples, "position", ["key_0", "key_1"], partition_by=["table_no"])
-        .withColumn("chunk_no", F.expr(f"(position - 1) DIV {chunk_rows} + 1"))
-        .withColumn("file_no", F.expr(file_no))
+        # ``even_cuts`` makes a bounded number of ranges, however large the tables are.
+        ranged.join(F.broadcast(small_table(star.spark, routes, _ROUTE)), ["table_no", "_range"])
         .repartitionById(files, "file_no")
-        .groupBy("file_no", "table_no", "chunk_no")
+        .withColumn("position", F.expr(position))
+        .where(f"position - file_start BETWEEN 0 AND {file_rows - 1}")
+        .withColumns({"chunk_no": F.expr(f"position DIV {chunk_rows} + 1"), "tuple": text})
+        .groupBy("file_no", "table_no", "table_rows", "chunk_no")
         .agg(F.expr("sort_array(collect_list((position, tuple))).tuple AS tuples"))
         .sortWithinPartitions("chunk_no")
         .selectExpr(
@@ -73,7 +91,7 @@ def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFra
             "chunk_no",
             "size(tuples) AS row_count",
             rf"concat({head}, array_join(tuples, ',\n'), ';') AS statement",
-            f"{_by_table(counts)} AS table_rows",
+            "table_rows",
         )
     )
 

@@ -19,6 +19,8 @@ from playledger.sources.scratch import Scratch
 
 _KEYWORD = "INSERT INTO "
 _COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
+# Over a hundred times what a full statement of the warehouse's longest rows takes.
+_MAX_REJOINED_BYTES = 64 * 2**20
 
 
 class MalformedDumpError(ValueError):
@@ -37,22 +39,25 @@ def _read_pieces(spark: SparkSession, location: str) -> DataFrame:
     return pieces.withColumn("unbalanced", F.expr(f"({quotes}) % 2"))
 
 
-def _rejoin(pieces: DataFrame) -> DataFrame:
+def _rejoin(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """Undo the cuts that fell inside a quoted text.
 
     Such a statement runs from one piece with an odd number of quotes to the next such piece, so
-    counting those pieces through the file tells which statement each piece belongs to.
+    counting those pieces through the file tells which statement each piece belongs to. A stray
+    quote would make one statement of everything after it, so that is ruled out before any gathering.
     """
-    files = pieces.where("unbalanced = 1").select("file").distinct()
+    files = scratch.materialize(pieces.where("unbalanced = 1").groupBy("file").count())
+    if unclosed := files.where("count % 2 = 1").first():
+        raise MalformedDumpError(f"malformed dump: a quote is never closed in {unclosed.file}")
     tangled = lookup(pieces, files, "file", "left_semi", spread_by="sequence")
     counted = running_totals(tangled, {"seen": "unbalanced"}, ["block", "sequence"], ["file"])
     is_part = "unbalanced = 1 OR seen % 2 = 1"
+    statements = counted.where(is_part).groupBy("file", F.expr("(seen + 1) DIV 2"))
+    sizes = statements.agg(F.expr("sum(octet_length(text)) AS size"))
+    if overlong := sizes.where(F.col("size") > _MAX_REJOINED_BYTES).first():
+        raise MalformedDumpError(f"malformed dump: a quoted text runs on in {overlong.file}")
     parts = "sort_array(collect_list((block, sequence, text))).text"
-    joined = (
-        counted.where(is_part)
-        .groupBy("file", F.expr("(seen + 1) DIV 2"))
-        .agg(F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"))
-    )
+    joined = statements.agg(F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"))
     whole = [
         lookup(pieces, files, "file", "left_anti", "sequence"),
         counted.where(f"NOT ({is_part})"),
@@ -86,7 +91,7 @@ class Dump:
             raise MalformedDumpError(f"malformed dump: files are missing from {location}")
         staged = stage(pieces)
         if not staged.where("unbalanced = 1").isEmpty():
-            staged = stage(_rejoin(staged))
+            staged = stage(_rejoin(staged, scratch))
         stray = staged.where("table_name = 'unknown'").selectExpr("left(text, 60)").first()
         if stray:
             raise MalformedDumpError(f"malformed dump: cannot read {stray[0]!r}")
