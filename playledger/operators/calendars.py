@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import month_name
 from playledger.operators.rollups import sales_totals
+from playledger.star import Star
 
 # The columns of the games table that have a calendar of their own.
 GAME_DATE_COLUMNS = ("release_date", "created_at")
@@ -68,6 +69,14 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> Data
     return steps.withColumns(calendar.attributes(day)).drop("id")
 
 
+def sales_of_days(star: Star, days: DataFrame) -> DataFrame:
+    """The fact; if it is stored by month, only the months of the dates in ``days``' first column."""
+    if not star.sales_of_months:
+        return star.game_sales
+    months = days.select(F.trunc(days.columns[0], "month")).distinct().collect()
+    return star.sales_of_months([month for (month,) in months])
+
+
 def daily_sales(sales: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The date dimension with each day's revenue and units, null on days without sales."""
     totals = sales_totals(sales.where(calendar.covers("sale_date")), "sale_date").selectExpr(

@@ -1,4 +1,4 @@
-"""Paths through the many-to-many bridge between games and genres."""
+"""Paths through the many-to-many bridge between games and genres. A repeated link counts once."""
 
 from __future__ import annotations
 
@@ -12,17 +12,18 @@ from playledger.star import Star
 
 def genre_links(star: Star) -> DataFrame:
     """``game_id``, ``genre_id`` and ``genre`` of the links whose game and genre both exist."""
-    return with_names(star.game_genres, star, "genre").join(star.games, "game_id", "left_semi")
+    links = star.game_genres.join(star.games, "game_id", "left_semi").distinct()
+    return with_names(links, star, "genre")
 
 
 def genre_lists(star: Star) -> DataFrame:
     """Each linked game's known ``genres`` as one text, in code-point order.
 
-    A game is linked to a genre at most once, so a list is never longer than the genre table.
+    A list is never longer than the genre table.
     """
     links = with_names(star.game_genres, star, "genre")
     return links.groupBy("game_id").agg(
-        F.expr("array_join(sort_array(collect_list(genre)), ', ') AS genres")
+        F.expr("array_join(sort_array(collect_set(genre)), ', ') AS genres")
     )
 
 

@@ -13,12 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import fraction, sum_money
-from playledger.operators.calendars import GAME_DATE_COLUMNS, Calendar, date_dimension, stack_dates
-from playledger.operators.frames import union_all
-from playledger.operators.joins import lookup, with_names
+from playledger.operators.calendars import (
+    GAME_DATE_COLUMNS,
+    Calendar,
+    date_dimension,
+    sales_of_days,
+    stack_dates,
+)
+from playledger.operators.joins import broadcast_if_few, lookup
 from playledger.operators.rollups import (
     DISTINCT_GAMES,
     MERGED_GAME_BITS,
+    SALE_MONTH,
     amount_sums,
     game_set_totals,
     sales_totals,
@@ -61,6 +67,7 @@ ATTRIBUTES = {
         "title": "title",
         "store_appid": "store_appid",
         "release_date": "release_date",
+        "release_year": "release_year",
         "base_price_usd": "base_price_usd",
         "positive_review_pct": "positive_review_pct",
         "is_indie": "is_indie",
@@ -110,7 +117,8 @@ class Slice:
         A genre filter keeps a game once. Grouping by genre repeats it under each of its genres,
         and leaves out games that have none.
         """
-        games = game_category(self.star.games).where(self.filters.get("games", "true"))
+        games = game_category(self.star.games).withColumn("release_year", F.year("release_date"))
+        games = games.where(self.filters.get("games", "true"))
         for table in filter(self.needs, ("publishers", "developers")):
             games = self.join(games, table, keys_like=self.star.games)
         if not self.needs("genres"):
@@ -122,7 +130,8 @@ class Slice:
         """The sales that pass the calendar, platform and country filters."""
         sales = self.star.game_sales
         if "calendar" in self.filters:
-            inside = sales.where(calendar.covers("sale_date"))
+            days = date_dimension(self.star.spark, calendar).where(self.filters["calendar"])
+            inside = sales_of_days(self.star, days).where(calendar.covers("sale_date"))
             dated = inside.withColumns(calendar.attributes("sale_date"))
             sales = dated.where(self.filters["calendar"])
         elif self.needs("calendar"):
@@ -133,6 +142,14 @@ class Slice:
                 sales = lookup(sales, self.members(table), TABLES[table].id_column, "left_semi")
         return sales
 
+    def under_genres(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows under a null ``genre``, and once under each selected genre of their game."""
+        genres = Slice(self.star, ["genre"], self.filters).members("genres")
+        links = lookup(self.star.game_genres, genres, "genre_id")
+        lists = links.groupBy("game_id").agg(F.expr("collect_set(genre) AS genre"))
+        each = F.expr("explode(array_prepend(coalesce(genre, array()), string(NULL)))")
+        return rows.join(lists, "game_id", "left").withColumn("genre", each)
+
 
 def game_category(games: DataFrame) -> DataFrame:
     """Add ``category``. A game whose indie flag is missing counts as 'Non-Indie'."""
@@ -145,10 +162,11 @@ def _measured(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
     return totals.selectExpr(*by, *(f"{MEASURES[name]} AS {name}" for name in measures))
 
 
-def _cells(selection: Slice, calendar: Calendar, keep_games: bool) -> DataFrame:
+def _cells(selection: Slice, calendar: Calendar, keep_games: bool, *fact_keys: str) -> DataFrame:
     """The selected sales, summed by the ids that the attributes hang on, then given them."""
     markets = [table for table in MARKET_TABLES if selection.attributes(table)]
     keys = [*(TABLES[table].id_column for table in markets), *selection.attributes("calendar")]
+    keys += fact_keys
     sales = selection.dated_sales(calendar)
     if selection.needs(*GAME_TABLES):
         cells = sales_totals(sales, "game_id", *keys)
@@ -178,6 +196,23 @@ def slice_by_dimensions(
     return _measured((totals_with_games if count_games else sales_totals)(cells, *by), by, measures)
 
 
+def _subtotals(cells: DataFrame, by: Sequence[str], overlapping: Sequence[str] = ()) -> DataFrame:
+    """Roll cells up by every subset of ``by``. They bring their own totals of ``overlapping``."""
+    if "game_bits" not in cells.columns:
+        cells = game_set_totals(cells, *overlapping, *by)
+    subsets = [[*overlapping, "game_block"]]
+    for name in by:
+        subsets += [[*subset, name] for subset in subsets]
+    present = [f"IF({name} IS NULL, NULL, '{name}')" for name in overlapping]
+    present += [f"IF(grouping({name}) = 0, '{name}', NULL)" for name in by]
+    label = f"coalesce(nullif(concat_ws(',', {', '.join(present)}), ''), 'total') AS grouped_by"
+    blocks = cells.groupingSets(subsets, *overlapping, *by, "game_block").agg(
+        F.expr(label), *amount_sums(cells), F.expr(MERGED_GAME_BITS)
+    )
+    keys = ["grouped_by", *overlapping, *by]
+    return _measured(sales_totals(blocks, *keys, also=[DISTINCT_GAMES]), keys, BASE_MEASURES)
+
+
 def measure_subtotals(
     star: Star,
     by: Sequence[str],
@@ -186,20 +221,24 @@ def measure_subtotals(
 ) -> DataFrame:
     """The base measures under every subset of ``by``; ``grouped_by`` names the subset."""
     if "genre" in by:
-        raise ValueError("genres overlap, so totals cannot be rolled up from a genre's")
-    cells = _cells(Slice(star, by, filters), calendar, keep_games=True)
-    if "game_bits" not in cells.columns:
-        cells = game_set_totals(cells, *by)
-    subsets = [["game_block"]]
-    for name in by:
-        subsets += [[*subset, name] for subset in subsets]
-    present = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in by)
-    label = F.expr(f"coalesce(nullif(concat_ws(',', {present}), ''), 'total') AS grouped_by")
-    blocks = cells.groupingSets(subsets, *by, "game_block").agg(
-        label, *amount_sums(cells), F.expr(MERGED_GAME_BITS)
-    )
-    keys = ["grouped_by", *by]
-    return _measured(sales_totals(blocks, *keys, also=[DISTINCT_GAMES]), keys, BASE_MEASURES)
+        raise ValueError("genres overlap, so their totals cannot be rolled up; use genre_drilldown")
+    return _subtotals(_cells(Slice(star, by, filters), calendar, keep_games=True), by)
+
+
+def genre_drilldown(
+    star: Star,
+    by: Sequence[str] = ("release_year",),
+    filters: Filters | None = None,
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """``measure_subtotals`` of ``by``, both within each genre and across all of them.
+
+    A sale counts once under each selected genre of its game. The subsets without the genre count
+    it once in all, and they alone include games that have no genre.
+    """
+    selection = Slice(star, by, filters)
+    cells = selection.under_genres(_cells(selection, calendar, keep_games=True))
+    return _subtotals(cells, by, overlapping=["genre"])
 
 
 def slice_by_genre(
@@ -208,18 +247,16 @@ def slice_by_genre(
     by: Sequence[str] = ("platform",),
     measures: Sequence[str] = BASE_MEASURES,
     calendar: Calendar = Calendar(),
+    filters: Filters | None = None,
 ) -> DataFrame:
     """Measures for each selected genre, and under a null genre for the selection as a whole.
 
     A sale counts under every selected genre of its game, but only once in the whole.
     """
     selected = star.replace(genres=star.genres.where(F.col("name").isin(list(genres))))
-    links = with_names(star.game_genres, selected, "genre").select("game_id", "genre")
-    memberships = union_all([links, links.select("game_id").distinct()])
-    # A filter that every game passes still leaves out the sales of unknown games.
-    cells = _cells(Slice(star, by, {"games": "true"}), calendar, keep_games=True)
-    keys = [*by, "genre"]
-    return _measured(totals_with_games(cells.join(memberships, "game_id"), *keys), keys, measures)
+    selection = Slice(selected, by, {"genres": "true", **(filters or {})})
+    cells = selection.under_genres(_cells(selection, calendar, keep_games=True))
+    return _measured(totals_with_games(cells, *by, "genre"), [*by, "genre"], measures)
 
 
 def slice_by_game_date(
@@ -227,12 +264,14 @@ def slice_by_game_date(
     columns: tuple[str, ...] = GAME_DATE_COLUMNS,
     levels: Sequence[str] = ("year", "quarter", "month", "day"),
     measures: Sequence[str] = BASE_MEASURES,
+    filters: Filters | None = None,
+    calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Measures by the period in which the sold game was released or loaded.
 
     A game lies in one period of each level, so even its distinct count adds up from the days.
     """
-    games = sales_totals(star.game_sales, "game_id").join(star.games, "game_id", "left")
+    games = _cells(Slice(star, ["release_date"], filters), calendar, keep_games=True)
     days = sales_totals(
         games.selectExpr("*", stack_dates(columns)),
         "date_column",
@@ -255,6 +294,24 @@ def stack_periods(day: str, grains: Sequence[str], label: str = "grain") -> str:
     return f"stack({len(grains)}, {pairs}) AS ({label}, period_start)"
 
 
+def compared_days(star: Star, filters: Filters | None, calendar: Calendar) -> DataFrame:
+    """Each ``sale_date`` that ``is_selected``, or ``is_compared`` with a selected day a month later.
+
+    The last day of a month also stands for any later days that the month before has.
+    """
+    selected = date_dimension(star.spark, calendar).where((filters or {}).get("calendar", "true"))
+    before = "add_months(calendar_date, -1)"
+    beyond = f"IF(calendar_date = last_day(calendar_date), datediff(last_day({before}), {before}), 0)"
+    roles = f"stack(2, calendar_date, true, date_add({before}, step), false) AS (sale_date, own)"
+    return (
+        selected.selectExpr("calendar_date", f"explode(sequence(0, {beyond})) AS step")
+        .selectExpr(roles)
+        .where(calendar.covers("sale_date"))
+        .groupBy("sale_date")
+        .agg(F.expr("bool_or(own) AS is_selected"), F.expr("bool_or(NOT own) AS is_compared"))
+    )
+
+
 def revenue_mom(
     star: Star,
     by: Sequence[str] = (),
@@ -264,25 +321,26 @@ def revenue_mom(
 ) -> DataFrame:
     """Each period's revenue, that of the same period a month earlier, and the change as a fraction.
 
-    There is a row wherever either revenue has sales. A calendar filter chooses whole months, and
-    does so after the shift: selecting a year does not take December away from its January.
+    There is a row wherever either revenue has sales. A calendar filter selects days, and those days
+    are moved back by a month: selecting a year does not take December away from its January.
     """
-    filters = dict(filters or {})
-    chosen_days = filters.pop("calendar", None)
     if "day" in grains or ATTRIBUTES["calendar"].keys() & set(by):
         raise ValueError("choose periods through grains: 'month', 'quarter' or 'year'")
-    monthly = slice_by_dimensions(
-        star, ["total_revenue"], [*by, "month"], {**filters, "calendar": "true"}, calendar
-    )
+    days = compared_days(star, filters, calendar)
+    sales = sales_of_days(star, days).where(calendar.covers("sale_date"))
+    sales = sales.join(broadcast_if_few(days, 31 * calendar.month_count), "sale_date")
+    others = {table: wanted for table, wanted in (filters or {}).items() if table != "calendar"}
+    selection = Slice(star.replace(game_sales=sales), by, others)
     # Each month's revenue is sent to itself and to the month after, so no self-join is needed.
-    shifted = monthly.selectExpr(
-        *by,
-        "stack(2, month, total_revenue, NULL, add_months(month, 1), NULL, total_revenue)"
-        " AS (month, own, previous)",
-    ).where(calendar.covers_month_of("month"))
-    if chosen_days is not None:
-        days = date_dimension(star.spark, calendar).where(chosen_days)
-        shifted = lookup(shifted, days.select("month"), "month", "left_semi")
+    shifted = (
+        _cells(selection, calendar, False, SALE_MONTH, "is_selected", "is_compared")
+        .selectExpr(
+            *by,
+            "stack(2, is_selected, month, revenue_usd, NULL,"
+            " is_compared, add_months(month, 1), NULL, revenue_usd) AS (counts, month, own, previous)",
+        )
+        .where("counts")
+    )
     change = fraction("coalesce(total_revenue, 0) - revenue_prev_month", "revenue_prev_month")
     return (
         shifted.selectExpr("*", stack_periods("month", grains))

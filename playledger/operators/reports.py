@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import fraction, sum_money
 from playledger.operators.business import vw_genre_revenue
-from playledger.operators.calendars import Calendar
-from playledger.operators.frames import collect_at_most, union_all
+from playledger.operators.calendars import Calendar, sales_of_days
+from playledger.operators.frames import union_all
 from playledger.operators.joins import NAMED_TABLES, lookup, with_names
 from playledger.operators.measures import (
     GAME_CATEGORY,
     GAME_TABLES,
     Filters,
     Slice,
+    compared_days,
     revenue_mom,
     slice_by_dimensions,
 )
@@ -27,7 +28,7 @@ from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
 
-MAX_MATRIX_COLUMNS = 1000
+MATRIX_COLUMNS = 1000
 
 
 def _with_revenue_share(totals: DataFrame) -> DataFrame:
@@ -194,11 +195,15 @@ def by_game_and_platform(
     return sales_totals(sales, "game_id", "platform_id"), filters
 
 
-def by_market_and_day(star: Star, filters: Filters | None) -> tuple[DataFrame, Filters]:
+def by_market_and_day(
+    star: Star, filters: Filters | None, calendar: Calendar
+) -> tuple[DataFrame, Filters]:
     """The selected sales rolled up by market and day, and the filters still to be applied."""
     filters = dict(filters or {})
     applied = {table: filters.pop(table) for table in GAME_TABLES if table in filters}
     sales = star.game_sales
+    if "calendar" in filters:
+        sales = sales_of_days(star, compared_days(star, filters, calendar))
     if applied:
         games = Slice(star, (), applied).games().select("game_id")
         sales = lookup(sales, games, "game_id", "left_semi", spread_by="sale_id")
@@ -212,16 +217,19 @@ def genre_platform_cells(
 
     Platform totals and the grand total count each sale once, so they are not sums of the cells.
     """
-    cells = slice_by_dimensions(star, ["total_revenue"], ["genre", "platform"], filters, calendar)
-    columns = slice_by_dimensions(star, ["total_revenue"], ["platform"], filters, calendar)
-    with_total = "stack(2, '{}', platform, '{}', NULL) AS (cell_type, platform)".format
+    selection = Slice(star, ["platform"], filters)
+    games = sales_totals(selection.dated_sales(calendar), "game_id", "platform_id")
+    if selection.needs(*GAME_TABLES):
+        games = games.join(selection.games(), "game_id", "left_semi")
+    known = star.replace(game_genres=star.game_genres.join(star.games, "game_id", "left_semi"))
+    totals = sales_totals(Slice(known, (), filters).under_genres(games), "genre", "platform_id")
+    with_total = """stack(2,
+        IF(genre IS NULL, 'platform_total', 'cell'), platform,
+        IF(genre IS NULL, 'grand_total', 'genre_total'), NULL
+    ) AS (cell_type, platform)"""
     return (
-        union_all(
-            [
-                cells.selectExpr("genre", "total_revenue", with_total("cell", "genre_total")),
-                columns.selectExpr("total_revenue", with_total("platform_total", "grand_total")),
-            ]
-        )
+        selection.join(totals, "platforms", keys_like=star.platforms)
+        .selectExpr("genre", "revenue_usd AS total_revenue", with_total)
         .groupBy("cell_type", "genre", "platform")
         .agg(sum_money("total_revenue").alias("revenue"))
     )
@@ -240,28 +248,34 @@ def _distinct_headings(names: list[str]) -> list[str]:
     return headings
 
 
-def widen_matrix(cells: DataFrame) -> DataFrame:
+def widen_matrix(cells: DataFrame, columns: int = MATRIX_COLUMNS) -> DataFrame:
     """Lay out ``genre_platform_cells`` with one column per platform and a 'Total' column.
 
-    Genres ascend, and the totals row comes last with a null genre. ``cells`` is read twice.
+    Genres ascend, and the totals row comes last with a null genre. Platforms beyond the first
+    ``columns`` share the column 'Others', a list of names and revenues. ``cells`` is read twice.
     """
     totals = cells.where("cell_type = 'platform_total'").orderBy(F.asc_nulls_last("platform"))
-    platforms = [row.platform for row in collect_at_most(totals, MAX_MATRIX_COLUMNS, "platforms")]
-    slots = ["unknown" if name is None else f"named {name}" for name in platforms] + ["total"]
+    platforms = [row.platform for row in totals.take(columns + 1)]
+    names = ["(unknown)" if name is None else name for name in platforms[:columns]]
+    slots = ["unknown" if name is None else f"named {name}" for name in platforms[:columns]]
     slot = """CASE
         WHEN cell_type IN ('genre_total', 'grand_total') THEN 'total'
         ELSE coalesce('named ' || platform, 'unknown')
     END"""
-    names = ["(unknown)" if name is None else name for name in platforms]
-    genre, total, *headings = _distinct_headings(["genre", "Total", *names])
-    return (
-        cells.withColumn("slot", F.array_position(F.lit(slots), F.expr(slot)))
+    rows = (
+        cells.withColumn("slot", F.array_position(F.lit([*slots, "total"]), F.expr(slot)))
         .groupBy("genre")
-        .pivot("slot", list(range(1, len(slots) + 1)))
-        .agg(F.max("revenue"))
-        .orderBy(F.asc_nulls_last("genre"))
-        .toDF(genre, *headings, total)
+        .agg(
+            F.expr("map_from_entries(collect_list((slot, revenue)) FILTER (WHERE slot > 0)) AS shown"),
+            F.expr("collect_list((platform, revenue)) FILTER (WHERE slot = 0) AS others"),
+        )
     )
+    *values, total = (f"shown[{number}]" for number in range(1, len(slots) + 2))
+    if len(platforms) > columns:
+        names, values = [*names, "Others"], [*values, "sort_array(others)"]
+    genre_heading, total_heading, *headings = _distinct_headings(["genre", "Total", *names])
+    wide = rows.orderBy(F.asc_nulls_last("genre")).selectExpr("genre", *values, total)
+    return wide.toDF(genre_heading, *headings, total_heading)
 
 
 def _stack_selections(**values: str) -> str:

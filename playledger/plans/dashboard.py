@@ -108,9 +108,7 @@ def store_genre_platform_matrix(
 ) -> DataFrame:
     """Store the matrix both cell by cell and wide, and return the stored cells."""
     with Scratch(star.spark) as scratch:
-        totals, filters_left = reports.by_game_and_platform(star, filters, calendar)
-        rolled_up = star.replace(game_sales=scratch.materialize(totals))
-        cells = scratch.materialize(reports.genre_platform_cells(rolled_up, filters_left, calendar))
+        cells = scratch.materialize(reports.genre_platform_cells(star, filters, calendar))
         wide = reports.widen_matrix(cells)
         target.commit(
             {"genre_platform_cells": Replace(cells), "genre_platform_matrix": Replace(wide)}
@@ -127,7 +125,7 @@ def refresh_dashboard(
     """
     totals, filters_left = {}, {}
     totals["games"], filters_left["games"] = reports.by_game_and_platform(star, filters, calendar)
-    totals["markets"], filters_left["markets"] = reports.by_market_and_day(star, filters)
+    totals["markets"], filters_left["markets"] = reports.by_market_and_day(star, filters, calendar)
     with Scratch(star.spark) as scratch:
         rollups = scratch.materialize_all(totals)
 

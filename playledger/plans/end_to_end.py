@@ -20,13 +20,16 @@ _FINISHED_NOTE = "finished_stages"
 _STARTING_ROWS_NOTE = "starting_rows"
 
 
-def build_warehouse(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, input_folder: str, output_folder: str, database: str | None = None
+) -> DataFrame:
     """Build ``warehouse``, ``dump`` and ``snapshot`` under ``output_folder``; summarize each table.
 
     The warehouse starts from the input's dimension tables and an empty fact. Finished stages are
     noted in the store and skipped when the build is started again. A stage that was stopped before
     its note runs again, which is safe because repeating any of them changes nothing. A
-    finished build is left as it is; later inputs are loaded with the single jobs.
+    finished build is left as it is; later inputs are loaded with the single jobs. With a
+    ``database``, the tables and views get lasting names there.
     """
     store = TableStore(spark, f"{output_folder}/warehouse")
 
@@ -52,7 +55,9 @@ def build_warehouse(spark: SparkSession, input_folder: str, output_folder: str)
             run()
             store.commit({}, {_FINISHED_NOTE: [*finished, name]})
 
-    # Views live in the session, so they are created on every start.
+    if database:
+        store.publish_as(database)
+    # These views live in the session, so they are created on every start.
     star = store.star()
     for view in VIEWS:
         create_view(star, view)

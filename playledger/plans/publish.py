@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import MONEY, sum_money
@@ -50,8 +50,25 @@ def create_view(star: Star, name: str) -> DataFrame:
     return star.spark.table(name)
 
 
+def named_figures(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, units and revenue of each table and view of a published warehouse, read by name."""
+    objects = {table.name: spark.table(f"{database}.{table.name}").select() for table in WAREHOUSE}
+    revenues = {"game_sales": "revenue_usd"} | {name: entry[-1] for name, entry in VIEWS.items()}
+    for name, column in revenues.items():
+        amounts = ("bigint(units_sold) AS units", f"CAST({column} AS {MONEY}) AS revenue")
+        objects[name] = spark.table(f"{database}.{name}").selectExpr(*amounts)
+    views = [found.name for found in spark.catalog.listTables(database) if found.tableType == "VIEW"]
+    kind = F.when(F.col("object_name").isin(views), "view").otherwise("table").alias("object_type")
+    totals = F.expr("sum(units) AS total_units"), sum_money("revenue").alias("total_revenue")
+    figures = summarize_tables(objects, "object_name", *totals)
+    return figures.select("object_name", kind, *figures.columns[1:])
+
+
 def publish_business_results(star: Star, results: TableStore) -> DataFrame:
-    """Store the ten answers together, create the three views, and return their control totals."""
+    """Store the ten answers together, create the three views, and return their control totals.
+
+    These views show ``star`` to this session. ``TableStore.publish_as`` makes lasting ones.
+    """
     totals = {name: sales_totals(star.game_sales, *keys) for name, keys in ROLLUPS.items()}
     with Scratch(star.spark) as scratch:
         rollups = scratch.materialize_all(totals)

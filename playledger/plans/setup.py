@@ -1,20 +1,25 @@
-"""Jobs that start a warehouse: empty with its starting lists, or from a dump."""
+"""Jobs that start a warehouse: empty with its starting lists, up to a first plan, or from a dump."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
+from playledger.operators.calendars import Calendar
 from playledger.operators.frames import union_all
+from playledger.operators.markets import demand_plan
 from playledger.operators.numbering import even_cuts, number_rows
-from playledger.schema import COUNTRIES, GENRES, PLATFORMS, WAREHOUSE
-from playledger.seeds import seed_dimensions
+from playledger.plans.catalog_load import ingest_catalog
+from playledger.schema import COUNTRIES, GENRES, MARKET_WEIGHTS, PLATFORMS, WAREHOUSE
+from playledger.seeds import seed_dimensions, seed_market_weights
 from playledger.sources.dump_reader import Dump, MalformedDumpError
 from playledger.sources.scratch import Scratch
-from playledger.sources.sql_catalog import create_star_schema
-from playledger.sources.store import TableStore
+from playledger.sources.store import Replace, TableStore
 from playledger.star import Star
 
 STARTING_LISTS = (PLATFORMS, COUNTRIES, GENRES)
+DEMAND_PLAN = "demand_plan"
 
 
 def create_warehouse(
@@ -23,7 +28,7 @@ def create_warehouse(
     """Replace the eight tables by empty ones, but for the platforms, countries and genres.
 
     Those come from ``lists``, or else from ``seeds``, and are renumbered from 1 in id order. With a
-    ``database``, the tables are also dropped and recreated there for SQL users.
+    ``database``, the tables and views also get lasting names there for SQL users.
     """
     lists = lists or seed_dimensions(store.spark)
     given = {
@@ -38,7 +43,31 @@ def create_warehouse(
         }
     )
     if database:
-        create_star_schema(store, database)
+        store.publish_as(database)
+
+
+def plan_new_warehouse(
+    store: TableStore,
+    details: DataFrame,
+    reviews: DataFrame | None = None,
+    lists: Star | None = None,
+    weights: DataFrame | None = None,
+    calendar: Calendar = Calendar(),
+) -> DataFrame:
+    """Take an empty warehouse to its first demand plan, and return the stored plan.
+
+    The starting lists and the market weights are the built-in ones unless they are given; an empty
+    table of weights counts as not given. The catalog comes from the store's responses. A warehouse
+    that exists already is built upon, so the job can simply be run again after a stop.
+    """
+    if not store.table_names:
+        create_warehouse(store, lists)
+    if weights is None or weights.isEmpty():
+        weights = seed_market_weights(store.spark)
+    ingest_catalog(store, details, reviews)
+    plan = demand_plan(store.star(), weights, calendar)
+    store.commit({MARKET_WEIGHTS.name: Replace(weights), DEMAND_PLAN: Replace(plan)})
+    return store.read(DEMAND_PLAN)
 
 
 def restore_from_dump(

@@ -1,2 +1,3 @@
--- The links whose game and genre exist.
-SELECT game_id, name AS genre FROM game_genres JOIN genres USING (genre_id) JOIN games USING (game_id)
+-- The distinct links whose game and genre exist.
+SELECT DISTINCT game_id, name AS genre
+FROM game_genres JOIN genres USING (genre_id) JOIN games USING (game_id)

@@ -6,12 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from playledger.operators.calendars import Calendar
-from playledger.sources.store import Layout, Replace, TableStore
-
-BY_SALE_MONTH = Layout(
-    "sale_month", "trunc(sale_date, 'month')", ("game_id", "platform_id", "country_id", "sale_id")
-)
+from playledger.operators.calendars import Calendar, sales_of_days
+from playledger.sources.store import BY_SALE_MONTH, Replace, TableStore
 
 
 def write_sales_layout(store: TableStore, sales: DataFrame) -> None:
@@ -26,6 +22,4 @@ def write_sales_layout(store: TableStore, sales: DataFrame) -> None:
 def sales_between(store: TableStore, start: date, end: date) -> DataFrame:
     """The stored sales from ``start`` to ``end`` inclusive."""
     span = Calendar(start, end)
-    months = span.months(store.spark).withColumnRenamed("month", "sale_date")
-    folders = store.folders_for("game_sales", months)
-    return store.read("game_sales", folders).where(span.covers("sale_date"))
+    return sales_of_days(store.star(), span.months(store.spark)).where(span.covers("sale_date"))

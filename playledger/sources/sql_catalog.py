@@ -1,13 +1,55 @@
-"""Show the stored warehouse to SQL users as tables of Spark's catalog."""
+"""Show the stored warehouse to SQL users as tables and views of Spark's catalog.
+
+The names last as long as the catalog does, so across programs if the session has a metastore.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from os.path import commonprefix
+
 from pyspark.sql import SparkSession
 
+from playledger.functions.arithmetic import MONEY
 from playledger.schema import WAREHOUSE, Field, Table
-from playledger.sources.store import TableStore
 from playledger.star import Star
 
+# A catalog keeps a view as text. These are the views of ``operators.business``, with their plans.
+VIEW_DEFINITIONS = {
+    "vw_executive_summary": """
+        SELECT trunc(sale_date, 'month') AS month, platforms.name AS platform,
+            countries.name AS country, game_title, publisher, is_indie, positive_review_pct,
+            units_sold, revenue_usd
+        FROM {db}.game_sales
+        JOIN (
+            SELECT game_id, title AS game_title, name AS publisher, is_indie, positive_review_pct
+            FROM {db}.games JOIN {db}.publishers USING (publisher_id)
+        ) USING (game_id)
+        JOIN {db}.platforms USING (platform_id)
+        JOIN {db}.countries USING (country_id)""",
+    "vw_platform_performance": """
+        SELECT name AS platform, quarter, sum(units) AS units_sold,
+            CAST(sum(revenue) AS {money}) AS revenue, count(*) AS distinct_games_sold
+        FROM (
+            SELECT platform_id, game_id, trunc(sale_date, 'quarter') AS quarter,
+                sum(units_sold) AS units, sum(revenue_usd) AS revenue
+            FROM {db}.game_sales GROUP BY ALL
+        )
+        JOIN {db}.platforms USING (platform_id)
+        GROUP BY name, quarter""",
+    "vw_genre_revenue": """
+        SELECT name AS genre, CAST(sum(revenue) AS {money}) AS revenue_usd, sum(units) AS units_sold
+        FROM (
+            SELECT game_id, sum(units_sold) AS units, sum(revenue_usd) AS revenue
+            FROM {db}.game_sales GROUP BY game_id
+        )
+        LEFT SEMI JOIN {db}.games USING (game_id)
+        JOIN (SELECT DISTINCT game_id, genre_id FROM {db}.game_genres) USING (game_id)
+        JOIN {db}.genres USING (genre_id)
+        GROUP BY name""",
+}
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -32,25 +74,37 @@ def table_definition(table: Table, database: str, location: str) -> str:
     )
 
 
-def create_star_schema(store: TableStore, database: str) -> None:
-    """Drop and recreate the eight tables of ``database`` over the store's current state.
+def _one_location(folders: Sequence[str]) -> str:
+    """A catalog table has a single location, so several folders become a pattern."""
+    if len(folders) == 1:
+        return folders[0]
+    escaped = [re.sub(r"([\\{},*?\[\]])", r"\\\1", folder) for folder in folders]
+    shared = commonprefix(escaped).rpartition("/")[0]
+    return f"{shared}/{{{','.join(folder[len(shared) + 1 :] for folder in escaped)}}}"
+
+
+def name_warehouse(
+    spark: SparkSession, database: str, root: str, folders: Mapping[str, Sequence[str]]
+) -> None:
+    """Point the eight tables of ``database`` at their ``folders``, and define the three views.
 
-    A catalog table has one location, so tables that have been appended to are compacted first.
+    Whatever is absent is created, and no data is copied. Other sessions that have already read a
+    table see the change after ``REFRESH TABLE``.
     """
-    spark = store.spark
-    scattered = [table.name for table in WAREHOUSE if store.single_location(table.name) is None]
-    if scattered:
-        store.compact(*scattered)
-    home = _quoted(f"{store.root}/{database}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-    managed = {
-        found.name for found in spark.catalog.listTables(database) if found.tableType == "MANAGED"
-    }
-    if in_the_way := sorted(managed & {table.name for table in WAREHOUSE}):
-        raise ValueError(f"dropping the managed tables {in_the_way} would delete their files")
+    home = f"{root}/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(home)}")
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(database) if not t.isTemporary}
+    if in_the_way := sorted(name for name in folders if kinds.get(name) == "MANAGED"):
+        raise ValueError(f"the managed tables {in_the_way} would lose their files")
     for table in WAREHOUSE:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table.name}")
-        spark.sql(table_definition(table, database, store.single_location(table.name)))
+        location = _one_location(folders[table.name] or [home])
+        if table.name in kinds:
+            spark.sql(f"ALTER TABLE {database}.{table.name} SET LOCATION {_quoted(location)}")
+        else:
+            spark.sql(table_definition(table, database, location))
+    for name, definition in VIEW_DEFINITIONS.items():
+        query = definition.format(db=database, money=MONEY)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
 def read_star_schema(spark: SparkSession, database: str) -> Star:

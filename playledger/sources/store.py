@@ -10,19 +10,23 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.schema import GENERATIONS, TABLES
+from playledger.schema import GAME_SALES, GENERATIONS, TABLES, WAREHOUSE
 from playledger.session import run_concurrently
 from playledger.sources.editions import Editions
 from playledger.sources.files import Files
+from playledger.sources.sql_catalog import name_warehouse
 from playledger.sources.tables import small_table, table_location
 from playledger.star import Star
 
+_DATABASES_NOTE = "sql_databases"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,6 +47,11 @@ class Layout:
         arranged.write.partitionBy(self.column).parquet(location)
 
 
+BY_SALE_MONTH = Layout(
+    "sale_month", "trunc(sale_date, 'month')", ("game_id", "platform_id", "country_id", "sale_id")
+)
+
+
 @dataclass(frozen=True)
 class Replace:
     """Make ``rows`` the whole table. It keeps its layout unless a new one is given."""
@@ -124,12 +133,16 @@ class TableStore:
         """A table, or only some of its folders."""
         return self._read(self._tables[name], folders)
 
+    def read_parts(self, name: str, values: Collection) -> DataFrame:
+        """The rows with one of ``values`` in the layout's column. Spark prunes the other folders."""
+        return self._read_parts(self._tables[name], values)
+
     def star(self) -> Star:
         """The warehouse tables as they stand now; later commits don't show in it."""
         return self._star(_Tables(self._tables))
 
     def folders_for(self, name: str, rows: DataFrame) -> list[str]:
-        """The folders in which the layout would place ``rows``; all, if the table has no layout."""
+        """The folders that ``rows`` would be placed in or replace; all, if there is no layout."""
         table = self._tables[name]
         if not (table.layout and table.folders):
             return self.folders(name)
@@ -137,16 +150,28 @@ class TableStore:
         endings = tuple(f"/{table.layout.column}={value}" for (value,) in values)
         return [folder for folder in table.folders if folder.endswith(endings)]
 
-    def folders_holding(self, name: str, keys: DataFrame) -> list[str]:
+    def folders_holding(
+        self, name: str, keys: DataFrame, among: Collection[str] | None = None
+    ) -> list[str]:
         """The folders that have a row with one of ``keys``, found by scanning the key columns."""
-        if not self.folders(name):
+        folders = self.folders(name) if among is None else among
+        if not folders:
             return []
-        rows = self.read(name).selectExpr(*keys.columns, "_metadata.file_path AS file")
-        found = rows.join(keys, keys.columns, "left_semi").select("file").distinct().collect()
-        files = {unquote(urlsplit(row.file).path) for row in found}
         # An adopted table can be a single file instead of a folder.
-        paths = files | set(map(posixpath.dirname, files))
-        return [f for f in self.folders(name) if urlsplit(self.location(f)).path in paths]
+        holder = "regexp_replace(_metadata.file_path, '/part-[^/]*$', '') AS holder"
+        rows = self.read(name, folders).selectExpr(*keys.columns, holder)
+        found = rows.join(keys, keys.columns, "left_semi").select("holder").distinct().collect()
+        paths = {unquote(urlsplit(row.holder).path) for row in found}
+        paths |= set(map(posixpath.dirname, paths))
+        return [folder for folder in folders if urlsplit(self.location(folder)).path in paths]
+
+    def publish_as(self, database: str) -> None:
+        """Give the warehouse tables and views lasting names in a database of Spark's catalog.
+
+        Every later commit moves those names to its own state, whichever program makes it.
+        """
+        self._name_tables(database)
+        self.commit({}, {_DATABASES_NOTE: sorted({*self.notes.get(_DATABASES_NOTE, ()), database})})
 
     def commit(self, changes: Mapping[str, Change], notes: Mapping | None = None) -> None:
         """Write all changes side by side, then publish them and the notes in one step."""
@@ -159,7 +184,7 @@ class TableStore:
     def start_over(
         self, tables: Mapping[str, DataFrame], check: Callable[[Star], None] | None = None
     ) -> None:
-        """Create the warehouse anew from ``tables``, forgetting all earlier tables and notes.
+        """Create the warehouse anew from ``tables``, forgetting all earlier tables and progress.
 
         Warehouse tables that are not given are empty. Parents are written before their children, so
         a fault in a small table shows before the fact is begun. ``check`` sees the written
@@ -175,7 +200,8 @@ class TableStore:
             written |= run_concurrently(self.spark, write, [table.name for table in generation])
         if check:
             check(self._star(written))
-        self._publish(edition, written, notes={})
+        lasting = {note: value for note, value in self.notes.items() if note == _DATABASES_NOTE}
+        self._publish(edition, written, lasting)
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many appends have scattered over many folders."""
@@ -185,9 +211,32 @@ class TableStore:
         entries = {name: asdict(table) for name, table in tables.items()}
         self._editions.seal(edition, {"tables": entries, "notes": notes})
         self._tables, self.notes = _Tables(tables), notes
+        for database in notes.get(_DATABASES_NOTE, ()):
+            self._name_tables(database)
+
+    def _name_tables(self, database: str) -> None:
+        folders = {t.name: list(map(self.location, self.folders(t.name))) for t in WAREHOUSE}
+        name_warehouse(self.spark, database, self.root, folders)
 
     def _star(self, tables: Mapping[str, _StoredTable]) -> Star:
-        return Star(self.spark, lambda name: self._read(tables[name]).select(TABLES[name].columns))
+        def sales_of_months(months: Collection[date]) -> DataFrame:
+            return self._read_parts(fact, months).select(GAME_SALES.columns)
+
+        fact = tables.get(GAME_SALES.name)
+        by_month = fact and fact.layout and fact.layout.expression == BY_SALE_MONTH.expression
+        return Star(
+            self.spark,
+            lambda name: self._read(tables[name]).select(TABLES[name].columns),
+            sales_of_months if by_month else None,
+        )
+
+    def _read_parts(self, table: _StoredTable, values: Collection) -> DataFrame:
+        if not table.folders:
+            return self._read(table)
+        # The folders of one table lie in several editions, which Spark must not take for a mistake.
+        reader = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(table.ddl).parquet(*map(self.location, table.folders))
+        return rows.where(F.col(table.layout.column).isin(list(values))).drop(table.layout.column)
 
     def _read(self, table: _StoredTable, folders: Collection[str] | None = None) -> DataFrame:
         chosen = table.folders if folders is None else folders

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,10 @@ def _table(name: str) -> property:
 
 
 class Star:
-    """One state of the eight warehouse tables. Each is opened when it is first used."""
+    """One state of the eight warehouse tables. Each is opened when it is first used.
+
+    If the fact is stored by month, ``sales_of_months`` reads it for some first days of months.
+    """
 
     publishers = _table("publishers")
     developers = _table("developers")
@@ -25,8 +29,14 @@ class Star:
     game_genres = _table("game_genres")
     game_sales = _table("game_sales")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        sales_of_months: Callable[[Collection[date]], DataFrame] | None = None,
+    ):
         self.spark = spark
+        self.sales_of_months = sales_of_months
         self._open_table = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -34,7 +44,11 @@ class Star:
 
     def replace(self, **tables: DataFrame) -> Star:
         """The same state with some tables swapped for other DataFrames."""
-        return Star(self.spark, lambda name: tables[name] if name in tables else self[name])
+        return Star(
+            self.spark,
+            lambda name: tables[name] if name in tables else self[name],
+            None if "game_sales" in tables else self.sales_of_months,
+        )
 
     def row_counts(self, *names: str) -> dict[str, int]:
         """Count the rows of several tables in one job that reads none of their columns."""

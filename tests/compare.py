@@ -2,6 +2,8 @@
 
 import math
 import re
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,14 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plain(frame):
+    """Rows with dates as text and money as floats, which are shorter to write down."""
+    convert = {date: date.isoformat, Decimal: float}
+    return [
+        tuple(convert.get(type(v), lambda same: same)(v) for v in row) for row in frame.collect()
+    ]
+
+
 def in_any_order(rows):
     return sorted(
         map(tuple, rows),

@@ -4,11 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger import TableStore
-from playledger.operators.measures import measure_subtotals, slice_by_dimensions
+from playledger.operators.measures import (
+    genre_drilldown,
+    measure_subtotals,
+    revenue_mom,
+    slice_by_dimensions,
+    slice_by_game_date,
+    slice_by_genre,
+)
 from playledger.plans.dashboard import VISUALS, refresh_dashboard, visual
 from playledger.queries.plain_sql import statement
 from playledger.session import run_concurrently
-from tests.compare import assert_matches_sql, assert_same_rows, connect, in_any_order
+from tests.compare import assert_matches_sql, assert_same_rows, connect, in_any_order, plain
+from tests.samples import star_of
 
 IN_GENRES = f"game_id IN (SELECT game_id FROM ({statement('links')}) WHERE genre < 'J')"
 
@@ -42,6 +50,39 @@ def test_subtotals_by_a_game_attribute_agree_with_slices(awkward):
     assert_same_rows(in_any_order(by_region.collect()), in_any_order(expected.collect()))
 
 
+@pytest.mark.parametrize(
+    "days, own, previous",
+    [
+        ("BETWEEN '2025-03-01' AND '2025-03-10'", 16, 4),
+        ("BETWEEN '2025-02-01' AND '2025-02-27'", 4, 1),
+        ("BETWEEN '2025-02-01' AND '2025-02-28'", 12, 3),
+        ("IN ('2025-03-29', '2025-03-30')", 32, 8),
+    ],
+)
+def test_month_over_month_compares_the_selected_days(spark, days, own, previous):
+    dates = ["01-10", "01-31", "02-10", "02-28", "03-10", "03-30"]
+    sales = [(n, 1, 1, 1, f"2025-{day}", 1, 2**n) for n, day in enumerate(dates)]
+    star, filters = star_of(spark, game_sales=sales), {"calendar": f"calendar_date {days}"}
+    (row,) = revenue_mom(star, filters=filters).collect()
+    assert (row.total_revenue, row.revenue_prev_month) == (own, previous)
+    assert visual(star, "total_revenue", filters).first()[0] == own
+
+
+def test_a_selection_reaches_the_genre_and_game_date_slices(small):
+    filters = {"countries": "name = 'Avalon'", "calendar": "month_number <= 2"}
+    genres = slice_by_genre(small, ["Action", "Racing"], [], ["total_revenue"], filters=filters)
+    assert dict(genres.collect()) == {"Action": 100, "Racing": 50, None: 150}
+    years = slice_by_game_date(small, ("release_date",), ["year"], ["total_revenue"], filters)
+    assert {row[2:] for row in plain(years)} == {("2023-01-01", 100), (None, 50)}
+    drilled = genre_drilldown(small, ["release_year"], {**filters, "genres": "name = 'Racing'"})
+    assert {(row.grouped_by, row.genre, row.total_revenue) for row in drilled.collect()} == {
+        ("genre,release_year", "Racing", 50),
+        ("genre", "Racing", 50),
+        ("release_year", None, 50),
+        ("total", None, 50),
+    }
+
+
 def test_unknown_attributes_and_tables_are_refused(small):
     with pytest.raises(ValueError, match="colour"):
         slice_by_dimensions(small, by=["colour"])

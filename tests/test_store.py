@@ -1,15 +1,18 @@
 import shutil
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pytest
 
 from playledger import TableStore
+from playledger.operators.measures import slice_by_dimensions
+from playledger.plans import dashboard
 from playledger.sources import scratch
 from playledger.sources.editions import ConcurrentWriteError
 from playledger.sources.layout import sales_between, write_sales_layout
 from playledger.sources.store import Append, Replace
+from tests.samples import frame
 
 
 def ids(rows):
@@ -63,14 +66,36 @@ def test_finding_the_folders_that_hold_a_key(spark, store):
     assert store.folders_holding("a", spark.range(11, 15)) == store.folders("a")[1:2]
 
 
+def spoil_months_other_than(store, *months):
+    """Overwrite the files of all other months, so that any job which opens one fails."""
+    for file in store.read("game_sales").inputFiles():
+        if not any(f"sale_month={month}-01/" in file for month in months):
+            Path(unquote(urlsplit(file).path)).write_bytes(b"spoiled on purpose")
+
+
 def test_a_date_range_opens_only_its_months(store):
     write_sales_layout(store, store.read("game_sales"))
     write_sales_layout(store, store.read("game_sales"))
-    spring = sales_between(store, date(2023, 2, 11), date(2023, 4, 1))
     assert ids(store.read("game_sales")) == [1, 2, 3, 4, 5, 6]
-    assert ids(spring) == [3, 4]
-    months = {Path(file).parent.name for file in spring.inputFiles()}
-    assert months == {"sale_month=2023-02-01", "sale_month=2023-04-01"}
+    spoil_months_other_than(store, "2023-02", "2023-04")
+    assert ids(sales_between(store, date(2023, 2, 11), date(2023, 4, 1))) == [3, 4]
+
+
+def test_reports_open_only_the_selected_months_of_all_editions(spark, store, tmp_path, monkeypatch):
+    write_sales_layout(store, store.read("game_sales"))
+    later = frame(spark, "game_sales", [(7, 1, 1, 1, "2023-02-01", 1, "5")])
+    store.commit({"game_sales": Append(later)})
+    february = {"calendar": "year = 2023 AND month_name = 'fevereiro'"}
+
+    # Growth needs the month before, and no filter reaches the genre chart.
+    spoil_months_other_than(store, "2023-01", "2023-02")
+    monkeypatch.delitem(dashboard.VISUALS, "genre_revenue")
+    visuals = dashboard.refresh_dashboard(store.star(), TableStore(spark, tmp_path / "out"), february)
+    assert visuals.where("visual = 'total_revenue'").first().revenue_total == 105
+
+    spoil_months_other_than(store, "2023-02")
+    by_title = slice_by_dimensions(store.star(), ["total_revenue"], ["title"], february)
+    assert dict(by_title.collect()) == {"Alpha": 55, "Beta": 50}
 
 
 def test_stored_months_are_sorted_by_game_platform_and_country(spark, store, awkward):

@@ -1,7 +1,6 @@
 """Results on the small warehouse, worked out by hand."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -9,15 +8,7 @@ from playledger.functions.demand_rules import DemandRules
 from playledger.operators import business, demand, measures, quality, reports
 from playledger.operators.calendars import Calendar, date_dimension
 from playledger.plans.dashboard import visual
-
-
-def plain(frame):
-    """Rows with dates as text and money as floats, which are shorter to write down."""
-    convert = {date: date.isoformat, Decimal: float}
-    return [
-        tuple(convert.get(type(v), lambda same: same)(v) for v in row) for row in frame.collect()
-    ]
-
+from tests.compare import plain
 
 ANSWERS = {
     business.platform_sales: [

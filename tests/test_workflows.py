@@ -5,16 +5,19 @@ import pytest
 from playledger import TableStore
 from playledger.cli import main
 from playledger.operators.markets import normalize_weights
+from playledger.plans.catalog_load import ingest_catalog
 from playledger.plans.end_to_end import build_warehouse
 from playledger.plans.publish import ANSWERS, VIEWS, publish_business_results
-from playledger.plans.setup import create_warehouse
+from playledger.plans.sales_load import reload_sales
+from playledger.plans.setup import create_warehouse, plan_new_warehouse
 from playledger.queries.plain_sql import statement
+from playledger.schema import WAREHOUSE
 from playledger.seeds import seed_dimensions, seed_market_weights
 from playledger.sources.layout import write_sales_layout
 from playledger.sources.portable import read_portable_snapshot
-from playledger.sources.sql_catalog import create_star_schema
 from playledger.sources.store import Replace
 from tests.compare import assert_matches_sql, connect
+from tests.samples import details, frame
 
 
 def test_creating_replaces_everything_and_declares_defaults_and_comments(spark, store):
@@ -42,18 +45,61 @@ def test_creating_forgets_what_earlier_jobs_have_done(spark, store):
 
 def test_sql_tables_show_adopted_and_laid_out_tables(spark, store):
     write_sales_layout(store, store.read("game_sales"))
-    create_star_schema(store, "shown")
+    store.publish_as("shown")
     joined = spark.sql(
         "SELECT sum(units_sold) FROM shown.game_sales JOIN shown.games USING (game_id)"
     )
     assert joined.first()[0] == 10
 
 
+def test_sql_names_follow_every_finished_load_and_no_other(spark, store, stop_at_commit):
+    def shown():
+        session = spark.newSession()
+        revenue = session.sql("SELECT sum(revenue) FROM lasting.vw_platform_performance").first()[0]
+        return session.table("lasting.games").count(), float(revenue)
+
+    store.publish_as("lasting")
+    feed = frame(spark, "sales_feed", [(1, 0, 1, 1, 1, "2024-01-01", 1, "9")])
+    with pytest.raises(stop_at_commit()):
+        reload_sales(TableStore(spark, store.root), feed)
+    assert shown() == (5, 232.01)
+    reload_sales(TableStore(spark, store.root), feed)
+    assert shown() == (5, 9)
+
+    # A program whose catalog has never heard of the names makes them anew.
+    spark.sql("DROP DATABASE lasting CASCADE")
+    ingest_catalog(TableStore(spark, store.root), frame(spark, "app_details", [details(1, 900)]))
+    assert shown() == (6, 9)
+
+
+def test_lasting_views_equal_the_single_queries(spark, awkward_folder, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.adopt(awkward_folder, [table.name for table in WAREHOUSE])
+    store.publish_as("viewed")
+    for name in VIEWS:
+        view, tables = spark.table(f"viewed.{name}"), connect(awkward_folder)
+        assert view.columns == tables.sql(statement(name)).columns
+        assert_matches_sql(view, tables, statement(name))
+
+
+@pytest.mark.parametrize("given", [False, True], ids=["built-in weights", "given weights"])
+def test_a_new_warehouse_reaches_its_first_plan_despite_a_stop(spark, tmp_path, stop_at_commit, given):
+    responses = frame(spark, "app_details", [details(1, 900, cents=1000)])
+    weights = frame(spark, "market_weights", [("GOG", "platform", "5")] * given)
+    with pytest.raises(stop_at_commit(3)):
+        plan_new_warehouse(TableStore(spark, tmp_path), responses, weights=weights)
+    plan = plan_new_warehouse(TableStore(spark, tmp_path), responses, weights=weights)
+    assert plan.count() == 36 * 6 * 15
+    # 2,100 units, of which the third platform gets 3% or 6/7, and the first country 30% or 1/15.
+    cell = plan.where("month = '2023-01-01' AND platform_id = 3 AND country_id = 1").first()
+    assert (cell.planned_units, cell.planned_revenue) == ((120, 1200) if given else (18, 180))
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, store):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.games")
     with pytest.raises(ValueError, match="managed"):
-        create_star_schema(store, "taken")
+        store.publish_as("taken")
     assert spark.table("taken.games").count() == 3
 
 
