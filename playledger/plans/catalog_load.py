@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import utc_date
 from playledger.operators import catalog
 from playledger.operators.deletes import delete_outcomes, tables_after_delete
-from playledger.operators.frames import collect_at_most, union_all
+from playledger.operators.frames import union_all
 from playledger.operators.joins import NAMED_TABLES
 from playledger.operators.numbering import continue_ids, even_cuts
 from playledger.schema import TABLES
@@ -36,8 +36,10 @@ _RUN_LOG_DDL = (
     "run_date date, apps bigint, inserted bigint, skipped bigint, games_after bigint, "
     "last_game_id bigint"
 )
-_LAST_RUN_NOTE = "last_catalog_run"
-_MAX_RUN_DAYS = 40_000
+
+# The details responses that the daily runs have worked through.
+CONSUMED = "consumed_responses"
+_CONSUMED_DDL = "day date, response_id bigint, appid bigint"
 
 
 @dataclass(frozen=True)
@@ -121,42 +123,55 @@ def ingest_catalog(
 
 
 def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Run the load once for each UTC day of responses after the last logged one; return the log.
+    """Run the load for each UTC day with responses that no run has seen, and return the log.
 
-    A run's log row is committed with its games, so a stop can neither repeat nor lose a run. The
-    responses are parsed once and staged by day, and each run reads only its own. Responses that
-    land after their day's run are left to ``ingest_catalog``.
+    A run's games, its log row and the responses that it consumed are committed together, so a stop
+    can neither repeat nor lose a run. A response that lands late reopens its day. The day's row
+    then counts both runs, and shows the catalog as the later one left it.
     """
     store.declare(RUN_LOG, _RUN_LOG_DDL)
-    last_run = store.notes.get(_LAST_RUN_NOTE)
-    due = f"fetched_at > TIMESTAMP '{last_run}T23:59:59.999999Z'" if last_run else "true"
+    store.declare(CONSUMED, _CONSUMED_DDL)
     utc_day = utc_date("fetched_at")
+    landed = details.select(utc_day.alias("day"), "response_id")
+    unseen = landed.join(store.read(CONSUMED), "response_id", "left_anti")
+    days = sorted(day for (day,) in unseen.select("day").distinct().collect())
     parsed = {
-        "details": parse_app_details(details.where(due)).withColumn("day", utc_day),
-        "reviews": parse_review_summaries(reviews.where(due)).withColumn("day", utc_day),
+        name: parse(responses.where(utc_day.isin(days))).withColumn("day", utc_day)
+        for name, parse, responses in (
+            ("details", parse_app_details, details),
+            ("reviews", parse_review_summaries, reviews),
+        )
     }
     with Scratch(store.spark) as scratch:
         staged = scratch.materialize_all(parsed, partition_by="day")
-        days = staged["details"].groupBy("day").agg(F.count_distinct("appid"))
-        for day, apps in sorted(collect_at_most(days, _MAX_RUN_DAYS, "days of responses")):
-            todays = [rows.where(F.col("day") == day).drop("day") for rows in staged.values()]
-            additions = _plan_load(store, *todays, scratch)
-            log_row = _log_row(day, apps, store.read("games"), additions.apps)
-            rows = {**additions.rows, RUN_LOG: log_row}
-            changes = {name: Append(added) for name, added in rows.items()}
-            store.commit(changes, {_LAST_RUN_NOTE: day.isoformat()})
+        for day in days:
+            todays = {name: rows.where(F.col("day") == day) for name, rows in staged.items()}
+            additions = _plan_load(store, *(rows.drop("day") for rows in todays.values()), scratch)
+            earlier = store.read(CONSUMED).where(F.col("day") == day)
+            consumed = todays["details"].select(earlier.columns).subtract(earlier)
+            changes = {name: Append(added) for name, added in additions.rows.items()}
+            run_log = _run_log(store, day, earlier.union(consumed), additions.apps)
+            store.commit({**changes, CONSUMED: Append(consumed), RUN_LOG: Replace(run_log)})
     return store.read(RUN_LOG)
 
 
-def _log_row(day: date, apps: int, games: DataFrame, added: DataFrame) -> DataFrame:
-    return union_all([games, added.selectExpr("game_id", "true AS is_new")]).selectExpr(
-        f"DATE '{day}' AS run_date",
-        f"{apps}L AS apps",
-        "count_if(is_new) AS inserted",
-        f"{apps} - count_if(is_new) AS skipped",
-        "count(*) AS games_after",
-        "max(game_id) AS last_game_id",
+def _run_log(store: TableStore, day: date, responses: DataFrame, added: DataFrame) -> DataFrame:
+    """The log after a run that leaves ``day`` with these ``responses`` and has ``added`` games."""
+    runs, same_day = store.read(RUN_LOG), F.col("run_date") == day
+    counted = [
+        store.read("games").select("game_id"),
+        added.selectExpr("game_id", "1 AS inserted"),
+        runs.where(same_day).select("inserted"),
+    ]
+    row = union_all(counted).select(
+        F.lit(day).alias("run_date"),
+        responses.selectExpr("count(DISTINCT appid)").scalar().alias("apps"),
+        F.expr("coalesce(sum(inserted), 0) AS inserted"),
+        F.expr("count(game_id) AS games_after"),
+        F.expr("max(game_id) AS last_game_id"),
     )
+    row = row.withColumn("skipped", F.expr("apps - inserted"))
+    return runs.where(~same_day).unionByName(row).coalesce(1)
 
 
 def cascade_delete(

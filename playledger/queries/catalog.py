@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.operators import catalog
 from playledger.operators.frames import union_all
 from playledger.operators.joins import with_names
-from playledger.plans import catalog_load
+from playledger.plans import catalog_load, catalog_merge
 from playledger.queries.workspace import store_over
 from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, Table
 from playledger.sources import responses
@@ -159,3 +159,8 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
         genres="name IN ('Kart', 'Athletics', 'Pinball')",
         games="positive_review_pct IS NULL OR positive_review_pct < 70",
     )
+
+
+def merge_catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge studios and games that were entered twice, and return where each row has gone."""
+    return catalog_merge.merge_duplicates(store_over(spark, folder, catalog_merge.MERGED_TABLES))

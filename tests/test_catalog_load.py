@@ -13,10 +13,11 @@ from playledger.plans.catalog_load import (
     ingest_catalog,
     ingest_catalog_daily,
 )
+from playledger.plans.catalog_merge import MERGED_TABLES, merge_duplicates
 from playledger.schema import DEVELOPERS, WAREHOUSE
 from playledger.sources.tables import small_table
-from tests.compare import in_any_order
-from tests.samples import details, frame, review
+from tests.compare import in_any_order, plain
+from tests.samples import details, frame, review, write_tables
 
 DAY = 86_400
 
@@ -89,6 +90,54 @@ def test_daily_runs_resume_after_a_stop(spark, store, logs, stop_at_commit):
     assert sorted(games.collect()) == [(6, "Gamma", Decimal("66.67")), (7, "Foxtrot", None)]
 
 
+@pytest.mark.parametrize("later", ["true", "response_id > 2"], ids=["whole log", "only the rest"])
+def test_responses_that_land_after_their_days_run_reopen_it(store, logs, later):
+    all_details, reviews = logs
+    early = ingest_catalog_daily(store, all_details.where("response_id <= 2"), reviews)
+    assert early.collect() == [(date(2026, 2, 2), 2, 0, 2, 5, 5)]
+    runs = ingest_catalog_daily(store, all_details.where(later), reviews)
+    expected = [(date(2026, 2, 2), 4, 1, 3, 6, 6), (date(2026, 2, 3), 2, 1, 1, 7, 7)]
+    assert sorted(runs.collect()) == expected
+
+    straggler = frame(store.spark, "app_details", [details(7, 800, name="Straggler")])
+    runs = ingest_catalog_daily(store, straggler, reviews)
+    assert sorted(runs.collect()) == [(date(2026, 2, 2), 5, 2, 3, 8, 8), expected[1]]
+
+
+def test_duplicates_are_merged_together_or_not_at_all_and_only_once(spark, tmp_path, stop_at_commit):
+    sale = (1, 1, "2024-01-01", 1)
+    tables = {
+        "publishers": [(1, "Éclair"), (2, " éCLAIR "), (3, "Éclair\t"), (4, "unknown "), (5, "Unknown")],
+        "developers": [(7, "Dune"), (8, "DUNE")],
+        "games": [(1, None, "Go", 2, 8), (2, None, "go ", 1, 9), (3, None, "Go", 3, 7)]
+        + [(4, None, "Go", 4), (5, None, "Go", 5), (6, None, "Go", 99), (7, None, "Go", 99)],
+        "game_genres": [(1, 1), (2, 1), (2, 3), (50, 1)],
+        "game_sales": [(1, 1, *sale, "1"), (2, 2, *sale, "2"), (3, 5, *sale, "4"), (4, 50, *sale, "8")],
+    }
+    store = TableStore(spark, tmp_path / "store")
+    store.adopt(write_tables(tmp_path, tables), MERGED_TABLES)
+    with pytest.raises(stop_at_commit()):
+        merge_duplicates(store)
+    assert TableStore(spark, store.root).read("publishers").count() == 5
+
+    merged = [row for row in sorted(plain(merge_duplicates(store))) if row[3] > 1]
+    assert merged == [
+        *(("developers", member, 7, 2, 2, 3) for member in (7, 8)),
+        *(("games", member, 1, 2, 2, 3) for member in (1, 2)),
+        *(("publishers", member, 1, 2, 2, 3) for member in (1, 2)),
+        *(("publishers", member, 4, 2, 1, 4) for member in (4, 5)),
+    ]
+    after = {name: in_any_order(store.read(name).collect()) for name in store.table_names}
+    assert [(game[0], *game[3:5]) for game in after["games"]][:4] == [
+        (1, 1, 7), (3, 3, 7), (4, 4, None), (5, 4, None)
+    ]
+    assert after["game_genres"] == [(1, 1), (1, 3), (50, 1)]
+    assert [row[:2] for row in after["game_sales"]] == [(1, 1), (2, 1), (3, 5), (4, 50)]
+    assert len(after["retired_ids"]) == 4
+    merge_duplicates(store)
+    assert {name: in_any_order(store.read(name).collect()) for name in after} == after
+
+
 def test_new_members_take_their_other_columns_from_the_first_offer(spark, small):
     offers = [(3, "Reed", "Later"), (2, "Reed", "First"), (1, "Dune", "Ignored"), (4, "Moss", None)]
     offers = small_table(spark, offers, "seen int, name string, country string")
