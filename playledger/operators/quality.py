@@ -62,7 +62,7 @@ def sales_load_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def _row_rules(table: Table) -> Iterator[tuple[str, str, str]]:
+def row_rules(table: Table) -> Iterator[tuple[str, str, str]]:
     """A table's rules as column, rule name and the SQL condition of a violation."""
     for field in table.fields:
         if field.required:
@@ -82,7 +82,7 @@ def check_row_constraints(tables: Tables) -> DataFrame:
     def counts(name: str) -> DataFrame:
         rules = [
             f"('{column}', '{rule}', count(*), count_if({violation}))"
-            for column, rule, violation in _row_rules(TABLES[name])
+            for column, rule, violation in row_rules(TABLES[name])
         ]
         return (
             tables[name]

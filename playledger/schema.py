@@ -33,12 +33,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first ``key_width`` columns identify a row."""
+    """A table whose first ``key_width`` columns identify a row. A database also gets ``indexes``."""
 
     name: str
     fields: tuple[Field, ...]
     key_width: int = 1
     comment: str | None = None
+    indexes: tuple[tuple[str, ...], ...] = ()
 
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
@@ -139,6 +140,7 @@ GAMES = Table(
         Field("is_indie", "boolean", default="false"),
         Field("created_at", "timestamp_ntz", default="localtimestamp()"),
     ),
+    indexes=(("publisher_id",), ("developer_id",), ("release_date",)),
 )
 
 GAME_GENRES = Table(
@@ -162,6 +164,13 @@ GAME_SALES = Table(
         Field("revenue_usd", "decimal(14,2)", required=True, non_negative=True),
     ),
     comment="Sales in gross US dollars, meant to be one row per game, platform, country and month",
+    indexes=(
+        ("game_id",),
+        ("platform_id",),
+        ("country_id",),
+        ("sale_date",),
+        ("sale_date", "game_id"),
+    ),
 )
 
 SALES_FEED = Table(

@@ -93,12 +93,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = new_folder(rows.sparkSession)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()

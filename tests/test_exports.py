@@ -8,11 +8,12 @@ from urllib.parse import urlsplit
 import duckdb
 import pytest
 
-from playledger import TableStore
+from playledger import TableStore, read_star
+from playledger.plans.database_load import load_constrained_database
 from playledger.plans.setup import restore_from_dump
 from playledger.queries.workspace import trial_database
 from playledger.schema import WAREHOUSE
-from playledger.sources import jdbc, portable
+from playledger.sources import dump_reader, jdbc, portable
 from playledger.sources.dump import dump_statements, export_insert_dump
 from playledger.sources.dump_reader import MalformedDumpError
 from tests.compare import connect, in_any_order, rows_of
@@ -157,6 +158,24 @@ def test_a_damaged_dump_is_refused_and_changes_nothing(spark, store, small_dump,
     assert TableStore(spark, store.root).folders("publishers") == folders
 
 
+@pytest.mark.parametrize("quotes, complaint", [(1, "never closed"), (2, "runs on")])
+def test_stray_quotes_are_reported_before_any_pieces_are_gathered(
+    store, tmp_path, monkeypatch, quotes, complaint
+):
+    # Deliberately damaged: the first statement, and perhaps the last, lacks a closing quote.
+    sound = "INSERT INTO genres (genre_id, name) VALUES\n(1, 'Action');\n"
+    damaged = sound.replace("n')", "n)")
+    (tmp_path / "large.sql").write_text(damaged + sound * 20_000 + damaged * (quotes - 1))
+    monkeypatch.setattr(dump_reader, "_MAX_REJOINED_BYTES", 100_000)
+    with pytest.raises(MalformedDumpError, match=complaint):
+        restore_from_dump(store, tmp_path / "large.sql")
+
+
+def test_a_dump_shuffles_its_rows_once(spark, data_dir, capsys):
+    dump_statements(read_star(spark, str(data_dir / "sf0.001"))).explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+
+
 @pytest.mark.parametrize("file_format", portable.FORMATS)
 def test_a_snapshot_replaces_the_one_before_and_loses_nothing(
     spark, small, awkward, tmp_path, file_format
@@ -188,3 +207,30 @@ def test_a_database_copy_is_exact_even_if_a_task_inserts_twice(spark, small, awk
         assert_same_tables(jdbc.read_jdbc_star(spark, database), awkward)
         chosen = jdbc.scan_table(spark, database, "game_sales", ["units_sold"])
         assert (chosen.columns, chosen.rdd.getNumPartitions()) == (["units_sold"], 4)
+
+
+def test_keys_checks_and_limits_survive_every_load(spark, small, awkward, tmp_path):
+    refused = [
+        "INSERT INTO genres VALUES (1, 'Again')",
+        "INSERT INTO genres VALUES (99, NULL)",
+        "INSERT INTO countries VALUES (99, 'Far', 'TOO LONG', NULL)",
+        "INSERT INTO game_sales VALUES (99, 1, 1, 1, '2024-01-01', -1, 0)",
+        "INSERT INTO game_sales VALUES (99, 77, 1, 1, '2024-01-01', 1, 0)",
+    ]
+    quarantine = TableStore(spark, tmp_path)
+    repeated = awkward.replace(game_genres=awkward.game_genres.union(awkward.game_genres))
+    with trial_database(spark) as database:
+        load_constrained_database(repeated, database, quarantine)
+        jdbc.write_jdbc_tables(small, database)
+        assert_same_tables(jdbc.read_jdbc_star(spark, database), small)
+        for statement in refused:
+            with pytest.raises(Exception, match="java.sql|DerbySQLIntegrity"):
+                database.execute(spark, statement)
+        database.execute(spark, "DROP INDEX game_sales_by_sale_date_game_id")
+
+    def reasons(table, condition):
+        return {row.reasons for row in quarantine.read(table).where(condition).collect()}
+
+    assert reasons("games", "game_id = 15") == {"publisher_id:foreign_key"}
+    assert reasons("game_genres", "game_id = 1 AND genre_id = 2") == {"repeated"}
+    assert all("game_id:foreign_key" in found for found in reasons("game_sales", "game_id = 15"))
