@@ -10,7 +10,7 @@ from playledger.plans.catalog_load import CATALOG_TABLES
 from playledger.queries.workspace import empty_store, store_over
 from playledger.sources.store import TableStore
 from playledger.sources.tables import read_table, stream_table
-from playledger.streaming import catalog, reviews, sales
+from playledger.streaming import catalog, corrections, reviews, sales
 
 
 def _streamed_sales(spark: SparkSession, folder: str, *summaries: sales.Summary) -> TableStore:
@@ -37,6 +37,17 @@ def stream_top_games(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed_sales(spark, folder, sales.TOP_GAMES).read(sales.TOP_GAMES.table)
 
 
+def stream_sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into one row per game, platform, country and month, and return those rows."""
+    store = store_over(spark, folder, SALE_DIMENSIONS)
+    feed = stream_table(spark, folder, "sales_feed")
+    corrections.stream_corrections(store, feed).awaitTermination()
+    return store.read("game_sales").selectExpr(
+        *("game_id", "platform_id", "country_id", "month", "sale_id AS line_id"),
+        *("sale_date", "units_sold", "revenue_usd", "superseded_lines"),
+    )
+
+
 def stream_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream details responses into the catalog, and return the games that they added."""
     store = store_over(spark, folder, CATALOG_TABLES)
@@ -59,7 +70,7 @@ def stream_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     store = empty_store(spark)
     responses = stream_table(spark, folder, "app_reviews")
     reviews.stream_review_scores(store, responses).awaitTermination()
-    return reviews.score_changes(store.read(reviews.SCORES), read_table(spark, folder, "games"))
+    return reviews.score_changes(reviews.current_scores(store), read_table(spark, folder, "games"))
 
 
 def stream_pair_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.operators.catalog import latest_per_app, scored_reviews
 from playledger.operators.frames import union_all
-from playledger.operators.joins import lookup
-from playledger.session import shuffle_partitions
+from playledger.operators.joins import join_many, lookup
 from playledger.sources.responses import ANSWERED, parse_review_summaries
 from playledger.sources.scratch import Scratch
 from playledger.sources.store import Append, Change, Layout, TableStore
@@ -42,18 +41,20 @@ def stream_review_scores(
 ) -> StreamingQuery:
     """Keep a table of each app's latest scored response. A late, older one changes nothing.
 
-    The table is split by a hash of the app id, and a batch rewrites the shards that it touches.
+    A batch writes one row for each app that it has a score for, and reads nothing stored.
+    ``current_scores`` resolves those rows, and the periodic merge drops the superseded ones.
     """
-    shard = f"pmod(xxhash64(appid), {shuffle_partitions(store.spark)})"
-    store.declare(SCORES, _SCORES_DDL, Layout("shard", shard, ("appid",)))
+    store.declare(SCORES, _SCORES_DDL)
 
     def upsert(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        scored = scratch.materialize(scored_reviews(parse_review_summaries(batch)))
-        folders = store.folders_for(SCORES, scored)
-        latest = latest_per_app(store.read(SCORES, folders).unionByName(scored))
-        return {SCORES: Append(latest, instead_of=folders)}
+        return {SCORES: Append(latest_per_app(scored_reviews(parse_review_summaries(batch))))}
 
-    return start_stream("review_scores", reviews, store, upsert, interval)
+    return start_stream("review_scores", reviews, store, upsert, interval, {SCORES: latest_per_app})
+
+
+def current_scores(store: TableStore) -> DataFrame:
+    """One row for each app, from the latest scored response that has arrived."""
+    return latest_per_app(store.read(SCORES))
 
 
 def score_changes(scores: DataFrame, games: DataFrame) -> DataFrame:
@@ -85,11 +86,12 @@ def _stored_near(store: TableStore, arrived: DataFrame) -> DataFrame:
     return lookup(stored, arrived.select("appid").distinct(), "appid", "left_semi", "response_id")
 
 
-def _new_pairs(responses: DataFrame) -> DataFrame:
+def _new_pairs(responses: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs among ``responses`` in which at least one side ``is_new``.
 
     Time is cut into slots as long as the window and made part of the join key. A response then
-    meets only those of two slots, however often its app is asked for, and a burst is salted.
+    meets only those of two slots, however often its app is asked for. A burst on either side is
+    spread over tasks.
     """
     slot = f"micros DIV {_WINDOW}"
     details = responses.where("NOT is_review").selectExpr(
@@ -101,7 +103,7 @@ def _new_pairs(responses: DataFrame) -> DataFrame:
     )
     reviews = responses.where("is_review").withColumn("slot", F.expr(slot))
     return (
-        lookup(details, reviews, ["appid", "slot"], spread_by="details_id")
+        join_many(details, reviews, ["appid", "slot"], scratch)
         .where(f"(is_new OR details_are_new) AND micros - asked BETWEEN 0 AND {_WINDOW}")
         .selectExpr(
             "details_id",
@@ -133,8 +135,11 @@ def stream_response_pairs(
         arrived = scratch.materialize(_pairing_keys(batch))
         stored = _stored_near(store, arrived)
         new = arrived.join(stored, ["is_review", "response_id"], "left_anti")
-        both = union_all([new.withColumn("is_new", F.lit(True)), stored])
-        return {_RESPONSES: Append(new), PAIRS: Append(_new_pairs(both))}
+        both = scratch.materialize(union_all([new.withColumn("is_new", F.lit(True)), stored]))
+        return {
+            _RESPONSES: Append(both.where("is_new").drop("is_new")),
+            PAIRS: Append(_new_pairs(both, scratch)),
+        }
 
     return start_stream("response_pairs", source, store, pair, interval)
 

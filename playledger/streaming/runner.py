@@ -17,6 +17,8 @@ from playledger.sources.scratch import Scratch
 from playledger.sources.store import Append, Change, TableStore
 
 BatchJob = Callable[[DataFrame, Scratch], Mapping[str, Change]]
+# For a table to which batches append changes, how to reduce its rows to the current ones.
+Folds = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 # Every batch adds small folders. Those of this many batches are merged, so each row is copied once.
 MERGE_EVERY = 100
@@ -26,17 +28,23 @@ def _all_folders(store: TableStore) -> set[str]:
     return {folder for table in store.table_names for folder in store.folders(table)}
 
 
-def _merge_new_folders(store: TableStore, settled: set[str]) -> None:
+def _merge_new_folders(store: TableStore, settled: set[str], folds: Folds) -> None:
     changes = {}
     for table in store.table_names:
-        folders = [folder for folder in store.folders(table) if folder not in settled]
+        folders = [f for f in store.folders(table) if table in folds or f not in settled]
         if len(folders) > 1:
-            changes[table] = Append(store.read(table, folders), instead_of=folders)
+            rows = store.read(table, folders)
+            changes[table] = Append(folds[table](rows) if table in folds else rows, folders)
     store.commit(changes)
 
 
 def start_stream(
-    name: str, source: DataFrame, store: TableStore, job: BatchJob, interval: str | None = None
+    name: str,
+    source: DataFrame,
+    store: TableStore,
+    job: BatchJob,
+    interval: str | None = None,
+    folds: Folds | None = None,
 ) -> StreamingQuery:
     """Commit the changes that ``job`` returns for each micro-batch of ``source``.
 
@@ -54,7 +62,7 @@ def start_stream(
             with Scratch(store.spark) as scratch:
                 store.commit(job(batch, scratch), {note: batch_number})
         if (batch_number + 1) % MERGE_EVERY == 0:
-            _merge_new_folders(store, settled)
+            _merge_new_folders(store, settled, folds or {})
             settled.update(_all_folders(store))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

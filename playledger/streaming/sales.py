@@ -1,7 +1,7 @@
 """Load the sales feed continuously, and keep summaries of it up to date in the same commits.
 
-A batch writes only its own lines and the small summaries. Of the stored lines it reads the months
-around its own, and shuffles just those of the games that it has sales for.
+Of the stored lines a batch reads only ids, to recognize repeats. A summary never reads them: it
+merges the batch into totals of its own, whose size follows the catalog and not the feed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.arithmetic import sum_money
-from playledger.operators.feed import accepted_lines, rejected_lines, screen_feed
+from playledger.operators.feed import accepted_lines, as_new_fact, rejected_lines, screen_feed
 from playledger.operators.frames import union_all
-from playledger.operators.joins import lookup, with_names
-from playledger.operators.rollups import SALE_QUARTER, sales_totals
-from playledger.sources.layout import BY_SALE_MONTH
+from playledger.operators.joins import broadcast_if_small, lookup, with_names
+from playledger.operators.rollups import SALE_MONTH, SALE_QUARTER, sales_totals
+from playledger.schema import SALE_VALUES
 from playledger.sources.scratch import Scratch
-from playledger.sources.store import Append, Change, Replace, TableStore
+from playledger.sources.store import BY_SALE_MONTH, Append, Change, Layout, Replace, TableStore
 from playledger.streaming.runner import start_stream
 
 LINES = "streamed_sales"
@@ -34,17 +34,37 @@ _LINES_DDL = f"{_LINE}, units_sold int, revenue_usd decimal(14,2)"
 _REJECTED_DDL = f"{_LINE}, units_sold bigint, revenue_usd decimal(18,2), reasons string"
 _SUMMARIES_NOTE = "sales_summaries"
 
+_SOLD_GAMES = "streamed_sold_games"
+_SOLD_GAMES_DDL = "platform_id bigint, game_id bigint, quarter date"
+_GAME_MONTHS = "streamed_game_months"
+_GAME_MONTHS_DDL = (
+    "game_id bigint, month date, units_sold bigint, revenue_usd decimal(24,2), sale_rows bigint"
+)
+
+Update = Callable[[TableStore, DataFrame, Scratch], dict[str, Change]]
+
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored table. ``update`` gives its next content from the store and the new lines."""
+    """A stored table. ``update`` gives the changes that new lines make to it and to its totals."""
 
     table: str
     ddl: str
-    update: Callable[[TableStore, DataFrame], DataFrame]
+    update: Update
+
+
+def declare_lines(store: TableStore) -> None:
+    store.declare(LINES, _LINES_DDL, replace(BY_SALE_MONTH, sort_by=("line_id",)))
+    store.declare(REJECTED, _REJECTED_DDL)
+
 
+def line_changes(screened: DataFrame) -> dict[str, Change]:
+    """Store each screened line, as loaded or as rejected."""
+    rejected = rejected_lines(screened).select("line_id", *SALE_VALUES, "reasons")
+    return {LINES: Append(accepted_lines(screened)), REJECTED: Append(rejected)}
 
-def _unseen(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
+
+def unseen_lines(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines that no earlier batch has loaded or rejected.
 
     A repeated line equals the first in all columns, so it can only be in the folder of its own
@@ -66,21 +86,21 @@ def _shifted_months(start: str, steps: range) -> str:
     return f"explode(array({', '.join(f'add_months({start}, {step})' for step in steps)}))"
 
 
-def _earlier_lines(store: TableStore, lines: DataFrame, months: str) -> DataFrame:
-    """The stored lines of the games in ``lines``, from the given months around those lines."""
-    folders = store.folders_for(LINES, lines.selectExpr(f"{months} AS sale_date"))
-    games = lines.select("game_id").distinct()
-    return lookup(store.read(LINES, folders), games, "game_id", "left_semi", spread_by="line_id")
-
-
-def _update_platform_performance(store: TableStore, lines: DataFrame) -> DataFrame:
+def _update_platform_performance(
+    store: TableStore, lines: DataFrame, scratch: Scratch
+) -> dict[str, Change]:
     """Add the lines' amounts, and count a game where it is new to its platform and quarter."""
-    keys = ["platform_id", "game_id", SALE_QUARTER]
-    earlier = _earlier_lines(store, lines, _shifted_months("trunc(sale_date, 'quarter')", range(3)))
-    counted = earlier.selectExpr(*keys, "true AS counted").distinct()
-    games = sales_totals(lines, *keys).join(counted, ["platform_id", "game_id", "quarter"], "left")
+    key = ["platform_id", "game_id", "quarter"]
+    store.declare(_SOLD_GAMES, _SOLD_GAMES_DDL, Layout("in_quarter", "quarter", ("game_id",)))
+    games = scratch.materialize(sales_totals(lines, *key[:2], SALE_QUARTER))
+    sold = store.read(_SOLD_GAMES, store.folders_for(_SOLD_GAMES, games))
+    counted = sold.join(broadcast_if_small(games.select(key)), key, "left_semi")
+    first_sold = games.select(key).join(counted, key, "left_anti")
     totals = sales_totals(
-        games, "platform_id", "quarter", also=["count_if(counted IS NULL) AS games"]
+        union_all([games, first_sold.withColumn("is_first", F.lit(True))]),
+        "platform_id",
+        "quarter",
+        also=["count(is_first) AS games"],
     )
     added = with_names(totals, store.star(), "platform").selectExpr(
         "platform",
@@ -89,7 +109,7 @@ def _update_platform_performance(store: TableStore, lines: DataFrame) -> DataFra
         "revenue_usd AS revenue",
         "games AS distinct_games_sold",
     )
-    return (
+    performance = (
         union_all([store.read(PLATFORM_PERFORMANCE.table), added])
         .groupBy("platform", "quarter")
         .agg(
@@ -98,17 +118,24 @@ def _update_platform_performance(store: TableStore, lines: DataFrame) -> DataFra
             F.expr("sum(distinct_games_sold) AS distinct_games_sold"),
         )
     )
+    return {PLATFORM_PERFORMANCE.table: Replace(performance), _SOLD_GAMES: Append(first_sold)}
 
 
-def _update_top_games(store: TableStore, lines: DataFrame) -> DataFrame:
+def _update_top_games(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str, Change]:
     """Redraw the charts. Revenue only grows, so only a game with new lines can enter one."""
-    month, entry = "trunc(sale_date, 'month')", ["period_start", "game_id"]
-    nearby = _shifted_months(month, range(1 - CHART_MONTHS, CHART_MONTHS))
-    periods = _shifted_months(month, range(1 - CHART_MONTHS, 1))
-    both = union_all(
-        [lines.withColumn("is_new", F.lit(True)), _earlier_lines(store, lines, nearby)]
+    store.declare(_GAME_MONTHS, _GAME_MONTHS_DDL, Layout("in_month", "month", ("game_id",)))
+    added = scratch.materialize(sales_totals(lines, "game_id", SALE_MONTH))
+    touched = store.folders_for(_GAME_MONTHS, added)
+    merged = sales_totals(store.read(_GAME_MONTHS, touched).unionByName(added), "game_id", "month")
+
+    entry, reach = ["period_start", "game_id"], range(1 - CHART_MONTHS, CHART_MONTHS)
+    nearby = added.selectExpr(f"{_shifted_months('month', reach)} AS month")
+    earlier = store.read(_GAME_MONTHS, store.folders_for(_GAME_MONTHS, nearby)).join(
+        broadcast_if_small(added.select("game_id")), "game_id", "left_semi"
+    )
+    in_periods = union_all([added.withColumn("is_new", F.lit(True)), earlier]).selectExpr(
+        "*", f"{_shifted_months('month', reach[:CHART_MONTHS])} AS period_start"
     )
-    in_periods = both.selectExpr("*", f"{periods} AS period_start")
     changed = (
         sales_totals(in_periods, *entry, also=["bool_or(is_new) AS changed"])
         .where("changed")
@@ -125,11 +152,12 @@ def _update_top_games(store: TableStore, lines: DataFrame) -> DataFrame:
         .groupBy(entry)
         .agg(*(F.max(total).alias(total) for total in ("total_units", "total_revenue")))
     )
-    # A chart is short and there is at most one for each calendar month.
-    charts = F.broadcast(leaders(candidates)).join(store.read("games"), "game_id")
-    return charts.select(
-        "period_start", "position", "game_id", "title", "total_units", "total_revenue"
+    charts = (
+        broadcast_if_small(scratch.materialize(leaders(candidates)))
+        .join(store.read("games"), "game_id")
+        .select("period_start", "position", "game_id", "title", "total_units", "total_revenue")
     )
+    return {TOP_GAMES.table: Replace(charts), _GAME_MONTHS: Append(merged, instead_of=touched)}
 
 
 PLATFORM_PERFORMANCE = Summary(
@@ -146,32 +174,47 @@ TOP_GAMES = Summary(
 )
 
 
+def _fact_extender(fact: DataFrame) -> Update:
+    """An update that appends lines as sales. It counts ids on, so no batch has to read the fact."""
+    (last_id,) = fact.selectExpr("coalesce(max(sale_id), 0)").first()
+
+    def extend(store: TableStore, lines: DataFrame, scratch: Scratch) -> dict[str, Change]:
+        nonlocal last_id
+        sales = as_new_fact(lines).withColumn("sale_id", F.col("sale_id") + last_id)
+        last_id += lines.count()
+        return {"game_sales": Append(sales)}
+
+    return extend
+
+
 def stream_sales(
     store: TableStore,
     feed: DataFrame,
     summaries: Sequence[Summary] = (PLATFORM_PERFORMANCE, TOP_GAMES),
     interval: str | None = None,
+    into_fact: bool = False,
 ) -> StreamingQuery:
     """Store each line of the streaming ``feed`` once, as loaded or as rejected.
 
     Lines are checked against the store's dimensions. A summary has to see every loaded line, so
-    ``summaries`` cannot change once the stream has stored a batch.
+    ``summaries`` cannot change once the stream has stored a batch. With ``into_fact``, the same
+    commits also add the loaded lines to ``game_sales`` under its next ids, so that reports see them.
     """
     names = sorted(summary.table for summary in summaries)
     if store.notes.setdefault(_SUMMARIES_NOTE, names) != names:
         raise ValueError(f"this stream keeps the summaries {store.notes[_SUMMARIES_NOTE]}")
-    store.declare(LINES, _LINES_DDL, replace(BY_SALE_MONTH, sort_by=("line_id",)))
-    store.declare(REJECTED, _REJECTED_DDL)
+    declare_lines(store)
     for summary in summaries:
         store.declare(summary.table, summary.ddl)
+    updates = [summary.update for summary in summaries]
+    if into_fact:
+        updates.append(_fact_extender(store.read("game_sales")))
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Change]:
-        screened = screen_feed(_unseen(store, batch, scratch), store.star(), scratch)
-        lines = accepted_lines(screened)
-        return {
-            LINES: Append(lines),
-            REJECTED: Append(rejected_lines(screened).drop("deliveries")),
-            **{summary.table: Replace(summary.update(store, lines)) for summary in summaries},
-        }
+        screened = screen_feed(unseen_lines(store, batch, scratch), store.star(), scratch)
+        lines, changes = accepted_lines(screened), line_changes(screened)
+        for update in updates:
+            changes |= update(store, lines, scratch)
+        return changes
 
     return start_stream("sales", feed.drop("reported_at"), store, load, interval)

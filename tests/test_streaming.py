@@ -1,6 +1,7 @@
 """Streams fed in small files, out of order and with a stop, must end up where one batch would."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +14,9 @@ from playledger.queries import streams
 from playledger.queries.plain_sql import statement
 from playledger.schema import WAREHOUSE
 from playledger.sources.tables import read_table, stream_table
-from playledger.streaming import catalog, reviews, runner, sales
+from playledger.streaming import catalog, corrections, reviews, runner, sales
 from tests.compare import assert_matches_sql, connect
-from tests.samples import AWKWARD, BIG, details, write_file, write_tables
+from tests.samples import AWKWARD, BIG, details, review, write_file, write_tables
 
 LOADED_GAMES = f"""
     SELECT appid AS store_appid, response_id, title, publisher, developer,
@@ -94,9 +95,65 @@ def test_a_backlog_of_many_lines_is_worked_off_file_by_file(spark, data_dir, tmp
         sales.stream_sales(TableStore(spark, store.root), feed, [sales.TOP_GAMES])
 
 
+def test_summaries_read_only_the_ids_of_stored_lines(spark, data_dir, tmp_path, monkeypatch):
+    folder, read = str(data_dir / "sf0.001"), TableStore.read
+    read_table(spark, folder, "sales_feed").repartition(8).write.parquet(
+        f"{tmp_path}/sales_feed.parquet"
+    )
+
+    def read_no_line_values(store, name, folders=None):
+        rows = read(store, name, folders)
+        return rows.select("line_id") if name == sales.LINES else rows
+
+    monkeypatch.setattr(TableStore, "read", read_no_line_values)
+    store = TableStore(spark, tmp_path / "store")
+    store.adopt(folder, SALE_DIMENSIONS)
+    query = sales.stream_sales(store, stream_table(spark, str(tmp_path), "sales_feed", batch_bytes=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 7
+    charts, totals = (store.read(s.table) for s in (sales.TOP_GAMES, sales.PLATFORM_PERFORMANCE))
+    assert_matches_sql(charts, connect(folder), statement("stream_top_games"))
+    assert_matches_sql(totals, connect(folder), statement("stream_platform_performance"))
+
+
+def test_streamed_lines_reach_the_fact_under_its_next_ids(run_in_steps, awkward_folder):
+    start = partial(sales.stream_sales, summaries=(), into_fact=True)
+    last_given = max(row[0] for row in AWKWARD["game_sales"])
+    added = run_in_steps(start, shuffled("sales_feed")).star().game_sales.where(f"sale_id > {last_given}")
+    expected = f"SELECT * EXCLUDE (line_id) FROM ({statement('sound_lines')})"
+    assert_matches_sql(added.drop("sale_id"), connect(awkward_folder), expected)
+    ids = sorted(row.sale_id - last_given for row in added.collect())
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_corrections_keep_one_row_per_cell_in_any_order(run_in_steps, store, tmp_path):
+    folder = write_tables(tmp_path / "given", {**AWKWARD, "game_sales": []})
+    streamed = run_in_steps(corrections.stream_corrections, shuffled("sales_feed"), folder)
+    cells = streamed.read("game_sales").withColumnRenamed("sale_id", "line_id").drop("reported_at")
+    assert_matches_sql(cells, connect(folder), statement("stream_sales_corrections"))
+    rejected = f"SELECT * EXCLUDE (deliveries) FROM ({statement('quarantine_sales_feed')})"
+    assert_matches_sql(streamed.read(sales.REJECTED), connect(folder), rejected)
+    with pytest.raises(ValueError, match="without sales"):
+        corrections.stream_corrections(store, stream_table(store.spark, folder, "sales_feed"))
+
+
+def test_score_rows_written_follow_the_batch_and_are_folded_later(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 6)
+    for batch in range(8):
+        rows = [review(100 * batch + n, 5 * batch + n, batch, batch, 10) for n in range(10)]
+        write_file(tmp_path / "app_reviews.parquet" / f"{batch}.parquet", "app_reviews", rows)
+        store = TableStore(spark, tmp_path / "store")
+        responses = stream_table(spark, str(tmp_path), "app_reviews")
+        reviews.stream_review_scores(store, responses).awaitTermination()
+    written = [store.read(reviews.SCORES, [f]).count() for f in store.folders(reviews.SCORES)]
+    assert written == [35, 10, 10]
+    scores = reviews.current_scores(store).select("appid", "positive_review_pct").collect()
+    assert sorted(scores) == [(appid, 10 * min(appid // 5, 7)) for appid in range(45)]
+
+
 def test_review_scores(run_in_steps, awkward_folder):
     store = run_in_steps(reviews.stream_review_scores, shuffled("app_reviews"))
-    result = reviews.score_changes(store.read(reviews.SCORES), store.read("games"))
+    result = reviews.score_changes(reviews.current_scores(store), store.read("games"))
     assert_matches_sql(result, connect(awkward_folder), statement("stream_review_scores"))
 
 
