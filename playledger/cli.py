@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import quality
 from playledger.operators.calendars import Calendar
-from playledger.plans import catalog_load, dashboard, end_to_end, publish, sales_load, setup
+from playledger.plans import (
+    catalog_load,
+    catalog_merge,
+    dashboard,
+    database_load,
+    end_to_end,
+    publish,
+    sales_load,
+    setup,
+)
 from playledger.queries import ready_made_queries
 from playledger.schema import WAREHOUSE
 from playledger.session import build_session
@@ -18,7 +27,7 @@ from playledger.sources import dump, jdbc, layout, portable
 from playledger.sources.store import TableStore
 from playledger.sources.tables import read_star, read_table, stream_table
 from playledger.star import Star
-from playledger.streaming import catalog, reviews, sales
+from playledger.streaming import catalog, corrections, reviews, sales
 
 _SHOWN_ROWS = 100
 
@@ -31,7 +40,9 @@ _OPTIONS = {
     "source": {"required": True, "help": "dump file or folder"},
     "url": {"required": True, "help": "JDBC URL of the database"},
     "lists": {"help": "folder with platforms, countries and genres; else the built-in lists"},
-    "database": {"help": "also create the tables in this database of Spark's catalog"},
+    "database": {"help": "give the tables and views lasting names in this catalog database"},
+    "weights": {"help": "folder with market_weights; else the built-in weights"},
+    "into_fact": {"action": "store_true", "help": "also add the lines to the fact for reports"},
     "save_to": {"help": "write the result to this new Parquet folder"},
     "genres": {"default": "false", "help": "SQL condition on genres"},
     "games": {"default": "false", "help": "SQL condition on games"},
@@ -57,9 +68,9 @@ def _open(spark: SparkSession, warehouse: str) -> Star:
 
 
 @_command
-def build(spark, tables, output):
+def build(spark, tables, output, database):
     """Run the whole workflow, or resume it."""
-    return end_to_end.build_warehouse(spark, tables, output)
+    return end_to_end.build_warehouse(spark, tables, output, database)
 
 
 @_command
@@ -70,6 +81,14 @@ def create(spark, warehouse, lists, database):
     )
 
 
+@_command
+def first_plan(spark, warehouse, tables, lists, weights):
+    """Take a new warehouse from its starting lists to its first demand plan."""
+    logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
+    given = lists and read_star(spark, lists), weights and read_table(spark, weights, "market_weights")
+    return setup.plan_new_warehouse(TableStore(spark, warehouse), *logs, *given)
+
+
 @_command
 def adopt(spark, warehouse, tables):
     """Start the warehouse from existing Parquet tables, without copying them."""
@@ -102,7 +121,7 @@ def load_catalog(spark, warehouse, tables):
 
 @_command
 def load_catalog_daily(spark, warehouse, tables):
-    """Run the catalog load for each day of responses that has not had its run."""
+    """Run the catalog load for each day that has responses which no run has seen."""
     logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
     runs = catalog_load.ingest_catalog_daily(TableStore(spark, warehouse), *logs)
     return runs.orderBy("run_date")
@@ -143,6 +162,12 @@ def delete(spark, warehouse, genres, games):
     return catalog_load.cascade_delete(TableStore(spark, warehouse), genres, games)
 
 
+@_command
+def merge_duplicates(spark, warehouse):
+    """Merge the studios and games that were entered more than once."""
+    return catalog_merge.merge_duplicates(TableStore(spark, warehouse)).where("group_size > 1")
+
+
 @_command
 def check(spark, warehouse):
     """List the constraints that the warehouse breaks, and exit with status 1 if there are any."""
@@ -162,6 +187,14 @@ def publish_results(spark, warehouse, output):
     return publish.publish_business_results(_open(spark, warehouse), TableStore(spark, output))
 
 
+@_command
+def publish_sql(spark, warehouse, database):
+    """Give the tables and views SQL names that follow every later load."""
+    database = database or "playledger"
+    TableStore(spark, warehouse).publish_as(database)
+    return publish.named_figures(spark, database)
+
+
 @_command
 def refresh_model(spark, warehouse, output, language):
     """Store the tables that a BI tool imports."""
@@ -191,17 +224,31 @@ def export_snapshot(spark, warehouse, output, file_format):
 
 @_command
 def copy_to_database(spark, warehouse, url):
-    """Replace the eight tables of a relational database by the warehouse's."""
+    """Replace the rows of a relational database's eight tables by the warehouse's."""
     database = jdbc.Database(url)
     jdbc.write_jdbc_tables(_open(spark, warehouse), database)
     return quality.table_checksums(jdbc.read_jdbc_star(spark, database))
 
 
 @_command
-def stream_sales(spark, warehouse, tables, interval):
+def load_database(spark, warehouse, url, output):
+    """Refill a database that enforces the keys, setting aside the rows that it would refuse."""
+    star, quarantine = _open(spark, warehouse), TableStore(spark, output)
+    return database_load.load_constrained_database(star, jdbc.Database(url), quarantine)
+
+
+@_command
+def stream_sales(spark, warehouse, tables, interval, into_fact):
     """Load the sales feed as it lands, and keep the platform totals and the charts current."""
     store, feed = TableStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
-    sales.stream_sales(store, feed, interval=interval).awaitTermination()
+    sales.stream_sales(store, feed, interval=interval, into_fact=into_fact).awaitTermination()
+
+
+@_command
+def stream_corrections(spark, warehouse, tables, interval):
+    """Keep the fact at the latest line of each game, platform, country and month."""
+    store, feed = TableStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
+    corrections.stream_corrections(store, feed, interval).awaitTermination()
 
 
 @_command

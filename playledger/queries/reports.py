@@ -1,10 +1,10 @@
-"""The report's pages and single visuals, with nothing selected."""
+"""The report's pages and single visuals, with nothing selected unless they say so."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators import reports
+from playledger.operators import measures, reports
 from playledger.plans import dashboard
 from playledger.queries.workspace import empty_store
 from playledger.sources.tables import read_star
@@ -60,6 +60,16 @@ def report_genre_platform_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.store_genre_platform_matrix(read_star(spark, folder), empty_store(spark))
 
 
+def report_genre_release_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures by genre and release year, under a selection of years, regions and load dates."""
+    selection = {
+        "calendar": "year IN (2024, 2025)",
+        "countries": "region IN ('Old Midlands', 'Dawn Isles')",
+        "games": "date(created_at) <= DATE '2025-06-30'",
+    }
+    return measures.genre_drilldown(read_star(spark, folder), ["release_year"], selection)
+
+
 def report_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The card of all revenue."""
     return dashboard.visual(read_star(spark, folder), "total_revenue")
