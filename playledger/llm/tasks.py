@@ -23,7 +23,7 @@ from playledger.sources.files import Files
 from playledger.sources.scratch import new_folder
 
 # Working arrays take about thirty times the size of the text that they are made from.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _PACKAGE = __name__.partition(".")[0]
 _shipping = Lock()

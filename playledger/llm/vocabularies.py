@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -21,8 +21,9 @@ from playledger.llm.words import Runs, as_list, bounds_of, split_words
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_WORDS = 500_000
-_REMEMBERED_LENGTH = 16
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 16
+_WORDS_PER_CALL = 128
+_TEXTS_PER_CALL = 16
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # How the byte-level vocabularies in rank files split a text before they merge.
@@ -38,6 +39,31 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
+class _WordMemory:
+    """The ids of the first words met, in flat arrays, which take a third of a dictionary's room."""
+
+    def __init__(self):
+        # The empty word, which no text has, spares the lookup a case for an empty memory.
+        self._words = pa.array([""], pa.large_string())
+        self._hashes, self._rows = np.zeros(1, np.int64), np.zeros(1, np.int32)
+        self.ids = Runs(np.zeros(0, np.int32), np.zeros(2, np.int64))
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's row of ``ids``, or 0 if it is not remembered."""
+        rows = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return rows * pc.equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: Runs) -> None:
+        """Take short words, sorted by hash, while there is room. Frequent ones are met early."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _REMEMBERED_BYTES)
+        if len(taken := short[: _REMEMBERED_WORDS - len(self._words)]):
+            places = np.searchsorted(self._hashes, hashes[taken])
+            self._hashes = np.insert(self._hashes, places, hashes[taken])
+            self._rows = np.insert(self._rows, places, len(self._words) + np.arange(len(taken)))
+            self._words = pa.concat_arrays([self._words, words.take(taken).cast(pa.large_string())])
+            self.ids = Runs.stack([self.ids, ids.take(taken)])
+
+
 class Vocabulary:
     """An encoder with a bounded memory of the words that it has seen.
 
@@ -55,38 +81,36 @@ class Vocabulary:
     ):
         self._word_start = word_start
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._memory = _WordMemory()
         self._splits_at_spaces = splits_at_spaces
         self.fallback_ids = np.fromiter(fallback_ids, np.int32)
 
-    def _packed(self, texts: Iterable[str], per_call: int) -> list[bytes]:
-        calls = map(self._encode, map(list, batched(texts, per_call)))
-        return [array("i", ids).tobytes() for call in calls for ids in call]
+    def _encode_each(self, texts: Sequence[str]) -> Runs:
+        lists = list(self._encode(list(texts)))
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        return Runs(ids, bounds_of(list(map(len, lists))))
+
+    def _encode_new(self, words: Sequence[str]) -> Runs:
+        return self._encode_each([self._word_start + word for word in words])
 
     def encode_words(self, words: Runs, distinct: pa.Array) -> Runs:
         """The ids of each text's words, each word being encoded on its own."""
-        spellings = as_list(distinct)
-        packed = list(map(self._known.get, spellings))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        new = [spellings[place] for place in places]
-        encoded = self._packed((self._word_start + word for word in new), _WORDS_PER_CALL)
-        for place, ids in zip(places, encoded):
-            packed[place] = ids
-        # Frequent words are met early, so a full memory simply takes no more.
-        short = (entry for entry in zip(new, encoded) if len(entry[0]) <= _REMEMBERED_LENGTH)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        return words.expand(_unpacked(packed))
+        hashes = np.fromiter(map(hash, as_list(distinct.cast(pa.large_binary()))), np.int64)
+        order = np.argsort(hashes)
+        rows = self._memory.find(distinct.take(order), hashes[order])
+        known, new = order[rows > 0], order[rows == 0]
+        encoded = map(self._encode_new, batched(as_list(distinct.take(new)), _WORDS_PER_CALL))
+        table = Runs.stack([*encoded, self._memory.ids.take(rows[rows > 0])])
+        self._memory.add(distinct.take(new), hashes[new], table)
+        places = np.argsort(np.concatenate([new, known]))
+        return Runs(places[words.values], words.bounds).expand(table)
 
     def encode_texts(self, texts: pa.Array) -> Runs:
         """Exactly the ids that the vocabulary gives each whole text. Null counts as empty."""
         if self._splits_at_spaces:
             return self.encode_words(*split_words(texts))
-        return _unpacked(self._packed(as_list(texts.fill_null("")), per_call=16))
-
-
-def _unpacked(packed: list[bytes]) -> Runs:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return Runs(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes))
+        calls = batched(as_list(texts.fill_null("")), _TEXTS_PER_CALL)
+        return Runs.stack(list(map(self._encode_each, calls)))
 
 
 def _drops_white_space(tokenizer: tokenizers.Tokenizer) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,10 +47,19 @@ class Runs:
     def where(self, wanted: np.ndarray) -> Runs:
         return Runs(self.values[wanted], bounds_of(self.sums(wanted)))
 
+    def take(self, rows: np.ndarray) -> Runs:
+        lists = pa.LargeListArray.from_arrays(self.bounds, self.values).take(rows)
+        return Runs(lists.values.to_numpy(), lists.offsets.to_numpy())
+
     def expand(self, table: Runs) -> Runs:
         """Replace each value by the list that ``table`` has in that row."""
-        lists = pa.LargeListArray.from_arrays(table.bounds, table.values).take(self.values)
-        return Runs(lists.values.to_numpy(), lists.offsets.to_numpy()[self.bounds])
+        lists = table.take(self.values)
+        return Runs(lists.values, lists.bounds[self.bounds])
+
+    @staticmethod
+    def stack(parts: Sequence[Runs]) -> Runs:
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return Runs(np.concatenate(values), bounds_of(np.concatenate(sizes)))
 
 
 def split_words(texts: pa.Array) -> tuple[Runs, pa.Array]:
