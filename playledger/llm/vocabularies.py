@@ -69,7 +69,7 @@ class Vocabulary:
 
     ``fallback_ids`` stand for raw bytes rather than for whole characters. ``word_start`` is put
     before a single word to encode it as in running text. ``splits_at_spaces`` promises that a
-    text's ids are those of its words, one after another.
+    text's ids are those of its words, one after another, and that a tilde alone is one token.
     """
 
     def __init__(
@@ -91,6 +91,12 @@ class Vocabulary:
         return Runs(ids, bounds_of(list(map(len, lists))))
 
     def _encode_new(self, words: Sequence[str]) -> Runs:
+        # One text of many words is encoded much faster than many texts of one.
+        if self._splits_at_spaces:
+            ids = self._encode_each([f"~ {' ~ '.join(words)} ~"]).values
+            marks = np.flatnonzero(ids == ids[0])
+            if len(marks) == len(words) + 1:
+                return Runs(ids[ids != ids[0]], marks - np.arange(len(marks)))
         return self._encode_each([self._word_start + word for word in words])
 
     def encode_words(self, words: Runs, distinct: pa.Array) -> Runs:
@@ -144,7 +150,7 @@ def _from_tokenizer_file(path: str) -> Vocabulary:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     fragments = (token for token, spelling in enumerate(spellings) if _REPLACEMENT in spelling)
-    if _drops_white_space(tokenizer):
+    if _drops_white_space(tokenizer) and len(encode(["~"])[0]) == 1:
         return Vocabulary(encode, fragments, splits_at_spaces=True)
     return Vocabulary(encode, fragments, word_start=" ")
 
