@@ -74,7 +74,7 @@ class CentroidGraph:
         self._entries = np.unique(np.linspace(0, count - 1, _ENTRY_POINTS).astype(int))
 
     def _walk(self, points: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, ...]:
-        """Row, centroid and squared distance of all that was within reach when it was visited.
+        """Row, centroid and squared distance of the visited centroids that are within reach.
 
         Within reach are a point's ``beam`` nearest so far, and all up to ``ratio`` times as far as
         the nearest. All points follow the links of those together, step by step.
@@ -92,13 +92,16 @@ class CentroidGraph:
             newly = np.full((len(points), places.max() + 1), np.inf, points.dtype)
             newly[rows, places] = distances
             nearest = np.sort(np.hstack([nearest, newly]), axis=1)[:, :beam]
-            close = distances <= np.maximum(nearest[:, -1], ratio * nearest[:, 0])[rows]
+            reach = np.maximum(nearest[:, -1], ratio * nearest[:, 0])
+            close = distances <= reach[rows]
             found.append((rows[close], nodes[close], distances[close]))
-            onward = Runs(nodes[close], np.arange(close.sum() + 1)).expand(self._links)
+            onward = self._links.take(nodes[close])
             pairs = np.repeat(rows[close] * count, onward.sizes) + onward.values
             pairs = np.sort(pairs[~visited[pairs]])
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return tuple(np.concatenate(arrays) for arrays in zip(*found))
+        rows, nodes, distances = map(np.concatenate, zip(*found))
+        close = distances <= reach[rows]
+        return rows[close], nodes[close], distances[close]
 
     def search(self, points: np.ndarray, ratio: float, at_least: int, beam: int) -> Runs:
         """Each point's centroids, nearest first: ``at_least`` some, and all within ``ratio``.

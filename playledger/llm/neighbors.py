@@ -27,7 +27,7 @@ from playledger.llm.centroids import (
 )
 from playledger.llm.tasks import map_partitions, ship_library
 from playledger.llm.words import Runs, bounds_of
-from playledger.operators.joins import lookup
+from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 
@@ -159,11 +159,12 @@ def _best_pairs(
     ids: np.ndarray,
     meetings: Iterable[tuple[np.ndarray, np.ndarray]],
     count: int,
+    floor: np.ndarray | float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, stored row and score of each query's ``count`` best among the rows it meets."""
+    """Query row, stored row and score of each query's ``count`` best that reach its ``floor``."""
     # Matrix products only shortlist, since their last bits depend on the shape of the matrices.
     slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max()
-    floor, found = np.full(len(asked), -np.inf), [(np.empty(0, int), np.empty(0))]
+    floor, found = floor - slack, [(np.empty(0, int), np.empty(0))]
     for queries, rows in meetings:
         for part in chunks(len(queries), len(rows)):
             here = queries[part]
@@ -232,14 +233,14 @@ def _search_cell(queries: pa.Table, postings: pa.Table, space: _Space, count: in
         probing, holding = _rows_by_list(queries), _rows_by_list(postings)
         meetings = ((probing[name], holding[name]) for name in probing if name in holding)
         asked, stored = space.matrix(queries["vector"]), space.matrix(postings["vector"])
-        ids = postings["vec_id"].to_numpy()
-        query, row, score = _best_pairs(asked, stored, ids, meetings, count)
+        ids, floor = postings["vec_id"].to_numpy(), queries["floor"].fill_null(-np.inf).to_numpy()
+        query, row, score = _best_pairs(asked, stored, ids, meetings, count, floor)
     found = postings.select(["vec_id", "digest"]).take(row).append_column("score", pa.array(score))
     return found.add_column(0, "query_id", queries["vec_id"].take(query))
 
 
 def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best entries of each query in each cell that it visits.
+    """Each query's ``count`` best entries in each cell that it visits, down to its ``floor``.
 
     Neighbouring lists form a block, to which a vector travels only once. A block with too many
     entries or queries is cut along that side, and each piece meets all pieces of the other side.
@@ -277,6 +278,24 @@ def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFram
     )
 
 
+def _best_entries(index: VectorIndex, probes: DataFrame, nearest: int, count: int) -> DataFrame:
+    """Each query's ``count`` best entries in its ``lists``.
+
+    The ``nearest`` few lists go first, and set the score that the others have to reach. So a query
+    gets a bounded number of hits back, however many cells it visits.
+    """
+
+    def leading(hits: DataFrame) -> DataFrame:
+        return materialize(_ranked(hits.repartition("query_id").distinct(), "query_id", count))
+
+    near = {"lists": F.slice("lists", 1, nearest), "floor": F.lit(None).cast("double")}
+    early = leading(_search_lists(index, probes.withColumns(near), count))
+    floors = early.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
+    far = probes.withColumn("lists", F.slice("lists", nearest + 1, F.size("lists")))
+    late = _search_lists(index, far.join(broadcast_if_small(floors), "vec_id", "left"), count)
+    return leading(late.unionByName(early.drop("rank")))
+
+
 def nearest_neighbors(
     index: VectorIndex,
     queries: DataFrame,
@@ -303,9 +322,11 @@ def nearest_neighbors(
     at_least = max(_MIN_LISTS, ceil(4 * count * len(graph.centroids) / index.size))
     ratio = probe_ratio or _calibrate(index, sample, count, at_least, target_recall)
 
-    lists = _lists_of(asked, lambda rows: graph.search(space.asked(rows), ratio, at_least, _QUERY_BEAM))
-    hits = _search_lists(index, materialize(asked.withColumn("lists", lists)), count)
-    best = materialize(_ranked(hits.repartition("query_id").distinct(), "query_id", count))
+    def probed(vectors: pa.Array) -> Runs:
+        return graph.search(space.asked(vectors), ratio, at_least, _QUERY_BEAM)
+
+    probes = materialize(asked.withColumn("lists", _lists_of(asked, probed)))
+    best = _best_entries(index, probes, at_least, count)
 
     # Of the rows that hold one vector, only those with the lowest ids can win a tie.
     holders = _ranked(index.members.distinct().withColumn("score", F.lit(0)), "digest", count)
