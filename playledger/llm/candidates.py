@@ -55,16 +55,17 @@ def _key_rows(batch: pa.RecordBatch, make_keys: MakeKeys) -> pa.RecordBatch:
 
 
 def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and owner, those whose key has another owner too."""
-    last: list[pa.RecordBatch] = []
+    """Of rows sorted by key, those whose key has another owner too."""
+    carried: list[pa.RecordBatch] = []
     for batch in batches:
-        batch = pa.concat_batches([*last, batch])
-        keys, owners = batch["key"].to_numpy(), batch["owner"].to_numpy()
-        firsts = np.flatnonzero(~(_equal_neighbors(keys)[0] & _equal_neighbors(owners)[0]))
-        known = np.maximum.reduceat(batch["state"].to_numpy(), firsts) > _UNSEEN
-        shared = known | np.logical_or(*_equal_neighbors(keys[firsts]))
-        yield batch.drop_columns("state").take(firsts[shared])
-        last = [batch[-1:]]
+        batch = pa.concat_batches([*carried, batch])
+        keys, owners, _, states = (column.to_numpy() for column in batch.columns)
+        opens = ~_equal_neighbors(keys)[0]
+        firsts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
+        telling = (states > _UNSEEN) | (owners != owners[firsts][run])
+        yield batch.drop_columns("state").filter(np.logical_or.reduceat(telling, firsts)[run])
+        # The last key may go on in the next batch. Two of its rows tell all that is known of it.
+        carried = [batch.take([firsts[-1], firsts[-1] + telling[firsts[-1] :].argmax()])]
 
 
 def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
@@ -77,7 +78,7 @@ def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
     schema = "key long, owner long, tag int"
     keys = map_text_slices(owned, partial(_key_rows, make_keys=make_keys), f"{schema}, state byte")
     route = F.when(F.col("state") == _SETTLED, F.col("owner")).otherwise(F.col("key"))
-    ordered = keys.repartition(route).sortWithinPartitions("key", "owner")
+    ordered = keys.repartition(route).sortWithinPartitions("key")
     return map_partitions(ordered, _keep_shared, schema)
 
 
