@@ -115,16 +115,18 @@ class Groups:
         self, members: DataFrame, items: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
     ):
         load = F.greatest(F.col("bytes"), F.lit(BLOCK_BYTES // block_texts)).alias("load")
-        loaded = members.join(broadcast_if_small(items.select("owner", load)), "owner")
+        homed = members.withColumn("home", F.expr("min(label) OVER (PARTITION BY owner)"))
+        loaded = homed.join(broadcast_if_small(items.select("owner", load)), "owner")
+        # A group adds nothing if all its members also meet in one with a lower label.
         sizes = loaded.groupBy("label").agg(
-            F.expr("count(*) AS members"),
+            F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) = label) AS needed"),
             F.expr("min(owner) AS anchor"),
             F.expr(f"ceil(sum(load) / {BLOCK_BYTES}) AS blocks"),
         )
-        sizes = sizes.where("members > 1").drop("members")
+        sizes = sizes.where("needed").drop("needed")
         self._items = items.drop("bytes")
         self._members = scratch.materialize(
-            lookup(loaded, sizes, "label", spread_by="owner", keys_like=members)
+            lookup(loaded.drop("home"), sizes, "label", spread_by="owner", keys_like=members)
         )
 
     @property
