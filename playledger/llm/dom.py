@@ -121,9 +121,7 @@ class Page:
             self.nodes.append(Node(self._open[-1], tag, _names(attributes)))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
-        elif tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "input":
             self.nodes.append(Node(self._open[-1], tag))

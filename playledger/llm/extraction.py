@@ -25,7 +25,7 @@ from playledger.llm.tree_model import Forest, TreeModel, fit_tree_model
 from playledger.llm.words import as_list
 
 TRAINING_PAGES = 100
-STARTER_PAGES = 500
+STARTER_PAGES = 800
 THRESHOLD = 0.5
 
 _STATES = _FURNITURE, _FRAME, _CONTENT = range(3)
@@ -97,8 +97,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = THR
     """Add the main ``text`` of each whole ``html``, and the ``confidence`` of its least sure block.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by line feeds. A block exactly at ``threshold`` is kept. Null or empty
-    HTML, and a page without content, give an empty text. Broken markup is read as far as it goes.
+    joined in page order by line feeds. A line break ends a block, and one exactly at ``threshold``
+    is kept. Null or empty HTML, and a page without content, give an empty text. Broken markup is
+    read as far as it goes.
 
     Rows are handled on their own, whatever their id, in one pass without a shuffle. The two columns
     replace any of their names, and all others stay. No rows give none.

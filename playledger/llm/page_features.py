@@ -15,7 +15,8 @@ from playledger.llm.words import bounds_of
 _TAG_GROUPS = {
     "text": TEXT,
     "root": "body",
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "header": "header hgroup",
     "furniture": "nav menu aside footer form dialog",
     "control": "input button select label fieldset legend",
@@ -32,14 +33,17 @@ _GROUP_OF_TAG = {tag: _GROUP[name] for name, tags in _TAG_GROUPS.items() for tag
 # Words that sites commonly use in class names, ids and roles.
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement adverts alert alertdialog author banner breadcrumb breadcrumbs
-    byline comment comments complementary consent contentinfo cookie cookies copyright crumbs dialog
-    disclaimer discussion disqus foot footer gdpr hidden legal links login masthead menu meta modal
-    nav navbar navigation newsletter notice overlay pager pagination paywall popular popup promo
-    rail recommended related replies reply respond responses search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
+    """ad ads adv advert advertisement adverts alert alertdialog aside author banner bottom
+    breadcrumb breadcrumbs byline colophon comment comments complementary consent contentinfo cookie
+    cookies copyright crumbs dialog disclaimer discussion foot footer gdpr hidden legal links login
+    masthead menu meta modal more nav navbar navigation newsletter notice overlay pager pagination
+    paywall popular popup promo rail recommended related replies reply respond responses search
+    secondary share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
+    toolbar topbar trending widget""".split()
 )
 _HEADER_WORDS = frozenset(("head", "header", "top"))
+# A name such as "has-sidebar" tells what an element holds, not what it is.
+_LAYOUT_WORDS = frozenset(("has", "layout", "no", "with"))
 _UNNAMED, _NAMED, _CONTENT, _HEADER, _FURNITURE, _MIXED = range(6)
 
 _CHAR_STEPS = (1, 12, 30, 80, 250, 1000)
@@ -52,7 +56,7 @@ EDGE_KINDS = 3
 @lru_cache(maxsize=4096)
 def _hint(names: tuple[str, ...]) -> int:
     content = not _CONTENT_WORDS.isdisjoint(names)
-    if not _FURNITURE_WORDS.isdisjoint(names):
+    if _LAYOUT_WORDS.isdisjoint(names) and not _FURNITURE_WORDS.isdisjoint(names):
         return _MIXED if content else _FURNITURE
     if not _HEADER_WORDS.isdisjoint(names):
         return _HEADER
@@ -97,15 +101,15 @@ def node_evidence(pages: Sequence[Page]) -> Evidence:
 
     # The landmarks: the likeliest headline, the story around it, and the densest run of paragraphs.
     marked = among("furniture", "control") | (hint >= _FURNITURE)
-    in_header = forest.any_above(among("header") | (hint == _HEADER))
-    in_article = forest.any_above(among("article") | (hint == _CONTENT))
+    in_article = forest.any_above(among("article", "main") | (hint == _CONTENT))
+    is_header = among("header") | (hint == _HEADER)
+    in_masthead = forest.any_above(is_header & ~(among("article") | (hint == _CONTENT))[parents])
     is_h1 = among("headline")[parents]
-    merit = 1 + 2 * is_h1 + 2 * in_title + 2 * (in_article | ~in_header) + 3 * (unlinked > 0)
-    merit += 3 * ~forest.any_above(marked)
+    merit = 2 * is_h1 + 2 * in_title + 3 * ~in_masthead + 3 * (unlinked > 0)
+    merit += 4 * ~forest.any_above(marked) - 7
     headline = forest.best_of_tree(merit * is_text * (is_h1 | among("heading")[parents] & in_title))
     around = forest.sum_below(headline) > 0
-    # A wrapper may be named after a part that it merely holds, such as a sidebar.
-    set_aside = forest.any_above(marked & ~around)
+    set_aside = forest.any_above((marked | in_masthead) & ~around)
     own_prose = unlinked * ~set_aside
     prose = forest.sum_below(own_prose)
     beyond = prose - forest.sum_below(own_prose * headline)
@@ -120,10 +124,10 @@ def node_evidence(pages: Sequence[Page]) -> Evidence:
         group * 2 + around,
         group * 6 + to_story,
         (hint * 2 + around) * 3 + kind,
-        marked * 2 + around,
+        ((marked * 2 + around) * 2 + in_masthead) * 2 + (forest.sum_below(in_title) > 0),
         (set_aside * 2 + in_article) * 3 + kind,
         size * 3 + kind,
-        linked * 12 + group,
+        linked * len(_GROUP) + group,
         _share(prose, prose[root]) * 3 + kind,
         _share(prose, prose[parents]) * 3 + kind,
         np.digitize(chars / np.maximum(forest.sum_below(is_text), 1), _CHAR_STEPS) * 3 + kind,

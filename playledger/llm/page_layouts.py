@@ -34,6 +34,7 @@ class _Composer:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._style = ("semantic", "named", "semantic", "named", "opaque")[seed % 5]
+        self._in_article = False
         self.content: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -48,7 +49,7 @@ class _Composer:
 
     def _wrap(self, part: str, inner: str) -> str:
         tag, *names = _PARTS[part]
-        if self._style == "opaque":
+        if self._style == "opaque" or not self._in_article and self._chance(0.15):
             names = ["", "x1", "box", "col"]
         elif self._style == "semantic" and tag not in ("div", "section"):
             names += [""] * len(names)
@@ -79,8 +80,9 @@ class _Composer:
                 inner = self._links()
             case "header":
                 tag = self._random.choice(["div", "div", "h1"])
-                name = self._link() if tag == "h1" else self._words(1, 6)
-                inner = f"<{tag}>{name}</{tag}>{self._some(menu=0.5, form=0.2)}"
+                name = self._link() if self._chance(0.4) else self._words(1, 6)
+                inner = f"<{tag}>{name}</{tag}>{self._blurb(12) * self._chance(0.3)}"
+                inner += self._some(menu=0.5, form=0.2)
             case "sidebar" | "related":
                 inner = heading + self._links(9) * self._chance(0.8)
                 inner += self._blurb(80) * self._chance(0.5 if part == "sidebar" else 0.2)
@@ -107,7 +109,7 @@ class _Composer:
             first, space, rest = text.partition(" ")
             text = f'<a href="/">{first}</a>{space}{rest}'
         name = ' class="lead"' * self._chance(0.1)
-        return f"<{tag}{name}>{text}</{tag}>"
+        return f"{text}<br>" if tag == "br" else f"<{tag}{name}>{text}</{tag}>"
 
     def _passage(self, paragraph: str) -> str:
         match self._random.randrange(24):
@@ -136,7 +138,7 @@ class _Composer:
         headline = self._block(tag, 1, 12) if self._chance(0.88) else ""
         byline = self._some(byline=0.3 * (self._style != "opaque"))
         top = self._wrap("title", headline + byline) if self._chance(0.25) else headline + byline
-        paragraph = "div" if self._chance(0.12) else "p"
+        paragraph = self._random.choice(["div", "br"]) if self._chance(0.2) else "p"
         body = self._block(paragraph, 3, 200)
         body += "".join(self._passage(paragraph) for _ in self._times(0, self._random.choice([2, 12])))
         body = self._wrap("body", body) if self._chance(0.4) else body
@@ -147,7 +149,9 @@ class _Composer:
         return self._wrap("article", top + body) if self._chance(0.93) else top + body
 
     def page(self) -> str:
+        self._in_article = True
         article = self._article() if self._chance(0.97) else ""
+        self._in_article = False
         title = self.content[0] if self.content and self._chance(0.7) else self._words(2, 6)
         left, right = self._some(sidebar=0.2, advert=0.3), self._some(sidebar=0.4, advert=0.2)
         middle = article + self._some(related=0.25, comments=0.45)

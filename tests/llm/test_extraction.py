@@ -34,6 +34,10 @@ LAYOUTS = {
         {ARTICLE.replace("<h2>", f"<div class=ad>{FOURTH}</div><p style='display:none'>x</p><h2>")}
         <form><label>Mail</label><input><button>Join</button></form><aside>{RANT}</aside>
         <div class=comments>{RANT}</div></article>""",
+    "site name as a headline": f"""<main><header><h1>The Daily</h1><p>News for all</p>{LINKS}</header>
+        <section>{ARTICLE}</section><footer>{FOURTH}</footer></main>""",
+    "line breaks": f"""<div class=menu>{LINKS}</div>
+        <div id=story>{MAIN_TEXT.replace("\n", "<br><br>")}</div><div class=foot>{FOURTH}</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{ARTICLE}
         <tr><td colspan=2>Copyright the daily <a href=/>Imprint</a></table>""",
     "nameless": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div>
@@ -70,7 +74,7 @@ def test_message_passing_gives_the_marginals_of_full_enumeration():
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;f<p>g", "a bc d e f\ng"),
+        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;f<p>g", "a bc\nd e f\ng"),
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &copy 1 < 2 &", "<p> &amp; é\U0001f600 © 1 < 2 &"),
         ("<script>'</p><p>x'</script><STYLE>p{}</STYLE><!-- <p>x --><title>t</title>a", "a"),
         ("""<div title="a > b" it's>x</div></span></div>y<svg/>z<svg><text>no</text></svg>""", "x\nyz"),
