@@ -5,15 +5,18 @@ known here by its ``owner``, a hash of its content, so exact copies count as one
 same hash would only be compared with each other's candidates too.
 
 No pairs are ever listed. Texts that share keys form groups, and tasks compare the members of a
-group in blocks of bounded size and return only their findings.
+group in small blocks and return only their findings. That settles small groups and families of near
+copies in linear time. A large group of texts that merely share a template is grouped again by keys
+that pass over what its members have in common. Whatever is left is compared block against block.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +25,20 @@ from pyspark.sql import functions as F
 
 from playledger.llm.tasks import map_partitions, map_text_slices
 from playledger.llm.words import as_list
+from playledger.operators.frames import union_all
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch
 
 BLOCK_BYTES = 2 * 2**20
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 128
+# Blocks that meet other blocks are sent many times, so fewer and larger ones are cheaper.
+_WIDENING = 8
 
 # What a slice already knows of a key: nothing, or that several of its texts have it. One of those
 # rows goes on as a witness for other slices. The rest need not meet, so a hot key is spread out.
 _UNSEEN, _WITNESS, _SETTLED = range(3)
 
-MakeKeys = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
-Compare = Callable[[Sequence, Sequence], Iterable[tuple[int, ...]]]
+MakeKeys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _equal_neighbors(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,13 +49,13 @@ def _equal_neighbors(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _key_rows(batch: pa.RecordBatch, make_keys: MakeKeys) -> pa.RecordBatch:
-    owners, firsts = np.unique(batch["owner"].to_numpy(), return_index=True)
-    rows, keys, tags = make_keys(batch["text"].take(firsts))
+    batch = batch.take(np.unique(batch["variant"].to_numpy(), return_index=True)[1])
+    rows, keys, tags = make_keys(batch)
     order = np.argsort(keys)
     follows, is_followed = _equal_neighbors(keys[order])
     state = np.empty(len(keys), np.int8)
     state[order] = np.where(follows, _SETTLED, np.where(is_followed, _WITNESS, _UNSEEN))
-    columns = [keys.view(np.int64), owners[rows], tags.astype(np.int32), state]
+    columns = [keys.view(np.int64), batch["owner"].take(rows), tags.astype(np.int32), state]
     return pa.record_batch(columns, ["key", "owner", "tag", "state"])
 
 
@@ -71,10 +76,12 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
     """``key``, ``owner`` and ``tag`` of all keys that different texts share. Rows may repeat.
 
-    ``make_keys`` returns three arrays for some texts: a text's position, a key and a small tag.
+    ``make_keys`` returns three arrays for some rows of ``texts``: a row, a key and a small tag.
     Most keys belong to one text alone, and go no further than this one shuffle.
     """
-    owned = texts.select(F.xxhash64("text").alias("owner"), "text")
+    others = [column for column in texts.columns if column != "text"]
+    owned = texts.withColumn("owner", F.xxhash64("text"))
+    owned = owned.withColumn("variant", F.xxhash64("owner", *others))
     schema = "key long, owner long, tag int"
     keys = map_text_slices(owned, partial(_key_rows, make_keys=make_keys), f"{schema}, state byte")
     route = F.when(F.col("state") == _SETTLED, F.col("owner")).otherwise(F.col("key"))
@@ -88,85 +95,137 @@ def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return owned.join(broadcast_if_small(members.select("owner")), "owner", "left_semi")
 
 
-def _compare_tiles(
-    batches: Iterable[pa.RecordBatch], compare: Compare, fields: list[str], columns: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    member = namedtuple("Member", fields)
-    members = (row for batch in batches for row in map(member, *map(as_list, batch.columns)))
-    tiles = (list(tile) for _, tile in groupby(members, lambda row: (row.label, row.tile)))
-    findings = (
-        finding
-        for tile in tiles
-        for finding in compare([m for m in tile if m.is_probe], [m for m in tile if m.is_target])
-    )
-    for chunk in batched(findings, 10_000):
-        yield pa.record_batch(list(np.array(chunk, np.int64).T), list(columns))
+def _block_count(block_texts: int, condition: str = "true") -> str:
+    """A SQL aggregate: how many blocks the members that meet a condition fill."""
+    load = f"IF({condition}, greatest(bytes, {BLOCK_BYTES // block_texts}), 0)"
+    return f"ceil(sum({load}) / {BLOCK_BYTES})"
 
 
-class Groups:
-    """Groups of texts to compare, cut into blocks of about ``block_texts`` texts at most.
+class Verifier(ABC):
+    """Compares the members of groups. It is sent to the tasks, so it holds no DataFrames.
 
-    ``members`` has distinct rows of a group's ``label`` and an ``owner``. ``items`` has an
-    ``owner``, its size in ``bytes`` and whatever the comparison needs. Both should be stored.
-    A comparison takes a list of probes and one of targets, and yields tuples of whole numbers.
+    ``members`` has distinct rows of a group's ``label`` and an ``owner``, and whether that member
+    ``is_core``. Any two similar texts must be together in a group in which one of them is core.
+    ``items`` has an ``owner``, its size in ``bytes`` and whatever ``compare`` needs.
     """
 
-    def __init__(
+    columns: tuple[str, ...]
+    regroupings: int
+
+    @abstractmethod
+    def compare(self, probes: Sequence, targets: Sequence) -> Iterable[tuple[int, ...]]:
+        """The findings, with a whole number for each of ``columns``, for some rows of ``items``."""
+
+    @abstractmethod
+    def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
+        """A stored table of the same columns that says the same in fewer rows."""
+
+    @abstractmethod
+    def unsettled(self, members: DataFrame, items: DataFrame, findings: DataFrame) -> DataFrame:
+        """The members for which a comparison with the rest of their group could still find more."""
+
+    @abstractmethod
+    def regroup(self, members: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+        """Smaller groups that keep together all similar texts that the given ones do."""
+
+    def verify(
         self, members: DataFrame, items: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
-    ):
-        load = F.greatest(F.col("bytes"), F.lit(BLOCK_BYTES // block_texts)).alias("load")
-        homed = members.withColumn("home", F.expr("min(label) OVER (PARTITION BY owner)"))
-        loaded = homed.join(broadcast_if_small(items.select("owner", load)), "owner")
-        # A group adds nothing if all its members also meet in one with a lower label.
-        sizes = loaded.groupBy("label").agg(
-            F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) = label) AS needed"),
-            F.expr("min(owner) AS anchor"),
-            F.expr(f"ceil(sum(load) / {BLOCK_BYTES}) AS blocks"),
-        )
-        sizes = sizes.where("needed").drop("needed")
-        self._items = items.drop("bytes")
-        self._members = scratch.materialize(
-            lookup(loaded.drop("home"), sizes, "label", spread_by="owner", keys_like=members)
-        )
-
-    @property
-    def split_members(self) -> DataFrame:
-        """The members of the groups that have several blocks."""
-        return self._members.where("blocks > 1")
-
-    def within_blocks(self, compare: Compare, columns: Sequence[str]) -> DataFrame:
-        """Compare the members of each block with each other, and with their group's first."""
-        tiles = "IF(owner = anchor, sequence(0, blocks - 1), array(pmod(hash(label, owner), blocks)))"
-        placed = self._members.selectExpr(
-            "label", "owner", f"explode({tiles}) AS tile", "true AS is_probe", "true AS is_target"
-        )
-        return self._compare(placed, compare, columns)
-
-    def across_blocks(
-        self, unsettled: DataFrame, compare: Compare, columns: Sequence[str]
     ) -> DataFrame:
-        """Compare some rows of ``split_members`` with their whole groups, block by block.
-
-        This makes the result exact. It costs little if the blocks have settled most members.
-        """
-        rounds = unsettled.groupBy("label").agg(
-            F.expr(f"ceil(sum(load) / {BLOCK_BYTES}) AS rounds")
-        )
-
-        def placed(members: DataFrame, tiles: str, is_probe: bool) -> DataFrame:
-            rows = lookup(members, rounds, "label", spread_by="owner", keys_like=self.split_members)
-            roles = (f"{is_probe} AS is_probe", f"{not is_probe} AS is_target")
-            return rows.selectExpr("label", "owner", f"explode({tiles}) AS tile", *roles)
-
-        row, column = (f"pmod(xxhash64(label, owner), {side})" for side in ("rounds", "blocks"))
-        probes = placed(unsettled, f"sequence({row} * blocks, ({row} + 1) * blocks - 1)", True)
-        targets = placed(
-            self.split_members, f"sequence({column}, rounds * blocks - 1, blocks)", False
-        )
-        return self._compare(probes.unionByName(targets), compare, columns)
-
-    def _compare(self, placed: DataFrame, compare: Compare, columns: Sequence[str]) -> DataFrame:
-        tiles = placed.join(broadcast_if_small(self._items), "owner")
+        """The condensed findings of comparing all members of each group; both tables are stored."""
+        found, wide = [], _WIDENING * block_texts
+        for regroupings_left in range(self.regroupings, -1, -1):
+            blocked = scratch.materialize(_in_blocks(members, items, block_texts))
+            found.append(self._compared(_own_blocks(blocked), items))
+            found = [self.condense(union_all(found), scratch)]
+            split = blocked.where("blocks > 1")
+            if split.isEmpty():
+                return found[0]
+            unsettled = scratch.materialize(self.unsettled(split, items, found[0]))
+            if unsettled.isEmpty():
+                return found[0]
+            meetings = scratch.materialize(_meetings(unsettled, split, wide))
+            crowded = F.expr(f"{regroupings_left} > 0 AND least(rows, columns) > 1")
+            found.append(self._compared(_tiles(meetings.where(~crowded)), items))
+            if meetings.where(crowded).isEmpty():
+                break
+            members = meetings.where(crowded).selectExpr("parent AS label", "owner").distinct()
+            members = scratch.materialize(self.regroup(members, items, scratch))
+        return self.condense(union_all(found), scratch)
+
+    def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
+        tiles = placed.join(broadcast_if_small(items.drop("bytes")), "owner")
         tiles = tiles.repartition("label", "tile").sortWithinPartitions("label", "tile")
-        work = partial(_compare_tiles, compare=compare, fields=tiles.columns, columns=columns)
-        return map_partitions(tiles, work, ", ".join(f"{column} long" for column in columns))
+        work = partial(self._compare_tiles, fields=tiles.columns)
+        return map_partitions(tiles, work, ", ".join(f"{name} long" for name in self.columns))
+
+    def _compare_tiles(
+        self, batches: Iterable[pa.RecordBatch], fields: list[str]
+    ) -> Iterator[pa.RecordBatch]:
+        member = namedtuple("Member", fields)
+        rows = (row for batch in batches for row in map(member, *map(as_list, batch.columns)))
+        tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
+        sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
+        for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):
+            yield pa.record_batch(list(np.array(findings, np.int64).T), list(self.columns))
+
+
+def _in_blocks(members: DataFrame, items: DataFrame, block_texts: int) -> DataFrame:
+    """The members of the groups that matter, with each group's ``blocks`` and ``anchor``.
+
+    A group adds nothing if all its members are core in one other group with a lower label.
+    """
+    home = F.expr("nvl(min(IF(is_core, label, NULL)) OVER (PARTITION BY owner), label)")
+    sizes = broadcast_if_small(items.select("owner", "bytes"))
+    sized = members.withColumn("home", home).join(sizes, "owner")
+    groups = sized.groupBy("label").agg(
+        F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) >= label) AS matters"),
+        F.expr("min(owner) FILTER (WHERE is_core) AS anchor"),
+        F.expr(f"{_block_count(block_texts)} AS blocks"),
+    )
+    groups = groups.where("matters").drop("matters")
+    return lookup(sized.drop("home"), groups, "label", spread_by="owner", keys_like=members)
+
+
+def _own_blocks(members: DataFrame) -> DataFrame:
+    """Place each member in one block of its group, and the group's anchor in all of them."""
+    tiles = "IF(owner = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(label, owner), blocks)))"
+    roles = ("true AS is_probe", "true AS is_target")
+    return members.selectExpr("label", "owner", f"explode({tiles}) AS tile", *roles)
+
+
+def _meetings(unsettled: DataFrame, members: DataFrame, block_texts: int) -> DataFrame:
+    """Who is still to meet whom, as grids of ``rows`` blocks of probes by ``columns`` of targets.
+
+    A group's unsettled core members meet all of it, and its other unsettled ones only its core.
+    """
+    shared = ("label AS parent", "owner", "bytes")
+    probes = unsettled.selectExpr(*shared, "is_core AS of_core", "true AS is_probe")
+    visits = "explode(IF(is_core, array(true, false), array(true))) AS of_core"
+    both = probes.union(members.selectExpr(*shared, visits, "false AS is_probe"))
+    both = both.withColumn("label", F.xxhash64("parent", "of_core"))
+    grids = both.groupBy("label").agg(
+        F.expr(f"{_block_count(block_texts, 'is_probe')} AS rows"),
+        F.expr(f"{_block_count(block_texts, 'NOT is_probe')} AS columns"),
+    )
+    return lookup(both, grids.where("rows > 0 AND columns > 0"), "label", spread_by="owner")
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """Place each probe in one row of its grid, and each target in one column."""
+    row, column = (f"pmod(xxhash64(label, owner), {side})" for side in ("rows", "columns"))
+    tiles = f"""IF(is_probe,
+        sequence({row} * columns, ({row} + 1) * columns - 1),
+        sequence({column}, rows * columns - 1, columns)
+    )"""
+    roles = ("is_probe", "NOT is_probe AS is_target")
+    return meetings.selectExpr("label", "owner", f"explode({tiles}) AS tile", *roles)
+
+
+def groups_of(keys: DataFrame) -> DataFrame:
+    """Members from stored rows of ``key``, ``owner`` and ``is_core``.
+
+    Keys with the same lowest core owner make one group, so a family of copies forms only a few.
+    """
+    labels = keys.where("is_core").groupBy("key").agg(F.expr("min(owner) AS label"))
+    labelled = lookup(keys, labels, "key", spread_by="owner")
+    return labelled.groupBy("label", "owner").agg(F.expr("bool_or(is_core) AS is_core"))

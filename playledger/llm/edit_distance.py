@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -16,20 +17,22 @@ PROBE, SEGMENT = range(2)
 # An edit takes away two character pairs at most, and adds two at most.
 SKETCH_BITS_PER_EDIT = 4
 
+Cuts = tuple[tuple[int, ...], ...]
+
 
 @lru_cache(maxsize=4096)
-def _substrings(length: int, edits: int) -> list[tuple[slice, int, int]]:
+def _substrings(length: int, edits: int, uneven: Cuts) -> list[tuple[slice, int, int]]:
     """What a string of this length indexes and probes: where, in which index, and in which role.
 
     There is an index for each length and segment number. Of two strings within ``edits``, the
     longer holds one of the other's segments, shifted by no more than the number of segments before
     it and after it allows (the multi-match-aware selection of Li et al., 2011).
     """
-    found = []
+    found, cuts_by_length = [], {cuts[-1]: cuts for cuts in uneven}
     for longer_by in range(edits + 1):
         indexed = length - longer_by
-        cuts = [indexed * number // (edits + 1) for number in range(edits + 2)]
-        for number, (start, end) in enumerate(pairwise(cuts)):
+        even = [indexed * number // (edits + 1) for number in range(edits + 2)]
+        for number, (start, end) in enumerate(pairwise(cuts_by_length.get(indexed, even))):
             after = edits - number
             lowest = max(-number, longer_by - after, -start)
             for shift in range(lowest, min(number, longer_by + after, length - end) + 1):
@@ -39,10 +42,24 @@ def _substrings(length: int, edits: int) -> list[tuple[slice, int, int]]:
     return found
 
 
-def segment_keys(texts: pa.Array, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and role of each string's ``edits + 1`` segments and of the substrings it probes."""
+def telling_cuts(strings: Sequence[str], edits: int) -> list[int]:
+    """Cuts from 0 to the length of these equally long strings, whose segments vary about equally."""
+    points = code_points(pa.array(strings)).values.reshape(len(strings), -1)
+    agreement = np.mean([(points == row).mean(axis=0) for row in points], axis=0)
+    told = np.cumsum(1e-6 - np.log(agreement))
+    inner = np.searchsorted(told, told[-1] * np.arange(1, edits + 1) / (edits + 1))
+    return [0, *(inner + 1).tolist(), points.shape[1]]
+
+
+def segment_keys(
+    texts: pa.Array, edits: int, uneven: Iterable[Cuts] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and role of each string's ``edits + 1`` segments and of the substrings it probes.
+
+    Segments are equally long, but for the lengths that a string has ``uneven`` cuts for.
+    """
     strings = as_list(texts)
-    plans = [_substrings(len(string), edits) for string in strings]
+    plans = list(map(_substrings, map(len, strings), repeat(edits), uneven or repeat(())))
     keys = [
         xxh3_64_intdigest(string[where].encode(), index)
         for string, plan in zip(strings, plans)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.candidates import BLOCK_TEXTS, Groups, shared_keys, texts_of
+from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys, texts_of
 from playledger.llm.columns import named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
 from playledger.llm.tasks import text_function
@@ -23,7 +23,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 _MATRIX_CELLS = 4_000_000
-_LINK = ("node", "component")
 
 
 def _overlaps(probes: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
@@ -52,7 +51,7 @@ def _spanning_links(
     """At most one link per document, which together connect all that the similar pairs do."""
     if not probes or not targets:
         return
-    sets = [[np.frombuffer(m.shingles, np.uint64) for m in side] for side in (probes, targets)]
+    sets = [[member.shingles for member in side] for side in (probes, targets)]
     shared = _overlaps(*sets)
     union = np.add.outer(*([len(shingles) for shingles in side] for side in sets)) - shared
     similar = shared * threshold.denominator >= union * threshold.numerator
@@ -81,9 +80,11 @@ def _candidate_members(
     Signatures with the same lowest owner make one group, so a family of copies forms only a few.
     """
     scheme = PartEnum(threshold)
-    shared = scratch.materialize(
-        shared_keys(texts, lambda batch: scheme.signatures(shingle_sets(batch, width)))
-    )
+
+    def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        return scheme.signatures(shingle_sets(batch["text"], width))
+
+    shared = scratch.materialize(shared_keys(texts.select("text"), signatures))
     spread = shared.groupBy("key").agg(F.expr("count(*) AS owners"), F.expr("min(owner) AS label"))
     widest_first = F.sort_array(F.collect_set(F.struct("owners", "label", "key")), asc=False)
     certain = F.lit(scheme.certain.astype(np.int64))[F.col("tag")].cast("int")
@@ -94,32 +95,66 @@ def _candidate_members(
         .agg(widest_first["label"].alias("labels"))
         .select("owner", F.explode(F.slice("labels", certain, F.size("labels"))).alias("label"))
         .distinct()
+        .withColumn("is_core", F.lit(True))
     )
 
 
-def _outside_main_component(members: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
-    """The members that are not yet connected to the largest component of their group."""
-    nodes = items.selectExpr("owner", "doc_id AS node").join(found, "node", "left")
-    placed = members.join(nodes.selectExpr("owner", "nvl(component, node) AS component"), "owner")
-    main = (
-        placed.groupBy("label", "component")
-        .count()
-        .groupBy("label")
-        .agg(F.expr("max(struct(count, component)).component AS main"))
-    )
-    placed = lookup(placed, main, "label", spread_by="owner", keys_like=members)
-    return placed.where("component <> main").select(members.columns)
+@dataclass(frozen=True)
+class _Linker(Verifier):
+    """Finds the ``component`` of each linked ``node``."""
+
+    threshold: Fraction
+    columns = ("node", "component")
+    regroupings = 1
+
+    def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, int]]:
+        return _spanning_links(probes, targets, self.threshold)
+
+    def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
+        return connected_components(findings)
+
+    def unsettled(self, members: DataFrame, items: DataFrame, findings: DataFrame) -> DataFrame:
+        """The members that are not yet connected to the largest component of their group."""
+        nodes = items.selectExpr("owner", "doc_id AS node").join(findings, "node", "left")
+        nodes = nodes.selectExpr("owner", "nvl(component, node) AS component")
+        placed = members.join(nodes, "owner")
+        sizes = placed.groupBy("label", "component").count()
+        main = sizes.groupBy("label").agg(F.expr("max(struct(count, component)).component AS main"))
+        placed = lookup(placed, main, "label", spread_by="owner", keys_like=members)
+        return placed.where("component <> main").select(members.columns)
+
+    def regroup(self, members: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+        """Group by the shingles that are rarest among these texts, which are not the template's.
+
+        In any one order of all shingles, two similar sets share one that comes early in both, and
+        earlier still in the smaller set, which is core for it (Xiao et al., 2008).
+        """
+        pool = items.join(members, "owner", "left_semi")
+        uses = pool.selectExpr("owner", "size(shingles) AS size", "explode(shingles) AS key")
+        common = scratch.materialize(uses.groupBy("key").count().where("count > 1"))
+        ranked = (
+            lookup(uses, common, "key", spread_by="owner")
+            .groupBy("owner", "size")
+            .agg(F.expr("sort_array(collect_list((count, key))).key AS keys"))
+            .selectExpr("owner", "size", "size(keys) AS common", "posexplode(keys) AS (place, key)")
+        )
+
+        def leaves(share: Fraction) -> str:
+            return f"(common - place) * {share.denominator}L >= size * {share.numerator}L"
+
+        is_core = f"{leaves(2 * self.threshold / (1 + self.threshold))} AS is_core"
+        early = ranked.where(leaves(self.threshold)).selectExpr("key", "owner", is_core)
+        return groups_of(scratch.materialize(early))
 
 
 def _components(texts: DataFrame, width: int, threshold: Fraction, block_texts: int) -> DataFrame:
     """``node`` and ``component`` for linked texts, each text standing under its lowest id."""
 
-    def packed_sets(batch: pa.Array) -> pa.Array:
+    def listed_sets(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, width)
-        return pa.array([sets[row].tobytes() for row in range(len(sets))], pa.binary())
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
 
-    compare = partial(_spanning_links, threshold=threshold)
-    shingles = text_function(texts.sparkSession, packed_sets, "binary")
+    shingles = text_function(texts.sparkSession, listed_sets, "array<long>")
     with Scratch(texts.sparkSession) as scratch:
         members = scratch.materialize(_candidate_members(texts, width, threshold, scratch))
         items = scratch.materialize(
@@ -127,16 +162,9 @@ def _components(texts: DataFrame, width: int, threshold: Fraction, block_texts:
             .groupBy("owner", "text")
             .agg(F.expr("min(doc_id) AS doc_id"))
             .select("owner", "doc_id", shingles("text").alias("shingles"))
-            .withColumn("bytes", F.octet_length("shingles"))
+            .withColumn("bytes", 8 * F.size("shingles").cast("long"))
         )
-        groups = Groups(members, items, scratch, block_texts)
-        found = connected_components(groups.within_blocks(compare, _LINK))
-        if groups.split_members.isEmpty():
-            return found
-        unsettled = scratch.materialize(_outside_main_component(groups.split_members, items, found))
-        if unsettled.isEmpty():
-            return found
-        return connected_components(found.union(groups.across_blocks(unsettled, compare, _LINK)))
+        return _Linker(threshold).verify(members, items, scratch, block_texts)
 
 
 def similar_components(

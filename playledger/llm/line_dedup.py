@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import edit_distance
-from playledger.llm.candidates import BLOCK_TEXTS, Groups, shared_keys, texts_of
+from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys, texts_of
 from playledger.llm.columns import WORD_PATTERN, let, named, unused_name
 from playledger.llm.tasks import text_function
 from playledger.operators.joins import broadcast_if_small, lookup
@@ -21,6 +23,7 @@ MIN_CHARS = 20
 # The order of the corpus. The hash of the text tells apart rows that share an id.
 _PLACE = ("doc", "version", "line")
 _LAST_ID = 2**63 - 1
+_LINES_TO_CUT_BY = 32
 
 
 def _document_key() -> list[Column]:
@@ -49,35 +52,76 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
 
 
-def _with_earlier_match(
-    probes: Sequence, targets: Sequence, edits: int
-) -> Iterator[tuple[int, ...]]:
-    """The owner and place of each probe that some earlier target is within ``edits`` of."""
-    most_bits = edit_distance.SKETCH_BITS_PER_EDIT * edits
-    earlier = sorted(((t.doc, t.version, t.line), t.sketch % 2**64, t.text) for t in targets)
-    for probe in probes:
-        own_place, own_sketch = (probe.doc, probe.version, probe.line), probe.sketch % 2**64
-        for place, sketch, text in earlier:
-            if place >= own_place:
-                break
-            close = (sketch ^ own_sketch).bit_count() <= most_bits
-            if close and edit_distance.within_edits(probe.text, text, edits):
-                yield probe.owner, *own_place
-                break
+def _segment_groups(texts: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
+    """Group texts by their segments; if they have a ``label``, within it and by its own ``cuts``."""
+
+    def make_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        if "label" not in batch.schema.names:
+            return edit_distance.segment_keys(batch["text"], edits)
+        uneven = [tuple(map(tuple, cuts)) for cuts in batch["cuts"].to_pylist()]
+        rows, keys, roles = edit_distance.segment_keys(batch["text"], edits, uneven)
+        return rows, keys ^ batch["label"].to_numpy().view(np.uint64)[rows], roles
+
+    shared = scratch.materialize(shared_keys(texts, make_keys))
+    return groups_of(shared.withColumn("is_core", F.col("tag") == edit_distance.SEGMENT))
+
+
+@dataclass(frozen=True)
+class _EarlierMatches(Verifier):
+    """Finds the owner and place of each line that an earlier one is within ``edits`` of."""
+
+    edits: int
+    columns = ("owner", *_PLACE)
+    regroupings = 2
+
+    def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, ...]]:
+        most_bits = edit_distance.SKETCH_BITS_PER_EDIT * self.edits
+        earlier = sorted(((t.doc, t.version, t.line), t.sketch % 2**64, t.text) for t in targets)
+        for probe in probes:
+            own_place, own_sketch = (probe.doc, probe.version, probe.line), probe.sketch % 2**64
+            for place, sketch, text in earlier:
+                if place >= own_place:
+                    break
+                close = (sketch ^ own_sketch).bit_count() <= most_bits
+                if close and edit_distance.within_edits(probe.text, text, self.edits):
+                    yield probe.owner, *own_place
+                    break
+
+    def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
+        return scratch.materialize(findings.distinct())
+
+    def unsettled(self, members: DataFrame, items: DataFrame, findings: DataFrame) -> DataFrame:
+        return members.join(broadcast_if_small(findings.select("owner")), "owner", "left_anti")
+
+    def regroup(self, members: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+        """Cut the lines of a template anew, so that every segment has a share of what varies.
+
+        Any cuts give the same result, so a few lines of each length are enough to choose them.
+        """
+
+        @F.arrow_udf("array<int>")
+        def cuts_of(samples: pa.Array) -> pa.Array:
+            cuts = [edit_distance.telling_cuts(lines, self.edits) for lines in samples.to_pylist()]
+            return pa.array(cuts, pa.list_(pa.int32()))
+
+        lines = members.join(items.selectExpr("owner", "text", "length(text) AS length"), "owner")
+        rank = F.expr("row_number() OVER (PARTITION BY label, length ORDER BY owner)")
+        cuts = scratch.materialize(
+            lines.withColumn("rank", rank)
+            .where(F.col("rank") <= _LINES_TO_CUT_BY)
+            .groupBy("label", "length")
+            .agg(cuts_of(F.collect_list("text")).alias("cuts"))
+            .withColumn("length", F.explode(F.sequence("length", F.col("length") + self.edits)))
+            .groupBy("label", "length")
+            .agg(F.collect_list("cuts").alias("cuts"))
+        )
+        lines = lookup(lines, cuts, ["label", "length"], spread_by="owner")
+        return _segment_groups(lines.select("label", "cuts", "text"), self.edits, scratch)
 
 
 def _near_repeats(lines: DataFrame, edits: int, block_texts: int, scratch: Scratch) -> DataFrame:
     """The first place of each text that a different, earlier line is within ``edits`` of."""
-    make_keys = partial(edit_distance.segment_keys, edits=edits)
-    shared = scratch.materialize(shared_keys(lines, make_keys))
-    segments = (
-        shared.where(F.col("tag") == edit_distance.SEGMENT)
-        .groupBy("key")
-        .agg(F.expr("min(owner) AS label"))
-    )
-    members = scratch.materialize(
-        lookup(shared, segments, "key", spread_by="owner").select("label", "owner").distinct()
-    )
+    members = scratch.materialize(_segment_groups(lines.select("text"), edits, scratch))
     sketch = text_function(lines.sparkSession, edit_distance.pair_sketches, "long")
     items = scratch.materialize(
         texts_of(members, lines)
@@ -86,13 +130,7 @@ def _near_repeats(lines: DataFrame, edits: int, block_texts: int, scratch: Scrat
         .select("owner", "first.*", "text", sketch("text").alias("sketch"))
         .withColumn("bytes", F.octet_length("text"))
     )
-    groups = Groups(members, items, scratch, block_texts)
-    compare, columns = partial(_with_earlier_match, edits=edits), ("owner", *_PLACE)
-    found = scratch.materialize(groups.within_blocks(compare, columns))
-    if not groups.split_members.isEmpty():
-        unsettled = groups.split_members.join(broadcast_if_small(found), "owner", "left_anti")
-        found = found.union(groups.across_blocks(unsettled, compare, columns).distinct())
-    return found.select(*_PLACE)
+    return _EarlierMatches(edits).verify(members, items, scratch, block_texts).select(*_PLACE)
 
 
 def _rewritten(
@@ -109,10 +147,7 @@ def _rewritten(
             near.withColumn("is_near", F.lit(True))
             .union(_exact_repeats(lines, scratch).withColumn("is_near", F.lit(False)))
             .groupBy("doc", "version")
-            .agg(
-                F.expr("collect_set(line) AS lines"),
-                F.expr("size(collect_set(line) FILTER (WHERE is_near)) AS n_near"),
-            )
+            .agg(F.expr("collect_set(line) AS lines"), F.expr("count_if(is_near) AS n_near"))
             .select(F.struct("*").alias(name))
         )
     removal, (doc, version) = named(name), _document_key()

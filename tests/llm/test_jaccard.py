@@ -2,6 +2,7 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -73,6 +74,20 @@ def test_components_equal_brute_force(request, session, width, threshold, block_
     assert sorted(compare.rows_of(found)) == brute_force(texts, width, Fraction(threshold))
 
 
+def test_a_crowd_around_a_template_is_regrouped_and_loses_no_link(spark, monkeypatch):
+    chance, template, texts = random.Random(8), corpus.words(100, "template"), []
+    for _ in range(300):
+        copy = list(template)
+        for _ in range(chance.choice([1, 2, 3, 3, 4, 4, 5])):
+            copy[chance.randrange(100)] = chance.choice("abc")
+        texts.append(" ".join(copy[chance.randrange(4) :]))
+    regroup = Mock(wraps=jaccard._Linker(Fraction("0.85")).regroup)
+    monkeypatch.setattr(jaccard._Linker, "regroup", regroup)
+    found = jaccard.similar_components(corpus.documents(spark, texts), 4, 0.85, block_texts=2)
+    assert sorted(compare.rows_of(found)) == brute_force(texts, 4, Fraction("0.85"))
+    assert regroup.called
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(23)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), "É", "é"]

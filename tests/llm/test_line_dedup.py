@@ -39,13 +39,22 @@ def test_no_filter_loses_a_close_pair(edits):
     for _ in range(1000):
         text = "".join(chance.choices("abcdefghijklmnop", k=chance.randrange(15, 60)))
         pair = pa.array(sorted([text, edited(text, edits, chance)], key=len))
-        rows, keys, roles = edit_distance.segment_keys(pair, edits)
-        assert set(keys[(rows == 0) & (roles == edit_distance.SEGMENT)]) & set(keys[rows == 1])
+        length = len(pair[0].as_py())
+        any_cuts = (0, *sorted(chance.choices(range(length + 1), k=edits)), length)
+        for uneven in ((), (any_cuts,)):
+            rows, keys, roles = edit_distance.segment_keys(pair, edits, [uneven, uneven])
+            assert set(keys[(rows == 0) & (roles == edit_distance.SEGMENT)]) & set(keys[rows == 1])
         left, right = edit_distance.pair_sketches(pair).to_pylist()
         assert ((left ^ right) % 2**64).bit_count() <= edit_distance.SKETCH_BITS_PER_EDIT * edits
         assert edit_distance.within_edits(*pair.to_pylist(), edits)
 
 
+def test_the_cuts_of_a_template_fall_inside_what_varies():
+    lines = [f"Order {random.Random(n).randrange(10**9):09} has been sent to you" for n in range(32)]
+    first, second, third, last = edit_distance.telling_cuts(lines, edits=2)
+    assert (first, last) == (0, len(lines[0])) and 8 <= second <= 10 < third <= 13
+
+
 def brute_force(texts, edits, min_chars):
     def close(line, other):
         sizes = sorted((len(line), len(other)))
@@ -68,7 +77,8 @@ def brute_force(texts, edits, min_chars):
 
 
 @pytest.mark.parametrize(
-    "session, edits, block_texts", [("spark", 2, 1000), ("spark", 3, 5), ("shuffling", 1, 20)]
+    "session, edits, block_texts",
+    [("spark", 2, 1000), ("spark", 2, 1), ("spark", 3, 5), ("shuffling", 1, 20)],
 )
 def test_removals_equal_brute_force(request, session, edits, block_texts):
     chance = random.Random(edits)
