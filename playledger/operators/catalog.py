@@ -6,16 +6,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import DAY_FIRST, parse_release_date
 from playledger.functions.text import strip_white_space
-from playledger.operators.joins import lookup, member_names, with_names
-from playledger.operators.numbering import continue_ids, number_rows
-from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, Table
+from playledger.operators.frames import union_all
+from playledger.operators.joins import broadcast_if_few, lookup, member_names, with_names
+from playledger.operators.numbering import number_rows
+from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, TABLES, Table
 from playledger.sources.scratch import materialize
 from playledger.star import Star
 
@@ -101,29 +102,45 @@ def attach_review_scores(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     return apps.join(scores.select("appid", "positive_review_pct"), "appid", "left")
 
 
-def offered_names(apps: DataFrame, role: str) -> DataFrame:
-    """Every publisher, developer or genre ``name`` in ``apps``, with ``appid`` and ``position``."""
-    names = "genres" if role == "genre" else f"array({role})"
-    return apps.selectExpr("appid", f"posexplode({names}) AS (position, name)")
+def offered_names(apps: DataFrame) -> DataFrame:
+    """Every ``name`` in ``apps`` with the ``table_name`` it is for, ``appid`` and ``position``."""
+    lists = "map('publishers', array(publisher), 'developers', array(developer), 'genres', genres)"
+    named = apps.selectExpr("appid", f"explode({lists}) AS (table_name, names)")
+    return named.selectExpr("table_name", "appid", "posexplode(names) AS (position, name)")
 
 
 def missing_members(
-    table: Table,
-    members: DataFrame,
+    members: Mapping[str, DataFrame],
     offers: DataFrame,
     order_by: Sequence[str],
     cuts: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The rows to add to a dimension so that it has every offered ``name``, compared exactly.
+    """The first offer of each ``name`` that its dimension, ``table_name``, lacks; compared exactly.
 
-    New names take the next ids in the order of their first offer. Other columns of the dimension
-    that ``offers`` has are taken from that offer; existing members are never changed.
+    It gets that dimension's next ``member_id``, in the order of the offers, and keeps its other
+    columns. All dimensions in ``members`` are numbered in one pass, and none is ever changed.
     """
-    extras = [c for c in offers.columns if c in table.columns[1:] and c not in ("name", *order_by)]
+    member = ["table_name", "name"]
+    existing = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "name", f"{TABLES[name].id_column} AS member_id")
+        for name, rows in members.items()
+    )
+    extras = [column for column in offers.columns if column not in (*member, *order_by)]
     first = F.expr(f"min(struct({', '.join([*order_by, *extras])})) AS first")
-    names = offers.groupBy("name").agg(first).select("name", "first.*")
-    new = names.join(members, "name", "left_anti")
-    return table.conform(continue_ids(new, members, table.id_column, order_by, cuts))
+    new = offers.groupBy(member).agg(first).join(existing, member, "left_anti")
+    numbered = number_rows(new.select(*member, "first.*"), "member_id", order_by, member[:1], cuts)
+    greatest = existing.groupBy("table_name").agg(F.expr("max(member_id) AS greatest"))
+    return (
+        numbered.join(broadcast_if_few(greatest, len(members)), "table_name", "left")
+        .withColumn("member_id", F.expr("member_id + coalesce(greatest, 0)"))
+        .drop("greatest")
+    )
+
+
+def member_rows(new_members: DataFrame, table: Table) -> DataFrame:
+    """The rows that ``missing_members`` found for one dimension, in its columns."""
+    own = new_members.where(F.col("table_name") == table.name)
+    return table.conform(own.withColumnRenamed("member_id", table.id_column))
 
 
 def _ids_by_name(star: Star, role: str) -> DataFrame:

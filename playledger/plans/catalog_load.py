@@ -13,10 +13,8 @@ from playledger.functions.dates import utc_date
 from playledger.operators import catalog
 from playledger.operators.deletes import delete_outcomes, tables_after_delete
 from playledger.operators.frames import union_all
-from playledger.operators.joins import NAMED_TABLES
 from playledger.operators.numbering import continue_ids, even_cuts
 from playledger.schema import TABLES
-from playledger.session import run_concurrently
 from playledger.sources.responses import parse_app_details, parse_review_summaries
 from playledger.sources.scratch import Scratch
 from playledger.sources.store import Append, Replace, TableStore
@@ -71,19 +69,13 @@ def catalog_additions(star: Star, apps: DataFrame, scratch: Scratch) -> Addition
     Apps that bring a ``game_id`` keep it. All new ids follow the order of the app ids.
     """
     cuts = even_cuts(apps, "appid")
-
-    def numbered(role: str) -> DataFrame:
-        if role == "game":
-            return _with_game_ids(apps, star.games, cuts)
-        name, offers = NAMED_TABLES[role], catalog.offered_names(apps, role)
-        return catalog.missing_members(
-            TABLES[name], star[name], offers, ["appid", "position"], cuts
-        )
-
-    roles = ("game", "publisher", "developer", "genre")
-    staged = run_concurrently(star.spark, lambda role: scratch.materialize(numbered(role)), roles)
-    apps = staged.pop("game")
-    rows = {NAMED_TABLES[role]: members for role, members in staged.items()}
+    dimensions = {name: star[name] for name in ("publishers", "developers", "genres")}
+    names = catalog.missing_members(
+        dimensions, catalog.offered_names(apps), ["appid", "position"], cuts
+    )
+    numbered = {"apps": _with_game_ids(apps, star.games, cuts), "names": names}
+    apps, names = scratch.materialize_all(numbered).values()
+    rows = {name: catalog.member_rows(names, TABLES[name]) for name in dimensions}
     extended = star.replace(**{name: star[name].union(new) for name, new in rows.items()})
     rows["games"] = catalog.game_rows(extended, apps)
     rows["game_genres"] = catalog.build_genre_bridge(extended, apps)

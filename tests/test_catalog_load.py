@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from playledger import TableStore
-from playledger.operators.catalog import missing_members
+from playledger.operators.catalog import member_rows, missing_members
 from playledger.operators.quality import broken_constraints
 from playledger.plans.catalog_load import (
     CATALOG_TABLES,
@@ -141,7 +141,8 @@ def test_duplicates_are_merged_together_or_not_at_all_and_only_once(spark, tmp_p
 def test_new_members_take_their_other_columns_from_the_first_offer(spark, small):
     offers = [(3, "Reed", "Later"), (2, "Reed", "First"), (1, "Dune", "Ignored"), (4, "Moss", None)]
     offers = small_table(spark, offers, "seen int, name string, country string")
-    added = missing_members(DEVELOPERS, small.developers, offers, ["seen"])
+    offers = offers.selectExpr("'developers' AS table_name", "*")
+    added = member_rows(missing_members({"developers": small.developers}, offers, ["seen"]), DEVELOPERS)
     assert sorted(added.collect()) == [(2, "Reed", "First"), (3, "Moss", None)]
 
 
