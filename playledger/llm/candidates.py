@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.tasks import map_partitions, map_text_slices
+from playledger.llm.tasks import map_partitions, map_text_slices, sliced
 from playledger.llm.words import as_list
 from playledger.operators.frames import union_all
 from playledger.operators.joins import broadcast_if_small, lookup
@@ -64,11 +64,15 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried: list[pa.RecordBatch] = []
     for batch in batches:
         batch = pa.concat_batches([*carried, batch])
-        keys, owners, _, states = (column.to_numpy() for column in batch.columns)
+        keys, owners, tags, states = (column.to_numpy() for column in batch.columns)
         opens = ~_equal_neighbors(keys)[0]
         firsts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
         telling = (states > _UNSEEN) | (owners != owners[firsts][run])
-        yield batch.drop_columns("state").filter(np.logical_or.reduceat(telling, firsts)[run])
+        shared = np.flatnonzero(np.logical_or.reduceat(telling, firsts)[run])
+        shared = shared[np.lexsort((owners[shared], run[shared]))]
+        is_copy = _equal_neighbors(run[shared])[0] & _equal_neighbors(owners[shared])[0]
+        is_copy &= _equal_neighbors(tags[shared])[0]
+        yield batch.drop_columns("state").take(shared[~is_copy])
         # The last key may go on in the next batch. Two of its rows tell all that is known of it.
         carried = [batch.take([firsts[-1], firsts[-1] + telling[firsts[-1] :].argmax()])]
 
@@ -89,10 +93,16 @@ def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
     return map_partitions(ordered, _keep_shared, schema)
 
 
-def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` that belong to some group, with their ``owner``."""
-    owned = texts.withColumn("owner", F.xxhash64("text"))
-    return owned.join(broadcast_if_small(members.select("owner")), "owner", "left_semi")
+def _items(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct text of some group, with its ``owner``, ``bytes`` and least other columns."""
+    first = F.min(F.struct(*(column for column in texts.columns if column != "text")))
+    return (
+        texts.withColumn("owner", F.xxhash64("text"))
+        .join(broadcast_if_small(members.select("owner")), "owner", "left_semi")
+        .groupBy("owner", "text")
+        .agg(first.alias("first"))
+        .select("owner", "text", F.octet_length("text").alias("bytes"), "first.*")
+    )
 
 
 def _block_count(block_texts: int, condition: str = "true") -> str:
@@ -106,12 +116,16 @@ class Verifier(ABC):
 
     ``members`` has distinct rows of a group's ``label`` and an ``owner``, and whether that member
     ``is_core``. Any two similar texts must be together in a group in which one of them is core.
-    ``items`` has an ``owner``, its size in ``bytes`` and whatever ``compare`` needs.
+    ``items`` has one row for each of their distinct texts.
     """
 
     columns: tuple[str, ...]
     regroupings: int
 
+    @abstractmethod
+    def digest(self, texts: pa.Array) -> pa.Array:
+        """What ``compare`` needs to know of each text. It finds that in a member's ``digest``."""
+
     @abstractmethod
     def compare(self, probes: Sequence, targets: Sequence) -> Iterable[tuple[int, ...]]:
         """The findings, with a whole number for each of ``columns``, for some rows of ``items``."""
@@ -129,9 +143,11 @@ class Verifier(ABC):
         """Smaller groups that keep together all similar texts that the given ones do."""
 
     def verify(
-        self, members: DataFrame, items: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
+        self, members: DataFrame, texts: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
     ) -> DataFrame:
-        """The condensed findings of comparing all members of each group; both tables are stored."""
+        """The condensed findings of comparing all members of each group."""
+        members = scratch.materialize(members)
+        items = scratch.materialize(_items(members, texts))
         found, wide = [], _WIDENING * block_texts
         for regroupings_left in range(self.regroupings, -1, -1):
             blocked = scratch.materialize(_in_blocks(members, items, block_texts))
@@ -153,7 +169,7 @@ class Verifier(ABC):
         return self.condense(union_all(found), scratch)
 
     def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
-        tiles = placed.join(broadcast_if_small(items.drop("bytes")), "owner")
+        tiles = placed.join(items.drop("bytes"), "owner")
         tiles = tiles.repartition("label", "tile").sortWithinPartitions("label", "tile")
         work = partial(self._compare_tiles, fields=tiles.columns)
         return map_partitions(tiles, work, ", ".join(f"{name} long" for name in self.columns))
@@ -161,8 +177,9 @@ class Verifier(ABC):
     def _compare_tiles(
         self, batches: Iterable[pa.RecordBatch], fields: list[str]
     ) -> Iterator[pa.RecordBatch]:
-        member = namedtuple("Member", fields)
-        rows = (row for batch in batches for row in map(member, *map(as_list, batch.columns)))
+        member = namedtuple("Member", [*fields, "digest"])
+        parts = ([*part.columns, self.digest(part["text"])] for part in sliced(batches))
+        rows = (row for columns in parts for row in map(member, *map(as_list, columns)))
         tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
         sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
         for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):

@@ -77,7 +77,7 @@ def pair_sketches(texts: pa.Array) -> pa.Array:
     before = np.roll(points, 1)
     before[starts] = 0
     bits = np.uint64(1) << (mix(before << np.uint64(32) | points) >> np.uint64(58))
-    return pa.array(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
+    return pa.array(np.bitwise_xor.reduceat(bits, starts))
 
 
 def within_edits(left: str, right: str, edits: int) -> bool:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys, texts_of
+from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
 from playledger.llm.columns import named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
 from playledger.llm.tasks import text_function
@@ -51,7 +51,7 @@ def _spanning_links(
     """At most one link per document, which together connect all that the similar pairs do."""
     if not probes or not targets:
         return
-    sets = [[member.shingles for member in side] for side in (probes, targets)]
+    sets = [[member.digest for member in side] for side in (probes, targets)]
     shared = _overlaps(*sets)
     union = np.add.outer(*([len(shingles) for shingles in side] for side in sets)) - shared
     similar = shared * threshold.denominator >= union * threshold.numerator
@@ -103,10 +103,15 @@ def _candidate_members(
 class _Linker(Verifier):
     """Finds the ``component`` of each linked ``node``."""
 
+    width: int
     threshold: Fraction
     columns = ("node", "component")
     regroupings = 1
 
+    def digest(self, texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, self.width)
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
+
     def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, int]]:
         return _spanning_links(probes, targets, self.threshold)
 
@@ -129,7 +134,9 @@ class _Linker(Verifier):
         In any one order of all shingles, two similar sets share one that comes early in both, and
         earlier still in the smaller set, which is core for it (Xiao et al., 2008).
         """
-        pool = items.join(members, "owner", "left_semi")
+        shingles = text_function(items.sparkSession, self.digest, "array<long>")("text")
+        pool = items.join(members, "owner", "left_semi").select("owner", shingles.alias("shingles"))
+        pool = scratch.materialize(pool)
         uses = pool.selectExpr("owner", "size(shingles) AS size", "explode(shingles) AS key")
         common = scratch.materialize(uses.groupBy("key").count().where("count > 1"))
         ranked = (
@@ -149,22 +156,9 @@ class _Linker(Verifier):
 
 def _components(texts: DataFrame, width: int, threshold: Fraction, block_texts: int) -> DataFrame:
     """``node`` and ``component`` for linked texts, each text standing under its lowest id."""
-
-    def listed_sets(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(batch, width)
-        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
-
-    shingles = text_function(texts.sparkSession, listed_sets, "array<long>")
     with Scratch(texts.sparkSession) as scratch:
-        members = scratch.materialize(_candidate_members(texts, width, threshold, scratch))
-        items = scratch.materialize(
-            texts_of(members, texts)
-            .groupBy("owner", "text")
-            .agg(F.expr("min(doc_id) AS doc_id"))
-            .select("owner", "doc_id", shingles("text").alias("shingles"))
-            .withColumn("bytes", 8 * F.size("shingles").cast("long"))
-        )
-        return _Linker(threshold).verify(members, items, scratch, block_texts)
+        members = _candidate_members(texts, width, threshold, scratch)
+        return _Linker(width, threshold).verify(members, texts, scratch, block_texts)
 
 
 def similar_components(

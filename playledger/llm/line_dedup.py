@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import edit_distance
-from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys, texts_of
+from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
 from playledger.llm.columns import WORD_PATTERN, let, named, unused_name
-from playledger.llm.tasks import text_function
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch, materialize
 
@@ -74,11 +73,14 @@ class _EarlierMatches(Verifier):
     columns = ("owner", *_PLACE)
     regroupings = 2
 
+    def digest(self, texts: pa.Array) -> pa.Array:
+        return edit_distance.pair_sketches(texts)
+
     def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, ...]]:
         most_bits = edit_distance.SKETCH_BITS_PER_EDIT * self.edits
-        earlier = sorted(((t.doc, t.version, t.line), t.sketch % 2**64, t.text) for t in targets)
+        earlier = sorted(((t.doc, t.version, t.line), t.digest, t.text) for t in targets)
         for probe in probes:
-            own_place, own_sketch = (probe.doc, probe.version, probe.line), probe.sketch % 2**64
+            own_place, own_sketch = (probe.doc, probe.version, probe.line), probe.digest
             for place, sketch, text in earlier:
                 if place >= own_place:
                     break
@@ -121,16 +123,8 @@ class _EarlierMatches(Verifier):
 
 def _near_repeats(lines: DataFrame, edits: int, block_texts: int, scratch: Scratch) -> DataFrame:
     """The first place of each text that a different, earlier line is within ``edits`` of."""
-    members = scratch.materialize(_segment_groups(lines.select("text"), edits, scratch))
-    sketch = text_function(lines.sparkSession, edit_distance.pair_sketches, "long")
-    items = scratch.materialize(
-        texts_of(members, lines)
-        .groupBy("owner", "text")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"))
-        .select("owner", "first.*", "text", sketch("text").alias("sketch"))
-        .withColumn("bytes", F.octet_length("text"))
-    )
-    return _EarlierMatches(edits).verify(members, items, scratch, block_texts).select(*_PLACE)
+    members = _segment_groups(lines.select("text"), edits, scratch)
+    return _EarlierMatches(edits).verify(members, lines, scratch, block_texts).select(*_PLACE)
 
 
 def _rewritten(

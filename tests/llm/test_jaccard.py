@@ -81,7 +81,7 @@ def test_a_crowd_around_a_template_is_regrouped_and_loses_no_link(spark, monkeyp
         for _ in range(chance.choice([1, 2, 3, 3, 4, 4, 5])):
             copy[chance.randrange(100)] = chance.choice("abc")
         texts.append(" ".join(copy[chance.randrange(4) :]))
-    regroup = Mock(wraps=jaccard._Linker(Fraction("0.85")).regroup)
+    regroup = Mock(wraps=jaccard._Linker(4, Fraction("0.85")).regroup)
     monkeypatch.setattr(jaccard._Linker, "regroup", regroup)
     found = jaccard.similar_components(corpus.documents(spark, texts), 4, 0.85, block_texts=2)
     assert sorted(compare.rows_of(found)) == brute_force(texts, 4, Fraction("0.85"))

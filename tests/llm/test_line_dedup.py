@@ -45,7 +45,7 @@ def test_no_filter_loses_a_close_pair(edits):
             rows, keys, roles = edit_distance.segment_keys(pair, edits, [uneven, uneven])
             assert set(keys[(rows == 0) & (roles == edit_distance.SEGMENT)]) & set(keys[rows == 1])
         left, right = edit_distance.pair_sketches(pair).to_pylist()
-        assert ((left ^ right) % 2**64).bit_count() <= edit_distance.SKETCH_BITS_PER_EDIT * edits
+        assert (left ^ right).bit_count() <= edit_distance.SKETCH_BITS_PER_EDIT * edits
         assert edit_distance.within_edits(*pair.to_pylist(), edits)
 
 
