@@ -98,10 +98,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _pick(rows: DataFrame, count: int) -> pa.Table:
-    """The vectors of at most ``count`` rows, picked by their hash."""
+    """The ids and vectors of at most ``count`` rows, picked by their hash."""
     order = F.xxhash64("vec_id", "vector")
     likely = rows.where(F.pmod(order, F.lit(max(rows.count(), 1))) < 2 * count)
-    return likely.orderBy(order).limit(count).select("vector").toArrow()
+    return likely.orderBy(order).limit(count).select("vec_id", "vector").toArrow()
 
 
 def _lists_of(rows: DataFrame, choose: Callable[[pa.Array], Runs]) -> Column:
@@ -184,20 +184,19 @@ def _best_pairs(
     return query[order], row[order], scores[order]
 
 
-def _exact_neighbors(index: VectorIndex, vectors: pa.ChunkedArray, count: int) -> pa.Table:
-    """By brute force: each ``query``'s ``count`` best entries, with their ``lists``."""
-    space, asked = index.space, index.space.matrix(vectors)
+def _exact_neighbors(rows: DataFrame, space: _Space, asked: np.ndarray, count: int) -> pa.Table:
+    """By brute force: the ``count`` best of ``rows`` for each ``query``, a row of ``asked``."""
 
     def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stored, ids = space.matrix(batch["vector"]), batch["vec_id"].to_numpy()
             everything = [(np.arange(len(asked)), np.arange(len(stored)))]
             query, row, score = _best_pairs(asked, stored, ids, everything, count)
-            columns = [query, score, ids[row], batch["lists"].take(row)]
-            yield pa.record_batch(columns, ["query", "score", "vec_id", "lists"])
+            hits = batch.drop_columns("vector").take(row).append_column("query", pa.array(query))
+            yield hits.append_column("score", pa.array(score))
 
-    schema = "query long, score double, vec_id long, lists array<int>"
-    return _ranked(map_partitions(index.entries, best, schema), "query", count).toArrow()
+    schema = rows.drop("vector").selectExpr("*", "0L AS query", "0D AS score").schema
+    return _ranked(map_partitions(rows, best, schema), "query", count).toArrow()
 
 
 def _ranked(hits: DataFrame, query: str, count: int) -> DataFrame:
@@ -205,9 +204,12 @@ def _ranked(hits: DataFrame, query: str, count: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _calibrate(index: VectorIndex, vectors: pa.ChunkedArray, count: int, at_least: int, recall: float):
+def _calibrate(
+    index: VectorIndex, vectors: pa.ChunkedArray, count: int, at_least: int, recall: float
+) -> float:
     """The least ratio at which these queries reach the lists of ``recall`` of their neighbours."""
-    exact = _exact_neighbors(index, vectors, count)
+    entries = index.entries.drop("digest")
+    exact = _exact_neighbors(entries, index.space, index.space.matrix(vectors), count)
     distances = squared_distances(index.space.asked(vectors).astype(float), index.graph.centroids)
     ordered = np.sort(distances, axis=1)[:, :at_least]
     ratios = distances / np.maximum(ordered[:, :1], 1e-12)
@@ -339,3 +341,21 @@ def nearest_neighbors(
     others = rows.where("vec_id <> query_id").repartition("query_id")
     others = others.groupBy("query_id", "vec_id").agg(F.expr("max(score) AS score"))
     return _ranked(others, "query_id", k).select("query_id", "rank", "vec_id", "score")
+
+
+def measure_recall(
+    index: VectorIndex, vectors: DataFrame, found: DataFrame, k: int, queries: int = 1000
+) -> float:
+    """The share of the true ``k`` nearest ``vectors`` in ``found``, over ``queries`` at most.
+
+    ``found`` is a result for queries that are rows of ``vectors``. Without any, the recall is 1.
+    """
+    rows = _usable(vectors)
+    sample = _pick(rows.join(found.selectExpr("query_id AS vec_id"), "vec_id", "left_semi"), queries)
+    if not sample.num_rows:
+        return 1.0
+    exact = _exact_neighbors(rows, index.space, index.space.matrix(sample["vector"]), k + 1)
+    exact = exact.append_column("query_id", sample["vec_id"].take(exact["query"]))
+    others = vectors.sparkSession.createDataFrame(exact).where("vec_id <> query_id")
+    truth = _ranked(others, "query_id", k)
+    return truth.join(found, ["query_id", "vec_id"], "left_semi").count() / truth.count()

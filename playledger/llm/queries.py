@@ -136,3 +136,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier line equals or nearly equals."""
     rewritten = line_dedup.remove_repeated_lines(read_corpus_table(spark, folder, "documents"))
     return rewritten.select("doc_id", "n_exact_removed", "n_near_removed", "text")
+
+
+READY_MADE = (
+    main_texts,
+    languages,
+    quality_verdicts,
+    secrets,
+    license_findings,
+    deduplicated_lines,
+    similar_documents,
+    nearest_vectors,
+    source_mixture,
+    packed_pieces,
+)

@@ -10,6 +10,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
 from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,9 @@ def _ship_once(context: SparkContext) -> None:
         for path, source in _source_files(files(_PACKAGE), _PACKAGE):
             archive.writestr(path, source)
     spark = SparkSession.active()
-    folder = Files(spark, new_folder(spark))
-    folder.write_bytes(f"{_PACKAGE}-tasks.zip", content.getvalue())
-    context.addPyFile(folder.location(f"{_PACKAGE}-tasks.zip"))
+    folder, name = Files(spark, new_folder(spark)), f"{_PACKAGE}-{uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(folder.location(name))
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -60,6 +60,16 @@ def test_recall_against_brute_force(spark, shape):
     assert recall(search(vectors, 10, calibration_queries=60), matrix, 10) >= 0.9
 
 
+def test_recall_is_measured_rightly_and_rises_with_the_probe_ratio(spark):
+    matrix = np.random.default_rng(1).normal(size=(6000, 64))
+    vectors = small_table(spark, list(enumerate(matrix.tolist())), VECTORS)
+    index, asked = neighbors.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    narrow, wide = (neighbors.nearest_neighbors(index, asked, 10, probe_ratio=r) for r in (1, 9))
+    measured = neighbors.measure_recall(index, vectors, narrow, 10)
+    assert measured == pytest.approx(recall(found_by_query(narrow), matrix, 10))
+    assert measured < neighbors.measure_recall(index, vectors, wide, 10) == 1
+
+
 def test_cutting_blocks_into_small_cells_changes_nothing(spark, shuffling, monkeypatch):
     rows = list(enumerate(shaped("a third are copies")[:1500].tolist()))
     whole = search(small_table(spark, rows, VECTORS), 5)
