@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from playledger.functions.sql_literals import row_tuple
 from playledger.operators.frames import union_all
 from playledger.operators.numbering import even_cuts, with_range
-from playledger.schema import WAREHOUSE, Table
+from playledger.schema import GAME_GENRES, GAME_SALES, WAREHOUSE, Table
 from playledger.sources.editions import Editions
 from playledger.sources.tables import small_table
 from playledger.star import Star
 
 ROWS_PER_STATEMENT = 500
 
+# The large tables hold only numbers and dates, which are far smaller in a shuffle than their text.
+_RENDERED_LAST = (GAME_GENRES, GAME_SALES)
 _RANGES_PER_FILE = 16
 _ROUTE = "table_no int, _range int, file_no int, rows_before long, file_start long, table_rows long"
 
@@ -50,21 +52,24 @@ def _routes(sizes: list[Row], file_rows: int) -> tuple[list[tuple], int]:
     return routes, max(len(files), 1)
 
 
+def _keyed_rows(star: Star, table: Table) -> DataFrame:
+    """A table's number and keys, and each row as its ``tuple`` or in a struct of the table's name."""
+    keys = (f"{column} AS key_{place}" for place, column in enumerate(table.key))
+    row = f"struct({', '.join(table.columns)}) AS {table.name}"
+    rows = star[table.name].selectExpr(f"{WAREHOUSE.index(table) + 1} AS table_no", *keys, row)
+    if table in _RENDERED_LAST:
+        return rows
+    return rows.withColumn("tuple", row_tuple(table, table.name)).drop(table.name)
+
+
 def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFrame:
     """One INSERT ``statement`` per ``chunk_rows`` rows, parents first and each table in key order.
 
     Partitions and the rows inside them are in load order. The keys alone are read first, to count
     the rows of many narrow ranges. Then one shuffle sends each range to the file that it falls in,
-    or to both if it straddles two, and there the rows are numbered and only then turned into text.
+    or to both if it straddles two, and there the rows are numbered.
     """
-    rows = union_all(
-        star[table.name].selectExpr(
-            f"{table_no} AS table_no",
-            *(f"{column} AS key_{place}" for place, column in enumerate(table.key)),
-            f"struct({', '.join(table.columns)}) AS {table.name}",
-        )
-        for table_no, table in enumerate(WAREHOUSE, 1)
-    )
+    rows = union_all(_keyed_rows(star, table) for table in WAREHOUSE)
     cuts = even_cuts(rows, "key_0", _RANGES_PER_FILE)
     ranged = with_range(rows, "key_0", cuts)
     sizes = ranged.groupBy("table_no", "_range").count().collect()
@@ -73,7 +78,7 @@ def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFra
     routes, files = _routes(sizes, file_rows)
 
     position = "rows_before + row_number() OVER (PARTITION BY file_no ORDER BY key_0, key_1) - 1"
-    text = F.coalesce(*(F.when(F.col(t.name).isNotNull(), row_tuple(t, t.name)) for t in WAREHOUSE))
+    rendered = (F.when(F.col(t.name).isNotNull(), row_tuple(t, t.name)) for t in _RENDERED_LAST)
     head = _by_table([statement_head(table) for table in WAREHOUSE])
     return (
         # ``even_cuts`` makes a bounded number of ranges, however large the tables are.
@@ -81,7 +86,8 @@ def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFra
         .repartitionById(files, "file_no")
         .withColumn("position", F.expr(position))
         .where(f"position - file_start BETWEEN 0 AND {file_rows - 1}")
-        .withColumns({"chunk_no": F.expr(f"position DIV {chunk_rows} + 1"), "tuple": text})
+        .withColumn("chunk_no", F.expr(f"position DIV {chunk_rows} + 1"))
+        .withColumn("tuple", F.coalesce("tuple", *rendered))
         .groupBy("file_no", "table_no", "table_rows", "chunk_no")
         .agg(F.expr("sort_array(collect_list((position, tuple))).tuple AS tuples"))
         .sortWithinPartitions("chunk_no")

@@ -54,7 +54,7 @@ def _body_members(responses: DataFrame) -> DataFrame:
     sealed = "array_size(list) = 3 AND get(list, 0).seal = seal AND get(list, 2).seal = seal"
     return (
         use_all_cores(responses)
-        .withColumn("seal", F.expr(f"IF({ANSWERED}, md5(body), NULL)"))
+        .withColumn("seal", F.expr(f"IF({ANSWERED}, string(xxhash64(body)), NULL)"))
         .select(*_ENVELOPE, "seal", fields)
         .selectExpr(*_ENVELOPE, f"IF(broken IS NULL AND {sealed}, list[1], NULL) AS members")
     )
