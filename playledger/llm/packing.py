@@ -131,14 +131,13 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
     ties by id and piece. That takes one shuffle, and a task that runs again places them alike.
     Other columns are carried along, except those named like the two new ones. No rows give none.
     """
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     carried = other_columns(pieces, ("sequence_id", "offset"))
+    content = F.xxhash64(*carried)
+    shard = F.pmod(content, F.lit(shards))
     dealt = (
         pieces.select(*carried, F.shiftleft(shard, 32).alias("sequence_id"))
         .repartition("sequence_id")
-        .sortWithinPartitions(
-            "sequence_id", F.desc("length"), "doc_id", "piece", F.xxhash64(*carried)
-        )
+        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece", content)
     )
     schema = StructType([*dealt.schema]).add("offset", "long")
     return map_partitions(dealt, partial(_place, capacity=capacity), schema)
