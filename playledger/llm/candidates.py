@@ -205,7 +205,8 @@ def _in_blocks(members: DataFrame, items: DataFrame, block_texts: int) -> DataFr
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Place each member in one block of its group, and the group's anchor in all of them."""
-    tiles = "IF(owner = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(label, owner), blocks)))"
+    own = "pmod(xxhash64(label, owner), blocks)"
+    tiles = f"IF(owner = anchor, sequence(0, blocks - 1), array({own}))"
     roles = ("true AS is_probe", "true AS is_target")
     return members.selectExpr("label", "owner", f"explode({tiles}) AS tile", *roles)
 

@@ -47,7 +47,9 @@ def ranks_within(rows: np.ndarray) -> np.ndarray:
     return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
 
-def _apart(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _apart(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """The squared distance from ``left[rows[i]]`` to ``right[columns[i]]`` for each ``i``."""
     distances = np.empty(len(rows), left.dtype)
     for part in chunks(len(rows), 16 * left.shape[1]):

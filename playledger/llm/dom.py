@@ -104,7 +104,9 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.nodes.append(Node(self._open[-1], TEXT, (), text, min(self._link_chars, len(text))))
+            self.nodes.append(
+                Node(self._open[-1], TEXT, (), text, min(self._link_chars, len(text)))
+            )
         self._pieces, self._link_chars, self._hiding = [], 0, []
 
     def _close_innermost(self) -> str:

@@ -43,7 +43,7 @@ def _substrings(length: int, edits: int, uneven: Cuts) -> list[tuple[slice, int,
 
 
 def telling_cuts(strings: Sequence[str], edits: int) -> list[int]:
-    """Cuts from 0 to the length of these equally long strings, whose segments vary about equally."""
+    """Cuts from 0 to the length of these equally long strings, whose segments vary alike."""
     points = code_points(pa.array(strings)).values.reshape(len(strings), -1)
     agreement = np.mean([(points == row).mean(axis=0) for row in points], axis=0)
     told = np.cumsum(1e-6 - np.log(agreement))

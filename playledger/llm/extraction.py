@@ -51,7 +51,7 @@ def self_labelled(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFram
 
 
 def _node_states(forest: Forest, pages: Sequence[Page], texts: Sequence[str]) -> np.ndarray:
-    """The article is the smallest subtree that holds all blocks which are lines of the main text."""
+    """The article is the smallest subtree with all blocks that are lines of the main text."""
     lines = [set(text.split("\n")) - {""} for text in texts]
     wanted = np.array([node.text in own for page, own in zip(pages, lines) for node in page.nodes])
     blocks = forest.sum_below(wanted)
@@ -93,7 +93,9 @@ def _extract(htmls: pa.Array, model: TreeModel, threshold: float) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["text", "confidence"])
 
 
-def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = THRESHOLD) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, model: TreeModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the main ``text`` of each whole ``html``, and the ``confidence`` of its least sure block.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are

@@ -114,7 +114,9 @@ def _repeated_lines(text: bytes | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def _fertility(vocabulary: Vocabulary, words: Runs, distinct: pa.Array, chars: np.ndarray):
+def _fertility(
+    vocabulary: Vocabulary, words: Runs, distinct: pa.Array, chars: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Characters per token, fallback share, and absolute and relative entropy of each text."""
     tokens = vocabulary.encode_words(words, distinct)
     total = np.maximum(tokens.sizes, 1)

@@ -43,7 +43,7 @@ class _Network:
         self._dead_ends: set[Source] = set()
 
     def _path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
-        """Arcs that lead to a source with room. Each takes over words that went to the one before."""
+        """Arcs to a source with room. Each takes over words that went to the source before."""
         paths, visited = deque([(start, [])]), set()
         while paths:
             pattern, arcs = paths.popleft()

@@ -64,7 +64,8 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(2**_BUCKET_BITS))
     for batch in sliced(batches):
         for language in batch["language"].unique():
-            words, distinct = split_words(batch["text"].filter(pc.equal(batch["language"], language)))
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            words, distinct = split_words(texts)
             grams, uses = _trigrams(distinct), np.bincount(words.values, minlength=len(distinct))
             counts[language.as_py()] += np.bincount(grams.values, uses[grams.rows], 2**_BUCKET_BITS)
     for language, totals in counts.items():
@@ -84,9 +85,8 @@ class TextModel:
         """A number per language for each whole text; null if the text has no letters."""
         words, distinct = split_words(texts)
         grams = _trigrams(distinct)
-        scores = [
-            words.sums(grams.sums(row[grams.values])[words.values]) for row in self.log_probabilities
-        ]
+        by_word = (grams.sums(row[grams.values]) for row in self.log_probabilities)
+        scores = [words.sums(row[words.values]) for row in by_word]
         return pa.ListArray.from_arrays(
             np.arange(len(texts) + 1, dtype=np.int32) * len(scores),
             np.stack(scores, axis=1).ravel() / _OVERLAP,
@@ -175,7 +175,9 @@ def _summed_votes(languages: int) -> Column:
     return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
 
 
-def _with_host_prior(scored: DataFrame, corpus_prior: np.ndarray, names: Column, smoothing: float):
+def _with_host_prior(
+    scored: DataFrame, corpus_prior: np.ndarray, names: Column, smoothing: float
+) -> DataFrame:
     """Add ``prior``. At each level a row is left out of the votes that it is judged by."""
     languages = len(corpus_prior)
     hosts = materialize(scored.groupBy(*_LEVELS).agg(_summed_votes(languages).alias("votes")))

@@ -56,7 +56,7 @@ def _word_pairs(words: Runs) -> Runs:
 
 
 class TemplateMatcher:
-    """Templates as sets of word pairs, with an index from each pair to the templates that have it."""
+    """Templates as sets of word pairs, with an index from each pair to its templates."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         if not 0 < threshold <= 1:

@@ -52,7 +52,7 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _segment_groups(texts: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
-    """Group texts by their segments; if they have a ``label``, within it and by its own ``cuts``."""
+    """Group texts by their segments; if they have a ``label``, within it and by its ``cuts``."""
 
     def make_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         if "label" not in batch.schema.names:
@@ -185,7 +185,7 @@ def remove_repeated_lines(
 def drop_repeated_lines(
     documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """Like ``remove_repeated_lines``, without the counts and without rows that have no word left."""
+    """Like ``remove_repeated_lines``, without the counts or the rows that have no word left."""
     name = unused_name(documents, "removal")
     rewritten = _rewritten(documents, name, max_edits, min_chars, BLOCK_TEXTS)
     return rewritten.drop(name).where(F.col("text").rlike(WORD_PATTERN))

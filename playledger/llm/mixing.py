@@ -82,7 +82,8 @@ def _draw(sized: DataFrame, routes: DataFrame, max_epochs: int, seed: int) -> Da
         drawn, {"through": "size * repeats"}, ["draw", "identity"], ["pattern"], cuts
     )
     middle = "2 * (epoch * pattern_size + through) - size * repeats"
-    takers = f"filter(stretches, s -> size > 0 AND 2 * s.start <= {middle} AND {middle} < 2 * s.end)"
+    holds = f"size > 0 AND 2 * s.start <= {middle} AND {middle} < 2 * s.end"
+    takers = f"filter(stretches, s -> {holds})"
     drawn_for = f"flatten(transform(sequence(0, {max_epochs - 1}), epoch -> {takers})).source"
     return placed.join(broadcast_if_small(routes), "pattern").selectExpr(
         "identity", "size", "repeats", "stretches.source AS sources", f"{drawn_for} AS drawn_for"

@@ -1,16 +1,15 @@
 """Approximate search for the largest inner products, over balanced posting lists.
 
 The design follows Chen et al. (2021). Vectors are clustered into lists of about equal size, and one
-near a border is stored in several. A query walks an in-memory graph of the centroids, and reads only
-the lists that are not much farther away than its nearest. How much farther is calibrated against
-brute force on some of the queries, so recall holds whatever the shape of the data.
+near a border is stored in several. A query walks an in-memory graph of the centroids, and reads
+only the lists that are not much farther away than its nearest. How much farther is calibrated
+against brute force on some of the queries, so recall holds whatever the shape of the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -109,7 +108,9 @@ def _lists_of(rows: DataFrame, choose: Callable[[pa.Array], Runs]) -> Column:
 
     def lists(vectors: pa.Array) -> pa.Array:
         chosen = choose(vectors)
-        return pa.ListArray.from_arrays(chosen.bounds.astype(np.int32), chosen.values.astype(np.int32))
+        return pa.ListArray.from_arrays(
+            chosen.bounds.astype(np.int32), chosen.values.astype(np.int32)
+        )
 
     ship_library(rows.sparkSession)
     return F.arrow_udf(lists, "array<int>")("vector")
@@ -150,7 +151,8 @@ def build_index(
     count = max(1, min(ceil(size / list_size), len(sample) // _TRAINING_ROWS_PER_LIST))
     graph = CentroidGraph(balanced_centroids(sample, count))
     lists = _lists_of(rows, lambda batch: graph.assign(space.stored(batch), border_ratio, replicas))
-    return VectorIndex(materialize(distinct.withColumn("lists", lists)), members, size, graph, space)
+    entries = materialize(distinct.withColumn("lists", lists))
+    return VectorIndex(entries, members, size, graph, space)
 
 
 def _best_pairs(
@@ -247,6 +249,7 @@ def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFram
     Neighbouring lists form a block, to which a vector travels only once. A block with too many
     entries or queries is cut along that side, and each piece meets all pieces of the other side.
     """
+    space = index.space
     lists_per_block = max(1, len(index.graph.centroids) * _CELL_ROWS // (REPLICAS * index.size))
 
     def by_block(rows: DataFrame) -> DataFrame:
@@ -259,7 +262,9 @@ def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFram
 
     queries, postings = by_block(probes), by_block(index.entries)
     # There are no more blocks than centroids.
-    grid = F.broadcast(materialize(pieces(queries, "turn").join(pieces(postings, "shard"), "block")))
+    grid = F.broadcast(
+        materialize(pieces(queries, "turn").join(pieces(postings, "shard"), "block"))
+    )
 
     def cells(rows: DataFrame, own: str, other: str):
         placed = rows.join(grid, "block").selectExpr(
@@ -269,12 +274,11 @@ def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFram
         )
         return placed.groupBy("block", "turn", "shard")
 
-    search = partial(_search_cell, space=index.space, count=count)
     return (
         cells(queries, "turn", "shard")
         .cogroup(cells(postings, "shard", "turn"))
         .applyInArrow(
-            lambda left, right: search(left, right),
+            lambda left, right: _search_cell(left, right, space, count),
             "query_id long, vec_id long, digest struct<high: long, low: long>, score double",
         )
     )
@@ -351,7 +355,8 @@ def measure_recall(
     ``found`` is a result for queries that are rows of ``vectors``. Without any, the recall is 1.
     """
     rows = _usable(vectors)
-    sample = _pick(rows.join(found.selectExpr("query_id AS vec_id"), "vec_id", "left_semi"), queries)
+    asked = rows.join(found.selectExpr("query_id AS vec_id"), "vec_id", "left_semi")
+    sample = _pick(asked, queries)
     if not sample.num_rows:
         return 1.0
     exact = _exact_neighbors(rows, index.space, index.space.matrix(sample["vector"]), k + 1)

@@ -3,6 +3,9 @@
 Placement follows the sum-of-squares rule (Csirik et al., 2006): with ``N(g)`` open sequences that
 have a gap of ``g`` tokens left, a piece goes where the sum of all ``N(g)**2`` becomes smallest.
 That keeps a stock of many different gaps, so later pieces tend to find one that they fill exactly.
+
+A sequence is opened only if no gap is large enough. The rule would otherwise open sequences just to
+widen its stock, which takes half as many again for a few thousand documents of equal length.
 """
 
 from __future__ import annotations
@@ -146,6 +149,7 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
@@ -154,6 +158,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
         )
     )

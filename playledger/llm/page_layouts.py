@@ -45,7 +45,9 @@ class _Composer:
 
     def _words(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self._random.random())
-        return " ".join(self._random.randbytes(self._random.randint(1, 4)).hex() for _ in range(count))
+        return " ".join(
+            self._random.randbytes(self._random.randint(1, 4)).hex() for _ in range(count)
+        )
 
     def _wrap(self, part: str, inner: str) -> str:
         tag, *names = _PARTS[part]
@@ -120,7 +122,9 @@ class _Composer:
             case 3:
                 return f"<blockquote>{self._block('p', 4, 50)}</blockquote>"
             case 4:
-                rows = (self._block("td", 1, 3) + self._block("td", 1, 6) for _ in self._times(1, 3))
+                rows = (
+                    self._block("td", 1, 3) + self._block("td", 1, 6) for _ in self._times(1, 3)
+                )
                 return f"<table><tr>{'<tr>'.join(rows)}</table>"
             case 5:
                 return f"<figure><img>{self._block('figcaption', 3, 15)}</figure>"
@@ -140,7 +144,9 @@ class _Composer:
         top = self._wrap("title", headline + byline) if self._chance(0.25) else headline + byline
         paragraph = self._random.choice(["div", "br"]) if self._chance(0.2) else "p"
         body = self._block(paragraph, 3, 200)
-        body += "".join(self._passage(paragraph) for _ in self._times(0, self._random.choice([2, 12])))
+        body += "".join(
+            self._passage(paragraph) for _ in self._times(0, self._random.choice([2, 12]))
+        )
         body = self._wrap("body", body) if self._chance(0.4) else body
         if self._style != "opaque":
             body += self._some(byline=0.2, related=0.2, comments=0.15)

@@ -63,9 +63,11 @@ def _running_sums(steps: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stride), F.lit(0)))
 
-    return let(
-        steps, lambda s: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(s)))), s, add_stride)
-    )
+    def summed(values: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+        return F.aggregate(powers, values, add_stride)
+
+    return let(steps, summed)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -106,7 +108,8 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
             gained = growth[before["counts"][entering]]
             lost = F.when(place >= window, growth[before["counts"][leaving] - 1]).otherwise(0)
             total = before["total"] + F.when(entering == leaving, 0).otherwise(gained - lost)
-            return state(counts, total, F.when(place >= window - 1, F.least(before["least"], total)))
+            least = F.when(place >= window - 1, F.least(before["least"], total))
+            return state(counts, total, least)
 
         no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
         empty = state(no_counts, F.lit(0).cast("long"), F.lit(None).cast("long"))

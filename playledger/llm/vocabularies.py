@@ -171,7 +171,9 @@ def _from_rank_file(path: str) -> Vocabulary:
     return Vocabulary(lambda texts: map(encoding.encode_ordinary, texts), fragments, word_start=" ")
 
 
-_READERS = {".json": _from_tokenizer_file, ".model": _from_piece_model, ".tiktoken": _from_rank_file}
+_READERS = {
+    ".json": _from_tokenizer_file, ".model": _from_piece_model, ".tiktoken": _from_rank_file
+}
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,9 @@ def words(count, seed, stock=5000):
 
 def documents(spark, texts):
     """Documents numbered from 0, with the given texts."""
-    rows = [(number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [
+        (number, text, "en", "web", text and len(text) or 0) for number, text in enumerate(texts)
+    ]
     return small_table(spark, rows, DOCUMENTS)
 
 

@@ -29,13 +29,14 @@ LAYOUTS = {
         <div class=postBody>{ARTICLE}</div><div class=sidebar><h3>More</h3>{LINKS}</div></div>
         <div id=footer>{FOURTH}</div>""",
     "long comments": f"""<article>{ARTICLE}</article><section id=comments><h2>Two comments</h2>
-        <div class=comment><b>ann</b>{RANT}</div><div class=comment><b>bo</b>{RANT}</div></section>""",
+        <div class=comment><b>ann</b>{RANT}</div>
+        <div class=comment><b>bo</b>{RANT}</div></section>""",
     "furniture inside": f"""<nav>{LINKS}</nav><article>
         {ARTICLE.replace("<h2>", f"<div class=ad>{FOURTH}</div><p style='display:none'>x</p><h2>")}
         <form><label>Mail</label><input><button>Join</button></form><aside>{RANT}</aside>
         <div class=comments>{RANT}</div></article>""",
-    "site name as a headline": f"""<main><header><h1>The Daily</h1><p>News for all</p>{LINKS}</header>
-        <section>{ARTICLE}</section><footer>{FOURTH}</footer></main>""",
+    "site name as a headline": f"""<main><header><h1>The Daily</h1><p>News for all</p>
+        {LINKS}</header><section>{ARTICLE}</section><footer>{FOURTH}</footer></main>""",
     "line breaks": f"""<div class=menu>{LINKS}</div>
         <div id=story>{MAIN_TEXT.replace("\n", "<br><br>")}</div><div class=foot>{FOURTH}</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{ARTICLE}
@@ -66,7 +67,9 @@ def test_message_passing_gives_the_marginals_of_full_enumeration():
     expected = np.zeros((8, 3))
     for states in map(np.array, product(range(3), repeat=8)):
         edges = model.edge_weights[kinds, states[parents], states][parents >= 0]
-        expected[range(8), states] += np.exp(model.node_weights[range(8), states].sum() + edges.sum())
+        expected[range(8), states] += np.exp(
+            model.node_weights[range(8), states].sum() + edges.sum()
+        )
     single, _ = model.marginals(Evidence(Forest(parents), np.arange(8)[:, None], kinds))
     assert single == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
 
@@ -77,7 +80,10 @@ def test_message_passing_gives_the_marginals_of_full_enumeration():
         ("<p>a <b>b</b>c<br>d\n\t e&nbsp;f<p>g", "a bc\nd e f\ng"),
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &copy 1 < 2 &", "<p> &amp; é\U0001f600 © 1 < 2 &"),
         ("<script>'</p><p>x'</script><STYLE>p{}</STYLE><!-- <p>x --><title>t</title>a", "a"),
-        ("""<div title="a > b" it's>x</div></span></div>y<svg/>z<svg><text>no</text></svg>""", "x\nyz"),
+        (
+            """<div title="a > b" it's>x</div></span></div>y<svg/>z<svg><text>no</text></svg>""",
+            "x\nyz",
+        ),
         ("<p>a<span hidden>b<span>c</span>d</span>e<span title='not hidden here'>f</span>", "aef"),
         ("<div>a<p>b</p>c</div><p>cut <a href='", "a\nb\nc\ncut"),
         (f"&#{'9' * 5000};", "�"),

@@ -55,13 +55,15 @@ def test_each_rule_rejects_its_kind_of_text(spark):
 def test_a_language_band_applies_only_to_its_latin_texts(spark):
     strict = {"en": fertility.Band(0.1, 1.0, 1.0, 0.0)}
     texts = [corpus.PROSE, RUSSIAN]
-    assert reasons(spark, texts, fertility.QualityRules(language_bands=strict)) == ["long_tokens", None]
+    by_language = fertility.QualityRules(language_bands=strict)
+    assert reasons(spark, texts, by_language) == ["long_tokens", None]
     by_script = fertility.QualityRules(language_column=None, language_bands=strict)
     assert reasons(spark, texts, by_script) == [None, None]
 
 
 def test_the_query_counts_exactly_and_agrees_with_held_out_labels(spark, generated):
-    verdicts, connection = queries.quality_verdicts(spark, str(generated)), corpus.connect(generated)
+    verdicts = queries.quality_verdicts(spark, str(generated))
+    connection = corpus.connect(generated)
     counted = verdicts.select(connection.sql(plain_sql.WORD_COUNTS).columns)
     compare.assert_matches_sql(counted, connection, plain_sql.WORD_COUNTS)
     found = corpus.by_id(verdicts)

@@ -92,7 +92,9 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(23)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), "É", "é"]
     found = jaccard.similar_components(corpus.documents(spark, texts), 4, 0.85)
-    assert sorted(compare.rows_of(found)) == [(0, 20, 0), (1, 17, 0), (2, 16, 2), (3, 1, 3), (4, 1, 4)]
+    assert sorted(compare.rows_of(found)) == [
+        (0, 20, 0), (1, 17, 0), (2, 16, 2), (3, 1, 3), (4, 1, 4)
+    ]
 
 
 def test_the_query_matches_its_statement(spark, generated):

@@ -15,7 +15,9 @@ RECORDS = "doc_id long, text string, declared string, host string"
 def model(spark):
     """Two made-up languages that share the word 'radio'."""
     rows = [(1, "the cat radio " * 20, "en"), (2, "der hut radio " * 20, "DE-at"), (3, "zzz", None)]
-    return language.train_text_model(small_table(spark, rows, "doc_id long, text string, lang string"))
+    return language.train_text_model(
+        small_table(spark, rows, "doc_id long, text string, lang string")
+    )
 
 
 def identify(spark, model, rows):
@@ -68,7 +70,10 @@ def test_the_posterior_equals_the_formula(spark, model):
 
 def test_pages_give_their_visible_text_declaration_and_host(spark):
     pages = [
-        ("https://me@WWW.Example.de:80/a?b", "<html class=x lang='de-AT'><script>x</script>K&auml;se"),
+        (
+            "https://me@WWW.Example.de:80/a?b",
+            "<html class=x lang='de-AT'><script>x</script>K&auml;se",
+        ),
         ("not a url", '<meta content="fr" http-equiv="Content-Language"><p>un<p>deux'),
         (None, None),
     ]
@@ -83,9 +88,11 @@ def test_pages_give_their_visible_text_declaration_and_host(spark):
 def test_the_query_covers_all_documents_and_pages(spark, generated):
     found = corpus.records(queries.languages(spark, str(generated)))
     truth = {(row["doc_id"], None): row["lang"] for row in corpus.stored(generated, "documents")}
-    truth |= {(None, row["page_id"]): row["url"].split("/")[3] for row in corpus.stored(generated, "pages")}
+    pages = corpus.stored(generated, "pages")
+    truth |= {(None, row["page_id"]): row["url"].split("/")[3] for row in pages}
     assert len(found) == len(truth)
-    assert np.mean([row["language"] == truth[row["doc_id"], row["page_id"]] for row in found]) >= 0.98
+    right = [row["language"] == truth[row["doc_id"], row["page_id"]] for row in found]
+    assert np.mean(right) >= 0.98
 
 
 def test_odd_rows_ties_and_no_rows(spark, model):

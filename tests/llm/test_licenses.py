@@ -21,10 +21,14 @@ def test_pruning_loses_no_passage(threshold):
     for _ in range(60):
         template = chance.choices("abcd", k=chance.randint(2, 10))
         texts = [chance.choices("aabbcdx", k=chance.randrange(30)) for _ in range(10)]
-        found = match(list(map(" ".join, texts)), [Template("L", "", " ".join(template))], threshold)
+        found = match(
+            list(map(" ".join, texts)), [Template("L", "", " ".join(template))], threshold
+        )
         for words, findings in zip(texts, found):
             passages = [pairs(words[a:b]) for b in range(len(words) + 1) for a in range(b + 1)]
-            best = max(2 * len(p & pairs(template)) / (len(p) + len(pairs(template))) for p in passages)
+            best = max(
+                2 * len(p & pairs(template)) / (len(p) + len(pairs(template))) for p in passages
+            )
             assert [finding["dice"] for finding in findings] == [best] * (best >= threshold)
 
 

@@ -50,7 +50,9 @@ def test_no_filter_loses_a_close_pair(edits):
 
 
 def test_the_cuts_of_a_template_fall_inside_what_varies():
-    lines = [f"Order {random.Random(n).randrange(10**9):09} has been sent to you" for n in range(32)]
+    lines = [
+        f"Order {random.Random(n).randrange(10**9):09} has been sent to you" for n in range(32)
+    ]
     first, second, third, last = edit_distance.telling_cuts(lines, edits=2)
     assert (first, last) == (0, len(lines[0])) and 8 <= second <= 10 < third <= 13
 
@@ -59,7 +61,8 @@ def brute_force(texts, edits, min_chars):
     def close(line, other):
         sizes = sorted((len(line), len(other)))
         in_reach = sizes[0] >= min_chars and sizes[1] - sizes[0] <= edits
-        return in_reach and len(set(line) ^ set(other)) <= 2 * edits and levenshtein(line, other) <= edits
+        alike = len(set(line) ^ set(other)) <= 2 * edits
+        return in_reach and alike and levenshtein(line, other) <= edits
 
     seen, results = set(), []
     for number, text in enumerate(texts):
@@ -97,7 +100,9 @@ def test_the_query_leaves_no_line_twice_and_accounts_for_all(spark, generated):
     found = corpus.by_id(queries.deduplicated_lines(spark, str(generated)))
     kept = [line for row in found.values() for line in row["text"].split("\n") if line.strip()]
     assert len(kept) == len(set(kept))
-    given = [line for row in corpus.stored(generated, "documents") for line in row["text"].split("\n")]
+    given = [
+        line for row in corpus.stored(generated, "documents") for line in row["text"].split("\n")
+    ]
     distinct = {line for line in given if line.strip()}
     assert len(distinct) - len(kept) == sum(row["n_near_removed"] for row in found.values())
 
@@ -105,7 +110,9 @@ def test_the_query_leaves_no_line_twice_and_accounts_for_all(spark, generated):
 def test_odd_rows(spark):
     documents = corpus.odd_documents(spark)
     found = line_dedup.remove_repeated_lines(documents)
-    expected = [(i, "" if i == 2 else text, int(i == 2), 0, "mine") for i, text, *_ in corpus.ODD_ROWS]
+    expected = [
+        (i, "" if i == 2 else text, int(i == 2), 0, "mine") for i, text, *_ in corpus.ODD_ROWS
+    ]
     rows = found.select("doc_id", "text", "n_exact_removed", "n_near_removed", "removal").collect()
     assert compare.in_any_order(rows) == compare.in_any_order(expected)
     kept = line_dedup.drop_repeated_lines(documents)

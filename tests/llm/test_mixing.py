@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from math import ceil
 
 import pytest
 
@@ -30,10 +31,8 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
             taken[source] += amount
         if any(given[p] > 2 * sizes[p] for p in sizes) or any(taken[s] > quotas[s] for s in quotas):
             return -1, 0
-        steps = (
-            -(-word * flow.STEPS_PER_EPOCH // sizes[p]) for p in sizes for word in range(given[p] + 1)
-        )
-        return sum(amounts), -sum(steps)
+        epochs = (word / sizes[p] for p in sizes for word in range(given[p] + 1))
+        return sum(amounts), -sum(ceil(epoch * flow.STEPS_PER_EPOCH) for epoch in epochs)
 
     found = flow.cheapest_flow(sizes, quotas, max_epochs=2)
     every = product(*(range(quotas[source] + 1) for _, source in arcs))
@@ -41,7 +40,8 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
 
 
 def test_shared_documents_go_to_the_source_that_needs_them(shuffling):
-    memberships = [["web"]] * 300 + [["web", "code"], ["code", "web", "web"]] * 100 + [["code"]] * 100
+    shared = [["web", "code"], ["code", "web", "web"]]
+    memberships = [["web"]] * 300 + shared * 100 + [["code"]] * 100
     rows = [(number, "five words in this text", own) for number, own in enumerate(memberships)]
     documents = small_table(shuffling, rows, "doc_id long, text string, source array<string>")
     drawn = mixing.mix_sources(documents, {"web": 1, "code": 1}).selection.collect()

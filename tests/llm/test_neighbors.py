@@ -52,7 +52,8 @@ def shaped(shape):
 
 
 @pytest.mark.parametrize(
-    "shape", ["even", "clustered", "uneven lengths", "a third are copies", "a third are near copies"]
+    "shape",
+    ["even", "clustered", "uneven lengths", "a third are copies", "a third are near copies"],
 )
 def test_recall_against_brute_force(spark, shape):
     matrix = shaped(shape)
@@ -106,7 +107,9 @@ def test_the_query_reaches_its_recall(spark, data_dir):
 
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     nan, inf = float("nan"), float("inf")
-    rows = [(0, [1, 0]), (0, [1, 0]), (1, [2, 5]), (2, [2, -5]), (3, [2, 5]), (4, [-1]), (5, [3, 0, 9])]
+    rows = [
+        (0, [1, 0]), (0, [1, 0]), (1, [2, 5]), (2, [2, -5]), (3, [2, 5]), (4, [-1]), (5, [3, 0, 9])
+    ]
     rows += [(None, [9, 9]), (20, None), (40, []), (60, [0, -0.0]), (80, [1, None])]
     rows += [(100, [nan, 1]), (120, [inf, 1]), (140, [1, -inf])]
     vectors = corpus.with_clashing_columns(small_table(spark, rows, VECTORS))

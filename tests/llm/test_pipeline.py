@@ -41,7 +41,9 @@ def test_running_twice_gives_the_same_sequences(spark, data_dir):
     assert sorted(first.collect()) == sorted(second.collect()) != []
 
 
-@pytest.mark.parametrize("rows, packed_ids", [(corpus.ODD_ROWS, [1, 1]), ([], [])], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    "rows, packed_ids", [(corpus.ODD_ROWS, [1, 1]), ([], [])], ids=["odd", "none"]
+)
 def test_odd_rows_and_no_rows_pass_through(spark, rows, packed_ids):
     documents = corpus.with_clashing_columns(small_table(spark, rows, corpus.DOCUMENTS))
     assert [row["doc_id"] for row in stage_results(spark, documents)["packing"]] == packed_ids

@@ -42,7 +42,9 @@ def scan(spark, texts, **options):
 
 def test_pattern_spans_equal_those_of_plain_regular_expressions(spark):
     chance = random.Random(4)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', "'", " ", "\n", "é", "\U0001f600"]
+    parts = [
+        "token", "PassWd", "api_key", "ſecret", "=", ": ", '"', "'", " ", "\n", "é", "\U0001f600"
+    ]
     parts += ["AKIA", "AKIA" + "Q7" * 8, "abc", "0123456789ab", "secret=abc", "token = 'x.y/z+1'"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(400)]
     assert scan(spark, texts, classes=()) == list(map(pattern_spans, texts))
