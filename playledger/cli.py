@@ -85,8 +85,9 @@ def create(spark, warehouse, lists, database):
 def first_plan(spark, warehouse, tables, lists, weights):
     """Take a new warehouse from its starting lists to its first demand plan."""
     logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
-    given = lists and read_star(spark, lists), weights and read_table(spark, weights, "market_weights")
-    return setup.plan_new_warehouse(TableStore(spark, warehouse), *logs, *given)
+    lists = lists and read_star(spark, lists)
+    weights = weights and read_table(spark, weights, "market_weights")
+    return setup.plan_new_warehouse(TableStore(spark, warehouse), *logs, lists, weights)
 
 
 @_command

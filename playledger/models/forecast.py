@@ -85,7 +85,9 @@ def forecast_game_units(star: Star, first_month: date, horizon: int = 3) -> Data
     )
 
     # Both results have a few rows for each calendar month at most, however many games there are.
-    steps = sorted(step for (step,) in monthly.where("step < 0").select("step").distinct().collect())
+    steps = sorted(
+        step for (step,) in monthly.where("step < 0").select("step").distinct().collect()
+    )
     always_mature = min(steps, default=0) - MATURE_AGE
     cohort = F.expr(f"least(greatest(released, {always_mature}), {horizon + 1})")
     monthly = monthly.withColumn("cohort", cohort)

@@ -37,7 +37,8 @@ def balance_market_plan(star: Star, weights: DataFrame) -> DataFrame:
         ids = [axis["member_id"].to_numpy() for axis in axes]
         shares = [axis["weight"].to_numpy() / axis["weight"].to_numpy().sum() for axis in axes]
         sold, grid = part("sold"), np.zeros((len(ids[0]), len(ids[1])), dtype=np.int64)
-        grid[sold["platform"].to_numpy(), sold["country"].to_numpy()] = sold["units_sold"].to_numpy()
+        places = sold["platform"].to_numpy(), sold["country"].to_numpy()
+        grid[places] = sold["units_sold"].to_numpy()
         actual, levels = grid.ravel(), np.indices(grid.shape).reshape(2, -1)
         balanced_shares, _ = margins.fit_margins(actual + 1.0, levels, shares)
         return pa.table(

@@ -28,7 +28,7 @@ _SUGGESTIONS = "game_id long, position int, platform long, country long, score d
 
 
 def _market_history(star: Star, dimensions: tuple[Members, ...], before: date) -> DataFrame:
-    """Per game: its earlier rows by member, and the numbers of the markets ``tried`` and ``later``."""
+    """Per game: its earlier rows by member, and the markets ``tried`` and ``later``."""
     markets = star.game_sales.groupBy("game_id", "platform_id", "country_id").agg(
         F.expr(f"count_if(sale_date < DATE '{before}') AS earlier_rows"),
         F.expr(f"max(sale_date) >= DATE '{before}' AS sold_later"),

@@ -27,7 +27,7 @@ class Segment:
 
 
 def amounts_by_member(sales: DataFrame, amount: str, dimensions: tuple[Members, ...]) -> DataFrame:
-    """Each game's ``total`` of a column, and its ``amounts`` on each platform, then in each country.
+    """Each game's ``total`` of a column, and its ``amounts`` by platform, then by country.
 
     ``sales`` comes from ``in_known_markets``.
     """
@@ -86,7 +86,9 @@ def segment_games(star: Star, count: int = 5, seed: int = 42) -> DataFrame:
         amounts_by_member(sales, "units_sold", dimensions)
         .where("total > 0")
         .join(star.games, "game_id", "left_semi")
-        .selectExpr("game_id", "total AS total_units", "transform(amounts, u -> u / total) AS profile")
+        .selectExpr(
+            "game_id", "total AS total_units", "transform(amounts, u -> u / total) AS profile"
+        )
     )
     labeled = label_profiles(games, count, seed)
     segments = describe_segments(labeled)

@@ -70,7 +70,7 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> Data
 
 
 def sales_of_days(star: Star, days: DataFrame) -> DataFrame:
-    """The fact; if it is stored by month, only the months of the dates in ``days``' first column."""
+    """The fact; if it is stored by month, only the months in the first column of ``days``."""
     if not star.sales_of_months:
         return star.game_sales
     months = days.select(F.trunc(days.columns[0], "month")).distinct().collect()

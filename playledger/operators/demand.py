@@ -34,7 +34,8 @@ def seasonal_month_spine(
 def score_catalog(games: DataFrame, rules: DemandRules = DemandRules()) -> DataFrame:
     """Add ``base_units`` by price, ``review_factor``, and ``scored_units``, their product."""
     factors = {"base_units": band_factor(rules.price), "review_factor": band_factor(rules.review)}
-    return games.withColumns(factors).withColumn("scored_units", F.expr("base_units * review_factor"))
+    scored = F.expr("base_units * review_factor")
+    return games.withColumns(factors).withColumn("scored_units", scored)
 
 
 def planned_months(games: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:

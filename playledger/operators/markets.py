@@ -36,8 +36,8 @@ _WEIGHT_SCALE = 10_000
 class Members:
     """All platforms or all countries, end to end on a line on which each is as long as its weight.
 
-    ``table`` is stored. It has each ``member_id`` and integer ``weight``, its ``place`` from 0 in id
-    order, and where it is to ``start`` on the line.
+    ``table`` is stored. It has each ``member_id`` and integer ``weight``, its ``place`` from 0 in
+    id order, and where it is to ``start`` on the line.
     """
 
     dimension: str
@@ -57,7 +57,9 @@ class Members:
     def places(self) -> DataFrame:
         """``<dimension>_id`` and, as ``<dimension>``, its place; ready to be joined on either."""
         name = self.dimension
-        return broadcast_if_small(self.table.selectExpr(f"member_id AS {name}_id", f"place AS {name}"))
+        return broadcast_if_small(
+            self.table.selectExpr(f"member_id AS {name}_id", f"place AS {name}")
+        )
 
 
 def _member_weights(star: Star, weights: DataFrame) -> DataFrame:
@@ -90,14 +92,16 @@ def market_members(star: Star, weights: DataFrame | None = None) -> tuple[Member
 
 
 def in_known_markets(sales: DataFrame, dimensions: tuple[Members, ...]) -> DataFrame:
-    """The sales whose platform and country exist, with their places ``platform`` and ``country``."""
+    """The sales whose platform and country exist, with the places ``platform`` and ``country``."""
     for members in dimensions:
         sales = sales.join(members.places, f"{members.dimension}_id")
     return sales
 
 
-def _weights_of(star: Star, weights: DataFrame, name: str, *more: str, copies: int = 1) -> DataFrame:
-    """``<name>_id``, ``<name>_weight`` and ``more`` columns, broadcast if the dimension is small."""
+def _weights_of(
+    star: Star, weights: DataFrame, name: str, *more: str, copies: int = 1
+) -> DataFrame:
+    """``<name>_id``, ``<name>_weight`` and ``more``, broadcast if the dimension is small."""
     members = _member_weights(star, weights).where(F.col("dimension") == name)
     members = members.selectExpr("*", "sum(weight) OVER (PARTITION BY dimension) AS summed_weight")
     table = members.selectExpr(f"member_id AS {name}_id", f"weight AS {name}_weight", *more)
@@ -143,7 +147,8 @@ def weighted_sample_per_group(
     picks = f"CAST(array({', '.join(f'_id{draw}' for draw in draws)}) AS array<bigint>)"
     size = f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)"
     drawn = F.expr(f"posexplode(slice({picks}, 1, {size})) AS ({name}_draw, {name}_id)")
-    return rows.select(*groups.columns, drawn).withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
+    rows = rows.select(*groups.columns, drawn)
+    return rows.withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
 
 
 def weighted_market_sample(
@@ -221,7 +226,9 @@ def demand_plan(
     steps = f"sequence(0, {calendar.month_count - 1})"
     months = f"explode(transform({steps}, n -> add_months({calendar.first_month}, n))) AS month"
     for name in DIMENSIONS:
-        monthly = _weights_of(star, weights, name, "summed_weight", months, copies=calendar.month_count)
+        monthly = _weights_of(
+            star, weights, name, "summed_weight", months, copies=calendar.month_count
+        )
         part = weighted_part("units", f"{name}_weight", "summed_weight")
         plan = plan.join(monthly, "month").withColumn("units", part).drop("summed_weight")
     return plan.groupBy("month", "platform_id", "country_id").agg(

@@ -295,13 +295,14 @@ def stack_periods(day: str, grains: Sequence[str], label: str = "grain") -> str:
 
 
 def compared_days(star: Star, filters: Filters | None, calendar: Calendar) -> DataFrame:
-    """Each ``sale_date`` that ``is_selected``, or ``is_compared`` with a selected day a month later.
+    """Each ``sale_date`` that ``is_selected``, or ``is_compared`` with such a day a month later.
 
     The last day of a month also stands for any later days that the month before has.
     """
     selected = date_dimension(star.spark, calendar).where((filters or {}).get("calendar", "true"))
     before = "add_months(calendar_date, -1)"
-    beyond = f"IF(calendar_date = last_day(calendar_date), datediff(last_day({before}), {before}), 0)"
+    is_last = "calendar_date = last_day(calendar_date)"
+    beyond = f"IF({is_last}, datediff(last_day({before}), {before}), 0)"
     roles = f"stack(2, calendar_date, true, date_add({before}, step), false) AS (sale_date, own)"
     return (
         selected.selectExpr("calendar_date", f"explode(sequence(0, {beyond})) AS step")
@@ -337,7 +338,8 @@ def revenue_mom(
         .selectExpr(
             *by,
             "stack(2, is_selected, month, revenue_usd, NULL,"
-            " is_compared, add_months(month, 1), NULL, revenue_usd) AS (counts, month, own, previous)",
+            " is_compared, add_months(month, 1), NULL, revenue_usd)"
+            " AS (counts, month, own, previous)",
         )
         .where("counts")
     )

@@ -266,7 +266,9 @@ def widen_matrix(cells: DataFrame, columns: int = MATRIX_COLUMNS) -> DataFrame:
         cells.withColumn("slot", F.array_position(F.lit([*slots, "total"]), F.expr(slot)))
         .groupBy("genre")
         .agg(
-            F.expr("map_from_entries(collect_list((slot, revenue)) FILTER (WHERE slot > 0)) AS shown"),
+            F.expr(
+                "map_from_entries(collect_list((slot, revenue)) FILTER (WHERE slot > 0)) AS shown"
+            ),
             F.expr("collect_list((platform, revenue)) FILTER (WHERE slot = 0) AS others"),
         )
     )

@@ -23,7 +23,7 @@ _RETIRED_IDS_DDL = "table_name string, member_id bigint, kept_id bigint"
 
 
 def _groups(members: DataFrame) -> DataFrame:
-    """Give each ``member_id`` the ``kept_id`` and ``group_size`` of its ``likeness``, if it has one."""
+    """Give each ``member_id`` the ``kept_id`` and ``group_size`` of its ``likeness``, if any."""
     groups = members.where("likeness IS NOT NULL").groupBy("likeness")
     repeated = groups.agg(F.expr("min(member_id) AS lowest"), F.expr("count(*) AS size"))
     rows = lookup(members, materialize(repeated.where("size > 1")), "likeness", "left", "member_id")

@@ -57,7 +57,9 @@ def named_figures(spark: SparkSession, database: str) -> DataFrame:
     for name, column in revenues.items():
         amounts = ("bigint(units_sold) AS units", f"CAST({column} AS {MONEY}) AS revenue")
         objects[name] = spark.table(f"{database}.{name}").selectExpr(*amounts)
-    views = [found.name for found in spark.catalog.listTables(database) if found.tableType == "VIEW"]
+    views = [
+        found.name for found in spark.catalog.listTables(database) if found.tableType == "VIEW"
+    ]
     kind = F.when(F.col("object_name").isin(views), "view").otherwise("table").alias("object_type")
     totals = F.expr("sum(units) AS total_units"), sum_money("revenue").alias("total_revenue")
     figures = summarize_tables(objects, "object_name", *totals)

@@ -1,4 +1,4 @@
-"""Jobs that start a warehouse: empty with its starting lists, up to a first plan, or from a dump."""
+"""Jobs that start a warehouse: with its starting lists, up to a first plan, or from a dump."""
 
 from __future__ import annotations
 

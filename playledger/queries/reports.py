@@ -61,7 +61,7 @@ def report_genre_platform_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_genre_release_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    """The measures by genre and release year, under a selection of years, regions and load dates."""
+    """The measures by genre and release year, for chosen years, regions and load dates."""
     selection = {
         "calendar": "year IN (2024, 2025)",
         "countries": "region IN ('Old Midlands', 'Dawn Isles')",

@@ -33,7 +33,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first ``key_width`` columns identify a row. A database also gets ``indexes``."""
+    """A table whose first ``key_width`` columns identify a row. Databases get its ``indexes``."""
 
     name: str
     fields: tuple[Field, ...]

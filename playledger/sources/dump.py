@@ -53,7 +53,7 @@ def _routes(sizes: list[Row], file_rows: int) -> tuple[list[tuple], int]:
 
 
 def _keyed_rows(star: Star, table: Table) -> DataFrame:
-    """A table's number and keys, and each row as its ``tuple`` or in a struct of the table's name."""
+    """A table's number and keys, and each row as its ``tuple`` or a struct of the table's name."""
     keys = (f"{column} AS key_{place}" for place, column in enumerate(table.key))
     row = f"struct({', '.join(table.columns)}) AS {table.name}"
     rows = star[table.name].selectExpr(f"{WAREHOUSE.index(table) + 1} AS table_no", *keys, row)

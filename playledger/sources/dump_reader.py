@@ -44,7 +44,8 @@ def _rejoin(pieces: DataFrame, scratch: Scratch) -> DataFrame:
 
     Such a statement runs from one piece with an odd number of quotes to the next such piece, so
     counting those pieces through the file tells which statement each piece belongs to. A stray
-    quote would make one statement of everything after it, so that is ruled out before any gathering.
+    quote would make one statement of everything after it, so that is ruled out before any
+    gathering.
     """
     files = scratch.materialize(pieces.where("unbalanced = 1").groupBy("file").count())
     if unclosed := files.where("count % 2 = 1").first():

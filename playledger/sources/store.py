@@ -134,7 +134,7 @@ class TableStore:
         return self._read(self._tables[name], folders)
 
     def read_parts(self, name: str, values: Collection) -> DataFrame:
-        """The rows with one of ``values`` in the layout's column. Spark prunes the other folders."""
+        """The rows with one of ``values`` in the layout's column. Spark prunes the rest."""
         return self._read_parts(self._tables[name], values)
 
     def star(self) -> Star:

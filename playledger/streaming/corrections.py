@@ -1,4 +1,4 @@
-"""Keep the fact at one row per game, platform, country and month while lines restate those cells."""
+"""Keep the fact at one row per game, platform, country and month while lines restate them."""
 
 from __future__ import annotations
 

@@ -198,7 +198,8 @@ def stream_sales(
 
     Lines are checked against the store's dimensions. A summary has to see every loaded line, so
     ``summaries`` cannot change once the stream has stored a batch. With ``into_fact``, the same
-    commits also add the loaded lines to ``game_sales`` under its next ids, so that reports see them.
+    commits also add the loaded lines to ``game_sales`` under its next ids, so that reports see
+    them.
     """
     names = sorted(summary.table for summary in summaries)
     if store.notes.setdefault(_SUMMARIES_NOTE, names) != names:

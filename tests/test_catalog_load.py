@@ -104,15 +104,21 @@ def test_responses_that_land_after_their_days_run_reopen_it(store, logs, later):
     assert sorted(runs.collect()) == [(date(2026, 2, 2), 5, 2, 3, 8, 8), expected[1]]
 
 
-def test_duplicates_are_merged_together_or_not_at_all_and_only_once(spark, tmp_path, stop_at_commit):
+def test_duplicates_are_merged_together_or_not_at_all_and_only_once(
+    spark, tmp_path, stop_at_commit
+):
     sale = (1, 1, "2024-01-01", 1)
     tables = {
-        "publishers": [(1, "Éclair"), (2, " éCLAIR "), (3, "Éclair\t"), (4, "unknown "), (5, "Unknown")],
+        "publishers": [
+            (1, "Éclair"), (2, " éCLAIR "), (3, "Éclair\t"), (4, "unknown "), (5, "Unknown")
+        ],
         "developers": [(7, "Dune"), (8, "DUNE")],
         "games": [(1, None, "Go", 2, 8), (2, None, "go ", 1, 9), (3, None, "Go", 3, 7)]
         + [(4, None, "Go", 4), (5, None, "Go", 5), (6, None, "Go", 99), (7, None, "Go", 99)],
         "game_genres": [(1, 1), (2, 1), (2, 3), (50, 1)],
-        "game_sales": [(1, 1, *sale, "1"), (2, 2, *sale, "2"), (3, 5, *sale, "4"), (4, 50, *sale, "8")],
+        "game_sales": [
+            (1, 1, *sale, "1"), (2, 2, *sale, "2"), (3, 5, *sale, "4"), (4, 50, *sale, "8")
+        ],
     }
     store = TableStore(spark, tmp_path / "store")
     store.adopt(write_tables(tmp_path, tables), MERGED_TABLES)
@@ -142,7 +148,9 @@ def test_new_members_take_their_other_columns_from_the_first_offer(spark, small)
     offers = [(3, "Reed", "Later"), (2, "Reed", "First"), (1, "Dune", "Ignored"), (4, "Moss", None)]
     offers = small_table(spark, offers, "seen int, name string, country string")
     offers = offers.selectExpr("'developers' AS table_name", "*")
-    added = member_rows(missing_members({"developers": small.developers}, offers, ["seen"]), DEVELOPERS)
+    added = member_rows(
+        missing_members({"developers": small.developers}, offers, ["seen"]), DEVELOPERS
+    )
     assert sorted(added.collect()) == [(2, "Reed", "First"), (3, "Moss", None)]
 
 

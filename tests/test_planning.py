@@ -35,9 +35,13 @@ def test_custom_rules_are_not_rounded(small):
 
 def test_stored_factors_drive_a_baseline_that_adds_up_to_the_sales(spark, data_dir, tmp_path):
     star, store = read_star(spark, str(data_dir / "sf0.001")), TableStore(spark, tmp_path)
-    store.commit({"factors": Replace(demand_factors.fit_factors(demand_factors.demand_cells(star)))})
+    store.commit(
+        {"factors": Replace(demand_factors.fit_factors(demand_factors.demand_cells(star)))}
+    )
     rules = demand_factors.fitted_rules(store.read("factors"))
-    baseline = demand.demand_baseline(star.games, Calendar(date(2022, 1, 1), date(2026, 12, 31)), rules)
+    baseline = demand.demand_baseline(
+        star.games, Calendar(date(2022, 1, 1), date(2026, 12, 31)), rules
+    )
     sold = sales_totals(star.game_sales, "game_id", SALE_MONTH).where("units_sold > 0")
     both = baseline.join(sold, ["game_id", "month"])
     expected, actual = both.selectExpr("double(sum(expected_units))", "sum(units_sold)").first()
@@ -52,13 +56,16 @@ def crowded(spark):
     tables = {
         "platforms": [(3 * n, f"Store {n:04}") for n in range(PLATFORMS)],
         "games": [(n, None, f"Game {n}") for n in range(20)],
-        "game_sales": [(n, n % 20, 3 * n, 1 + n % 3, "2024-01-05", 10, "1") for n in range(PLATFORMS)],
+        "game_sales": [
+            (n, n % 20, 3 * n, 1 + n % 3, "2024-01-05", 10, "1") for n in range(PLATFORMS)
+        ],
     }
     return star_of(session, **{**SMALL, **tables}), frame(session, "market_weights", [])
 
 
 def test_planning_has_no_limit_on_members(crowded):
-    assert [row.allocated_units for row in markets.allocate_units(*crowded).collect()] == [10] * PLATFORMS
+    allocated = markets.allocate_units(*crowded).collect()
+    assert [row.allocated_units for row in allocated] == [10] * PLATFORMS
     plan = markets.demand_plan(*crowded, JANUARY).collect()
     assert [row.planned_units for row in plan] == [20] * 3 * PLATFORMS
     drawn = {row.platform_id for row in markets.weighted_market_sample(*crowded).collect()}

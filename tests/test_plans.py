@@ -73,7 +73,9 @@ def test_joining_single_sales_reads_nothing_early_and_splits_a_hot_game(spark, t
     folder = write_tables(tmp_path, {**SMALL, "games": games})
     (tmp_path / "game_sales.parquet").unlink()
     for part in range(8):
-        write_file(tmp_path / "game_sales.parquet" / f"{part}.parquet", "game_sales", sales[part::8])
+        write_file(
+            tmp_path / "game_sales.parquet" / f"{part}.parquet", "game_sales", sales[part::8]
+        )
     session = spark.newSession()
     for setting, value in {
         BROADCAST_LIMIT_SETTING: "-1",

@@ -28,7 +28,9 @@ def test_every_cut_and_thousands_of_typos_are_told_from_sound_bodies(spark):
     )
     chance = random.Random(7)
     bodies = [sound[:end] for end in range(len(sound) + 1)]
-    tails = [',"x":1', ',"ends":true} <html>', ",{}", "]}", ',{"seal":null}]}', f'],"list":[{{}},{sound}']
+    tails = [
+        ',"x":1', ',"ends":true} <html>', ",{}", "]}", ',{"seal":null}]}', f'],"list":[{{}},{sound}'
+    ]
     bodies += [sound + tail for tail in tails]
     for _ in range(4000):
         place, typo = chance.randrange(len(sound) + 1), chance.choice([*"{}[]\",:\\ x0\n'/", ""])

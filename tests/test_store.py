@@ -90,7 +90,9 @@ def test_reports_open_only_the_selected_months_of_all_editions(spark, store, tmp
     # Growth needs the month before, and no filter reaches the genre chart.
     spoil_months_other_than(store, "2023-01", "2023-02")
     monkeypatch.delitem(dashboard.VISUALS, "genre_revenue")
-    visuals = dashboard.refresh_dashboard(store.star(), TableStore(spark, tmp_path / "out"), february)
+    visuals = dashboard.refresh_dashboard(
+        store.star(), TableStore(spark, tmp_path / "out"), february
+    )
     assert visuals.where("visual = 'total_revenue'").first().revenue_total == 105
 
     spoil_months_other_than(store, "2023-02")

@@ -108,7 +108,9 @@ def test_summaries_read_only_the_ids_of_stored_lines(spark, data_dir, tmp_path,
     monkeypatch.setattr(TableStore, "read", read_no_line_values)
     store = TableStore(spark, tmp_path / "store")
     store.adopt(folder, SALE_DIMENSIONS)
-    query = sales.stream_sales(store, stream_table(spark, str(tmp_path), "sales_feed", batch_bytes=1))
+    query = sales.stream_sales(
+        store, stream_table(spark, str(tmp_path), "sales_feed", batch_bytes=1)
+    )
     query.awaitTermination()
     assert query.lastProgress.batchId == 7
     charts, totals = (store.read(s.table) for s in (sales.TOP_GAMES, sales.PLATFORM_PERFORMANCE))
@@ -119,7 +121,8 @@ def test_summaries_read_only_the_ids_of_stored_lines(spark, data_dir, tmp_path,
 def test_streamed_lines_reach_the_fact_under_its_next_ids(run_in_steps, awkward_folder):
     start = partial(sales.stream_sales, summaries=(), into_fact=True)
     last_given = max(row[0] for row in AWKWARD["game_sales"])
-    added = run_in_steps(start, shuffled("sales_feed")).star().game_sales.where(f"sale_id > {last_given}")
+    store = run_in_steps(start, shuffled("sales_feed"))
+    added = store.star().game_sales.where(f"sale_id > {last_given}")
     expected = f"SELECT * EXCLUDE (line_id) FROM ({statement('sound_lines')})"
     assert_matches_sql(added.drop("sale_id"), connect(awkward_folder), expected)
     ids = sorted(row.sale_id - last_given for row in added.collect())

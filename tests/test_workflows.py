@@ -83,7 +83,9 @@ def test_lasting_views_equal_the_single_queries(spark, awkward_folder, tmp_path)
 
 
 @pytest.mark.parametrize("given", [False, True], ids=["built-in weights", "given weights"])
-def test_a_new_warehouse_reaches_its_first_plan_despite_a_stop(spark, tmp_path, stop_at_commit, given):
+def test_a_new_warehouse_reaches_its_first_plan_despite_a_stop(
+    spark, tmp_path, stop_at_commit, given
+):
     responses = frame(spark, "app_details", [details(1, 900, cents=1000)])
     weights = frame(spark, "market_weights", [("GOG", "platform", "5")] * given)
     with pytest.raises(stop_at_commit(3)):
