@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 
@@ -47,9 +47,10 @@ _LAYOUT_WORDS = frozenset(("has", "layout", "no", "with"))
 _UNNAMED, _NAMED, _CONTENT, _HEADER, _FURNITURE, _MIXED = range(6)
 
 _CHAR_STEPS = (1, 12, 30, 80, 250, 1000)
-_SHARE_STEPS = (0.001, 0.1, 0.3, 0.6, 0.9, 0.999)
-_VALUES_PER_FEATURE = 128
-FEATURES = 13 * _VALUES_PER_FEATURE
+# The first step tells nothing at all from the shortest line of the longest page.
+_SHARE_STEPS = (1e-12, 0.1, 0.3, 0.6, 0.9, 0.999)
+_VALUES_PER_FEATURE = 512
+FEATURES = 15 * _VALUES_PER_FEATURE
 EDGE_KINDS = 3
 
 
@@ -76,64 +77,102 @@ def _relation(forest: Forest, landmark: np.ndarray) -> np.ndarray:
     return np.select([*cases, above[forest.roots][forest.trees]], range(5), 5)
 
 
+class _Nodes:
+    """The nodes of some pages as arrays. Amounts of text are a node's own, without its children."""
+
+    def __init__(self, pages: Sequence[Page]):
+        nodes = [node for page in pages for node in page.nodes]
+        sizes = np.array([len(page.nodes) for page in pages])
+        local = np.array([node.parent for node in nodes])
+        # Here a root is its own parent.
+        self.parents = np.maximum(local, 0) + np.repeat(bounds_of(sizes)[:-1], sizes)
+        self.forest = Forest(np.where(local < 0, -1, self.parents))
+        self.roots = self.forest.roots[self.forest.trees]
+
+        self.group = np.array([_GROUP_OF_TAG.get(node.tag, _GROUP["container"]) for node in nodes])
+        self.hint = np.array([_hint(node.names) for node in nodes])
+        self.chars = np.array([len(node.text) for node in nodes])
+        self.link_chars = np.array([node.link_chars for node in nodes])
+        self.echoes_title = self.among("headline", "heading")[self.parents] & np.array(
+            [len(n.text) > 3 and n.text in page.title for page in pages for n in page.nodes]
+        )
+        styles: dict[tuple, int] = {}
+        style = np.array([styles.setdefault((n.tag, n.names), len(styles)) for n in nodes])
+        self._look = self.forest.parents * len(styles) + style
+
+        self.marked = self.among("furniture", "control") | (self.hint >= _FURNITURE)
+        is_article = self.among("article") | (self.hint == _CONTENT)
+        is_header = self.among("header") | (self.hint == _HEADER)
+        self.in_article = self.forest.any_above(is_article | self.among("main"))
+        self.in_masthead = self.forest.any_above(is_header & ~is_article[self.parents])
+
+    def among(self, *groups: str) -> np.ndarray:
+        return np.isin(self.group, [_GROUP[name] for name in groups])
+
+    def holds(self, flags: np.ndarray) -> np.ndarray:
+        return self.forest.sum_below(flags) > 0
+
+    def twins_of(self, flags: np.ndarray) -> np.ndarray:
+        """Siblings with the same tag and names, as the boxes of one article have."""
+        return np.isin(self._look, self._look[flags]) & ~flags
+
+    def headline(self) -> np.ndarray:
+        """Each page's likeliest headline, if one has more than half of the marks of a headline."""
+        is_h1 = self.among("headline")[self.parents] & (self.chars > 0)
+        merit = 2 * is_h1 + 2 * self.echoes_title + 3 * ~self.in_masthead
+        merit += 3 * (self.chars > self.link_chars) + 4 * ~self.forest.any_above(self.marked)
+        return self.forest.best_of_tree((merit - 7) * (is_h1 | self.echoes_title))
+
+    def story(self, headline: np.ndarray, prose: np.ndarray) -> np.ndarray:
+        """The innermost element with both the headline and a fair amount of other prose."""
+        beyond = self.forest.sum_below(prose * ~headline)
+        fair = beyond >= np.clip(0.3 * beyond[self.roots], 1, 120)
+        return self.forest.best_of_tree((np.arange(len(fair)) + 1) * (fair & self.holds(headline)))
+
+    def densest(self, prose: np.ndarray) -> np.ndarray:
+        """The element with the most prose in paragraphs of its own."""
+        in_paragraph = self.among("paragraph", "heading", "headline")[self.parents]
+        holder = np.where(in_paragraph, self.parents[self.parents], self.parents)
+        return self.forest.best_of_tree(np.bincount(holder, prose, len(prose)))
+
+
+def _crossed(*values: np.ndarray) -> np.ndarray:
+    """One number for each combination of small numbers; all but the first must be below 8."""
+    return reduce(lambda first, second: 8 * first + second, values)
+
+
 def node_evidence(pages: Sequence[Page]) -> Evidence:
     """The nodes of one or more pages as a forest, with their features."""
-    nodes = [node for page in pages for node in page.nodes]
-    sizes = np.array([len(page.nodes) for page in pages])
-    local = np.array([node.parent for node in nodes])
-    forest = Forest(np.where(local < 0, -1, local + np.repeat(bounds_of(sizes)[:-1], sizes)))
-    parents = np.where(local < 0, np.arange(len(nodes)), forest.parents)
-    root = forest.roots[forest.trees]
-
-    group = np.array([_GROUP_OF_TAG.get(node.tag, _GROUP["container"]) for node in nodes])
-    hint = np.array([_hint(node.names) for node in nodes])
-    own_chars = np.array([len(node.text) for node in nodes])
-    own_links = np.array([node.link_chars for node in nodes])
-    in_title = np.array([len(n.text) > 3 and n.text in p.title for p in pages for n in p.nodes])
-
-    def among(*names: str) -> np.ndarray:
-        return np.isin(group, [_GROUP[name] for name in names])
-
-    is_text, is_block = among("text"), among("headline", "heading", "paragraph", "list", "item")
+    nodes = _Nodes(pages)
+    forest, is_text = nodes.forest, nodes.among("text")
+    is_block = nodes.among("headline", "heading", "paragraph", "list", "item")
     kind = np.select([is_text, is_block], [0, 1], 2)
-    chars, links = forest.sum_below(own_chars), forest.sum_below(own_links)
-    unlinked = own_chars - own_links
-
-    # The landmarks: the likeliest headline, the story around it, and the densest run of paragraphs.
-    marked = among("furniture", "control") | (hint >= _FURNITURE)
-    in_article = forest.any_above(among("article", "main") | (hint == _CONTENT))
-    is_header = among("header") | (hint == _HEADER)
-    in_masthead = forest.any_above(is_header & ~(among("article") | (hint == _CONTENT))[parents])
-    is_h1 = among("headline")[parents]
-    merit = 2 * is_h1 + 2 * in_title + 3 * ~in_masthead + 3 * (unlinked > 0)
-    merit += 4 * ~forest.any_above(marked) - 7
-    headline = forest.best_of_tree(merit * is_text * (is_h1 | among("heading")[parents] & in_title))
-    around = forest.sum_below(headline) > 0
-    set_aside = forest.any_above((marked | in_masthead) & ~around)
-    own_prose = unlinked * ~set_aside
-    prose = forest.sum_below(own_prose)
-    beyond = prose - forest.sum_below(own_prose * headline)
-    substantial = beyond >= np.clip(0.3 * beyond[root], 1, 120)
-    story = forest.best_of_tree((np.arange(len(nodes)) + 1) * (around & substantial))
-    holder = np.where(among("paragraph", "heading", "headline")[parents], parents[parents], parents)
-    densest = forest.best_of_tree(np.bincount(holder, own_prose, len(nodes)))
+    chars = forest.sum_below(nodes.chars)
 
-    size, linked = np.digitize(chars, _CHAR_STEPS), _share(links, chars)
+    headline = nodes.headline()
+    around = nodes.holds(headline)
+    set_aside = forest.any_above((nodes.marked | nodes.in_masthead) & ~around)
+    own_prose = (nodes.chars - nodes.link_chars) * ~set_aside
+    prose = forest.sum_below(own_prose)
+    story, densest = nodes.story(headline, own_prose), nodes.densest(own_prose)
     to_story = _relation(forest, story)
+
     columns = [
-        group * 2 + around,
-        group * 6 + to_story,
-        (hint * 2 + around) * 3 + kind,
-        ((marked * 2 + around) * 2 + in_masthead) * 2 + (forest.sum_below(in_title) > 0),
-        (set_aside * 2 + in_article) * 3 + kind,
-        size * 3 + kind,
-        linked * len(_GROUP) + group,
-        _share(prose, prose[root]) * 3 + kind,
-        _share(prose, prose[parents]) * 3 + kind,
-        np.digitize(chars / np.maximum(forest.sum_below(is_text), 1), _CHAR_STEPS) * 3 + kind,
-        _relation(forest, headline) * 3 + kind,
-        (_relation(forest, densest) * 6 + to_story) * 3 + kind,
-        ((forest.sum_below(among("control")) > 0) * 2 + around) * 3 + kind,
+        _crossed(nodes.group, around),
+        _crossed(nodes.group, to_story),
+        _crossed(nodes.group, _share(forest.sum_below(nodes.link_chars), chars)),
+        _crossed(nodes.hint, around, kind),
+        _crossed(2 * nodes.marked + nodes.in_masthead, around, nodes.holds(nodes.echoes_title)),
+        _crossed(set_aside, nodes.in_article, kind),
+        _crossed(nodes.holds(nodes.among("control")), around, kind),
+        _crossed(np.digitize(chars, _CHAR_STEPS), kind),
+        _crossed(np.digitize(chars / np.maximum(forest.sum_below(is_text), 1), _CHAR_STEPS), kind),
+        _crossed(_share(prose, prose[nodes.roots]), kind),
+        _crossed(_share(prose, prose[nodes.parents]), kind),
+        _crossed(_relation(forest, headline), kind),
+        _crossed(_relation(forest, densest), to_story, kind),
+        _crossed(2 * nodes.twins_of(story) + nodes.twins_of(densest), nodes.hint, kind),
+        _crossed(nodes.echoes_title, to_story, kind),
     ]
     features = np.stack(columns) + np.arange(0, FEATURES, _VALUES_PER_FEATURE)[:, None]
     return Evidence(forest, features.T, kind)

@@ -6,6 +6,7 @@ written in one of three styles: with semantic tags, with telling class names, or
 
 from __future__ import annotations
 
+from itertools import batched
 from random import Random
 
 # For each part of a page: the tag that a semantic page gives it, and its usual class names.
@@ -13,6 +14,7 @@ _PARTS = {
     "advert": ("div", "ad", "ads", "advert", "ad-slot", "sponsored", "promo", "banner"),
     "article": ("article", "post", "article", "entry", "story", "content", "main-content"),
     "body": ("div", "entry-content", "article-body", "text", "prose", "inner"),
+    "box": ("div", "", "block", "section", "paragraph"),
     "byline": ("footer", "byline", "post-meta", "author", "tags"),
     "comment": ("article", "comment", "reply", "item", "comment-body"),
     "comments": ("section", "comments", "comment-list", "discussion", "post-comments"),
@@ -143,10 +145,18 @@ class _Composer:
         byline = self._some(byline=0.3 * (self._style != "opaque"))
         top = self._wrap("title", headline + byline) if self._chance(0.25) else headline + byline
         paragraph = self._random.choice(["div", "br"]) if self._chance(0.2) else "p"
-        body = self._block(paragraph, 3, 200)
-        body += "".join(
-            self._passage(paragraph) for _ in self._times(0, self._random.choice([2, 12]))
-        )
+        longest, most = self._random.choice([(6, 0), (200, 2), (200, 2), (200, 12), (200, 12)])
+        passages = [self._block(paragraph, 1, longest)]
+        passages += [self._passage(paragraph) for _ in self._times(0, most)]
+        if self._chance(0.25):
+            # Some sites cut an article into like boxes, and put the headline into the first.
+            if self._chance(0.5):
+                top, passages[0] = "", top + passages[0]
+            box = self._wrap("body" if self._chance(0.5) else "box", "{}")
+            box += self._some(advert=0.3 * (self._style != "opaque"))
+            size = self._random.randint(1, 4)
+            passages = [box.format("".join(some)) for some in batched(passages, size)]
+        body = "".join(passages)
         body = self._wrap("body", body) if self._chance(0.4) else body
         if self._style != "opaque":
             body += self._some(byline=0.2, related=0.2, comments=0.15)

@@ -39,6 +39,8 @@ LAYOUTS = {
         {LINKS}</header><section>{ARTICLE}</section><footer>{FOURTH}</footer></main>""",
     "line breaks": f"""<div class=menu>{LINKS}</div>
         <div id=story>{MAIN_TEXT.replace("\n", "<br><br>")}</div><div class=foot>{FOURTH}</div>""",
+    "several boxes": f"""<nav>{LINKS}</nav><div class=story><div class=part>
+        {ARTICLE.replace("<h2>", f"</div><div class=advert>{FOURTH}</div><div class=part><h2>")}""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{ARTICLE}
         <tr><td colspan=2>Copyright the daily <a href=/>Imprint</a></table>""",
     "nameless": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div>
@@ -129,9 +131,10 @@ def test_the_query_returns_each_article(spark, generated):
 
 
 def test_odd_pages_and_no_pages(spark, model):
-    long_page = f"<nav>{LINKS}</nav><article><p>{corpus.LONG_TEXT.replace('\n', '<p>')}</article>"
+    long_text = f"{corpus.LONG_TEXT}\nNo."
+    long_page = f"<nav>{LINKS}</nav><div><p>{long_text.replace('\n', '<p>')}</div>"
     deep_page = f"{'<div>' * 3000}<article>{ARTICLE}</article>"
     pages = [None, "", f"<nav>{LINKS}</nav>", ARTICLE, ARTICLE, deep_page, long_page]
     found = extract(spark, model, pages)
-    assert found == ["", "", "", MAIN_TEXT, MAIN_TEXT, MAIN_TEXT, corpus.LONG_TEXT]
+    assert found == ["", "", "", MAIN_TEXT, MAIN_TEXT, MAIN_TEXT, long_text]
     assert extract(spark, model, []) == []
