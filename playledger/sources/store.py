@@ -215,7 +215,11 @@ class TableStore:
             self._name_tables(database)
 
     def _name_tables(self, database: str) -> None:
-        folders = {t.name: list(map(self.location, self.folders(t.name))) for t in WAREHOUSE}
+        def locations(name: str) -> list[str]:
+            whole = self.single_location(name)
+            return [whole] if whole else list(map(self.location, self.folders(name)))
+
+        folders = {table.name: locations(table.name) for table in WAREHOUSE}
         name_warehouse(self.spark, database, self.root, folders)
 
     def _star(self, tables: Mapping[str, _StoredTable]) -> Star:
