@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from itertools import batched, chain
@@ -30,6 +31,8 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _RANK_FILE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# That pattern overflows the matcher's stack on a very long run of white space, so those are cut.
+_LONGEST_BLANK = 1000
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
@@ -167,8 +170,15 @@ def _from_rank_file(path: str) -> Vocabulary:
     encoding = tiktoken.Encoding(
         path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _LONGEST_BLANK:
+            return encoding.encode_ordinary(text)
+        parts = re.split(rf"(\s{{{_LONGEST_BLANK}}})", text)
+        return list(chain.from_iterable(map(encoding.encode_ordinary, parts)))
+
     fragments = (ranks[token] for token in ranks if _REPLACEMENT in token.decode(errors="replace"))
-    return Vocabulary(lambda texts: map(encoding.encode_ordinary, texts), fragments, word_start=" ")
+    return Vocabulary(lambda texts: map(encode, texts), fragments, word_start=" ")
 
 
 _READERS = {

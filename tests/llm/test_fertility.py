@@ -89,6 +89,6 @@ def test_odd_rows(spark):
     assert sorted(kept) == sorted(documents.where("doc_id < 3").collect())
 
 
-@pytest.mark.parametrize("texts", [[], [None], [""], ["one"]])
+@pytest.mark.parametrize("texts", [[], [None], [""], ["one"], ["\xa0" * 10**6]])
 def test_next_to_nothing(spark, texts):
     assert reasons(spark, texts) == ["too_short"] * len(texts)
