@@ -102,7 +102,8 @@ class TemplateMatcher:
             ahead[pair] = start
             if len(ahead) > most:
                 shared -= is_shared[ahead.popitem(last=False)[1]]
-            if shared >= least and is_shared[start]:
+            # A passage is never the worse for taking in a shared pair just before it.
+            if shared >= least and is_shared[start] and not (start and is_shared[start - 1]):
                 places = list(reversed(ahead.values()))
                 overlaps = accumulate(is_shared[place] for place in places)
                 dice = [2 * both / (size + len(own)) for size, both in enumerate(overlaps, 1)]
