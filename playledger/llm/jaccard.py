@@ -8,11 +8,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
-from playledger.llm.columns import named, unused_name
+from playledger.llm.columns import WORD_PATTERN, named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
 from playledger.llm.tasks import text_function
 from playledger.operators.joins import broadcast_if_small, lookup
@@ -154,11 +154,34 @@ class _Linker(Verifier):
         return groups_of(scratch.materialize(early))
 
 
-def _components(texts: DataFrame, width: int, threshold: Fraction, block_texts: int) -> DataFrame:
-    """``node`` and ``component`` for linked texts, each text standing under its lowest id."""
+def _components(
+    documents: DataFrame, width: int, threshold: float, block_texts: int, *also: Column
+) -> DataFrame:
+    """Each row's ``doc_id``, the columns ``also`` of its ``text``, and its ``component_id``."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
+    exact = Fraction(threshold).limit_denominator(10**6)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch(texts.sparkSession) as scratch:
-        members = _candidate_members(texts, width, threshold, scratch)
-        return _Linker(width, threshold).verify(members, texts, scratch, block_texts)
+        members = _candidate_members(texts.dropna(), width, exact, scratch)
+        linked = _Linker(width, exact).verify(members, texts.dropna(), scratch, block_texts)
+
+    # Each text was linked under its lowest id, which its exact copies now take on.
+    digest = F.when(F.col("text").rlike(WORD_PATTERN), F.unhex(F.sha2("text", 256)))
+    rows = materialize(texts.select("doc_id", *also, digest.alias("digest")))
+    copied = (
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.expr("min(doc_id) AS original"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+    )
+    node = F.expr("IF(doc_id IS NULL, NULL, nvl(original, doc_id))")
+    return (
+        lookup(rows, copied, "digest", "left", spread_by="doc_id")
+        .withColumn("node", node)
+        .join(broadcast_if_small(linked), "node", "left")
+        .selectExpr(*rows.columns[:-1], "nvl(component, node) AS component_id")
+    )
 
 
 def similar_components(
@@ -177,29 +200,12 @@ def similar_components(
     a null component. Rows that share an id are one document with all their links, and each of them
     is returned. Other columns are ignored, and no rows give none.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = _components(texts.dropna(), shingle_words, exact, block_texts)
 
-    set_size = text_function(
-        texts.sparkSession, lambda batch: pa.array(shingle_sets(batch, shingle_words).sizes), "long"
-    )
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-    sized = materialize(texts.select("doc_id", set_size("text").alias("n_shingles"), digest))
-    copied = (
-        sized.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.expr("min(doc_id) AS original"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-    )
-    nodes = lookup(sized, copied, "digest", "left", "doc_id").selectExpr(
-        "doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, nvl(original, doc_id)) AS node"
-    )
-    return nodes.join(broadcast_if_small(found), "node", "left").selectExpr(
-        "doc_id", "n_shingles", "nvl(component, node) AS component_id"
-    )
+    def set_sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(shingle_sets(texts, shingle_words).sizes)
+
+    sizes = text_function(documents.sparkSession, set_sizes, "long")("text").alias("n_shingles")
+    return _components(documents, shingle_words, threshold, block_texts, sizes)
 
 
 def drop_near_duplicates(
@@ -210,7 +216,7 @@ def drop_near_duplicates(
     Rows without an id or without words all stay, and so do repeats of a row that stays.
     """
     surplus = unused_name(documents, "surplus_id")
-    components = similar_components(documents, shingle_words, threshold)
+    components = _components(documents, shingle_words, threshold, BLOCK_TEXTS)
     dropped = materialize(
         components.where("doc_id <> component_id").select(F.col("doc_id").alias(surplus))
     )
