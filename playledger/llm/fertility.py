@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.columns import let, named, with_fields
 from playledger.llm.tasks import text_function
-from playledger.llm.vocabularies import Vocabulary, load_vocabularies, vocabulary_path
+from playledger.llm.vocabularies import Vocabulary, share_vocabulary, vocabulary_path
 from playledger.llm.words import Runs, as_list, code_points, split_words
 
 VOCABULARY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
@@ -128,12 +128,12 @@ def _fertility(
     return chars / total, fallbacks / total, entropy, entropy / plain
 
 
-def _measure(texts: pa.Array, vocabularies: Sequence[str]) -> pa.Array:
+def _measure(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.Array:
     words, distinct = split_words(texts)
     chars = words.sums(pc.utf8_length(distinct).to_numpy()[words.values])
     symbols = words.sums(pc.count_substring_regex(distinct, SYMBOLS).to_numpy()[words.values])
     lines = np.array([_repeated_lines(text) for text in as_list(texts.cast(pa.binary()))], np.int64)
-    each = [_fertility(v, words, distinct, chars) for v in load_vocabularies(*vocabularies)]
+    each = [_fertility(vocabulary, words, distinct, chars) for vocabulary in vocabularies]
     columns = [words.sizes, chars, symbols, lines, _repeated_words(words, len(distinct))]
     columns.append(_main_scripts(words, distinct))
     columns += [pa.array(mean, mask=words.sizes == 0) for mean in np.mean(each, axis=0)]
@@ -141,9 +141,13 @@ def _measure(texts: pa.Array, vocabularies: Sequence[str]) -> pa.Array:
 
 
 def _measures(documents: DataFrame, vocabularies: Sequence[str]) -> Column:
-    paths = tuple(vocabularies or map(vocabulary_path, VOCABULARY_FILES))
-    measure = partial(_measure, vocabularies=paths)
-    measures = text_function(documents.sparkSession, measure, f"struct<{_MEASURES}>")
+    spark, paths = documents.sparkSession, vocabularies or map(vocabulary_path, VOCABULARY_FILES)
+    files = [share_vocabulary(spark, path) for path in paths]
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return _measure(texts, [file.value.vocabulary for file in files])
+
+    measures = text_function(spark, measure, f"struct<{_MEASURES}>")
     return measures(F.col("text").cast("string"))
 
 

@@ -24,7 +24,7 @@ from playledger.llm.centroids import (
     ranks_within,
     squared_distances,
 )
-from playledger.llm.tasks import map_partitions, ship_library
+from playledger.llm.tasks import map_partitions, prepare_workers
 from playledger.llm.words import Runs, bounds_of
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import materialize
@@ -112,7 +112,7 @@ def _lists_of(rows: DataFrame, choose: Callable[[pa.Array], Runs]) -> Column:
             chosen.bounds.astype(np.int32), chosen.values.astype(np.int32)
         )
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return F.arrow_udf(lists, "array<int>")("vector")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from playledger.llm.columns import other_columns
 from playledger.llm.tasks import map_partitions, map_text_slices
-from playledger.llm.vocabularies import load_vocabularies
+from playledger.llm.vocabularies import Vocabulary, share_vocabulary
 from playledger.llm.words import bounds_of
 
 SEQUENCE_TOKENS = 4096
@@ -33,8 +33,9 @@ DOCUMENTS_PER_SHARD = 16_384
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def _cut(batch: pa.RecordBatch, tokenizer: str, end_id: int, capacity: int) -> pa.RecordBatch:
-    (vocabulary,) = load_vocabularies(tokenizer)
+def _cut(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, end_id: int, capacity: int
+) -> pa.RecordBatch:
     tokens = vocabulary.encode_texts(batch["text"])
     ids = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4")
     sizes = tokens.sizes + 1
@@ -65,8 +66,10 @@ def cut_pieces(
     and a null id stays null. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
-    return map_text_slices(texts, cut, _PIECE_SCHEMA)
+    shared = share_vocabulary(documents.sparkSession, tokenizer)
+    return map_text_slices(
+        texts, lambda batch: _cut(batch, shared.value.vocabulary, end_id, capacity), _PIECE_SCHEMA
+    )
 
 
 class OpenSequences:

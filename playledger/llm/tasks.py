@@ -26,6 +26,7 @@ from playledger.sources.scratch import new_folder
 # Working arrays take about thirty times the size of the text that they are made from.
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _shipping = Lock()
 
@@ -50,8 +51,14 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(folder.location(name))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all present and future executors, and keep batches small.
+
+    Spark's default batch is buffered several times on its way to Python, outside the heap. So it is
+    cut to the size of a slice, unless the session has chosen a size itself.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
     with _shipping:
         _ship_once(spark.sparkContext)
 
@@ -59,7 +66,8 @@ def ship_library(spark: SparkSession) -> None:
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``SLICE_BYTES`` of text each. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    changes = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    changes = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *changes.tolist(), len(texts)]))
 
 
@@ -67,7 +75,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to slices of a text column."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def on_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
@@ -81,7 +89,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """Stream each partition's Arrow batches through ``function``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch for batch in batches if batch.num_rows)

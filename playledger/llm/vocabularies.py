@@ -6,7 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from playledger.llm.words import Runs, as_list, bounds_of, split_words
 
@@ -38,7 +40,7 @@ Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """A file in ``folder``, by default ``$TOKENIZER_DIR``, which every executor must have."""
+    """A file in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
@@ -141,10 +143,10 @@ def _drops_white_space(tokenizer: tokenizers.Tokenizer) -> bool:
     )
 
 
-def _from_tokenizer_file(path: str) -> Vocabulary:
+def _from_tokenizer_file(content: bytes) -> Vocabulary:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     spellings = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
@@ -158,17 +160,17 @@ def _from_tokenizer_file(path: str) -> Vocabulary:
     return Vocabulary(encode, fragments, word_start=" ")
 
 
-def _from_piece_model(path: str) -> Vocabulary:
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+def _from_piece_model(content: bytes) -> Vocabulary:
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
     fallback = filter(model.is_byte, range(model.get_piece_size()))
     return Vocabulary(lambda texts: model.encode(texts, num_threads=1), fallback)
 
 
-def _from_rank_file(path: str) -> Vocabulary:
-    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+def _from_rank_file(content: bytes) -> Vocabulary:
+    entries = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     encoding = tiktoken.Encoding(
-        path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
     def encode(text: str) -> list[int]:
@@ -186,7 +188,17 @@ _READERS = {
 }
 
 
-@lru_cache(maxsize=1)
-def load_vocabularies(*paths: str) -> tuple[Vocabulary, ...]:
-    """Open tokenizers, SentencePiece or tiktoken files. A worker keeps them between its tasks."""
-    return tuple(_READERS[Path(path).suffix](path) for path in paths)
+class VocabularyFile:
+    """A tokenizers, SentencePiece or tiktoken file, read here and opened where it is first used."""
+
+    def __init__(self, path: str):
+        self._open, self._content = _READERS[Path(path).suffix], Path(path).read_bytes()
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        return self._open(self._content)
+
+
+def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[VocabularyFile]:
+    """Send a file to the workers, which keep it open for as long as their tasks use it."""
+    return spark.sparkContext.broadcast(VocabularyFile(path))

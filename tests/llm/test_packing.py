@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from playledger.llm import packing, queries
-from playledger.llm.vocabularies import load_vocabularies, vocabulary_path
+from playledger.llm.vocabularies import VocabularyFile, vocabulary_path
 from tests.llm import corpus
 
 WORDS = vocabulary_path("word_bpe_49k.json")
+WORDS_FILE = VocabularyFile(WORDS)
 
 
 @pytest.fixture(scope="module")
@@ -31,20 +32,20 @@ def assert_gapless(pieces, capacity):
     return len(filled)
 
 
-TRICKY = st.sampled_from([*" \t\n\r\x0b\x0c\x1c\x85\xa0'sΣ́İ7.", "<|endoftext|>", "'ll"])
+TRICKY = st.sampled_from([*" \t\n\r\x0b\x0c\x1c\x85\xa0'sΣ́İ7.~", "<|endoftext|>", "'ll"])
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(TRICKY | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(ids_of, texts):
-    encoded = load_vocabularies(WORDS)[0].encode_texts(pa.array(texts))
+    encoded = WORDS_FILE.vocabulary.encode_texts(pa.array(texts))
     assert [encoded[row].tolist() for row in range(len(texts))] == list(map(ids_of, texts))
 
 
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts():
     path, text = vocabulary_path("byte_bpe_50k.json"), "Two  spaces,\n\nand a break "
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert load_vocabularies(path)[0].encode_texts(pa.array([text]))[0].tolist() == expected
+    assert VocabularyFile(path).vocabulary.encode_texts(pa.array([text]))[0].tolist() == expected
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
