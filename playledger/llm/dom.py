@@ -23,6 +23,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# A short label names a part of the page; a longer one describes its subject.
+_SHORT_LABEL = re.compile(r"""\saria-label\s*=\s*("[^"]{1,24}"|'[^']{1,24}')""", re.IGNORECASE)
 _HUGE_NUMBER = re.compile(r"&#\d{100,}")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(
@@ -38,6 +40,8 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAMING = frozenset(("html", "head", "body"))
+# How many names an inline element takes over from those around it, which may never be closed.
+_INHERITED_NAMES = 16
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -51,7 +55,11 @@ _ENDS = {
 
 
 class Node(NamedTuple):
-    """An element or a block of text. ``names`` are the words of its class, id and role."""
+    """An element or a block of text.
+
+    ``names`` are the words of its class, id, role and label. Inline and custom elements are not
+    nodes, and pass their names to the nodes that lie wholly inside them.
+    """
 
     parent: int
     tag: str
@@ -66,19 +74,51 @@ def _decode(raw: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _names(attributes: str) -> tuple[str, ...]:
-    values = " ".join(_NAMING.findall(attributes))
+def _names(tag: str, attributes: str) -> tuple[str, ...]:
+    custom = [tag] if "-" in tag else []
+    values = " ".join(custom + _NAMING.findall(attributes) + _SHORT_LABEL.findall(attributes))
     hidden = ["hidden"] if _HIDING.search(attributes) else []
     return (*map(str.lower, _NAME_PARTS.findall(values)), *hidden)
 
 
+class _InlineElements:
+    """The open inline elements that have names, and those that could take their end tags."""
+
+    def __init__(self):
+        self._open: list[Node] = []
+        self._tags: Counter[str] = Counter()
+
+    def names_in(self, block: int) -> tuple[str, ...]:
+        return self._open[-1].names if self._open and self._open[-1].parent == block else ()
+
+    def start(self, block: int, tag: str, names: tuple[str, ...]) -> None:
+        if names or self._tags[tag]:
+            self._open.append(Node(block, tag, names + self.names_in(block)[:_INHERITED_NAMES]))
+            self._tags[tag] += 1
+
+    def end(self, tag: str) -> None:
+        while self._tags[tag] and self._close_innermost() != tag:
+            pass
+
+    def end_all_in(self, block: int) -> None:
+        while self._open and self._open[-1].parent == block:
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        tag = self._open.pop().tag
+        self._tags[tag] -= 1
+        return tag
+
+
 class Page:
     """``nodes`` in page order, the root first, and the page's ``title``."""
 
     def __init__(self, html: str | None):
         self.nodes, self.title = [Node(-1, "body")], ""
         self._open, self._open_tags = [0], Counter()
+        self._inline = _InlineElements()
         self._pieces: list[str] = []
+        self._text_names: set[str] | None = None
         self._link_chars, self._in_link = 0, False
         self._hiding: list[str] = []
 
@@ -98,18 +138,22 @@ class Page:
         self._end_block()
 
     def _add_text(self, raw: str) -> None:
-        if not self._hiding:
-            self._pieces.append(_decode(raw))
-            self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
+        if self._hiding:
+            return
+        self._pieces.append(_decode(raw))
+        if visible := len(self._pieces[-1].strip()):
+            self._link_chars += visible * self._in_link
+            names = set(self._inline.names_in(self._open[-1]))
+            self._text_names = names if self._text_names is None else names & self._text_names
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.nodes.append(
-                Node(self._open[-1], TEXT, (), text, min(self._link_chars, len(text)))
-            )
-        self._pieces, self._link_chars, self._hiding = [], 0, []
+            names, link_chars = tuple(sorted(self._text_names)), min(self._link_chars, len(text))
+            self.nodes.append(Node(self._open[-1], TEXT, names, text, link_chars))
+        self._pieces, self._text_names, self._link_chars, self._hiding = [], None, 0, []
 
     def _close_innermost(self) -> str:
+        self._inline.end_all_in(self._open[-1])
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
         return tag
@@ -120,7 +164,8 @@ class Page:
             ended = _ENDS.get(tag, ())
             while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in ended:
                 self._close_innermost()
-            self.nodes.append(Node(self._open[-1], tag, _names(attributes)))
+            names = _names(tag, attributes) + self._inline.names_in(self._open[-1])
+            self.nodes.append(Node(self._open[-1], tag, names))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
         elif tag in ("br", "hr"):
@@ -129,10 +174,13 @@ class Page:
             self.nodes.append(Node(self._open[-1], tag))
         elif tag not in _VOID and tag not in _FRAMING:
             self._in_link = self._in_link or tag == "a"
+            if not attributes.endswith("/"):
+                self._inline.start(self._open[-1], tag, _names(tag, attributes))
             if tag in self._hiding[:1] or not self._hiding and _HIDING.search(attributes):
                 self._hiding.append(tag)
 
     def _end(self, tag: str) -> None:
+        self._inline.end(tag)
         if self._open_tags[tag]:
             self._end_block()
             while self._close_innermost() != tag:

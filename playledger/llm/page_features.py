@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import lru_cache, reduce
 
@@ -33,37 +34,64 @@ _GROUP_OF_TAG = {tag: _GROUP[name] for name, tags in _TAG_GROUPS.items() for tag
 # Words that sites commonly use in class names, ids and roles.
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement adverts alert alertdialog aside author banner bottom
-    breadcrumb breadcrumbs byline colophon comment comments complementary consent contentinfo cookie
-    cookies copyright crumbs dialog disclaimer discussion foot footer gdpr hidden legal links login
-    masthead menu meta modal more nav navbar navigation newsletter notice overlay pager pagination
-    paywall popular popup promo rail recommended related replies reply respond responses search
-    secondary share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
-    toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside
+    author banner bottom breadcrumb breadcrumbs byline colophon comment comments complementary
+    consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion disqus foot
+    footer gdpr hidden legal links login masthead menu meta modal more nav navbar navigation
+    newsletter notice overlay pager pagination paywall popular popup promo rail recommended related
+    replies reply respond responses search secondary share sharing side sidebar signup social
+    sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
+)
+# Such a word may be run together with one for a place or a shape, as in "subnav" and "adbox".
+_FURNITURE_NAME = re.compile(
+    "(?:global|left|main|page|right|site|sub|top|user)?"
+    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))}){{1,2}}"
+    "(?:area|bar|block|box|container|form|list|panel|posts|section|slot|unit|wrap|wrapper)?"
 )
 _HEADER_WORDS = frozenset(("head", "header", "top"))
 # A name such as "has-sidebar" tells what an element holds, not what it is.
 _LAYOUT_WORDS = frozenset(("has", "layout", "no", "with"))
 _UNNAMED, _NAMED, _CONTENT, _HEADER, _FURNITURE, _MIXED = range(6)
 
+# What furniture is commonly headed with, and its small print, in English, German, French, Spanish.
+_CAPTION = re.compile(
+    r"\W*(?:\w+ )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"|\W*(?:advertisement|sponsored|anzeige|werbung|publicité|publicidad|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|most (?:read|popular)|share this(?: \w+)?)\W*",
+    re.IGNORECASE,
+)
+_SMALL_PRINT = re.compile(
+    "©|copyright|rights reserved|rechte vorbehalten|droits réservés|derechos reservados"
+    "|(?:uses?|verwende[nt]|utilis(?:e|ons) des|utiliza(?:mos)?|usamos) cookies"
+)
+_CAPTION_CHARS, _SMALL_PRINT_CHARS = 40, 300
+_PLAIN, _CAPTIONING, _LEGAL = range(3)
+
 _CHAR_STEPS = (1, 12, 30, 80, 250, 1000)
 # The first step tells nothing at all from the shortest line of the longest page.
 _SHARE_STEPS = (1e-12, 0.1, 0.3, 0.6, 0.9, 0.999)
 _VALUES_PER_FEATURE = 512
-FEATURES = 15 * _VALUES_PER_FEATURE
+FEATURES = 19 * _VALUES_PER_FEATURE
 EDGE_KINDS = 3
 
 
 @lru_cache(maxsize=4096)
 def _hint(names: tuple[str, ...]) -> int:
     content = not _CONTENT_WORDS.isdisjoint(names)
-    if _LAYOUT_WORDS.isdisjoint(names) and not _FURNITURE_WORDS.isdisjoint(names):
+    if _LAYOUT_WORDS.isdisjoint(names) and any(map(_FURNITURE_NAME.fullmatch, names)):
         return _MIXED if content else _FURNITURE
     if not _HEADER_WORDS.isdisjoint(names):
         return _HEADER
     return _CONTENT if content else _NAMED if names else _UNNAMED
 
 
+def _wording(text: str) -> int:
+    if 0 < len(text) <= _CAPTION_CHARS and _CAPTION.fullmatch(text):
+        return _CAPTIONING
+    is_legal = 0 < len(text) <= _SMALL_PRINT_CHARS and _SMALL_PRINT.search(text.lower())
+    return _LEGAL if is_legal else _PLAIN
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.digitize(part / np.maximum(whole, 1), _SHARE_STEPS)
 
@@ -91,6 +119,7 @@ class _Nodes:
 
         self.group = np.array([_GROUP_OF_TAG.get(node.tag, _GROUP["container"]) for node in nodes])
         self.hint = np.array([_hint(node.names) for node in nodes])
+        self.wording = np.array([_wording(node.text) for node in nodes])
         self.chars = np.array([len(node.text) for node in nodes])
         self.link_chars = np.array([node.link_chars for node in nodes])
         self.echoes_title = self.among("headline", "heading")[self.parents] & np.array(
@@ -116,6 +145,20 @@ class _Nodes:
         """Siblings with the same tag and names, as the boxes of one article have."""
         return np.isin(self._look, self._look[flags]) & ~flags
 
+    def captioned(self) -> np.ndarray:
+        """The elements whose first text is a heading such as "3 comments"."""
+        is_caption = (self.wording == _CAPTIONING) & self.among("heading")[self.parents]
+        boxes = self.parents[self.parents[is_caption]]
+        chars_before = np.cumsum(self.chars) - self.chars
+        flags = np.zeros(len(is_caption), bool)
+        flags[boxes[chars_before[boxes] == chars_before[is_caption]]] = True
+        return flags & ~self.among("root", "main", "article")
+
+    def like_siblings(self, amounts: np.ndarray) -> np.ndarray:
+        """Each node's total over itself and its siblings with the same tag and names."""
+        _, looks = np.unique(self._look, return_inverse=True)
+        return np.where(self.among("root"), amounts, np.bincount(looks, amounts)[looks])
+
     def headline(self) -> np.ndarray:
         """Each page's likeliest headline, if one has more than half of the marks of a headline."""
         is_h1 = self.among("headline")[self.parents] & (self.chars > 0)
@@ -151,28 +194,38 @@ def node_evidence(pages: Sequence[Page]) -> Evidence:
 
     headline = nodes.headline()
     around = nodes.holds(headline)
-    set_aside = forest.any_above((nodes.marked | nodes.in_masthead) & ~around)
+    captioned = nodes.captioned()
+    set_aside = forest.any_above((nodes.marked | nodes.in_masthead | captioned) & ~around)
     own_prose = (nodes.chars - nodes.link_chars) * ~set_aside
     prose = forest.sum_below(own_prose)
     story, densest = nodes.story(headline, own_prose), nodes.densest(own_prose)
     to_story = _relation(forest, story)
+    # Where no element wraps the article, its blocks are the siblings of the furniture.
+    is_flat = story[nodes.roots]
+    texts = forest.sum_below(is_text)
+    wording = (forest.sum_below(nodes.wording) * (texts == 1)).astype(int)
+    link_share = _share(forest.sum_below(nodes.link_chars), chars)
 
     columns = [
         _crossed(nodes.group, around),
         _crossed(nodes.group, to_story),
-        _crossed(nodes.group, _share(forest.sum_below(nodes.link_chars), chars)),
+        _crossed(nodes.group, link_share),
         _crossed(nodes.hint, around, kind),
         _crossed(2 * nodes.marked + nodes.in_masthead, around, nodes.holds(nodes.echoes_title)),
         _crossed(set_aside, nodes.in_article, kind),
         _crossed(nodes.holds(nodes.among("control")), around, kind),
         _crossed(np.digitize(chars, _CHAR_STEPS), kind),
-        _crossed(np.digitize(chars / np.maximum(forest.sum_below(is_text), 1), _CHAR_STEPS), kind),
+        _crossed(np.digitize(chars / np.maximum(texts, 1), _CHAR_STEPS), kind),
         _crossed(_share(prose, prose[nodes.roots]), kind),
         _crossed(_share(prose, prose[nodes.parents]), kind),
         _crossed(_relation(forest, headline), kind),
         _crossed(_relation(forest, densest), to_story, kind),
         _crossed(2 * nodes.twins_of(story) + nodes.twins_of(densest), nodes.hint, kind),
         _crossed(nodes.echoes_title, to_story, kind),
+        _crossed(2 * wording + nodes.in_article, is_flat, kind),
+        _crossed(captioned, around, kind),
+        _crossed(2 * is_flat + story[nodes.parents], link_share, kind),
+        _crossed(_share(nodes.like_siblings(prose), prose[nodes.parents]), is_flat, kind),
     ]
     features = np.stack(columns) + np.arange(0, FEATURES, _VALUES_PER_FEATURE)[:, None]
     return Evidence(forest, features.T, kind)

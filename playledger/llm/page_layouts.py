@@ -1,7 +1,8 @@
 """Labelled pages to start an extraction model from, composed of the usual parts of a web page.
 
-Their words are filler, since the model looks only at markup, lengths and positions. Each page is
-written in one of three styles: with semantic tags, with telling class names, or with neither.
+Their words are filler, but for a few stock phrases; the model looks mostly at markup, lengths and
+positions. Each page is written in one of three styles: with semantic tags, with telling class
+names, or with neither.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _PARTS = {
     "sidebar": ("aside", "sidebar", "side", "widget-area", "rail", "secondary"),
     "title": ("header", "entry-header", "title", "hero"),
 }
+_CAPTIONS = {"comments": "3 comments", "related": "Related articles", "sidebar": "Most read"}
 
 
 class _Composer:
@@ -67,8 +69,9 @@ class _Composer:
         links = [self._link(most) for _ in self._times(2, 6)]
         return " | ".join(links) if self._chance(0.4) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
-    def _blurb(self, most: int = 30) -> str:
-        text = self._words(3, most) + (f" {self._link()}" if self._chance(0.4) else "")
+    def _blurb(self, most: int = 30, stock_phrase: str = "") -> str:
+        text = stock_phrase * self._chance(0.5) + self._words(3, most)
+        text += f" {self._link()}" * self._chance(0.4)
         return f"<p>{text}</p>" if self._chance(0.6) else text
 
     def _comment(self) -> str:
@@ -77,7 +80,8 @@ class _Composer:
         return self._wrap("comment", f"<div>{author}</div>" * self._chance(0.7) + remarks)
 
     def _furniture(self, part: str) -> str:
-        heading = f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.6)
+        caption = _CAPTIONS.get(part, "") * self._chance(0.4) or self._words(1, 3)
+        heading = f"<h3>{caption}</h3>" * self._chance(0.6)
         button = f"<button>{self._words(1, 2)}</button>"
         match part:
             case "menu":
@@ -96,9 +100,9 @@ class _Composer:
             case "form":
                 inner = f"{self._blurb(15) * self._chance(0.5)}<input>{button}"
             case "notice":
-                inner = self._blurb(50) + button * self._chance(0.6)
+                inner = self._blurb(50, "We use cookies ") + button * self._chance(0.6)
             case "footer":
-                inner = self._links() * self._chance(0.5) + self._blurb(40)
+                inner = self._links() * self._chance(0.5) + self._blurb(40, "© ")
             case _:
                 inner = self._blurb(8 if part == "byline" else 40)
         return self._wrap(part, inner)
@@ -107,11 +111,13 @@ class _Composer:
         return "".join(self._furniture(part) for part in chances if self._chance(chances[part]))
 
     def _block(self, tag: str, least: int, most: int) -> str:
-        text = self._words(least, most)
+        text = "© " * self._chance(0.02) + self._words(least, most)
         self.content.append(text)
         if tag == "p" and self._chance(0.2):
             first, space, rest = text.partition(" ")
             text = f'<a href="/">{first}</a>{space}{rest}'
+        if self._chance(0.05):
+            text = f'<span class="{self._random.choice(["text", "x1"])}">{text}</span>'
         name = ' class="lead"' * self._chance(0.1)
         return f"{text}<br>" if tag == "br" else f"<{tag}{name}>{text}</{tag}>"
 
@@ -136,10 +142,13 @@ class _Composer:
                 return self._furniture(self._random.choice(["advert", "related", "form", "notice"]))
             case 9 if self._style != "opaque":
                 mark = self._random.choice(['class="ad"', 'class="notice"', "hidden"])
-                return f"<p {mark}>{self._words(3, 40)}</p>"
+                tag = self._random.choice(["p", "span"])
+                return f"<{tag} {mark}>{self._words(3, 40)}</{tag}><br>"
+            case 10 if self._chance(0.3):
+                return "<{0}>Advertisement</{0}>".format(self._random.choice(["div", "p"]))
         return self._block(paragraph, 1, 200)
 
-    def _article(self) -> str:
+    def _article(self, flat: bool) -> str:
         tag = "h1" if self._chance(0.85) else "h2"
         headline = self._block(tag, 1, 12) if self._chance(0.88) else ""
         byline = self._some(byline=0.3 * (self._style != "opaque"))
@@ -160,18 +169,22 @@ class _Composer:
         body = self._wrap("body", body) if self._chance(0.4) else body
         if self._style != "opaque":
             body += self._some(byline=0.2, related=0.2, comments=0.15)
+        if flat:
+            return top + body
         if self._chance(0.15):
             return top + self._wrap("article", body)
         return self._wrap("article", top + body) if self._chance(0.93) else top + body
 
     def page(self) -> str:
-        self._in_article = True
-        article = self._article() if self._chance(0.97) else ""
+        self._in_article, flat = True, self._chance(0.08)
+        article = self._article(flat) if self._chance(0.97) else ""
         self._in_article = False
         title = self.content[0] if self.content and self._chance(0.7) else self._words(2, 6)
         left, right = self._some(sidebar=0.2, advert=0.3), self._some(sidebar=0.4, advert=0.2)
         middle = article + self._some(related=0.25, comments=0.45)
-        if self._chance(0.1):
+        if flat:
+            middle = left + middle + right
+        elif self._chance(0.1):
             middle = f"<table><tr><td>{left}<td>{middle}<td>{right}</table>"
         else:
             middle = left + (self._wrap("main", middle) if self._chance(0.5) else middle) + right

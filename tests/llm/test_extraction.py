@@ -48,6 +48,16 @@ LAYOUTS = {
     "nameless comments": f"""<div class=a1>{LINKS}</div><div class=b2>{ARTICLE}</div><div class=c3>
         <h3>Two remarks</h3><div><div><a href=/>ann</a></div>{RANT}</div>
         <div><div><a href=/>bo</a></div>{RANT}</div></div><div class=d4>Copyright</div>""",
+    "inline advert": f"""<nav>{LINKS}</nav><article>
+        {ARTICLE.replace("<h2>", f"<ins class=advert>{FOURTH}</ins><h2>")}</article>""",
+    "custom element": f"""<nav>{LINKS}</nav><article>
+        {ARTICLE.replace("<h2>", f"<cookie-notice><p>{FOURTH}</cookie-notice><h2>")}</article>""",
+    "names run together": f"""<div class=subnav>{LINKS}</div><article>{ARTICLE}
+        <div class=adbox>{FOURTH}</div><ol class=commentlist><li>{RANT}</ol></article>""",
+    "labelled advert": f"""<nav>{LINKS}</nav><article>{ARTICLE}
+        <div aria-label="Advertisement">{FOURTH}</div></article>""",
+    "captioned comments": f"""<div>{LINKS}</div><section>{ARTICLE}</section>
+        <section><h2>2 Kommentare</h2>{RANT}{RANT}</section><div>&copy; The daily</div>""",
 }
 
 
@@ -96,6 +106,27 @@ def test_blocks_are_read_from_any_markup(markup, text):
     assert dom.visible_texts(pa.array([markup])).to_pylist() == [text]
 
 
+@pytest.mark.parametrize(
+    "markup, named",
+    [
+        ("<ins class=ad>a <b id=x>b</b></ins><p>c", [(dom.TEXT, ("ad",))]),
+        ("<p><span class=author>Ann</span> said so", []),
+        ("<ad-slot><p>a</ad-slot><p>b", [("p", ("ad", "slot"))]),
+        ("<span class=ad><span>a</span><b id=x>b</span></b><p>c", [(dom.TEXT, ("ad",))]),
+        ("<div><span class=ad>a</div><p>b", [(dom.TEXT, ("ad",))]),
+        ("<ad-slot/><p>a", []),
+        ("<p aria-label='A long story about the top of the menu'>a", []),
+    ],
+)
+def test_inline_elements_name_only_what_lies_wholly_inside_them(markup, named):
+    assert [(node.tag, node.names) for node in dom.Page(markup).nodes if node.names] == named
+
+
+def test_many_unclosed_inline_elements():
+    page = dom.Page("".join(f"<x-{number} class=note>a " for number in range(50_000)))
+    assert page.nodes[-1].text == " ".join("a" * 50_000)
+
+
 def test_handwritten_layouts_that_the_model_has_not_seen(spark, model):
     found = dict(zip(LAYOUTS, extract(spark, model, LAYOUTS.values())))
     assert found == dict.fromkeys(LAYOUTS, MAIN_TEXT)
