@@ -111,16 +111,14 @@ def _block_count(block_texts: int, condition: str = "true") -> str:
     return f"ceil(sum({load}) / {BLOCK_BYTES})"
 
 
-class Verifier(ABC):
+class Comparer(ABC):
     """Compares the members of groups. It is sent to the tasks, so it holds no DataFrames.
 
     ``members`` has distinct rows of a group's ``label`` and an ``owner``, and whether that member
-    ``is_core``. Any two similar texts must be together in a group in which one of them is core.
-    ``items`` has one row for each of their distinct texts.
+    ``is_core``. ``items`` has one row for each of their distinct texts.
     """
 
     columns: tuple[str, ...]
-    regroupings: int
 
     @abstractmethod
     def digest(self, texts: pa.Array) -> pa.Array:
@@ -130,6 +128,41 @@ class Verifier(ABC):
     def compare(self, probes: Sequence, targets: Sequence) -> Iterable[tuple[int, ...]]:
         """The findings, with a whole number for each of ``columns``, for some rows of ``items``."""
 
+    def meet(
+        self, probes: DataFrame, targets: DataFrame, items: DataFrame, block_texts: int
+    ) -> DataFrame:
+        """The findings of comparing each probe exactly once with each target of its group.
+
+        Both are stored core members with their ``bytes``. They meet block against block.
+        """
+        return self._compared(_tiles(_meetings(probes, targets, _WIDENING * block_texts)), items)
+
+    def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
+        tiles = placed.join(items.drop("bytes"), "owner")
+        tiles = tiles.repartition("label", "tile").sortWithinPartitions("label", "tile")
+        work = partial(self._compare_tiles, fields=tiles.columns)
+        return map_partitions(tiles, work, ", ".join(f"{name} long" for name in self.columns))
+
+    def _compare_tiles(
+        self, batches: Iterable[pa.RecordBatch], fields: list[str]
+    ) -> Iterator[pa.RecordBatch]:
+        member = namedtuple("Member", [*fields, "digest"])
+        parts = ([*part.columns, self.digest(part["text"])] for part in sliced(batches))
+        rows = (row for columns in parts for row in map(member, *map(as_list, columns)))
+        tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
+        sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
+        for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):
+            yield pa.record_batch(list(np.array(findings, np.int64).T), list(self.columns))
+
+
+class Verifier(Comparer):
+    """Compares no more members than it takes to settle each group.
+
+    Any two similar texts must be together in a group in which one of them is core.
+    """
+
+    regroupings: int
+
     @abstractmethod
     def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
         """A stored table of the same columns that says the same in fewer rows."""
@@ -168,23 +201,6 @@ class Verifier(ABC):
             members = scratch.materialize(self.regroup(members, items, scratch))
         return self.condense(union_all(found), scratch)
 
-    def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
-        tiles = placed.join(items.drop("bytes"), "owner")
-        tiles = tiles.repartition("label", "tile").sortWithinPartitions("label", "tile")
-        work = partial(self._compare_tiles, fields=tiles.columns)
-        return map_partitions(tiles, work, ", ".join(f"{name} long" for name in self.columns))
-
-    def _compare_tiles(
-        self, batches: Iterable[pa.RecordBatch], fields: list[str]
-    ) -> Iterator[pa.RecordBatch]:
-        member = namedtuple("Member", [*fields, "digest"])
-        parts = ([*part.columns, self.digest(part["text"])] for part in sliced(batches))
-        rows = (row for columns in parts for row in map(member, *map(as_list, columns)))
-        tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
-        sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
-        for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):
-            yield pa.record_batch(list(np.array(findings, np.int64).T), list(self.columns))
-
 
 def _in_blocks(members: DataFrame, items: DataFrame, block_texts: int) -> DataFrame:
     """The members of the groups that matter, with each group's ``blocks`` and ``anchor``.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
+from playledger.llm.candidates import BLOCK_TEXTS, Comparer, Verifier, groups_of, shared_keys
 from playledger.llm.columns import WORD_PATTERN, named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
 from playledger.llm.tasks import text_function
@@ -45,17 +45,41 @@ def _overlaps(probes: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray
     return overlaps
 
 
+@dataclass(frozen=True)
+class ShingleComparer(Comparer):
+    """Compares texts by the Jaccard similarity of their shingles of ``width`` words."""
+
+    width: int
+    threshold: Fraction
+
+    def digest(self, texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, self.width)
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
+
+    def similar(self, probes: Sequence, targets: Sequence) -> np.ndarray:
+        """Whether each probe reaches the threshold with each target."""
+        if not probes or not targets:
+            return np.zeros((len(probes), len(targets)), bool)
+        sets = [[member.digest for member in side] for side in (probes, targets)]
+        shared = _overlaps(*sets)
+        union = np.add.outer(*([len(shingles) for shingles in side] for side in sets)) - shared
+        return shared * self.threshold.denominator >= union * self.threshold.numerator
+
+
+def exact_threshold(threshold: float) -> Fraction:
+    """The fraction that a threshold stands for, so that a similarity right at it counts."""
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def text_digest() -> Column:
+    """The SHA-256 of ``text``; null if it has no word."""
+    return F.when(F.col("text").rlike(WORD_PATTERN), F.unhex(F.sha2("text", 256)))
+
+
 def _spanning_links(
-    probes: Sequence, targets: Sequence, threshold: Fraction
+    probes: Sequence, targets: Sequence, similar: np.ndarray
 ) -> Iterator[tuple[int, int]]:
     """At most one link per document, which together connect all that the similar pairs do."""
-    if not probes or not targets:
-        return
-    sets = [[member.digest for member in side] for side in (probes, targets)]
-    shared = _overlaps(*sets)
-    union = np.add.outer(*([len(shingles) for shingles in side] for side in sets)) - shared
-    similar = shared * threshold.denominator >= union * threshold.numerator
-
     probe_ids, target_ids = (np.array([m.doc_id for m in side]) for side in (probes, targets))
     waiting = similar.any(axis=1)
     while waiting.any():
@@ -99,21 +123,14 @@ def _candidate_members(
     )
 
 
-@dataclass(frozen=True)
-class _Linker(Verifier):
+class _Linker(ShingleComparer, Verifier):
     """Finds the ``component`` of each linked ``node``."""
 
-    width: int
-    threshold: Fraction
     columns = ("node", "component")
     regroupings = 1
 
-    def digest(self, texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, self.width)
-        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
-
     def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, int]]:
-        return _spanning_links(probes, targets, self.threshold)
+        return _spanning_links(probes, targets, self.similar(probes, targets))
 
     def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
         return connected_components(findings)
@@ -154,21 +171,20 @@ class _Linker(Verifier):
         return groups_of(scratch.materialize(early))
 
 
-def _components(
+def label_components(
     documents: DataFrame, width: int, threshold: float, block_texts: int, *also: Column
 ) -> DataFrame:
     """Each row's ``doc_id``, the columns ``also`` of its ``text``, and its ``component_id``."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    exact = exact_threshold(threshold)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch(texts.sparkSession) as scratch:
         members = _candidate_members(texts.dropna(), width, exact, scratch)
         linked = _Linker(width, exact).verify(members, texts.dropna(), scratch, block_texts)
 
     # Each text was linked under its lowest id, which its exact copies now take on.
-    digest = F.when(F.col("text").rlike(WORD_PATTERN), F.unhex(F.sha2("text", 256)))
-    rows = materialize(texts.select("doc_id", *also, digest.alias("digest")))
+    rows = materialize(texts.select("doc_id", *also, text_digest().alias("digest")))
     copied = (
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -205,7 +221,7 @@ def similar_components(
         return pa.array(shingle_sets(texts, shingle_words).sizes)
 
     sizes = text_function(documents.sparkSession, set_sizes, "long")("text").alias("n_shingles")
-    return _components(documents, shingle_words, threshold, block_texts, sizes)
+    return label_components(documents, shingle_words, threshold, block_texts, sizes)
 
 
 def drop_near_duplicates(
@@ -216,7 +232,7 @@ def drop_near_duplicates(
     Rows without an id or without words all stay, and so do repeats of a row that stays.
     """
     surplus = unused_name(documents, "surplus_id")
-    components = _components(documents, shingle_words, threshold, BLOCK_TEXTS)
+    components = label_components(documents, shingle_words, threshold, BLOCK_TEXTS)
     dropped = materialize(
         components.where("doc_id <> component_id").select(F.col("doc_id").alias(surplus))
     )

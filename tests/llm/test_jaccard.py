@@ -14,12 +14,17 @@ from tests import compare
 from tests.llm import corpus
 
 
-def brute_force(texts, width, threshold):
+def plain_shingles(texts, width):
     sets = []
     for text in texts:
         words = re.findall(rb"\S+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + width]) for start in starts})
+    return sets
+
+
+def brute_force(texts, width, threshold):
+    sets = plain_shingles(texts, width)
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
