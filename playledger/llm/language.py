@@ -41,7 +41,12 @@ SUFFIX_LANGUAGES = {
 }
 
 _BUCKET_BITS = 16
+_BUCKETS = 2**_BUCKET_BITS
 _MAX_LANGUAGES = 500
+# A language's alphabet is its most frequent letters, up to this share of all that it writes. There
+# each text counts as about the same number of words, so that a long one cannot crowd out the others.
+_ALPHABET_SHARE = 0.99
+_WORDS_PER_TEXT = 2**20
 _PSEUDO_COUNT = 0.5
 # Each character is part of three trigrams, whose evidence would otherwise count three times.
 _OVERLAP = 3
@@ -49,10 +54,13 @@ _LEVELS = ("suffix", "domain", "host")
 _RESULTS = ("language", "confidence", "text_language", "prior_language")
 
 
-def _trigrams(distinct: pa.Array) -> Runs:
-    """A bucket for each letter of each word, by that letter in lower case and its neighbours."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\pL\pM]+", "")
-    spelled = code_points(letters)
+def _letters(distinct: pa.Array) -> Runs:
+    """The code points of each word's letters, in lower case."""
+    return code_points(pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\pL\pM]+", ""))
+
+
+def _trigrams(spelled: Runs) -> Runs:
+    """A bucket for each letter of each word, by that letter and its neighbours."""
     points, filled = spelled.values.astype(np.uint64), spelled.sizes > 0
     before, after = np.roll(points, 1), np.roll(points, -1)
     before[spelled.bounds[:-1][filled]] = after[spelled.bounds[1:][filled] - 1] = 0
@@ -61,13 +69,18 @@ def _trigrams(distinct: pa.Array) -> Runs:
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(2**_BUCKET_BITS))
+    """Each language's uses of the trigram buckets, and of as many buckets of single letters."""
+    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(2 * _BUCKETS))
     for batch in sliced(batches):
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             words, distinct = split_words(texts)
-            grams, uses = _trigrams(distinct), np.bincount(words.values, minlength=len(distinct))
-            counts[language.as_py()] += np.bincount(grams.values, uses[grams.rows], 2**_BUCKET_BITS)
+            letters = _letters(distinct)
+            evenly = _WORDS_PER_TEXT // words.sizes[words.rows] + 1
+            singles = _BUCKETS + letters.values % _BUCKETS
+            for buckets, weights in ((_trigrams(letters).values, None), (singles, evenly)):
+                uses = np.bincount(words.values, weights, len(distinct))[letters.rows]
+                counts[language.as_py()] += np.bincount(buckets, uses, 2 * _BUCKETS)
     for language, totals in counts.items():
         seen = np.flatnonzero(totals)
         columns = [pa.repeat(language, len(seen)), seen, totals[seen].astype(np.int64)]
@@ -76,21 +89,26 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 @dataclass(frozen=True)
 class TextModel:
-    """Naive Bayes over hashed character trigrams: one row of log probabilities per language."""
+    """Naive Bayes over hashed character trigrams: one row of log probabilities per language.
+
+    ``alphabet`` flags the letters that any of the languages commonly uses.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    alphabet: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
-        """A number per language for each whole text; null if the text has no letters."""
+        """A number per language for each whole text; null unless most of its letters are known."""
         words, distinct = split_words(texts)
-        grams = _trigrams(distinct)
+        letters = _letters(distinct)
+        grams, known = _trigrams(letters), letters.sums(self.alphabet[letters.values % _BUCKETS])
         by_word = (grams.sums(row[grams.values]) for row in self.log_probabilities)
         scores = [words.sums(row[words.values]) for row in by_word]
         return pa.ListArray.from_arrays(
             np.arange(len(texts) + 1, dtype=np.int32) * len(scores),
             np.stack(scores, axis=1).ravel() / _OVERLAP,
-            mask=pa.array(words.sums(grams.sizes[words.values]) == 0),
+            mask=pa.array(words.sums((2 * known - letters.sizes)[words.values]) <= 0),
         )
 
 
@@ -99,6 +117,14 @@ def _language_code(tag: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(tag.cast("string"), r"^\s*([A-Za-z]+)", 1)), F.lit(""))
 
 
+def _alphabet(uses: np.ndarray) -> np.ndarray:
+    """The letters that some language, a row of ``uses``, needs. Its stray quotations add none."""
+    rising = np.sort(uses, axis=1)
+    is_stray = rising.cumsum(axis=1) < (1 - _ALPHABET_SHARE) * uses.sum(axis=1, keepdims=True)
+    least = np.take_along_axis(rising, is_stray.sum(axis=1, keepdims=True), axis=1)
+    return (uses >= np.maximum(least, 1)).any(axis=0)
+
+
 def train_text_model(
     labelled: DataFrame,
     label_column: str = "lang",
@@ -122,13 +148,14 @@ def train_text_model(
     )
     table = counted.groupBy("language", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
     languages = sorted(table["language"].unique().to_pylist()) or [UNDETERMINED]
-    counts = np.zeros((len(languages), 2**_BUCKET_BITS))
+    counts = np.zeros((len(languages), 2 * _BUCKETS))
     row = pc.index_in(table["language"], pa.array(languages)).to_numpy()
     counts[row, table["bucket"].to_numpy()] = table["uses"].to_numpy()
+    counts, letter_uses = np.hsplit(counts, 2)
     smoothed = counts + _PSEUDO_COUNT
     # A trigram that no language has shown must not favour the one with the least training text.
     logs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) * counts.any(axis=0)
-    return TextModel(tuple(languages), logs.astype(np.float32))
+    return TextModel(tuple(languages), logs.astype(np.float32), _alphabet(letter_uses))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -210,8 +237,9 @@ def identify_languages(
     from all given rows.
 
     Evidence that is null, or names a language that the model lacks, is left out, as is a text
-    without letters. With neither text nor declaration a row is ``UNDETERMINED``, with confidence
-    0. Ties go to the first language by name. Repeated rows all vote, and no rows give none.
+    without letters or mostly in a script that the model has not learned. With neither text nor
+    declaration a row is ``UNDETERMINED``, with confidence 0. Ties go to the first language by name.
+    Repeated rows all vote, and no rows give none.
     """
     spark, count = records.sparkSession, len(model.languages)
     names = F.array(*map(F.lit, model.languages))

@@ -54,6 +54,19 @@ def test_an_ambiguous_text_follows_the_other_evidence_and_a_clear_one_does_not(s
     assert [row["language"] for row in found[: len(cases)]] == [name for _, name in cases]
 
 
+def test_a_script_that_the_model_has_not_learned_is_no_evidence(spark):
+    rows = [(f"{corpus.PROSE * 20} привет", "en"), ("der hut radio " * 20, "de")]
+    model = language.train_text_model(small_table(spark, rows, "text string, lang string"))
+    cases = [
+        (("привет, привет", None, "paper.example"), language.UNDETERMINED),
+        (("港は静かだった the", "ja", None), language.UNDETERMINED),
+        (("привет", "de", None), "de"),
+        (("the harbour was quiet: привет", None, "paper.example"), "en"),
+    ]
+    found = identify(spark, model, [row for row, _ in cases])
+    assert [row["language"] for row in found] == [name for _, name in cases]
+
+
 def test_the_posterior_equals_the_formula(spark, model):
     rows = [("cat", "de", "a.one.org"), ("hut", "de", "a.one.org"), ("the", None, "b.one.org")]
     rows += [("der hut", "en", "two.org"), ("the cat", "en", "far.net")]
