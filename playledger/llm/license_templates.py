@@ -11,6 +11,8 @@ class Template(NamedTuple):
     text: str
 
 
+_NO_LICENSE = "All-Rights-Reserved"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -92,7 +94,7 @@ def _templates() -> list[Template]:
         ("MPL-2.0", "copyleft"): [_MOZILLA, "under the Mozilla Public License 2.0"],
         ("Unlicense", "public domain"): [_UNLICENSE],
         ("CC0-1.0", "public domain"): ["CC0 1.0 Universal"],
-        ("All-Rights-Reserved", "restricted"): ["All rights reserved"],
+        (_NO_LICENSE, "restricted"): ["All rights reserved"],
     }
     for short, name, versions in _GNU_LICENSES:
         for version in versions:
@@ -106,6 +108,10 @@ def _templates() -> list[Template]:
                 f"under CC {short} {version}",
                 f"Creative Commons {name} {version}",
             ]
+    for (identifier, _), texts in wordings.items():
+        # The tag's first word, "SPDX", would make the tag alone resemble a short identifier's.
+        if identifier != _NO_LICENSE:
+            texts.append(f"License-Identifier: {identifier}")
     return [Template(*kind, text) for kind, texts in wordings.items() for text in texts]
 
 

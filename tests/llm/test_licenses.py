@@ -47,6 +47,23 @@ def test_case_markup_spelling_and_small_changes_do_not_hide_a_licence():
     assert second["license"] == "MIT" and 0.9 < second["dice"] < 1
 
 
+@pytest.mark.parametrize(
+    "identifier, expected",
+    [
+        ("MIT", ["MIT"]),
+        ("Apache-2.0", ["Apache-2.0"]),
+        ("GPL-3.0-or-later", ["GPL-3.0"]),
+        ("LGPL-2.1-only", ["LGPL-2.1"]),
+        ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
+        ("Zlib", []),
+        ("EPL-2.0", []),
+    ],
+)
+def test_identifier_tags_in_source_code(identifier, expected):
+    (findings,) = match([f"// SPDX-License-Identifier: {identifier}\nint main() {{}}"])
+    assert [finding["license"] for finding in findings] == expected
+
+
 def test_the_query_finds_the_notices_and_nothing_else(spark, generated):
     notices = {
         "GNU General Public License, version 3": "GPL-3.0",
