@@ -51,7 +51,7 @@ def _runs(lists: pa.Array | pa.ChunkedArray) -> Runs:
 
 
 @dataclass(frozen=True)
-class _Space:
+class Space:
     """Maps vectors onto a sphere on which the largest inner product is the shortest distance."""
 
     dimensions: int
@@ -86,7 +86,7 @@ class VectorIndex:
     members: DataFrame
     size: int
     graph: CentroidGraph | None
-    space: _Space
+    space: Space
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def build_index(
         "max(size(vector))",
         "sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))",
     ).first()
-    space, members = _Space(dimensions, radius), rows.select("vec_id", "digest")
+    space, members = Space(dimensions, radius), rows.select("vec_id", "digest")
     if not size:
         return VectorIndex(distinct.withColumn("lists", F.array(F.lit(0))), members, 0, None, space)
 
@@ -186,7 +186,7 @@ def _best_pairs(
     return query[order], row[order], scores[order]
 
 
-def _exact_neighbors(rows: DataFrame, space: _Space, asked: np.ndarray, count: int) -> pa.Table:
+def _exact_neighbors(rows: DataFrame, space: Space, asked: np.ndarray, count: int) -> pa.Table:
     """By brute force: the ``count`` best of ``rows`` for each ``query``, a row of ``asked``."""
 
     def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +230,7 @@ def _rows_by_list(table: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(names.tolist(), np.split(lists.rows[order], starts[1:])))
 
 
-def _search_cell(queries: pa.Table, postings: pa.Table, space: _Space, count: int) -> pa.Table:
+def _search_cell(queries: pa.Table, postings: pa.Table, space: Space, count: int) -> pa.Table:
     query = row = np.empty(0, int)
     score = np.empty(0)
     if queries.num_rows and postings.num_rows:

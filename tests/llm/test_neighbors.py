@@ -2,8 +2,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from playledger.llm import centroids, neighbors, queries
+from playledger.llm import centroids, index_files, neighbors, queries
 from playledger.sources.tables import small_table
 from tests.llm import corpus
 
@@ -89,6 +90,21 @@ def test_every_row_is_indexed_and_border_vectors_are_replicated(spark):
     assert sizes.max() <= 2 * sizes.mean()
 
 
+@pytest.mark.parametrize("size", [0, 1500])
+def test_a_saved_index_answers_alike_and_is_never_overwritten(spark, tmp_path, size):
+    rows = list(enumerate(shaped("a third are copies")[:size].tolist()))
+    vectors = small_table(spark, rows, VECTORS)
+    built, asked = neighbors.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    index_files.save_index(built, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        index_files.save_index(built, str(tmp_path))
+    before, after = (
+        found_by_query(neighbors.nearest_neighbors(index, asked, 5))
+        for index in (built, index_files.load_index(spark, str(tmp_path)))
+    )
+    assert before == after and len(after) == size // 20
+
+
 def test_the_graph_finds_the_centroids_within_the_ratio():
     points = shaped("even").astype(np.float32)[:, :8]
     graph = centroids.CentroidGraph(points[:2000])
