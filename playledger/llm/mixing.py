@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from playledger.llm.columns import named, unused_name, word_count
+from playledger.llm.columns import let, named, unused_name, word_count
 from playledger.llm.flow import Source, capped_targets, cheapest_flow
 from playledger.operators.frames import collect_at_most
 from playledger.operators.joins import broadcast_if_small
@@ -24,6 +24,11 @@ from playledger.sources.tables import small_table
 MAX_EPOCHS = 3
 MAX_PATTERNS = 1_000_000
 
+# A document is long if it has more than one in this many of its pattern's words. So no pattern has
+# this many long documents, whatever its size.
+_LONG_SHARE = 512
+_LAST_DRAW = 2**63 - 1
+
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
@@ -68,18 +73,64 @@ def _memberships(documents: DataFrame, source_column: str) -> Column:
     return F.when(F.array_size(given) > 0, sources).otherwise(F.array(F.lit(None).cast("string")))
 
 
-def _draw(sized: DataFrame, routes: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+def _chosen(longest_first: Column, need: Column, total: Column) -> Column:
+    """Which of some documents to take if ``need`` of ``total`` words are to be taken in all.
+
+    Each has the chance that is still open, unless the choice decides how close the rest can come.
+    """
+
+    def state(need: Column, rest: Column, taken: Column) -> Column:
+        return F.struct(need.alias("need"), rest.alias("rest"), taken.alias("taken"))
+
+    def decide(before: Column, document: Column) -> Column:
+        need, rest, words = before["need"], before["rest"], document["words"]
+        over, short = (F.greatest(miss, F.lit(0)) for miss in (words - need, need - rest + words))
+        lucky = (document["draw"] / 2.0**64 + 0.5) * rest < need
+        return let(
+            F.when(over == short, lucky).otherwise(over < short),
+            lambda take: state(
+                need - words * take.cast("int"), rest - words, F.array_append(before["taken"], take)
+            ),
+        )
+
+    none_yet = F.array().cast("array<boolean>")
+    return F.aggregate(longest_first, state(need, total, none_yet), decide)["taken"]
+
+
+def _in_seeded_order(sized: DataFrame, routes: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Add ``draw``, the order of each pattern's documents.
+
+    A pattern's last epoch is cut short, and a long document under the cut would make a source miss
+    its target by far. So those that the epoch is to take go first, and the other long ones last.
+    """
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
+    last_epoch = "element_at(stretches, -1).end % greatest(pattern_size, 1) AS last_epoch"
+    totals = broadcast_if_small(routes.selectExpr("pattern", "pattern_size", last_epoch))
+    document = F.expr("struct(size * repeats AS words, draw, identity)")
+    moved = scratch.materialize(
+        drawn.join(totals, "pattern")
+        .where(f"size * repeats * {_LONG_SHARE} > pattern_size")
+        .groupBy(totals.columns)
+        .agg(F.sort_array(F.collect_list(document), asc=False).alias("long"))
+        .withColumn("taken", _chosen(F.col("long"), F.col("last_epoch"), F.col("pattern_size")))
+        .selectExpr("posexplode(arrays_zip(long, taken)) AS (rank, own)")
+        .selectExpr("own.long.identity", f"IF(own.taken, -1, 1) * ({_LAST_DRAW} - rank) AS moved")
+    )
+    ordered = drawn.join(broadcast_if_small(moved), "identity", "left")
+    return ordered.select(*sized.columns, F.coalesce("moved", "draw").alias("draw"))
+
+
+def _draw(ordered: DataFrame, routes: DataFrame, max_epochs: int) -> DataFrame:
     """Add ``drawn_for``.
 
     A pattern's documents lie end to end in a seeded order, once for each epoch, and its sources
     take consecutive stretches of that tape. A copy goes to the source that holds its middle. The
     order is summed in ranges of the draw, so a large source is spread over all tasks.
     """
-    ranges = 4 * shuffle_partitions(sized.sparkSession)
+    ranges = 4 * shuffle_partitions(ordered.sparkSession)
     cuts = [2.0**64 * (step / ranges - 0.5) for step in range(1, ranges)]
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
     placed = running_totals(
-        drawn, {"through": "size * repeats"}, ["draw", "identity"], ["pattern"], cuts
+        ordered, {"through": "size * repeats"}, ["draw", "identity"], ["pattern"], cuts
     )
     middle = "2 * (epoch * pattern_size + through) - size * repeats"
     holds = f"size > 0 AND 2 * s.start <= {middle} AND {middle} < 2 * s.end"
@@ -105,7 +156,8 @@ def mix_sources(
     makes that map from the sources in code point order, null last. Documents are summed by their
     set of sources, a minimum-cost flow routes those sums to the sources' targets, and whole
     documents are drawn to match: to within half a document at each end of a route, and none more
-    than ``max_epochs`` times. The result depends only on the rows and ``seed``.
+    than ``max_epochs`` times. Where it can, the draw of each set of sources ends among its short
+    documents. The result depends only on the rows and ``seed``.
 
     The flow is solved outside Spark, on one number for each set of sources. More than
     ``max_patterns`` such sets raise an error; nothing is dropped.
@@ -147,7 +199,8 @@ def mix_sources(
             "pattern string, pattern_size long, "
             "stretches array<struct<source: string, start: long, end: long>>",
         )
-        drawn = materialize(_draw(sized, routes, max_epochs, seed))
+        ordered = _in_seeded_order(sized, routes, seed, scratch)
+        drawn = materialize(_draw(ordered, routes, max_epochs))
     plan = [(source, source_sizes[source], float(target)) for source, target in targets.items()]
     planned = small_table(spark, plan, "source string, source_size long, target double")
     return Mixture(planned, documents, identity, drawn)

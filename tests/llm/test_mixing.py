@@ -70,6 +70,18 @@ def test_the_query_meets_its_targets(spark, generated):
     assert len(per_weight) == 1
 
 
+@pytest.mark.parametrize("share, long_copies", [(0.3, {0}), (0.5, {0, 1}), (2.75, {3})])
+def test_a_long_document_does_not_spoil_the_target(shuffling, share, long_copies):
+    sources = [f"source {number}" for number in range(30)]
+    texts = product(sources, ["word " * 800] + ["two words"] * 600)
+    rows = [(number, *row) for number, row in enumerate(texts)]
+    documents = small_table(shuffling, rows, "doc_id long, source string, text string")
+    drawn = mixing.mix_sources(documents, dict.fromkeys(sources, 1), share).selection
+    taken = drawn.groupBy("sources").sum("taken").collect()
+    assert [words for _, words in taken] == [round(2000 * share)] * len(sources)
+    assert {row.copies for row in drawn.where("size = 800").collect()} == long_copies
+
+
 def test_only_the_seed_changes_the_draw(spark):
     documents = corpus.documents(spark, [" ".join(corpus.words(n % 7 + 1, n)) for n in range(300)])
 
