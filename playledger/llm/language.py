@@ -44,7 +44,7 @@ _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _MAX_LANGUAGES = 500
 # A language's alphabet is its most frequent letters, up to this share of all that it writes. There
-# each text counts as about the same number of words, so that a long one cannot crowd out the others.
+# each text counts as about the same number of words, so a long one cannot crowd out the others.
 _ALPHABET_SHARE = 0.99
 _WORDS_PER_TEXT = 2**20
 _PSEUDO_COUNT = 0.5

@@ -10,7 +10,8 @@ from tests.llm.test_jaccard import brute_force, families, plain_shingles
 
 
 @pytest.mark.parametrize(
-    "session, width, threshold, block_texts", [("spark", 4, "0.85", 128), ("shuffling", 5, "0.8", 2)]
+    "session, width, threshold, block_texts",
+    [("spark", 4, "0.85", 128), ("shuffling", 5, "0.8", 2)],
 )
 def test_link_counts_equal_brute_force(request, session, width, threshold, block_texts):
     texts, least = families(block_texts), Fraction(threshold)
