@@ -1,4 +1,4 @@
-"""Filters and a verifier for strings that lie within a few edits of each other."""
+"""Filters and a verifier for strings that lie within some edits of each other."""
 
 from __future__ import annotations
 
@@ -6,40 +6,143 @@ from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import pairwise, repeat
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from playledger.llm.words import as_list, code_points, mix
+from playledger.llm.words import code_points, mix
 
 PROBE, SEGMENT = range(2)
 # An edit takes away two character pairs at most, and adds two at most.
 SKETCH_BITS_PER_EDIT = 4
+TRIPLE_BITS_PER_EDIT = 6
+# The keys of indexes by exact length grow with the cube of the edits, so uneven cuts end here.
+UNEVEN_EDITS = 10
+
+# Shorter keys are fewer, but more unrelated strings share one. No close pair is lost either way.
+_KEY_CHARS = 14
+_TRIPLE_BITS = 2048
+_BASE = 0x9E3779B97F4A7C15
 
 Cuts = tuple[tuple[int, ...], ...]
 
 
-@lru_cache(maxsize=4096)
-def _substrings(length: int, edits: int, uneven: Cuts) -> list[tuple[slice, int, int]]:
-    """What a string of this length indexes and probes: where, in which index, and in which role.
+class Tolerance(NamedTuple):
+    """Two strings are close within ``percent`` of the longer one's length, or within ``edits``."""
+
+    edits: int
+    percent: int = 0
+
+    def allowed(self, longer: int) -> int:
+        return max(self.edits, longer * self.percent // 100)
+
+    def reach(self, shorter: int) -> int:
+        """The most edits between a string of this length and any that is close to it."""
+        return max(self.edits, shorter * self.percent // (100 - self.percent))
+
+    def width(self, edits: int) -> int:
+        """A segment length that leaves a string allowed ``edits`` or more one segment to spare."""
+        return 100 * edits // (self.percent * (edits + 1))
 
-    There is an index for each length and segment number. Of two strings within ``edits``, the
-    longer holds one of the other's segments, shifted by no more than the number of segments before
-    it and after it allows (the multi-match-aware selection of Li et al., 2011).
+
+def _by_length(length: int, tolerance: Tolerance, uneven: Cuts) -> np.ndarray:
+    """What a string of this length indexes and probes: start, width, index and role.
+
+    There is an index for each length and segment number. Of two close strings, the longer holds
+    one of the other's segments, shifted by no more than the number of segments before it and after
+    it allows (the multi-match-aware selection of Li et al., 2011).
     """
     found, cuts_by_length = [], {cuts[-1]: cuts for cuts in uneven}
-    for longer_by in range(edits + 1):
+    for longer_by in range(tolerance.allowed(length) + 1):
         indexed = length - longer_by
+        edits = tolerance.reach(indexed)
         even = [indexed * number // (edits + 1) for number in range(edits + 2)]
         for number, (start, end) in enumerate(pairwise(cuts_by_length.get(indexed, even))):
             after = edits - number
             lowest = max(-number, longer_by - after, -start)
             for shift in range(lowest, min(number, longer_by + after, length - end) + 1):
                 role = PROBE if longer_by or shift else SEGMENT
-                index = indexed * (edits + 1) + number
-                found.append((slice(start + shift, end + shift), index, role))
-    return found
+                index = (indexed * (edits + 1) + number) % 2**31
+                found.append((start + shift, end - start, index, role))
+    return np.array(found, np.int32).T
+
+
+def _band(edits: int) -> int:
+    """The least number of edits with the same three leading bits."""
+    dropped = max(edits.bit_length() - 3, 0)
+    return edits >> dropped << dropped
+
+
+def _by_band(length: int, tolerance: Tolerance, edits: int) -> np.ndarray:
+    """The same for one band of lengths, in which strings are allowed up to ``edits``.
+
+    The longer string has one segment more than it is allowed edits, laid from both ends inwards.
+    The other holds one of them, shifted by no more than the number of segments between it and its
+    end. That is so whatever the two lengths are, so they can share an index. Neighbouring segments
+    share one too, which keeps the keys linear in the length. These indexes are negative.
+    """
+    band, own = _band(edits), tolerance.allowed(length)
+    width, together = tolerance.width(band), 1 + band // 6
+    found = []
+    for side in range(2):
+        count = (edits + 2 - side) // 2
+        own_count = (own + 2 - side) // 2 if _band(own) == band else 0
+        for first in range(0, count, together):
+            numbers = range(first, min(first + together, count))
+            lows = [number * (width - 1) for number in numbers]
+            highs = [min(number * (width + 1), length - width) + 1 for number in numbers]
+            offsets = np.concatenate(list(map(np.arange, map(max, lows, [0, *highs]), highs)))
+            starts = length - width - offsets if side else offsets
+            roles = np.where((offsets % width == 0) & (offsets < own_count * width), SEGMENT, PROBE)
+            index = np.full(len(starts), -(band << 4 | first // together << 1 | side))
+            found.append(np.stack([starts, np.full(len(starts), width), index, roles]))
+    return np.hstack(found, dtype=np.int32)
+
+
+def _substrings(length: int, tolerance: Tolerance, uneven: Cuts, exact_edits: int) -> np.ndarray:
+    """Pairs that are allowed up to ``exact_edits`` meet by length, and all others by band."""
+    own = tolerance.allowed(length)
+    found = [_by_length(length, tolerance, uneven)] if own <= exact_edits else []
+    beyond = range(max(own, exact_edits + 1), tolerance.reach(length) + 1)
+    most_of_band = {_band(edits): edits for edits in beyond}
+    return np.hstack(found + [_by_band(length, tolerance, e) for e in most_of_band.values()])
+
+
+_remembered_substrings = lru_cache(maxsize=2048)(_substrings)
+
+
+def _plan(length: int, *settings) -> np.ndarray:
+    return (_remembered_substrings if length < 2000 else _substrings)(length, *settings)
+
+
+def _hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each substring, the same wherever it stands."""
+    powers, inverses = (
+        np.cumprod(np.full(len(points) + 1, base, np.uint64))
+        for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.zeros(len(powers), np.uint64)
+    np.cumsum(points * powers[:-1], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def _trimmed(points: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start and width of a part of each substring, chosen by that substring's characters alone.
+
+    Neighbouring substrings mostly choose one part (mod-sampling; Groot Koerkamp and Pibiri, 2024).
+    """
+    strides = np.maximum(widths - _KEY_CHARS + 1, 1)
+    spans = (widths - 1) // strides * strides
+    pairs = (points[:-1] * np.uint32(0x2545F491) + points[1:]) * np.uint32(0x9E3779B1)
+    # The least pair of every stretch that is ``covered`` long, with its place in the low bits.
+    least, covered = pairs.astype(np.int64) << 32 | np.arange(len(pairs)), 1
+    while step := min(covered, int(spans.min()) - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    chosen = least[starts]
+    for offset in range(covered, spans.max(), covered):
+        np.minimum(chosen, least[starts + np.minimum(offset, spans - covered)], out=chosen)
+    return starts + (chosen.astype(np.int32) - starts) % strides, widths - strides + 1
 
 
 def telling_cuts(strings: Sequence[str], edits: int) -> list[int]:
@@ -52,22 +155,28 @@ def telling_cuts(strings: Sequence[str], edits: int) -> list[int]:
 
 
 def segment_keys(
-    texts: pa.Array, edits: int, uneven: Iterable[Cuts] | None = None
+    texts: pa.Array, edits: int, uneven: Iterable[Cuts] | None = None, percent: int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and role of each string's ``edits + 1`` segments and of the substrings it probes.
+    """Row, hash and role of each string's segments and of the substrings it probes.
 
+    Two strings within ``Tolerance(edits, percent)`` share a hash that is a segment of one of them.
     Segments are equally long, but for the lengths that a string has ``uneven`` cuts for.
     """
-    strings = as_list(texts)
-    plans = list(map(_substrings, map(len, strings), repeat(edits), uneven or repeat(())))
-    keys = [
-        xxh3_64_intdigest(string[where].encode(), index)
-        for string, plan in zip(strings, plans)
-        for where, index, _ in plan
-    ]
-    roles = [role for plan in plans for _, _, role in plan]
-    rows = np.repeat(np.arange(len(plans)), [len(plan) for plan in plans])
-    return rows, np.array(keys, np.uint64), np.array(roles)
+    tolerance, spelled = Tolerance(edits, percent), code_points(texts)
+    exact_edits = edits if uneven is None else max(edits, UNEVEN_EDITS)
+    settings = repeat(tolerance), uneven or repeat(()), repeat(exact_edits)
+    plans = list(map(_plan, spelled.sizes.tolist(), *settings))
+    counts = [plan.shape[1] for plan in plans]
+    rows = np.repeat(np.arange(len(plans), dtype=np.int32), counts)
+    starts, widths, indexes, roles = np.ascontiguousarray(np.concatenate(plans, axis=1))
+    starts += np.repeat(spelled.bounds[:-1].astype(np.int32), counts)
+    if (banded := indexes < 0).any():
+        starts[banded], widths[banded] = _trimmed(spelled.values, starts[banded], widths[banded])
+    changes = np.diff(starts) | np.diff(indexes) | np.diff(rows)
+    kept = np.concatenate([[0], np.flatnonzero(changes) + 1])
+    hashes = _hashes(spelled.values, starts[kept], starts[kept] + widths[kept])
+    keys = mix(hashes ^ mix(indexes[kept].astype(np.uint64)))
+    return rows[kept], keys, np.maximum.reduceat(roles, kept)
 
 
 def pair_sketches(texts: pa.Array) -> pa.Array:
@@ -80,14 +189,32 @@ def pair_sketches(texts: pa.Array) -> pa.Array:
     return pa.array(np.bitwise_xor.reduceat(bits, starts))
 
 
+def triple_sketches(texts: pa.Array) -> np.ndarray:
+    """A row of bytes for each string, in which each three adjacent characters set one bit.
+
+    They still tell strings apart that are allowed more edits than 64 bits could show.
+    """
+    spelled = code_points(texts)
+    points, rows, factor = spelled.values, spelled.rows, np.uint32(0x9E3779B1)
+    triples = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * factor
+    places = rows[2:] * _TRIPLE_BITS + triples // np.uint32(2**32 // _TRIPLE_BITS)
+    bits = np.zeros((len(spelled), _TRIPLE_BITS), bool)
+    bits.ravel()[places[rows[:-2] == rows[2:]]] = True
+    return np.packbits(bits, axis=1)
+
+
 def within_edits(left: str, right: str, edits: int) -> bool:
     """Whether the Levenshtein distance in code points is ``edits`` or less.
 
     Only a band of ``2 * edits + 1`` diagonals matters. Each of its columns is computed at once, as
     bit vectors of the rises and falls between neighbouring cells (Hyyrö, 2003).
     """
-    same = len(commonprefix([left, right]))
-    shorter, longer = sorted((left[same:], right[same:]), key=len)
+    for _ in range(2):
+        same = len(commonprefix([left, right]))
+        left, right = left[same:][::-1], right[same:][::-1]
+    shorter, longer = sorted((left, right), key=len)
+    if len(longer) <= edits:
+        return True
     distance = len(longer) - len(shorter)
     if distance > edits:
         return False

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits."""
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from playledger.llm import edit_distance
 from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
 from playledger.llm.columns import WORD_PATTERN, let, named, unused_name
+from playledger.llm.edit_distance import Tolerance
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch, materialize
 
 MAX_EDITS = 2
+EDIT_PERCENT = 5
 MIN_CHARS = 20
 
 # The order of the corpus. The hash of the text tells apart rows that share an id.
@@ -51,14 +53,15 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
 
 
-def _segment_groups(texts: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
+def _segment_groups(texts: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
     """Group texts by their segments; if they have a ``label``, within it and by its ``cuts``."""
+    edits, percent = tolerance
 
     def make_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         if "label" not in batch.schema.names:
-            return edit_distance.segment_keys(batch["text"], edits)
+            return edit_distance.segment_keys(batch["text"], edits, percent=percent)
         uneven = [tuple(map(tuple, cuts)) for cuts in batch["cuts"].to_pylist()]
-        rows, keys, roles = edit_distance.segment_keys(batch["text"], edits, uneven)
+        rows, keys, roles = edit_distance.segment_keys(batch["text"], edits, uneven, percent)
         return rows, keys ^ batch["label"].to_numpy().view(np.uint64)[rows], roles
 
     shared = scratch.materialize(shared_keys(texts, make_keys))
@@ -67,25 +70,40 @@ def _segment_groups(texts: DataFrame, edits: int, scratch: Scratch) -> DataFrame
 
 @dataclass(frozen=True)
 class _EarlierMatches(Verifier):
-    """Finds the owner and place of each line that an earlier one is within ``edits`` of."""
+    """Finds the owner and place of each line that an earlier one is close to."""
 
-    edits: int
+    tolerance: Tolerance
     columns = ("owner", *_PLACE)
     regroupings = 2
 
     def digest(self, texts: pa.Array) -> pa.Array:
-        return edit_distance.pair_sketches(texts)
+        pairs = edit_distance.pair_sketches(texts).to_numpy().view(np.uint8).reshape(-1, 8)
+        both = np.hstack([pairs, edit_distance.triple_sketches(texts)])
+        count, size = both.shape
+        return pa.Array.from_buffers(pa.binary(size), count, [None, pa.py_buffer(both)])
+
+    def _described(self, member) -> tuple:
+        """A line's place, its two sketches, the edits that it is allowed, and its text."""
+        sketches = int.from_bytes(member.digest[:8]), int.from_bytes(member.digest[8:])
+        allowed = self.tolerance.allowed(len(member.text))
+        return (member.doc, member.version, member.line), *sketches, allowed, member.text
 
     def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, ...]]:
-        most_bits = edit_distance.SKETCH_BITS_PER_EDIT * self.edits
-        earlier = sorted(((t.doc, t.version, t.line), t.digest, t.text) for t in targets)
+        per_pair = edit_distance.SKETCH_BITS_PER_EDIT
+        per_triple = edit_distance.TRIPLE_BITS_PER_EDIT
+        earlier = sorted(map(self._described, targets))
         for probe in probes:
-            own_place, own_sketch = (probe.doc, probe.version, probe.line), probe.digest
-            for place, sketch, text in earlier:
+            own_place, own_pairs, own_triples, own_allowed, own_text = self._described(probe)
+            for place, pairs, triples, allowed, text in earlier:
                 if place >= own_place:
                     break
-                close = (sketch ^ own_sketch).bit_count() <= most_bits
-                if close and edit_distance.within_edits(probe.text, text, self.edits):
+                edits = allowed if allowed > own_allowed else own_allowed
+                if (
+                    (pairs ^ own_pairs).bit_count() <= per_pair * edits
+                    and abs(len(text) - len(own_text)) <= edits
+                    and (triples ^ own_triples).bit_count() <= per_triple * edits
+                    and edit_distance.within_edits(own_text, text, edits)
+                ):
                     yield probe.owner, *own_place
                     break
 
@@ -103,40 +121,49 @@ class _EarlierMatches(Verifier):
 
         @F.arrow_udf("array<int>")
         def cuts_of(samples: pa.Array) -> pa.Array:
-            cuts = [edit_distance.telling_cuts(lines, self.edits) for lines in samples.to_pylist()]
+            cuts = [
+                edit_distance.telling_cuts(lines, self.tolerance.reach(len(lines[0])))
+                for lines in samples.to_pylist()
+            ]
             return pa.array(cuts, pa.list_(pa.int32()))
 
         lines = members.join(items.selectExpr("owner", "text", "length(text) AS length"), "owner")
         rank = F.expr("row_number() OVER (PARTITION BY label, length ORDER BY owner)")
+        most_edits = max(self.tolerance.edits, edit_distance.UNEVEN_EDITS)
+        longest = F.expr(f"length + least(size(cuts) - 2, {most_edits})")
         cuts = scratch.materialize(
             lines.withColumn("rank", rank)
             .where(F.col("rank") <= _LINES_TO_CUT_BY)
             .groupBy("label", "length")
             .agg(cuts_of(F.collect_list("text")).alias("cuts"))
-            .withColumn("length", F.explode(F.sequence("length", F.col("length") + self.edits)))
+            .withColumn("length", F.explode(F.sequence("length", longest)))
             .groupBy("label", "length")
             .agg(F.collect_list("cuts").alias("cuts"))
         )
         lines = lookup(lines, cuts, ["label", "length"], spread_by="owner")
-        return _segment_groups(lines.select("label", "cuts", "text"), self.edits, scratch)
+        return _segment_groups(lines.select("label", "cuts", "text"), self.tolerance, scratch)
 
 
-def _near_repeats(lines: DataFrame, edits: int, block_texts: int, scratch: Scratch) -> DataFrame:
-    """The first place of each text that a different, earlier line is within ``edits`` of."""
-    members = _segment_groups(lines.select("text"), edits, scratch)
-    return _EarlierMatches(edits).verify(members, lines, scratch, block_texts).select(*_PLACE)
+def _near_repeats(
+    lines: DataFrame, tolerance: Tolerance, block_texts: int, scratch: Scratch
+) -> DataFrame:
+    """The first place of each text that a different, earlier line is close to."""
+    members = _segment_groups(lines.select("text"), tolerance, scratch)
+    return _EarlierMatches(tolerance).verify(members, lines, scratch, block_texts).select(*_PLACE)
 
 
 def _rewritten(
-    documents: DataFrame, name: str, max_edits: int, min_chars: int, block_texts: int
+    documents: DataFrame, name: str, tolerance: Tolerance, min_chars: int, block_texts: int
 ) -> DataFrame:
     """The documents with their new ``text``, and a struct ``name`` that tells what was removed."""
-    if not 0 <= 2 * max_edits < min_chars:
+    if not 0 <= 2 * tolerance.edits < min_chars:
         raise ValueError("min_chars must be more than twice max_edits, which cannot be negative")
+    if tolerance.percent not in range(26):
+        raise ValueError("edit_percent must be a whole number from 0 to 25")
     lines = _lines(documents)
     with Scratch(documents.sparkSession) as scratch:
         long_lines = lines.where(F.length("text") >= min_chars)
-        near = _near_repeats(long_lines, max_edits, block_texts, scratch)
+        near = _near_repeats(long_lines, tolerance, block_texts, scratch)
         removals = materialize(
             near.withColumn("is_near", F.lit(True))
             .union(_exact_repeats(lines, scratch).withColumn("is_near", F.lit(False)))
@@ -161,13 +188,15 @@ def remove_repeated_lines(
     max_edits: int = MAX_EDITS,
     min_chars: int = MIN_CHARS,
     block_texts: int = BLOCK_TEXTS,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that repeat an earlier one, by ``doc_id`` and position.
 
     Lines end at line feeds. A line goes if an earlier one, kept or not, equals it, or if both have
-    ``min_chars`` code points or more and differ by ``max_edits`` at most. Shorter lines must be
-    equal, since a few edits would turn them into unrelated ones. Lines of any length are compared
-    whole; ``block_texts`` bounds a task's memory and never changes the result.
+    ``min_chars`` code points or more and are close: the edits between them are no more than
+    ``edit_percent`` of the longer one's length, or no more than ``max_edits``. Shorter lines must
+    be equal, since a few edits would turn them into unrelated ones. Lines of any length are
+    compared whole; ``block_texts`` bounds a task's memory and never changes the result.
 
     Every row is returned, with the counts ``n_exact_removed`` and ``n_near_removed``, which replace
     columns of those names; all others stay. Blank lines stay, and a null text stays null.
@@ -178,14 +207,19 @@ def remove_repeated_lines(
     removed = F.coalesce(F.array_size(named(name)["lines"]), F.lit(0))
     near = F.coalesce(named(name)["n_near"], F.lit(0))
     counts = {"n_exact_removed": removed - near, "n_near_removed": near}
-    rewritten = _rewritten(documents, name, max_edits, min_chars, block_texts)
+    tolerance = Tolerance(max_edits, edit_percent)
+    rewritten = _rewritten(documents, name, tolerance, min_chars, block_texts)
     return rewritten.withColumns(counts).drop(name)
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    documents: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Like ``remove_repeated_lines``, without the counts or the rows that have no word left."""
     name = unused_name(documents, "removal")
-    rewritten = _rewritten(documents, name, max_edits, min_chars, BLOCK_TEXTS)
+    tolerance = Tolerance(max_edits, edit_percent)
+    rewritten = _rewritten(documents, name, tolerance, min_chars, BLOCK_TEXTS)
     return rewritten.drop(name).where(F.col("text").rlike(WORD_PATTERN))

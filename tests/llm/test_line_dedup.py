@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -49,6 +50,63 @@ def test_no_filter_loses_a_close_pair(edits):
         assert edit_distance.within_edits(*pair.to_pylist(), edits)
 
 
+@pytest.mark.parametrize("edits, percent", [(2, 5), (0, 5), (8, 3), (2, 25)])
+def test_no_filter_loses_a_pair_at_the_edge_of_a_growing_tolerance(edits, percent):
+    chance, tolerance = random.Random(percent), edit_distance.Tolerance(edits, percent)
+    for _ in range(300):
+        length = chance.randrange(20, chance.choice([90, 300, 2000]))
+        text = other = "".join(chance.choices("abcdefghijklmnop", k=length))
+        kinds = chance.choice([[("", 1)], [("é", 1)], [("é", 0)], [("", 1), ("é", 1), ("é", 0)]])
+        count = tolerance.reach(length) if kinds == [("é", 0)] else tolerance.allowed(length)
+        # Spread out, the edits spoil as many segments as they can.
+        for part in sorted(chance.sample(range(count + 1), count), reverse=True):
+            place, (new, gone) = (2 * part + 1) * length // (2 * count + 2), chance.choice(kinds)
+            other = other[:place] + new + other[place + gone :]
+        assert count <= tolerance.allowed(max(length, len(other)))
+        pair = pa.array([text, other])
+        for uneven in (None, [()]):
+            (_, keys, roles), (_, others, other_roles) = (
+                edit_distance.segment_keys(one, edits, uneven, percent)
+                for one in (pair[:1], pair[1:])
+            )
+            segments = np.r_[keys, others][np.r_[roles, other_roles] == edit_distance.SEGMENT]
+            assert set(segments) & set(keys) & set(others)
+        left, right = map(int.from_bytes, edit_distance.triple_sketches(pair))
+        assert (left ^ right).bit_count() <= edit_distance.TRIPLE_BITS_PER_EDIT * count
+        assert edit_distance.within_edits(text, other, count)
+
+
+def test_long_lines_are_repeats_up_to_a_twentieth_of_their_length(spark):
+    # The lines and their corruptions are made up for the test.
+    first, second, third = (" ".join(corpus.words(300, seed))[:1000] for seed in range(3))
+    earlier = [corpus.PROSE, first, second, third]
+    close = [corpus.PROSE.replace("harbour", "village"), first.replace("w", "#", 50), third[50:]]
+    too_far = second.replace("w", "#", 51)
+    documents = corpus.documents(spark, ["\n".join(earlier), "\n".join([*close, too_far])])
+    found = corpus.by_id(line_dedup.remove_repeated_lines(documents))
+    assert found[0]["text"] == "\n".join(earlier)
+    assert (found[1]["text"], found[1]["n_near_removed"]) == (too_far, 3)
+
+
+def test_a_crowd_of_long_templated_lines_is_settled_exactly(spark):
+    chance = random.Random(0)
+    codes = ["".join(chance.choices("0123", k=chance.randint(9, 12))) for _ in range(120)]
+    parts = [(corpus.PROSE[:70], code) for code in codes[:70]]
+    parts += [(corpus.PROSE[-230:], code * 3) for code in codes[70:]]
+    expected = [
+        head + code
+        for number, (head, code) in enumerate(parts)
+        if not any(
+            20 * levenshtein(code, other) <= len(head) + max(len(code), len(other))
+            for other_head, other in parts[:number]
+            if other_head == head
+        )
+    ]
+    documents = corpus.documents(spark, ["\n".join(map("".join, parts))])
+    (row,) = line_dedup.remove_repeated_lines(documents, block_texts=1).collect()
+    assert row.text.split("\n") == expected
+
+
 def test_the_cuts_of_a_template_fall_inside_what_varies():
     lines = [
         f"Order {random.Random(n).randrange(10**9):09} has been sent to you" for n in range(32)

@@ -19,7 +19,8 @@ def stage_results(spark, documents):
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, generated):
     # Their one line differs by too much for line dedup, but the two are near duplicates.
-    twins = corpus.documents(spark, [corpus.PROSE, f"{corpus.PROSE} Indeed."])
+    longer = f"{corpus.PROSE} Indeed, they mentioned it repeatedly."
+    twins = corpus.documents(spark, [corpus.PROSE, longer])
     documents = spark.read.parquet(f"{generated}/documents.parquet").union(
         twins.withColumn("doc_id", twins.doc_id + 10**6)
     )
