@@ -36,18 +36,18 @@ def _picked(pages: DataFrame, count: int) -> DataFrame:
 
 
 def self_labelled(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:
-    """``html`` and main ``text`` of those among ``max_pages`` pages whose markup leaves no doubt.
+    """``html`` and main ``text`` of up to ``max_pages`` pages whose markup leaves no doubt.
 
     They have a single article, which starts with the headline and holds only plain paragraphs.
+    All pages are tested, and the pick among those that pass is by hash.
     """
     plain = r"(?i)<article>\s*(<h1>(?:[^<]++|</?(?:h[1-6]|p|b|i|em|strong|br)>)*+)</article>"
     article = F.regexp_extract("html", plain, 1)
     text = text_function(pages.sparkSession, visible_texts, "string")(article)
-    return (
-        _picked(pages.select(F.col("html").cast("string")), max_pages)
-        .where((article != "") & (F.regexp_count("html", F.lit("(?i)<article")) == 1))
-        .withColumn("text", text)
-    )
+    is_plain = (article != "") & (F.regexp_count("html", F.lit("(?i)<article")) == 1)
+    labelling = pages.select(F.col("html").cast("string")).where(is_plain)
+    # Without the coalesce, Spark moves the text function below the limit and sorts all pages.
+    return _picked(labelling, max_pages).coalesce(1).withColumn("text", text)
 
 
 def _node_states(forest: Forest, pages: Sequence[Page], texts: Sequence[str]) -> np.ndarray:

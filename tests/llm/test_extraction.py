@@ -169,3 +169,19 @@ def test_odd_pages_and_no_pages(spark, model):
     found = extract(spark, model, pages)
     assert found == ["", "", "", MAIN_TEXT, MAIN_TEXT, MAIN_TEXT, long_text]
     assert extract(spark, model, []) == []
+
+
+def test_rare_self_labelling_pages_fill_the_training_set(spark):
+    plain = [f"<article><h1>Story {number}</h1><p>{FIRST}</p></article>" for number in range(10)]
+    others = [f"<div>Page {number}</div>" for number in range(990)]
+    pages = small_table(spark, [(page,) for page in [*others, *plain, None]], "html string")
+    expected = {page: f"Story {number}\n{FIRST}" for number, page in enumerate(plain)}
+    assert dict(extraction.self_labelled(pages).collect()) == expected
+    picked = dict(extraction.self_labelled(pages, 6).collect())
+    assert len(picked) == 6 and picked.items() <= expected.items()
+    assert dict(extraction.self_labelled(pages.repartition(5), 6).collect()) == picked
+
+
+def test_training_pages_are_picked_without_sorting_all_pages(spark, generated, capsys):
+    extraction.self_labelled(spark.read.parquet(f"{generated}/pages.parquet")).explain()
+    assert "TakeOrderedAndProject" in capsys.readouterr().out
