@@ -1,4 +1,7 @@
-"""The wording of common licences and licence notices, by SPDX identifier where there is one."""
+"""The wording of common licences and licence notices, by SPDX identifier where there is one.
+
+Long wordings are often quoted without their later clauses, so their openings are templates too.
+"""
 
 from __future__ import annotations
 
@@ -30,6 +33,11 @@ without fee is hereby granted, provided that the above copyright notice and this
 appear in all copies. The software is provided "as is" and the author disclaims all warranties with
 regard to this software including all implied warranties of merchantability and fitness."""
 
+_ISC_REST = """In no event shall the author be liable for any special, direct, indirect, or
+consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether
+in an action of contract, negligence or other tortious action, arising out of or in connection with
+the use or performance of this software."""
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -45,21 +53,57 @@ _BSD_DISCLAIMER = """This software is provided by the copyright holders and cont
 any express or implied warranties, including, but not limited to, the implied warranties of
 merchantability and fitness for a particular purpose are disclaimed."""
 
+_BSD_REST = """In no event shall the copyright holder or contributors be liable for any direct,
+indirect, incidental, special, exemplary, or consequential damages (including, but not limited to,
+procurement of substitute goods or services; loss of use, data, or profits; or business
+interruption) however caused and on any theory of liability, whether in contract, strict liability,
+or tort (including negligence or otherwise) arising in any way out of the use of this software, even
+if advised of the possibility of such damage."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
+_APACHE_REST = """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
+agreed to in writing, software distributed under the License is distributed on an "as is" basis,
+without warranties or conditions of any kind, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. The software is provided "as is", without
+warranty of any kind, express or implied, including but not limited to the warranties of
+merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors
+be liable for any claim, damages or other liability, whether in an action of contract, tort or
+otherwise, arising from, out of or in connection with the software or the use or other dealings in
+the software. For more information, please refer to <https://unlicense.org/>"""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
+_MOZILLA_REST = "http://mozilla.org/MPL/2.0/."
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
 
+_GNU_REST = """This {work} is distributed in the hope that it will be useful, but without any
+warranty; without even the implied warranty of merchantability or fitness for a particular purpose.
+See the {name} for more details. You should have received a copy of the {name} along with this
+{work}. If not, {address}."""
+
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA",
+)
+
 # Identifier, name and versions of the GNU licences.
 _GNU_LICENSES = (
     ("GPL", "GNU General Public License", ("2", "3")),
@@ -78,28 +122,45 @@ _COMMONS_LICENSES = (
 )
 
 
+def _opening_and_whole(opening: str, *rests: str) -> list[str]:
+    return [opening, *(f"{opening} {rest}" for rest in rests)]
+
+
 def _templates() -> list[Template]:
     wordings = {
         ("MIT", "permissive"): [_MIT, "under the MIT License"],
-        ("ISC", "permissive"): [_ISC, "under the ISC License"],
-        ("Apache-2.0", "permissive"): [_APACHE, "under the Apache License, Version 2.0"],
+        ("ISC", "permissive"): [*_opening_and_whole(_ISC, _ISC_REST), "under the ISC License"],
+        ("Apache-2.0", "permissive"): [
+            *_opening_and_whole(_APACHE, _APACHE_REST),
+            "under the Apache License, Version 2.0",
+        ],
         ("BSD-2-Clause", "permissive"): [
-            f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+            *_opening_and_whole(f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", _BSD_REST),
             "under the BSD 2-Clause License",
         ],
         ("BSD-3-Clause", "permissive"): [
-            f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+            *_opening_and_whole(
+                f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", _BSD_REST
+            ),
             "under the BSD 3-Clause License",
         ],
-        ("MPL-2.0", "copyleft"): [_MOZILLA, "under the Mozilla Public License 2.0"],
-        ("Unlicense", "public domain"): [_UNLICENSE],
+        ("MPL-2.0", "copyleft"): [
+            *_opening_and_whole(_MOZILLA, _MOZILLA_REST),
+            "under the Mozilla Public License 2.0",
+        ],
+        ("Unlicense", "public domain"): _opening_and_whole(_UNLICENSE, _UNLICENSE_REST),
         ("CC0-1.0", "public domain"): ["CC0 1.0 Universal"],
         (_NO_LICENSE, "restricted"): ["All rights reserved"],
     }
     for short, name, versions in _GNU_LICENSES:
+        rests = [
+            _GNU_REST.format(name=name, work=work, address=address)
+            for work in ("program", "library")
+            for address in _GNU_ADDRESSES
+        ]
         for version in versions:
             wordings[f"{short}-{float(version)}", "copyleft"] = [
-                _GNU.format(name=name, version=version),
+                *_opening_and_whole(_GNU.format(name=name, version=version), *rests),
                 f"under the {name}, version {version}",
             ]
     for short, name, category in _COMMONS_LICENSES:

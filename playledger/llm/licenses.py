@@ -71,6 +71,16 @@ class TemplateMatcher:
         ratio = self._threshold / (2 - self._threshold)
         self._least_shared, self._most_pairs = np.ceil(sizes * ratio), (sizes / ratio).astype(int)
 
+        # For each template, those of its licence that begin with it and go on.
+        self._wholes = [
+            {
+                number
+                for number, whole in enumerate(templates)
+                if whole.license == opening.license and whole.text.startswith(f"{opening.text} ")
+            }
+            for opening in templates
+        ]
+
         everything = Runs(np.concatenate(self._sets), bounds_of(sizes))
         self._pairs, counts = np.unique(everything.values, return_counts=True)
         self._holders = Runs(everything.rows[np.argsort(everything.values)], bounds_of(counts))
@@ -111,19 +121,33 @@ class TemplateMatcher:
                     yield best, start, places[dice.index(best)] + 1
 
     def _findings(self, pairs: np.ndarray, templates: Sequence[int]) -> list[tuple]:
-        """Each licence's best passage. Of passages that overlap, only the best counts."""
+        """Each licence's best passage. Of passages that overlap, only the best counts.
+
+        An opening then gives way to the whole wording, if the text goes on to resemble that too.
+        """
         passages = sorted(
             (-dice, start - end, start, end, template)
             for template in templates
             for dice, start, end in self._passages(pairs, template)
         )
-        taken, findings = np.zeros(len(pairs), bool), {}
+        taken, chosen, findings = np.zeros(len(pairs), bool), [], {}
         for negative_dice, _, start, end, template in passages:
             if not taken[start:end].any():
                 taken[start:end] = True
-                name, category, _ = self._templates[template]
-                findings.setdefault(name, (name, category, -negative_dice, start, end + 1))
-        return list(findings.values())
+                chosen.append((negative_dice, start, end, template))
+        for negative_dice, start, end, template in chosen:
+            name, category, _ = self._templates[template]
+            if name in findings:
+                continue
+            taken[start:end] = False
+            for whole_dice, _, first, last, whole in passages:
+                goes_on = whole in self._wholes[template] and first < end < last
+                if goes_on and not taken[first:last].any():
+                    negative_dice, start, end = whole_dice, first, last
+                    break
+            taken[start:end] = True
+            findings[name] = (name, category, -negative_dice, start, end + 1)
+        return sorted(findings.values(), key=lambda f: (-f[2], f[3] - f[4], f[3]))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, distinct = normalized_words(texts)
@@ -144,6 +168,7 @@ def scan_licenses(
     Each has its ``license``, ``category``, ``dice`` coefficient, and the place of its best passage
     among the normalised words: ``first_word`` from 0 and ``end_word``, exclusive. The closest match
     comes first; ties go to the longer passage, the earlier one, then the earlier template.
+    A passage that resembles both a template and its opening is scored against the whole one.
 
     A null or empty text has an empty array. Rows are scanned on their own, whatever their id, in
     one pass without a shuffle. A column named ``licenses`` is replaced, and all others stay.

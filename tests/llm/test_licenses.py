@@ -38,6 +38,44 @@ def test_every_template_is_told_from_its_relatives():
     assert found == [[(template.license, 1.0)] for template in TEMPLATES]
 
 
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+
+def test_later_clauses_count_towards_the_score_and_the_passage():
+    # The changed clause is made up for the test.
+    texts = [APACHE_NOTICE, APACHE_NOTICE.replace("OF ANY KIND", "ON RAINY DAYS")]
+    (whole,), (changed,) = match(texts)
+    assert whole["license"] == changed["license"] == "Apache-2.0"
+    assert 0.9 < changed["dice"] < whole["dice"] == 1
+    # A passage ends with its last new pair, and the notice's last two pairs occur in it earlier.
+    lengths = licenses.normalized_words(pa.array(texts))[0].sizes
+    assert [whole["end_word"], changed["end_word"]] == (lengths - 2).tolist()
+
+
+@pytest.mark.parametrize(
+    "name, late_clause",
+    [
+        ("ISC", "tortious action"),
+        ("BSD-2-Clause", "strict liability"),
+        ("BSD-3-Clause", "strict liability"),
+        ("Unlicense", "other dealings"),
+        ("GPL-2.0", "more details"),
+        ("LGPL-2.1", "more details"),
+        ("AGPL-3.0", "more details"),
+    ],
+)
+def test_a_changed_late_clause_lowers_the_score_but_keeps_the_name(name, late_clause):
+    whole = max((template.text for template in TEMPLATES if template.license == name), key=len)
+    # The changed clause is made up for the test.
+    ((finding,),) = match([whole.replace(late_clause, "green cheese")])
+    assert finding["license"] == name and 0.9 < finding["dice"] < 1
+
+
 def test_case_markup_spelling_and_small_changes_do_not_hide_a_licence():
     commented = "\n".join(f" * {line}" for line in TEMPLATES[0].text.upper().split("\n"))
     reworded = commented.replace("THE AUTHORS", "SOME COMPANY").replace("SELL", "RENT")
