@@ -137,12 +137,20 @@ class TableStore:
         """The rows with one of ``values`` in the layout's column. Spark prunes the rest."""
         return self._read_parts(self._tables[name], values)
 
+    def read_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """The parts of a table that ``rows`` would be placed in; all, if there is no layout."""
+        table = self._tables[name]
+        if not (table.layout and table.folders):
+            return self.read(name)
+        values = rows.selectExpr(table.layout.expression).distinct().collect()
+        return self.read_parts(name, [value for (value,) in values])
+
     def star(self) -> Star:
         """The warehouse tables as they stand now; later commits don't show in it."""
         return self._star(_Tables(self._tables))
 
     def folders_for(self, name: str, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` would be placed in or replace; all, if there is no layout."""
+        """The folders that a commit merging in ``rows`` replaces; all, if there is no layout."""
         table = self._tables[name]
         if not (table.layout and table.folders):
             return self.folders(name)
@@ -151,15 +159,19 @@ class TableStore:
         return [folder for folder in table.folders if folder.endswith(endings)]
 
     def folders_holding(
-        self, name: str, keys: DataFrame, among: Collection[str] | None = None
+        self, name: str, keys: DataFrame, placed_like: DataFrame | None = None
     ) -> list[str]:
-        """The folders that have a row with one of ``keys``, found by scanning the key columns."""
-        folders = self.folders(name) if among is None else among
+        """The folders that have a row with one of ``keys``, found by scanning the key columns.
+
+        With ``placed_like``, only the parts that those rows would be placed in are scanned.
+        """
+        folders = self.folders(name)
         if not folders:
             return []
         # An adopted table can be a single file instead of a folder.
         holder = "regexp_replace(_metadata.file_path, '/part-[^/]*$', '') AS holder"
-        rows = self.read(name, folders).selectExpr(*keys.columns, holder)
+        stored = self.read(name) if placed_like is None else self.read_for(name, placed_like)
+        rows = stored.selectExpr(*keys.columns, holder)
         found = rows.join(keys, keys.columns, "left_semi").select("holder").distinct().collect()
         paths = {unquote(urlsplit(row.holder).path) for row in found}
         paths |= set(map(posixpath.dirname, paths))

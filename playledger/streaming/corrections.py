@@ -55,7 +55,7 @@ def stream_corrections(
         )
         restated = scratch.materialize(_latest_per_cell(lines))
         cells = broadcast_if_small(restated.select(CELL))
-        folders = store.folders_holding(FACT, cells, among=store.folders_for(FACT, restated))
+        folders = store.folders_holding(FACT, cells, placed_like=restated)
         stored = store.read(FACT, folders)
         current = _latest_per_cell(restated.unionByName(stored.join(cells, CELL, "left_semi")))
         rows = current.unionByName(stored.join(cells, CELL, "left_anti"))

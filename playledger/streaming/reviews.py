@@ -82,7 +82,7 @@ def _pairing_keys(batch: DataFrame) -> DataFrame:
 def _stored_near(store: TableStore, arrived: DataFrame) -> DataFrame:
     """The stored responses that ``arrived`` could repeat or pair with: same apps, same days."""
     reach = arrived.selectExpr(f"explode(array(micros - {_WINDOW}, micros + {_WINDOW})) AS micros")
-    stored = store.read(_RESPONSES, store.folders_for(_RESPONSES, reach))
+    stored = store.read_for(_RESPONSES, reach)
     return lookup(stored, arrived.select("appid").distinct(), "appid", "left_semi", "response_id")
 
 

@@ -70,11 +70,10 @@ def unseen_lines(store: TableStore, batch: DataFrame, scratch: Scratch) -> DataF
     A repeated line equals the first in all columns, so it can only be in the folder of its own
     month. Files are sorted by line id, so the id range skips most of that folder too.
     """
-    folders = store.folders_for(LINES, batch)
-    if not folders and not store.folders(REJECTED):
+    if not store.folders(LINES) and not store.folders(REJECTED):
         return batch
     lowest, highest = batch.selectExpr("min(line_id)", "max(line_id)").first()
-    stored = [store.read(LINES, folders), store.read(REJECTED)]
+    stored = [store.read_for(LINES, batch), store.read(REJECTED)]
     seen = union_all(rows.select("line_id") for rows in stored)
     in_range = seen.where(F.col("line_id").between(lowest, highest))
     repeated = lookup(in_range, batch.select("line_id").distinct(), "line_id", "left_semi")
@@ -93,7 +92,7 @@ def _update_platform_performance(
     key = ["platform_id", "game_id", "quarter"]
     store.declare(_SOLD_GAMES, _SOLD_GAMES_DDL, Layout("in_quarter", "quarter", ("game_id",)))
     games = scratch.materialize(sales_totals(lines, *key[:2], SALE_QUARTER))
-    sold = store.read(_SOLD_GAMES, store.folders_for(_SOLD_GAMES, games))
+    sold = store.read_for(_SOLD_GAMES, games)
     counted = sold.join(broadcast_if_small(games.select(key)), key, "left_semi")
     first_sold = games.select(key).join(counted, key, "left_anti")
     totals = sales_totals(
@@ -130,7 +129,7 @@ def _update_top_games(store: TableStore, lines: DataFrame, scratch: Scratch) ->
 
     entry, reach = ["period_start", "game_id"], range(1 - CHART_MONTHS, CHART_MONTHS)
     nearby = added.selectExpr(f"{_shifted_months('month', reach)} AS month")
-    earlier = store.read(_GAME_MONTHS, store.folders_for(_GAME_MONTHS, nearby)).join(
+    earlier = store.read_for(_GAME_MONTHS, nearby).join(
         broadcast_if_small(added.select("game_id")), "game_id", "left_semi"
     )
     in_periods = union_all([added.withColumn("is_new", F.lit(True)), earlier]).selectExpr(

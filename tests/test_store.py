@@ -81,6 +81,19 @@ def test_a_date_range_opens_only_its_months(store):
     assert ids(sales_between(store, date(2023, 2, 11), date(2023, 4, 1))) == [3, 4]
 
 
+def test_spark_prunes_a_read_to_the_parts_of_some_rows(spark, store):
+    write_sales_layout(store, store.read("game_sales"))
+    later = frame(spark, "game_sales", [(7, 1, 1, 1, "2023-02-01", 1, "5")])
+    store.commit({"game_sales": Append(later)})
+    february = ids(store.read("game_sales").where("trunc(sale_date, 'month') = '2023-02-01'"))
+    spoil_months_other_than(store, "2023-02")
+    assert ids(store.read_for("game_sales", later)) == february
+    assert ids(store.read_for("game_sales", later.limit(0))) == []
+    assert ids(store.read_for("game_sales", later.selectExpr("date(NULL) AS sale_date"))) == []
+    holding = store.folders_holding("game_sales", later.select("sale_id"), placed_like=later)
+    assert holding == store.folders("game_sales")[-1:]
+
+
 def test_reports_open_only_the_selected_months_of_all_editions(spark, store, tmp_path, monkeypatch):
     write_sales_layout(store, store.read("game_sales"))
     later = frame(spark, "game_sales", [(7, 1, 1, 1, "2023-02-01", 1, "5")])

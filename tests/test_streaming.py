@@ -105,7 +105,12 @@ def test_summaries_read_only_the_ids_of_stored_lines(spark, data_dir, tmp_path,
         rows = read(store, name, folders)
         return rows.select("line_id") if name == sales.LINES else rows
 
+    def read_parts_without_line_values(store, name, values, read_parts=TableStore.read_parts):
+        rows = read_parts(store, name, values)
+        return rows.select("line_id") if name == sales.LINES else rows
+
     monkeypatch.setattr(TableStore, "read", read_no_line_values)
+    monkeypatch.setattr(TableStore, "read_parts", read_parts_without_line_values)
     store = TableStore(spark, tmp_path / "store")
     store.adopt(folder, SALE_DIMENSIONS)
     query = sales.stream_sales(
@@ -118,6 +123,21 @@ def test_summaries_read_only_the_ids_of_stored_lines(spark, data_dir, tmp_path,
     assert_matches_sql(totals, connect(folder), statement("stream_platform_performance"))
 
 
+def test_streams_pick_folders_by_name_only_to_replace_them(spark, awkward_folder, monkeypatch):
+    folders_for, picked = TableStore.folders_for, []
+
+    def recording(store, name, rows):
+        picked.append(name)
+        return folders_for(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "folders_for", recording)
+    streams.stream_platform_performance(spark, awkward_folder)
+    streams.stream_top_games(spark, awkward_folder)
+    streams.stream_sales_corrections(spark, awkward_folder)
+    streams.stream_pair_responses(spark, awkward_folder)
+    assert picked == ["streamed_game_months"]
+
+
 def test_streamed_lines_reach_the_fact_under_its_next_ids(run_in_steps, awkward_folder):
     start = partial(sales.stream_sales, summaries=(), into_fact=True)
     last_given = max(row[0] for row in AWKWARD["game_sales"])
