@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SPACE_PATTERN = r"[\x20\x09-\x0D]"
+
+_LAST_ID = 2**63 - 1
+
+
+def document_key() -> list[Column]:
+    """``doc`` orders the corpus, rows without an id last; ``version`` tells an id's texts apart."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return [doc.alias("doc"), F.xxhash64(F.col("text").cast("string")).alias("version")]
 
 
 def word_count(text: Column | str) -> Column:

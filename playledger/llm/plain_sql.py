@@ -53,3 +53,52 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
+
+DEDUPLICATED_PASSAGES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 48)) AS place,
+        unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS run
+    FROM texts
+), covered AS (
+    SELECT DISTINCT doc_id, place + step AS place
+    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)), range(50) steps(step)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN covered USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+# From a view ``occurrences`` with a ``word``. Near words are equal once one letter is taken out.
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), shortened AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
+    UNION SELECT rest, word FROM shortened WHERE rest IN (SELECT word FROM words)
+), best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+        max(n) AS best_n
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, IF(best_n >= 2 * n, best, NULL) AS form,
+        IF(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), roots(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""

@@ -19,7 +19,11 @@ from playledger.llm import (
     neighbors,
     packing,
     secret_scan,
+    spelling,
+    substring_dedup,
+    whitening,
 )
+from playledger.llm.columns import SPACE_PATTERN
 from playledger.llm.flow import Source
 from playledger.llm.vocabularies import vocabulary_path
 from playledger.operators.joins import broadcast_if_small
@@ -138,14 +142,37 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten.select("doc_id", "n_exact_removed", "n_near_removed", "text")
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once the fifty-word windows of earlier documents are cut out."""
+    documents = read_corpus_table(spark, folder, "documents")
+    single_spaced = F.trim(F.regexp_replace("text", rf"{SPACE_PATTERN}{{2,}}|[\x09-\x0D]", " "))
+    return substring_dedup.remove_repeated_passages(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the corpus with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(spelling.words_of(read_corpus_table(spark, folder, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the principal components of all, scaled to unit variance."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings)).drop("embedding")
+
+
 READY_MADE = (
     main_texts,
     languages,
     quality_verdicts,
     secrets,
     license_findings,
+    spelling_variants,
     deduplicated_lines,
+    deduplicated_passages,
     similar_documents,
+    whitened_embeddings,
     nearest_vectors,
     source_mixture,
     packed_pieces,

@@ -9,9 +9,8 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from playledger.llm.words import Runs, as_list, bounds_of, mix, split_words
+from playledger.llm.words import Runs, bounds_of, mix, split_words, string_hashes
 
 _LARGEST_SET = 2**31
 _LEAST_BAND_GROWTH = Fraction(11, 10)
@@ -25,8 +24,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Runs:
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
     words, distinct = split_words(pc.ascii_lower(texts))
-    spellings = as_list(distinct.cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(distinct))[words.values]
+    hashes = string_hashes(distinct)[words.values]
     words_left = np.repeat(words.bounds[1:], words.sizes) - np.arange(len(hashes))
     shingles = hashes.copy()
     for step in range(1, width):

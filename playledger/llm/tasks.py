@@ -107,3 +107,37 @@ def map_text_slices(
 ) -> DataFrame:
     """Turn each slice of rows that have a ``text`` column into any number of other rows."""
     return map_partitions(rows, lambda batches: map(function, sliced(batches)), schema)
+
+
+def _shards(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by ``key`` into batches of about ``size`` bytes."""
+    waiting, held, last = [], 0, None
+    for batch in batches:
+        step = max(1, batch.num_rows * size // (4 * batch.nbytes))
+        for part in (batch[first : first + step] for first in range(0, batch.num_rows, step)):
+            keys = part[key].to_numpy()
+            if held >= size and keys[-1] != last:
+                cut = int(np.searchsorted(keys, last, side="right"))
+                yield pa.concat_batches([*waiting, part[:cut]])
+                waiting, held, part = [], 0, part[cut:]
+            waiting.append(part)
+            held, last = held + part.nbytes, keys[-1]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def map_shards(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    shard_bytes: int = 2 * SLICE_BYTES,
+) -> DataFrame:
+    """Shuffle rows by a numeric ``key``, and apply ``function`` to shards of whole groups.
+
+    A task works through its shards one by one. The caller must keep each group small.
+    """
+    ordered = rows.repartition(key).sortWithinPartitions(key)
+    return map_partitions(
+        ordered, lambda batches: map(function, _shards(batches, key, shard_bytes)), schema
+    )

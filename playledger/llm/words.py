@@ -8,6 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
+
+_BASE = 0x9E3779B97F4A7C15
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -15,6 +18,19 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def counting_from(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each start, that number and those after it, so many in all as its size says."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any of the columns; the first does."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return starts
+
+
 @dataclass(frozen=True)
 class Runs:
     """A list of numbers for each row: row ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
@@ -90,3 +106,31 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    spellings = as_list(strings.cast(pa.large_binary()))
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(strings))
+
+
+class RangeHashes:
+    """A polynomial hash of any range of some unsigned numbers, the same wherever it stands."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverses = (
+            np.cumprod(np.full(len(values) + 1, base, np.uint64))
+            for base in (_BASE, pow(_BASE, -1, 2**64))
+        )
+        self._sums = np.zeros(len(powers), np.uint64)
+        np.cumsum(values * powers[:-1], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
+def sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of every ``span`` consecutive values."""
+    covered = 1
+    while step := min(covered, span - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values

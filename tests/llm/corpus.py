@@ -24,6 +24,15 @@ def words(count, seed, stock=5000):
     return [f"w{chance.randrange(stock)}" for _ in range(count)]
 
 
+def levenshtein(left, right):
+    row = list(range(len(right) + 1))
+    for number, a in enumerate(left, 1):
+        above, row = row, [number]
+        for place, b in enumerate(right):
+            row.append(min(above[place] + (a != b), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def documents(spark, texts):
     """Documents numbered from 0, with the given texts."""
     rows = [
@@ -54,6 +63,7 @@ CLASHING = """
     owner key label tile doc version line lines digest removal node component component_id
     surplus_id identity pattern size draw copy piece length ids sequence_id offset n_words script
     Reason kept secrets licenses language confidence votes logs prior place n_near_removed a.b`c
+    n cell root removed spans start anchor vector whitened
 """.split()
 
 
