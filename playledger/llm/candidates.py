@@ -1,8 +1,8 @@
 """The filter-and-verify frame of the similarity joins.
 
 A join gives each text some 64-bit *keys*, such that similar texts are sure to share one. A text is
-known here by its ``owner``, a hash of its content, so exact copies count as one. Two texts with the
-same hash would only be compared with each other's candidates too.
+known here by its ``owner``, a number that exact copies have in common: by default a hash of the
+content. Two texts with the same hash would only be compared with each other's candidates too.
 
 No pairs are ever listed. Texts that share keys form groups, and tasks compare the members of a
 group in small blocks and return only their findings. That settles small groups and families of near
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playledger.llm.tasks import map_partitions, map_text_slices, sliced
 from playledger.llm.words import as_list
@@ -84,7 +85,7 @@ def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
     Most keys belong to one text alone, and go no further than this one shuffle.
     """
     others = [column for column in texts.columns if column != "text"]
-    owned = texts.withColumn("owner", F.xxhash64("text"))
+    owned = texts if "owner" in others else texts.withColumn("owner", F.xxhash64("text"))
     owned = owned.withColumn("variant", F.xxhash64("owner", *others))
     schema = "key long, owner long, tag int"
     keys = map_text_slices(owned, partial(_key_rows, make_keys=make_keys), f"{schema}, state byte")
@@ -93,16 +94,17 @@ def shared_keys(texts: DataFrame, make_keys: MakeKeys) -> DataFrame:
     return map_partitions(ordered, _keep_shared, schema)
 
 
-def _items(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct text of some group, with its ``owner``, ``bytes`` and least other columns."""
-    first = F.min(F.struct(*(column for column in texts.columns if column != "text")))
-    return (
-        texts.withColumn("owner", F.xxhash64("text"))
-        .join(broadcast_if_small(members.select("owner")), "owner", "left_semi")
-        .groupBy("owner", "text")
-        .agg(first.alias("first"))
-        .select("owner", "text", F.octet_length("text").alias("bytes"), "first.*")
-    )
+def distinct_texts(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct text of some group, with its ``owner``, ``bytes`` and least ``doc_id``.
+
+    That id is picked from narrow rows and is part of the join key, so copies never gather.
+    """
+    identity = {"owner": F.xxhash64("text"), "checksum": F.crc32("text")}
+    owned = texts.withColumns(identity)
+    firsts = owned.groupBy(*identity).agg(F.expr("min(doc_id) AS doc_id"))
+    wanted = scratch.materialize(firsts.join(members, "owner", "left_semi"))
+    fetched = owned.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return fetched.selectExpr("owner", "text", "octet_length(text) AS bytes", "doc_id").distinct()
 
 
 def _block_count(block_texts: int, condition: str = "true") -> str:
@@ -120,13 +122,16 @@ class Comparer(ABC):
 
     columns: tuple[str, ...]
 
-    @abstractmethod
-    def digest(self, texts: pa.Array) -> pa.Array:
-        """What ``compare`` needs to know of each text. It finds that in a member's ``digest``."""
+    @property
+    def schema(self) -> pa.Schema:
+        return pa.schema([(name, pa.int64()) for name in self.columns])
 
     @abstractmethod
-    def compare(self, probes: Sequence, targets: Sequence) -> Iterable[tuple[int, ...]]:
-        """The findings, with a whole number for each of ``columns``, for some rows of ``items``."""
+    def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The findings for rows of ``items`` that are sorted by ``tile``, in the ``schema``.
+
+        Within a tile, each row that ``is_probe`` is to be compared with each that ``is_target``.
+        """
 
     def meet(
         self, probes: DataFrame, targets: DataFrame, items: DataFrame, block_texts: int
@@ -138,21 +143,33 @@ class Comparer(ABC):
         return self._compared(_tiles(_meetings(probes, targets, _WIDENING * block_texts)), items)
 
     def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
+        placed = placed.withColumn("tile", F.xxhash64("label", "tile"))
         tiles = placed.join(items.drop("bytes"), "owner")
-        tiles = tiles.repartition("label", "tile").sortWithinPartitions("label", "tile")
-        work = partial(self._compare_tiles, fields=tiles.columns)
-        return map_partitions(tiles, work, ", ".join(f"{name} long" for name in self.columns))
-
-    def _compare_tiles(
-        self, batches: Iterable[pa.RecordBatch], fields: list[str]
-    ) -> Iterator[pa.RecordBatch]:
-        member = namedtuple("Member", [*fields, "digest"])
-        parts = ([*part.columns, self.digest(part["text"])] for part in sliced(batches))
-        rows = (row for columns in parts for row in map(member, *map(as_list, columns)))
+        tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+        return map_partitions(tiles, self.compare_tiles, from_arrow_schema(self.schema))
+
+
+class TileComparer(Comparer):
+    """Compares one tile at a time, and gets its members as named tuples."""
+
+    @abstractmethod
+    def digest(self, texts: pa.Array) -> pa.Array:
+        """What ``compare`` needs to know of each text. It finds that in a member's ``digest``."""
+
+    @abstractmethod
+    def compare(self, probes: Sequence, targets: Sequence) -> Iterable[tuple[int, ...]]:
+        """The findings, with a whole number for each of ``columns``, for some rows of ``items``."""
+
+    def _members(self, rows: pa.RecordBatch) -> Iterator[tuple]:
+        member = namedtuple("Member", [*rows.schema.names, "digest"])
+        return map(member, *map(as_list, [*rows.columns, self.digest(rows["text"])]))
+
+    def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(self._members, sliced(batches)))
         tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
         sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
         for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):
-            yield pa.record_batch(list(np.array(findings, np.int64).T), list(self.columns))
+            yield pa.record_batch(list(np.array(findings, np.int64).T), schema=self.schema)
 
 
 class Verifier(Comparer):
@@ -176,11 +193,9 @@ class Verifier(Comparer):
         """Smaller groups that keep together all similar texts that the given ones do."""
 
     def verify(
-        self, members: DataFrame, texts: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
+        self, members: DataFrame, items: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
     ) -> DataFrame:
-        """The condensed findings of comparing all members of each group."""
-        members = scratch.materialize(members)
-        items = scratch.materialize(_items(members, texts))
+        """The condensed findings of comparing all members of each group. Both must be stored."""
         found, wide = [], _WIDENING * block_texts
         for regroupings_left in range(self.regroupings, -1, -1):
             blocked = scratch.materialize(_in_blocks(members, items, block_texts))
@@ -193,15 +208,25 @@ class Verifier(Comparer):
             if unsettled.isEmpty():
                 return found[0]
             meetings = scratch.materialize(_meetings(unsettled, split, wide))
+            wanted = broadcast_if_small(meetings.select("owner"))
+            items = scratch.materialize(items.join(wanted, "owner", "left_semi"))
             crowded = F.expr(f"{regroupings_left} > 0 AND least(rows, columns) > 1")
             found.append(self._compared(_tiles(meetings.where(~crowded)), items))
             if meetings.where(crowded).isEmpty():
                 break
             members = meetings.where(crowded).selectExpr("parent AS label", "owner").distinct()
-            members = scratch.materialize(self.regroup(members, items, scratch))
+            unchanged = scratch.materialize(members.withColumn("is_core", F.lit(True)))
+            regrouped = scratch.materialize(self.regroup(members, items, scratch))
+            members = min(regrouped, unchanged, key=partial(_traffic, block_texts=wide))
         return self.condense(union_all(found), scratch)
 
 
+def _traffic(members: DataFrame, block_texts: int) -> int:
+    """About how many texts it takes to send each member to all core blocks of its group."""
+    sent = F.expr(f"count(*) * ceil(count_if(is_core) / {block_texts}) AS sent")
+    return members.groupBy("label").agg(sent).selectExpr("nvl(sum(sent), 0)").first()[0]
+
+
 def _in_blocks(members: DataFrame, items: DataFrame, block_texts: int) -> DataFrame:
     """The members of the groups that matter, with each group's ``blocks`` and ``anchor``.
 

@@ -1,31 +1,27 @@
-"""Filters and a verifier for strings that lie within some edits of each other."""
+"""Filters and a verifier for pairs of strings that may lie within some edits of each other."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
-from itertools import pairwise, repeat
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from playledger.llm.words import code_points, mix
+from playledger.llm.words import Runs, code_points
 
-PROBE, SEGMENT = range(2)
-# An edit takes away two character pairs at most, and adds two at most.
-SKETCH_BITS_PER_EDIT = 4
-TRIPLE_BITS_PER_EDIT = 6
-# The keys of indexes by exact length grow with the cube of the edits, so uneven cuts end here.
-UNEVEN_EDITS = 10
-
-# Shorter keys are fewer, but more unrelated strings share one. No close pair is lost either way.
-_KEY_CHARS = 14
+# An edit takes away two character pairs at most and adds two; of triples, three.
+_PAIR_BITS_PER_EDIT = 4
+_TRIPLE_BITS_PER_EDIT = 6
 _TRIPLE_BITS = 2048
-_BASE = 0x9E3779B97F4A7C15
+_FACTOR = np.uint32(0x9E3779B1)
+_SKETCHED_TOGETHER = 256
+_FILTERED_TOGETHER = 2048
 
-Cuts = tuple[tuple[int, ...], ...]
+# The verifier takes so many columns between two looks at which pairs are decided.
+_LEAST_COLUMNS, _MOST_COLUMNS = 32, 255
+_BAND_BYTES = 4096
+_FIRST_BAND = 511
+_WIDENING = 8
 
 
 class Tolerance(NamedTuple):
@@ -34,212 +30,154 @@ class Tolerance(NamedTuple):
     edits: int
     percent: int = 0
 
-    def allowed(self, longer: int) -> int:
-        return max(self.edits, longer * self.percent // 100)
+    def allowed(self, longer: np.ndarray | int) -> np.ndarray:
+        return np.maximum(self.edits, longer * self.percent // 100)
 
-    def reach(self, shorter: int) -> int:
+    def reach(self, shorter: np.ndarray | int) -> np.ndarray:
         """The most edits between a string of this length and any that is close to it."""
-        return max(self.edits, shorter * self.percent // (100 - self.percent))
+        return np.maximum(self.edits, shorter * self.percent // (100 - self.percent))
 
-    def width(self, edits: int) -> int:
-        """A segment length that leaves a string allowed ``edits`` or more one segment to spare."""
-        return 100 * edits // (self.percent * (edits + 1))
 
+def _sketches(strings: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """For each string, 64 bits that its character pairs flip, and more that its triples set."""
+    starts = strings.bounds[:-1]
 
-def _by_length(length: int, tolerance: Tolerance, uneven: Cuts) -> np.ndarray:
-    """What a string of this length indexes and probes: start, width, index and role.
+    def lengthened(hashes: np.ndarray) -> np.ndarray:
+        before = np.roll(hashes, 1)
+        before[starts] = 0
+        return (before + strings.values) * _FACTOR
 
-    There is an index for each length and segment number. Of two close strings, the longer holds
-    one of the other's segments, shifted by no more than the number of segments before it and after
-    it allows (the multi-match-aware selection of Li et al., 2011).
-    """
-    found, cuts_by_length = [], {cuts[-1]: cuts for cuts in uneven}
-    for longer_by in range(tolerance.allowed(length) + 1):
-        indexed = length - longer_by
-        edits = tolerance.reach(indexed)
-        even = [indexed * number // (edits + 1) for number in range(edits + 2)]
-        for number, (start, end) in enumerate(pairwise(cuts_by_length.get(indexed, even))):
-            after = edits - number
-            lowest = max(-number, longer_by - after, -start)
-            for shift in range(lowest, min(number, longer_by + after, length - end) + 1):
-                role = PROBE if longer_by or shift else SEGMENT
-                index = (indexed * (edits + 1) + number) % 2**31
-                found.append((start + shift, end - start, index, role))
-    return np.array(found, np.int32).T
-
-
-def _band(edits: int) -> int:
-    """The least number of edits with the same three leading bits."""
-    dropped = max(edits.bit_length() - 3, 0)
-    return edits >> dropped << dropped
-
-
-def _by_band(length: int, tolerance: Tolerance, edits: int) -> np.ndarray:
-    """The same for one band of lengths, in which strings are allowed up to ``edits``.
-
-    The longer string has one segment more than it is allowed edits, laid from both ends inwards.
-    The other holds one of them, shifted by no more than the number of segments between it and its
-    end. That is so whatever the two lengths are, so they can share an index. Neighbouring segments
-    share one too, which keeps the keys linear in the length. These indexes are negative.
-    """
-    band, own = _band(edits), tolerance.allowed(length)
-    width, together = tolerance.width(band), 1 + band // 6
-    found = []
-    for side in range(2):
-        count = (edits + 2 - side) // 2
-        own_count = (own + 2 - side) // 2 if _band(own) == band else 0
-        for first in range(0, count, together):
-            numbers = range(first, min(first + together, count))
-            lows = [number * (width - 1) for number in numbers]
-            highs = [min(number * (width + 1), length - width) + 1 for number in numbers]
-            offsets = np.concatenate(list(map(np.arange, map(max, lows, [0, *highs]), highs)))
-            starts = length - width - offsets if side else offsets
-            roles = np.where((offsets % width == 0) & (offsets < own_count * width), SEGMENT, PROBE)
-            index = np.full(len(starts), -(band << 4 | first // together << 1 | side))
-            found.append(np.stack([starts, np.full(len(starts), width), index, roles]))
-    return np.hstack(found, dtype=np.int32)
-
-
-def _substrings(length: int, tolerance: Tolerance, uneven: Cuts, exact_edits: int) -> np.ndarray:
-    """Pairs that are allowed up to ``exact_edits`` meet by length, and all others by band."""
-    own = tolerance.allowed(length)
-    found = [_by_length(length, tolerance, uneven)] if own <= exact_edits else []
-    beyond = range(max(own, exact_edits + 1), tolerance.reach(length) + 1)
-    most_of_band = {_band(edits): edits for edits in beyond}
-    return np.hstack(found + [_by_band(length, tolerance, e) for e in most_of_band.values()])
-
-
-_remembered_substrings = lru_cache(maxsize=2048)(_substrings)
-
-
-def _plan(length: int, *settings) -> np.ndarray:
-    return (_remembered_substrings if length < 2000 else _substrings)(length, *settings)
-
-
-def _hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each substring, the same wherever it stands."""
-    powers, inverses = (
-        np.cumprod(np.full(len(points) + 1, base, np.uint64))
-        for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.zeros(len(powers), np.uint64)
-    np.cumsum(points * powers[:-1], out=sums[1:])
-    return (sums[ends] - sums[starts]) * inverses[starts]
-
-
-def _trimmed(points: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start and width of a part of each substring, chosen by that substring's characters alone.
-
-    Neighbouring substrings mostly choose one part (mod-sampling; Groot Koerkamp and Pibiri, 2024).
-    """
-    strides = np.maximum(widths - _KEY_CHARS + 1, 1)
-    spans = (widths - 1) // strides * strides
-    pairs = (points[:-1] * np.uint32(0x2545F491) + points[1:]) * np.uint32(0x9E3779B1)
-    # The least pair of every stretch that is ``covered`` long, with its place in the low bits.
-    least, covered = pairs.astype(np.int64) << 32 | np.arange(len(pairs)), 1
-    while step := min(covered, int(spans.min()) - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    chosen = least[starts]
-    for offset in range(covered, spans.max(), covered):
-        np.minimum(chosen, least[starts + np.minimum(offset, spans - covered)], out=chosen)
-    return starts + (chosen.astype(np.int32) - starts) % strides, widths - strides + 1
-
-
-def telling_cuts(strings: Sequence[str], edits: int) -> list[int]:
-    """Cuts from 0 to the length of these equally long strings, whose segments vary alike."""
-    points = code_points(pa.array(strings)).values.reshape(len(strings), -1)
-    agreement = np.mean([(points == row).mean(axis=0) for row in points], axis=0)
-    told = np.cumsum(1e-6 - np.log(agreement))
-    inner = np.searchsorted(told, told[-1] * np.arange(1, edits + 1) / (edits + 1))
-    return [0, *(inner + 1).tolist(), points.shape[1]]
-
-
-def segment_keys(
-    texts: pa.Array, edits: int, uneven: Iterable[Cuts] | None = None, percent: int = 0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and role of each string's segments and of the substrings it probes.
-
-    Two strings within ``Tolerance(edits, percent)`` share a hash that is a segment of one of them.
-    Segments are equally long, but for the lengths that a string has ``uneven`` cuts for.
-    """
-    tolerance, spelled = Tolerance(edits, percent), code_points(texts)
-    exact_edits = edits if uneven is None else max(edits, UNEVEN_EDITS)
-    settings = repeat(tolerance), uneven or repeat(()), repeat(exact_edits)
-    plans = list(map(_plan, spelled.sizes.tolist(), *settings))
-    counts = [plan.shape[1] for plan in plans]
-    rows = np.repeat(np.arange(len(plans), dtype=np.int32), counts)
-    starts, widths, indexes, roles = np.ascontiguousarray(np.concatenate(plans, axis=1))
-    starts += np.repeat(spelled.bounds[:-1].astype(np.int32), counts)
-    if (banded := indexes < 0).any():
-        starts[banded], widths[banded] = _trimmed(spelled.values, starts[banded], widths[banded])
-    changes = np.diff(starts) | np.diff(indexes) | np.diff(rows)
-    kept = np.concatenate([[0], np.flatnonzero(changes) + 1])
-    hashes = _hashes(spelled.values, starts[kept], starts[kept] + widths[kept])
-    keys = mix(hashes ^ mix(indexes[kept].astype(np.uint64)))
-    return rows[kept], keys, np.maximum.reduceat(roles, kept)
-
-
-def pair_sketches(texts: pa.Array) -> pa.Array:
-    """64 bits for each non-empty string, of which each pair of adjacent characters flips one."""
-    spelled = code_points(texts)
-    points, starts = spelled.values.astype(np.uint64), spelled.bounds[:-1]
-    before = np.roll(points, 1)
-    before[starts] = 0
-    bits = np.uint64(1) << (mix(before << np.uint64(32) | points) >> np.uint64(58))
-    return pa.array(np.bitwise_xor.reduceat(bits, starts))
-
-
-def triple_sketches(texts: pa.Array) -> np.ndarray:
-    """A row of bytes for each string, in which each three adjacent characters set one bit.
-
-    They still tell strings apart that are allowed more edits than 64 bits could show.
-    """
-    spelled = code_points(texts)
-    points, rows, factor = spelled.values, spelled.rows, np.uint32(0x9E3779B1)
-    triples = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * factor
-    places = rows[2:] * _TRIPLE_BITS + triples // np.uint32(2**32 // _TRIPLE_BITS)
-    bits = np.zeros((len(spelled), _TRIPLE_BITS), bool)
-    bits.ravel()[places[rows[:-2] == rows[2:]]] = True
-    return np.packbits(bits, axis=1)
+    pairs = lengthened(strings.values * _FACTOR)
+    flipped = np.bitwise_xor.reduceat(np.uint64(1) << (pairs >> 26), starts)
+    offsets = np.repeat(np.arange(len(strings)) * _TRIPLE_BITS, strings.sizes)
+    triples = np.zeros((len(strings), _TRIPLE_BITS), bool)
+    triples.ravel()[offsets + lengthened(pairs) // (2**32 // _TRIPLE_BITS)] = True
+    return flipped, np.packbits(triples, axis=1).view(np.uint64)
+
+
+def _sliding(values: np.ndarray, width: int) -> np.ndarray:
+    """A view of every ``width`` consecutive rows; NumPy's own takes too long to set up."""
+    shape = (len(values) - width + 1, width, *values.shape[1:])
+    return np.ndarray(shape, values.dtype, values, strides=values.strides[:1] + values.strides)
+
+
+def _equalities(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Bytes by column and pair, whose bit ``b`` says ``shorter[column] == longer[column + b]``."""
+    shorter, longer = np.ascontiguousarray(shorter.T), np.ascontiguousarray(longer.T)
+    shifted = _sliding(longer, len(shorter))
+    packed = np.zeros((len(shifted) // 8, *shorter.shape), np.uint8)
+    for bit in range(7, -1, -1):
+        packed += packed
+        packed += (shifted[bit::8] == shorter).view(np.uint8)
+    return np.ascontiguousarray(packed.transpose(1, 2, 0))
 
 
-def within_edits(left: str, right: str, edits: int) -> bool:
-    """Whether the Levenshtein distance in code points is ``edits`` or less.
+def _advance(equalities: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the bands on by some columns (Hyyrö, 2003).
 
-    Only a band of ``2 * edits + 1`` diagonals matters. Each of its columns is computed at once, as
-    bit vectors of the rises and falls between neighbouring cells (Hyyrö, 2003).
+    ``slopes`` has the bits of the rises and of the falls between neighbouring cells of a column.
+    The bands of all pairs lie side by side in one integer, each with a spare bit that stops
+    carries. Returns the new slopes, and how much the top cell of each band has grown.
     """
-    for _ in range(2):
-        same = len(commonprefix([left, right]))
-        left, right = left[same:][::-1], right[same:][::-1]
-    shorter, longer = sorted((left, right), key=len)
-    if len(longer) <= edits:
-        return True
-    distance = len(longer) - len(shorter)
-    if distance > edits:
-        return False
-    band, newest = (2 << 2 * edits) - 1, 1 << 2 * edits
-    last_diagonal = 1 << (edits + distance)
-    falls = (1 << edits) - 1
-    rises = band ^ falls
-    # For each character, where it stood in the band in the column in which it last entered it.
-    places: dict[str, tuple[int, int]] = {}
-
-    def matches(character: str, column: int) -> int:
-        bits, entered = places.get(character, (0, column))
-        return bits >> (column - entered)
-
-    for column in range(-edits, len(shorter)):
-        if column + edits < len(longer):
-            entering = longer[column + edits]
-            places[entering] = (matches(entering, column) | newest, column)
-        if column < 0:
-            continue
-        equal = matches(shorter[column], column)
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        distance += not level & last_diagonal
-        if distance > edits:
-            return False
-        gains, losses = falls | ~(level | rises), level & rises
-        rises, falls = (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
-    return True
+    _, count, size = slopes.shape
+    tops = int.from_bytes((1).to_bytes(size, "little") * count, "little")
+    bands = (tops << 8 * size - 1) - tops
+    rises, falls = (int.from_bytes(side.tobytes(), "little") & bands for side in slopes)
+    level_tops = 0
+    for column in np.frombuffer(equalities, f"V{count * size}").tolist():
+        equal = int.from_bytes(column, "little")
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & bands
+        level_tops += level & tops
+        gains, below = falls | (bands ^ (level | rises)), (level >> 1) & bands
+        rises, falls = (level & rises) | (bands ^ (below | gains)), below & gains
+    state = b"".join(bits.to_bytes(count * size, "little") for bits in (rises, falls, level_tops))
+    state = np.frombuffer(state, np.uint8).reshape(3, count, size)
+    return state[:2], len(equalities) - state[2, :, 0]
+
+
+class EditTests:
+    """Tests pairs among some non-empty strings, given as arrays of their numbers."""
+
+    def __init__(self, strings: pa.Array):
+        points, sketches = [], []
+        for first in range(0, len(strings), _SKETCHED_TOGETHER):
+            part = code_points(strings[first : first + _SKETCHED_TOGETHER])
+            sketches.append(_sketches(part))
+            narrow = part.values.astype(np.min_scalar_type(part.values.max()))
+            points.append(Runs(narrow, part.bounds))
+        self._pairs, self._triples = map(np.concatenate, zip(*sketches))
+        spelled = Runs.stack(points)
+        self.lengths = spelled.sizes
+        margin = 2 * (self.lengths.max() + _MOST_COLUMNS)
+        self._points, self._starts = np.pad(spelled.values, margin), spelled.bounds + margin
+
+    def may_be_within(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """The positions of the pairs that neither their lengths nor their sketches rule out."""
+        flipped = np.bitwise_count(self._pairs[left] ^ self._pairs[right])
+        in_reach = np.abs(self.lengths[left] - self.lengths[right]) <= edits
+        rows = np.flatnonzero(in_reach & (flipped <= _PAIR_BITS_PER_EDIT * edits))
+        passed = []
+        for part in np.array_split(rows, len(rows) // _FILTERED_TOGETHER + 1):
+            apart = self._triples.take(left[part], axis=0) ^ self._triples.take(right[part], axis=0)
+            bits = np.bitwise_count(apart).sum(axis=1, dtype=np.int16)
+            passed.append(part[bits <= _TRIPLE_BITS_PER_EDIT * edits[part]])
+        return np.concatenate(passed)
+
+    def within(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether each pair's Levenshtein distance in code points is its ``edits`` or less.
+
+        Only a band of ``edits + 1`` diagonals matters. Long strings try narrower ones first.
+        """
+        swapped = self.lengths[left] > self.lengths[right]
+        shorter, longer = np.where(swapped, right, left), np.where(swapped, left, right)
+        gaps = self.lengths[longer] - self.lengths[shorter]
+        close = self.lengths[longer] <= edits
+        waiting, most = np.flatnonzero(~close), _FIRST_BAND - 1
+        while len(waiting):
+            limits = np.minimum(edits, most)
+            rows = waiting[gaps[waiting] <= limits[waiting]]
+            sizes = (limits[rows] + 9) // 8
+            steps = 1 << np.maximum(np.frexp(sizes)[1] - 2, 0)
+            sizes = -(-sizes // steps) * steps
+            for size in np.unique(sizes).tolist():
+                alike = rows[sizes == size]
+                for part in np.array_split(alike, -(-len(alike) // -(-_BAND_BYTES // size))):
+                    close[part] = self._banded(shorter[part], longer[part], limits[part], size)
+            waiting, most = waiting[~close[waiting] & (edits[waiting] > most)], most * _WIDENING
+        return close
+
+    def _banded(
+        self, shorter: np.ndarray, longer: np.ndarray, edits: np.ndarray, size: int
+    ) -> np.ndarray:
+        """``within`` for bands of ``size`` bytes. A pair leaves as soon as it is decided."""
+        gaps = self.lengths[longer] - self.lengths[shorter]
+        above = (edits - gaps) // 2
+        # A common start of zeros changes no distance, and lets each pair end on a whole step.
+        step = int(np.clip(self.lengths[shorter].min() // 5, _LEAST_COLUMNS, _MOST_COLUMNS))
+        padding = -self.lengths[shorter] % step
+        falls, down_to_last = (
+            np.packbits(np.arange(8 * size) < count[:, None], axis=1, bitorder="little")
+            for count in (above, above + gaps)
+        )
+        slopes, top_cells = np.stack([~falls, falls]), above
+        close, rows, column = np.zeros(len(edits), bool), np.arange(len(edits)), 0
+        while len(rows):
+            starts = column - padding[rows]
+            across = self._windows(shorter[rows], starts, step)
+            down = self._windows(longer[rows], starts - above[rows], step + 8 * size - 1)
+            slopes, growth = _advance(_equalities(across, down), slopes)
+            top_cells, column = top_cells + growth, column + step
+            risen, fallen = np.bitwise_count(slopes & down_to_last[rows]).sum(axis=2, dtype=int)
+            holds = top_cells + risen - fallen <= edits[rows]
+            ends = starts + step >= self.lengths[shorter[rows]]
+            close[rows[holds & ends]] = True
+            going = np.flatnonzero(holds & ~ends)
+            rows, slopes, top_cells = rows[going], slopes.take(going, axis=1), top_cells[going]
+        return close
+
+    def _windows(self, strings: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        """Rows of code points: zeros before a string's start, and anything after its end."""
+        windows = _sliding(self._points, width)[self._starts[strings] + starts]
+        if starts.min() < 0:
+            windows *= np.arange(width) >= -starts[:, None]
+        return windows

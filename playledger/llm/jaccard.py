@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.candidates import BLOCK_TEXTS, Comparer, Verifier, groups_of, shared_keys
+from playledger.llm.candidates import (
+    BLOCK_TEXTS,
+    TileComparer,
+    Verifier,
+    distinct_texts,
+    groups_of,
+    shared_keys,
+)
 from playledger.llm.columns import WORD_PATTERN, named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
 from playledger.llm.tasks import text_function
@@ -46,7 +53,7 @@ def _overlaps(probes: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray
 
 
 @dataclass(frozen=True)
-class ShingleComparer(Comparer):
+class ShingleComparer(TileComparer):
     """Compares texts by the Jaccard similarity of their shingles of ``width`` words."""
 
     width: int
@@ -180,8 +187,9 @@ def label_components(
     exact = exact_threshold(threshold)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch(texts.sparkSession) as scratch:
-        members = _candidate_members(texts.dropna(), width, exact, scratch)
-        linked = _Linker(width, exact).verify(members, texts.dropna(), scratch, block_texts)
+        members = scratch.materialize(_candidate_members(texts.dropna(), width, exact, scratch))
+        items = scratch.materialize(distinct_texts(members, texts.dropna(), scratch))
+        linked = _Linker(width, exact).verify(members, items, scratch, block_texts)
 
     # Each text was linked under its lowest id, which its exact copies now take on.
     rows = materialize(texts.select("doc_id", *also, text_digest().alias("digest")))

@@ -1,19 +1,30 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or nearly."""
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly.
+
+Exact repeats are found first, by digests. The remaining lines are joined on their segments, and
+only those that share one are fetched and compared. A line is known by a serial number throughout.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from playledger.llm import edit_distance
+from playledger.llm import segments
 from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
-from playledger.llm.columns import WORD_PATTERN, let, named, unused_name
-from playledger.llm.edit_distance import Tolerance
+from playledger.llm.columns import WORD_PATTERN, document_key, let, named, unused_name
+from playledger.llm.edit_distance import EditTests, Tolerance
+from playledger.llm.key_blocks import groups_by_shared_segments
+from playledger.llm.tasks import map_shards, map_text_slices, release_shuffles, shards
+from playledger.llm.words import Runs, as_list, bounds_of, counting_from, mix, run_starts
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch, materialize
 
@@ -21,51 +32,82 @@ MAX_EDITS = 2
 EDIT_PERCENT = 5
 MIN_CHARS = 20
 
-# The order of the corpus. The hash of the text tells apart rows that share an id.
-_PLACE = ("doc", "version", "line")
-_LAST_ID = 2**63 - 1
-_LINES_TO_CUT_BY = 32
+_TEXT = ["doc", "version"]
+_PLACE = (*_TEXT, "line")
+_CHARS_PER_KEY = 4
+_COMPARED_BYTES = 8 * 2**20
+_COMPARED_PAIRS = 2**19
+_SAMPLED_LINES = 64
+_SAMPLED_BYTES = 2**18
 
 
-def _document_key() -> list[Column]:
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [doc.alias("doc"), F.xxhash64(F.col("text").cast("string")).alias("version")]
+def _split(texts: pa.Array) -> tuple[pa.Array, Runs]:
+    """The lines of all texts, and each text's line numbers."""
+    lines = pc.split_pattern(texts, "\n")
+    counts = lines.value_lengths().to_numpy()
+    return lines.flatten(), Runs(counting_from(np.zeros_like(counts), counts), bounds_of(counts))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """The place and ``text`` of every line that is not blank."""
-    return (
-        documents.select(*_document_key(), F.split("text", "\n").alias("lines"))
-        .select("doc", "version", F.posexplode_outer("lines").alias("line", "text"))
-        .where(F.col("text").rlike(WORD_PATTERN))
-    )
+def _digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The place, 128-bit digest and length of every line; a blank one counts as empty."""
+    lines, numbers = _split(batch["text"])
+    digests = b"".join(map(xxh3_128_digest, as_list(lines.cast(pa.large_binary()))))
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    lengths = pc.if_else(pc.ascii_is_space(lines), 0, pc.utf8_length(lines)).cast(pa.int32())
+    places = [*batch.select(_TEXT).take(numbers.rows).columns, numbers.values.astype(np.int32)]
+    return pa.record_batch([*places, high, low, lengths], [*_PLACE, "high", "low", "chars"])
 
 
-def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The places of all lines but the first of each text. Only digests are shuffled."""
-    places = scratch.materialize(lines.select(*_PLACE, F.unhex(F.md5("text")).alias("digest")))
-    repeated = (
-        places.groupBy("digest")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-    )
-    copies = lookup(places, repeated.drop("copies"), "digest", spread_by="doc, line")
-    return copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+def _ledger(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each different row: its ``copies``, the ``serial`` of its first line, and ``repeats``.
+
+    Those are the numbers of its lines that equal an earlier one, and ``chars`` counts the others.
+    """
+    schema = "doc long, version long, line int, high long, low long, chars int"
+    with Scratch(scratch.spark) as brief:
+        lines = map_text_slices(texts, _digests, schema)
+        lines = brief.materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+        digest, place = ["high", "low"], F.struct(*_PLACE)
+        counts = lines.where("chars > 0").groupBy("high").count()
+        repeated = brief.materialize(counts.where("count > 1").select("high"))
+        copies = brief.materialize(lookup(lines, repeated, "high", "left_semi", "serial"))
+        firsts = brief.materialize(copies.groupBy(digest).agg(F.min(place).alias("first")))
+        repeats = lookup(copies, firsts, digest, spread_by="serial").where(place != F.col("first"))
+        repeats = repeats.selectExpr(*_TEXT, "line AS repeat", "-chars AS chars")
+        totals = lines.groupBy(_TEXT).agg(
+            *map(F.expr, ("min(serial) AS serial", "count_if(line = 0) AS copies")),
+            F.expr("sum(chars) AS chars"),
+        )
+        return scratch.materialize(
+            totals.unionByName(repeats, allowMissingColumns=True)
+            .groupBy(_TEXT)
+            .agg(
+                *map(F.expr, ("max(serial) AS serial", "max(copies) AS copies")),
+                *map(F.expr, ("sum(chars) AS chars", "collect_set(repeat) AS repeats")),
+            )
+        )
 
 
-def _segment_groups(texts: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
-    """Group texts by their segments; if they have a ``label``, within it and by its ``cuts``."""
-    edits, percent = tolerance
+def _line_keys(batch: pa.RecordBatch, tolerance: Tolerance, min_chars: int) -> segments.Keys:
+    """The segment keys of the lines that are long enough and no exact repeat, by serial number."""
+    lines, numbers = _split(batch["text"])
+    wanted = pc.utf8_length(lines).to_numpy() >= min_chars
+    wanted &= ~pc.ascii_is_space(lines).to_numpy(zero_copy_only=False)
+    offsets = np.repeat(numbers.bounds[:-1], batch["repeats"].value_lengths().to_numpy())
+    wanted[offsets + batch["repeats"].flatten().to_numpy()] = False
+    serials = (batch["serial"].to_numpy()[numbers.rows] + numbers.values)[wanted]
+    keys = segments.segment_keys(lines.filter(wanted), tolerance)
+    return keys._replace(rows=serials.take(keys.rows))
 
-    def make_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        if "label" not in batch.schema.names:
-            return edit_distance.segment_keys(batch["text"], edits, percent=percent)
-        uneven = [tuple(map(tuple, cuts)) for cuts in batch["cuts"].to_pylist()]
-        rows, keys, roles = edit_distance.segment_keys(batch["text"], edits, uneven, percent)
-        return rows, keys ^ batch["label"].to_numpy().view(np.uint64)[rows], roles
 
-    shared = scratch.materialize(shared_keys(texts, make_keys))
-    return groups_of(shared.withColumn("is_core", F.col("tag") == edit_distance.SEGMENT))
+def _fetch(texts: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``owner``, place, ``text`` and ``bytes`` of the lines that are in some group."""
+    owners = scratch.materialize(members.select("owner").distinct())
+    return (
+        texts.selectExpr(*_TEXT, "serial", r"posexplode_outer(split(text, '\n')) AS (line, text)")
+        .selectExpr("serial + line AS owner", *_PLACE, "text", "octet_length(text) AS bytes")
+        .join(broadcast_if_small(owners), "owner", "left_semi")
+    )
 
 
 @dataclass(frozen=True)
@@ -74,38 +116,33 @@ class _EarlierMatches(Verifier):
 
     tolerance: Tolerance
     columns = ("owner", *_PLACE)
-    regroupings = 2
-
-    def digest(self, texts: pa.Array) -> pa.Array:
-        pairs = edit_distance.pair_sketches(texts).to_numpy().view(np.uint8).reshape(-1, 8)
-        both = np.hstack([pairs, edit_distance.triple_sketches(texts)])
-        count, size = both.shape
-        return pa.Array.from_buffers(pa.binary(size), count, [None, pa.py_buffer(both)])
-
-    def _described(self, member) -> tuple:
-        """A line's place, its two sketches, the edits that it is allowed, and its text."""
-        sketches = int.from_bytes(member.digest[:8]), int.from_bytes(member.digest[8:])
-        allowed = self.tolerance.allowed(len(member.text))
-        return (member.doc, member.version, member.line), *sketches, allowed, member.text
-
-    def compare(self, probes: Sequence, targets: Sequence) -> Iterator[tuple[int, ...]]:
-        per_pair = edit_distance.SKETCH_BITS_PER_EDIT
-        per_triple = edit_distance.TRIPLE_BITS_PER_EDIT
-        earlier = sorted(map(self._described, targets))
-        for probe in probes:
-            own_place, own_pairs, own_triples, own_allowed, own_text = self._described(probe)
-            for place, pairs, triples, allowed, text in earlier:
-                if place >= own_place:
-                    break
-                edits = allowed if allowed > own_allowed else own_allowed
-                if (
-                    (pairs ^ own_pairs).bit_count() <= per_pair * edits
-                    and abs(len(text) - len(own_text)) <= edits
-                    and (triples ^ own_triples).bit_count() <= per_triple * edits
-                    and edit_distance.within_edits(own_text, text, edits)
-                ):
-                    yield probe.owner, *own_place
-                    break
+    regroupings = 1
+
+    def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(self._matches, shards(batches, "tile", _COMPARED_BYTES))
+
+    def _matches(self, members: pa.RecordBatch) -> pa.RecordBatch:
+        """Each probe tries the earlier targets of its tile, ever more at a time, until one fits."""
+        members = members.sort_by([(name, "ascending") for name in ("tile", *_PLACE, "is_target")])
+        tests = EditTests(members["text"])
+        is_probe, is_target = (
+            members[role].to_numpy(zero_copy_only=False) for role in ("is_probe", "is_target")
+        )
+        targets, ends = np.flatnonzero(is_target), bounds_of(is_target)[:-1]
+        cursors = np.maximum.accumulate(ends * run_starts(members["tile"].to_numpy()))
+        matched, step = np.zeros(members.num_rows, bool), 1
+        while len(waiting := np.flatnonzero(is_probe & ~matched & (cursors < ends))):
+            step = min(step, _COMPARED_PAIRS // len(waiting) + 1)
+            counts = np.minimum(ends[waiting] - cursors[waiting], step)
+            later = np.repeat(waiting, counts)
+            earlier = targets[counting_from(cursors[waiting], counts)]
+            edits = self.tolerance.allowed(np.maximum(tests.lengths[later], tests.lengths[earlier]))
+            likely = tests.may_be_within(later, earlier, edits)
+            close = likely[tests.within(later[likely], earlier[likely], edits[likely])]
+            matched[later[close]] = True
+            cursors[waiting] += counts
+            step *= 4
+        return members.select(self.columns).filter(matched).cast(self.schema)
 
     def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.materialize(findings.distinct())
@@ -114,42 +151,73 @@ class _EarlierMatches(Verifier):
         return members.join(broadcast_if_small(findings.select("owner")), "owner", "left_anti")
 
     def regroup(self, members: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-        """Cut the lines of a template anew, so that every segment has a share of what varies.
+        """Group the lines of a template by their rarest segments, which hold what varies.
 
-        Any cuts give the same result, so a few lines of each length are enough to choose them.
+        Any width that all lines have room for is sound, so a few lines are enough to choose it.
         """
-
-        @F.arrow_udf("array<int>")
-        def cuts_of(samples: pa.Array) -> pa.Array:
-            cuts = [
-                edit_distance.telling_cuts(lines, self.tolerance.reach(len(lines[0])))
-                for lines in samples.to_pylist()
-            ]
-            return pa.array(cuts, pa.list_(pa.int32()))
-
-        lines = members.join(items.selectExpr("owner", "text", "length(text) AS length"), "owner")
-        rank = F.expr("row_number() OVER (PARTITION BY label, length ORDER BY owner)")
-        most_edits = max(self.tolerance.edits, edit_distance.UNEVEN_EDITS)
-        longest = F.expr(f"length + least(size(cuts) - 2, {most_edits})")
-        cuts = scratch.materialize(
-            lines.withColumn("rank", rank)
-            .where(F.col("rank") <= _LINES_TO_CUT_BY)
-            .groupBy("label", "length")
-            .agg(cuts_of(F.collect_list("text")).alias("cuts"))
-            .withColumn("length", F.explode(F.sequence("length", longest)))
-            .groupBy("label", "length")
-            .agg(F.collect_list("cuts").alias("cuts"))
+        edits, percent = self.tolerance
+        needed = f"greatest({edits}, length(text) * {percent}L DIV {100 - percent}) + 1"
+        lines = members.join(items.select("owner", "text", "bytes"), "owner")
+        lines = scratch.materialize(lines.repartitionByRange("label", "owner"))
+        gap = f"greatest(count(*) DIV {_SAMPLED_LINES}, sum(bytes) DIV {_SAMPLED_BYTES})"
+        crowds = lines.groupBy("label").agg(
+            F.expr(f"min(length(text) DIV ({needed})) AS widest"),
+            F.expr(f"{gap} AS gap"),
+            F.expr("min(owner) AS first"),
         )
-        lines = lookup(lines, cuts, ["label", "length"], spread_by="owner")
-        return _segment_groups(lines.select("label", "cuts", "text"), self.tolerance, scratch)
-
-
-def _near_repeats(
-    lines: DataFrame, tolerance: Tolerance, block_texts: int, scratch: Scratch
+        sample = lookup(lines, scratch.materialize(crowds), "label", spread_by="owner")
+        sample = sample.where("owner = first OR pmod(xxhash64(owner), gap + 1) = 0")
+        widths = map_shards(sample, "label", self._widths, "label long, width long")
+        lines = lookup(lines, scratch.materialize(widths), "label", spread_by="owner")
+        shared = shared_keys(lines.sortWithinPartitions("label"), self._rare_keys)
+        return groups_of(scratch.materialize(shared).withColumn("is_core", F.col("tag") == 1))
+
+    def _widths(self, samples: pa.RecordBatch) -> pa.RecordBatch:
+        starts, crowds = zip(*_crowds(samples))
+        widths = [
+            segments.telling_width(crowd["text"], self.tolerance, crowd["widest"][0].as_py())
+            for crowd in crowds
+        ]
+        return pa.record_batch({"label": samples["label"].take(list(starts)), "width": widths})
+
+    def _rare_keys(self, lines: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        found, salts = [], mix(lines["label"].to_numpy().view(np.uint64))
+        for start, crowd in _crowds(lines):
+            width = crowd["width"][0].as_py()
+            keys = segments.rare_segment_keys(crowd["text"], self.tolerance, width)
+            found.append((keys.rows + start, keys.hashes ^ salts[start], keys.is_segment))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _crowds(lines: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The first row and all rows of each run with one ``label``."""
+    starts = np.flatnonzero(run_starts(lines["label"].to_numpy())).tolist()
+    return ((start, lines[start:end]) for start, end in pairwise([*starts, lines.num_rows]))
+
+
+def _removals(
+    documents: DataFrame, tolerance: Tolerance, min_chars: int, block_texts: int, scratch: Scratch
 ) -> DataFrame:
-    """The first place of each text that a different, earlier line is close to."""
-    members = _segment_groups(lines.select("text"), tolerance, scratch)
-    return _EarlierMatches(tolerance).verify(members, lines, scratch, block_texts).select(*_PLACE)
+    """For each text that loses any, the numbers of those ``lines`` and how many are ``n_near``."""
+    texts = documents.select(*document_key(), F.col("text").cast("string")).dropna()
+    ledger = _ledger(texts, scratch)
+    release_shuffles(scratch.spark)
+    chars, copies = ledger.selectExpr("nvl(sum(chars), 0)", "nvl(max(copies), 0)").first()
+    texts = texts.join(broadcast_if_small(ledger.select(*_TEXT, "serial", "repeats")), _TEXT)
+    if copies > 1:
+        texts = scratch.materialize(texts.dropDuplicates(["serial"]))
+
+    keys = partial(_line_keys, tolerance=tolerance, min_chars=min_chars)
+    members = groups_by_shared_segments(texts.drop(*_TEXT), keys, chars // _CHARS_PER_KEY, scratch)
+    members = scratch.materialize(members)
+    items = scratch.materialize(_fetch(texts, members, scratch))
+    near = _EarlierMatches(tolerance).verify(members, items, scratch, block_texts)
+    return (
+        near.selectExpr(*_TEXT, "array(int(line)) AS lines", "1 AS n_near")
+        .union(ledger.where("size(repeats) > 0").selectExpr(*_TEXT, "repeats", "0"))
+        .groupBy(_TEXT)
+        .agg(F.expr("flatten(collect_list(lines)) AS lines"), F.expr("sum(n_near) AS n_near"))
+    )
 
 
 def _rewritten(
@@ -160,18 +228,10 @@ def _rewritten(
         raise ValueError("min_chars must be more than twice max_edits, which cannot be negative")
     if tolerance.percent not in range(26):
         raise ValueError("edit_percent must be a whole number from 0 to 25")
-    lines = _lines(documents)
     with Scratch(documents.sparkSession) as scratch:
-        long_lines = lines.where(F.length("text") >= min_chars)
-        near = _near_repeats(long_lines, tolerance, block_texts, scratch)
-        removals = materialize(
-            near.withColumn("is_near", F.lit(True))
-            .union(_exact_repeats(lines, scratch).withColumn("is_near", F.lit(False)))
-            .groupBy("doc", "version")
-            .agg(F.expr("collect_set(line) AS lines"), F.expr("count_if(is_near) AS n_near"))
-            .select(F.struct("*").alias(name))
-        )
-    removal, (doc, version) = named(name), _document_key()
+        removals = _removals(documents, tolerance, min_chars, block_texts, scratch)
+        removals = materialize(removals.select(F.struct("*").alias(name)))
+    removal, (doc, version) = named(name), document_key()
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["lines"])

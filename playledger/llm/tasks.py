@@ -109,7 +109,7 @@ def map_text_slices(
     return map_partitions(rows, lambda batches: map(function, sliced(batches)), schema)
 
 
-def _shards(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+def shards(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by ``key`` into batches of about ``size`` bytes."""
     waiting, held, last = [], 0, None
     for batch in batches:
@@ -139,5 +139,10 @@ def map_shards(
     """
     ordered = rows.repartition(key).sortWithinPartitions(key)
     return map_partitions(
-        ordered, lambda batches: map(function, _shards(batches, key, shard_bytes)), schema
+        ordered, lambda batches: map(function, shards(batches, key, shard_bytes)), schema
     )
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles, which Spark only does when its JVM collects garbage."""
+    spark._jvm.System.gc()

@@ -6,18 +6,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playledger.llm import edit_distance, line_dedup, queries
+from playledger.llm import key_blocks, line_dedup, queries, segments
+from playledger.llm.edit_distance import EditTests, Tolerance
 from tests import compare
 from tests.llm import corpus
 
 
 def levenshtein(left, right):
-    row = list(range(len(right) + 1))
-    for number, a in enumerate(left, 1):
-        above, row = row, [number]
-        for place, b in enumerate(right):
-            row.append(min(above[place] + (a != b), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+    """The whole table, a row at a time."""
+    points, steps = np.array(list(map(ord, right))), np.arange(len(right) + 1)
+    row = steps
+    for number, character in enumerate(left, 1):
+        cells = np.minimum(row[:-1] + (points != ord(character)), row[1:] + 1)
+        row = np.minimum.accumulate(np.append(number, cells) - steps) + steps
+    return int(row[-1])
 
 
 def edited(text, edits, chance):
@@ -28,10 +30,36 @@ def edited(text, edits, chance):
     return text
 
 
-@settings(max_examples=2000, deadline=None, database=None)
-@given(st.text("abé", max_size=10), st.text("abé", max_size=10), st.integers(0, 5))
-def test_the_banded_verifier_agrees_with_the_full_table(left, right, edits):
-    assert edit_distance.within_edits(left, right, edits) == (levenshtein(left, right) <= edits)
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("ab\0é", min_size=1, max_size=12), min_size=2, max_size=5))
+def test_the_banded_verifier_agrees_with_the_full_table(strings):
+    left, right, edits = np.indices((len(strings), len(strings), 9)).reshape(3, -1)
+    distances = np.array([[levenshtein(a, b) for b in strings] for a in strings])
+    found = EditTests(pa.array(strings)).within(left, right, edits)
+    assert (found == (distances[left, right] <= edits)).all()
+
+
+@pytest.mark.parametrize("length", [70, 700, 3000, 9000])
+def test_bands_of_any_width_decide_at_the_exact_distance(length):
+    chance = random.Random(length)
+    text = "".join(chance.choices("abc", k=length))
+    others = [edited(text, length // share, chance) for share in (9, 20, 60)]
+    tests, numbers = EditTests(pa.array([text, *others])), np.arange(1, 4)
+    distances = np.array([levenshtein(text, other) for other in others])
+    assert tests.within(numbers, 0 * numbers, distances).all()
+    assert not tests.within(numbers, 0 * numbers, distances - 1).any()
+
+
+def assert_passes_all_filters(text, other, tolerance, edits):
+    pair = pa.array([text, other])
+    one, two = (segments.segment_keys(pair[n : n + 1], tolerance) for n in range(2))
+    indexed = {*one.hashes[one.is_segment], *two.hashes[two.is_segment]}
+    assert indexed & set(one.hashes) & set(two.hashes)
+    width = min(len(line) // (tolerance.reach(len(line)) + 1) for line in (text, other))
+    rows, hashes, is_segment = segments.rare_segment_keys(pair, tolerance, width)
+    assert all(set(hashes[(rows == n) & is_segment]) & set(hashes[rows != n]) for n in range(2))
+    tests, asked = EditTests(pair), np.array([[0], [1], [edits]])
+    assert len(tests.may_be_within(*asked)) and tests.within(*asked)
 
 
 @pytest.mark.parametrize("edits", range(5))
@@ -39,20 +67,12 @@ def test_no_filter_loses_a_close_pair(edits):
     chance = random.Random(edits)
     for _ in range(1000):
         text = "".join(chance.choices("abcdefghijklmnop", k=chance.randrange(15, 60)))
-        pair = pa.array(sorted([text, edited(text, edits, chance)], key=len))
-        length = len(pair[0].as_py())
-        any_cuts = (0, *sorted(chance.choices(range(length + 1), k=edits)), length)
-        for uneven in ((), (any_cuts,)):
-            rows, keys, roles = edit_distance.segment_keys(pair, edits, [uneven, uneven])
-            assert set(keys[(rows == 0) & (roles == edit_distance.SEGMENT)]) & set(keys[rows == 1])
-        left, right = edit_distance.pair_sketches(pair).to_pylist()
-        assert (left ^ right).bit_count() <= edit_distance.SKETCH_BITS_PER_EDIT * edits
-        assert edit_distance.within_edits(*pair.to_pylist(), edits)
+        assert_passes_all_filters(text, edited(text, edits, chance), Tolerance(edits), edits)
 
 
 @pytest.mark.parametrize("edits, percent", [(2, 5), (0, 5), (8, 3), (2, 25)])
 def test_no_filter_loses_a_pair_at_the_edge_of_a_growing_tolerance(edits, percent):
-    chance, tolerance = random.Random(percent), edit_distance.Tolerance(edits, percent)
+    chance, tolerance = random.Random(percent), Tolerance(edits, percent)
     for _ in range(300):
         length = chance.randrange(20, chance.choice([90, 300, 2000]))
         text = other = "".join(chance.choices("abcdefghijklmnop", k=length))
@@ -63,17 +83,7 @@ def test_no_filter_loses_a_pair_at_the_edge_of_a_growing_tolerance(edits, percen
             place, (new, gone) = (2 * part + 1) * length // (2 * count + 2), chance.choice(kinds)
             other = other[:place] + new + other[place + gone :]
         assert count <= tolerance.allowed(max(length, len(other)))
-        pair = pa.array([text, other])
-        for uneven in (None, [()]):
-            (_, keys, roles), (_, others, other_roles) = (
-                edit_distance.segment_keys(one, edits, uneven, percent)
-                for one in (pair[:1], pair[1:])
-            )
-            segments = np.r_[keys, others][np.r_[roles, other_roles] == edit_distance.SEGMENT]
-            assert set(segments) & set(keys) & set(others)
-        left, right = map(int.from_bytes, edit_distance.triple_sketches(pair))
-        assert (left ^ right).bit_count() <= edit_distance.TRIPLE_BITS_PER_EDIT * count
-        assert edit_distance.within_edits(text, other, count)
+        assert_passes_all_filters(text, other, tolerance, count)
 
 
 def test_long_lines_are_repeats_up_to_a_twentieth_of_their_length(spark):
@@ -107,20 +117,56 @@ def test_a_crowd_of_long_templated_lines_is_settled_exactly(spark):
     assert row.text.split("\n") == expected
 
 
-def test_the_cuts_of_a_template_fall_inside_what_varies():
-    lines = [
-        f"Order {random.Random(n).randrange(10**9):09} has been sent to you" for n in range(32)
-    ]
-    first, second, third, last = edit_distance.telling_cuts(lines, edits=2)
-    assert (first, last) == (0, len(lines[0])) and 8 <= second <= 10 < third <= 13
+@pytest.mark.parametrize("opening, varying", [(30, 12), (240, 60), (900, 300)])
+def test_the_rarest_segments_leave_few_pairs_of_a_templated_crowd(opening, varying):
+    chance, tolerance, count = random.Random(0), Tolerance(2, 5), 1000
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    template = (corpus.PROSE * 3)[:opening]
+    lines = pa.array([template + "".join(chance.choices(letters, k=varying)) for _ in range(count)])
+    width = segments.telling_width(lines[:64], tolerance, widest=13)
+    _, hashes, is_segment = segments.rare_segment_keys(lines, tolerance, width)
+    _, _, key_of, holders = np.unique_all(hashes)
+    assert (holders[key_of[is_segment]] - 1).sum() < count * count / 100
+
+
+def test_a_key_with_half_of_all_entries_is_spread_over_tasks_and_still_meets():
+    chance = np.random.default_rng(0)
+    hashes = chance.integers(0, 2**64, 200_000, np.uint64)
+    hashes[::2] = hashes[-1]
+    hashes[1] = hashes[-3]
+    owners = np.cumsum(chance.choice([1, 300, 2**40], len(hashes)))
+    # The last part has the frequent key just once, and does not know that it is frequent.
+    parts = np.split(np.arange(len(hashes)), [*range(10_000, 200_000, 10_000), 199_999])
+    packed = (key_blocks.pack(segments.Keys(owners[p], hashes[p], p > 0), 16) for p in parts)
+    blocks = pa.concat_batches([block for part in packed for block in part])
+    routes = list(zip(blocks["bucket"].to_pylist(), blocks["salt"].to_pylist()))
+    tasks = [blocks.filter([route == own for route in routes]) for own in set(routes)]
+    assert max(task["marks"].nbytes for task in tasks) < blocks["marks"].nbytes / 20
+
+    found = [row for task in tasks for rows in key_blocks.match([task]) for row in rows.to_pylist()]
+    frequent = {(row["key"], row["owner"]) for row in found if row["is_frequent"]}
+    assert frequent == {(min(frequent)[0], owner) for owner in owners[hashes == hashes[0]]}
+    assert {"key": owners[1], "owner": owners[-3], "is_frequent": False} in found
+
+
+def test_an_overflowing_bucket_sheds_its_frequent_keys_and_loses_no_owner():
+    hashes = np.array([7, 8, 9], np.uint64)
+    parts = [segments.Keys(np.full(3, n), hashes + [0, 2 * n, 0], hashes < 9) for n in range(300)]
+    parts = [part._replace(hashes=part.hashes.astype(np.uint64)) for part in parts]
+    blocks = [block for part in parts for block in key_blocks.pack(part, 1)]
+    found = list(key_blocks.match(blocks, bucket_keys=50))
+    assert max(rows.num_rows for rows in found) < 150
+    owners = {row["owner"] for rows in found for row in rows.to_pylist() if row["key"] == 7}
+    assert owners == set(range(300))
 
 
 def brute_force(texts, edits, min_chars):
     def close(line, other):
         sizes = sorted((len(line), len(other)))
-        in_reach = sizes[0] >= min_chars and sizes[1] - sizes[0] <= edits
-        alike = len(set(line) ^ set(other)) <= 2 * edits
-        return in_reach and alike and levenshtein(line, other) <= edits
+        allowed = max(edits, sizes[1] // 20)
+        in_reach = sizes[0] >= min_chars and sizes[1] - sizes[0] <= allowed
+        alike = len(set(line) ^ set(other)) <= 2 * allowed
+        return in_reach and alike and levenshtein(line, other) <= allowed
 
     seen, results = set(), []
     for number, text in enumerate(texts):
@@ -154,6 +200,18 @@ def test_removals_equal_brute_force(request, session, edits, block_texts):
     assert sorted(rows) == brute_force(texts, edits, 12)
 
 
+def test_lines_of_all_lengths_around_the_threshold_equal_brute_force(spark):
+    chance, lines = random.Random(5), []
+    for length in np.geomspace(20, 2000, 24).astype(int):
+        base = " ".join(corpus.words(500, int(length), stock=30))[:length]
+        lines += [edited(base, chance.randrange(length // 11 + 2), chance) for _ in range(5)]
+    chance.shuffle(lines)
+    texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
+    found = line_dedup.remove_repeated_lines(corpus.documents(spark, texts))
+    rows = compare.rows_of(found.select("doc_id", "n_exact_removed", "n_near_removed", "text"))
+    assert sorted(rows) == brute_force(texts, 2, 20)
+
+
 def test_the_query_leaves_no_line_twice_and_accounts_for_all(spark, generated):
     found = corpus.by_id(queries.deduplicated_lines(spark, str(generated)))
     kept = [line for row in found.values() for line in row["text"].split("\n") if line.strip()]
