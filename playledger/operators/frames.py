@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 
 # Below this much input per core, a scan may have too few row groups to keep every core busy.
 _SMALL_BYTES_PER_CORE = 64 * 2**20
@@ -35,3 +35,21 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return fetched
+
+
+class Tally:
+    """Aggregates of rows, taken while a job writes them, so that nothing has to be read back."""
+
+    def __init__(self, *aggregates: Column):
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written exactly once."""
+        self._of_no_rows = rows.limit(0).select(*self._aggregates)
+        return rows.observe(self._observation, *self._aggregates)
+
+    def result(self) -> Row:
+        # Spark drops the observer together with a plan that it finds to be empty.
+        if not self._observation._jo.getRow().length():
+            return self._of_no_rows.first()
+        return Row(**self._observation.get)

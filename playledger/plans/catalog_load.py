@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import utc_date
 from playledger.operators import catalog
 from playledger.operators.deletes import delete_outcomes, tables_after_delete
-from playledger.operators.frames import union_all
+from playledger.operators.frames import Tally, union_all
 from playledger.operators.numbering import continue_ids, even_cuts
 from playledger.schema import TABLES
 from playledger.sources.responses import parse_app_details, parse_review_summaries
@@ -50,8 +50,9 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Additions:
-    """The apps with their ``game_id``, and the rows that they add to each catalog table."""
+    """The ``count`` apps with their ``game_id``, and the rows they add to each catalog table."""
 
+    count: int
     apps: DataFrame
     rows: dict[str, DataFrame]
 
@@ -73,13 +74,14 @@ def catalog_additions(star: Star, apps: DataFrame, scratch: Scratch) -> Addition
     names = catalog.missing_members(
         dimensions, catalog.offered_names(apps), ["appid", "position"], cuts
     )
-    numbered = {"apps": _with_game_ids(apps, star.games, cuts), "names": names}
+    tally = Tally(F.expr("count(*) AS apps"))
+    numbered = {"apps": tally.watch(_with_game_ids(apps, star.games, cuts)), "names": names}
     apps, names = scratch.materialize_all(numbered).values()
     rows = {name: catalog.member_rows(names, TABLES[name]) for name in dimensions}
     extended = star.replace(**{name: star[name].union(new) for name, new in rows.items()})
     rows["games"] = catalog.game_rows(extended, apps)
     rows["game_genres"] = catalog.build_genre_bridge(extended, apps)
-    return Additions(apps, rows)
+    return Additions(tally.result().apps, apps, rows)
 
 
 def _plan_load(
@@ -106,8 +108,7 @@ def ingest_catalog(
     with Scratch(store.spark) as scratch:
         scores = None if reviews is None else parse_review_summaries(reviews)
         additions = _plan_load(store, parse_app_details(details), scores, scratch)
-        requested = details.selectExpr("count(DISTINCT appid)")
-        apps, inserted = requested.select("*", additions.apps.groupBy().count().scalar()).first()
+        (apps,), inserted = details.selectExpr("count(DISTINCT appid)").first(), additions.count
         if inserted:
             store.commit({name: Append(rows) for name, rows in additions.rows.items()})
     log.info("catalog load: %d apps inserted, %d skipped", inserted, apps - inserted)

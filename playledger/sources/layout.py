@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playledger.operators.calendars import Calendar, sales_of_days
-from playledger.sources.store import BY_SALE_MONTH, Replace, TableStore
+from playledger.sources.store import BY_MONTH_AND_MARKET, BY_SALE_MONTH, Replace, TableStore
 
 
-def write_sales_layout(store: TableStore, sales: DataFrame) -> None:
+def write_sales_layout(store: TableStore, sales: DataFrame, by_market: bool = False) -> None:
     """Replace the stored fact by ``sales``, in a folder per month and sorted inside it.
 
-    A date range then opens only its months' folders, and Parquet's row-group statistics skip most
-    of each file in a lookup by game, then platform and country.
+    A date range then opens only its months' folders, and Parquet's page statistics skip most of
+    each file in a lookup by game. ``by_market`` adds a second copy that does the same for lookups
+    by platform or country. It doubles the space, and every later load keeps it up to date.
     """
-    store.commit({"game_sales": Replace(sales, BY_SALE_MONTH)})
+    layout = BY_MONTH_AND_MARKET if by_market else BY_SALE_MONTH
+    store.commit({"game_sales": Replace(sales, layout)})
 
 
 def sales_between(store: TableStore, start: date, end: date) -> DataFrame:

@@ -1,27 +1,34 @@
 """Show the stored warehouse to SQL users as tables and views of Spark's catalog.
 
 The names last as long as the catalog does, so across programs if the session has a metastore.
+
+Beside ``game_sales``, two views show the fact with a column ``sale_month``. If the fact is laid out
+by month, they rest on partitioned tables, and a condition on that column opens no other month.
+``sales_by_game`` is sorted for lookups by game, and ``sales_by_market`` by platform and country.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
+from itertools import batched
 from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from playledger.functions.arithmetic import MONEY
-from playledger.schema import WAREHOUSE, Field, Table
+from playledger.schema import GAME_SALES, WAREHOUSE, Field, Table
 from playledger.star import Star
 
 # A catalog keeps a view as text. These are the views of ``operators.business``, with their plans.
 VIEW_DEFINITIONS = {
     "vw_executive_summary": """
-        SELECT trunc(sale_date, 'month') AS month, platforms.name AS platform,
+        SELECT sale_month AS month, platforms.name AS platform,
             countries.name AS country, game_title, publisher, is_indie, positive_review_pct,
             units_sold, revenue_usd
-        FROM {db}.game_sales
+        FROM {db}.sales_by_game
         JOIN (
             SELECT game_id, title AS game_title, name AS publisher, is_indie, positive_review_pct
             FROM {db}.games JOIN {db}.publishers USING (publisher_id)
@@ -50,6 +57,15 @@ VIEW_DEFINITIONS = {
         GROUP BY name""",
 }
 
+_PARTITIONS_PER_STATEMENT = 500
+
+
+class FactParts(NamedTuple):
+    """For each view of the fact, the ``sale_month=<date>`` folders behind it, if there are any."""
+
+    sales_by_game: Sequence[str] = ()
+    sales_by_market: Sequence[str] = ()
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -83,10 +99,56 @@ def _one_location(folders: Sequence[str]) -> str:
     return f"{shared}/{{{','.join(folder[len(shared) + 1 :] for folder in escaped)}}}"
 
 
+def _partitioned_fact(spark: SparkSession, name: str, home: str, months: Sequence[str]) -> None:
+    """Create a table with a partition for each folder. A month has one from each load."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({GAME_SALES.ddl}) USING parquet "
+        f"PARTITIONED BY (sale_month date, part int) LOCATION {_quoted(home)}"
+    )
+    partitions = (
+        f"PARTITION (sale_month = '{folder.rpartition('=')[2]}', part = {number}) "
+        f"LOCATION {_quoted(folder)}"
+        for number, folder in enumerate(months)
+    )
+    for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(some)}")
+
+
+def _name_fact(spark: SparkSession, database: str, view: str, home: str, months: Sequence) -> None:
+    """Move a view of the fact to its new folders in one step.
+
+    Partitions cannot be exchanged all at once, so each state gets a table of its own. That of the
+    state before stays, for the queries that have already resolved the view.
+    """
+    source, rows = GAME_SALES.name, "*, trunc(sale_date, 'month') AS sale_month"
+    if months:
+        source = f"{view}_parts_{sha256(repr(months).encode()).hexdigest()[:16]}"
+        rows = f"{', '.join(GAME_SALES.columns)}, sale_month"
+    before = None
+    if spark.catalog.tableExists(f"{database}.{view}"):
+        before = spark.sql(f"SHOW TBLPROPERTIES {database}.{view} ('source')").first().value
+    if source == before:
+        return
+    if months:
+        _partitioned_fact(spark, f"{database}.{source}", home, months)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.{view} TBLPROPERTIES (source = '{source}') "
+        f"AS SELECT {rows} FROM {database}.{source}"
+    )
+    for table in spark.sql(f"SHOW TABLES IN {database} LIKE '{view}_parts_*'").collect():
+        is_own = re.fullmatch(f"{view}_parts_[0-9a-f]{{16}}", table.tableName)
+        if is_own and table.tableName not in (source, before):
+            spark.sql(f"DROP TABLE {database}.{table.tableName}")
+
+
 def name_warehouse(
-    spark: SparkSession, database: str, root: str, folders: Mapping[str, Sequence[str]]
+    spark: SparkSession,
+    database: str,
+    root: str,
+    folders: Mapping[str, Sequence[str]],
+    parts: FactParts = FactParts(),
 ) -> None:
-    """Point the eight tables of ``database`` at their ``folders``, and define the three views.
+    """Point the eight tables of ``database`` at their ``folders``, and define the views.
 
     Whatever is absent is created, and no data is copied. Other sessions that have already read a
     table see the change after ``REFRESH TABLE``.
@@ -102,6 +164,8 @@ def name_warehouse(
             spark.sql(f"ALTER TABLE {database}.{table.name} SET LOCATION {_quoted(location)}")
         else:
             spark.sql(table_definition(table, database, location))
+    for view, months in parts._asdict().items():
+        _name_fact(spark, database, view, home, months)
     for name, definition in VIEW_DEFINITIONS.items():
         query = definition.format(db=database, money=MONEY)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

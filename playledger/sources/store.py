@@ -8,9 +8,10 @@ that make up each table. Folders that a commit does not touch are listed again,
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,22 @@ from playledger.schema import GAME_SALES, GENERATIONS, TABLES, WAREHOUSE
 from playledger.session import run_concurrently
 from playledger.sources.editions import Editions
 from playledger.sources.files import Files
-from playledger.sources.sql_catalog import name_warehouse
+from playledger.sources.sql_catalog import FactParts, name_warehouse
 from playledger.sources.tables import small_table, table_location
 from playledger.star import Star
 
 _DATABASES_NOTE = "sql_databases"
+_TWIN = "_reordered"
+
+# Parquet skips pages by their least and greatest values, so short pages make lookups precise.
+PAGE_ROWS = 2000
+
+# Adds ``DataFrame.observe`` to rows just before they are written.
+Watch = Callable[[DataFrame], DataFrame]
+
+
+def _unwatched(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -33,23 +45,33 @@ class Layout:
     """One ``<column>=<value>`` folder per value of a SQL expression, sorted inside.
 
     The expression must never be null and must have few values, like a month. ``sort_by`` should
-    end in a unique column, so that a heavy value can be split between tasks.
+    end in a unique column, so that a heavy value can be split between tasks. With ``also_by``,
+    every folder gets a twin that holds the same rows in that order.
     """
 
     column: str
     expression: str
     sort_by: tuple[str, ...]
+    also_by: tuple[str, ...] = ()
+
+    def write(self, rows: DataFrame, location: str, watch: Watch = _unwatched) -> None:
+        def write_in_order(placed: DataFrame, order: list[str], target: str, watch: Watch) -> None:
+            # Choosing the ranges reads the rows an extra time, so they are watched only after it.
+            arranged = watch(placed.repartitionByRange(*order)).sortWithinPartitions(*order)
+            writer = arranged.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.partitionBy(self.column).parquet(target)
 
-    def write(self, rows: DataFrame, location: str) -> None:
-        order = [self.column, *self.sort_by]
         placed = rows.withColumn(self.column, F.expr(self.expression))
-        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-        arranged.write.partitionBy(self.column).parquet(location)
+        write_in_order(placed, [self.column, *self.sort_by], location, watch)
+        if self.also_by:
+            written = rows.sparkSession.read.schema(placed.schema).parquet(location)
+            write_in_order(written, [self.column, *self.also_by], location + _TWIN, _unwatched)
 
 
 BY_SALE_MONTH = Layout(
     "sale_month", "trunc(sale_date, 'month')", ("game_id", "platform_id", "country_id", "sale_id")
 )
+BY_MONTH_AND_MARKET = replace(BY_SALE_MONTH, also_by=("platform_id", "country_id", "sale_id"))
 
 
 @dataclass(frozen=True)
@@ -58,17 +80,20 @@ class Replace:
 
     rows: DataFrame
     layout: Layout | None = None
+    watch: Watch = _unwatched
 
 
 @dataclass(frozen=True)
 class Append:
     """Add ``rows`` in the table's layout, in place of the folders ``instead_of`` if any.
 
-    Columns that the table lacks are added to it, and are null in its earlier rows.
+    Columns that the table lacks are added to it, and are null in its earlier rows. ``retracting``
+    holds keys of stored rows that readers are to pass over until the whole table is rewritten.
     """
 
     rows: DataFrame
     instead_of: Collection[str] = ()
+    retracting: DataFrame | None = None
 
 
 Change = Replace | Append
@@ -81,6 +106,11 @@ class _StoredTable:
     layout: Layout | None = None
     # The folder that holds all of the table and nothing else, until the first append.
     whole_in: str | None = None
+    retracted_in: Sequence[str] = ()
+
+    @property
+    def is_by_month(self) -> bool:
+        return bool(self.layout) and self.layout.expression == BY_SALE_MONTH.expression
 
 
 class _Tables(dict[str, _StoredTable]):
@@ -113,9 +143,8 @@ class TableStore:
     def adopt(self, folder: str, names: Collection[str]) -> None:
         """Take tables from a folder of Parquet tables without copying or ever changing them."""
         source = Files(self.spark, str(folder)).root
-        for name in names:
-            self._tables[name] = _StoredTable(TABLES[name].ddl, [table_location(source, name)])
-        self.commit({})
+        given = {n: _StoredTable(TABLES[n].ddl, [table_location(source, n)]) for n in names}
+        self._publish(self._editions.begin(), self._tables | given, self.notes)
 
     def folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders)
@@ -177,13 +206,20 @@ class TableStore:
         paths |= set(map(posixpath.dirname, paths))
         return [folder for folder in folders if urlsplit(self.location(folder)).path in paths]
 
+    @property
+    def databases(self) -> list[str]:
+        """The databases of Spark's catalog in which the warehouse has names."""
+        return self.notes.get(_DATABASES_NOTE, [])
+
     def publish_as(self, database: str) -> None:
         """Give the warehouse tables and views lasting names in a database of Spark's catalog.
 
         Every later commit moves those names to its own state, whichever program makes it.
         """
+        if unfolded := [t.name for t in WAREHOUSE if self._tables[t.name].retracted_in]:
+            self.compact(*unfolded)
         self._name_tables(database)
-        self.commit({}, {_DATABASES_NOTE: sorted({*self.notes.get(_DATABASES_NOTE, ()), database})})
+        self.commit({}, {_DATABASES_NOTE: sorted({*self.databases, database})})
 
     def commit(self, changes: Mapping[str, Change], notes: Mapping | None = None) -> None:
         """Write all changes side by side, then publish them and the notes in one step."""
@@ -219,11 +255,19 @@ class TableStore:
         """Rewrite tables that many appends have scattered over many folders."""
         self.commit({name: Replace(self.read(name)) for name in names})
 
+    def vet(self, name: str, added: Callable[[], DataFrame], kept: Callable[[], DataFrame]) -> None:
+        """A subclass sees here what a commit adds to a table and keeps of it, and may refuse."""
+
     def _publish(self, edition: str, tables: Mapping[str, _StoredTable], notes: dict) -> None:
+        for name, table in tables.items():
+            old = set(self.folders(name) if name in self._tables else ())
+            if added := [folder for folder in table.folders if folder not in old]:
+                kept = [folder for folder in table.folders if folder in old]
+                self.vet(name, *(partial(self._read, table, part) for part in (added, kept)))
         entries = {name: asdict(table) for name, table in tables.items()}
         self._editions.seal(edition, {"tables": entries, "notes": notes})
         self._tables, self.notes = _Tables(tables), notes
-        for database in notes.get(_DATABASES_NOTE, ()):
+        for database in self.databases:
             self._name_tables(database)
 
     def _name_tables(self, database: str) -> None:
@@ -232,18 +276,22 @@ class TableStore:
             return [whole] if whole else list(map(self.location, self.folders(name)))
 
         folders = {table.name: locations(table.name) for table in WAREHOUSE}
-        name_warehouse(self.spark, database, self.root, folders)
+        fact, parts = self._tables[GAME_SALES.name], FactParts()
+        if fact.is_by_month:
+            months = list(map(self.location, fact.folders))
+            twins = [f"{table}{_TWIN}/{month}" for table, month in map(posixpath.split, months)]
+            parts = FactParts(months, twins if fact.layout.also_by else months)
+        name_warehouse(self.spark, database, self.root, folders, parts)
 
     def _star(self, tables: Mapping[str, _StoredTable]) -> Star:
         def sales_of_months(months: Collection[date]) -> DataFrame:
             return self._read_parts(fact, months).select(GAME_SALES.columns)
 
         fact = tables.get(GAME_SALES.name)
-        by_month = fact and fact.layout and fact.layout.expression == BY_SALE_MONTH.expression
         return Star(
             self.spark,
             lambda name: self._read(tables[name]).select(TABLES[name].columns),
-            sales_of_months if by_month else None,
+            sales_of_months if fact and fact.is_by_month else None,
         )
 
     def _read_parts(self, table: _StoredTable, values: Collection) -> DataFrame:
@@ -252,36 +300,50 @@ class TableStore:
         # The folders of one table lie in several editions, which Spark must not take for a mistake.
         reader = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
         rows = reader.schema(table.ddl).parquet(*map(self.location, table.folders))
-        return rows.where(F.col(table.layout.column).isin(list(values))).drop(table.layout.column)
+        parts = rows.where(F.col(table.layout.column).isin(list(values)))
+        return self._unretracted(parts.drop(table.layout.column), table)
 
     def _read(self, table: _StoredTable, folders: Collection[str] | None = None) -> DataFrame:
         chosen = table.folders if folders is None else folders
         if not chosen:
             return small_table(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*map(self.location, chosen))
+        rows = self.spark.read.schema(table.ddl).parquet(*map(self.location, chosen))
+        return self._unretracted(rows, table)
+
+    def _unretracted(self, rows: DataFrame, table: _StoredTable) -> DataFrame:
+        if not table.retracted_in:
+            return rows
+        keys = self.spark.read.parquet(*map(self.location, table.retracted_in))
+        return rows.join(keys, [rows[name] == keys[name] for name in keys.columns], "left_anti")
 
     def _write(self, name: str, change: Change, edition: str) -> _StoredTable:
         folder = f"{edition}/{name}"
         if isinstance(change, Replace):
             before = self._tables.get(name)
-            return self._write_rows(
-                change.rows, folder, change.layout or (before and before.layout)
-            )
+            layout = change.layout or (before and before.layout)
+            return self._write_rows(change.rows, folder, layout, change.watch)
         before, dropped = self._tables[name], set(change.instead_of)
         stored = StructType.fromDDL(before.ddl)
         added = [field for field in change.rows.schema if field.name not in stored.names]
         rows = change.rows.to(StructType(stored.fields + added))
         new = self._write_rows(rows, folder, before.layout)
         kept = [folder for folder in before.folders if folder not in dropped]
-        return _StoredTable(new.ddl, kept + new.folders, new.layout) if kept else new
+        if not kept:
+            return new
+        retracted = list(before.retracted_in)
+        if change.retracting is not None:
+            if self.databases:
+                raise ValueError("SQL names show whole folders, so no row can be retracted")
+            retracted += self._write_rows(change.retracting, f"{folder}_retracted").folders
+        return _StoredTable(new.ddl, kept + new.folders, new.layout, retracted_in=retracted)
 
     def _write_rows(
-        self, rows: DataFrame, folder: str, layout: Layout | None = None
+        self, rows: DataFrame, folder: str, layout: Layout | None = None, watch: Watch = _unwatched
     ) -> _StoredTable:
         ddl = ", ".join(f"`{c.replace('`', '``')}` {sql_type}" for c, sql_type in rows.dtypes)
         if layout is None:
-            rows.write.parquet(self.location(folder))
+            watch(rows).write.parquet(self.location(folder))
             return _StoredTable(ddl, [folder], whole_in=folder)
-        layout.write(rows, self.location(folder))
+        layout.write(rows, self.location(folder), watch)
         parts = [f"{folder}/{part}" for part in self._editions.files.list(folder) if "=" in part]
         return _StoredTable(ddl, parts, layout, whole_in=folder)

@@ -18,6 +18,8 @@ from playledger.streaming.sales import LINES, declare_lines, line_changes, unsee
 
 FACT = GAME_SALES.name
 _FACT_DDL = f"{GAME_SALES.ddl}, month date, reported_at timestamp, superseded_lines bigint"
+# Every restatement raises the count, so these tell apart all rows that a cell ever has.
+_REVISION = ["sale_id", "superseded_lines"]
 
 
 def _latest_per_cell(rows: DataFrame) -> DataFrame:
@@ -37,8 +39,12 @@ def stream_corrections(
 
     Lines are ordered by ``reported_at``, then id, so an older one that arrives late only adds to
     the cell's ``superseded_lines``. A row's ``sale_id`` is its line's id. The stream must start on
-    an empty fact. Cells are replaced in place, so reports read the fact as they always do; a batch
-    rewrites only the folders that hold a cell which it restates.
+    an empty fact.
+
+    A batch appends the cells that it restates and, in the same commit, retracts their earlier rows,
+    so it writes in proportion to its own size and no report sees a cell twice. The periodic merge
+    drops the retracted rows. SQL names cannot hide rows, so where the warehouse has any, a batch
+    rewrites the folders that hold its cells instead.
     """
     store.declare(FACT, _FACT_DDL, BY_SALE_MONTH)
     if "superseded_lines" not in store.read(FACT).columns:
@@ -55,10 +61,14 @@ def stream_corrections(
         )
         restated = scratch.materialize(_latest_per_cell(lines))
         cells = broadcast_if_small(restated.select(CELL))
-        folders = store.folders_holding(FACT, cells, placed_like=restated)
-        stored = store.read(FACT, folders)
-        current = _latest_per_cell(restated.unionByName(stored.join(cells, CELL, "left_semi")))
-        rows = current.unionByName(stored.join(cells, CELL, "left_anti"))
-        return {**line_changes(screened), FACT: Append(rows, instead_of=folders)}
+        earlier = store.read_for(FACT, restated).join(cells, CELL, "left_semi")
+        earlier = scratch.materialize(earlier)
+        current = _latest_per_cell(restated.unionByName(earlier))
+        change = Append(current, retracting=earlier.select(_REVISION))
+        if store.databases:
+            folders = store.folders_holding(FACT, cells, placed_like=restated)
+            others = store.read(FACT, folders).join(cells, CELL, "left_anti")
+            change = Append(current.unionByName(others), instead_of=folders)
+        return {**line_changes(screened), FACT: change}
 
-    return start_stream("corrections", feed, store, restate, interval)
+    return start_stream("corrections", feed, store, restate, interval, {FACT: lambda rows: rows})

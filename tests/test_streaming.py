@@ -160,6 +160,34 @@ def test_corrections_keep_one_row_per_cell_in_any_order(run_in_steps, store, tmp
         corrections.stream_corrections(store, stream_table(store.spark, folder, "sales_feed"))
 
 
+def test_corrections_write_in_proportion_to_their_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 6)
+    folder = write_tables(tmp_path / "given", {**AWKWARD, "game_sales": []})
+    store = TableStore(spark, tmp_path / "store")
+    store.adopt(folder, [table.name for table in WAREHOUSE])
+
+    def restate(batches):
+        """Each batch restates two cells of the one before, and adds two."""
+        for batch in batches:
+            sale = (1, 1, "2024-01-05", batch, "1")
+            rows = [(9 * batch + n, batch, 1 + 2 * batch + n, *sale) for n in range(4)]
+            write_file(tmp_path / "sales_feed.parquet" / f"{batch}.parquet", "sales_feed", rows)
+            feed = stream_table(spark, str(tmp_path), "sales_feed")
+            corrections.stream_corrections(store, feed).awaitTermination()
+        return [(1 + game, min(game // 2, batches[-1])) for game in range(2 * batches[-1] + 4)]
+
+    expected = restate(range(8))
+    written = [spark.read.parquet(store.location(f)).count() for f in store.folders("game_sales")]
+    assert written == [14, 4, 4]
+    sales = TableStore(spark, store.root).star().game_sales
+    assert sorted(sales.select("game_id", "units_sold").collect()) == expected
+
+    store.publish_as("corrected")
+    expected = restate([8])
+    shown = spark.sql("SELECT game_id, units_sold FROM corrected.game_sales")
+    assert sorted(shown.collect()) == expected
+
+
 def test_score_rows_written_follow_the_batch_and_are_folded_later(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MERGE_EVERY", 6)
     for batch in range(8):
