@@ -100,9 +100,8 @@ def _unique_keys(tables: Tables) -> list[tuple[Table, list[str]]]:
     """Every key that should not repeat. Asking for an app twice is allowed but worth knowing."""
     keys = []
     for table in (TABLES[name] for name in tables):
-        others = [field.name for field in table.fields if field.unique]
-        others += ["appid"] if table in (APP_DETAILS, APP_REVIEWS) else []
-        keys += [(table, table.key), *((table, [name]) for name in others)]
+        others = [["appid"]] if table in (APP_DETAILS, APP_REVIEWS) else []
+        keys += [(table, key) for key in table.unique_keys + others]
     return keys
 
 

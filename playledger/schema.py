@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``parent`` names the table whose id it holds; ``default`` is a SQL expression."""
+    """A column. ``parent`` names the table whose id it holds; ``default`` is a SQL expression.
+
+    If the reference ``cascades``, deleting a parent row deletes the rows that point to it.
+    """
 
     name: str
     type: str
@@ -22,6 +25,7 @@ class Field:
     max_length: int | None = None
     non_negative: bool = False
     parent: str | None = None
+    cascades: bool = False
     default: str | None = None
     comment: str | None = None
 
@@ -52,6 +56,11 @@ class Table:
     def key(self) -> list[str]:
         return self.columns[: self.key_width]
 
+    @property
+    def unique_keys(self) -> list[list[str]]:
+        """The key, and each other column in which no value may occur twice."""
+        return [self.key, *([field.name] for field in self.fields if field.unique)]
+
     @property
     def id_column(self) -> str:
         return self.fields[0].name
@@ -146,8 +155,8 @@ GAMES = Table(
 GAME_GENRES = Table(
     "game_genres",
     (
-        Field("game_id", "bigint", required=True, parent="games"),
-        Field("genre_id", "bigint", required=True, parent="genres"),
+        Field("game_id", "bigint", required=True, parent="games", cascades=True),
+        Field("genre_id", "bigint", required=True, parent="genres", cascades=True),
     ),
     key_width=2,
 )

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.sql_literals import parse_literal, tuple_literals, tuple_pattern
-from playledger.operators.frames import union_all
+from playledger.operators.frames import Tally, union_all
 from playledger.operators.joins import lookup
-from playledger.operators.numbering import running_totals
+from playledger.operators.numbering import number_rows, running_totals
 from playledger.schema import TABLES, WAREHOUSE
 from playledger.sources.dump import statement_head
 from playledger.sources.editions import Editions
-from playledger.sources.scratch import Scratch
+from playledger.sources.scratch import Scratch, materialize
 
 _KEYWORD = "INSERT INTO "
+_PLACE = ("file", "block", "sequence")
 _COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
 # Over a hundred times what a full statement of the warehouse's longest rows takes.
 _MAX_REJOINED_BYTES = 64 * 2**20
@@ -39,7 +40,7 @@ def _read_pieces(spark: SparkSession, location: str) -> DataFrame:
     return pieces.withColumn("unbalanced", F.expr(f"({quotes}) % 2"))
 
 
-def _rejoin(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+def _rejoin(pieces: DataFrame) -> DataFrame:
     """Undo the cuts that fell inside a quoted text.
 
     Such a statement runs from one piece with an odd number of quotes to the next such piece, so
@@ -47,7 +48,7 @@ def _rejoin(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     quote would make one statement of everything after it, so that is ruled out before any
     gathering.
     """
-    files = scratch.materialize(pieces.where("unbalanced = 1").groupBy("file").count())
+    files = materialize(pieces.where("unbalanced = 1").groupBy("file").count())
     if unclosed := files.where("count % 2 = 1").first():
         raise MalformedDumpError(f"malformed dump: a quote is never closed in {unclosed.file}")
     tangled = lookup(pieces, files, "file", "left_semi", spread_by="sequence")
@@ -58,12 +59,15 @@ def _rejoin(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     if overlong := sizes.where(F.col("size") > _MAX_REJOINED_BYTES).first():
         raise MalformedDumpError(f"malformed dump: a quoted text runs on in {overlong.file}")
     parts = "sort_array(collect_list((block, sequence, text))).text"
-    joined = statements.agg(F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"))
+    joined = statements.agg(
+        F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"),
+        F.expr("min((block, sequence)) AS start"),
+    ).select("file", "start.*", "text")
     whole = [
         lookup(pieces, files, "file", "left_anti", "sequence"),
         counted.where(f"NOT ({is_part})"),
     ]
-    return union_all(rows.select("text") for rows in [*whole, joined])
+    return union_all(rows.select(*_PLACE, "text") for rows in [*whole, joined])
 
 
 def _with_table_name(pieces: DataFrame, any_table: str) -> DataFrame:
@@ -72,6 +76,33 @@ def _with_table_name(pieces: DataFrame, any_table: str) -> DataFrame:
     return pieces.withColumn("table_name", F.coalesce(F.nullif(name, F.lit("")), other))
 
 
+def written_statements(spark: SparkSession, location: str) -> DataFrame:
+    """The statements in a folder from ``export_insert_dump``, numbered within their tables."""
+    names = [table.name for table in WAREHOUSE]
+    first_id = F.regexp_extract("text", r"\n\((-?\d+)", 1).try_cast("bigint")
+
+    def stage(pieces: DataFrame) -> DataFrame:
+        named = _with_table_name(pieces, "|".join(names))
+        return materialize(named.withColumn("first_id", first_id))
+
+    cuts = Tally(F.expr("count_if(unbalanced = 1) AS inside_texts"))
+    staged = stage(cuts.watch(_read_pieces(spark, location)))
+    if cuts.result().inside_texts:
+        staged = stage(_rejoin(staged))
+    found = staged.where("table_name <> 'comment'")
+    # Comments hold no semicolon, and every second stretch between quotes is outside any text.
+    body = "left(text, length(text) - length(substring_index(text, ';', -1)))"
+    keyword = f"IF(startswith(text, '{_KEYWORD}'), '', '{_KEYWORD}')"
+    bare = "array_join(filter(split(statement, chr(39)), (part, n) -> n % 2 = 0), '')"
+    return (
+        number_rows(found, "chunk_no", ["first_id", *_PLACE], ["table_name"])
+        .withColumn("table_no", F.array_position(F.lit(names), F.col("table_name")).cast("int"))
+        .withColumn("statement", F.expr(f"concat({keyword}, {body})"))
+        .withColumn("row_count", F.expr(f"regexp_count({bare}, chr(10))"))
+        .select("table_no", "table_name", "chunk_no", "row_count", "statement")
+    )
+
+
 class Dump:
     """The statements of a dump, staged by table so that each is parsed once.
 
@@ -92,7 +123,7 @@ class Dump:
             raise MalformedDumpError(f"malformed dump: files are missing from {location}")
         staged = stage(pieces)
         if not staged.where("unbalanced = 1").isEmpty():
-            staged = stage(_rejoin(staged, scratch))
+            staged = stage(_rejoin(staged))
         stray = staged.where("table_name = 'unknown'").selectExpr("left(text, 60)").first()
         if stray:
             raise MalformedDumpError(f"malformed dump: cannot read {stray[0]!r}")

@@ -11,6 +11,7 @@ import pytest
 from playledger import TableStore, read_star
 from playledger.plans.database_load import load_constrained_database
 from playledger.plans.setup import restore_from_dump
+from playledger.queries import warehouse
 from playledger.queries.workspace import trial_database
 from playledger.schema import WAREHOUSE
 from playledger.sources import dump_reader, jdbc, portable
@@ -171,6 +172,12 @@ def test_stray_quotes_are_reported_before_any_pieces_are_gathered(
         restore_from_dump(store, tmp_path / "large.sql")
 
 
+def test_the_dump_query_caches_nothing(spark, small_folder):
+    spark.catalog.clearCache()
+    assert len(warehouse.export_insert_dump(spark, small_folder).collect()) == 8
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_dump_shuffles_its_rows_once(spark, data_dir, capsys):
     dump_statements(read_star(spark, str(data_dir / "sf0.001"))).explain()
     assert capsys.readouterr().out.count(" Exchange ") == 1
@@ -192,18 +199,24 @@ def test_a_snapshot_replaces_the_one_before_and_loses_nothing(
     }
 
 
-def test_a_database_copy_is_exact_even_if_a_task_inserts_twice(spark, small, awkward, monkeypatch):
-    write, repeats = jdbc.Database.write, iter([2])
+def test_a_database_copy_is_exact_and_sent_once_even_if_tasks_insert_twice(
+    spark, small, awkward, monkeypatch
+):
+    write, sent = jdbc.Database.write, []
 
-    def write_games_twice_once(database, rows, table, mode, **options):
-        for _ in range(next(repeats, 1) if (table, mode) == ("games", "append") else 1):
-            write(database, rows, table, mode, **options)
+    def write_with_a_retried_task(database, rows, table, mode, **options):
+        write(database, rows, table, mode, **options)
+        if mode == "append":
+            sent.append(table)
+            write(database, rows.where(f"{rows.columns[0]} % 2 = 1"), table, mode, **options)
 
+    awkward = awkward.replace(game_genres=awkward.game_genres.union(awkward.game_genres))
     with trial_database(spark) as database:
         database.write(small.game_sales, "game_sales", "append")
-        monkeypatch.setattr(jdbc.Database, "write", write_games_twice_once)
+        monkeypatch.setattr(jdbc.Database, "write", write_with_a_retried_task)
         monkeypatch.setattr(jdbc, "_ROWS_PER_CONNECTION", 100)
         jdbc.write_jdbc_tables(awkward, database)
+        assert len(sent) == 8 and database.table_names(spark) == {t.name for t in WAREHOUSE}
         assert_same_tables(jdbc.read_jdbc_star(spark, database), awkward)
         chosen = jdbc.scan_table(spark, database, "game_sales", ["units_sold"])
         assert (chosen.columns, chosen.rdd.getNumPartitions()) == (["units_sold"], 4)
@@ -211,9 +224,12 @@ def test_a_database_copy_is_exact_even_if_a_task_inserts_twice(spark, small, awk
 
 def test_keys_checks_and_limits_survive_every_load(spark, small, awkward, tmp_path):
     refused = [
-        "INSERT INTO genres VALUES (1, 'Again')",
-        "INSERT INTO genres VALUES (99, NULL)",
-        "INSERT INTO countries VALUES (99, 'Far', 'TOO LONG', NULL)",
+        "INSERT INTO genres VALUES (1, 'Again', DEFAULT)",
+        "INSERT INTO genres VALUES (99, NULL, DEFAULT)",
+        "INSERT INTO genres VALUES (99, 'Action', DEFAULT)",
+        "INSERT INTO countries VALUES (99, 'Far', 'TOO LONG', NULL, DEFAULT)",
+        'UPDATE games SET "store_appid" = 100 WHERE "game_id" = 2',
+        'DELETE FROM games WHERE "game_id" = 1',
         "INSERT INTO game_sales VALUES (99, 1, 1, 1, '2024-01-01', -1, 0)",
         "INSERT INTO game_sales VALUES (99, 77, 1, 1, '2024-01-01', 1, 0)",
     ]
@@ -224,9 +240,24 @@ def test_keys_checks_and_limits_survive_every_load(spark, small, awkward, tmp_pa
         jdbc.write_jdbc_tables(small, database)
         assert_same_tables(jdbc.read_jdbc_star(spark, database), small)
         for statement in refused:
-            with pytest.raises(Exception, match="java.sql|DerbySQLIntegrity"):
+            with pytest.raises(Exception, match="SQLDataException|SQLIntegrityConstraint"):
                 database.execute(spark, statement)
-        database.execute(spark, "DROP INDEX game_sales_by_sale_date_game_id")
+        database.execute(
+            spark,
+            "DROP INDEX game_sales_by_sale_date_game_id",
+            "INSERT INTO genres VALUES (99, 'Action ', DEFAULT)",
+            """INSERT INTO games ("game_id", "title") VALUES (99, 'New')""",
+            'DELETE FROM games WHERE "game_id" = 5',
+        )
+        live = jdbc.read_jdbc_star(spark, database)
+        added = live.games.where("game_id = 99").first()
+        assert added.is_indie is False and added.created_at is not None
+        assert live.game_genres.where("game_id = 5").isEmpty()
+
+        # A load that the database refuses in its last table leaves all of them as they were.
+        with pytest.raises(Exception, match="SQLIntegrityConstraint"):
+            jdbc.write_jdbc_tables(small.replace(game_sales=awkward.game_sales), database)
+        assert live.row_counts("genres", "game_sales") == {"genres": 5, "game_sales": 6}
 
     def reasons(table, condition):
         return {row.reasons for row in quarantine.read(table).where(condition).collect()}
