@@ -5,6 +5,8 @@ Both readers work on batches and on streams, keep one row per input row, and nev
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,27 +41,37 @@ def _json_fields(text: Column, ddl: str, **options: str) -> Column:
     return F.inline(F.array(F.from_json(text, ddl, {**_STRICT_JSON, **options})))
 
 
-def _body_members(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``members``, which maps its top-level keys to their JSON texts.
+def with_json_object(
+    rows: DataFrame, text: str, name: str, json_type: str, wanted: str = "true"
+) -> DataFrame:
+    """Add ``name``: the column ``text`` parsed, where ``wanted`` and it is one whole JSON object.
 
-    ``members`` is null unless the request succeeded and the body is one complete JSON object.
-    ``from_json`` ignores whatever follows the first value, so the body is put in a list between two
-    seals. They hold its digest, which the body cannot contain, so the list has exactly these three
-    entries only if the body is exactly one value.
+    ``from_json`` ignores whatever follows the first value, so the text is put in a list between two
+    seals. They hold its digest, which the text cannot contain, so the list has exactly these three
+    entries only if the text is exactly one value.
     """
     seal = """'{"seal":"', seal, '"}'"""
-    wrapped = f"""concat('{{"list":[', {seal}, ',', body, ',', {seal}, ']}}')"""
-    ddl = "list array<map<string, string>>, broken string"
-    fields = _json_fields(F.expr(wrapped), ddl, columnNameOfCorruptRecord="broken")
+    wrapped = f"""concat('{{"list":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    entry_type = re.sub("^struct<", "struct<seal string, ", json_type)
+    ddl = f"list array<{entry_type}>, broken string"
+    fields = _json_fields(F.expr(wrapped), ddl, columnNameOfCorruptRecord="broken", timeZone="UTC")
     sealed = "array_size(list) = 3 AND get(list, 0).seal = seal AND get(list, 2).seal = seal"
     return (
-        use_all_cores(responses)
-        .withColumn("seal", F.expr(f"IF({ANSWERED}, string(xxhash64(body)), NULL)"))
-        .select(*_ENVELOPE, "seal", fields)
-        .selectExpr(*_ENVELOPE, f"IF(broken IS NULL AND {sealed}, list[1], NULL) AS members")
+        rows.withColumn("seal", F.expr(f"IF({wanted}, string(xxhash64({text})), NULL)"))
+        .select("*", fields)
+        .selectExpr(*rows.columns, f"IF(broken IS NULL AND {sealed}, list[1], NULL) AS {name}")
     )
 
 
+def _body_members(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``members``, which maps its top-level keys to their JSON texts.
+
+    ``members`` is null unless the request succeeded and the body is one complete JSON object.
+    """
+    spread = use_all_cores(responses).select(*_ENVELOPE, "body")
+    return with_json_object(spread, "body", "members", "map<string, string>", ANSWERED).drop("body")
+
+
 def parse_app_details(responses: DataFrame) -> DataFrame:
     """Each details response with its ``state`` and, if that is 'ok', the app's fields as sent."""
     entry = F.expr("try_element_at(members, CAST(appid AS string))")

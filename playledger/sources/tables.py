@@ -29,15 +29,20 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     return Star(spark, lambda name: read_table(spark, folder, name))
 
 
+def batch_size(spark: SparkSession) -> int:
+    """The bytes of files that a micro-batch takes by default: 256 MB for each core."""
+    return spark.sparkContext.defaultParallelism * 256 * 2**20
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """A table as a stream of the files that land in it.
 
-    A micro-batch takes at most ``batch_bytes`` of files, by default 256 MB for each core, so a
-    long backlog is worked off and committed in steps.
+    A micro-batch takes at most ``batch_bytes`` of files, so a long backlog is worked off and
+    committed in steps.
     """
-    limit = batch_bytes or spark.sparkContext.defaultParallelism * 256 * 2**20
+    limit = batch_bytes or batch_size(spark)
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxBytesPerTrigger", limit)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_location(folder, f"{{{name}}}"))
