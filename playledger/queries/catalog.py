@@ -9,6 +9,7 @@ from playledger.operators import catalog
 from playledger.operators.frames import union_all
 from playledger.operators.joins import with_names
 from playledger.plans import catalog_load, catalog_merge
+from playledger.plans.catalog_history import fold_into_history, history_with_games
 from playledger.queries.workspace import store_over
 from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, Table
 from playledger.sources import responses
@@ -164,3 +165,10 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 def merge_catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge studios and games that were entered twice, and return where each row has gone."""
     return catalog_merge.merge_duplicates(store_over(spark, folder, catalog_merge.MERGED_TABLES))
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dated versions of each app's title, publisher and price, and return them."""
+    store = store_over(spark, folder, ["games"])
+    fold_into_history(store, read_table(spark, folder, "app_details"))
+    return history_with_games(store, store.read("games"))

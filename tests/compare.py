@@ -10,7 +10,7 @@ import duckdb
 
 from playledger.schema import TABLES
 
-SPARK_TYPES = {"varchar": "string", "integer": "int"}
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
 def connect(folder):
@@ -72,3 +72,20 @@ def assert_matches_sql(frame, connection, statement):
 
         actual, expected = sorted(actual, key=key), sorted(expected, key=key)
     assert_same_rows(actual, expected)
+
+
+def _shuffles(plan):
+    """The bytes for each task of every shuffle in an executed plan."""
+    name = plan.nodeName()
+    if name == "ShuffleQueryStage" and plan.mapStats().isDefined():
+        yield list(plan.mapStats().get().bytesByPartitionId())
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        yield from _shuffles(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    for number in range(plan.children().size()):
+        yield from _shuffles(plan.children().apply(number))
+
+
+def largest_shuffle_share(frame):
+    """The share of its largest shuffle that one task gets, for a frame that has been collected."""
+    sizes = max(_shuffles(frame._jdf.queryExecution().executedPlan()), key=sum)
+    return max(sizes) / sum(sizes)
