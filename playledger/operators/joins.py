@@ -67,16 +67,17 @@ def lookup(
     how: str = "inner",
     spread_by: str = "*",
     keys_like: DataFrame | None = None,
+    allowance: float = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has fewer rows per key: inner, left, semi or anti.
 
-    A table under the broadcast limit is broadcast. Otherwise both sides are shuffled, and the most
-    frequent keys are salted: their rows are spread over all tasks by a hash of ``spread_by``, and
-    their few ``table`` rows are copied to each. Which keys are salted never changes the result.
-    They are found in a sample of ``rows``, or of ``keys_like`` if that is cheaper to read.
+    A table within ``allowance`` times the broadcast limit is broadcast. Otherwise both sides are
+    shuffled, and the most frequent keys are salted: their rows are spread over all tasks by a hash
+    of ``spread_by``, and their few ``table`` rows are copied to each. Which keys are salted never
+    changes the result. They are found in a sample of ``rows``, or of a cheaper ``keys_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, allowance):
         return rows.join(F.broadcast(table), keys, how)
 
     fingerprint = f"xxhash64({', '.join(keys)})"

@@ -7,6 +7,7 @@ members. Weights are scaled to integers, so that rounding down is exact and repe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from playledger.operators.calendars import Calendar
 from playledger.operators.demand import expected_demand, planned_months, score_catalog
 from playledger.operators.frames import union_all
 from playledger.operators.joins import NAMED_TABLES, broadcast_if_small, fits_broadcast
-from playledger.operators.numbering import running_totals
+from playledger.operators.numbering import number_rows
 from playledger.operators.quality import require_dimensions
 from playledger.operators.rollups import SALE_MONTH, sales_totals
 from playledger.schema import MARKET_WEIGHTS
@@ -27,6 +28,7 @@ from playledger.sources.tables import small_table
 from playledger.star import Star
 
 DIMENSIONS = ("platform", "country")
+MEMBERS_PER_PAGE = 4096
 
 # Market weights have four decimal places.
 _WEIGHT_SCALE = 10_000
@@ -34,24 +36,22 @@ _WEIGHT_SCALE = 10_000
 
 @dataclass(frozen=True)
 class Members:
-    """All platforms or all countries, end to end on a line on which each is as long as its weight.
+    """All platforms or all countries.
 
-    ``table`` is stored. It has each ``member_id`` and integer ``weight``, its ``place`` from 0 in
-    id order, and where it is to ``start`` on the line.
+    ``table`` is stored. It has each ``member_id`` and integer ``weight``, and its ``place`` from 0
+    in id order.
     """
 
     dimension: str
     table: DataFrame
     count: int
-    total_weight: int
 
     @classmethod
     def of(cls, dimension: str, weighted: DataFrame) -> Members:
         """Line up rows of ``member_id`` and ``weight``."""
-        lined_up = running_totals(weighted, {"number": "1", "through": "weight"}, ["member_id"])
-        places = ("int(number - 1) AS place", "through - weight AS start")
-        table = materialize(lined_up.selectExpr("member_id", "weight", *places))
-        return cls(dimension, table, *table.selectExpr("count(*)", "nvl(sum(weight), 0)").first())
+        numbered = number_rows(weighted, "number", ["member_id"])
+        table = materialize(numbered.selectExpr("member_id", "weight", "int(number - 1) AS place"))
+        return cls(dimension, table, table.count())
 
     @property
     def places(self) -> DataFrame:
@@ -119,35 +119,31 @@ def weighted_sample_per_group(
 ) -> DataFrame:
     """For each row of ``groups``, draw between ``fewest`` and ``most`` distinct members by weight.
 
-    A draw picks a point on what is left of the members' line, steps over the stretches already
-    taken, and looks the point up. Chance comes from a hash of the seed and the row, so the picks
-    survive task retries and repartitioning. Nothing is shuffled while the members can be broadcast.
+    Each member waits an exponential time at the rate of its weight, and the order in which they
+    arrive is that of successive draws (Efraimidis and Spirakis, 2006). So the plan is the same for
+    any number of draws. Chance comes from a hash of the seed, the row and the member, so the picks
+    survive task retries and repartitioning.
+
+    Members are ranked a page at a time. With one page nothing is shuffled; with more, only each
+    page's leaders are.
     """
-    name, draws = members.dimension, range(min(most, members.count))
-    # Slots as long as an average member make the lookup an equi-join with about two candidates.
-    slot = max(1, members.total_weight // max(members.count, 1))
-    slots = f"explode(sequence(start DIV {slot}, (start + weight - 1) DIV {slot}))"
-    line = broadcast_if_small(members.table.selectExpr("member_id", "start", "weight", slots))
-
-    rows = groups.selectExpr("*", f"xxhash64({seed}L, '{name}', *) AS _luck")
-    for draw in draws:
-        left = f"{members.total_weight}L" + "".join(f" - _weight{taken}" for taken in range(draw))
-        point = f"_free{draw}"
-        for taken in range(draw):
-            gaps = (f" - IF(_start{i} < _start{taken}, _weight{i}, 0)" for i in range(draw))
-            point += f" + IF(_free{draw} >= _start{taken}{''.join(gaps)}, _weight{taken}, 0)"
-        hit = f"_point{draw} DIV {slot} = _slot{draw}"
-        hit += f" AND _point{draw} BETWEEN _start{draw} AND _start{draw} + _weight{draw} - 1"
-        stretches = line.toDF(*(f"_{column}{draw}" for column in ("id", "start", "weight", "slot")))
-        rows = (
-            rows.withColumn(f"_free{draw}", F.expr(f"pmod(xxhash64(_luck, {draw}), {left})"))
-            .withColumn(f"_point{draw}", F.expr(point))
-            .join(stretches, F.expr(hit), "left")
-        )
-    picks = f"CAST(array({', '.join(f'_id{draw}' for draw in draws)}) AS array<bigint>)"
+    name, pages = members.dimension, ceil(members.count / MEMBERS_PER_PAGE)
+    paged = members.table.groupBy(F.expr(f"place DIV {MEMBERS_PER_PAGE} AS _page")).agg(
+        F.expr("collect_list((member_id, double(weight) AS weight)) AS _members")
+    )
+    uniform = f"(shiftrightunsigned(xxhash64(_luck, m.member_id), 12) + 0.5D) / {2**52}D"
+    waits = f"transform(_members, m -> (-ln({uniform}) / m.weight AS wait, m.member_id AS id))"
     size = f"{fewest} + CAST(pmod(_luck, {most - fewest + 1}) AS int)"
-    drawn = F.expr(f"posexplode(slice({picks}, 1, {size})) AS ({name}_draw, {name}_id)")
-    rows = rows.select(*groups.columns, drawn)
+    rows = (
+        groups.selectExpr("*", f"xxhash64({seed}L, '{name}', *) AS _luck")
+        .selectExpr("*", f"explode(sequence(0L, {max(pages - 1, 0)})) AS _page")
+        .join(F.broadcast(paged) if fits_broadcast(members.table) else paged, "_page")
+        .selectExpr(*groups.columns, "_luck", f"slice(sort_array({waits}), 1, {size}) AS _first")
+    )
+    if pages > 1:
+        overall = f"slice(sort_array(flatten(collect_set(_first))), 1, {size}) AS _first"
+        rows = rows.groupBy(*groups.columns, "_luck").agg(F.expr(overall))
+    rows = rows.selectExpr(*groups.columns, f"posexplode(_first.id) AS ({name}_draw, {name}_id)")
     return rows.withColumn(f"{name}_draw", F.expr(f"{name}_draw + 1"))
 
 

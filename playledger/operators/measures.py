@@ -124,7 +124,9 @@ class Slice:
         if not self.needs("genres"):
             return games
         links = lookup(self.star.game_genres, self.members("genres"), "genre_id")
-        return games.join(links, "game_id", "inner" if "genre" in self.by else "left_semi")
+        if "genre" not in self.by:
+            return games.join(links, "game_id", "left_semi")
+        return games.join(links.distinct(), "game_id")
 
     def dated_sales(self, calendar: Calendar) -> DataFrame:
         """The sales that pass the calendar, platform and country filters."""

@@ -28,8 +28,6 @@ from playledger.sources.scratch import materialize
 from playledger.sources.tables import small_table
 from playledger.star import Star
 
-MATRIX_COLUMNS = 1000
-
 
 def _with_revenue_share(totals: DataFrame) -> DataFrame:
     share = fraction("total_revenue", "sum(total_revenue) OVER ()")
@@ -248,16 +246,15 @@ def _distinct_headings(names: list[str]) -> list[str]:
     return headings
 
 
-def widen_matrix(cells: DataFrame, columns: int = MATRIX_COLUMNS) -> DataFrame:
-    """Lay out ``genre_platform_cells`` with one column per platform and a 'Total' column.
+def widen_matrix(cells: DataFrame) -> DataFrame:
+    """Lay out ``genre_platform_cells`` with one column for every platform and a 'Total' column.
 
-    Genres ascend, and the totals row comes last with a null genre. Platforms beyond the first
-    ``columns`` share the column 'Others', a list of names and revenues. ``cells`` is read twice.
+    Genres ascend, and the totals row comes last with a null genre. ``cells`` is read twice.
     """
     totals = cells.where("cell_type = 'platform_total'").orderBy(F.asc_nulls_last("platform"))
-    platforms = [row.platform for row in totals.take(columns + 1)]
-    names = ["(unknown)" if name is None else name for name in platforms[:columns]]
-    slots = ["unknown" if name is None else f"named {name}" for name in platforms[:columns]]
+    platforms = [platform for (platform,) in totals.select("platform").collect()]
+    names = ["(unknown)" if name is None else name for name in platforms]
+    slots = ["unknown" if name is None else f"named {name}" for name in platforms]
     slot = """CASE
         WHEN cell_type IN ('genre_total', 'grand_total') THEN 'total'
         ELSE coalesce('named ' || platform, 'unknown')
@@ -265,18 +262,11 @@ def widen_matrix(cells: DataFrame, columns: int = MATRIX_COLUMNS) -> DataFrame:
     rows = (
         cells.withColumn("slot", F.array_position(F.lit([*slots, "total"]), F.expr(slot)))
         .groupBy("genre")
-        .agg(
-            F.expr(
-                "map_from_entries(collect_list((slot, revenue)) FILTER (WHERE slot > 0)) AS shown"
-            ),
-            F.expr("collect_list((platform, revenue)) FILTER (WHERE slot = 0) AS others"),
-        )
+        .agg(F.expr("map_from_entries(collect_list((slot, revenue))) AS revenues"))
     )
-    *values, total = (f"shown[{number}]" for number in range(1, len(slots) + 2))
-    if len(platforms) > columns:
-        names, values = [*names, "Others"], [*values, "sort_array(others)"]
+    values = (f"revenues[{number}]" for number in range(1, len(slots) + 2))
     genre_heading, total_heading, *headings = _distinct_headings(["genre", "Total", *names])
-    wide = rows.orderBy(F.asc_nulls_last("genre")).selectExpr("genre", *values, total)
+    wide = rows.orderBy(F.asc_nulls_last("genre")).selectExpr("genre", *values)
     return wide.toDF(genre_heading, *headings, total_heading)
 
 

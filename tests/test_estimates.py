@@ -38,6 +38,29 @@ def test_every_order_of_draws_is_as_likely_as_its_weights_say(spark):
     assert_near_expectation(Counter(zip(picks[0::3], picks[1::3], picks[2::3])), chances)
 
 
+@pytest.mark.parametrize("page", [4096, 25])
+def test_fifty_draws_take_the_plan_of_three_and_follow_the_weights(spark, monkeypatch, page):
+    monkeypatch.setattr("playledger.operators.markets.MEMBERS_PER_PAGE", page)
+    weights = [(member, 1 + 3 * (member % 2)) for member in range(60)]
+    members = Members.of("platform", small_table(spark, weights, WEIGHTED))
+    few, many = (weighted_sample_per_group(spark.range(3000), members, k, k, 1) for k in (3, 50))
+    plans = (rows._jdf.queryExecution().optimizedPlan().toString() for rows in (few, many))
+    assert len({plan.count("\n") for plan in plans}) == 1
+    rows = rows_of(many)
+    assert len({(group, member) for group, _, member in rows}) == len(rows) == 3000 * 50
+
+    # The chance of each number of heavy members among the draws so far.
+    states = {0: 1.0}
+    for draw in range(50):
+        heavy = {n: 4 * (30 - n) / (4 * (30 - n) + 30 - draw + n) for n in states}
+        chance = sum(states[n] * heavy[n] for n in states)
+        counts = Counter(member % 2 for _, number, member in rows if number == draw + 1)
+        assert_near_expectation(counts, {0: 1 - chance, 1: chance})
+        states = Counter({n: p * (1 - heavy[n]) for n, p in states.items()}) + Counter(
+            {n + 1: p * heavy[n] for n, p in states.items()}
+        )
+
+
 @pytest.mark.parametrize("ids", [(), (5,), (5, 6)])
 def test_a_sample_is_never_larger_than_the_members(spark, ids):
     members = Members.of("country", small_table(spark, [(member, 1) for member in ids], WEIGHTED))

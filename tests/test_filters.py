@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger import TableStore
+from playledger.operators.business import vw_genre_revenue
 from playledger.operators.measures import (
     genre_drilldown,
     measure_subtotals,
@@ -140,3 +141,9 @@ def test_the_dashboard_stores_what_each_visual_computes_alone(spark, awkward, tm
         assert row.row_count == len(alone[row.visual]) > 0
         rows = stored.read(row.visual).collect()
         assert_same_rows(in_any_order(rows), in_any_order(alone[row.visual]))
+
+
+def test_slicing_by_genre_counts_a_repeated_link_once(small):
+    repeated = small.replace(game_genres=small.game_genres.union(small.game_genres))
+    sliced = slice_by_dimensions(repeated, ["total_revenue", "total_units"], ["genre"])
+    assert sorted(sliced.collect()) == sorted(vw_genre_revenue(repeated).collect())

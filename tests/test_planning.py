@@ -85,6 +85,6 @@ def test_the_matrix_and_the_dashboard_have_no_limit_on_platforms(crowded, tmp_pa
     cells = dashboard.store_genre_platform_matrix(star, target)
     assert cells.where("cell_type = 'platform_total'").count() == PLATFORMS
     assert dashboard.refresh_dashboard(star, target).count() == 19
-    _, *shown, others, total = target.read("genre_platform_matrix").where("genre IS NULL").first()
-    assert (len(shown), len(others)) == (1000, 100)
-    assert sum(shown) + sum(revenue for _, revenue in others) == total == PLATFORMS
+    totals = target.read("genre_platform_matrix").where("genre IS NULL").first().asDict()
+    each = {f"Store {n:04}": 1 for n in range(PLATFORMS)}
+    assert totals == {"genre": None, **each, "Total": PLATFORMS}
