@@ -5,44 +5,55 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators import quality
+from playledger.operators import lookups, quality
 from playledger.operators.calendars import Calendar
 from playledger.plans import (
+    catalog_history,
     catalog_load,
     catalog_merge,
     dashboard,
     database_load,
+    database_sync,
     end_to_end,
     publish,
     sales_load,
     setup,
 )
+from playledger.plans.guarded import GuardedStore
 from playledger.queries import ready_made_queries
 from playledger.schema import WAREHOUSE
 from playledger.session import build_session
 from playledger.sources import dump, jdbc, layout, portable
+from playledger.sources.response_files import stream_lines
 from playledger.sources.store import TableStore
 from playledger.sources.tables import read_star, read_table, stream_table
 from playledger.star import Star
-from playledger.streaming import catalog, corrections, reviews, sales
+from playledger.streaming import catalog, corrections, landing, reviews, sales
 
 _SHOWN_ROWS = 100
 
 # Every option of any command. A command takes those that its function has as parameters.
 _OPTIONS = {
-    "name": {"required": True, "help": "which one to run"},
+    "name": {"required": True, "help": "which query or table"},
     "tables": {"required": True, "help": "folder with a <table>.parquet for each input table"},
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "output": {"required": True, "help": "folder to publish to"},
-    "source": {"required": True, "help": "dump file or folder"},
+    "source": {"required": True, "help": "file or folder to read"},
     "url": {"required": True, "help": "JDBC URL of the database"},
     "lists": {"help": "folder with platforms, countries and genres; else the built-in lists"},
     "database": {"help": "give the tables and views lasting names in this catalog database"},
     "weights": {"help": "folder with market_weights; else the built-in weights"},
     "into_fact": {"action": "store_true", "help": "also add the lines to the fact for reports"},
+    "by_market": {"action": "store_true", "help": "also keep a copy by platform and country"},
+    "start": {"type": date.fromisoformat, "help": "first day of sale"},
+    "end": {"type": date.fromisoformat, "help": "last day of sale"},
+    "title": {"help": "exact title of the game"},
+    "platform": {"help": "exact name of the platform"},
+    "country": {"help": "exact name of the country"},
     "save_to": {"help": "write the result to this new Parquet folder"},
     "genres": {"default": "false", "help": "SQL condition on genres"},
     "games": {"default": "false", "help": "SQL condition on games"},
@@ -67,6 +78,12 @@ def _open(spark: SparkSession, warehouse: str) -> Star:
     return store.star() if store.table_names else read_star(spark, warehouse)
 
 
+def _log(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A log of responses: from a store that ``land-responses`` fills, or else from a folder."""
+    store = TableStore(spark, tables)
+    return store.read(name) if name in store.table_names else read_table(spark, tables, name)
+
+
 @_command
 def build(spark, tables, output, database):
     """Run the whole workflow, or resume it."""
@@ -77,29 +94,29 @@ def build(spark, tables, output, database):
 def create(spark, warehouse, lists, database):
     """Replace the warehouse by an empty one with its starting lists."""
     setup.create_warehouse(
-        TableStore(spark, warehouse), lists and read_star(spark, lists), database
+        GuardedStore(spark, warehouse), lists and read_star(spark, lists), database
     )
 
 
 @_command
 def first_plan(spark, warehouse, tables, lists, weights):
     """Take a new warehouse from its starting lists to its first demand plan."""
-    logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
+    logs = (_log(spark, tables, log) for log in landing.LOGS)
     lists = lists and read_star(spark, lists)
     weights = weights and read_table(spark, weights, "market_weights")
-    return setup.plan_new_warehouse(TableStore(spark, warehouse), *logs, lists, weights)
+    return setup.plan_new_warehouse(GuardedStore(spark, warehouse), *logs, lists, weights)
 
 
 @_command
 def adopt(spark, warehouse, tables):
     """Start the warehouse from existing Parquet tables, without copying them."""
-    TableStore(spark, warehouse).adopt(tables, [table.name for table in WAREHOUSE])
+    GuardedStore(spark, warehouse).adopt(tables, [table.name for table in WAREHOUSE])
 
 
 @_command
 def restore(spark, warehouse, source, rename):
     """Replace the warehouse by the content of an INSERT dump."""
-    store = TableStore(spark, warehouse)
+    store = GuardedStore(spark, warehouse)
     setup.restore_from_dump(store, source, dict(rename))
     return store.star().row_counts(*(table.name for table in WAREHOUSE))
 
@@ -108,7 +125,7 @@ def restore(spark, warehouse, source, rename):
 def copy_from_database(spark, warehouse, url, rename):
     """Replace the warehouse by the eight tables of a relational database."""
     source = jdbc.read_jdbc_star(spark, jdbc.Database(url), dict(rename))
-    store = TableStore(spark, warehouse)
+    store = GuardedStore(spark, warehouse)
     store.start_over({table.name: source[table.name] for table in WAREHOUSE})
     return store.star().row_counts(*(table.name for table in WAREHOUSE))
 
@@ -116,38 +133,62 @@ def copy_from_database(spark, warehouse, url, rename):
 @_command
 def load_catalog(spark, warehouse, tables):
     """Add new games from the landed store responses."""
-    logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
-    return catalog_load.ingest_catalog(TableStore(spark, warehouse), *logs)
+    logs = (_log(spark, tables, log) for log in landing.LOGS)
+    return catalog_load.ingest_catalog(GuardedStore(spark, warehouse), *logs)
 
 
 @_command
 def load_catalog_daily(spark, warehouse, tables):
     """Run the catalog load for each day that has responses which no run has seen."""
-    logs = (read_table(spark, tables, log) for log in ("app_details", "app_reviews"))
-    runs = catalog_load.ingest_catalog_daily(TableStore(spark, warehouse), *logs)
+    logs = (_log(spark, tables, log) for log in landing.LOGS)
+    runs = catalog_load.ingest_catalog_daily(GuardedStore(spark, warehouse), *logs)
     return runs.orderBy("run_date")
 
 
+@_command
+def fold_history(spark, warehouse, tables):
+    """Add landed responses to the dated history of titles, publishers and prices."""
+    details = _log(spark, tables, "app_details")
+    catalog_history.fold_into_history(TableStore(spark, warehouse), details)
+
+
+@_command
+def append(spark, warehouse, name, source):
+    """Append Parquet rows to a warehouse table, unless any of them breaks a key or a check."""
+    store = GuardedStore(spark, warehouse)
+    rows, offences = store.offer(name, spark.read.parquet(source))
+    if offences:
+        raise SystemExit(f"refused {offences}; see {store.refusals.root}")
+    return f"appended {rows} rows"
+
+
+@_command
+def append_sales(spark, warehouse, tables):
+    """Add the sound lines of the sales feed to the fact, each once."""
+    feed = read_table(spark, tables, "sales_feed")
+    sales_load.append_sales_feed(GuardedStore(spark, warehouse), feed)
+
+
 @_command
 def reload_sales(spark, warehouse, tables):
     """Replace the fact by the sound lines of the sales feed."""
     feed = read_table(spark, tables, "sales_feed")
-    return sales_load.reload_sales(TableStore(spark, warehouse), feed)
+    return sales_load.reload_sales(GuardedStore(spark, warehouse), feed)
 
 
 @_command
 def merge_sales(spark, warehouse, tables):
     """Merge the sales feed into the fact."""
-    store = TableStore(spark, warehouse)
+    store = GuardedStore(spark, warehouse)
     sales_load.merge_sales_feed(store, read_table(spark, tables, "sales_feed"))
     return quality.sales_load_summary(store.read("game_sales"))
 
 
 @_command
-def lay_out_sales(spark, warehouse):
+def lay_out_sales(spark, warehouse, by_market):
     """Store the fact by month and game."""
     store = TableStore(spark, warehouse)
-    layout.write_sales_layout(store, store.read("game_sales"))
+    layout.write_sales_layout(store, store.read("game_sales"), by_market)
 
 
 @_command
@@ -160,13 +201,13 @@ def compact(spark, warehouse):
 @_command
 def delete(spark, warehouse, genres, games):
     """Delete genres and unsold games together with their links."""
-    return catalog_load.cascade_delete(TableStore(spark, warehouse), genres, games)
+    return catalog_load.cascade_delete(GuardedStore(spark, warehouse), genres, games)
 
 
 @_command
 def merge_duplicates(spark, warehouse):
     """Merge the studios and games that were entered more than once."""
-    return catalog_merge.merge_duplicates(TableStore(spark, warehouse)).where("group_size > 1")
+    return catalog_merge.merge_duplicates(GuardedStore(spark, warehouse)).where("group_size > 1")
 
 
 @_command
@@ -192,10 +233,17 @@ def publish_results(spark, warehouse, output):
 def publish_sql(spark, warehouse, database):
     """Give the tables and views SQL names that follow every later load."""
     database = database or "playledger"
-    TableStore(spark, warehouse).publish_as(database)
+    GuardedStore(spark, warehouse).publish_as(database)
     return publish.named_figures(spark, database)
 
 
+@_command
+def lookup(spark, database, start, end, title, platform, country):
+    """Fetch single sales through the SQL names, reading little beyond them."""
+    wanted = lookups.Lookup(start, end, title, platform, country)
+    return lookups.lookup_sales(spark, database or "playledger", wanted)
+
+
 @_command
 def refresh_model(spark, warehouse, output, language):
     """Store the tables that a BI tool imports."""
@@ -238,17 +286,32 @@ def load_database(spark, warehouse, url, output):
     return database_load.load_constrained_database(star, jdbc.Database(url), quarantine)
 
 
+@_command
+def sync_database(spark, url, tables, output):
+    """Send a relational database the restated sales and changed scores, in one commit."""
+    changes = read_table(spark, tables, "sales_feed"), _log(spark, tables, "app_reviews")
+    sent = database_sync.sync_database(jdbc.Database(url), *changes, TableStore(spark, output))
+    return f"{sent.deleted} sales deleted, {sent.inserted} inserted, {sent.rescored} games rescored"
+
+
+@_command
+def land_responses(spark, output, source, interval):
+    """Collect JSON-lines files of responses into typed logs, setting damaged lines aside."""
+    store, lines = TableStore(spark, output), stream_lines(spark, source)
+    landing.stream_response_files(store, lines, interval).awaitTermination()
+
+
 @_command
 def stream_sales(spark, warehouse, tables, interval, into_fact):
     """Load the sales feed as it lands, and keep the platform totals and the charts current."""
-    store, feed = TableStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
+    store, feed = GuardedStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
     sales.stream_sales(store, feed, interval=interval, into_fact=into_fact).awaitTermination()
 
 
 @_command
 def stream_corrections(spark, warehouse, tables, interval):
     """Keep the fact at the latest line of each game, platform, country and month."""
-    store, feed = TableStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
+    store, feed = GuardedStore(spark, warehouse), stream_table(spark, tables, "sales_feed")
     corrections.stream_corrections(store, feed, interval).awaitTermination()
 
 
@@ -256,7 +319,7 @@ def stream_corrections(spark, warehouse, tables, interval):
 def stream_catalog(spark, warehouse, tables, interval):
     """Add new games as details responses land."""
     details = stream_table(spark, tables, "app_details")
-    catalog.stream_catalog(TableStore(spark, warehouse), details, interval).awaitTermination()
+    catalog.stream_catalog(GuardedStore(spark, warehouse), details, interval).awaitTermination()
 
 
 @_command
