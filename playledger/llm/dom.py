@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from playledger.llm.page_names import CAPTION, CAPTION_CHARS, id_names, name_words, telling_names
 from playledger.llm.words import as_list
 
 TEXT = "#text"
@@ -22,11 +23,11 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_NAMING = re.compile(r"""(?:^|\s)(?:class|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_ID = re.compile(r"""(?:^|\s)id\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # A short label names a part of the page; a longer one describes its subject.
 _SHORT_LABEL = re.compile(r"""\saria-label\s*=\s*("[^"]{1,24}"|'[^']{1,24}')""", re.IGNORECASE)
 _HUGE_NUMBER = re.compile(r"&#\d{100,}")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(
     r"""(?:^|["']\s|^\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true"""
     r"|display\s*:\s*none|visibility\s*:\s*hidden",
@@ -40,8 +41,9 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAMING = frozenset(("html", "head", "body"))
-# How many names an inline element takes over from those around it, which may never be closed.
-_INHERITED_NAMES = 16
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# These are blocks of their own in a form, and words like any other in a sentence.
+_CONTROLS = frozenset(("button", "label"))
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -74,11 +76,16 @@ def _decode(raw: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _names(tag: str, attributes: str) -> tuple[str, ...]:
+def _id_words(attributes: str) -> tuple[str, ...]:
+    return name_words(" ".join(_ID.findall(attributes)))
+
+
+@lru_cache(maxsize=4096)
+def _names(tag: str, attributes: str, with_id: bool = True) -> tuple[str, ...]:
     custom = [tag] if "-" in tag else []
     values = " ".join(custom + _NAMING.findall(attributes) + _SHORT_LABEL.findall(attributes))
     hidden = ["hidden"] if _HIDING.search(attributes) else []
-    return (*map(str.lower, _NAME_PARTS.findall(values)), *hidden)
+    return (*name_words(values), *id_names(_id_words(attributes) if with_id else ()), *hidden)
 
 
 class _InlineElements:
@@ -93,7 +100,7 @@ class _InlineElements:
 
     def start(self, block: int, tag: str, names: tuple[str, ...]) -> None:
         if names or self._tags[tag]:
-            self._open.append(Node(block, tag, names + self.names_in(block)[:_INHERITED_NAMES]))
+            self._open.append(Node(block, tag, names + telling_names(self.names_in(block))))
             self._tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -121,6 +128,8 @@ class Page:
         self._text_names: set[str] | None = None
         self._link_chars, self._in_link = 0, False
         self._hiding: list[str] = []
+        # The elements with an id that have no text yet, and the attributes that they start with.
+        self._anchors: dict[int, str] = {}
 
         html, done = html or "", 0
         for markup in _MARKUP.finditer(html):
@@ -150,8 +159,29 @@ class Page:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             names, link_chars = tuple(sorted(self._text_names)), min(self._link_chars, len(text))
             self.nodes.append(Node(self._open[-1], TEXT, names, text, link_chars))
+            self._disregard_anchors(text)
         self._pieces, self._text_names, self._link_chars, self._hiding = [], None, 0, []
 
+    def _disregard_anchors(self, text: str) -> None:
+        """An id that repeats its element's heading is a link target, and no name of a part."""
+        anchors, self._anchors = self._anchors, {}
+        if not anchors or self.nodes[self._open[-1]].tag not in _HEADINGS:
+            return
+        if len(text) <= CAPTION_CHARS and CAPTION.fullmatch(text):
+            return
+        heading = name_words(text)
+        for number, attributes in anchors.items():
+            if _id_words(attributes) == heading:
+                node = self.nodes[number]
+                inherited = node.names[len(_names(node.tag, attributes)) :]
+                own = _names(node.tag, attributes, with_id=False)
+                self.nodes[number] = node._replace(names=own + inherited)
+
+    def _in_sentence(self) -> bool:
+        follows_a_word = self._text_names is not None and self._pieces[-1][-1:].isspace()
+        in_paragraph = self.nodes[self._open[-1]].tag == "p"
+        return (follows_a_word or in_paragraph) and not self._open_tags["form"]
+
     def _close_innermost(self) -> str:
         self._inline.end_all_in(self._open[-1])
         tag = self.nodes[self._open.pop()].tag
@@ -159,7 +189,7 @@ class Page:
         return tag
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not (tag in _CONTROLS and self._in_sentence()):
             self._end_block()
             ended = _ENDS.get(tag, ())
             while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in ended:
@@ -168,6 +198,8 @@ class Page:
             self.nodes.append(Node(self._open[-1], tag, names))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
+            if _id_words(attributes):
+                self._anchors[self._open[-1]] = attributes
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "input":
@@ -175,7 +207,8 @@ class Page:
         elif tag not in _VOID and tag not in _FRAMING:
             self._in_link = self._in_link or tag == "a"
             if not attributes.endswith("/"):
-                self._inline.start(self._open[-1], tag, _names(tag, attributes))
+                with_id = self.nodes[self._open[-1]].tag not in _HEADINGS
+                self._inline.start(self._open[-1], tag, _names(tag, attributes, with_id))
             if tag in self._hiding[:1] or not self._hiding and _HIDING.search(attributes):
                 self._hiding.append(tag)
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 
 from playledger.llm.dom import TEXT, Page
+from playledger.llm.page_names import CAPTION, CAPTION_CHARS, CONTENT, FURNITURE, HEADER, hint
 from playledger.llm.tree_model import Evidence, Forest
 from playledger.llm.words import bounds_of
 
@@ -31,40 +32,12 @@ _TAG_GROUPS = {
 _GROUP = {name: number for number, name in enumerate(_TAG_GROUPS)}
 _GROUP_OF_TAG = {tag: _GROUP[name] for name, tags in _TAG_GROUPS.items() for tag in tags.split()}
 
-# Words that sites commonly use in class names, ids and roles.
-_CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside
-    author banner bottom breadcrumb breadcrumbs byline colophon comment comments complementary
-    consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion disqus foot
-    footer gdpr hidden legal links login masthead menu meta modal more nav navbar navigation
-    newsletter notice overlay pager pagination paywall popular popup promo rail recommended related
-    replies reply respond responses search secondary share sharing side sidebar signup social
-    sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
-)
-# Such a word may be run together with one for a place or a shape, as in "subnav" and "adbox".
-_FURNITURE_NAME = re.compile(
-    "(?:global|left|main|page|right|site|sub|top|user)?"
-    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))}){{1,2}}"
-    "(?:area|bar|block|box|container|form|list|panel|posts|section|slot|unit|wrap|wrapper)?"
-)
-_HEADER_WORDS = frozenset(("head", "header", "top"))
-# A name such as "has-sidebar" tells what an element holds, not what it is.
-_LAYOUT_WORDS = frozenset(("has", "layout", "no", "with"))
-_UNNAMED, _NAMED, _CONTENT, _HEADER, _FURNITURE, _MIXED = range(6)
-
-# What furniture is commonly headed with, and its small print, in English, German, French, Spanish.
-_CAPTION = re.compile(
-    r"\W*(?:\w+ )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
-    r"|\W*(?:advertisement|sponsored|anzeige|werbung|publicité|publicidad|leave a (?:comment|reply)"
-    r"|related(?: articles| posts| stories)?|most (?:read|popular)|share this(?: \w+)?)\W*",
-    re.IGNORECASE,
-)
+# The small print of furniture, in English, German, French and Spanish.
 _SMALL_PRINT = re.compile(
     "©|copyright|rights reserved|rechte vorbehalten|droits réservés|derechos reservados"
     "|(?:uses?|verwende[nt]|utilis(?:e|ons) des|utiliza(?:mos)?|usamos) cookies"
 )
-_CAPTION_CHARS, _SMALL_PRINT_CHARS = 40, 300
+_SMALL_PRINT_CHARS = 300
 _PLAIN, _CAPTIONING, _LEGAL = range(3)
 
 _CHAR_STEPS = (1, 12, 30, 80, 250, 1000)
@@ -75,18 +48,8 @@ FEATURES = 19 * _VALUES_PER_FEATURE
 EDGE_KINDS = 3
 
 
-@lru_cache(maxsize=4096)
-def _hint(names: tuple[str, ...]) -> int:
-    content = not _CONTENT_WORDS.isdisjoint(names)
-    if _LAYOUT_WORDS.isdisjoint(names) and any(map(_FURNITURE_NAME.fullmatch, names)):
-        return _MIXED if content else _FURNITURE
-    if not _HEADER_WORDS.isdisjoint(names):
-        return _HEADER
-    return _CONTENT if content else _NAMED if names else _UNNAMED
-
-
 def _wording(text: str) -> int:
-    if 0 < len(text) <= _CAPTION_CHARS and _CAPTION.fullmatch(text):
+    if 0 < len(text) <= CAPTION_CHARS and CAPTION.fullmatch(text):
         return _CAPTIONING
     is_legal = 0 < len(text) <= _SMALL_PRINT_CHARS and _SMALL_PRINT.search(text.lower())
     return _LEGAL if is_legal else _PLAIN
@@ -118,7 +81,7 @@ class _Nodes:
         self.roots = self.forest.roots[self.forest.trees]
 
         self.group = np.array([_GROUP_OF_TAG.get(node.tag, _GROUP["container"]) for node in nodes])
-        self.hint = np.array([_hint(node.names) for node in nodes])
+        self.hint = np.array([hint(node.names) for node in nodes])
         self.wording = np.array([_wording(node.text) for node in nodes])
         self.chars = np.array([len(node.text) for node in nodes])
         self.link_chars = np.array([node.link_chars for node in nodes])
@@ -129,9 +92,9 @@ class _Nodes:
         style = np.array([styles.setdefault((n.tag, n.names), len(styles)) for n in nodes])
         self._look = self.forest.parents * len(styles) + style
 
-        self.marked = self.among("furniture", "control") | (self.hint >= _FURNITURE)
-        is_article = self.among("article") | (self.hint == _CONTENT)
-        is_header = self.among("header") | (self.hint == _HEADER)
+        self.marked = self.among("furniture", "control") | (self.hint >= FURNITURE)
+        is_article = self.among("article") | (self.hint == CONTENT)
+        is_header = self.among("header") | (self.hint == HEADER)
         self.in_article = self.forest.any_above(is_article | self.among("main"))
         self.in_masthead = self.forest.any_above(is_header & ~is_article[self.parents])
 

@@ -60,8 +60,14 @@ class _Composer:
         elif self._style == "semantic" and tag not in ("div", "section"):
             names += [""] * len(names)
         tag, name = tag if self._style == "semantic" else "div", self._random.choice(names)
+        if name and not self._in_article and self._chance(0.08):
+            return f'<{tag} id="{name}-thing">{inner}</{tag}>'
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _anchor(self, probability: float) -> str:
+        """An id made from a subject that happens to hold a word for furniture."""
+        return ' id="social-thing"' * self._chance(probability)
+
     def _link(self, most: int = 3) -> str:
         return f'<a href="/">{self._words(1, most)}</a>'
 
@@ -116,9 +122,11 @@ class _Composer:
         if tag == "p" and self._chance(0.2):
             first, space, rest = text.partition(" ")
             text = f'<a href="/">{first}</a>{space}{rest}'
+        elif tag == "p" and len(self.content) > 2 and self._chance(0.1):
+            text = f'<a href="/">{text}</a>'
         if self._chance(0.05):
             text = f'<span class="{self._random.choice(["text", "x1"])}">{text}</span>'
-        name = ' class="lead"' * self._chance(0.1)
+        name = ' class="lead"' * self._chance(0.1) + self._anchor(0.2 * (tag == "h2"))
         return f"{text}<br>" if tag == "br" else f"<{tag}{name}>{text}</{tag}>"
 
     def _passage(self, paragraph: str) -> str:
@@ -137,7 +145,8 @@ class _Composer:
             case 5:
                 return f"<figure><img>{self._block('figcaption', 3, 15)}</figure>"
             case 6:
-                return f"<section>{self._block('h2', 1, 8)}{self._block('p', 5, 150)}</section>"
+                inner = self._block("h2", 1, 8) + self._block("p", 5, 150)
+                return f"<section{self._anchor(0.4)}>{inner}</section>"
             case 7 | 8 if self._style != "opaque":
                 return self._furniture(self._random.choice(["advert", "related", "form", "notice"]))
             case 9 if self._style != "opaque":

@@ -56,10 +56,28 @@ LAYOUTS = {
         <div class=adbox>{FOURTH}</div><ol class=commentlist><li>{RANT}</ol></article>""",
     "labelled advert": f"""<nav>{LINKS}</nav><article>{ARTICLE}
         <div aria-label="Advertisement">{FOURTH}</div></article>""",
+    "furniture by id": f"""<div id="cookie-law-info">{FOURTH}</div><article>{ARTICLE}
+        <div id="ad-slot-728x90">{FOURTH}</div>
+        <section id="comments"><h2>Comments</h2>{RANT}</section></article>""",
+    "advert among many names": f"""<nav>{LINKS}</nav><article>{ARTICLE}
+        <ins class="{" ".join("abcdefghijklmnopqrst")} advert"><b class=z>{FOURTH}</b></ins>""",
     "captioned comments": f"""<div>{LINKS}</div><section>{ARTICLE}</section>
         <section><h2>2 Kommentare</h2>{RANT}{RANT}</section><div>&copy; The daily</div>""",
 }
 
+# Parts of an article that look like furniture, and their text.
+LOOKALIKES = {
+    f'<section id="social-history"><h2>Before</h2><p>{FOURTH}</p></section>': f"Before\n{FOURTH}",
+    f'<section id="search"><h2>Search</h2><p>{FOURTH}</p></section>': f"Search\n{FOURTH}",
+    '<h2 id="legal-background">Legal background</h2>': "Legal background",
+    '<h2 id="legal-background">The law</h2>': "The law",
+    '<h2><span id="Navigation">Navigation</span></h2>': "Navigation",
+    '<p><a href="/report">The report of the harbour master</a></p>': (
+        "The report of the harbour master"
+    ),
+    "<p>The <label>name</label> field and <button>Save</button>.</p>": "The name field and Save.",
+}
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -132,6 +150,12 @@ def test_handwritten_layouts_that_the_model_has_not_seen(spark, model):
     assert found == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
+def test_article_text_that_looks_like_furniture_comes_back_whole(spark, model):
+    articles = (ARTICLE.replace("<h2>", f"{part}<h2>") for part in LOOKALIKES)
+    found = extract(spark, model, [f"<nav>{LINKS}</nav><article>{a}</article>" for a in articles])
+    assert found == [MAIN_TEXT.replace("Later", f"{text}\nLater") for text in LOOKALIKES.values()]
+
+
 def test_held_out_layouts(spark, model):
     pages, texts = zip(*labelled_layouts(300, first_seed=10**6))
     found = {line for text in extract(spark, model, pages) for line in text.split("\n")}
