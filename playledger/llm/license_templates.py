@@ -1,17 +1,25 @@
 """The wording of common licences and licence notices, by SPDX identifier where there is one.
 
 Long wordings are often quoted without their later clauses, so their openings are templates too.
+Licences of many pages are known by their dated titles and by the notices that they prescribe.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+# A licence's own wording says more than a mention of it, and that more than a bare reservation.
+WORDING, MENTION, FALLBACK = range(3)
+
 
 class Template(NamedTuple):
+    """A passage must resemble ``text`` and hold the name and version in ``required`` exactly."""
+
     license: str
     category: str
     text: str
+    required: tuple[str, ...] = ()
+    rank: int = WORDING
 
 
 _NO_LICENSE = "All-Rights-Reserved"
@@ -89,6 +97,18 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 
 _MOZILLA_REST = "http://mozilla.org/MPL/2.0/."
 
+_OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1
+(the "License"); you may not use this file except in compliance with the License. You may obtain a
+copy of the License at"""
+
+_ARTISTIC = """The intent of this document is to state the conditions under which a Package may be
+copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package"""
+
+_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the
+terms of the {name}, Version {version} or any later version published by the Free Software
+Foundation"""
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
@@ -104,11 +124,17 @@ _GNU_ADDRESSES = (
     "02110-1301 USA",
 )
 
-# Identifier, name and versions of the GNU licences.
+# Identifier, name, version and date of the GNU licences.
 _GNU_LICENSES = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GPL", "GNU General Public License", "1", "February 1989"),
+    ("GPL", "GNU General Public License", "2", "June 1991"),
+    ("GPL", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL", "GNU Free Documentation License", "1.3", "3 November 2008"),
 )
 
 # Abbreviation, name and category of the Creative Commons licences.
@@ -127,53 +153,63 @@ def _opening_and_whole(opening: str, *rests: str) -> list[str]:
 
 
 def _templates() -> list[Template]:
-    wordings = {
-        ("MIT", "permissive"): [_MIT, "under the MIT License"],
-        ("ISC", "permissive"): [*_opening_and_whole(_ISC, _ISC_REST), "under the ISC License"],
-        ("Apache-2.0", "permissive"): [
-            *_opening_and_whole(_APACHE, _APACHE_REST),
-            "under the Apache License, Version 2.0",
-        ],
-        ("BSD-2-Clause", "permissive"): [
-            *_opening_and_whole(f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", _BSD_REST),
-            "under the BSD 2-Clause License",
-        ],
-        ("BSD-3-Clause", "permissive"): [
-            *_opening_and_whole(
-                f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", _BSD_REST
-            ),
-            "under the BSD 3-Clause License",
-        ],
-        ("MPL-2.0", "copyleft"): [
-            *_opening_and_whole(_MOZILLA, _MOZILLA_REST),
-            "under the Mozilla Public License 2.0",
-        ],
-        ("Unlicense", "public domain"): _opening_and_whole(_UNLICENSE, _UNLICENSE_REST),
-        ("CC0-1.0", "public domain"): ["CC0 1.0 Universal"],
-        (_NO_LICENSE, "restricted"): ["All rights reserved"],
-    }
-    for short, name, versions in _GNU_LICENSES:
+    found = []
+
+    def add(identifier: str, category: str, wordings: list[str], *required: str) -> None:
+        found.extend(Template(identifier, category, text, required) for text in wordings)
+        # The tag's first word, "SPDX", would make the tag alone resemble a short identifier's.
+        tag = f"License-Identifier: {identifier}"
+        found.append(Template(identifier, category, tag, (tag,), MENTION))
+
+    def mention(text: str, *required: str) -> None:
+        """Another way to name the licence that was added last."""
+        found.append(found[-1]._replace(text=text, required=required))
+
+    def title(text: str) -> None:
+        found.insert(-1, found[-1]._replace(text=text, required=(text,), rank=WORDING))
+
+    add("MIT", "permissive", [_MIT])
+    mention("under the MIT License", "MIT License")
+    add("ISC", "permissive", _opening_and_whole(_ISC, _ISC_REST))
+    mention("under the ISC License", "ISC License")
+    notices = _opening_and_whole(_APACHE, _APACHE_REST)
+    add("Apache-2.0", "permissive", notices, "Apache License", "Version 2.0")
+    title("Apache License Version 2.0, January 2004")
+    mention("under the Apache License, Version 2.0", "Apache License", "2.0")
+    add("Apache-1.1", "permissive", [])
+    title("The Apache Software License, Version 1.1")
+    mention("under the Apache License, Version 1.1", "Apache License", "1.1")
+    for count, conditions in ((2, _BSD_CONDITIONS), (3, f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}")):
+        wordings = _opening_and_whole(f"{conditions} {_BSD_DISCLAIMER}", _BSD_REST)
+        add(f"BSD-{count}-Clause", "permissive", wordings)
+        mention(f"under the BSD {count}-Clause License", f"BSD {count}-Clause")
+    mozilla = "Mozilla Public License"
+    add("MPL-2.0", "copyleft", _opening_and_whole(_MOZILLA, _MOZILLA_REST), mozilla, "v. 2.0")
+    mention(f"under the {mozilla} 2.0", mozilla, "2.0")
+    add("MPL-1.1", "copyleft", [_OLD_MOZILLA], mozilla, "Version 1.1")
+    mention(f"under the {mozilla} 1.1", mozilla, "1.1")
+    add("Artistic-1.0", "permissive", [_ARTISTIC])
+    add("Unlicense", "public domain", _opening_and_whole(_UNLICENSE, _UNLICENSE_REST))
+    add("CC0-1.0", "public domain", [])
+    mention("CC0 1.0 Universal", "CC0 1.0")
+    for short, name, version, day in _GNU_LICENSES:
         rests = [
             _GNU_REST.format(name=name, work=work, address=address)
             for work in ("program", "library")
             for address in _GNU_ADDRESSES
         ]
-        for version in versions:
-            wordings[f"{short}-{float(version)}", "copyleft"] = [
-                *_opening_and_whole(_GNU.format(name=name, version=version), *rests),
-                f"under the {name}, version {version}",
-            ]
+        notices = _opening_and_whole(_GNU.format(name=name, version=version), *rests)
+        if short == "GFDL":
+            notices = [_DOCUMENTATION.format(name=name, version=version)]
+        add(f"{short}-{float(version)}", "copyleft", notices, name, f"version {version}")
+        title(f"{name} Version {version}, {day}")
+        mention(f"under the {name}, version {version}", name, f"version {version}")
     for short, name, category in _COMMONS_LICENSES:
         for version in ("3.0", "4.0"):
-            wordings[f"CC-{short}-{version}", category] = [
-                f"under CC {short} {version}",
-                f"Creative Commons {name} {version}",
-            ]
-    for (identifier, _), texts in wordings.items():
-        # The tag's first word, "SPDX", would make the tag alone resemble a short identifier's.
-        if identifier != _NO_LICENSE:
-            texts.append(f"License-Identifier: {identifier}")
-    return [Template(*kind, text) for kind, texts in wordings.items() for text in texts]
+            add(f"CC-{short}-{version}", category, [])
+            mention(f"under CC {short} {version}", f"CC {short} {version}")
+            mention(f"Creative Commons {name} {version}", f"{name} {version}")
+    return [*found, Template(_NO_LICENSE, "restricted", "All rights reserved", rank=FALLBACK)]
 
 
 TEMPLATES = tuple(_templates())

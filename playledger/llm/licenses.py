@@ -27,6 +27,7 @@ from playledger.llm.words import Runs, bounds_of, split_words
 THRESHOLD = 0.8
 
 _TOLERANCE = 1e-9
+_MARGIN = 3
 _FIELDS = "license: string, category: string, dice: double, first_word: long, end_word: long"
 _FINDING = pa.struct(
     {
@@ -62,8 +63,12 @@ class TemplateMatcher:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be in (0, 1]")
         self._templates, self._threshold = templates, threshold - _TOLERANCE
-        words, self._words = normalized_words(pa.array([t.text for t in templates], pa.string()))
-        pairs = _word_pairs(words)
+        phrases = [phrase for template in templates for phrase in template.required]
+        texts = [*(template.text for template in templates), *phrases, " ".join("123456789")]
+        words, self._words = normalized_words(pa.array(texts, pa.string()))
+        spelled = [words[row].tolist() for row in range(len(templates), len(texts))]
+        self._phrases, self._minor_versions = dict(zip(phrases, spelled)), set(spelled[-1])
+        pairs = _word_pairs(words.take(np.arange(len(templates))))
         if not len(pairs) or not pairs.sizes.all():
             raise ValueError("templates are needed, each of two words or more")
         self._sets = [np.unique(pairs[template]) for template in range(len(pairs))]
@@ -120,34 +125,53 @@ class TemplateMatcher:
                 if (best := max(dice)) >= self._threshold:
                     yield best, start, places[dice.index(best)] + 1
 
+    def _names_rightly(self, pairs: np.ndarray, start: int, end: int, template: int) -> bool:
+        """Whether a passage, or the few words around it, has the template's name and version."""
+        around = pairs[max(start - _MARGIN, 0) : end + _MARGIN]
+        words = [*(around >> 32).tolist(), int(around[-1]) % 2**32, None]
+
+        def holds(phrase: str) -> bool:
+            own = self._phrases[phrase]
+            # "Version 2" is not the start of "version 2.1".
+            is_major = own[-1] in self._minor_versions and "." not in phrase
+            return any(
+                words[place - len(own) : place] == own
+                and not (is_major and words[place] in self._minor_versions)
+                for place in range(len(own), len(words))
+            )
+
+        return all(map(holds, self._templates[template].required))
+
     def _findings(self, pairs: np.ndarray, templates: Sequence[int]) -> list[tuple]:
         """Each licence's best passage. Of passages that overlap, only the best counts.
 
         An opening then gives way to the whole wording, if the text goes on to resemble that too.
         """
         passages = sorted(
-            (-dice, start - end, start, end, template)
+            (self._templates[template].rank, -dice, start - end, start, end, template)
             for template in templates
             for dice, start, end in self._passages(pairs, template)
+            if self._names_rightly(pairs, start, end, template)
         )
         taken, chosen, findings = np.zeros(len(pairs), bool), [], {}
-        for negative_dice, _, start, end, template in passages:
+        for _, negative_dice, _, start, end, template in passages:
             if not taken[start:end].any():
                 taken[start:end] = True
                 chosen.append((negative_dice, start, end, template))
         for negative_dice, start, end, template in chosen:
-            name, category, _ = self._templates[template]
+            name, category, *_, rank = self._templates[template]
             if name in findings:
                 continue
             taken[start:end] = False
-            for whole_dice, _, first, last, whole in passages:
+            for _, whole_dice, _, first, last, whole in passages:
                 goes_on = whole in self._wholes[template] and first < end < last
                 if goes_on and not taken[first:last].any():
                     negative_dice, start, end = whole_dice, first, last
                     break
             taken[start:end] = True
-            findings[name] = (name, category, -negative_dice, start, end + 1)
-        return sorted(findings.values(), key=lambda f: (-f[2], f[3] - f[4], f[3]))
+            order = (rank, negative_dice, start - end, start)
+            findings[name] = order, (name, category, -negative_dice, start, end + 1)
+        return [finding for _, finding in sorted(findings.values())]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, distinct = normalized_words(texts)
@@ -166,12 +190,15 @@ def scan_licenses(
     """Add ``licenses``: those whose template some passage of the whole ``text`` resembles.
 
     Each has its ``license``, ``category``, ``dice`` coefficient, and the place of its best passage
-    among the normalised words: ``first_word`` from 0 and ``end_word``, exclusive. The closest match
-    comes first; ties go to the longer passage, the earlier one, then the earlier template.
+    among the normalised words: ``first_word`` from 0 and ``end_word``, exclusive. Wordings come
+    before mentions, and "all rights reserved" comes last. Among those the closest match is first;
+    ties go to the longer passage, the earlier one, then the earlier template. A passage with
+    another name or version than its template's is no match, however close it is otherwise.
     A passage that resembles both a template and its opening is scored against the whole one.
 
     A null or empty text has an empty array. Rows are scanned on their own, whatever their id, in
     one pass without a shuffle. A column named ``licenses`` is replaced, and all others stay.
+    No rows give none.
     """
     matcher = TemplateMatcher(templates, threshold)
     scan = text_function(documents.sparkSession, matcher, f"array<struct<{_FIELDS}>>")

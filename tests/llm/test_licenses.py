@@ -70,7 +70,7 @@ def test_later_clauses_count_towards_the_score_and_the_passage():
     ],
 )
 def test_a_changed_late_clause_lowers_the_score_but_keeps_the_name(name, late_clause):
-    whole = max((template.text for template in TEMPLATES if template.license == name), key=len)
+    whole = longest_wording(name)
     # The changed clause is made up for the test.
     ((finding,),) = match([whole.replace(late_clause, "green cheese")])
     assert finding["license"] == name and 0.9 < finding["dice"] < 1
@@ -80,9 +80,56 @@ def test_case_markup_spelling_and_small_changes_do_not_hide_a_licence():
     commented = "\n".join(f" * {line}" for line in TEMPLATES[0].text.upper().split("\n"))
     reworded = commented.replace("THE AUTHORS", "SOME COMPANY").replace("SELL", "RENT")
     text = f"“Under the GNU General Public Licence” — version 2.\n{reworded}"
-    ((first, second),) = match([text])
-    assert (first["license"], first["first_word"], first["end_word"]) == ("GPL-2.0", 0, 8)
-    assert second["license"] == "MIT" and 0.9 < second["dice"] < 1
+    ((wording, mention),) = match([text])
+    assert (mention["license"], mention["first_word"], mention["end_word"]) == ("GPL-2.0", 0, 8)
+    assert wording["license"] == "MIT" and 0.9 < wording["dice"] < 1
+
+
+def longest_wording(name):
+    return max((template.text for template in TEMPLATES if template.license == name), key=len)
+
+
+# The holders, and the versions that no licence has, are made up for the test.
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (
+            "Copyright the Regents. All rights reserved. "
+            + longest_wording("BSD-3-Clause").replace("copyright holder", "regent"),
+            ["BSD-3-Clause", "All-Rights-Reserved"],
+        ),
+        (longest_wording("MPL-1.1"), ["MPL-1.1"]),
+        (longest_wording("GPL-2.0").replace("GNU General", "GNU Library General"), ["LGPL-2.0"]),
+        (longest_wording("GPL-2.0").replace("version 2", "version 7"), []),
+        (APACHE_NOTICE.replace("2.0", "3.0"), []),
+        (APACHE_NOTICE.replace("Apache", "Harbour"), []),
+        ("Released under the Apache License, Version 1.1", ["Apache-1.1"]),
+        ("Released under the Apache License, Version 2.5", []),
+        ("Released under the GNU General Public License, version 2.1", []),
+        ("Released under the GNU General Public License, version 2.0", ["GPL-2.0"]),
+        ("Shared under CC BY-NC-SA 2.5", []),
+    ],
+    ids=range(11),
+)
+def test_the_name_and_the_version_decide_among_similar_wordings(text, expected):
+    assert [finding["license"] for finding in match([text])[0]] == expected
+
+
+def test_the_choice_among_templates_equals_brute_force():
+    def dice(words, template):
+        own, other = set(zip(words, words[1:])), set(zip(template, template[1:]))
+        return 2 * len(own & other) / (len(own) + len(other))
+
+    chance = random.Random(3)
+    for _ in range(100):
+        wordings = [chance.choices("abcd", k=chance.randint(3, 9)) for _ in range(5)]
+        templates = [Template(str(n), "", " ".join(w), rank=n % 2) for n, w in enumerate(wordings)]
+        words = chance.choices("abcdx", k=25)
+        passages = [words[start:end] for end in range(26) for start in range(end)]
+        best = [max(dice(passage, wording) for passage in passages) for wording in wordings]
+        reached = [(number % 2, -score) for number, score in enumerate(best) if score >= 0.7]
+        findings = match([" ".join(words)], templates, 0.7)[0][:1]
+        assert [(int(f["license"]) % 2, -f["dice"]) for f in findings] == sorted(reached)[:1]
 
 
 @pytest.mark.parametrize(
