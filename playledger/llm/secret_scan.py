@@ -45,7 +45,9 @@ CHARACTER_CLASSES = (
 
 # Varied strings that are harmless: words, numbers, UUIDs, paths and slugs, and placeholders.
 ALLOW_LIST = (
-    "^[^0-9]*+$",
+    "^(?:[A-Z]?[a-z]{2,19}+(?![a-z])|[A-Z]{1,19}+(?![A-Za-z])|[-_/+])++$",
+    # One long word. Unlike a random run of letters, it hardly ever has two of the rarest ones.
+    "^(?![^jqxJQX]*+.[^jqxJQX]*+.)(?:[A-Z]?[a-z]++|[A-Z]++)$",
     "^[0-9]*+$",
     "^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     "^(?:[A-Z]?[a-z]*+[0-9]*+[-_/])++[A-Z]?[a-z]*+[0-9]*+$",

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -33,8 +33,10 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _RANK_FILE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# That pattern overflows the matcher's stack on a very long run of white space, so those are cut.
-_LONGEST_BLANK = 1000
+# That pattern overflows the matcher's stack on a very long run of white space. This one finds the
+# same piece of such a run, which is then merged on its own.
+_LONG = 1000
+_LONG_BLANK = regex.compile(rf"(\p{{White_Space}}{{{_LONG},}})(?!\P{{White_Space}})")
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
@@ -173,11 +175,16 @@ def _from_rank_file(content: bytes) -> Vocabulary:
         "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
+    @cache
+    def unsplit() -> tiktoken.Encoding:
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
     def encode(text: str) -> list[int]:
-        if len(text) < _LONGEST_BLANK:
+        if len(text) < _LONG:
             return encoding.encode_ordinary(text)
-        parts = re.split(rf"(\s{{{_LONGEST_BLANK}}})", text)
-        return list(chain.from_iterable(map(encoding.encode_ordinary, parts)))
+        parts = enumerate(_LONG_BLANK.split(text))
+        encoded = ((unsplit() if n % 2 else encoding).encode_ordinary(part) for n, part in parts)
+        return list(chain.from_iterable(encoded))
 
     fragments = (ranks[token] for token in ranks if _REPLACEMENT in token.decode(errors="replace"))
     return Vocabulary(lambda texts: map(encode, texts), fragments, word_start=" ")

@@ -73,6 +73,13 @@ def test_random_strings_are_found_under_their_narrowest_class(spark):
     assert found == [[(kind, 6, 6 + len(value))] for kind, value in zip(kinds, values)]
 
 
+def test_random_letters_are_found_without_any_digit(spark):
+    # The keys are made up for the test.
+    keys = ["kQzWvXbNdHfRtYpLmJcGsAeUoIiBrTwZ", "kqzwvxbndhfrtyplmjcgsaeuoikbrtwz"]
+    words = ["Rindfleischetikettierungsgesetzbuchdruck", "DEFAULT_WINDOW_BACKGROUND_STYLE"]
+    assert scan(spark, keys + words) == [[("entropy_base64", 0, 32)]] * 2 + [[]] * 2
+
+
 def test_harmless_strings_are_suppressed_but_pattern_matches_never(spark):
     harmless = [
         corpus.PROSE,
