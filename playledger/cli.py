@@ -87,7 +87,7 @@ def _log(spark: SparkSession, tables: str, name: str) -> DataFrame:
 @_command
 def build(spark, tables, output, database):
     """Run the whole workflow, or resume it."""
-    return end_to_end.build_warehouse(spark, tables, output, database)
+    return end_to_end.build_warehouse(spark, tables, output, database, GuardedStore)
 
 
 @_command

@@ -32,7 +32,7 @@ def is_invalid(table: Table) -> str:
 
 
 def _repeated(keys: DataFrame) -> DataFrame:
-    """The keys that occur twice. Ids are shuffled 64 to a row, but for the blocks with a repeat."""
+    """The keys that occur twice. Ids are first tested 64 to a row, which settles a sound batch."""
     if [kind for _, kind in keys.dtypes] == ["bigint"]:
         (name,) = keys.columns
         blocked = keys.withColumn("_block", F.expr(id_block(name)))

@@ -21,7 +21,11 @@ _STARTING_ROWS_NOTE = "starting_rows"
 
 
 def build_warehouse(
-    spark: SparkSession, input_folder: str, output_folder: str, database: str | None = None
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    database: str | None = None,
+    store_type: type[TableStore] = TableStore,
 ) -> DataFrame:
     """Build ``warehouse``, ``dump`` and ``snapshot`` under ``output_folder``; summarize each table.
 
@@ -31,7 +35,7 @@ def build_warehouse(
     finished build is left as it is; later inputs are loaded with the single jobs. With a
     ``database``, the tables and views get lasting names there.
     """
-    store = TableStore(spark, f"{output_folder}/warehouse")
+    store = store_type(spark, f"{output_folder}/warehouse")
 
     def raw(name: str) -> DataFrame:
         return read_table(spark, input_folder, name)
