@@ -41,7 +41,7 @@ from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch, materialize
 
 WINDOW_WORDS = 50
-# An anchor with more different passages than this is spread over the shards window by window.
+# An anchor with more different passages than this is spread over several shards.
 CROWD_PASSAGES = 512
 
 _ANCHOR_SHARE = 4
@@ -60,18 +60,26 @@ class _Search:
     crowd: int
 
     def passages(self, texts: pa.RecordBatch) -> pa.RecordBatch:
-        """Span, anchor and digest of passages that together hold each window of each text once."""
+        """Span, anchor and digest of passages that together hold each window of each text once.
+
+        The windows within a text's ``matched`` spans, if it has that column, are left out.
+        """
         words, distinct = split_words(texts["text"])
         hashes, short = RangeHashes(string_hashes(distinct)[words.values]), self.anchor_words
         counts = np.maximum(words.sizes - self.window + 1, 0)
         rows = np.repeat(np.arange(len(words)), counts)
         windows = counting_from(words.bounds[:-1], counts)
+        if "matched" in texts.schema.names:
+            starts, ends = _in_slice(texts["matched"], words)
+            is_open = ~np.isin(windows, counting_from(starts, ends - starts - self.window + 1))
+            rows, windows = rows[is_open], windows[is_open]
         runs = hashes.of(slice(-short), slice(short, None))
         anchors = sliding_minima(runs, self.window - short + 1)[windows]
 
         # A text that repeats itself keeps one anchor, so long stretches are cut.
         numbers = np.arange(len(rows))
-        since = numbers - np.maximum.accumulate(numbers * run_starts(rows, anchors))
+        opens = run_starts(rows, anchors, windows - numbers)
+        since = numbers - np.maximum.accumulate(numbers * opens)
         firsts = np.flatnonzero(since % self.window == 0)
         starts, rows = windows[firsts], rows[firsts]
         ends = starts + np.diff(firsts, append=len(numbers)) + self.window - 1
@@ -83,9 +91,8 @@ class _Search:
         """The fields of each text's ``wanted`` passages, and their words as a ``text``."""
         words, distinct = split_words(texts["text"])
         wanted = pa.RecordBatch.from_struct_array(texts["wanted"].flatten())
-        offsets = np.repeat(words.bounds[:-1], texts["wanted"].value_lengths().to_numpy())
-        starts, ends = wanted["start"].to_numpy(), wanted["end"].to_numpy()
-        quoted = distinct.take(words.values[counting_from(offsets + starts, ends - starts)])
+        starts, ends = _in_slice(texts["wanted"], words)
+        quoted = distinct.take(words.values[counting_from(starts, ends - starts)])
         lists = pa.ListArray.from_arrays(bounds_of(ends - starts).astype(np.int32), quoted)
         joined = pc.binary_join(lists, pa.scalar(" ", quoted.type))
         return wanted.drop_columns(["start", "end"]).append_column("text", joined)
@@ -106,6 +113,12 @@ class _Search:
         return _spans(shard, rows, starts, starts + lengths[places])
 
 
+def _in_slice(spans: pa.ListArray, words: Runs) -> list[np.ndarray]:
+    """The starts and ends of each text's spans, as places among the words of all the texts."""
+    offsets = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    return [offsets + spans.flatten().field(name).to_numpy() for name in ("start", "end")]
+
+
 def _spans(
     texts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
@@ -134,6 +147,9 @@ def _distinct_passages(texts: DataFrame, held: DataFrame, search: _Search) -> Da
     )
     sources = lookup(texts, held.select("doc").distinct(), "doc", "left_semi", "version", held)
     schema = "anchor long, digest long, first_doc long, last_doc long, text string"
+    # Each task passes on only one of a text's repeated rows.
+    number = F.expr("row_number() OVER (PARTITION BY doc, version ORDER BY doc) AS copy")
+    sources = sources.select(*_TEXT, "text", number).where("copy = 1").drop("copy")
     return map_text_slices(sources.join(wanted, _TEXT), search.quote, schema)
 
 
@@ -141,28 +157,27 @@ def _repeated_spans(texts: DataFrame, search: _Search, scratch: Scratch) -> Data
     """Spans of words, overlapping at will, that cover all windows which a lower ``doc`` has.
 
     A passage is searched for on behalf of its first document, and once more for all later ones
-    together, so a million copies weigh no more than two.
+    together, so a million copies weigh no more than two. A crowded anchor is cut into parts. The
+    windows that find no match in their part are searched for again, each as its own anchor.
     """
     held = _shared_passages(texts, search, scratch)
     distinct = scratch.materialize(_distinct_passages(texts, held, search))
-    counts = distinct.groupBy("anchor").agg(F.expr("count(DISTINCT digest) AS passages"))
+    counts = distinct.groupBy("anchor").agg(F.expr(f"ceil(count(*) / {search.crowd}) AS parts"))
     # A whole window as the anchor has one passage of each length at most, which is no crowd.
-    splits = (F.col("passages") > search.crowd) & F.lit(search.anchor_words < search.window)
-    crowded = scratch.materialize(counts.where(splits).select("anchor"))
-    streamed = distinct.selectExpr(
+    splits = (F.col("parts") > 1) & F.lit(search.anchor_words < search.window)
+    crowded = scratch.materialize(counts.where(splits))
+    streamed = lookup(distinct, crowded, "anchor", "left", spread_by="digest").selectExpr(
         "explode(array_distinct(array(first_doc, last_doc))) AS doc",
-        *("digest AS version", "anchor", "first_doc", "text"),
+        "xxhash64(anchor, pmod(digest, parts)) AS shard",
+        *("digest AS version", "anchor", "first_doc", "parts", "text"),
     )
-
-    def among_crowds(how: str) -> DataFrame:
-        return lookup(streamed, crowded, "anchor", how, spread_by="version")
-
-    found = map_shards(among_crowds("left_anti"), "anchor", search.matches, _SPAN, _SHARD_BYTES)
+    found = scratch.materialize(map_shards(streamed, "shard", search.matches, _SPAN, _SHARD_BYTES))
     if not crowded.isEmpty():
-        crowds = scratch.materialize(among_crowds("left_semi").select(*_TEXT, "text"))
+        matched = found.groupBy(_TEXT).agg(F.expr("collect_list((start, end)) AS matched"))
+        crowds = streamed.where("parts > 1").select(*_TEXT, "text").join(matched, _TEXT, "left")
         by_windows = replace(search, anchor_words=search.window)
-        found = found.union(_repeated_spans(crowds, by_windows, scratch))
-    found = found.join(streamed.drop("text").distinct(), _TEXT).selectExpr(
+        found = found.union(_repeated_spans(scratch.materialize(crowds), by_windows, scratch))
+    found = found.join(streamed.select(*_TEXT, "anchor", "first_doc"), _TEXT).selectExpr(
         *("anchor", "version AS digest", "first_doc", "doc = first_doc AS for_first"),
         *("start AS skipped", "end - start AS size"),
     )
