@@ -5,6 +5,9 @@
 A long text decides alone. A short or mixed one leans on what its page declares and on what the rest
 of its host is written in. The host's prior is smoothed toward its domain's, that toward its address
 suffix's, and that toward the whole corpus's, so a small host borrows from its neighbours.
+
+One more class stands for all languages that the text model has not learned. It explains a text by
+the pooled trigrams of all that it has, and is open to a row whose markup or suffix gives it a name.
 """
 
 from __future__ import annotations
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from playledger.llm.columns import let, named, other_columns
 from playledger.llm.dom import visible_texts
 from playledger.llm.tasks import map_partitions, sliced, text_function
-from playledger.llm.words import Runs, code_points, mix, split_words
+from playledger.llm.words import Runs, bounds_of, code_points, mix, split_words
 from playledger.operators.frames import collect_at_most
 from playledger.operators.joins import lookup
 from playledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 TRAINING_ROWS_PER_LANGUAGE = 20_000
+# Each language adds a quarter of a megabyte to the model that tasks receive.
+MAX_LANGUAGES = 500
 # How many documents the wider prior is worth at each step from corpus to suffix, domain and host.
 SMOOTHING = 10.0
 
@@ -42,7 +47,6 @@ SUFFIX_LANGUAGES = {
 
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
-_MAX_LANGUAGES = 500
 # A language's alphabet is its most frequent letters, up to this share of all that it writes. There
 # each text counts as about the same number of words, so a long one cannot crowd out the others.
 _ALPHABET_SHARE = 0.99
@@ -91,7 +95,7 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 class TextModel:
     """Naive Bayes over hashed character trigrams: one row of log probabilities per language.
 
-    ``alphabet`` flags the letters that any of the languages commonly uses.
+    A last row is for any other language. ``alphabet`` flags the letters that the known ones use.
     """
 
     languages: tuple[str, ...]
@@ -99,16 +103,20 @@ class TextModel:
     alphabet: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
-        """A number per language for each whole text; null unless most of its letters are known."""
+        """A number per row of the model for each whole text.
+
+        A text has none if most of its letters are unknown, and is null if it has no letters.
+        """
         words, distinct = split_words(texts)
         letters = _letters(distinct)
         grams, known = _trigrams(letters), letters.sums(self.alphabet[letters.values % _BUCKETS])
         by_word = (grams.sums(row[grams.values]) for row in self.log_probabilities)
         scores = [words.sums(row[words.values]) for row in by_word]
+        is_legible = words.sums((2 * known - letters.sizes)[words.values]) > 0
         return pa.ListArray.from_arrays(
-            np.arange(len(texts) + 1, dtype=np.int32) * len(scores),
-            np.stack(scores, axis=1).ravel() / _OVERLAP,
-            mask=pa.array(words.sums((2 * known - letters.sizes)[words.values]) <= 0),
+            bounds_of(is_legible * len(scores)).astype(np.int32),
+            np.stack(scores, axis=1)[is_legible].ravel() / _OVERLAP,
+            mask=pa.array(words.sums(letters.sizes[words.values]) == 0),
         )
 
 
@@ -129,16 +137,18 @@ def train_text_model(
     labelled: DataFrame,
     label_column: str = "lang",
     rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> TextModel:
     """Count the trigrams of about ``rows_per_language`` whole texts of each language at most.
 
     Texts are picked by their hash. Rows without a label or a text are passed over, and without
-    any others the model knows only ``UNDETERMINED``.
+    any others the model knows only ``UNDETERMINED``. ``max_languages`` guards against a column
+    that holds no labels: more raise an error, and none is ever dropped.
     """
     language = _language_code(F.col(label_column)).alias("language")
     rows = labelled.select(language, F.col("text").cast("string"))
     sizes = rows.dropna(subset="language").groupBy("language").count()
-    sizes = dict(collect_at_most(sizes, _MAX_LANGUAGES, "languages"))
+    sizes = dict(collect_at_most(sizes, max_languages, "languages"))
     size = F.create_map(*(F.lit(part) for item in sizes.items() for part in item))
     place = F.pmod(F.xxhash64("text"), size.cast("map<string, long>")[F.col("language")])
     counted = map_partitions(
@@ -153,8 +163,9 @@ def train_text_model(
     counts[row, table["bucket"].to_numpy()] = table["uses"].to_numpy()
     counts, letter_uses = np.hsplit(counts, 2)
     smoothed = counts + _PSEUDO_COUNT
+    shares = smoothed / smoothed.sum(axis=1, keepdims=True)
     # A trigram that no language has shown must not favour the one with the least training text.
-    logs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) * counts.any(axis=0)
+    logs = np.log(np.vstack([shares, shares.mean(axis=0)])) * counts.any(axis=0)
     return TextModel(tuple(languages), logs.astype(np.float32), _alphabet(letter_uses))
 
 
@@ -202,16 +213,27 @@ def _summed_votes(languages: int) -> Column:
     return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
 
 
-def _with_host_prior(
-    scored: DataFrame, corpus_prior: np.ndarray, names: Column, smoothing: float
-) -> DataFrame:
+def _with_claims(rows: DataFrame, learned: Column) -> DataFrame:
+    """Turn the languages of markup and suffix into the classes ``declared`` and ``expected``.
+
+    ``other`` is the first of the two that is a language code but not ``learned``.
+    """
+    codes = " ".join(rows.sparkSession._jvm.java.util.Locale.getISOLanguages())
+    country = F.create_map(*(F.lit(part) for item in SUFFIX_LANGUAGES.items() for part in item))
+    claims = {"declared": F.col("declared"), "expected": F.try_element_at(country, F.col("suffix"))}
+    others = F.array_except(F.split(F.lit(codes), " "), learned)
+    other = F.coalesce(*(F.when(F.array_contains(others, code), code) for code in claims.values()))
+    classes = F.array_append(learned, F.col("other"))
+    places = {name: F.array_position(classes, code) - 1 for name, code in claims.items()}
+    return rows.withColumn("other", other).withColumns(places)
+
+
+def _with_host_prior(scored: DataFrame, corpus_prior: np.ndarray, smoothing: float) -> DataFrame:
     """Add ``prior``. At each level a row is left out of the votes that it is judged by."""
     languages = len(corpus_prior)
     hosts = materialize(scored.groupBy(*_LEVELS).agg(_summed_votes(languages).alias("votes")))
-    country = F.create_map(*(F.lit(part) for item in SUFFIX_LANGUAGES.items() for part in item))
-    expected = F.try_element_at(country, F.col("suffix"))
-    prior = F.zip_with(
-        F.lit(corpus_prior), names, lambda p, name: p + name.eqNullSafe(expected).cast("double")
+    prior = F.transform(
+        F.lit(corpus_prior), lambda p, i: p + i.eqNullSafe(F.col("expected")).cast("double")
     )
     rows, nothing = scored, F.lit(np.zeros(languages))
     for level in _LEVELS:
@@ -236,10 +258,11 @@ def identify_languages(
     replace columns of their names. Priors, and how far declarations can be trusted, are estimated
     from all given rows.
 
-    Evidence that is null, or names a language that the model lacks, is left out, as is a text
-    without letters or mostly in a script that the model has not learned. With neither text nor
-    declaration a row is ``UNDETERMINED``, with confidence 0. Ties go to the first language by name.
-    Repeated rows all vote, and no rows give none.
+    A language that the model lacks is a candidate where an ISO 639-1 code or a country suffix names
+    it. Evidence that is null is left out, as is a text without letters. A text mostly in a script
+    that the model has not learned speaks only for such a candidate. With nothing from its text or
+    its declaration a row is ``UNDETERMINED``, with confidence 0. Ties go to the first learned
+    language by name. Repeated rows all vote, and no rows give none.
     """
     spark, count = records.sparkSession, len(model.languages)
     names = F.array(*map(F.lit, model.languages))
@@ -254,32 +277,40 @@ def identify_languages(
     scored = records.select(
         *(named(name).alias(f"carried_{number}") for number, name in enumerate(carried)),
         score(F.col("text").cast("string")).alias("logs"),
-        (F.array_position(names, _language_code(optional("declared"))) - 1).alias("declared"),
+        _language_code(optional("declared")).alias("declared"),
         *_address_levels(optional("host")),
     )
+    impossible, unnamed = F.lit(-np.inf), F.col("other").isNull()
+    only_other = F.when(~unnamed, F.array_append(F.array_repeat(impossible, count), 0.0))
+    logs = (
+        F.when(F.array_size("logs") == 0, only_other)
+        .when(unnamed, F.array_append(F.slice("logs", 1, count), impossible))
+        .otherwise(F.col("logs"))
+    )
     added = {"votes": _probabilities(F.col("logs")), "place": F.monotonically_increasing_id()}
-    scored = materialize(scored.withColumns(added))
+    scored = materialize(_with_claims(scored, names).withColumn("logs", logs).withColumns(added))
 
     agreement = F.get("votes", F.col("declared").cast("int")).cast("decimal(24,6)")
     votes, agreed, declarations = scored.agg(
-        _summed_votes(count), F.sum(agreement), F.count(agreement)
+        _summed_votes(count + 1), F.sum(agreement), F.count(agreement)
     ).first()
     # Until the corpus shows otherwise, nine in ten declarations are taken to be right.
     trust = min((float(agreed or 0) + 9) / (declarations + 10), 0.99)
-    declared_bonus = max(np.log(trust / (1 - trust) * max(count - 1, 1)), 0.0)
+    declared_bonus = max(np.log(trust / (1 - trust) * count), 0.0)
 
-    rows = _with_host_prior(scored, (np.array(votes) + 1) / (sum(votes) + count), names, smoothing)
+    rows = _with_host_prior(scored, (np.array(votes) + 1) / (sum(votes) + len(votes)), smoothing)
     posterior = _probabilities(
         F.transform(
             "prior",
             lambda prior, i: F.log(prior)
-            + F.coalesce(F.get("logs", i), F.lit(0.0))
+            + F.coalesce(F.get("logs", i), F.when(unnamed & (i == count), impossible), F.lit(0.0))
             + F.when(F.col("declared") == i, float(declared_bonus)).otherwise(0.0),
         )
     )
 
     def likeliest(column: str) -> Column:
-        return F.get(names, (F.array_position(column, F.array_max(column)) - 1).cast("int"))
+        place = (F.array_position(column, F.array_max(column)) - 1).cast("int")
+        return F.get(F.array_append(names, F.coalesce("other", F.lit(UNDETERMINED))), place)
 
     informed = F.col("logs").isNotNull() | (F.col("declared") >= 0)
     return rows.withColumn("posterior", F.when(informed, posterior)).select(

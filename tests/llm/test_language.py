@@ -1,7 +1,7 @@
+import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from playledger.llm import language, queries
@@ -54,12 +54,12 @@ def test_an_ambiguous_text_follows_the_other_evidence_and_a_clear_one_does_not(s
     assert [row["language"] for row in found[: len(cases)]] == [name for _, name in cases]
 
 
-def test_a_script_that_the_model_has_not_learned_is_no_evidence(spark):
+def test_a_script_that_the_model_has_not_learned_speaks_for_no_learned_language(spark):
     rows = [(f"{corpus.PROSE * 20} привет", "en"), ("der hut radio " * 20, "de")]
     model = language.train_text_model(small_table(spark, rows, "text string, lang string"))
     cases = [
         (("привет, привет", None, "paper.example"), language.UNDETERMINED),
-        (("港は静かだった the", "ja", None), language.UNDETERMINED),
+        (("港は静かだった the", "ja", None), "ja"),
         (("привет", "de", None), "de"),
         (("the harbour was quiet: привет", None, "paper.example"), "en"),
     ]
@@ -67,18 +67,70 @@ def test_a_script_that_the_model_has_not_learned_is_no_evidence(spark):
     assert [row["language"] for row in found] == [name for _, name in cases]
 
 
-def test_the_posterior_equals_the_formula(spark, model):
-    rows = [("cat", "de", "a.one.org"), ("hut", "de", "a.one.org"), ("the", None, "b.one.org")]
-    rows += [("der hut", "en", "two.org"), ("the cat", "en", "far.net")]
-    odds = np.exp(model.log_likelihoods(pa.array([row[0] for row in rows])).to_pylist())
-    votes = odds / odds.sum(axis=1, keepdims=True)
-    prior = (votes.sum(axis=0) + 1) / 7
-    for others in (votes[1:4], votes[1:3], votes[1:2]):
-        prior = (others.sum(axis=0) + 10 * prior) / (len(others) + 10)
-    trust = (votes[0, 0] + votes[1, 0] + votes[3, 1] + votes[4, 1] + 9) / 14
-    posterior = odds[0] * prior * [trust, 1 - trust]
-    expected = posterior.max() / posterior.sum()
-    assert identify(spark, model, rows)[0]["confidence"] == pytest.approx(expected, abs=1e-5)
+def test_markup_and_suffix_name_languages_that_the_model_lacks(spark, generated):
+    model = language.train_text_model(queries.read_corpus_table(spark, str(generated), "documents"))
+    italian = "Il porto era tranquillo quando sono arrivate le prime barche della mattina."
+    russian = "Утром в порту было тихо, и рынок ещё не открылся."
+    spanish = next(r["text"] for r in corpus.stored(generated, "documents") if r["lang"] == "es")
+    cases = [
+        ((italian, "it", "giornale.it"), "it"),
+        ((italian, None, "porto.it"), "it"),
+        ((russian, "ru", "gazeta.ru"), "ru"),
+        ((russian, None, "port.ru"), "ru"),
+        ((russian, "uk", "port.ru"), "uk"),
+        ((spanish, "it", "giornale.it"), "es"),
+    ]
+    found = identify(spark, model, [row for row, _ in cases] + [(spanish, "es", "x.com")] * 50)
+    assert [row["language"] for row in found[: len(cases)]] == [name for _, name in cases]
+
+
+def test_the_bound_on_languages_can_be_raised(spark):
+    rows = [(f"word {n}", "".join(chr(97 + int(d)) for d in f"{n:03}")) for n in range(510)]
+    labelled = small_table(spark, rows, "text string, lang string")
+    with pytest.raises(ValueError, match="at most 500"):
+        language.train_text_model(labelled)
+    assert len(language.train_text_model(labelled, max_languages=510).languages) == 510
+
+
+def plain_fusion(rows):
+    """Language and confidence of each row under the ``model`` fixture: German, English, other."""
+
+    def trigrams(text):
+        return [f" {word} "[i : i + 3] for word in text.split() for i in range(len(word))]
+
+    counts = [Counter(trigrams(text * 20)) for text in ("der hut radio ", "the cat radio ")]
+    described = []
+    for text, declared, host in rows:
+        address = [".".join(host.split(".")[-parts:]) for parts in (1, 2, 9)]
+        claims = [declared, language.SUFFIX_LANGUAGES.get(address[0])]
+        names = ["de", "en", next((c for c in claims if c not in (None, "de", "en")), "")]
+        odds = np.array([1.0, 1.0, bool(names[2])])
+        for gram in filter(lambda gram: any(gram in seen for seen in counts), trigrams(text)):
+            shares = [(seen[gram] + 0.5) / (seen.total() + 2**15) for seen in counts]
+            odds *= np.cbrt([*shares, np.mean(shares)])
+        described.append((odds / odds.sum(), address, np.array(names), *claims))
+    agreed = [votes[names == claim].sum() for votes, _, names, claim, _ in described if claim]
+    trust = (sum(agreed) + 9) / (len(agreed) + 10)
+    for votes, address, names, declared, expected in described:
+        prior = (sum(row[0] for row in described) + 1) / (len(rows) + 3) + (names == expected)
+        for level in range(3):
+            others = sum(row[0] for row in described if row[1][level] == address[level]) - votes
+            prior = others + 10 * prior / prior.sum()
+        bonus = max(2 * trust / (1 - trust), 1)
+        posterior = votes * prior * np.where(names == declared, bonus, 1)
+        yield names[posterior.argmax()], pytest.approx(posterior.max() / posterior.sum(), abs=1e-5)
+
+
+def test_every_row_equals_a_plain_version_of_the_whole_fusion(spark, model):
+    chance = random.Random(2)
+    hosts = ["a.one.org", "b.one.org", "two.org", "www.blatt.de", "post.uk", "a.porto.it", "far.it"]
+    usual = {"der hut": "de", "hut": "de", "the cat": "en", "radio": "en", "the hut": "it"}
+    rows = [
+        (text, chance.choice([usual[text]] * 5 + ["de", "nl", None, None]), chance.choice(hosts))
+        for text in chance.choices(list(usual), k=80)
+    ]
+    found = [(row["language"], row["confidence"]) for row in identify(spark, model, rows)]
+    assert found == list(plain_fusion(rows))
 
 
 def test_pages_give_their_visible_text_declaration_and_host(spark):
@@ -117,4 +169,5 @@ def test_odd_rows_ties_and_no_rows(spark, model):
     assert (tie["language"], tie["confidence"]) == ("de", pytest.approx(0.5))
     untrained = language.train_text_model(corpus.documents(spark, []))
     assert identify(spark, untrained, []) == []
-    assert identify(spark, untrained, [("cat", "en", None)])[0]["language"] == language.UNDETERMINED
+    found = identify(spark, untrained, [("cat", "en", None), ("cat", None, None)])
+    assert [row["language"] for row in found] == ["en", language.UNDETERMINED]
