@@ -164,7 +164,8 @@ def mix_sources(
 
     A null source, and a null or empty array, are the source ``None``. A null or blank text has
     size 0 and is never drawn. Ids may be null or shared. Repeats of a row all count, and are drawn
-    together. Other columns are left alone, and no rows give none.
+    together. Documents that tie in size are drawn in the order of their seeded hashes. Texts of any
+    length count whole. Other columns are left alone, and no rows give none.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("the share cannot be negative, and at least one epoch is needed")

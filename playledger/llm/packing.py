@@ -63,7 +63,7 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one
     piece of just ``end_id``. Every row is cut on its own, so a repeated row gives its pieces again
-    and a null id stays null. Other columns are ignored.
+    and a null id stays null. Other columns are ignored, and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = share_vocabulary(documents.sparkSession, tokenizer)

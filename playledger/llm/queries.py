@@ -25,6 +25,7 @@ from playledger.llm import (
 )
 from playledger.llm.columns import SPACE_PATTERN
 from playledger.llm.flow import Source
+from playledger.llm.tasks import use_small_batches
 from playledger.llm.vocabularies import vocabulary_path
 from playledger.operators.joins import broadcast_if_small
 from playledger.sources.tables import table_location
@@ -36,6 +37,8 @@ QUERY_EVERY = 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. This also sets the session up for sending texts to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(table_location(folder, name))
 
 
@@ -145,7 +148,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once the fifty-word windows of earlier documents are cut out."""
     documents = read_corpus_table(spark, folder, "documents")
-    single_spaced = F.trim(F.regexp_replace("text", rf"{SPACE_PATTERN}{{2,}}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, rf"{SPACE_PATTERN}{{2,}}|[\x09-\x0D]", " "))
     return substring_dedup.remove_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

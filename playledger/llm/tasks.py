@@ -51,14 +51,18 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(folder.location(name))
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors, and keep batches small.
+def use_small_batches(spark: SparkSession) -> None:
+    """Cut the session's Arrow batches to the size of a slice, unless it has chosen a size itself.
 
-    Spark's default batch is buffered several times on its way to Python, outside the heap. So it is
-    cut to the size of a slice, unless the session has chosen a size itself.
+    Spark's default batch is buffered several times on its way to Python, outside the heap. The
+    setting holds for a whole session, so only entry points call this, and operators never do.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all present and future executors."""
     with _shipping:
         _ship_once(spark.sparkContext)
 

@@ -48,3 +48,31 @@ def test_running_twice_gives_the_same_sequences(spark, data_dir):
 def test_odd_rows_and_no_rows_pass_through(spark, rows, packed_ids):
     documents = corpus.with_clashing_columns(small_table(spark, rows, corpus.DOCUMENTS))
     assert [row["doc_id"] for row in stage_results(spark, documents)["packing"]] == packed_ids
+
+
+def odd_rows_after(spark, stage):
+    documents = corpus.odd_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents, "")
+    assert stage == "packing" or result.dtypes == documents.dtypes
+    return corpus.records(result)
+
+
+@pytest.mark.parametrize(
+    "stage, ids",
+    [("line_dedup", [0, 1, 1, 6, 7, 7]), ("jaccard_join", [0, 0, 1, 1, 3, 4, 5, 6, 7, 7])],
+)
+def test_the_deduplicating_stages_take_odd_rows_directly(spark, stage, ids):
+    rows = odd_rows_after(spark, stage)
+    assert sorted(row["doc_id"] or 0 for row in rows) == ids
+    assert corpus.LONG_TEXT in [row["text"] for row in rows]
+    assert {row[name] for row in rows for name in corpus.CLASHING} == {"mine"}
+
+
+def test_the_last_two_stages_take_odd_rows_directly(spark):
+    drawn = Counter(row["doc_id"] for row in odd_rows_after(spark, "source_mixing"))
+    assert drawn == {None: 3, 1: 6, 2: 3, 6: 1, 7: 6}
+    pieces = odd_rows_after(spark, "packing")
+    firsts = [row["doc_id"] for row in pieces if row["piece"] == 0]
+    assert Counter(firsts) == Counter(row[0] for row in corpus.ODD_ROWS)
+    assert {row["length"] for row in pieces if row["doc_id"] in (3, 4)} == {1}
+    assert sum(row["length"] for row in pieces if row["doc_id"] == 6) > 400_000

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from playledger.llm import plain_sql, queries, substring_dedup
@@ -62,6 +63,13 @@ def test_the_query_equals_its_statement(spark, generated):
     compare.assert_matches_sql(found, corpus.connect(generated), plain_sql.DEDUPLICATED_PASSAGES)
 
 
+def test_the_query_takes_a_null_or_blank_text_for_one_without_words(spark, tmp_path):
+    rows = corpus.documents(spark, [None, "", " \n", "\x0bone\xa0two \t three\x1f\r"]).toArrow()
+    pq.write_table(rows, tmp_path / "documents.parquet")
+    found = queries.deduplicated_passages(spark, str(tmp_path))
+    compare.assert_matches_sql(found, corpus.connect(tmp_path), plain_sql.DEDUPLICATED_PASSAGES)
+
+
 def test_odd_rows(spark):
     copy = corpus.with_clashing_columns(corpus.documents(spark, [corpus.LONG_TEXT]))
     documents = corpus.odd_documents(spark).union(copy)
