@@ -1,7 +1,8 @@
 """Turn a table of raw documents into packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Every stage reads texts of any length
+whole, is not disturbed by extra columns of any name or by nulls in them, and turns no rows to none.
 """
 
 from __future__ import annotations
@@ -16,32 +17,55 @@ from playledger.llm.queries import (
     read_corpus_table,
     rotating_weights,
 )
+from playledger.llm.tasks import use_small_batches
 from playledger.llm.vocabularies import vocabulary_path
 from playledger.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each row is judged on its own, whatever its id, so equal texts and repeated rows fare alike.
+    """
+    use_small_batches(spark)
     return fertility.drop_rejected(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, count the characters anew, and drop documents without a word left."""
+    """Remove repeated lines, count the characters anew, and drop documents without a word left.
+
+    Null and empty texts have none. Of equal texts the lowest id stays, rows without an id counting
+    last. Repeats of a row take nothing from each other.
+    """
+    use_small_batches(spark)
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% similarity of five-word shingles."""
+    """Keep the lowest id of each group linked by 80% similarity of five-word shingles.
+
+    Equal texts are such a group. Rows without an id or a word all stay, as do a kept row's repeats.
+    """
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweigh the sources. A document is returned as often as it is drawn: up to three times."""
+    """Reweigh the sources. A document is returned as often as it is drawn: up to three times.
+
+    A null source is one more source, and a null or empty text is never drawn. Ties are broken by a
+    seeded hash, and repeats of a row are drawn together.
+    """
     return mixing.mix_sources(docs, rotating_weights).corpus
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their ids and their places in sequences."""
+    """Tokenise every row, and return its pieces with their ids and their places in sequences.
+
+    A null or empty text is one end token, a null id stays null, and a repeated row is packed again.
+    Pieces of equal length are placed in the order of their ids.
+    """
+    use_small_batches(spark)
     pieces = packing.cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
     return packing.pack_pieces(pieces, packing.shard_count(docs))
 
