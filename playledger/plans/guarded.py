@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from playledger.operators.frames import Tally
 from playledger.operators.guard import offending_rows
 from playledger.schema import WAREHOUSE
 from playledger.sources.scratch import Scratch
-from playledger.sources.store import Append, Replace, TableStore
+from playledger.sources.store import GUARDED_NOTE, Append, Replace, TableStore
 
 _GUARDED = {table.name: table for table in WAREHOUSE}
 
@@ -36,7 +36,8 @@ class GuardedStore(TableStore):
     """A table store that publishes no row which breaks a rule of its warehouse table.
 
     That holds for every job that is given the store: loads, merges, streams, adopting and
-    restoring. They raise ``RefusedWriteError``, and the offending rows are in ``refusals``.
+    restoring. They raise ``RefusedWriteError``, and the offending rows are in ``refusals``. From its
+    first commit on, the warehouse refuses the writes of a plain ``TableStore``.
     """
 
     _vetted: str | None = None
@@ -72,6 +73,9 @@ class GuardedStore(TableStore):
                     self._vetted = None
         return tally.result().rows, offences
 
+    def _publish(self, edition: str, tables: Mapping, notes: dict) -> None:
+        super()._publish(edition, tables, {**notes, GUARDED_NOTE: True})
+
     def _offences(self, name: str, batch: DataFrame, stored: DataFrame) -> Offences:
         tally = Tally(*(F.count_if(flag).alias(flag) for flag in ("is_invalid", "conflicts")))
         with Scratch(self.spark) as scratch:

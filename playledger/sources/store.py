@@ -26,6 +26,7 @@ from playledger.sources.sql_catalog import FactParts, name_warehouse
 from playledger.sources.tables import small_table, table_location
 from playledger.star import Star
 
+GUARDED_NOTE = "guarded"
 _DATABASES_NOTE = "sql_databases"
 _TWIN = "_reordered"
 
@@ -257,6 +258,8 @@ class TableStore:
 
     def vet(self, name: str, added: Callable[[], DataFrame], kept: Callable[[], DataFrame]) -> None:
         """A subclass sees here what a commit adds to a table and keeps of it, and may refuse."""
+        if self.notes.get(GUARDED_NOTE) and TABLES.get(name) in WAREHOUSE:
+            raise PermissionError(f"{self.root} enforces its keys; open it as a GuardedStore")
 
     def _publish(self, edition: str, tables: Mapping[str, _StoredTable], notes: dict) -> None:
         for name, table in tables.items():

@@ -50,6 +50,8 @@ def test_sound_rows_load_with_defaults_and_unmatched_ids_unless_stopped(
     assert (added.publisher_id, added.is_indie) == (99, False) and added.created_at
     names = frame(spark, "genres", [(20, "action"), (21, "Action ")])
     assert guarded.offer("genres", names) == (2, Offences(0, 0))
+    with pytest.raises(PermissionError, match="GuardedStore"):
+        TableStore(spark, guarded.root).commit({"genres": Append(names)})
 
 
 def test_the_loads_pass_and_a_faulty_commit_changes_no_table(spark, guarded):
