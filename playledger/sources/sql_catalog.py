@@ -39,9 +39,9 @@ VIEW_DEFINITIONS = {
         SELECT name AS platform, quarter, sum(units) AS units_sold,
             CAST(sum(revenue) AS {money}) AS revenue, count(*) AS distinct_games_sold
         FROM (
-            SELECT platform_id, game_id, trunc(sale_date, 'quarter') AS quarter,
+            SELECT platform_id, game_id, trunc(sale_month, 'quarter') AS quarter,
                 sum(units_sold) AS units, sum(revenue_usd) AS revenue
-            FROM {db}.game_sales GROUP BY ALL
+            FROM {db}.sales_by_game GROUP BY ALL
         )
         JOIN {db}.platforms USING (platform_id)
         GROUP BY name, quarter""",

@@ -37,6 +37,9 @@ def test_a_month_filter_opens_only_that_month_also_after_a_load(spark, store):
     assert session.table("pruned.game_sales").columns == GAME_SALES.columns
     assert ids(session.table("pruned.sales_by_game")) == list(range(1, 9))
 
+    spoil_months_other_than(TableStore(spark, store.root), "2023-01", "2023-02")
+    quarter = session.table("pruned.vw_platform_performance").where("quarter = '2023-01-01'")
+    assert dict(quarter.select("platform", "revenue").collect()) == {"Vapor": 200, "Saga": 5}
     spoil_months_other_than(TableStore(spark, store.root), "2023-02")
     summary = session.table("pruned.vw_executive_summary").where("month = '2023-02-01'")
     assert summary.groupBy().sum("revenue_usd").first()[0] == 105
