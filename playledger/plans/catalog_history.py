@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.operators import history
 from playledger.operators.joins import lookup
 from playledger.sources.responses import parse_app_details
 from playledger.sources.scratch import Scratch
-from playledger.sources.store import Append, Layout, TableStore
+from playledger.sources.store import Append, TableStore
 
 HISTORY = "catalog_history"
 SIGHTINGS = "catalog_sightings"
@@ -17,35 +18,40 @@ _SHOWN_DDL = "title string, publisher string, price_cents bigint"
 _SIGHTINGS_DDL = f"response_id bigint, appid bigint, fetched_at timestamp, {_SHOWN_DDL}"
 _HISTORY_DDL = (
     f"appid bigint, version_no int, {_SHOWN_DDL}, responses bigint, "
-    "valid_from timestamp, valid_to timestamp"
+    "valid_from timestamp, valid_to timestamp, fold_no int"
 )
-_BY_APP = Layout("app_group", "pmod(hash(appid), 16)", ("appid", "version_no"))
+_FOLDS_NOTE = "history_folds"
+_VERSION = ["appid", "version_no"]
 
 
 def fold_into_history(store: TableStore, details: DataFrame) -> None:
     """Bring the stored history up to date with landed responses, in any batches and any order.
 
-    A late response can split an old version, so the three values of every response are kept. Only
-    the apps with a new response get their versions anew, and only the folders that hold those are
-    rewritten. Responses that were folded in before change nothing.
+    A late response can split an old version, so the three values of every response are kept. The
+    apps with a new response get their versions anew. Only those that differ are written, and their
+    earlier rows are retracted. Responses that were folded in before change nothing.
     """
     store.declare(SIGHTINGS, _SIGHTINGS_DDL)
-    store.declare(HISTORY, _HISTORY_DDL, _BY_APP)
+    store.declare(HISTORY, _HISTORY_DDL)
+    fold_no = store.notes.get(_FOLDS_NOTE, 0) + 1
     with Scratch(store.spark) as scratch:
-        arrived, known = history.sightings(parse_app_details(details)), store.read(SIGHTINGS)
-        new = scratch.materialize(arrived.join(known, "response_id", "left_anti"))
+        arrived = history.sightings(parse_app_details(details))
+        new = scratch.materialize(arrived.join(store.read(SIGHTINGS), "response_id", "left_anti"))
         apps = scratch.materialize(new.select("appid").distinct())
-        seen = new
-        if store.folders(SIGHTINGS):
-            earlier = lookup(known, apps, "appid", "left_semi", "response_id")
-            seen = new.unionByName(scratch.materialize(earlier))
-        folders = store.folders_holding(HISTORY, apps, placed_like=apps)
-        others = lookup(store.read(HISTORY, folders), apps, "appid", "left_anti", "version_no")
-        rows = scratch.materialize(history.versions(seen)).unionByName(others)
-        store.commit({SIGHTINGS: Append(new), HISTORY: Append(rows, instead_of=folders)})
+        seen, stored = scratch.materialize_all(
+            {name: lookup(store.read(name), apps, "appid", "semi") for name in (SIGHTINGS, HISTORY)}
+        ).values()
+        current = history.versions(new.unionByName(seen))
+        changed = scratch.materialize(current.subtract(stored.select(current.columns)))
+        # A further response never merges two versions, so every stored one has a successor.
+        outdated = stored.join(changed, _VERSION, "left_semi").select(*_VERSION, "fold_no")
+        rows = changed.withColumn("fold_no", F.lit(fold_no))
+        changes = {SIGHTINGS: Append(new), HISTORY: Append(rows, retracting=outdated)}
+        store.commit(changes, {_FOLDS_NOTE: fold_no})
 
 
 def history_with_games(store: TableStore, games: DataFrame) -> DataFrame:
     """The stored versions, each with the ``game_id`` under which its app is loaded, if it is."""
-    stored, loaded = store.read(HISTORY), games.selectExpr("store_appid AS appid", "game_id")
+    stored = store.read(HISTORY).drop("fold_no")
+    loaded = games.selectExpr("store_appid AS appid", "game_id")
     return lookup(stored, loaded, "appid", "left", "version_no").select(*stored.columns, "game_id")

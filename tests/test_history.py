@@ -3,7 +3,7 @@
 import random
 
 from playledger import TableStore, read_table
-from playledger.plans.catalog_history import fold_into_history, history_with_games
+from playledger.plans.catalog_history import HISTORY, fold_into_history, history_with_games
 from playledger.queries.plain_sql import statement
 from tests.compare import assert_matches_sql, connect
 from tests.samples import SMALL, details, frame, write_tables
@@ -28,3 +28,8 @@ def test_late_and_repeated_responses_give_the_history_of_one_batch(spark, tmp_pa
         fold_into_history(store, frame(spark, "app_details", batch))
     found = history_with_games(TableStore(spark, store.root), read_table(spark, folder, "games"))
     assert_matches_sql(found, connect(folder), statement("catalog_history"))
+
+    # The newest response closes one version and opens another, and nothing else is written.
+    fold_into_history(store, frame(spark, "app_details", [details(600, 100, 999, name="Omega")]))
+    assert store.read(HISTORY, store.folders(HISTORY)[-2:]).count() == 2
+    assert store.read(HISTORY).where("appid = 100 AND valid_to IS NULL").count() == 1
