@@ -50,7 +50,7 @@ def _equal_neighbors(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _key_rows(batch: pa.RecordBatch, make_keys: MakeKeys) -> pa.RecordBatch:
-    batch = batch.take(np.unique(batch["variant"].to_numpy(), return_index=True)[1])
+    batch = batch.take(np.sort(np.unique(batch["variant"].to_numpy(), return_index=True)[1]))
     rows, keys, tags = make_keys(batch)
     order = np.argsort(keys)
     follows, is_followed = _equal_neighbors(keys[order])
@@ -179,6 +179,8 @@ class Verifier(Comparer):
     """
 
     regroupings: int
+    # Regrouping has a price, which only a group of more blocks than this can earn back.
+    crowd_blocks = 1
 
     @abstractmethod
     def condense(self, findings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -210,7 +212,7 @@ class Verifier(Comparer):
             meetings = scratch.materialize(_meetings(unsettled, split, wide))
             wanted = broadcast_if_small(meetings.select("owner"))
             items = scratch.materialize(items.join(wanted, "owner", "left_semi"))
-            crowded = F.expr(f"{regroupings_left} > 0 AND least(rows, columns) > 1")
+            crowded = F.lit(regroupings_left > 0) & (F.least("rows", "columns") > self.crowd_blocks)
             found.append(self._compared(_tiles(meetings.where(~crowded)), items))
             if meetings.where(crowded).isEmpty():
                 break

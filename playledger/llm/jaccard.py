@@ -21,7 +21,7 @@ from playledger.llm.candidates import (
 )
 from playledger.llm.columns import WORD_PATTERN, named, unused_name
 from playledger.llm.shingles import PartEnum, shingle_sets
-from playledger.llm.tasks import text_function
+from playledger.llm.tasks import staged_job, text_function
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.operators.networks import connected_components
 from playledger.sources.scratch import Scratch, materialize
@@ -186,7 +186,7 @@ def label_components(
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
     exact = exact_threshold(threshold)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with Scratch(texts.sparkSession) as scratch:
+    with staged_job(texts.sparkSession) as scratch:
         members = scratch.materialize(_candidate_members(texts.dropna(), width, exact, scratch))
         items = scratch.materialize(distinct_texts(members, texts.dropna(), scratch))
         linked = _Linker(width, exact).verify(members, items, scratch, block_texts)

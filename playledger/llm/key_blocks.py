@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from playledger.llm.candidates import groups_of
 from playledger.llm.segments import Keys
-from playledger.llm.tasks import map_partitions, release_shuffles, sliced
+from playledger.llm.tasks import map_partitions, sliced
 from playledger.llm.words import as_list, bounds_of, run_starts
 from playledger.sources.scratch import Scratch
 
@@ -126,7 +126,8 @@ def _matches(bucket: int, entries: _Entries) -> pa.RecordBatch:
     lowest, frequent = np.minimum.reduceat(owners, firsts)[key_of], flags & _FREQUENT > 0
     names = np.where(frequent, bucket << 32 | hashes[rows].view(np.int64), lowest)
     found = pa.record_batch({"key": names, "owner": owners, "is_frequent": frequent})
-    return found.filter(frequent | ((flags & _SEGMENT > 0) & (owners > lowest)))
+    counts = frequent | ((flags & _SEGMENT > 0) & (owners > lowest))
+    return found.filter(counts & run_starts(key_of, owners))
 
 
 def _shed(entries: _Entries) -> tuple[_Entries, _Entries]:
@@ -180,7 +181,6 @@ def groups_by_shared_segments(
     blocks = map_partitions(texts, packed, _BLOCKS).repartition("bucket", "salt")
     matches = map_partitions(blocks.sortWithinPartitions("bucket"), match, _MATCHES)
     matches = scratch.materialize(matches.repartition("owner").distinct())
-    release_shuffles(scratch.spark)
     named = matches.where("NOT is_frequent").selectExpr("key AS label", "owner", "true AS is_core")
     frequent = matches.where("is_frequent").selectExpr("key", "owner", "true AS is_core")
-    return named.union(named.withColumn("owner", named.label).distinct()).union(groups_of(frequent))
+    return named.union(named.withColumn("owner", named.label)).union(groups_of(frequent)).distinct()

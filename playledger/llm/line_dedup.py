@@ -23,7 +23,7 @@ from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_k
 from playledger.llm.columns import WORD_PATTERN, document_key, let, named, unused_name
 from playledger.llm.edit_distance import EditTests, Tolerance
 from playledger.llm.key_blocks import groups_by_shared_segments
-from playledger.llm.tasks import map_shards, map_text_slices, release_shuffles, shards
+from playledger.llm.tasks import map_shards, map_text_slices, shards, staged_job
 from playledger.llm.words import Runs, as_list, bounds_of, counting_from, mix, run_starts
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.sources.scratch import Scratch, materialize
@@ -117,6 +117,7 @@ class _EarlierMatches(Verifier):
     tolerance: Tolerance
     columns = ("owner", *_PLACE)
     regroupings = 1
+    crowd_blocks = 8
 
     def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(self._matches, shards(batches, "tile", _COMPARED_BYTES))
@@ -201,7 +202,6 @@ def _removals(
     """For each text that loses any, the numbers of those ``lines`` and how many are ``n_near``."""
     texts = documents.select(*document_key(), F.col("text").cast("string")).dropna()
     ledger = _ledger(texts, scratch)
-    release_shuffles(scratch.spark)
     chars, copies = ledger.selectExpr("nvl(sum(chars), 0)", "nvl(max(copies), 0)").first()
     texts = texts.join(broadcast_if_small(ledger.select(*_TEXT, "serial", "repeats")), _TEXT)
     if copies > 1:
@@ -228,7 +228,7 @@ def _rewritten(
         raise ValueError("min_chars must be more than twice max_edits, which cannot be negative")
     if tolerance.percent not in range(26):
         raise ValueError("edit_percent must be a whole number from 0 to 25")
-    with Scratch(documents.sparkSession) as scratch:
+    with staged_job(documents.sparkSession) as scratch:
         removals = _removals(documents, tolerance, min_chars, block_texts, scratch)
         removals = materialize(removals.select(F.struct("*").alias(name)))
     removal, (doc, version) = named(name), document_key()

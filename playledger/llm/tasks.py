@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.sources.files import Files
-from playledger.sources.scratch import new_folder
+from playledger.sources.scratch import Scratch, new_folder
 
 # Working arrays take about thirty times the size of the text that they are made from.
 SLICE_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = __name__.partition(".")[0]
 _shipping = Lock()
 
@@ -147,6 +149,17 @@ def map_shards(
     )
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of finished shuffles, which Spark only does when its JVM collects garbage."""
-    spark._jvm.System.gc()
+@contextmanager
+def staged_job(spark: SparkSession) -> Iterator[Scratch]:
+    """Working space for a job that stores each step's result, and so never rereads a shuffle.
+
+    Within the block, Spark frees a step's shuffle files when it ends instead of at some later
+    garbage collection. The disks then hold one step's shuffles, and not those of all steps.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playledger.llm import key_blocks, line_dedup, queries, segments
+from playledger.llm import key_blocks, line_dedup, queries, segments, tasks
 from playledger.llm.edit_distance import EditTests, Tolerance
 from tests import compare
 from tests.llm import corpus
@@ -98,7 +98,8 @@ def test_long_lines_are_repeats_up_to_a_twentieth_of_their_length(spark):
     assert (found[1]["text"], found[1]["n_near_removed"]) == (too_far, 3)
 
 
-def test_a_crowd_of_long_templated_lines_is_settled_exactly(spark):
+def test_a_crowd_of_long_templated_lines_is_settled_exactly(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup._EarlierMatches, "crowd_blocks", 1)
     chance = random.Random(0)
     codes = ["".join(chance.choices("0123", k=chance.randint(9, 12))) for _ in range(120)]
     parts = [(corpus.PROSE[:70], code) for code in codes[:70]]
@@ -145,7 +146,8 @@ def test_a_key_with_half_of_all_entries_is_spread_over_tasks_and_still_meets():
 
     found = [row for task in tasks for rows in key_blocks.match([task]) for row in rows.to_pylist()]
     frequent = {(row["key"], row["owner"]) for row in found if row["is_frequent"]}
-    assert frequent == {(min(frequent)[0], owner) for owner in owners[hashes == hashes[0]]}
+    name = min(frequent)[0]
+    assert frequent == {(name, owner) for owner in owners[hashes == hashes[0]].tolist()}
     assert {"key": owners[1], "owner": owners[-3], "is_frequent": False} in found
 
 
@@ -242,5 +244,20 @@ def test_a_text_of_very_many_equal_lines_keeps_one(spark):
     assert (row.text, row.n_exact_removed) == ("the same line, over and over", 99_999)
 
 
+def test_lines_that_share_frequent_and_rare_segments_are_not_their_own_repeats(spark):
+    ends = (" ".join(corpus.words(60, seed)) for seed in range(3))
+    text = "\n".join(f"{corpus.PROSE} {'la ' * 900}{end}" for end in ends)
+    (row,) = line_dedup.remove_repeated_lines(corpus.documents(spark, [text])).collect()
+    assert row.text == text
+
+
 def test_no_documents_give_none(spark):
     assert line_dedup.remove_repeated_lines(corpus.documents(spark, [])).collect() == []
+
+
+def test_the_settings_of_the_session_are_left_as_they_were(spark):
+    session = spark.newSession()
+    names = (tasks._BATCH_BYTES_SETTING, tasks._CLEANUP_SETTING)
+    before = list(map(session.conf.get, names))
+    line_dedup.remove_repeated_lines(corpus.documents(session, ["no keys", " " * 30]))
+    assert list(map(session.conf.get, names)) == before
