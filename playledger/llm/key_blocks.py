@@ -21,6 +21,7 @@ from playledger.llm.candidates import groups_of
 from playledger.llm.segments import Keys
 from playledger.llm.tasks import map_partitions, sliced
 from playledger.llm.words import as_list, bounds_of, run_starts
+from playledger.session import shuffle_partitions
 from playledger.sources.scratch import Scratch
 
 BUCKET_KEYS = 2**19
@@ -31,6 +32,7 @@ _SAMPLE_EVERY = 64
 _FREQUENT_IN_SAMPLE = 8
 _FREQUENT_IN_BUCKET = 64
 _OVERFLOW = 4
+_BUCKETS_PER_TASK = 4
 _BLOCKS = "bucket long, salt long, first_owner long, marks binary, steps array<binary>"
 _MATCHES = "key long, owner long, is_frequent boolean"
 
@@ -172,7 +174,8 @@ def groups_by_shared_segments(
     ``make_keys`` gives the keys of some rows of ``texts``, with owners in the place of ``rows``.
     Owners that rise in small steps pack best. ``expected_keys`` only sets the number of buckets.
     """
-    bucket_count = min(expected_keys // BUCKET_KEYS + 1, 2**31)
+    fewest = _BUCKETS_PER_TASK * shuffle_partitions(scratch.spark)
+    bucket_count = max(expected_keys // BUCKET_KEYS, fewest)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in _gathered(map(make_keys, sliced(batches))):

@@ -27,12 +27,13 @@ from playledger.llm.words import (
     sliding_minima,
 )
 
+# The next settings trade the number of keys against chance matches. None can lose a close pair.
 # Each end of the strings of a band has about this many indexes, for neighbouring segments.
-_INDEXES_PER_END = 3
+_INDEXES_PER_END = 8
 # A substring of this width or more is known by the part that starts at one of its first few places.
 _SAMPLED_WIDTH = 15
-_STRIDE = 5
-_SPAN = 2 * _STRIDE
+_STRIDE = 4
+_SPAN = 3 * _STRIDE
 _ORDER_BITS = 11
 
 
@@ -123,7 +124,7 @@ def _samples(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(order), dtype=np.min_scalar_type(2 ** (place_bits + _ORDER_BITS) - 1))
     least = sliding_minima(order.astype(places.dtype, copy=False) << place_bits | places, _SPAN)
     ahead = (least - places[: len(least)]).astype(np.uint8)
-    ahead = np.minimum(ahead, ahead - np.uint8(_STRIDE))
+    ahead -= ahead // _STRIDE * _STRIDE
     is_new = np.append(True, ahead[1:] + 1 != ahead[:-1])
     picks = np.flatnonzero(is_new)
     return picks + ahead[picks], np.cumsum(is_new, dtype=np.int32) - 1
