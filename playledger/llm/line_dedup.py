@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from playledger.llm import segments
-from playledger.llm.candidates import BLOCK_TEXTS, Verifier, groups_of, shared_keys
+from playledger.llm.candidates import Verifier, groups_of, shared_keys
 from playledger.llm.columns import WORD_PATTERN, document_key, let, named, unused_name
 from playledger.llm.edit_distance import EditTests, Tolerance
 from playledger.llm.key_blocks import groups_by_shared_segments
@@ -31,6 +31,8 @@ from playledger.sources.scratch import Scratch, materialize
 MAX_EDITS = 2
 EDIT_PERCENT = 5
 MIN_CHARS = 20
+# A group of up to this many lines is settled in one block, and so is sent only once.
+BLOCK_LINES = 1024
 
 _TEXT = ["doc", "version"]
 _PLACE = (*_TEXT, "line")
@@ -117,7 +119,7 @@ class _EarlierMatches(Verifier):
     tolerance: Tolerance
     columns = ("owner", *_PLACE)
     regroupings = 1
-    crowd_blocks = 8
+    crowd_blocks = 2
 
     def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(self._matches, shards(batches, "tile", _COMPARED_BYTES))
@@ -247,7 +249,7 @@ def remove_repeated_lines(
     documents: DataFrame,
     max_edits: int = MAX_EDITS,
     min_chars: int = MIN_CHARS,
-    block_texts: int = BLOCK_TEXTS,
+    block_texts: int = BLOCK_LINES,
     edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that repeat an earlier one, by ``doc_id`` and position.
@@ -281,5 +283,5 @@ def drop_repeated_lines(
     """Like ``remove_repeated_lines``, without the counts or the rows that have no word left."""
     name = unused_name(documents, "removal")
     tolerance = Tolerance(max_edits, edit_percent)
-    rewritten = _rewritten(documents, name, tolerance, min_chars, BLOCK_TEXTS)
+    rewritten = _rewritten(documents, name, tolerance, min_chars, BLOCK_LINES)
     return rewritten.drop(name).where(F.col("text").rlike(WORD_PATTERN))

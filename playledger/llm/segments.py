@@ -28,6 +28,8 @@ from playledger.llm.words import (
 )
 
 # The next settings trade the number of keys against chance matches. None can lose a close pair.
+# A band of lengths is as wide as this part of its first length.
+_BAND_SHARE = 7
 # Each end of the strings of a band has about this many indexes, for neighbouring segments.
 _INDEXES_PER_END = 8
 # A substring of this width or more is known by the part that starts at one of its first few places.
@@ -50,7 +52,7 @@ def _bands(tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
     """The lengths at which bands start, and a segment width that all strings of each can afford."""
     starts = [2 * tolerance.edits + 1]
     while starts[-1] < 2**32:
-        starts.append(starts[-1] * 5 // 4 + 1)
+        starts.append(starts[-1] + starts[-1] // _BAND_SHARE + 1)
     # The width is least where the allowed edits rise, which they do within a hundred characters.
     lengths = (np.arange(start, min(end, start + 101)) for start, end in pairwise(starts))
     return np.array(starts), np.array([(n // (tolerance.allowed(n) + 1)).min() for n in lengths])
