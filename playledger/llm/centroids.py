@@ -11,6 +11,8 @@ from playledger.llm.words import Runs, bounds_of
 _SPLIT_ROUNDS = 8
 _NEAR_LINKS = 12
 _ENTRY_POINTS = 8
+# Two centroids count as one if their squared distance is below this share of a point's from them.
+_SAME_PLACE = 0.05
 _MATRIX_CELLS = 2_000_000
 
 
@@ -123,6 +125,26 @@ class CentroidGraph:
         return Runs(np.concatenate(lists), bounds_of(np.concatenate(sizes)))
 
     def assign(self, points: np.ndarray, ratio: float, replicas: int) -> Runs:
-        """The lists to store each point in: its nearest, and those whose border it is close to."""
+        """The lists to store each point in: its nearest, and those whose border it is close to.
+
+        A list is skipped if its centroid lies right beside that of a nearer one, since a query
+        that reads either reads both.
+        """
         near = self.search(points, ratio, at_least=1, beam=2 * replicas)
-        return near.where(ranks_within(near.rows) < replicas)
+        near = near.where(ranks_within(near.rows) < replicas)
+        own = _apart(points, near.rows, self.centroids, near.values)
+        ranks, adds_reach = ranks_within(near.rows), np.ones(len(own), bool)
+        for back in range(1, replicas):
+            later = np.flatnonzero(ranks >= back)
+            pair = self.centroids, near.values[later], self.centroids, near.values[later - back]
+            adds_reach[later] &= _apart(*pair) > _SAME_PLACE * own[later]
+        return near.where(adds_reach)
+
+    def border_ratio(self, points: np.ndarray, replicas: int, extra_copies: float) -> float:
+        """The ratio at which these points would have ``extra_copies`` each, on average."""
+        ratios = []
+        for part in chunks(len(points), len(self.centroids)):
+            nearest = np.sort(squared_distances(points[part], self.centroids))[:, :replicas]
+            ratios.append((nearest[:, 1:] / np.maximum(nearest[:, :1], 1e-12)).ravel())
+        closest = np.sort(np.concatenate(ratios))[: round(extra_copies * len(points))]
+        return float(closest.max(initial=1))

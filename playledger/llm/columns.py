@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def is_sound(vector: Column) -> Column:
+    """Whether a vector has entries, all of them finite numbers."""
+    entries = vector.cast("array<double>")
+    # NaN is the greatest of all numbers, and a vain search among nulls gives null instead of false.
+    return (F.array_max(entries) < inf) & F.array_contains(entries, -inf).eqNullSafe(False)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -24,6 +24,7 @@ from playledger.llm.centroids import (
     ranks_within,
     squared_distances,
 )
+from playledger.llm.columns import is_sound
 from playledger.llm.tasks import map_partitions, prepare_workers
 from playledger.llm.words import Runs, bounds_of
 from playledger.operators.joins import broadcast_if_small, lookup
@@ -32,13 +33,16 @@ from playledger.sources.tables import small_table
 
 LIST_SIZE = 64
 REPLICAS = 8
-BORDER_RATIO = 1.25
+EXTRA_COPIES = 0.1
 TRAINING_ROWS = 100_000
 CALIBRATION_QUERIES = 256
 TARGET_RECALL = 0.97
 
 _TRAINING_ROWS_PER_LIST = 8
+_BORDER_ROWS = 5000
 _MIN_LISTS = 8
+# A task clusters a list anew if it has twice as many vectors as this, or more.
+_PART_ROWS = 256
 _QUERY_BEAM = 32
 # A task meets about this many stored vectors with this many queries at most.
 _CELL_ROWS = 16_384
@@ -90,10 +94,9 @@ class VectorIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    sound = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return vectors.where(
-        f"vec_id IS NOT NULL AND {sound} AND exists(embedding, x -> x <> 0)"
-    ).selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
+    is_zero = F.expr("array_min(embedding) = 0 AND array_max(embedding) = 0")
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_sound(F.col("embedding")) & ~is_zero)
+    return usable.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
 
 
 def _pick(rows: DataFrame, count: int) -> pa.Table:
@@ -120,15 +123,15 @@ def build_index(
     vectors: DataFrame,
     list_size: int = LIST_SIZE,
     replicas: int = REPLICAS,
-    border_ratio: float = BORDER_RATIO,
+    extra_copies: float = EXTRA_COPIES,
     training_rows: int = TRAINING_ROWS,
 ) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding``.
 
     Centroids are fitted on at most ``training_rows`` distinct vectors. There is one for every
     ``list_size`` vectors of the table, but no more than an eighth of the training rows, which
-    bounds the graph that tasks receive. A vector goes into up to ``replicas`` lists whose squared
-    distance is within ``border_ratio`` of the nearest.
+    bounds the graph that tasks receive. A vector near a border goes into up to ``replicas`` lists.
+    How near is fitted on the same rows, so that a vector has ``extra_copies`` on average at most.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite
     number, take no part. Shorter vectors count as padded with zeros. Other columns are ignored.
@@ -150,6 +153,7 @@ def build_index(
     sample = space.stored(_pick(distinct, training_rows)["vector"])
     count = max(1, min(ceil(size / list_size), len(sample) // _TRAINING_ROWS_PER_LIST))
     graph = CentroidGraph(balanced_centroids(sample, count))
+    border_ratio = graph.border_ratio(sample[:_BORDER_ROWS], replicas, extra_copies)
     lists = _lists_of(rows, lambda batch: graph.assign(space.stored(batch), border_ratio, replicas))
     entries = materialize(distinct.withColumn("lists", lists))
     return VectorIndex(entries, members, size, graph, space)
@@ -165,9 +169,15 @@ def _best_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, stored row and score of each query's ``count`` best that reach its ``floor``."""
     # Matrix products only shortlist, since their last bits depend on the shape of the matrices.
-    slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max()
+    lengths = np.linalg.norm(asked, axis=1)
+    slack = 1e-12 * lengths * np.linalg.norm(stored, axis=1).max()
     floor, found = floor - slack, [(np.empty(0, int), np.empty(0))]
     for queries, rows in meetings:
+        # No vector in a ball scores more than its centre does, plus its radius along the query.
+        centre = stored[rows].mean(axis=0)
+        radius = np.linalg.norm(stored[rows] - centre, axis=1).max()
+        most = asked[queries] @ centre + lengths[queries] * radius + slack[queries]
+        queries = queries[most >= floor[queries]]
         for part in chunks(len(queries), len(rows)):
             here = queries[part]
             scores = asked[here] @ stored[rows].T
@@ -230,13 +240,23 @@ def _rows_by_list(table: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(names.tolist(), np.split(lists.rows[order], starts[1:])))
 
 
+def _parts(stored: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """A long list as smaller clusters, of which a query can rule out most by their bounds."""
+    if len(rows) < 2 * _PART_ROWS:
+        return [rows]
+    centres = balanced_centroids(stored[rows], len(rows) // _PART_ROWS)
+    nearest = squared_distances(stored[rows], centres).argmin(axis=1)
+    return [rows[nearest == centre] for centre in np.unique(nearest)]
+
+
 def _search_cell(queries: pa.Table, postings: pa.Table, space: Space, count: int) -> pa.Table:
     query = row = np.empty(0, int)
     score = np.empty(0)
     if queries.num_rows and postings.num_rows:
         probing, holding = _rows_by_list(queries), _rows_by_list(postings)
-        meetings = ((probing[name], holding[name]) for name in probing if name in holding)
         asked, stored = space.matrix(queries["vector"]), space.matrix(postings["vector"])
+        shared = sorted(probing.keys() & holding.keys())
+        meetings = ((probing[n], part) for n in shared for part in _parts(stored, holding[n]))
         ids, floor = postings["vec_id"].to_numpy(), queries["floor"].fill_null(-np.inf).to_numpy()
         query, row, score = _best_pairs(asked, stored, ids, meetings, count, floor)
     found = postings.select(["vec_id", "digest"]).take(row).append_column("score", pa.array(score))
@@ -250,7 +270,7 @@ def _search_lists(index: VectorIndex, probes: DataFrame, count: int) -> DataFram
     entries or queries is cut along that side, and each piece meets all pieces of the other side.
     """
     space = index.space
-    lists_per_block = max(1, len(index.graph.centroids) * _CELL_ROWS // (REPLICAS * index.size))
+    lists_per_block = max(1, len(index.graph.centroids) * _CELL_ROWS // (2 * index.size))
 
     def by_block(rows: DataFrame) -> DataFrame:
         blocks = F.expr(f"explode(array_distinct(transform(lists, l -> l div {lists_per_block})))")

@@ -12,10 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.columns import named
+from playledger.llm.columns import is_sound, named
 from playledger.llm.spectral import leading_eigenpairs
 from playledger.llm.tasks import map_partitions, prepare_workers
 from playledger.llm.words import bounds_of
@@ -55,12 +55,6 @@ class Whitening:
         return self.variances / self.moments.covariance.trace()
 
 
-def is_sound(vector: Column) -> Column:
-    """Whether a vector has entries, all of them finite numbers."""
-    finite = F.forall(vector, lambda entry: entry.isNotNull() & (F.abs(entry) < np.inf))
-    return (F.array_size(vector) > 0) & finite
-
-
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, dimensions)
 

@@ -121,6 +121,41 @@ def test_the_query_reaches_its_recall(spark, data_dir):
     assert recall(found, np.array([row["embedding"] for row in rows]), 20) >= 0.93
 
 
+def share_scored(vectors, k, monkeypatch):
+    """The vectors in the lists that a query reads, copies counted, as a share of the table."""
+    index, shares = neighbors.build_index(vectors), []
+
+    def counted(index, probes, *_):
+        postings = np.concatenate([row.lists for row in index.entries.collect()])
+        sizes = np.bincount(postings, minlength=len(index.graph.centroids))
+        shares.extend(sizes[row.lists].sum() / index.size for row in probes.collect())
+        return index.entries.selectExpr("vec_id AS query_id", "digest", "0D AS score")
+
+    monkeypatch.setattr(neighbors, "_best_entries", counted)
+    neighbors.nearest_neighbors(index, vectors.where("vec_id % 20 = 0"), k)
+    return np.mean(shares)
+
+
+def test_the_index_scores_less_than_a_scan_and_ever_less_of_clusters(spark, data_dir, monkeypatch):
+    given = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+    assert share_scored(given, 20, monkeypatch) < 1
+    rows = list(enumerate(shaped("clustered").tolist()))
+    tables = (small_table(spark, rows[:size], VECTORS) for size in (1500, 6000))
+    few, many = (share_scored(vectors, 10, monkeypatch) for vectors in tables)
+    assert many < few / 2 < 0.25
+
+
+def test_splitting_a_long_list_changes_no_result():
+    stored, ids = shaped("clustered"), np.arange(6000)
+    parts = neighbors._parts(stored, ids)
+    assert len(parts) > 10
+    whole, split = (
+        neighbors._best_pairs(stored[:50], stored, ids, [(ids[:50], rows) for rows in lists], 5)
+        for lists in ([ids], parts)
+    )
+    assert np.array_equal(whole, split)
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
