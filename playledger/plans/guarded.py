@@ -36,8 +36,8 @@ class GuardedStore(TableStore):
     """A table store that publishes no row which breaks a rule of its warehouse table.
 
     That holds for every job that is given the store: loads, merges, streams, adopting and
-    restoring. They raise ``RefusedWriteError``, and the offending rows are in ``refusals``. From its
-    first commit on, the warehouse refuses the writes of a plain ``TableStore``.
+    restoring. They raise ``RefusedWriteError``, and the offending rows are in ``refusals``. From
+    its first commit on, the warehouse refuses the writes of a plain ``TableStore``.
     """
 
     _vetted: str | None = None
