@@ -143,8 +143,8 @@ class Comparer(ABC):
         return self._compared(_tiles(_meetings(probes, targets, _WIDENING * block_texts)), items)
 
     def _compared(self, placed: DataFrame, items: DataFrame) -> DataFrame:
-        placed = placed.withColumn("tile", F.xxhash64("label", "tile"))
-        tiles = placed.join(items.drop("bytes"), "owner")
+        placed = placed.withColumn("tile", F.xxhash64("label", "tile")).drop("label")
+        tiles = broadcast_if_small(placed).join(items.drop("bytes"), "owner")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile")
         return map_partitions(tiles, self.compare_tiles, from_arrow_schema(self.schema))
 
@@ -166,7 +166,7 @@ class TileComparer(Comparer):
 
     def compare_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(self._members, sliced(batches)))
-        tiles = (list(tile) for _, tile in groupby(rows, lambda row: (row.label, row.tile)))
+        tiles = (list(tile) for _, tile in groupby(rows, lambda row: row.tile))
         sides = (([m for m in t if m.is_probe], [m for m in t if m.is_target]) for t in tiles)
         for findings in batched(chain.from_iterable(starmap(self.compare, sides)), 10_000):
             yield pa.record_batch(list(np.array(findings, np.int64).T), schema=self.schema)
@@ -198,9 +198,10 @@ class Verifier(Comparer):
         self, members: DataFrame, items: DataFrame, scratch: Scratch, block_texts: int = BLOCK_TEXTS
     ) -> DataFrame:
         """The condensed findings of comparing all members of each group. Both must be stored."""
+        sizes = scratch.materialize(items.select("owner", "bytes"))
         found, wide = [], _WIDENING * block_texts
         for regroupings_left in range(self.regroupings, -1, -1):
-            blocked = scratch.materialize(_in_blocks(members, items, block_texts))
+            blocked = scratch.materialize(_in_blocks(members, sizes, block_texts))
             found.append(self._compared(_own_blocks(blocked), items))
             found = [self.condense(union_all(found), scratch)]
             split = blocked.where("blocks > 1")
@@ -229,14 +230,13 @@ def _traffic(members: DataFrame, block_texts: int) -> int:
     return members.groupBy("label").agg(sent).selectExpr("nvl(sum(sent), 0)").first()[0]
 
 
-def _in_blocks(members: DataFrame, items: DataFrame, block_texts: int) -> DataFrame:
+def _in_blocks(members: DataFrame, sizes: DataFrame, block_texts: int) -> DataFrame:
     """The members of the groups that matter, with each group's ``blocks`` and ``anchor``.
 
     A group adds nothing if all its members are core in one other group with a lower label.
     """
     home = F.expr("nvl(min(IF(is_core, label, NULL)) OVER (PARTITION BY owner), label)")
-    sizes = broadcast_if_small(items.select("owner", "bytes"))
-    sized = members.withColumn("home", home).join(sizes, "owner")
+    sized = members.withColumn("home", home).join(broadcast_if_small(sizes), "owner")
     groups = sized.groupBy("label").agg(
         F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) >= label) AS matters"),
         F.expr("min(owner) FILTER (WHERE is_core) AS anchor"),

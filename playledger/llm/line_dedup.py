@@ -103,15 +103,37 @@ def _line_keys(batch: pa.RecordBatch, tolerance: Tolerance, min_chars: int) -> s
 
 
 def _fetch(texts: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``owner``, place, ``text`` and ``bytes`` of the lines that are in some group."""
+    """The ``owner``, place, ``text``, ``bytes`` and ``chars`` of the lines in some group."""
     owners = scratch.materialize(members.select("owner").distinct())
     return (
         texts.selectExpr(*_TEXT, "serial", r"posexplode_outer(split(text, '\n')) AS (line, text)")
         .selectExpr("serial + line AS owner", *_PLACE, "text", "octet_length(text) AS bytes")
         .join(broadcast_if_small(owners), "owner", "left_semi")
+        .withColumn("chars", F.length("text"))
     )
 
 
+def _within_reach(
+    members: DataFrame, items: DataFrame, tolerance: Tolerance, scratch: Scratch
+) -> DataFrame:
+    """The members whose length is close enough to that of another in their group."""
+    sizes = scratch.materialize(items.select("owner", "chars"))
+    sized = members.join(broadcast_if_small(sizes), "owner")
+    by_length = "OVER (PARTITION BY label ORDER BY chars)"
+
+    def close(shorter: str, longer: str) -> str:
+        allowed = f"greatest({tolerance.edits}, {longer} * {tolerance.percent}L DIV 100)"
+        return f"{longer} - {shorter} <= {allowed}"
+
+    lengths = sized.groupBy("label", "chars").count().selectExpr(
+        "*", f"lag(chars) {by_length} AS below", f"lead(chars) {by_length} AS above"
+    )
+    has_partner = f"count > 1 OR {close('below', 'chars')} OR {close('chars', 'above')}"
+    alone = lengths.where(f"({has_partner}) IS NOT TRUE").select("label", "chars")
+    kept = lookup(sized, scratch.materialize(alone), alone.columns, "left_anti", spread_by="owner")
+    return kept.select(members.columns)
+
+
 @dataclass(frozen=True)
 class _EarlierMatches(Verifier):
     """Finds the owner and place of each line that an earlier one is close to."""
@@ -213,6 +235,7 @@ def _removals(
     members = groups_by_shared_segments(texts.drop(*_TEXT), keys, chars // _CHARS_PER_KEY, scratch)
     members = scratch.materialize(members)
     items = scratch.materialize(_fetch(texts, members, scratch))
+    members = scratch.materialize(_within_reach(members, items, tolerance, scratch))
     near = _EarlierMatches(tolerance).verify(members, items, scratch, block_texts)
     return (
         near.selectExpr(*_TEXT, "array(int(line)) AS lines", "1 AS n_near")
