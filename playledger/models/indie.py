@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.models.training import in_fixed_order
+from playledger.models.training import fit_without_summary, in_fixed_order
 from playledger.operators.catalog import INDIE_GENRE
 from playledger.operators.joins import with_names
 from playledger.sources.scratch import materialize
@@ -61,7 +61,7 @@ def classify_indie_games(star: Star, test_from: date) -> DataFrame:
         learner = LogisticRegression(
             regParam=_PRIOR_GAMES / count, standardization=False, maxIter=20, tol=1e-4
         )
-        games = learner.fit(in_fixed_order(train, count)).transform(games)
+        games = fit_without_summary(learner, in_fixed_order(train, count)).transform(games)
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:
         probability = F.lit((indies + 1) / (count + 2))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from playledger.sources.scratch import new_folder
+
 _ROWS_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 4
 
@@ -16,3 +19,14 @@ def in_fixed_order(games: DataFrame, row_count: int) -> DataFrame:
     """
     partitions = max(_MIN_PARTITIONS, row_count // _ROWS_PER_PARTITION)
     return games.repartition(partitions, "game_id").sortWithinPartitions("game_id")
+
+
+def fit_without_summary(learner: Estimator, rows: DataFrame) -> Model:
+    """Fit a model, and reload it from shared storage to shed its training summary.
+
+    A classifier's summary holds the session, which cannot be sent to tasks once any job has
+    observed metrics in it.
+    """
+    model, location = learner.fit(rows), f"{new_folder(rows.sparkSession)}/model"
+    model.save(location)
+    return type(model).load(location)

@@ -12,6 +12,7 @@ from playledger.models.indie import classify_indie_games
 from playledger.models.margins import fit_margins, fit_multiplicative
 from playledger.models.recommendations import recommend_markets
 from playledger.models.segments import segment_games
+from playledger.operators.frames import Tally
 from playledger.queries import models
 from playledger.queries.plain_sql import statement
 from tests.compare import assert_matches_sql, connect, rows_of
@@ -179,6 +180,14 @@ def test_the_classifier_copes_with_a_single_class(small):
     )
 
 
+def test_models_work_in_a_session_whose_loads_have_observed_totals(spark, generated):
+    tally = Tally(F.expr("count(*) AS rows"))
+    tally.watch(spark.range(3)).collect()
+    assert tally.result().rows == 3
+    assert len(classify_indie_games(generated, NEW_YEAR).collect()) == generated.games.count()
+    assert {row.segment for row in segment_games(generated).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_segments_are_tight_and_distances_are_to_their_means(spark, any_folder):
     segments, tables = models.segment_games(spark, any_folder), connect(any_folder)
     totals = f"SELECT game_id, sum(units_sold)::BIGINT AS total_units {KNOWN_SALES} GROUP BY 1"
