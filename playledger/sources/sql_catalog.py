@@ -5,6 +5,9 @@ The names last as long as the catalog does, so across programs if the session ha
 Beside ``game_sales``, two views show the fact with a column ``sale_month``. If the fact is laid out
 by month, they rest on partitioned tables, and a condition on that column opens no other month.
 ``sales_by_game`` is sorted for lookups by game, and ``sales_by_market`` by platform and country.
+
+A table cannot hide rows. So from the first commit that retracts sales, both views pass over those,
+and ``game_sales`` is a view as well.
 """
 
 from __future__ import annotations
@@ -58,6 +61,7 @@ VIEW_DEFINITIONS = {
 }
 
 _PARTITIONS_PER_STATEMENT = 500
+_SALE = ", ".join(GAME_SALES.columns)
 
 
 class FactParts(NamedTuple):
@@ -99,10 +103,16 @@ def _one_location(folders: Sequence[str]) -> str:
     return f"{shared}/{{{','.join(folder[len(shared) + 1 :] for folder in escaped)}}}"
 
 
-def _partitioned_fact(spark: SparkSession, name: str, home: str, months: Sequence[str]) -> None:
-    """Create a table with a partition for each folder. A month has one from each load."""
+def _partitioned_fact(
+    spark: SparkSession, name: str, home: str, months: Sequence[str], keys: Mapping[str, str]
+) -> None:
+    """Create a table with a partition for each folder. A month has one from each load.
+
+    It has the fact's columns, and the ``keys`` by which rows are retracted, given with their types.
+    """
+    added = [f"{key} {kind}" for key, kind in keys.items() if key not in GAME_SALES.columns]
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({GAME_SALES.ddl}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join([GAME_SALES.ddl, *added])}) USING parquet "
         f"PARTITIONED BY (sale_month date, part int) LOCATION {_quoted(home)}"
     )
     partitions = (
@@ -114,30 +124,58 @@ def _partitioned_fact(spark: SparkSession, name: str, home: str, months: Sequenc
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(some)}")
 
 
-def _name_fact(spark: SparkSession, database: str, view: str, home: str, months: Sequence) -> None:
-    """Move a view of the fact to its new folders in one step.
+def _current_sales(
+    spark: SparkSession, name: str, home: str, months: Sequence[str], retracted: Sequence[str]
+) -> str:
+    """Create the tables of one state of the fact, and return the FROM clause that reads it."""
+    keys = dict(spark.read.parquet(retracted[-1]).dtypes) if retracted else {}
+    _partitioned_fact(spark, name, home, months, keys)
+    if not retracted:
+        return name
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name}_retracted ({', '.join(map(' '.join, keys.items()))}) "
+        f"USING parquet OPTIONS (recursiveFileLookup true) "
+        f"LOCATION {_quoted(_one_location(retracted))}"
+    )
+    return f"{name} LEFT ANTI JOIN {name}_retracted USING ({', '.join(keys)})"
+
+
+def _source_of(spark: SparkSession, view: str) -> str | None:
+    """What a view of the fact was last made to show."""
+    if not spark.catalog.tableExists(view):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get("source")
+
 
-    Partitions cannot be exchanged all at once, so each state gets a table of its own. That of the
-    state before stays, for the queries that have already resolved the view.
+def _define_view(spark: SparkSession, view: str, source: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES (source = '{source}') AS {query}")
+
+
+def _name_fact(
+    spark: SparkSession,
+    database: str,
+    view: str,
+    home: str,
+    months: Sequence[str],
+    retracted: Sequence[str],
+) -> None:
+    """Move a view of the fact to its new folders and retractions in one step.
+
+    Partitions cannot be exchanged all at once, so each state gets tables of its own. Those of the
+    state before stay, for the queries that have already resolved the view.
     """
-    source, rows = GAME_SALES.name, "*, trunc(sale_date, 'month') AS sale_month"
-    if months:
-        source = f"{view}_parts_{sha256(repr(months).encode()).hexdigest()[:16]}"
-        rows = f"{', '.join(GAME_SALES.columns)}, sale_month"
-    before = None
-    if spark.catalog.tableExists(f"{database}.{view}"):
-        before = spark.sql(f"SHOW TBLPROPERTIES {database}.{view} ('source')").first().value
+    state = sha256(repr([*months, *retracted]).encode()).hexdigest()[:16]
+    source = f"{view}_parts_{state}" if months else GAME_SALES.name
+    before = _source_of(spark, f"{database}.{view}")
     if source == before:
         return
+    rows, month = f"{database}.{source}", "trunc(sale_date, 'month') AS sale_month"
     if months:
-        _partitioned_fact(spark, f"{database}.{source}", home, months)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.{view} TBLPROPERTIES (source = '{source}') "
-        f"AS SELECT {rows} FROM {database}.{source}"
-    )
+        rows, month = _current_sales(spark, rows, home, months, retracted), "sale_month"
+    _define_view(spark, f"{database}.{view}", source, f"SELECT {_SALE}, {month} FROM {rows}")
     for table in spark.sql(f"SHOW TABLES IN {database} LIKE '{view}_parts_*'").collect():
-        is_own = re.fullmatch(f"{view}_parts_[0-9a-f]{{16}}", table.tableName)
-        if is_own and table.tableName not in (source, before):
+        own = re.fullmatch(f"({view}_parts_[0-9a-f]{{16}})(_retracted)?", table.tableName)
+        if own and own[1] not in (source, before):
             spark.sql(f"DROP TABLE {database}.{table.tableName}")
 
 
@@ -147,25 +185,39 @@ def name_warehouse(
     root: str,
     folders: Mapping[str, Sequence[str]],
     parts: FactParts = FactParts(),
+    retracted: Sequence[str] = (),
 ) -> None:
     """Point the eight tables of ``database`` at their ``folders``, and define the views.
 
     Whatever is absent is created, and no data is copied. Other sessions that have already read a
-    table see the change after ``REFRESH TABLE``.
+    table see the change after ``REFRESH TABLE``. The ``retracted`` folders hold the keys of rows in
+    ``parts`` that no name is to show. Where ``game_sales`` turns from a table into a view or back,
+    that name is absent for a moment.
     """
     home = f"{root}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(home)}")
     kinds = {t.name: t.tableType for t in spark.catalog.listTables(database) if not t.isTemporary}
     if in_the_way := sorted(name for name in folders if kinds.get(name) == "MANAGED"):
         raise ValueError(f"the managed tables {in_the_way} would lose their files")
+    fact = f"{database}.{GAME_SALES.name}"
+    was_view = kinds.get(GAME_SALES.name) == "VIEW" and _source_of(spark, fact) == "sales_by_game"
+    is_view = bool(parts.sales_by_game and (retracted or was_view))
+    if was_view and not is_view:
+        spark.sql(f"DROP VIEW {fact}")
+        del kinds[GAME_SALES.name]
     for table in WAREHOUSE:
+        if table is GAME_SALES and is_view:
+            continue
         location = _one_location(folders[table.name] or [home])
         if table.name in kinds:
             spark.sql(f"ALTER TABLE {database}.{table.name} SET LOCATION {_quoted(location)}")
         else:
             spark.sql(table_definition(table, database, location))
     for view, months in parts._asdict().items():
-        _name_fact(spark, database, view, home, months)
+        _name_fact(spark, database, view, home, months, retracted)
+    if is_view and not was_view:
+        spark.sql(f"DROP TABLE IF EXISTS {fact}")
+        _define_view(spark, fact, "sales_by_game", f"SELECT {_SALE} FROM {database}.sales_by_game")
     for name, definition in VIEW_DEFINITIONS.items():
         query = definition.format(db=database, money=MONEY)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

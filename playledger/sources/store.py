@@ -217,7 +217,8 @@ class TableStore:
 
         Every later commit moves those names to its own state, whichever program makes it.
         """
-        if unfolded := [t.name for t in WAREHOUSE if self._tables[t.name].retracted_in]:
+        retracting = (name for name, table in self._tables.items() if table.retracted_in)
+        if unfolded := list(filter(self._is_named_by_folders, retracting)):
             self.compact(*unfolded)
         self._name_tables(database)
         self.commit({}, {_DATABASES_NOTE: sorted({*self.databases, database})})
@@ -273,6 +274,10 @@ class TableStore:
         for database in self.databases:
             self._name_tables(database)
 
+    def _is_named_by_folders(self, name: str) -> bool:
+        """Whether a table's SQL name would show its retracted rows."""
+        return TABLES.get(name) in WAREHOUSE and not self._tables[name].is_by_month
+
     def _name_tables(self, database: str) -> None:
         def locations(name: str) -> list[str]:
             whole = self.single_location(name)
@@ -284,7 +289,8 @@ class TableStore:
             months = list(map(self.location, fact.folders))
             twins = [f"{table}{_TWIN}/{month}" for table, month in map(posixpath.split, months)]
             parts = FactParts(months, twins if fact.layout.also_by else months)
-        name_warehouse(self.spark, database, self.root, folders, parts)
+        retracted = list(map(self.location, fact.retracted_in))
+        name_warehouse(self.spark, database, self.root, folders, parts, retracted)
 
     def _star(self, tables: Mapping[str, _StoredTable]) -> Star:
         def sales_of_months(months: Collection[date]) -> DataFrame:
@@ -335,8 +341,8 @@ class TableStore:
             return new
         retracted = list(before.retracted_in)
         if change.retracting is not None:
-            if self.databases:
-                raise ValueError("SQL names show whole folders, so no row can be retracted")
+            if self.databases and self._is_named_by_folders(name):
+                raise ValueError(f"the SQL name of {name} shows whole folders and cannot hide rows")
             retracted += self._write_rows(change.retracting, f"{folder}_retracted").folders
         return _StoredTable(new.ddl, kept + new.folders, new.layout, retracted_in=retracted)
 

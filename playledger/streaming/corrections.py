@@ -43,8 +43,7 @@ def stream_corrections(
 
     A batch appends the cells that it restates and, in the same commit, retracts their earlier rows,
     so it writes in proportion to its own size and no report sees a cell twice. The periodic merge
-    drops the retracted rows. SQL names cannot hide rows, so where the warehouse has any, a batch
-    rewrites the folders that hold its cells instead.
+    drops the retracted rows. SQL names follow every batch, and pass over those rows too.
     """
     store.declare(FACT, _FACT_DDL, BY_SALE_MONTH)
     if "superseded_lines" not in store.read(FACT).columns:
@@ -65,10 +64,6 @@ def stream_corrections(
         earlier = scratch.materialize(earlier)
         current = _latest_per_cell(restated.unionByName(earlier))
         change = Append(current, retracting=earlier.select(_REVISION))
-        if store.databases:
-            folders = store.folders_holding(FACT, cells, placed_like=restated)
-            others = store.read(FACT, folders).join(cells, CELL, "left_anti")
-            change = Append(current.unionByName(others), instead_of=folders)
         return {**line_changes(screened), FACT: change}
 
     return start_stream("corrections", feed, store, restate, interval, {FACT: lambda rows: rows})

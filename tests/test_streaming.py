@@ -160,8 +160,9 @@ def test_corrections_keep_one_row_per_cell_in_any_order(run_in_steps, store, tmp
         corrections.stream_corrections(store, stream_table(store.spark, folder, "sales_feed"))
 
 
-def test_corrections_write_in_proportion_to_their_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MERGE_EVERY", 6)
+@pytest.fixture
+def corrected(spark, tmp_path):
+    """A store without sales, and a function that streams numbered batches of corrections to it."""
     folder = write_tables(tmp_path / "given", {**AWKWARD, "game_sales": []})
     store = TableStore(spark, tmp_path / "store")
     store.adopt(folder, [table.name for table in WAREHOUSE])
@@ -176,9 +177,19 @@ def test_corrections_write_in_proportion_to_their_batch(spark, tmp_path, monkeyp
             corrections.stream_corrections(store, feed).awaitTermination()
         return [(1 + game, min(game // 2, batches[-1])) for game in range(2 * batches[-1] + 4)]
 
+    return store, restate
+
+
+def fact_rows_written(store):
+    folders = map(store.location, store.folders("game_sales"))
+    return [store.spark.read.parquet(folder).count() for folder in folders]
+
+
+def test_corrections_write_in_proportion_to_their_batch(spark, corrected, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 6)
+    store, restate = corrected
     expected = restate(range(8))
-    written = [spark.read.parquet(store.location(f)).count() for f in store.folders("game_sales")]
-    assert written == [14, 4, 4]
+    assert fact_rows_written(store) == [14, 4, 4]
     sales = TableStore(spark, store.root).star().game_sales
     assert sorted(sales.select("game_id", "units_sold").collect()) == expected
 
@@ -186,6 +197,27 @@ def test_corrections_write_in_proportion_to_their_batch(spark, tmp_path, monkeyp
     expected = restate([8])
     shown = spark.sql("SELECT game_id, units_sold FROM corrected.game_sales")
     assert sorted(shown.collect()) == expected
+    assert fact_rows_written(store) == [14, 4, 4, 4]
+
+
+def test_sql_names_show_each_corrected_cell_once_after_every_batch(spark, corrected, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 4)
+    store, restate = corrected
+    store.publish_as("live")
+    columns = spark.table("live.game_sales").dtypes
+    for batch, written in enumerate([[4], [4, 4], [4, 4, 4], [10]]):
+        expected, reader = restate([batch]), spark.newSession()
+        assert fact_rows_written(store) == written
+        assert reader.table("live.game_sales").dtypes == columns
+        for name in ("game_sales", "sales_by_game", "sales_by_market"):
+            shown = reader.sql(f"SELECT game_id, units_sold FROM live.{name}")
+            assert sorted(shown.collect()) == expected
+        other_month = reader.table("live.sales_by_game").where("sale_month = DATE '2024-02-01'")
+        assert not any("sale_month=" in file for file in other_month.inputFiles())
+
+    store.start_over({})
+    assert spark.catalog.getTable("live.game_sales").tableType == "EXTERNAL"
+    assert spark.table("live.game_sales").isEmpty() and spark.table("live.sales_by_game").isEmpty()
 
 
 def test_score_rows_written_follow_the_batch_and_are_folded_later(spark, tmp_path, monkeypatch):
