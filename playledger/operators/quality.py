@@ -313,11 +313,13 @@ def summarize_tables(tables: Tables, label: str, *figures: Column) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
     tagged = [rows.selectExpr(f"{no} AS _no", "*") for no, rows in enumerate(tables.values())]
-    names = small_table(spark, list(enumerate(tables)), "_no int, _name string")
+    placeholders = small_table(spark, [(no,) for no in range(len(tables))], "_no int")
+    # Names are added last, since aggregating a text would make Spark sort all rows first.
     return (
-        union_all([*tagged, names])
+        union_all([*tagged, placeholders])
         .groupBy("_no")
-        .agg(F.expr(f"max(_name) AS {label}"), F.expr("count(*) - 1 AS row_count"), *figures)
+        .agg(F.expr("count(*) - 1 AS row_count"), *figures)
+        .select(F.get(F.lit(list(tables)), "_no").alias(label), "*")
         .drop("_no")
     )
 

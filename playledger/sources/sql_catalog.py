@@ -22,20 +22,22 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from playledger.functions.arithmetic import MONEY
+from playledger.operators.joins import hash_join_hint
 from playledger.schema import GAME_SALES, WAREHOUSE, Field, Table
 from playledger.star import Star
 
 # A catalog keeps a view as text. These are the views of ``operators.business``, with their plans.
 VIEW_DEFINITIONS = {
     "vw_executive_summary": """
-        SELECT sale_month AS month, platforms.name AS platform,
+        SELECT /*+ {games}(titles), {platforms}(platforms), {countries}(countries) */
+            sale_month AS month, platforms.name AS platform,
             countries.name AS country, game_title, publisher, is_indie, positive_review_pct,
             units_sold, revenue_usd
         FROM {db}.sales_by_game
         JOIN (
             SELECT game_id, title AS game_title, name AS publisher, is_indie, positive_review_pct
             FROM {db}.games JOIN {db}.publishers USING (publisher_id)
-        ) USING (game_id)
+        ) AS titles USING (game_id)
         JOIN {db}.platforms USING (platform_id)
         JOIN {db}.countries USING (country_id)""",
     "vw_platform_performance": """
@@ -60,6 +62,8 @@ VIEW_DEFINITIONS = {
         GROUP BY name""",
 }
 
+# Single sales are joined to these, by hints that follow their sizes at each commit.
+_HASHED = ("games", "platforms", "countries")
 _PARTITIONS_PER_STATEMENT = 500
 _SALE = ", ".join(GAME_SALES.columns)
 
@@ -218,8 +222,9 @@ def name_warehouse(
     if is_view and not was_view:
         spark.sql(f"DROP TABLE IF EXISTS {fact}")
         _define_view(spark, fact, "sales_by_game", f"SELECT {_SALE} FROM {database}.sales_by_game")
+    hints = {name: hash_join_hint(spark.table(f"{database}.{name}")) for name in _HASHED}
     for name, definition in VIEW_DEFINITIONS.items():
-        query = definition.format(db=database, money=MONEY)
+        query = definition.format(db=database, money=MONEY, **hints)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.operators.frames import in_ranges
 from playledger.schema import GAME_SALES, GENERATIONS, TABLES, WAREHOUSE
 from playledger.session import run_concurrently
 from playledger.sources.editions import Editions
@@ -58,7 +59,7 @@ class Layout:
     def write(self, rows: DataFrame, location: str, watch: Watch = _unwatched) -> None:
         def write_in_order(placed: DataFrame, order: list[str], target: str, watch: Watch) -> None:
             # Choosing the ranges reads the rows an extra time, so they are watched only after it.
-            arranged = watch(placed.repartitionByRange(*order)).sortWithinPartitions(*order)
+            arranged = watch(in_ranges(placed, *order)).sortWithinPartitions(*order)
             writer = arranged.write.option("parquet.page.row.count.limit", PAGE_ROWS)
             writer.partitionBy(self.column).parquet(target)
 
