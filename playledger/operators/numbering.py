@@ -8,13 +8,13 @@ same numbers, and the result does not depend on where the cuts fall.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from math import inf
+from math import ceil, inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.frames import estimated_bytes
+from playledger.operators.frames import ROWS_PER_SORT, estimated_bytes
 from playledger.session import shuffle_partitions
 
 _RANGES_PER_TASK = 4
@@ -25,12 +25,13 @@ _SAMPLE_PER_RANGE = 200
 
 
 def even_cuts(rows: DataFrame, number: str, per_task: int = _RANGES_PER_TASK) -> list[float]:
-    """Values that cut a numeric expression into a few ranges for each shuffle task."""
-    ranges = min(per_task * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    """Values that cut a numeric expression into a few ranges for each task that is to sort it."""
     values = rows.selectExpr(f"CAST({number} AS double) AS value")
-    if estimated_bytes(values) > _SAMPLE_ABOVE_BYTES:
-        wanted = _SAMPLE_PER_RANGE * ranges
-        values = values.sample(wanted / max(values.count(), wanted), seed=0)
+    counted = values.count() if estimated_bytes(values) > _SAMPLE_ABOVE_BYTES else 0
+    tasks = max(shuffle_partitions(rows.sparkSession), ceil(counted / ROWS_PER_SORT))
+    ranges = min(per_task * tasks, _MAX_RANGES)
+    if counted > (wanted := _SAMPLE_PER_RANGE * ranges):
+        values = values.sample(wanted / counted, seed=0)
     fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
     (cuts,) = values.selectExpr(
         f"percentile_approx(value, array({fractions}), {4 * ranges})"

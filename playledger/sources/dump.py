@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.functions.sql_literals import row_tuple
-from playledger.operators.frames import union_all
+from playledger.operators.frames import ROWS_PER_SORT, union_all
 from playledger.operators.numbering import even_cuts, with_range
 from playledger.schema import GAME_GENRES, GAME_SALES, WAREHOUSE, Table
 from playledger.sources.editions import Editions
@@ -67,14 +67,16 @@ def dump_statements(star: Star, chunk_rows: int = ROWS_PER_STATEMENT) -> DataFra
 
     Partitions and the rows inside them are in load order. The keys alone are read first, to count
     the rows of many narrow ranges. Then one shuffle sends each range to the file that it falls in,
-    or to both if it straddles two, and there the rows are numbered.
+    or to both if it straddles two, and there the rows are numbered. A task sorts one file, so a
+    larger warehouse gets more files instead of longer ones.
     """
     rows = union_all(_keyed_rows(star, table) for table in WAREHOUSE)
     cuts = even_cuts(rows, "key_0", _RANGES_PER_FILE)
     ranged = with_range(rows, "key_0", cuts)
     sizes = ranged.groupBy("table_no", "_range").count().collect()
     range_rows = sum(size for _, _, size in sizes) / (len(cuts) + 1)
-    file_rows = chunk_rows * max(1, ceil(_RANGES_PER_FILE * range_rows / chunk_rows))
+    file_chunks = ceil(min(_RANGES_PER_FILE * range_rows, ROWS_PER_SORT) / chunk_rows)
+    file_rows = chunk_rows * max(1, file_chunks)
     routes, files = _routes(sizes, file_rows)
 
     position = "rows_before + row_number() OVER (PARTITION BY file_no ORDER BY key_0, key_1) - 1"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.sql_literals import parse_literal, tuple_literals, tuple_pattern
 from playledger.operators.frames import Tally, union_all
-from playledger.operators.joins import lookup
+from playledger.operators.joins import hash_join_hint, lookup
 from playledger.operators.numbering import number_rows, running_totals
 from playledger.schema import TABLES, WAREHOUSE
 from playledger.sources.dump import statement_head
@@ -90,12 +90,16 @@ def written_statements(spark: SparkSession, location: str) -> DataFrame:
     if cuts.result().inside_texts:
         staged = stage(_rejoin(staged))
     found = staged.where("table_name <> 'comment'")
+    # Only the statements' places are sorted; their texts stream past the numbers.
+    places = found.select("table_name", "first_id", *_PLACE)
+    numbers = number_rows(places, "chunk_no", ["first_id", *_PLACE], ["table_name"])
+    numbers = materialize(numbers.select("sequence", "chunk_no"))
     # Comments hold no semicolon, and every second stretch between quotes is outside any text.
     body = "left(text, length(text) - length(substring_index(text, ';', -1)))"
     keyword = f"IF(startswith(text, '{_KEYWORD}'), '', '{_KEYWORD}')"
     bare = "array_join(filter(split(statement, chr(39)), (part, n) -> n % 2 = 0), '')"
     return (
-        number_rows(found, "chunk_no", ["first_id", *_PLACE], ["table_name"])
+        found.join(numbers.hint(hash_join_hint(numbers)), "sequence")
         .withColumn("table_no", F.array_position(F.lit(names), F.col("table_name")).cast("int"))
         .withColumn("statement", F.expr(f"concat({keyword}, {body})"))
         .withColumn("row_count", F.expr(f"regexp_count({bare}, chr(10))"))
