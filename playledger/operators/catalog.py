@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import DAY_FIRST, parse_release_date
 from playledger.functions.text import strip_white_space
 from playledger.operators.frames import union_all
-from playledger.operators.joins import broadcast_if_few, lookup, member_names, with_names
+from playledger.operators.joins import (
+    broadcast_if_few,
+    fits_broadcast,
+    lookup,
+    member_names,
+    with_names,
+)
 from playledger.operators.numbering import number_rows
 from playledger.schema import DEVELOPERS, GAMES, GENRES, PUBLISHERS, TABLES, Table
 from playledger.sources.scratch import materialize
@@ -34,6 +40,14 @@ FITS_COLUMNS = f"""(
     AND try_cast(base_price_usd AS {GAMES["base_price_usd"].type}) IS NOT NULL
 )"""
 
+# Every run of a load would broadcast the catalog anew, so it gets only this share of the limit.
+_PER_RUN = 1 / 16
+
+
+def shuffle_unless_tiny(table: DataFrame) -> DataFrame:
+    """Keep Spark from fetching a growing table to the driver for a join that every run repeats."""
+    return table if fits_broadcast(table, _PER_RUN) else table.hint("merge")
+
 
 def dedupe_app_ids(responses: DataFrame) -> DataFrame:
     """The list of apps to load: each requested ``appid`` once, with its ascending ``position``."""
@@ -86,7 +100,7 @@ def _loaded_app_ids(games: DataFrame) -> DataFrame:
 
 
 def new_games_only(apps: DataFrame, games: DataFrame) -> DataFrame:
-    return apps.join(_loaded_app_ids(games), "appid", "left_anti")
+    return apps.join(shuffle_unless_tiny(_loaded_app_ids(games)), "appid", "left_anti")
 
 
 def scored_reviews(reviews: DataFrame) -> DataFrame:
@@ -99,7 +113,8 @@ def scored_reviews(reviews: DataFrame) -> DataFrame:
 def attach_review_scores(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``positive_review_pct`` from each app's first scored response, or null."""
     scores = first_per_app(scored_reviews(reviews).drop("total_reviews"))
-    return apps.join(scores.select("appid", "positive_review_pct"), "appid", "left")
+    scores = scores.select("appid", "positive_review_pct")
+    return apps.join(shuffle_unless_tiny(scores), "appid", "left")
 
 
 def offered_names(apps: DataFrame) -> DataFrame:
@@ -127,7 +142,7 @@ def missing_members(
     )
     extras = [column for column in offers.columns if column not in (*member, *order_by)]
     first = F.expr(f"min(struct({', '.join([*order_by, *extras])})) AS first")
-    new = offers.groupBy(member).agg(first).join(existing, member, "left_anti")
+    new = offers.groupBy(member).agg(first).join(shuffle_unless_tiny(existing), member, "left_anti")
     numbered = number_rows(new.select(*member, "first.*"), "member_id", order_by, member[:1], cuts)
     greatest = existing.groupBy("table_name").agg(F.expr("max(member_id) AS greatest"))
     return (
@@ -152,7 +167,8 @@ def game_rows(star: Star, apps: DataFrame) -> DataFrame:
     """Rows for ``games`` from apps that have a ``game_id`` and whose studios are in ``star``."""
     games = apps.withColumnRenamed("appid", "store_appid")
     for role in ("publisher", "developer"):
-        games = lookup(games, _ids_by_name(star, role), role, spread_by="game_id", keys_like=apps)
+        ids = shuffle_unless_tiny(_ids_by_name(star, role))
+        games = lookup(games, ids, role, spread_by="game_id", keys_like=apps, allowance=_PER_RUN)
     return GAMES.conform(games)
 
 
@@ -164,7 +180,7 @@ def build_genre_bridge(star: Star, apps: DataFrame) -> DataFrame:
     named = apps.selectExpr("game_id", "explode(genres) AS genre")
     pairs = lookup(named, _ids_by_name(star, "genre"), "genre")
     pair = ["game_id", "genre_id"]
-    return pairs.select(pair).join(star.game_genres, pair, "left_anti")
+    return pairs.select(pair).join(shuffle_unless_tiny(star.game_genres), pair, "left_anti")
 
 
 def describe_games(star: Star, games: DataFrame) -> DataFrame:

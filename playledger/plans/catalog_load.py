@@ -126,7 +126,8 @@ def ingest_catalog_daily(store: TableStore, details: DataFrame, reviews: DataFra
     store.declare(CONSUMED, _CONSUMED_DDL)
     utc_day = utc_date("fetched_at")
     landed = details.select(utc_day.alias("day"), "response_id")
-    unseen = landed.join(store.read(CONSUMED), "response_id", "left_anti")
+    seen = catalog.shuffle_unless_tiny(store.read(CONSUMED))
+    unseen = landed.join(seen, "response_id", "left_anti")
     days = sorted(day for (day,) in unseen.select("day").distinct().collect())
     parsed = {
         name: parse(responses.where(utc_day.isin(days))).withColumn("day", utc_day)
