@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playledger import TableStore
+from playledger.plans.setup import restore_from_dump
 from playledger.sources import dump, dump_reader
 from tests.samples import star_of
 
@@ -31,3 +33,11 @@ def test_a_larger_warehouse_gets_more_files_and_the_same_statements(spark, many_
 def test_statements_are_numbered_without_sorting_their_texts(spark, small, tmp_path, capsys):
     dump_reader.written_statements(spark, dump.export_insert_dump(small, tmp_path)).explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_a_dump_of_many_short_files_is_restored_whole(spark, many_genres, tmp_path):
+    location = dump.export_insert_dump(many_genres, tmp_path / "dump", chunk_rows=50)
+    assert len(rows_by_file(spark, location)) == 25
+    store = TableStore(spark, tmp_path / "restored")
+    restore_from_dump(store, location)
+    assert sorted(store.read("genres").collect()) == sorted(many_genres.genres.collect())
