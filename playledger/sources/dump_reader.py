@@ -46,15 +46,18 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
     Such a statement runs from one piece with an odd number of quotes to the next such piece, so
     counting those pieces through the file tells which statement each piece belongs to. A stray
     quote would make one statement of everything after it, so that is ruled out before any
-    gathering.
+    gathering. Only the pieces' places are sorted; the texts of whole statements stream past.
     """
     files = materialize(pieces.where("unbalanced = 1").groupBy("file").count())
     if unclosed := files.where("count % 2 = 1").first():
         raise MalformedDumpError(f"malformed dump: a quote is never closed in {unclosed.file}")
-    tangled = lookup(pieces, files, "file", "left_semi", spread_by="sequence")
+    places = pieces.select(*_PLACE, "unbalanced")
+    tangled = lookup(places, files, "file", "left_semi", spread_by="sequence")
     counted = running_totals(tangled, {"seen": "unbalanced"}, ["block", "sequence"], ["file"])
-    is_part = "unbalanced = 1 OR seen % 2 = 1"
-    statements = counted.where(is_part).groupBy("file", F.expr("(seen + 1) DIV 2"))
+    cut_apart = counted.where("unbalanced = 1 OR seen % 2 = 1")
+    owners = materialize(cut_apart.selectExpr("sequence", "(seen + 1) DIV 2 AS statement_no"))
+    owners = owners.hint(hash_join_hint(owners))
+    statements = pieces.join(owners, "sequence").groupBy("file", "statement_no")
     sizes = statements.agg(F.expr("sum(octet_length(text)) AS size"))
     if overlong := sizes.where(F.col("size") > _MAX_REJOINED_BYTES).first():
         raise MalformedDumpError(f"malformed dump: a quoted text runs on in {overlong.file}")
@@ -63,11 +66,8 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
         F.array_join(F.expr(parts), f"\n{_KEYWORD}").alias("text"),
         F.expr("min((block, sequence)) AS start"),
     ).select("file", "start.*", "text")
-    whole = [
-        lookup(pieces, files, "file", "left_anti", "sequence"),
-        counted.where(f"NOT ({is_part})"),
-    ]
-    return union_all(rows.select(*_PLACE, "text") for rows in [*whole, joined])
+    whole = pieces.join(owners, "sequence", "left_anti")
+    return union_all(rows.select(*_PLACE, "text") for rows in (whole, joined))
 
 
 def _with_table_name(pieces: DataFrame, any_table: str) -> DataFrame:

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger import TableStore
+from playledger.operators.joins import BROADCAST_LIMIT_SETTING
 from playledger.plans.setup import restore_from_dump
+from playledger.schema import GENRES
 from playledger.sources import dump, dump_reader
+from playledger.sources.scratch import Scratch
 from tests.samples import star_of
 
 
@@ -41,3 +44,30 @@ def test_a_dump_of_many_short_files_is_restored_whole(spark, many_genres, tmp_pa
     store = TableStore(spark, tmp_path / "restored")
     restore_from_dump(store, location)
     assert sorted(store.read("genres").collect()) == sorted(many_genres.genres.collect())
+
+
+@pytest.mark.parametrize("limit", [-1, 2**24])
+def test_a_text_that_looks_like_a_statement_is_restored_without_sorting_the_dump(
+    spark, tmp_path, monkeypatch, capsys, limit
+):
+    # The odd names are made up for the test: their lines start like statements.
+    names = {number: str(number) for number in range(200)}
+    names |= {7: "a\nINSERT INTO b", 8: "\nINSERT INTO c" * 300, 199: "d\nINSERT INTO "}
+    head = dump.statement_head(GENRES)
+    (tmp_path / "all.sql").write_text("".join(f"{head}({n}, '{names[n]}');\n" for n in names))
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    materialize = Scratch.materialize
+
+    def explain_and_materialize(scratch, rows, *arguments):
+        rows.explain()
+        return materialize(scratch, rows, *arguments)
+
+    monkeypatch.setattr(Scratch, "materialize", explain_and_materialize)
+    store = TableStore(session, tmp_path / "restored")
+    restore_from_dump(store, tmp_path / "all.sql")
+    assert sorted(store.read("genres").collect()) == sorted(names.items())
+    plans = capsys.readouterr().out
+    assert "collect_list" in plans and "Sort" not in plans
